@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 # Possessive quantifiers keep matching linear and off the stack, however wide a record is.
 _CELL = r'(?:"(?:[^"]++|"")*+"|(?!"))[^,\r\n]*+'
 _RECORD = rf"{_CELL}(?:,{_CELL})*+"
-_FIRST_RECORDS = rf"^﻿?+[\r\n]*+({_RECORD})[\r\n]++(?!\z)({_RECORD})(?:[\r\n]|\z)"
-
-
-def header_line(text: Column) -> Column:
-    """The first record, or an empty text unless a complete second record follows it."""
-    return F.regexp_extract(text, _FIRST_RECORDS, 1)
-
-
-def first_data_line(text: Column) -> Column:
-    """The record after the header, or an empty text without one."""
-    return F.regexp_extract(text, _FIRST_RECORDS, 2)
+_FIRST_RECORDS = rf"^\x{{FEFF}}?+[\r\n]*+({_RECORD})[\r\n]++(?!\z)({_RECORD})(?:[\r\n]|\z)"
+
+
+def first_records(text: Column) -> tuple[Column, Column]:
+    """The header record and the one after it, which is empty unless both are complete. Blank lines are passed over."""
+    # Nearly all files are plain lines, which are cut far faster without the pattern.
+    is_plain = ~(text.contains('"') | text.contains("\r") | text.contains("\n\n")) & F.ascii(text).between(32, 126)
+    header, data = (
+        F.when(is_plain, F.split_part(text, F.lit("\n"), F.lit(no))).otherwise(F.regexp_extract(text, _FIRST_RECORDS, no))
+        for no in (1, 2)
+    )
+    return header, data
 
 
 def cells(record: Column) -> Column:

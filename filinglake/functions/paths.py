@@ -19,6 +19,7 @@ SUFFIXES = {
     "analysis": ".txt",
 }
 KINDS = tuple(SUFFIXES)
+_SUFFIX_LENGTH = 4
 
 
 @dataclass(frozen=True)
@@ -97,6 +98,8 @@ def after_last_underscore(text: Column | str) -> Column:
 
 def owner(path: Column | str) -> dict[str, Column]:
     """The ticker and accession of a well-named file. Tickers may hold underscores and dots."""
-    name = file_name(path)
-    parts = r"(?s)^(.*)_(.*)\."
-    return {"ticker": F.regexp_extract(name, parts, 1), "accession_number": F.regexp_extract(name, parts, 2)}
+    name, ending = file_name(path), F.substring_index(path, "_", -1)
+    return {
+        "ticker": F.left(name, F.length(name) - F.length(ending) - 1),
+        "accession_number": F.left(ending, F.length(ending) - _SUFFIX_LENGTH),
+    }

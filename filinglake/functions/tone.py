@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from filinglake.functions.text import column
-
 FAVOURABLE = (
     "approv(?:al|es|ed)|backing|beats?|brisk|clear(?:s|ed)|doubl(?:es|ed)|expand(?:s|ed)?|gains?|grow(?:s|th)?|"
     "improv(?:es|ed)|lift(?:s|ed)|profitable|rais(?:es|ed)|rebounds?|robust|strong(?:er)?|surg(?:es|ed)|"
@@ -42,9 +40,8 @@ def tone(text: Column | str) -> Column:
 
 
 def by_sign(score: Column | str, positive: str, negative: str, neither: str) -> Column:
-    """One of three labels, by the sign of a score."""
-    score = column(score)
-    return F.when(score > 0, positive).when(score < 0, negative).otherwise(neither)
+    """One of three labels, by the sign of a score, which is evaluated only once."""
+    return F.get(F.lit([negative, neither, positive]), F.sign(score).cast("int") + 1)
 
 
 def mentions(text: Column, topic_name: str) -> Column:

@@ -57,10 +57,10 @@ def split_feed(lake: Lake) -> JobResult:
 def refresh_ticker_cache(lake: Lake) -> JobResult:
     """Add profiles for feed tickers that the cache lacks, and look up again those cached without an industry code."""
     run = JobRun(lake, "ticker_cache_upsert")
-    before = lake.read("ticker_cache")
     fresh = materialize(_new_profiles(lake, lake.read("filing_feed")))
-    saved = lake.table("ticker_cache").upsert(fresh)
-    return run.finish(tickers.merged_cache(before, fresh), processed=saved.count())
+    merged = tickers.merged_cache(lake.read("ticker_cache"), fresh)
+    lake.table("ticker_cache").replace(merged)
+    return run.finish(merged, processed=fresh.count())
 
 
 def compact_filings(lake: Lake) -> JobResult:

@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.pdf import MIN_PDF_BYTES
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
-from filinglake.operators.joins import KeyFilter, lookup
+from filinglake.operators.joins import lookup, prefilter
 from filinglake.operators.rows import count_by, first_match, union_all
 from filinglake.plans import artifacts, worklists
 from filinglake.schemas import FILING_KEY
@@ -26,7 +26,7 @@ def download_pdfs(lake: Lake, forms: worklists.Forms = None, limit: int = 0, run
     pending = worklists.pending(worklist)
 
     answers = lake.read("filing_documents").filter(F.col("pdf_status") < _FIRST_HTTP_ERROR)
-    answers = KeyFilter(pending.select("filing_url"))(answers).select("filing_url", "pdf_status", "pdf_body")
+    answers = prefilter(answers, pending.select("filing_url")).select("filing_url", "pdf_status", "pdf_body")
     files = (
         lookup(pending, answers, ["filing_url"])
         .withColumn("payload", F.when(F.length("pdf_body") > MIN_PDF_BYTES, F.col("pdf_body")))

@@ -5,7 +5,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import functions as F
 
 from filinglake.jobs.run import JobResult, JobRun
-from filinglake.operators.joins import KeyFilter
+from filinglake.operators.joins import prefilter
 from filinglake.plans import bars, prices
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
@@ -20,7 +20,7 @@ def load_prices(lake: Lake, run_date: date | None = None, run_id: str | None = N
     table = lake.table("price_data")
     table.check()
     windows = bars.load_windows(lake.read("filing_metadata"), table.read(), run_date or datetime.now(UTC).date())
-    appended = table.append(bars.within_windows(bars.standardize(lake.read("price_bars")), windows), run.label)
+    appended = table.append(bars.within_windows(bars.standardize(lake.read("price_bars", spread=True)), windows), run.label)
     tickers, rows = appended.select(F.count_distinct("ticker"), F.count("*")).first()
     return run.finish(appended, tickers_processed=tickers, rows_written=rows)
 
@@ -28,7 +28,7 @@ def load_prices(lake: Lake, run_date: date | None = None, run_id: str | None = N
 def import_bars(lake: Lake) -> JobResult:
     """Bring all landed bars into the typed table ``standard_bars``; those without a time go to ``bar_quarantine``."""
     run = JobRun(lake, "standardize_bars")
-    landed = lake.read("price_bars")
+    landed = lake.read("price_bars", spread=True)
     standard = lake.table("standard_bars").replace(bars.with_null_count(bars.standardize(landed)))
     untimed = lake.table("bar_quarantine").append_new(bars.untimed(landed))
     return run.finish(standard, rows_written=standard.count(), set_aside=untimed.count())
@@ -39,8 +39,8 @@ def merge_price_corrections(lake: Lake) -> JobResult:
     run = JobRun(lake, "price_restatement_merge")
     table = lake.table("price_data")
     table.check()
-    corrections = materialize(bars.corrections(bars.standardize(lake.read("price_bars"))))
-    touched = KeyFilter(corrections.select(*bars.PRICE_KEY))(table.read())
+    corrections = materialize(bars.corrections(bars.standardize(lake.read("price_bars", spread=True))))
+    touched = prefilter(table.read(), corrections.select(*bars.PRICE_KEY))
     actions = materialize(bars.merge_actions(corrections, touched))
     return run.finish(actions, rows_written=table.upsert(actions).count())
 

@@ -38,3 +38,10 @@ def report_backlog(lake: Lake) -> JobResult:
     stored = filings.filings(lake.read("filing_metadata"))
     rows = materialize(worklists.backlog(stored, lake.bucket.listing(), lake.read("financial_ratios"), lake.layout))
     return run.finish(rows, report=run.export(rows))
+
+
+def rewrite_table(lake: Lake, table: str) -> JobResult:
+    """Rewrite a table's appends and upserts as one clustered Parquet folder, for faster reading and for other tools."""
+    run = JobRun(lake, "rewrite_table")
+    rows = lake.table(table).compact()
+    return run.finish(rows, rows_written=rows.count(), folder=lake.table(table).versions()[-1].path)

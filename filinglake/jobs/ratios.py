@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filinglake.functions import paths
 from filinglake.jobs.run import JobResult, JobRun, tally
 from filinglake.jobs.statements import readable_files
-from filinglake.operators.joins import KeyFilter
+from filinglake.operators.joins import prefilter
 from filinglake.operators.rows import count_by
 from filinglake.plans import filings, prices, ratios, statements, stored_ratios, worklists
 from filinglake.schemas import FILING_KEY, STATEMENTS
@@ -65,15 +65,15 @@ def stored_and_fresh(lake: Lake) -> tuple[DataFrame, DataFrame]:
 
 def ratios_for(lake: Lake, linked: DataFrame) -> DataFrame:
     """The ratios of linked filings, reading only the statements and prices that they need."""
-    near = prices.needed_for(linked, lake.read("price_data"), ratios.price_probes())
+    near = prices.in_reach(linked, lake.read("price_data"), ratios.price_probes())
     return ratios.compute(linked, statements.figures(statement_files_for(lake, linked)), near)
 
 
 def statement_files_for(lake: Lake, linked: DataFrame) -> DataFrame:
     """The readable statement files of linked filings and of their priors. Other files are not opened."""
     owners = linked.selectExpr("ticker", "explode(array(accession_number, prior_accession)) AS accession_number")
-    wanted = KeyFilter(owners.select(paths.filing_stem().alias("stem")))
-    objects = lake.bucket.objects(*STATEMENTS, only=lambda listed: wanted(listed, paths.stem("object_path")))
+    wanted = owners.select(F.concat(paths.filing_stem(), F.lit(".csv")).alias("file_name"))
+    objects = lake.bucket.objects(*STATEMENTS, only=lambda listed: prefilter(listed, wanted, paths.file_name("object_path")))
     return statements.readable_files(objects, lake.layout)
 
 

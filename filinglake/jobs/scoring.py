@@ -36,7 +36,7 @@ def score_price_direction(lake: Lake, split: date, reuse: bool = False) -> JobRe
 def label_news(lake: Lake, split: date, reuse: bool = False) -> JobResult:
     """Learn impacts from the articles labelled before the split, and label all others, in ``news_impacts``."""
     run = JobRun(lake, "news_impact")
-    articles = lake.read("news_articles").select(
+    articles = lake.read("news_articles", spread=True).select(
         "article_id",
         utc_day("published_at").alias("day"),
         F.concat_ws("\n", "headline", "story").alias("text"),

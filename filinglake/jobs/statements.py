@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filinglake.jobs.filings import update_filings
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
-from filinglake.operators.joins import KeyFilter
+from filinglake.operators.joins import missing_from, prefilter
 from filinglake.operators.rows import count_by
 from filinglake.plans import artifacts, documents, filings, statements, worklists
 from filinglake.schemas import FILING_KEY, STATEMENTS
@@ -59,18 +59,20 @@ def update_statement_uris(lake: Lake) -> JobResult:
 def import_statement_files(lake: Lake) -> JobResult:
     """Import all statement files into the long table ``statement_values``, and list ``unreadable_statements``."""
     run = JobRun(lake, "statement_csv_import")
-    files = statements.parse_files(lake.bucket.objects(*STATEMENTS), lake.layout)
-    values = lake.table("statement_values").replace(statements.values(files.filter("problem IS NULL")).drop("merge_order"))
-    unreadable = lake.table("unreadable_statements").replace(files.select("object_path", "problem").dropna())
+    rows = materialize(statements.values(statements.parse_files(lake.bucket.objects(*STATEMENTS), lake.layout)))
+    values = lake.table("statement_values").replace(rows.filter("problem IS NULL").drop("merge_order", "problem"))
+    unreadable = lake.table("unreadable_statements").replace(rows.select(*FILING_KEY, "statement_name", "problem").dropna())
     return run.finish(values, rows_written=values.count(), set_aside=unreadable.count())
 
 
 def import_facts(lake: Lake) -> JobResult:
     """Import all statement documents into the long table ``facts``, and keep the ``broken_documents`` aside."""
     run = JobRun(lake, "xbrl_fact_import")
-    parsed = documents.parse(lake.read("filing_documents"))
-    facts = lake.table("facts").replace(documents.fact_rows(parsed).drop("is_whole_company"))
-    broken = parsed.filter("document IS NULL AND xbrl_json IS NOT NULL").select("filing_url", "xbrl_json")
+    landed = lake.read("filing_documents", spread=True).dropna(subset="xbrl_json")
+    facts = lake.table("facts").replace(documents.fact_rows(documents.intact(landed)).drop("is_whole_company"))
+    # Only the few documents that gave no fact are parsed again, to tell the broken from the merely empty.
+    factless = prefilter(landed, missing_from(landed.select("filing_url"), facts, ["filing_url"]))
+    broken = documents.parse(factless).filter("document IS NULL").select("filing_url", "xbrl_json")
     return run.finish(facts, rows_written=facts.count(), set_aside=lake.table("broken_documents").replace(broken).count())
 
 
@@ -111,5 +113,5 @@ class StatementJournal:
 
 
 def _statements_of(lake: Lake, worklist: DataFrame) -> DataFrame:
-    landed = KeyFilter(worklist.select("filing_url"))(lake.read("filing_documents"))
+    landed = prefilter(lake.read("filing_documents", spread=True), worklist.select("filing_url"))
     return documents.filing_statements(worklist, documents.extracts(documents.intact(landed)))

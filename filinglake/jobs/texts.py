@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filinglake.functions import pdf
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
 from filinglake.operators.inference import TextModel, ask_model
-from filinglake.operators.joins import KeyFilter, lookup
+from filinglake.operators.joins import lookup, prefilter
 from filinglake.operators.rows import count_by, first_match, union_all
 from filinglake.plans import analyses, assessments, filings, news, texts, worklists
 from filinglake.schemas import FILING_KEY
@@ -92,8 +92,7 @@ def analyse_filings(lake: Lake, model: TextModel | None = None, run_id: str | No
 
 def _assess(lake: Lake, reports: DataFrame, lookback_days: int, model: TextModel | None, replace: bool = False) -> DataFrame:
     """Write the assessments of the dated ones among materialized reports, and give each one's text and status."""
-    wanted = KeyFilter(news.windowed(reports).select("news_ticker"))
-    articles = wanted(news.articles(lake.read("news_articles")))
+    articles = news.articles(lake.read("news_articles", spread=True))
     if model is None:
         written = assessments.with_findings(assessments.digests(reports, articles, lookback_days))
     else:
@@ -117,7 +116,7 @@ def _assess(lake: Lake, reports: DataFrame, lookback_days: int, model: TextModel
 
 def _open_pdfs(lake: Lake, pending: DataFrame) -> DataFrame:
     """Add each pending PDF's ``prose``, and a status unless it is the first good file for its output path."""
-    objects = lake.bucket.objects("pdf", only=KeyFilter(pending.select("object_path")))
+    objects = lake.bucket.objects("pdf", only=lambda listed: prefilter(listed, pending.select("object_path")))
     prose = objects.select("object_path", F.when(pdf.is_complete("payload"), pdf.prose("payload")).alias("prose"))
     opened = materialize(pending.join(prose, "object_path", "left"))
     firsts = opened.dropna(subset="prose").groupBy("output_path").agg(F.min("object_path").alias("first_path"))

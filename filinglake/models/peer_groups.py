@@ -34,7 +34,8 @@ def profiles(stored: DataFrame) -> DataFrame:
 def cluster(profiles: DataFrame, groups: int = 8, seed: int = 1) -> DataFrame:
     """Add a ``cluster_id`` by k-means over the ranks."""
     points = materialize(profiles).withColumn("features", array_to_vector(F.array(*AXES.values())))
-    if points.isEmpty():
+    # Unless some rank is above zero, there is at most one distinct point, and k-means needs two.
+    if points.filter(F.greatest(*AXES.values()) > 0).isEmpty():
         return points.select(*profiles.columns, F.lit(0).alias("cluster_id"))
     model = KMeans(k=groups, seed=seed, maxIter=50, tol=0.002, predictionCol="cluster_id").fit(points)
     return model.transform(points).drop("features")

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from filinglake.session import materialize
 
-# Session setting: the most bytes that these operators broadcast. Zero turns their broadcasts off.
+# Session setting: the largest measured size at which rows are broadcast. Zero turns such broadcasts off.
 BROADCAST_BYTES = "spark.filinglake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
 # A hot key is cut into this many parts before adaptive execution splits them further.
 SALTS = 32
 
-_BYTES_PER_HASH = 16
+# 128 million bits, which keep a filter selective up to some tens of millions of keys.
+FILTER_WORDS = 2**21
 
 
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -57,27 +58,28 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are small enough to broadcast, measured generously as JSON text."""
     size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) < _broadcast_bytes(rows)
+    return (size or 0) < int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
 
 
-class KeyFilter:
-    """Drops, right at the scan, the rows of a large table that a worklist will not ask for.
+def prefilter(rows: DataFrame, wanted: DataFrame, *key: Column) -> DataFrame:
+    """Drop, right at the scan, most rows of a large table whose key a worklist does not have.
 
-    Only key hashes are broadcast, and only if they are few. A long worklist filters nothing, and a colliding hash
-    lets a stray row through, so an exact join must follow. The keys are counted, so they should be materialized.
+    The key is the given expressions, or else the columns named as in ``wanted``. The wanted keys are folded into a
+    Bloom filter, a table of at most ``FILTER_WORDS`` pairs of longs however many keys there are, and only that is
+    broadcast. It never drops a wanted row but passes ever more others as it fills up, so an exact join must follow.
     """
 
-    def __init__(self, keys: DataFrame):
-        is_short = keys.count() * _BYTES_PER_HASH < _broadcast_bytes(keys)
-        self._columns = keys.columns
-        self._hashes = F.broadcast(keys.select(F.xxhash64(*keys.columns).alias("_wanted"))) if is_short else None
+    def word(hashed: Column) -> Column:
+        return hashed.bitwiseAND(FILTER_WORDS - 1)
 
-    def __call__(self, rows: DataFrame, *key: Column) -> DataFrame:
-        """Filter rows by the given key expressions, or else by the columns named as in the worklist."""
-        if self._hashes is None:
-            return rows
-        return rows.join(self._hashes, F.xxhash64(*(key or self._columns)) == F.col("_wanted"), "left_semi")
+    def bits(hashed: Column) -> Column:
+        one = F.lit(1).cast("bigint")
+        first, second = (F.call_function("shiftleft", one, F.shiftright(hashed, by).cast("int")) for by in (40, 52))
+        return first.bitwiseOR(second)
 
-
-def _broadcast_bytes(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+    hashed = F.xxhash64(*wanted.columns)
+    words = wanted.groupBy(word(hashed).alias("_word")).agg(F.bit_or(bits(hashed)).alias("_bits"))
+    hashed = F.col("_key_hash")
+    may_be_wanted = (word(hashed) == F.col("_word")) & (bits(hashed).bitwiseAND(F.bitwise_not("_bits")) == 0)
+    keyed = rows.withColumn("_key_hash", F.xxhash64(*(key or wanted.columns)))
+    return keyed.join(F.broadcast(words), may_be_wanted, "left_semi").drop("_key_hash")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.functions.times import day_block
-from filinglake.operators.joins import lookup
+from filinglake.operators.joins import lookup, prefilter
 from filinglake.operators.rows import union_all
 
 
@@ -58,14 +58,24 @@ def previous_period(history: DataFrame, by: Sequence[str], day: str, best: Colum
 
 
 def gaps(rows: DataFrame, key: str, day: str, longer_than: int) -> DataFrame:
-    """Consecutive days of a key that lie too far apart, as key, day_before, day_after and gap_days."""
-    days = rows.select(key, F.col(day).alias("day_after")).dropna().distinct()
-    paired = days.select(
-        key, F.lag("day_after").over(Window.partitionBy(key).orderBy("day_after")).alias("day_before"), "day_after"
-    )
+    """Consecutive days of a key that lie too far apart, as key, day_before, day_after and gap_days.
+
+    No such gap fits into a calendar block of its own length, so only each block's first and last day are shuffled.
+    """
+    blocks = rows.dropna(subset=[key, day]).groupBy(key, day_block(day, longer_than + 1))
+    ends = blocks.agg(F.min(day).alias("day_after"), F.max(day).alias("last_day"))
+    paired = ends.select(key, F.lag("last_day").over(Window.partitionBy(key).orderBy("day_after")).alias("day_before"), "day_after")
     return paired.withColumn("gap_days", F.datediff("day_after", "day_before")).filter(F.col("gap_days") > longer_than)
 
 
+def near_windows(events: DataFrame, windows: DataFrame, day: Column | str, days: int) -> DataFrame:
+    """Drop, without a shuffle, most events that fall in no window. Windows are given as for ``trailing_join``."""
+    key, end = windows.columns
+    size = days // 2 + 1
+    blocks = F.explode(F.sequence(day_block(F.date_sub(end, days), size), day_block(end, size)))
+    return prefilter(events, windows.select(key, blocks), F.col(key), day_block(day, size))
+
+
 def trailing_join(windows: DataFrame, events: DataFrame, day: str, days: int) -> DataFrame:
     """Pair each distinct window with its key's events from ``days`` before its end through its end.
 

@@ -21,7 +21,7 @@ POINTS = 3
 # Prose counts as mixed unless one side leads by this share of the sentences that take a side.
 _CLEAR_LEAD = 0.25
 
-_METRICS = "array<struct<position: bigint, label: string, line: string, yoy_pct: double>>"
+_METRICS = "array<struct<label: string, line: string, yoy_pct: double>>"
 
 _TASK = (
     "Using only the filing below, write bullets under these headings: Key Metrics & Trends (each as "
@@ -48,13 +48,12 @@ def key_metrics(statement_files: DataFrame) -> DataFrame:
     figures = materialize(statements.figures(statement_files, period))
     # Periods a year apart are of the same form, so the form need not be known.
     reports = figures.select(*FILING_KEY, "report_end_date", F.lit("report").alias("form_type"))
-    position = F.array_position(F.lit(list(METRIC_LABELS)), F.col("metric"))
-    label = F.element_at(F.lit(list(METRIC_LABELS.values())), position.cast("int"))
+    label = F.try_element_at(F.map_from_arrays(F.lit(list(METRIC_LABELS)), F.lit(list(METRIC_LABELS.values()))), "metric")
     trend = F.when(F.col("trend") == "N/A", "N/A").otherwise(F.concat_ws(" from ", "trend", _percent(F.col("prior_yoy_pct"))))
     line = F.format_string("%s: %s; %s; %s", label, _dollars(F.col("current_value")), _percent(F.col("yoy_pct")), trend)
-    entry = F.struct(position.alias("position"), label.alias("label"), line.alias("line"), "yoy_pct")
+    entry = F.struct(label.alias("label"), line.alias("line"), "yoy_pct")
     # A filing has at most one entry per metric.
-    return metrics.trends(reports, figures).groupBy(*FILING_KEY).agg(F.sort_array(F.collect_list(entry)).alias("metrics"))
+    return metrics.trends(reports, figures).groupBy(*FILING_KEY).agg(F.collect_list(entry).alias("metrics"))
 
 
 def with_analysis(rows: DataFrame) -> DataFrame:
@@ -101,19 +100,24 @@ def _analysis_text() -> Column:
     moves = F.expr(
         "transform(filter(metrics, m -> m.yoy_pct != 0), m -> struct(-abs(m.yoy_pct), m.label AS label, m.yoy_pct AS change))"
     )
+    compared, risen = F.expr("size(array_compact(metrics.yoy_pct))"), F.expr("size(filter(metrics, m -> m.yoy_pct > 0))")
+    year_on_year = F.format_string("%d of %d comparable metrics rose on the year.", risen, compared)
     snapshot = F.format_string(
-        "Of the filing's %d sentences, %d are favourable and %d adverse. %d of %d comparable metrics rose on the year. "
-        "On balance it reads as %s.",
-        *map(F.size, ("sentences", "good", "bad")),
-        F.expr("size(filter(metrics, m -> m.yoy_pct > 0))"),
-        F.expr("size(array_compact(metrics.yoy_pct))"),
+        "The filing has %d favourable and %d adverse sentences out of %d. %s On balance it reads as %s.",
+        *map(F.size, ("good", "bad", "sentences")),
+        F.when(compared > 0, year_on_year).otherwise("There are no year-ago figures to compare with."),
         by_sign("mood", "positive", "negative", "mixed"),
     )
+    stated = F.map_from_arrays("metrics.label", "metrics.line")
+    metric_lines = F.transform(
+        F.lit(list(METRIC_LABELS.values())),
+        lambda label: F.coalesce(F.try_element_at(stated, label), F.concat(label, F.lit(": Not stated; N/A; N/A"))),
+    )
     guidance = F.get(F.filter("sentences.text", lambda text: mentions(text, "Guidance")), 0)
     catalyst = topic(F.expr("get(if(outlook = 'Bear', bad, good), 0)"))
     return outline.sections(
         {
-            "Key Metrics & Trends": [F.col("metrics.line")],
+            "Key Metrics & Trends": [metric_lines],
             "Strengths & Risks": [points("good", "Strength"), points("bad", "Risk")],
             "Performance Snapshot": [
                 snapshot,

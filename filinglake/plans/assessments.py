@@ -8,6 +8,7 @@ from filinglake.functions.numbers import finite
 from filinglake.functions.tone import by_sign, tone, topic
 from filinglake.operators.joins import lookup
 from filinglake.operators.rows import computed_once
+from filinglake.operators.temporal import near_windows
 from filinglake.plans import news
 from filinglake.plans.news import LOOKBACK_DAYS, NO_NEWS, WINDOW_KEY
 from filinglake.plans.texts import IMPACTS, NEWS_SENTIMENTS
@@ -30,8 +31,9 @@ def digests(
     headlines of each impact, most relevant first. An article's impact is its reader's label, else its tone.
     """
     score = _HEADLINE_WEIGHT * tone(F.concat_ws("", "headline")) + tone(F.concat_ws("", "story"))
-    impact = F.when(F.col("impact_label").isin(*IMPACTS), F.col("impact_label")).otherwise(by_sign("score", *IMPACTS))
-    rated = computed_once(articles, score=score).withColumn("impact", impact)
+    impact = F.when(F.col("impact_label").isin(*IMPACTS), F.col("impact_label")).otherwise(by_sign(score, *IMPACTS))
+    near = near_windows(articles, news.windowed(filings).select(*WINDOW_KEY), "news_day", lookback_days)
+    rated = computed_once(near, impact=impact)
     rated = materialize(rated.select(*news.DAY_KEY, "article_id", "published_at", "relevance", "headline", "impact"))
 
     counts = {"upward_count": "Upward", "downward_count": "Downward"}
@@ -98,7 +100,7 @@ def assessment_text(body: str, lookback_days: int = LOOKBACK_DAYS) -> Column:
 
 def outlooks(reports: DataFrame, articles: DataFrame) -> DataFrame:
     """Each report's news findings as columns, and as the text of an assessment."""
-    return with_findings(digests(reports, articles)).select(
+    return with_findings(digests(materialize(reports.select(*FILING_KEY, "filed_date")), articles)).select(
         *FILING_KEY,
         "filed_date",
         "article_count",

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.numbers import number, whole_number
 from filinglake.functions.times import parse_time, utc_day
-from filinglake.operators.joins import join_dimension, lookup
+from filinglake.operators.joins import join_dimension, lookup, prefilter
 from filinglake.operators.ranking import last_per_key
 from filinglake.operators.rows import computed_once, first_match
 from filinglake.plans.prices import daily_closes
+from filinglake.session import materialize
 
 # How far back the first load of a ticker reaches: ten years.
 HISTORY_DAYS = 3652
@@ -108,8 +109,9 @@ def judge_deliveries(bars: DataFrame, marks: DataFrame) -> DataFrame:
 def late_report(bars: DataFrame, prices: DataFrame) -> DataFrame:
     """Per ticker, the bars at or before its mark, by whether they would fill a hole, correct a close, or neither."""
     marked = join_dimension(bars, high_water_marks(prices), ["ticker"], "inner", spread_by="bar_id")
-    late = marked.filter("price_date <= last_price_date")
-    stored = daily_closes(prices).selectExpr("ticker", "price_date", "adj_close AS stored_close", "true AS is_stored")
+    late = materialize(marked.filter("price_date <= last_price_date").select("ticker", "price_date", "adj_close", "last_price_date"))
+    their_days = prefilter(prices, late.select("ticker", "price_date"), F.col("ticker"), utc_day("price_time"))
+    stored = daily_closes(their_days).selectExpr("ticker", "price_date", "adj_close AS stored_close", "true AS is_stored")
     is_correction = "adj_close IS NOT NULL AND NOT adj_close <=> stored_close"
     return lookup(late, stored, ["ticker", "price_date"]).groupBy("ticker", "last_price_date").agg(
         F.count("*").alias("late_bars"),

@@ -17,12 +17,9 @@ PRICE_ENTRY = "price_adj_close"
 def features(reports: DataFrame, stored: DataFrame, price_data: DataFrame, articles: DataFrame) -> DataFrame:
     """One row per report with a filed_date: its ratios, its news volume, and the return that followed."""
     own = [*FILING_KEY, "filed_date", "form_type", "sector"]
-    reports = materialize(reports.select(*own).dropna(subset="filed_date"))
-    days = reports.select("ticker", "filed_date").distinct()
-    returns = prices.with_forward_return(days, price_data)
-    volumes = news.with_totals(days, news.daily_totals(articles))
-    rated = reports.join(stored_ratios.current(stored), FILING_KEY, "left")
-    return lookup(rated, returns.join(volumes, days.columns), days.columns).select(*own, *RATIOS, "article_count", "forward_return")
+    counted = news.with_totals(reports.select(*own), news.daily_totals(articles)).select(*own, "article_count")
+    rated = prices.with_forward_return(counted, price_data).join(stored_ratios.current(stored), FILING_KEY, "left")
+    return rated.select(*own, *RATIOS, "article_count", "forward_return")
 
 
 def snapshot(reports: DataFrame, stored: DataFrame, price_data: DataFrame, analysis_files: DataFrame) -> DataFrame:
@@ -60,7 +57,7 @@ def snapshot(reports: DataFrame, stored: DataFrame, price_data: DataFrame, analy
 def outlook_hit_rate(filings: DataFrame, analyses: DataFrame, price_data: DataFrame) -> DataFrame:
     """Per sector and stated outlook, how prices moved over the following 90 days."""
     outlooks = texts.verdicts(analyses, "Outlook", texts.OUTLOOKS).withColumnRenamed("verdict", "outlook")
-    called = materialize(filings.join(outlooks, FILING_KEY).select("ticker", "filed_date", "sector", "outlook"))
+    called = filings.join(outlooks, FILING_KEY).select("ticker", "filed_date", "sector", "outlook")
     outcomes = prices.with_forward_return(called, price_data).dropna(subset="went_up")
     counts = outcomes.groupBy("sector", "outlook").agg(
         F.count("*").alias("filing_count"),
@@ -73,17 +70,14 @@ def outlook_hit_rate(filings: DataFrame, analyses: DataFrame, price_data: DataFr
 
 def ratio_requests(linked: DataFrame, statement_files: DataFrame, price_data: DataFrame) -> DataFrame:
     """For linked filings with a readable statement, their own and their prior's cleaned values, also as request text."""
-    entry = F.expr("if(merged_amount IS NULL, NULL, struct(column_name, merged_amount AS amount))")
-    # A filing's list is no longer than the headers of its three files.
-    lists = statements.merged_values(statement_files).groupBy(*FILING_KEY).agg(F.collect_list(entry).alias("entries"))
-    lists = materialize(statement_files.select(*FILING_KEY).distinct().join(lists, FILING_KEY, "left"))
+    lists = materialize(statements.merged_records(statement_files))
     prior = lists.selectExpr("ticker", "accession_number AS prior_accession", "entries AS prior_entries")
     priced = prices.with_prices(linked, price_data, {"price": F.col("report_end_date")})
     rows = lookup(priced.join(lists, FILING_KEY), prior, ["ticker", "prior_accession"]).selectExpr(
         *FILING_KEY,
         "report_end_date",
         f"""sort_array(concat(
-            filter(coalesce(entries, array()), entry -> entry.column_name != '{PRICE_ENTRY}'),
+            filter(entries, entry -> entry.column_name != '{PRICE_ENTRY}'),
             if(price IS NULL, array(), array(struct('{PRICE_ENTRY}' AS column_name, price AS amount)))
         )) AS current_data""",
         "sort_array(coalesce(prior_entries, array())) AS prior_data",

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.numbers import finite
 from filinglake.functions.ratios import ratio
-from filinglake.functions.times import day_block, day_start, utc_day
-from filinglake.operators.joins import KeyFilter
-from filinglake.operators.temporal import as_of, gaps
+from filinglake.functions.times import day_start, utc_day
+from filinglake.operators.rows import union_all
+from filinglake.operators.temporal import as_of, gaps, near_windows
+from filinglake.schemas import FILING_KEY
+from filinglake.session import materialize
 
 # A price stands for its day and this many calendar days after it.
 CARRY_DAYS = 7
@@ -52,44 +54,40 @@ def daily_bars(prices: DataFrame) -> DataFrame:
 
 
 def with_prices(rows: DataFrame, prices: DataFrame, probes: Mapping[str, Column]) -> DataFrame:
-    """Add the ticker's price on each named day, or on the latest price day shortly before it."""
-    return as_of(rows, daily_closes(prices), probes, CARRY_DAYS)
+    """Add the ticker's price on each named day, or on the latest price day shortly before it.
 
+    Prices far from every probe, which are most, are dropped before they are sorted or shuffled. The rows are used
+    three times, so they should be materialized.
+    """
+    days = rows.select("ticker", F.explode(F.array(*probes.values())).alias("day"))
+    near = near_windows(prices, days, utc_day("price_time"), CARRY_DAYS)
+    return as_of(rows, daily_closes(near), probes, CARRY_DAYS)
 
-def needed_for(worklist: DataFrame, prices: DataFrame, probes: Mapping[str, Column]) -> DataFrame:
-    """Cut the price table down to what ``with_prices`` can use for a materialized worklist.
 
-    The time bounds let the scan skip files, and the key filter spares the shuffle most of what is left.
-    """
-    days = worklist.select("ticker", F.explode(F.array(*probes.values())).alias("day"))
-    first_day = F.date_sub("day", CARRY_DAYS)
-    start, end = days.select(F.unix_seconds(day_start(F.min(first_day))), F.unix_seconds(day_start(F.date_add(F.max("day"), 1)))).first()
-    in_range = (F.col("price_time") >= F.timestamp_seconds(F.lit(start))) & (F.col("price_time") < F.timestamp_seconds(F.lit(end)))
-    blocks = F.sequence(day_block(first_day, CARRY_DAYS + 1), day_block("day", CARRY_DAYS + 1))
-    near = KeyFilter(days.select("ticker", F.explode(blocks)))
-    return near(prices.filter(in_range), F.col("ticker"), day_block(utc_day("price_time"), CARRY_DAYS + 1))
+def in_reach(worklist: DataFrame, prices: DataFrame, probes: Mapping[str, Column]) -> DataFrame:
+    """The prices from a worklist's first probe to its last. Literal bounds let the scan skip the other files."""
+    days = F.array(*probes.values())
+    first, after_last = F.date_sub(F.min(F.array_min(days)), CARRY_DAYS), F.date_add(F.max(F.array_max(days)), 1)
+    seconds = worklist.select(F.unix_seconds(day_start(first)), F.unix_seconds(day_start(after_last))).first()
+    return prices.filter(F.col("price_time").between(*(F.timestamp_seconds(F.lit(bound)) for bound in seconds)))
 
 
 def trend_probes() -> dict[str, Column]:
     return {name: F.date_sub("filed_date", days) for name, days in TREND_LAGS.items()}
 
 
-def with_trend(filings: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add price_20, price_50 and their quotient, price_trend_ratio, to the filings that have a filed_date."""
-    priced = with_prices(filings.dropna(subset="filed_date"), prices, trend_probes())
-    return priced.withColumn("price_trend_ratio", ratio("price_trend_ratio"))
+def trends(filings: DataFrame, prices: DataFrame) -> DataFrame:
+    """price_20, price_50 and their quotient, price_trend_ratio, for the filings that have a filed_date."""
+    dated = materialize(filings.select(*FILING_KEY, "filed_date").dropna())
+    priced = with_prices(dated, prices, trend_probes())
+    return priced.select(*dated.columns, *TREND_LAGS, ratio("price_trend_ratio").alias("price_trend_ratio"))
 
 
 def at_report_end(filings: DataFrame, prices: DataFrame) -> DataFrame:
     """The price at the end of each filing's period, and how many days old it was then."""
-    priced = with_prices(filings.dropna(subset="report_end_date"), prices, {"price": F.col("report_end_date")})
-    return priced.selectExpr(
-        "ticker",
-        "accession_number",
-        "report_end_date",
-        "price_date",
-        "price AS adj_close",
-        "datediff(report_end_date, price_date) AS days_stale",
+    dated = materialize(filings.select(*FILING_KEY, "report_end_date").dropna())
+    return with_prices(dated, prices, {"price": F.col("report_end_date")}).selectExpr(
+        *dated.columns, "price_date", "price AS adj_close", "datediff(report_end_date, price_date) AS days_stale"
     )
 
 
@@ -97,11 +95,11 @@ def with_forward_return(filings: DataFrame, prices: DataFrame) -> DataFrame:
     """Add the prices at filing and 90 days on, and if both are positive the forward_return and whether it went_up."""
     probes = {"price_at_filing": F.col("filed_date"), "price_after_90": F.date_add("filed_date", RETURN_DAYS)}
     is_known = F.expr("price_at_filing > 0 AND price_after_90 > 0")
-    return with_prices(filings.dropna(subset="filed_date"), prices, probes).withColumns(
-        {
-            "forward_return": F.when(is_known, F.try_divide("price_after_90", "price_at_filing") - 1),
-            "went_up": F.when(is_known, F.expr("price_after_90 > price_at_filing")),
-        }
+    return with_prices(materialize(filings.dropna(subset="filed_date")), prices, probes).select(
+        *filings.columns,
+        *probes,
+        F.when(is_known, F.try_divide("price_after_90", "price_at_filing") - 1).alias("forward_return"),
+        F.when(is_known, F.expr("price_after_90 > price_at_filing")).alias("went_up"),
     )
 
 
@@ -149,13 +147,12 @@ def monthly_coverage(prices: DataFrame) -> DataFrame:
         F.theta_sketch_agg(F.xxhash64("ticker", "day"), _SKETCH_BITS).alias("ticker_day_count"),
     )
     periods = months.withColumn("period_label", F.explode(F.array(F.date_format("month", "yyyy-MM"), F.lit("all"))))
-    totals = periods.groupBy("period_label").agg(
+    # An empty table is the worst failed load of all, so it still gets its overall row.
+    overall = prices.sparkSession.sql("SELECT 'all' AS period_label, 0L AS row_count")
+    return union_all([periods, overall]).groupBy("period_label").agg(
         F.sum("row_count").alias("row_count"),
         *(
             F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_BITS)).alias(name)
             for name in ("ticker_count", "ticker_day_count")
         ),
     )
-    # An empty table is the worst failed load of all, so it still gets its overall row.
-    overall = prices.sparkSession.range(1, numPartitions=1).select(F.lit("all").alias("period_label"))
-    return totals.join(overall, "period_label", "full").fillna(0)

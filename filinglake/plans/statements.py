@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from filinglake.functions import csv
 from filinglake.functions.numbers import number, plain_text
 from filinglake.functions.paths import Layout
-from filinglake.functions.text import snake_case, utf8
+from filinglake.functions.text import snake_case
 from filinglake.functions.times import parse_date
 from filinglake.operators.rows import computed_once, first_match
 from filinglake.plans.artifacts import named_files
@@ -41,12 +41,11 @@ FIGURES = {
 
 def parse_files(objects: DataFrame, layout: Layout) -> DataFrame:
     """Each statement file's ``header`` and first row of ``cells``, and its ``problem`` if it is unreadable."""
-    text = utf8("payload")
-    files = named_files(objects, layout, *STATEMENTS)
-    lines = computed_once(files, header_line=csv.header_line(text), data_line=csv.first_data_line(text))
+    header_line, data_line = csv.first_records(F.col("payload").cast("string"))
+    lines = computed_once(named_files(objects, layout, *STATEMENTS), header_line=header_line, data_line=data_line)
     split = computed_once(lines, header=csv.cells(F.col("header_line")), cells=csv.cells(F.col("data_line")))
     problems = {
-        "no_data_row": F.expr("header_line = ''"),
+        "no_data_row": F.expr("data_line = ''"),
         "repeated_column": F.expr("size(array_distinct(header)) < size(header)"),
         "wrong_cell_count": F.expr("size(cells) != size(header)"),
     }
@@ -71,18 +70,23 @@ def cell(name: str) -> Column:
 
 
 def values(files: DataFrame) -> DataFrame:
-    """One row per readable file and value column, with the cell as ``amount`` if it is a number."""
+    """One row per readable file and value column, with the cell as ``amount`` if it is a number.
+
+    An unreadable file gives one row that has nothing but its key and ``problem``.
+    """
+    columns = "inline(if(problem IS NULL, arrays_zip(header, cells), array(NULL))) AS (column_name, cell)"
     return (
         files.withColumn("period_end_date", parse_date(cell("period_end_date")))
-        .selectExpr(*FILING_KEY, "statement_name", "merge_order", "period_end_date", "inline(arrays_zip(header, cells))")
-        .filter(~F.col("header").isin(*IDENTIFIER_COLUMNS))
+        .selectExpr("*", columns)
+        .filter(F.isnull("column_name") | ~F.col("column_name").isin(*IDENTIFIER_COLUMNS))
         .select(
             *FILING_KEY,
             "statement_name",
-            F.col("header").alias("column_name"),
-            number("cells").alias("amount"),
+            "column_name",
+            number("cell").alias("amount"),
             "period_end_date",
             "merge_order",
+            "problem",
         )
     )
 
@@ -98,6 +102,26 @@ def merged_values(files: DataFrame) -> DataFrame:
     return merged.withColumn("source_statement", F.try_element_at(F.lit(list(STATEMENTS)), "source_statement"))
 
 
+def merged_records(files: DataFrame) -> DataFrame:
+    """Each filing's merged numbers as one list, ``entries``, of (column_name, amount).
+
+    Every file is boiled down to a map before the shuffle, and a filing has at most three.
+    """
+    numbers = F.map_filter(
+        F.transform_values(F.map_from_arrays("header", "cells"), lambda _, text: number(text)),
+        lambda name, amount: amount.isNotNull() & ~name.isin(*IDENTIFIER_COLUMNS),
+    )
+    merged = """aggregate(
+        array_sort(layers, (a, b) -> a.merge_order - b.merge_order).numbers,
+        CAST(map() AS map<string, double>),
+        (below, above) -> map_concat(map_filter(below, (name, amount) -> NOT map_contains_key(above, name)), above)
+    )"""
+    layers = F.collect_list(F.struct("merge_order", numbers.alias("numbers"))).alias("layers")
+    return files.groupBy(*FILING_KEY).agg(layers).selectExpr(
+        *FILING_KEY, f"CAST(map_entries({merged}) AS array<struct<column_name: string, amount: double>>) AS entries"
+    )
+
+
 def figures(files: DataFrame, *further: Column) -> DataFrame:
     """The twelve figures of each filing with a readable file, and any further aggregates over its files.
 

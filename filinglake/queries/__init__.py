@@ -4,3 +4,32 @@ A query never changes the folder. Where it runs a job or a stream, it does so as
 place under ``spark.checkpoint.dir``. Beside most modules, one ending in ``_sql`` states the same results in plain
 DuckDB SQL, which the tests compare them with.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from filinglake.queries import (
+    bucket,
+    documents,
+    feed,
+    filings,
+    marts,
+    models,
+    prices,
+    ratios,
+    statements,
+    streams,
+    texts,
+)
+
+
+def by_name() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries: the public functions that the query modules define."""
+    return {
+        name: function
+        for module in (bucket, documents, feed, filings, marts, models, prices, ratios, statements, streams, texts)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

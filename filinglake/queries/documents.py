@@ -10,7 +10,7 @@ from filinglake.sources.lake import Lake
 
 def xbrl_flatten_paths(spark: SparkSession, folder: str) -> DataFrame:
     """Every leaf of every document, under its dotted path."""
-    return flatten_json(Lake(spark, folder).read("filing_documents"), "filing_url", "xbrl_json")
+    return flatten_json(Lake(spark, folder).read("filing_documents", spread=True), "filing_url", "xbrl_json")
 
 
 def xbrl_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,4 +49,4 @@ def restated_facts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _intact(spark: SparkSession, folder: str) -> DataFrame:
-    return documents.intact(Lake(spark, folder).read("filing_documents"))
+    return documents.intact(Lake(spark, folder).read("filing_documents", spread=True))

@@ -3,7 +3,8 @@
 from filinglake.queries.shared_sql import FILING_TEXTS, each, is_ascii, plain, prior, rule, sic_code, statement
 
 COMPACTED_FILINGS = statement(f"""
-    SELECT * FROM filings JOIN (
+    SELECT ticker, report_end_date, filed_date, form_type, * EXCLUDE (ticker, report_end_date, filed_date, form_type)
+    FROM filings JOIN (
         SELECT ticker, accession_number, count(*) AS row_count,
             {each("count(DISTINCT nullif(@::TEXT, '')) > 1", FILING_TEXTS + ", report_end_date, filed_date", " OR ")}
                 AS has_conflict

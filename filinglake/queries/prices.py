@@ -69,12 +69,11 @@ def price_at_report_end(spark: SparkSession, folder: str) -> DataFrame:
 def price_trend_ratio(spark: SparkSession, folder: str) -> DataFrame:
     """Each filing's price 20 days before filing over its price 50 days before."""
     lake = Lake(spark, folder)
-    trends = prices.with_trend(filings.filings(lake.read("filing_metadata")), lake.read("price_data"))
-    return trends.select(*FILING_KEY, "filed_date", *prices.TREND_LAGS, "price_trend_ratio")
+    return prices.trends(filings.filings(lake.read("filing_metadata")), lake.read("price_data"))
 
 
 def forward_return_90d(spark: SparkSession, folder: str) -> DataFrame:
     """Each report's price move over the 90 days after filing."""
     lake = Lake(spark, folder)
-    moves = prices.with_forward_return(filings.reports(lake.read("filing_metadata")), lake.read("price_data"))
-    return moves.select(*FILING_KEY, "filed_date", "price_at_filing", "price_after_90", "forward_return", "went_up")
+    reports = filings.reports(lake.read("filing_metadata")).select(*FILING_KEY, "filed_date")
+    return prices.with_forward_return(reports, lake.read("price_data"))

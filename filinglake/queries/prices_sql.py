@@ -23,7 +23,8 @@ LOAD_WINDOWS = statement("SELECT * FROM windows", **LOAD_TERMS)
 LOADED_PRICES = statement("SELECT * FROM loaded", **LOAD_TERMS)
 
 MERGE_ACTIONS = statement(f"""
-    SELECT b.*, if(count(p.ticker) = 0, 'insert', 'update') AS merge_action, count(p.ticker) AS rows_replaced
+    SELECT b.ticker, b.price_time, if(count(p.ticker) = 0, 'insert', 'update') AS merge_action, {each("b.@", VALUES)},
+        count(p.ticker) AS rows_replaced
     FROM (SELECT ticker, price_time, {VALUES} FROM bars WHERE ticker != '' AND adj_close IS NOT NULL {_LAST_VERSION}) b
     LEFT JOIN prices p ON p.ticker = b.ticker AND p.price_time = b.price_time
     GROUP BY ALL HAVING rows_replaced != 1 OR bool_or({each("b.@ IS DISTINCT FROM p.@", VALUES, " OR ")})""")

@@ -45,7 +45,7 @@ def statement_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 def concept_tag_matching(spark: SparkSession, folder: str) -> DataFrame:
     """The figure, if any, that each statement tag stands for, with the evidence."""
     lake = Lake(spark, folder)
-    return concepts.match_tags(documents.intact(lake.read("filing_documents")), jobs.readable_files(lake))
+    return concepts.match_tags(documents.intact(lake.read("filing_documents", spread=True)), jobs.readable_files(lake))
 
 
 def statement_figures_matched(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,7 +9,7 @@ from filinglake.functions.paths import Layout
 from filinglake.operators.joins import fits_broadcast
 from filinglake.operators.rows import union_all
 from filinglake.session import materialize
-from filinglake.sources.files import Files
+from filinglake.sources.files import Files, spread_out
 from filinglake.sources.objects import list_files, read_files, write_files
 from filinglake.sources.table import Table
 
@@ -31,12 +31,12 @@ class Bucket:
 
     def listing(self, *kinds: str) -> DataFrame:
         """object_path, size_bytes and modified_at of all objects in the folders of these kinds, or in the bucket."""
-        rows, files = self._parts(kinds)
+        rows, files = self._parts(self._packed.read(), kinds)
         return union_all([rows.drop("payload"), *(listed.drop("root") for listed in files)])
 
     def objects(self, *kinds: str, only: Callable[[DataFrame], DataFrame] = lambda listed: listed) -> DataFrame:
         """The listing with each object's ``payload``. ``only`` filters the listing before any file is opened."""
-        rows, files = self._parts(kinds)
+        rows, files = self._parts(spread_out(self._packed.read()), kinds)
         return union_all([only(rows), *(read_files(only(listed)).drop("root") for listed in files)])
 
     def put(self, rows: DataFrame, replace: bool = False) -> DataFrame:
@@ -52,13 +52,13 @@ class Bucket:
         (self._packed.upsert if replace else self._packed.append_new)(objects)
         return rows.drop("payload").withColumn("write_error", F.lit(None).cast("string"))
 
-    def _parts(self, kinds: Sequence[str]) -> tuple[DataFrame, list[DataFrame]]:
+    def _parts(self, packed: DataFrame, kinds: Sequence[str]) -> tuple[DataFrame, list[DataFrame]]:
         """The packed rows, and the listed files of each root that has any, without what a later part hides."""
         folders = [self.layout.folder(kind) for kind in kinds] or [""]
         inside = F.lit(False)
         for folder in folders:
             inside |= F.col("object_path").startswith(folder)
-        parts = [self._packed.read().filter(inside)]
+        parts = [packed.filter(inside)]
         for root in self._roots:
             if present := [(root, folder) for folder in folders if self._files.exists(f"{root}/{folder}")]:
                 # The listing is fixed now, so that a retried task cannot see files which the job has written since.

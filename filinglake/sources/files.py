@@ -2,8 +2,12 @@
 
 import re
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# Spark does not cut a file into pieces smaller than this.
+_LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 
 
 def literal(path: str) -> str:
@@ -20,6 +24,10 @@ class Files:
         system, located = self._locate(path)
         return system.exists(located)
 
+    def size(self, path: str) -> int:
+        system, located = self._locate(path)
+        return system.getFileStatus(located).getLen()
+
     def qualified(self, path: str) -> str:
         """The path with its scheme, as Spark reports it."""
         system, located = self._locate(path)
@@ -52,3 +60,16 @@ class Files:
     def _locate(self, path: str):
         located = self._path_class(path)
         return located.getFileSystem(self._settings), located
+
+
+def spread_out(scan: DataFrame) -> DataFrame:
+    """Spread a scan over all cores, by its first column, if its files are too few and too small to occupy them.
+
+    Compressed text swells twentyfold when it is parsed, so a day's delivery is much work in few bytes. A large scan
+    is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    paths = scan.inputFiles()
+    files = Files(scan.sparkSession)
+    is_small = 0 < len(paths) < cores and sum(files.size(unquote(path)) for path in paths) < cores * _LEAST_SPLIT_BYTES / 2
+    return scan.repartition(cores, scan.columns[0]) if is_small else scan

@@ -18,7 +18,7 @@ from filinglake.schemas import INPUTS, TABLES, TableSpec
 from filinglake.session import scratch_folder, tune
 from filinglake.sources import landed, sic
 from filinglake.sources.bucket import Bucket
-from filinglake.sources.files import Files, literal
+from filinglake.sources.files import Files, literal, spread_out
 from filinglake.sources.table import Table
 
 FORMATS = ("parquet", "json", "csv", "files")
@@ -79,8 +79,10 @@ class Lake:
         paths = (f"{self.folders[0]}/{name}.{ending}" for ending in (FORMATS if name in INPUTS else FORMATS[:1]))
         return next(filter(self.files.exists, paths), None)
 
-    def read(self, name: str) -> DataFrame:
-        """An input or a table. An input of which nothing has landed is empty."""
+    def read(self, name: str, spread: bool = False) -> DataFrame:
+        """An input or a table. An input of which nothing has landed is empty. Ask to ``spread`` it for costly parsing."""
+        if spread:
+            return spread_out(self.read(name))
         if name not in INPUTS:
             return self.table(name).read()
         if path := self.locate(name):

@@ -1,5 +1,5 @@
 """Structured Streaming versions of the incremental jobs.
 
-Each function starts a query and returns it. Its checkpoint lies in the lake, and each micro-batch labels its writes,
+Each function starts a query and returns it. Its checkpoint lies in the lake, and its writes can be replayed,
 so a restarted stream neither repeats nor loses a row.
 """

@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filinglake.jobs.filings import append_filings, save_profiles
 from filinglake.jobs.run import JobRun
-from filinglake.operators.joins import KeyFilter, lookup, missing_from
+from filinglake.operators.joins import lookup, missing_from, prefilter
 from filinglake.operators.rows import count_by, first_match, union_all
 from filinglake.plans import feed, news, prices
 from filinglake.schemas import FILING_KEY
@@ -42,8 +42,8 @@ def track_price_trends(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
 
     def store(announced: DataFrame, run: JobRun) -> None:
         new = materialize(missing_from(announced.distinct(), table.read(), ANNOUNCEMENT))
-        near = prices.needed_for(new, lake.read("price_data"), prices.trend_probes())
-        table.append(prices.with_trend(new, near), run.label)
+        near = prices.in_reach(new, lake.read("price_data"), prices.trend_probes())
+        table.append(prices.trends(new, near), run.label)
 
     return start(lake, table.name, _announcements(lake, pace), store, pace)
 
@@ -61,11 +61,11 @@ def track_news_counts(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
         new_days = days.append(news.daily_totals(arrivals.dropna(subset=news.DAY_KEY)), run.label)
         touched = arrivals.select(*ANNOUNCEMENT).dropna()
         if counts.exists():
-            known = KeyFilter(new_days.select("news_ticker"))(news.windowed(counts.read()))
+            known = prefilter(news.windowed(counts.read()), new_days.select("news_ticker"))
             reached = news.in_windows(known, new_days).select(*news.WINDOW_KEY).distinct()
             touched = touched.union(lookup(known, reached, news.WINDOW_KEY, "left_semi").select(*ANNOUNCEMENT))
         touched = materialize(touched.distinct())
-        their_days = KeyFilter(news.windowed(touched).select("news_ticker"))(days.read())
+        their_days = prefilter(days.read(), news.windowed(touched).select("news_ticker"))
         counts.upsert(news.with_totals(touched, their_days), run.label)
 
     articles = news.articles(lake.stream("news_articles", pace.files_per_batch)).select(*news.DAY_KEY, "published_at")

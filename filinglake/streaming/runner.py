@@ -38,5 +38,8 @@ def start(
 
 
 def keep_current(lake: Lake, table: str, aggregate: DataFrame, pace: Pace) -> StreamingQuery:
-    """Upsert the rows of a streaming aggregate into a table whenever they change."""
-    return start(lake, table, aggregate, lambda changed, run: lake.table(table).upsert(changed, run.label), pace)
+    """Upsert the rows of a streaming aggregate into a table whenever they change.
+
+    A replayed batch is not skipped, since it must run to restore the state. It only upserts the same rows again.
+    """
+    return start(lake, table, aggregate, lambda changed, _: lake.table(table).upsert(changed), pace)

@@ -22,6 +22,12 @@ def records(result: DataFrame | pa.Table | list[dict]) -> list[dict]:
     return result if isinstance(result, list) else result.to_pylist()
 
 
+def values(rows: DataFrame, *names: str) -> list:
+    """The values of one column, or tuples of several, in the order of their texts."""
+    found = [tuple(row.values()) if len(names) > 1 else row[names[0]] for row in records(rows.select(*names))]
+    return sorted(found, key=repr)
+
+
 def assert_same_rows(actual, expected, ignoring: tuple[str, ...] = ()) -> None:
     """Equal as multisets of rows, with doubles equal to nine digits."""
     left, right = (
