@@ -149,7 +149,10 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
     places.add_argument("lake", help="the lake's folder")
     places.add_argument("--output", metavar="FOLDER", help="leave the lake as it is and write all changes here")
     places.add_argument(
-        "--at", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="an input, table or bucket elsewhere"
+        "--at", nargs=2, action="append", default=[], metavar=(
+            "NAME",
+            "PATH",
+        ), help="an input, table or bucket elsewhere"
     )
     places.add_argument("--pack", action="store_true", help="store new bucket objects as table rows, not as files")
     for field in fields(Layout):

@@ -17,7 +17,9 @@ def first_records(text: Column) -> tuple[Column, Column]:
     # Nearly all files are plain lines, which are cut far faster without the pattern.
     is_plain = ~(text.contains('"') | text.contains("\r") | text.contains("\n\n")) & F.ascii(text).between(32, 126)
     header, data = (
-        F.when(is_plain, F.split_part(text, F.lit("\n"), F.lit(no))).otherwise(F.regexp_extract(text, _FIRST_RECORDS, no))
+        F.when(is_plain, F.split_part(text, F.lit("\n"), F.lit(no))).otherwise(
+            F.regexp_extract(text, _FIRST_RECORDS, no)
+        )
         for no in (1, 2)
     )
     return header, data

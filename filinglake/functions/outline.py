@@ -14,7 +14,10 @@ def sections(bullets: Mapping[str, Sequence[Column]]) -> Column:
     """Titled sections. A bullet is a text or a list of texts; nulls are left out and an empty section says None."""
     return F.concat_ws(
         "\n",
-        *(F.concat(F.lit(f"* **{title}**:{_BULLET}"), _or_none(F.concat_ws(_BULLET, *items))) for title, items in bullets.items()),
+        *(
+            F.concat(F.lit(f"* **{title}**:{_BULLET}"), _or_none(F.concat_ws(_BULLET, *items)))
+            for title, items in bullets.items()
+        ),
     )
 
 

@@ -26,7 +26,10 @@ SHARE_COUNT_PATHS = {
 
 _OBJECT = "map<string, variant>"
 _FACT = """struct<
-    value: string, unitRef: string, period: struct<startDate: string, endDate: string, instant: string>, segment: variant
+    value: string,
+    unitRef: string,
+    period: struct<startDate: string, endDate: string, instant: string>,
+    segment: variant
 >"""
 
 
@@ -56,7 +59,9 @@ def period_end(document: Column | str) -> Column:
 
 def statements(document: Column | str) -> Column:
     """A map from statement name to that statement's variant, which is null where the document has none."""
-    entries = [(F.lit(name), F.try_variant_get(document, f"$.{key}", "variant")) for name, key in STATEMENT_KEYS.items()]
+    entries = [
+        (F.lit(name), F.try_variant_get(document, f"$.{key}", "variant")) for name, key in STATEMENT_KEYS.items()
+    ]
     return F.create_map(*(part for entry in entries for part in entry))
 
 
@@ -113,7 +118,9 @@ def chosen_amounts(statement: Column, document_end: Column) -> Column:
     """A statement as a list of (tag, amount), with one entry for each tag that has a fact with a value."""
     chosen = F.transform_values(tags(statement), lambda _, value: chosen_fact(facts(value), document_end)["value"])
     valued = F.map_entries(F.map_filter(chosen, lambda _, value: value.isNotNull()))
-    amounts = F.transform(valued, lambda entry: F.struct(entry["key"].alias("tag"), number(entry["value"]).alias("amount")))
+    amounts = F.transform(
+        valued, lambda entry: F.struct(entry["key"].alias("tag"), number(entry["value"]).alias("amount"))
+    )
     return F.coalesce(amounts, F.array())
 
 

@@ -40,7 +40,9 @@ def daily_run(
     for name in WAREHOUSE_TABLES:
         lake.table(name).create()
     jobs = {
-        "fetch_filings": partial(filings.fetch_filings, lookback_hours=lookback_hours, forms=forms, watchlist=watchlist),
+        "fetch_filings": partial(
+            filings.fetch_filings, lookback_hours=lookback_hours, forms=forms, watchlist=watchlist
+        ),
         "download_pdf": partial(pdfs.download_pdfs, limit=limit),
         "financial_extraction": partial(statements.extract_statements, limit=limit),
         "headline_assessment": partial(texts.assess_headlines, lookback_days=lookback_days, limit=limit, model=model),
@@ -49,7 +51,8 @@ def daily_run(
         "ratio_calculator": ratios.calculate_ratios,
     }
     summaries = [
-        JobRun(lake, name, run.run_id).kept_summary() or job(lake, run_id=run.run_id).summary for name, job in jobs.items()
+        JobRun(lake, name, run.run_id).kept_summary() or job(lake, run_id=run.run_id).summary
+        for name, job in jobs.items()
     ]
     appended = lake.table("financial_ratios").written(JobRun(lake, "ratio_calculator", run.run_id).label)
     return run.finish(appended, jobs=summaries, failed=sum(summary["failed"] for summary in summaries))

@@ -40,7 +40,9 @@ def fetch_filings(
 def catch_up_filings(lake: Lake, lookback_hours: int = feed.LOOKBACK_HOURS) -> JobResult:
     """Append the reports that no poll saw within its lookback, such as those filed on a Friday evening."""
     run = JobRun(lake, "missed_filing_catchup")
-    missed = materialize(feed.missed(feed.parse(lake.read("filing_feed")), lake.read("filing_metadata"), lookback_hours))
+    missed = materialize(
+        feed.missed(feed.parse(lake.read("filing_feed")), lake.read("filing_metadata"), lookback_hours)
+    )
     save_profiles(lake, missed, run.label)
     return run.finish(missed, processed=append_filings(lake, missed, run.label).count())
 
@@ -99,7 +101,9 @@ def update_filings(lake: Lake, updates: DataFrame, label: str) -> DataFrame:
     table = lake.table("filing_metadata")
     columns = [name for name in updates.columns if name not in FILING_KEY]
     stored = table.read().withColumn("plain_accession", accession("accession_number"))
-    packed = updates.select("ticker", F.col("accession_number").alias("plain_accession"), F.struct(*columns).alias("new"))
+    packed = updates.select(
+        "ticker", F.col("accession_number").alias("plain_accession"), F.struct(*columns).alias("new")
+    )
     matched = lookup(stored, packed, ["ticker", "plain_accession"], "inner")
     return table.upsert(matched.withColumns({name: F.col(f"new.{name}") for name in columns}), label)
 

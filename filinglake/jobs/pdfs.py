@@ -39,7 +39,9 @@ def download_pdfs(lake: Lake, forms: worklists.Forms = None, limit: int = 0, run
     }
     tried = lake.bucket.put(files.drop("pdf_body")).withColumn("status", first_match(failures, "processed"))
 
-    described = (F.when(F.col("status") == "processed", F.col(name)).alias(name) for name in ("bytes_written", "sha256"))
+    described = (
+        F.when(F.col("status") == "processed", F.col(name)).alias(name) for name in ("bytes_written", "sha256")
+    )
     outcomes = union_all([worklists.settled(worklist), tried]).select(*FILING_KEY, "object_path", "status", *described)
     outcomes = lake.table("download_outcomes").replace(outcomes)
     return run.finish(outcomes, **tally(count_by(outcomes)))

@@ -20,7 +20,9 @@ def load_prices(lake: Lake, run_date: date | None = None, run_id: str | None = N
     table = lake.table("price_data")
     table.check()
     windows = bars.load_windows(lake.read("filing_metadata"), table.read(), run_date or datetime.now(UTC).date())
-    appended = table.append(bars.within_windows(bars.standardize(lake.read("price_bars", spread=True)), windows), run.label)
+    appended = table.append(
+        bars.within_windows(bars.standardize(lake.read("price_bars", spread=True)), windows), run.label
+    )
     tickers, rows = appended.select(F.count_distinct("ticker"), F.count("*")).first()
     return run.finish(appended, tickers_processed=tickers, rows_written=rows)
 
@@ -35,7 +37,7 @@ def import_bars(lake: Lake) -> JobResult:
 
 
 def merge_price_corrections(lake: Lake) -> JobResult:
-    """Merge late and corrected bars into the price table, which the loader never does. Only changed keys are written."""
+    """Merge late and corrected bars into the price table, which the loader never does."""
     run = JobRun(lake, "price_restatement_merge")
     table = lake.table("price_data")
     table.check()

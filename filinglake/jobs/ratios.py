@@ -73,7 +73,9 @@ def statement_files_for(lake: Lake, linked: DataFrame) -> DataFrame:
     """The readable statement files of linked filings and of their priors. Other files are not opened."""
     owners = linked.selectExpr("ticker", "explode(array(accession_number, prior_accession)) AS accession_number")
     wanted = owners.select(F.concat(paths.filing_stem(), F.lit(".csv")).alias("file_name"))
-    objects = lake.bucket.objects(*STATEMENTS, only=lambda listed: prefilter(listed, wanted, paths.file_name("object_path")))
+    objects = lake.bucket.objects(
+        *STATEMENTS, only=lambda listed: prefilter(listed, wanted, paths.file_name("object_path"))
+    )
     return statements.readable_files(objects, lake.layout)
 
 

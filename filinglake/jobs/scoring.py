@@ -43,7 +43,9 @@ def label_news(lake: Lake, split: date, reuse: bool = False) -> JobResult:
         F.when(F.col("impact_label").isin(*texts.IMPACTS), F.col("impact_label")).alias("label"),
     )
     labelled = _label(lake, run, articles, split, "Neutral", reuse)
-    rows = lake.table("news_impacts").replace(labelled.selectExpr("article_id", "label AS known_label", "predicted AS predicted_impact"))
+    rows = lake.table("news_impacts").replace(
+        labelled.selectExpr("article_id", "label AS known_label", "predicted AS predicted_impact")
+    )
     return run.finish(rows, **_accuracy(rows, F.expr("known_label = predicted_impact")))
 
 
@@ -53,9 +55,13 @@ def label_filings(lake: Lake, split: date, reuse: bool = False) -> JobResult:
     objects = lake.bucket.objects("pdf", "analysis")
     verdicts = texts.verdicts(texts.plain_texts(objects, lake.layout, "analysis"), "Sentiment", texts.FILING_SENTIMENTS)
     pdfs = analyses.filing_prose(objects, lake.layout).join(verdicts, FILING_KEY, "left")
-    examples = pdfs.select(*FILING_KEY, utc_day("modified_at").alias("day"), F.col("prose").alias("text"), F.col("verdict").alias("label"))
+    examples = pdfs.select(
+        *FILING_KEY, utc_day("modified_at").alias("day"), F.col("prose").alias("text"), F.col("verdict").alias("label")
+    )
     labelled = _label(lake, run, materialize(examples), split, "Mix", reuse)
-    rows = lake.table("filing_sentiments").replace(labelled.selectExpr(*FILING_KEY, "label AS known_sentiment", "predicted AS predicted_sentiment"))
+    rows = lake.table("filing_sentiments").replace(
+        labelled.selectExpr(*FILING_KEY, "label AS known_sentiment", "predicted AS predicted_sentiment")
+    )
     return run.finish(rows, **_accuracy(rows, F.expr("known_sentiment = predicted_sentiment")))
 
 

@@ -26,7 +26,9 @@ def extract_statements(lake: Lake, limit: int = 0, run_id: str | None = None) ->
     reports = filings.reports(lake.read("filing_metadata"))
     worklist = materialize(worklists.extractions(reports, lake.bucket.listing(*STATEMENTS), lake.layout, limit))
     extracted, delivered = journal.store(_statements_of(lake, worklists.pending(worklist)), run.label)
-    outcomes = worklist.join(delivered, FILING_KEY, "left").selectExpr("coalesce(outcome, status, 'failed_document') AS status")
+    outcomes = worklist.join(delivered, FILING_KEY, "left").selectExpr(
+        "coalesce(outcome, status, 'failed_document') AS status"
+    )
     return run.finish(documents.statement_values(extracted), **tally(count_by(outcomes)))
 
 
@@ -61,7 +63,9 @@ def import_statement_files(lake: Lake) -> JobResult:
     run = JobRun(lake, "statement_csv_import")
     rows = materialize(statements.values(statements.parse_files(lake.bucket.objects(*STATEMENTS), lake.layout)))
     values = lake.table("statement_values").replace(rows.filter("problem IS NULL").drop("merge_order", "problem"))
-    unreadable = lake.table("unreadable_statements").replace(rows.select(*FILING_KEY, "statement_name", "problem").dropna())
+    unreadable = lake.table("unreadable_statements").replace(
+        rows.select(*FILING_KEY, "statement_name", "problem").dropna()
+    )
     return run.finish(values, rows_written=values.count(), set_aside=unreadable.count())
 
 
@@ -73,7 +77,9 @@ def import_facts(lake: Lake) -> JobResult:
     # Only the few documents that gave no fact are parsed again, to tell the broken from the merely empty.
     factless = prefilter(landed, missing_from(landed.select("filing_url"), facts, ["filing_url"]))
     broken = documents.parse(factless).filter("document IS NULL").select("filing_url", "xbrl_json")
-    return run.finish(facts, rows_written=facts.count(), set_aside=lake.table("broken_documents").replace(broken).count())
+    return run.finish(
+        facts, rows_written=facts.count(), set_aside=lake.table("broken_documents").replace(broken).count()
+    )
 
 
 def readable_files(lake: Lake) -> DataFrame:
@@ -107,7 +113,9 @@ class StatementJournal:
     def _deliver(self, journaled: DataFrame, label: str) -> DataFrame:
         lake = self._lake
         files = lake.bucket.put(statements.render_files(journaled, lake.layout), self._replace)
-        outcomes = files.groupBy(*FILING_KEY).agg(F.expr("if(count(write_error) = 0, 'processed', 'failed_write') AS outcome"))
+        outcomes = files.groupBy(*FILING_KEY).agg(
+            F.expr("if(count(write_error) = 0, 'processed', 'failed_write') AS outcome")
+        )
         update_filings(lake, artifacts.complete_uris(outcomes.filter("outcome = 'processed'"), lake.layout), label)
         return outcomes
 

@@ -40,7 +40,9 @@ def assess_headlines(
     tried = _assess(lake, worklists.newest(worklists.pending(worklist), limit), lookback_days, model)
 
     outcomes = count_by(tried)
-    statuses = count_by(worklist.selectExpr("coalesce(status, if(filed_date IS NULL, 'failed_missing_date', NULL)) AS status"))
+    statuses = count_by(
+        worklist.selectExpr("coalesce(status, if(filed_date IS NULL, 'failed_missing_date', NULL)) AS status")
+    )
     statuses[None] = statuses.get(None, 0) - sum(outcomes.values())
     return run.finish(tried.filter("status = 'processed'").drop("status"), **tally(statuses | outcomes))
 
@@ -49,7 +51,9 @@ def requeue_assessments(lake: Lake) -> JobResult:
     """Find the assessments that hold only an error or nothing, and queue their filings in ``assessment_retries``."""
     run = JobRun(lake, "failed_assessment_requeue")
     stored = filings.filings(lake.read("filing_metadata"))
-    failed = lake.table("assessment_retries").replace(texts.failed_assessments(lake.bucket.objects("headline"), stored, lake.layout))
+    failed = lake.table("assessment_retries").replace(
+        texts.failed_assessments(lake.bucket.objects("headline"), stored, lake.layout)
+    )
     retryable = count_by(failed, "can_retry")
     return run.finish(failed, queued=retryable.get(True, 0), not_retryable=retryable.get(False, 0))
 
@@ -90,7 +94,9 @@ def analyse_filings(lake: Lake, model: TextModel | None = None, run_id: str | No
     return run.finish(outcomes, **tally(count_by(outcomes)))
 
 
-def _assess(lake: Lake, reports: DataFrame, lookback_days: int, model: TextModel | None, replace: bool = False) -> DataFrame:
+def _assess(
+    lake: Lake, reports: DataFrame, lookback_days: int, model: TextModel | None, replace: bool = False
+) -> DataFrame:
     """Write the assessments of the dated ones among materialized reports, and give each one's text and status."""
     articles = news.articles(lake.read("news_articles", spread=True))
     if model is None:

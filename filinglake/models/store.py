@@ -19,7 +19,9 @@ def save(lake: Lake, name: str, model: MLWritable | None, **facts) -> None:
 
 def load(lake: Lake, name: str, kind: type[MLReadable]) -> tuple[MLReadable | None, dict]:
     """The model that was saved last, and its card."""
-    cards = [card for folder in lake.folders for card in lake.files.glob(f"{literal(folder)}/models/{name}/*/card.json")]
+    cards = [
+        card for folder in lake.folders for card in lake.files.glob(f"{literal(folder)}/models/{name}/*/card.json")
+    ]
     if not cards:
         raise FileNotFoundError(f"no {name} model has been trained yet")
     facts = json.loads(lake.files.read_text(cards[-1]))

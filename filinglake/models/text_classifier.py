@@ -42,5 +42,7 @@ class TextClassifier:
 def _with_features(rows: DataFrame) -> DataFrame:
     """A term counts once per text, so that a few very long texts do not outweigh all others."""
     words = rows.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), 0))
-    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(words).withColumn("terms", F.concat("words", "pairs"))
+    terms = NGram(n=2, inputCol="words", outputCol="pairs").transform(words).withColumn(
+        "terms", F.concat("words", "pairs")
+    )
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=HASHED_TERMS, binary=True).transform(terms)

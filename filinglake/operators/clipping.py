@@ -29,7 +29,9 @@ def sigma_clip(rows: DataFrame, group: str, value: str, sigmas: float, max_passe
                 clipped.append(name)
         if not clipped:
             break
-        kept = {name: [(max(low for low, _ in bounds[name]), min(high for _, high in bounds[name]))] for name in clipped}
+        kept = {
+            name: [(max(low for low, _ in bounds[name]), min(high for _, high in bounds[name]))] for name in clipped
+        }
         interval = _intervals(kept, group)[0]
         active = rows.filter(F.col(value).between(interval["lower_bound"], interval["upper_bound"]))
     broken = F.filter(_intervals(bounds, group), lambda at: ~F.col(value).between(at["lower_bound"], at["upper_bound"]))

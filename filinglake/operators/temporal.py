@@ -64,7 +64,9 @@ def gaps(rows: DataFrame, key: str, day: str, longer_than: int) -> DataFrame:
     """
     blocks = rows.dropna(subset=[key, day]).groupBy(key, day_block(day, longer_than + 1))
     ends = blocks.agg(F.min(day).alias("day_after"), F.max(day).alias("last_day"))
-    paired = ends.select(key, F.lag("last_day").over(Window.partitionBy(key).orderBy("day_after")).alias("day_before"), "day_after")
+    paired = ends.select(
+        key, F.lag("last_day").over(Window.partitionBy(key).orderBy("day_after")).alias("day_before"), "day_after"
+    )
     return paired.withColumn("gap_days", F.datediff("day_after", "day_before")).filter(F.col("gap_days") > longer_than)
 
 

@@ -43,13 +43,17 @@ def request_text() -> Column:
 
 
 def key_metrics(statement_files: DataFrame) -> DataFrame:
-    """Per filing, its ``metrics`` as lines for an analysis, from readable statement files and the periods they state."""
+    """Per filing, its ``metrics`` as lines for an analysis, from its readable statement files."""
     period = F.max(parse_date(statements.cell("period_end_date"))).alias("report_end_date")
     figures = materialize(statements.figures(statement_files, period))
     # Periods a year apart are of the same form, so the form need not be known.
     reports = figures.select(*FILING_KEY, "report_end_date", F.lit("report").alias("form_type"))
-    label = F.try_element_at(F.map_from_arrays(F.lit(list(METRIC_LABELS)), F.lit(list(METRIC_LABELS.values()))), "metric")
-    trend = F.when(F.col("trend") == "N/A", "N/A").otherwise(F.concat_ws(" from ", "trend", _percent(F.col("prior_yoy_pct"))))
+    label = F.try_element_at(
+        F.map_from_arrays(F.lit(list(METRIC_LABELS)), F.lit(list(METRIC_LABELS.values()))), "metric"
+    )
+    trend = F.when(F.col("trend") == "N/A", "N/A").otherwise(
+        F.concat_ws(" from ", "trend", _percent(F.col("prior_yoy_pct")))
+    )
     line = F.format_string("%s: %s; %s; %s", label, _dollars(F.col("current_value")), _percent(F.col("yoy_pct")), trend)
     entry = F.struct(label.alias("label"), line.alias("line"), "yoy_pct")
     # A filing has at most one entry per metric.
@@ -69,15 +73,20 @@ def with_analysis(rows: DataFrame) -> DataFrame:
     rows = computed_once(rows, sentences=sentences).withColumns(
         {
             "metrics": F.coalesce("metrics", none) if "metrics" in rows.columns else none,
-            "good": F.expr("sort_array(transform(filter(sentences, s -> s.tone > 0), s -> struct(-s.tone, s.no, s.text AS text))).text"),
+            "good": F.expr("sort_array(filter(sentences, s -> s.tone > 0), false).text"),
             "bad": F.expr("sort_array(filter(sentences, s -> s.tone < 0)).text"),
         }
     )
     lead = F.expr("size(good) - size(bad)")
     growing = F.expr("aggregate(metrics, 0D, (n, m) -> n + coalesce(if(m.label = 'Debt', -1, 1) * sign(m.yoy_pct), 0))")
-    rows = rows.withColumn("mood", F.when(F.abs(lead) > _CLEAR_LEAD * F.expr("size(good) + size(bad)"), F.sign(lead)).otherwise(0))
+    rows = rows.withColumn(
+        "mood", F.when(F.abs(lead) > _CLEAR_LEAD * F.expr("size(good) + size(bad)"), F.sign(lead)).otherwise(0)
+    )
     rows = rows.withColumns(
-        {"sentiment": by_sign("mood", *FILING_SENTIMENTS), "outlook": by_sign(F.col("mood") + F.sign(growing), *OUTLOOKS)}
+        {
+            "sentiment": by_sign("mood", *FILING_SENTIMENTS),
+            "outlook": by_sign(F.col("mood") + F.sign(growing), *OUTLOOKS),
+        }
     )
     return rows.withColumn("analysis", _analysis_text()).drop("sentences", "good", "bad", "mood", "metrics")
 
@@ -94,13 +103,14 @@ def _analysis_text() -> Column:
         return F.transform(leading, lambda text: F.format_string(f"%s {name}: %s", topic(text), text))
 
     def signal(move: Column) -> Column:
-        kind = F.when((move["change"] > 0) != (move["label"] == "Debt"), "Tailwind").otherwise("Concern")
-        return F.format_string("%s: %s %s", kind, move["label"], _percent(move["change"]))
+        kind = F.when((move["yoy_pct"] > 0) != (move["label"] == "Debt"), "Tailwind").otherwise("Concern")
+        return F.format_string("%s: %s %s", kind, move["label"], _percent(move["yoy_pct"]))
 
-    moves = F.expr(
-        "transform(filter(metrics, m -> m.yoy_pct != 0), m -> struct(-abs(m.yoy_pct), m.label AS label, m.yoy_pct AS change))"
+    largest_first = "(a, b) -> int(sign(abs(b.yoy_pct) - abs(a.yoy_pct)))"
+    moves = F.expr(f"array_sort(sort_array(filter(metrics, m -> m.yoy_pct != 0)), {largest_first})")
+    compared, risen = F.expr("size(array_compact(metrics.yoy_pct))"), F.expr(
+        "size(filter(metrics, m -> m.yoy_pct > 0))"
     )
-    compared, risen = F.expr("size(array_compact(metrics.yoy_pct))"), F.expr("size(filter(metrics, m -> m.yoy_pct > 0))")
     year_on_year = F.format_string("%d of %d comparable metrics rose on the year.", risen, compared)
     snapshot = F.format_string(
         "The filing has %d favourable and %d adverse sentences out of %d. %s On balance it reads as %s.",
@@ -121,10 +131,12 @@ def _analysis_text() -> Column:
             "Strengths & Risks": [points("good", "Strength"), points("bad", "Risk")],
             "Performance Snapshot": [
                 snapshot,
-                F.format_string("Sentiment: %s; Tone: %s", "sentiment", by_sign("mood", "Confident", "Cautious", "Balanced")),
+                F.format_string(
+                    "Sentiment: %s; Tone: %s", "sentiment", by_sign("mood", "Confident", "Cautious", "Balanced")
+                ),
             ],
             "Investment Signals": [
-                F.transform(F.slice(F.sort_array(moves), 1, POINTS - 1), signal),
+                F.transform(F.slice(moves, 1, POINTS - 1), signal),
                 F.format_string("Net Tone: %+d sentences", F.expr("size(good) - size(bad)")),
             ],
             "Guidance & Catalysts": [
@@ -137,7 +149,10 @@ def _analysis_text() -> Column:
 
 def _dollars(amount: Column) -> Column:
     size = F.abs(amount)
-    scaled = [F.when(size >= factor, F.format_string(f"%.1f{letter}", size / factor)) for letter, factor in AMOUNT_UNITS.items()]
+    scaled = [
+        F.when(size >= factor, F.format_string(f"%.1f{letter}", size / factor))
+        for letter, factor in AMOUNT_UNITS.items()
+    ]
     return F.concat(F.when(amount < 0, "-$").otherwise("$"), F.coalesce(*scaled, F.format_string("%.2f", size)))
 
 

@@ -77,7 +77,9 @@ def coverage(filings: DataFrame, listing: DataFrame, ratios: DataFrame, layout:
         "form_type",
         *(F.isnotnull(f"{kind}_at").alias(f"has_{kind}") for kind in (*STATEMENTS, "pdf", "analysis", "headline")),
         "has_ratios",
-        first_match({"complete": statement_count == 3, "partial": statement_count > 0}, "none").alias("extraction_state"),
+        first_match(
+            {"complete": statement_count == 3, "partial": statement_count > 0}, "none"
+        ).alias("extraction_state"),
     )
 
 
@@ -104,7 +106,9 @@ def pdf_checks(objects: DataFrame, layout: Layout) -> DataFrame:
     }
     checked = materialize(
         loosely_named(objects, layout, "pdf").select(
-            "object_path", "size_bytes", first_match(faults, "ok").alias("verdict"), F.sha2("payload", 256).alias("sha256")
+            "object_path", "size_bytes", first_match(faults, "ok").alias("verdict"), F.sha2(
+                "payload", 256
+            ).alias("sha256")
         )
     )
     repeated = checked.groupBy("sha256").count().filter("count > 1")

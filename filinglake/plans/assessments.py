@@ -46,7 +46,9 @@ def digests(
     item = F.struct(finite("relevance"), "published_at", -F.col("article_id"), "news_day", "headline", "impact")
     leaders = news.leading(news.windowed(filings), rated, per_impact, ["impact"], lookback_days)
     items = leaders.groupBy(*WINDOW_KEY).agg(F.sort_array(F.collect_list(item), asc=False).alias("items"))
-    return lookup(counted, items, WINDOW_KEY).fillna(0, list(counts)).withColumn("items", F.coalesce("items", F.array()))
+    return lookup(counted, items, WINDOW_KEY).fillna(0, list(counts)).withColumn(
+        "items", F.coalesce("items", F.array())
+    )
 
 
 def request_text(lookback_days: int = LOOKBACK_DAYS) -> Column:
@@ -81,7 +83,10 @@ def with_findings(digests: DataFrame) -> DataFrame:
     body = outline.sections(
         {
             "Key News Events": [F.transform(F.slice("items", 1, KEY_EVENTS), _event)],
-            "Sentiment Analysis": [outline.field("Sentiment", "sentiment"), outline.field("Drivers", F.array_join("drivers", ", "))],
+            "Sentiment Analysis": [
+                outline.field("Sentiment", "sentiment"),
+                outline.field("Drivers", F.array_join("drivers", ", ")),
+            ],
             "90-Day Outlook": [F.format_string("The likely price direction is %s. %s", "outlook", _balance())],
             "Growth Catalysts": [F.col("catalysts")],
             "Potential Challenges": [F.col("challenges")],
@@ -121,4 +126,6 @@ def _event(item: Column) -> Column:
 
 
 def _balance() -> Column:
-    return F.format_string("Of %d articles, %d point up and %d down.", "article_count", "upward_count", "downward_count")
+    return F.format_string(
+        "Of %d articles, %d point up and %d down.", "article_count", "upward_count", "downward_count"
+    )

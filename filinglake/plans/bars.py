@@ -109,9 +109,13 @@ def judge_deliveries(bars: DataFrame, marks: DataFrame) -> DataFrame:
 def late_report(bars: DataFrame, prices: DataFrame) -> DataFrame:
     """Per ticker, the bars at or before its mark, by whether they would fill a hole, correct a close, or neither."""
     marked = join_dimension(bars, high_water_marks(prices), ["ticker"], "inner", spread_by="bar_id")
-    late = materialize(marked.filter("price_date <= last_price_date").select("ticker", "price_date", "adj_close", "last_price_date"))
+    late = materialize(
+        marked.filter("price_date <= last_price_date").select("ticker", "price_date", "adj_close", "last_price_date")
+    )
     their_days = prefilter(prices, late.select("ticker", "price_date"), F.col("ticker"), utc_day("price_time"))
-    stored = daily_closes(their_days).selectExpr("ticker", "price_date", "adj_close AS stored_close", "true AS is_stored")
+    stored = daily_closes(their_days).selectExpr(
+        "ticker", "price_date", "adj_close AS stored_close", "true AS is_stored"
+    )
     is_correction = "adj_close IS NOT NULL AND NOT adj_close <=> stored_close"
     return lookup(late, stored, ["ticker", "price_date"]).groupBy("ticker", "last_price_date").agg(
         F.count("*").alias("late_bars"),
@@ -131,7 +135,9 @@ def merge_actions(corrections: DataFrame, prices: DataFrame) -> DataFrame:
     """The corrections that would change the price table, as inserts and updates."""
     # Values are compared only where a key has one stored row, so any row's will do.
     stored = prices.groupBy(*PRICE_KEY).agg(
-        F.count("*").alias("rows_replaced"), F.struct(*(F.max(name).alias(name) for name in VALUE_COLUMNS)).alias("stored")
+        F.count("*").alias("rows_replaced"), F.struct(
+            *(F.max(name).alias(name) for name in VALUE_COLUMNS)
+        ).alias("stored")
     )
     compared = corrections.join(stored, PRICE_KEY, "left").fillna(0, "rows_replaced")
     return compared.filter((F.col("rows_replaced") != 1) | (F.col("stored") != F.struct(*VALUE_COLUMNS))).selectExpr(
@@ -144,6 +150,8 @@ def latest_closes(bars: DataFrame) -> DataFrame:
     return (
         bars.filter("ticker != '' AND adj_close IS NOT NULL AND price_time <= fetched_at")
         .groupBy("ticker")
-        .agg(F.expr("max(struct(price_time, fetched_at, bar_id, adj_close)) AS newest"), F.count("*").alias("bars_seen"))
+        .agg(
+            F.expr("max(struct(price_time, fetched_at, bar_id, adj_close)) AS newest"), F.count("*").alias("bars_seen")
+        )
         .select("ticker", "newest.price_time", "newest.adj_close", "newest.bar_id", "bars_seen")
     )

@@ -77,13 +77,13 @@ def matched_figures(statement_files: DataFrame, matches: DataFrame) -> DataFrame
     mapping = matches.dropna(subset="figure").select(*key, "figure", "confidence")
     numbers = statements.values(statement_files).dropna(subset="amount")
     mapped = join_dimension(numbers, mapping, key, "inner", spread_by="accession_number")
+    ranked = "struct(confidence, merge_order, column_name, amount)"
     return mapped.groupBy(*FILING_KEY).agg(
         F.expr("int(size(collect_set(statement_name))) AS statement_count"),
-        *(
-            F.expr(f"max(if(figure = '{name}', struct(confidence, merge_order, column_name, amount), NULL)).amount AS {name}")
-            for name in FIGURES
+        *(F.expr(f"max(if(figure = '{name}', {ranked}, NULL)).amount AS {name}") for name in FIGURES),
+        F.expr(
+            "sort_array(array_except(collect_set(figure), collect_set(if(confidence = 1, figure, NULL)))) AS stand_ins"
         ),
-        F.expr("sort_array(array_except(collect_set(figure), collect_set(if(confidence = 1, figure, NULL)))) AS stand_ins"),
     )
 
 
@@ -95,7 +95,12 @@ def _usage(parsed_documents: DataFrame, statement_files: DataFrame) -> DataFrame
     in_documents = parsed_documents.select(F.explode(xbrl.statements("document")).alias("statement_name", "statement"))
     # A document states its share count outside the statements.
     names = F.array_append(F.transform(F.map_keys(xbrl.tags(F.col("statement"))), snake_case), FIGURES["shares"])
-    headers = union_all([in_documents.select("statement_name", names.alias("header")), statement_files.select("statement_name", "header")])
+    headers = union_all(
+        [
+            in_documents.select("statement_name", names.alias("header")),
+            statement_files.select("statement_name", "header"),
+        ]
+    )
     value_columns = F.array_except(F.array_compact("header"), F.lit(list(IDENTIFIER_COLUMNS)))
     lacks = F.transform(F.lit(list(FIGURES.values())), lambda name: ~F.array_contains("names", name))
     return (

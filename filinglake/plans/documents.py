@@ -56,7 +56,9 @@ def tag_names(parsed: DataFrame) -> DataFrame:
     """Each distinct tag's column name, how many documents use the tag, and how many tags share the name."""
     per_statement = F.transform(F.map_values(xbrl.statements("document")), lambda one: F.map_keys(xbrl.tags(one)))
     used = parsed.select(F.explode(F.array_distinct(F.flatten(F.array_compact(per_statement)))).alias("tag"))
-    tags = materialize(used.groupBy("tag").agg(snake_case("tag").alias("column_name"), F.count("*").alias("document_count")))
+    tags = materialize(
+        used.groupBy("tag").agg(snake_case("tag").alias("column_name"), F.count("*").alias("document_count"))
+    )
     sharing = tags.dropna(subset="column_name").groupBy("column_name").count()
     return lookup(tags, sharing, ["column_name"]).selectExpr(*tags.columns, "coalesce(count, 0) AS tags_with_name")
 
@@ -92,7 +94,10 @@ def consolidated(parsed: DataFrame) -> DataFrame:
 
 
 def whole_company_values(parsed: DataFrame) -> DataFrame:
-    """Each tag's unsegmented number for the reported period: the longest span in an annual report, else the shortest."""
+    """Each tag's unsegmented number for the reported period.
+
+    Of several spans that end with it, an annual report's longest counts and any other report's shortest.
+    """
     is_annual = xbrl.cover_text("document", "DocumentType").startswith("10-K")
     dated = parsed.dropna(subset="period_end_date").withColumn("span_sign", F.when(is_annual, -1).otherwise(1))
 

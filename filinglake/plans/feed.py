@@ -9,7 +9,7 @@ from filinglake.functions.text import accession, listed, loose_ticker, non_empty
 from filinglake.functions.times import parse_date, parse_time
 from filinglake.operators.joins import join_dimension, missing_from
 from filinglake.operators.ranking import first_per_key, top_k
-from filinglake.operators.rows import all_matches, computed_once, union_all
+from filinglake.operators.rows import all_matches, computed_once
 from filinglake.plans.filings import accessions, is_report
 from filinglake.schemas import AMENDED_FORMS, INPUTS, REPORT_FORMS, URI_COLUMNS
 
@@ -27,7 +27,10 @@ def parse(feed: DataFrame) -> DataFrame:
         "fetched_at",
         F.upper(non_empty("ticker")).alias("ticker"),
         accession("accession_no").alias("accession_number"),
-        *(non_empty(name).alias(name) for name in ("form_type", "filing_url", "company_name", "cik", "primary_exchange")),
+        *(
+            non_empty(name).alias(name)
+            for name in ("form_type", "filing_url", "company_name", "cik", "primary_exchange")
+        ),
         "report_end_date",
         "filed_time",
         # The day as the filer wrote it, which can differ from the UTC day.
@@ -114,7 +117,9 @@ def as_filing_rows(records: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def announced_reports(records: DataFrame) -> DataFrame:
     """ticker, accession_number and filed_date of each report announcement, however late or otherwise incomplete."""
-    return records.filter(is_report() & F.isnotnull("filed_time")).select("ticker", "accession_number", "filed_date").dropna()
+    return records.filter(is_report() & F.isnotnull("filed_time")).select(
+        "ticker", "accession_number", "filed_date"
+    ).dropna()
 
 
 def newest_per_poll(records: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
@@ -136,7 +141,9 @@ def poll_summary(records: DataFrame, metadata: DataFrame, cache: DataFrame) -> D
         F.count_if(~in_scope).alias("out_of_scope"),
         F.count_if(in_scope & ~is_complete()).alias("rejected"),
     )
-    new = first_new(records.filter(in_scope).select("accession_number", "fetched_at", "feed_id", "ticker", "reasons"), metadata)
+    new = first_new(
+        records.filter(in_scope).select("accession_number", "fetched_at", "feed_id", "ticker", "reasons"), metadata
+    )
     inserted = new.groupBy("fetched_at").agg(F.count("*").alias("inserted"))
     first_seen = new.groupBy("ticker").agg(F.min("fetched_at").alias("fetched_at")).join(cache, "ticker", "left_anti")
     new_tickers = first_seen.groupBy("fetched_at").agg(F.count("*").alias("new_tickers"))

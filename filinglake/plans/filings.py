@@ -58,7 +58,9 @@ def reports(metadata: DataFrame) -> DataFrame:
 def compact(metadata: DataFrame) -> DataFrame:
     """The filings in the table's column order, with how many rows each had and whether they disagreed."""
     conflict = " OR ".join(f"NOT min({value}) <=> max({value})" for value in _VALUES.values())
-    folded = fold_rows(metadata.filter(has_key()), F.count("*").alias("row_count"), F.expr(conflict).alias("has_conflict"))
+    folded = fold_rows(
+        metadata.filter(has_key()), F.count("*").alias("row_count"), F.expr(conflict).alias("has_conflict")
+    )
     return folded.select(*TABLES["filing_metadata"].columns, "row_count", "has_conflict")
 
 
@@ -88,7 +90,9 @@ def with_prior(rows: DataFrame, history: DataFrame, name: str = "prior", same_fo
     """
     group = ["ticker", "form_type"] if same_form else ["ticker"]
     candidate = F.struct("accession_number", "report_end_date", "form_type")
-    return lookup(rows, previous_period(history, group, "report_end_date", candidate, name), [*group, "report_end_date"])
+    return lookup(
+        rows, previous_period(history, group, "report_end_date", candidate, name), [*group, "report_end_date"]
+    )
 
 
 def prior_links(filings: DataFrame) -> DataFrame:
@@ -140,7 +144,9 @@ def identity_groups(metadata: DataFrame, feed: DataFrame) -> DataFrame:
     filers = known.groupBy("cik").agg(F.min("ticker").alias("least_ticker"))
     roots = connected_components(lookup(known, filers, ["cik"]).select("ticker", "least_ticker"))
 
-    weights = union_all([links.selectExpr("ticker", "0 AS ciks"), filers.selectExpr("least_ticker AS ticker", "1 AS ciks")])
+    weights = union_all(
+        [links.selectExpr("ticker", "0 AS ciks"), filers.selectExpr("least_ticker AS ticker", "1 AS ciks")]
+    )
     members = (
         weights.groupBy("ticker")
         .agg(F.sum("ciks").alias("ciks"))

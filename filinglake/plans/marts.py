@@ -25,10 +25,14 @@ def features(reports: DataFrame, stored: DataFrame, price_data: DataFrame, artic
 def snapshot(reports: DataFrame, stored: DataFrame, price_data: DataFrame, analysis_files: DataFrame) -> DataFrame:
     """One row per ticker: its latest report, and the latest ratios, analysis and close that it has."""
     rated = stored_ratios.current(stored).select(*FILING_KEY, F.struct(*SNAPSHOT_RATIOS).alias("ratios"))
-    rows = reports.join(rated, FILING_KEY, "left").join(analysis_files.select(*FILING_KEY, "object_path"), FILING_KEY, "left")
+    rows = reports.join(rated, FILING_KEY, "left").join(
+        analysis_files.select(*FILING_KEY, "object_path"), FILING_KEY, "left"
+    )
 
     def latest(*carried: str, having: str = "ticker") -> Column:
-        return F.max(F.when(F.isnotnull(having), F.struct("report_end_date", "filed_date", "accession_number", *carried)))
+        return F.max(
+            F.when(F.isnotnull(having), F.struct("report_end_date", "filed_date", "accession_number", *carried))
+        )
 
     companies = rows.groupBy("ticker").agg(
         F.count("*").alias("report_count"),
@@ -65,11 +69,13 @@ def outlook_hit_rate(filings: DataFrame, analyses: DataFrame, price_data: DataFr
         F.expr("count_if(price_after_90 < price_at_filing) AS down_count"),
         F.avg("forward_return").alias("mean_return"),
     )
-    return counts.selectExpr("*", "CASE outlook WHEN 'Bull' THEN up_count WHEN 'Bear' THEN down_count END / filing_count AS hit_rate")
+    return counts.selectExpr(
+        "*", "CASE outlook WHEN 'Bull' THEN up_count WHEN 'Bear' THEN down_count END / filing_count AS hit_rate"
+    )
 
 
 def ratio_requests(linked: DataFrame, statement_files: DataFrame, price_data: DataFrame) -> DataFrame:
-    """For linked filings with a readable statement, their own and their prior's cleaned values, also as request text."""
+    """The own and prior values of linked filings with a readable statement, as lists and as request text."""
     lists = materialize(statements.merged_records(statement_files))
     prior = lists.selectExpr("ticker", "accession_number AS prior_accession", "entries AS prior_entries")
     priced = prices.with_prices(linked, price_data, {"price": F.col("report_end_date")})

@@ -35,7 +35,9 @@ def trends(reports: DataFrame, figures: DataFrame) -> DataFrame:
     period_key = ["ticker", "form_type", "report_end_date"]
     rows = materialize(reports.select(*period_key, "accession_number").dropna().join(valued, FILING_KEY, "left"))
 
-    entries = F.arrays_zip(F.lit(list(METRIC_LABELS)).alias("metric"), "current_value", "year_ago_value", "prior_yoy_pct")
+    entries = F.arrays_zip(
+        F.lit(list(METRIC_LABELS)).alias("metric"), "current_value", "year_ago_value", "prior_yoy_pct"
+    )
     change = F.expr("yoy_pct - prior_yoy_pct")
     return (
         lookup(rows, _period_history(rows, period_key), period_key)
@@ -52,7 +54,9 @@ def _period_history(rows: DataFrame, period_key: list[str]) -> DataFrame:
 
     A period's greatest accession stands for it, so the windows see one row per form and day.
     """
-    periods = rows.groupBy(*period_key).agg(F.expr("max(struct(report_end_date, accession_number, current_value)) AS own"))
+    periods = rows.groupBy(*period_key).agg(
+        F.expr("max(struct(report_end_date, accession_number, current_value)) AS own")
+    )
     same_form = Window.partitionBy("ticker", "form_type").orderBy("day")
     periods = periods.withColumn("day", F.unix_date("report_end_date")).repartition("ticker").withColumns(
         {
@@ -69,7 +73,9 @@ def _period_history(rows: DataFrame, period_key: list[str]) -> DataFrame:
     changes = F.zip_with("own.current_value", "year_ago_value", _percent_change).alias("changes")
     before = Window.partitionBy("ticker").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     previous = F.max(F.struct("report_end_date", "own.accession_number", changes)).over(before)
-    return periods.select(*period_key, "year_ago_value", F.coalesce(previous["changes"], F.array()).alias("prior_yoy_pct"))
+    return periods.select(
+        *period_key, "year_ago_value", F.coalesce(previous["changes"], F.array()).alias("prior_yoy_pct")
+    )
 
 
 def _percent_change(current: Column, year_ago: Column) -> Column:

@@ -49,7 +49,9 @@ def daily_totals(articles: DataFrame, *also_by: Column | str) -> DataFrame:
     )
 
 
-def with_totals(filings: DataFrame, daily: DataFrame, *further: Column, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
+def with_totals(
+    filings: DataFrame, daily: DataFrame, *further: Column, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
     """Add article_count, last_published_at and any further aggregates of the daily totals in each filing's window."""
     filings = windowed(filings)
     totals = in_windows(filings, daily, lookback_days).groupBy(*WINDOW_KEY).agg(
@@ -68,7 +70,9 @@ def window_counts(filings: DataFrame, articles: DataFrame) -> DataFrame:
         F.min("first_published_at").alias("first_published_at"),
     )
     counts = ["article_count", "last_14_days_count", "outlet_count"]
-    return counted.fillna(0, counts).select(*FILING_KEY, "filed_date", *counts, "first_published_at", "last_published_at")
+    return counted.fillna(0, counts).select(
+        *FILING_KEY, "filed_date", *counts, "first_published_at", "last_published_at"
+    )
 
 
 def by_relevance() -> list[Column]:
@@ -104,7 +108,9 @@ def requests(reports: DataFrame, articles: DataFrame, headlines: int = 10, width
     reports = windowed(reports)
     daily = top_k(articles.filter("headline != ''"), DAY_KEY, [F.desc("published_at"), "article_id"], headlines)
     line = F.concat(F.lit("* "), F.col("news_day").cast("string"), F.lit(": "), shorten("headline", width))
-    daily = daily.select(*DAY_KEY, F.struct(-F.unix_micros("published_at"), "article_id", line.alias("line")).alias("item"))
+    daily = daily.select(
+        *DAY_KEY, F.struct(-F.unix_micros("published_at"), "article_id", line.alias("line")).alias("item")
+    )
     # A window holds at most ``headlines`` items for each of its days.
     newest = F.slice(F.sort_array(F.collect_list("item")), 1, headlines)["line"]
     lists = in_windows(reports, daily).groupBy(*WINDOW_KEY).agg(F.array_join(newest, "\n").alias("lines"))
@@ -114,7 +120,9 @@ def requests(reports: DataFrame, articles: DataFrame, headlines: int = 10, width
 
 def window_text(lookback_days: int = LOOKBACK_DAYS) -> Column:
     """A filing's window as ``START to END``."""
-    return F.concat_ws(" to ", F.date_sub("filed_date", lookback_days).cast("string"), F.col("filed_date").cast("string"))
+    return F.concat_ws(
+        " to ", F.date_sub("filed_date", lookback_days).cast("string"), F.col("filed_date").cast("string")
+    )
 
 
 def request_title(lookback_days: int = LOOKBACK_DAYS) -> Column:

@@ -167,7 +167,9 @@ def render_files(statements: DataFrame, layout: Layout) -> DataFrame:
         "accession_number": csv.quote(F.col("accession_number")),
         "period_end_date": midnight("period_end_date"),
         "filing_date": midnight("filed_date"),
-        "shares_outstanding": F.when(F.col("statement_name") == "balance_sheet", plain_text(F.col("shares_outstanding"))),
+        "shares_outstanding": F.when(
+            F.col("statement_name") == "balance_sheet", plain_text(F.col("shares_outstanding"))
+        ),
     }
     named = F.transform("amounts", lambda entry: F.struct(snake_case(entry["tag"]).alias("name"), entry.alias("entry")))
     usable = F.sort_array(F.filter(named, lambda item: ~item["name"].isin(*fixed, *IDENTIFIER_COLUMNS)))

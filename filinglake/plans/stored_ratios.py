@@ -44,7 +44,9 @@ def by_name(rows: DataFrame, *kept: str) -> DataFrame:
 def coverage(stored: DataFrame) -> DataFrame:
     """How many of each filing's current ratios are valid, and which are missing."""
     rows = current(stored).withColumn("null_ratios", all_matches({name: F.isnull(name) for name in RATIOS}))
-    return rows.selectExpr(*FILING_KEY, f"{len(RATIOS)} - size(null_ratios) AS valid_count", "null_ratios", "stored_rows")
+    return rows.selectExpr(
+        *FILING_KEY, f"{len(RATIOS)} - size(null_ratios) AS valid_count", "null_ratios", "stored_rows"
+    )
 
 
 def null_profile(stored: DataFrame) -> DataFrame:
@@ -128,7 +130,9 @@ def point_in_time(prices: DataFrame, stored: DataFrame, names=("eps", "roe", "de
         F.struct("report_end_date", "created_at", "accession_number", *names).alias("known"),
     )
     return carry_forward(daily_closes(prices), known).select(
-        "ticker", "price_date", "adj_close", *(f"known.{name}" for name in ("accession_number", "report_end_date", *names))
+        "ticker", "price_date", "adj_close", *(
+            f"known.{name}" for name in ("accession_number", "report_end_date", *names)
+        )
     )
 
 

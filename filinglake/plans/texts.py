@@ -98,8 +98,14 @@ def events(assessments: DataFrame) -> DataFrame:
 def failed_assessments(objects: DataFrame, filings: DataFrame, layout: Layout) -> DataFrame:
     """The stored assessments that hold only an error or nothing, and whether their filing can be assessed again."""
     text = F.btrim(utf8("payload"), F.lit(" \t\r\n"))
-    reasons = {"empty": text == "", "empty_response": text == "Received empty response", "error": text.startswith("Error:")}
-    failed = computed_once(named_files(objects, layout, "headline"), reason=first_match(reasons)).dropna(subset="reason")
+    reasons = {
+        "empty": text == "",
+        "empty_response": text == "Received empty response",
+        "error": text.startswith("Error:"),
+    }
+    failed = computed_once(
+        named_files(objects, layout, "headline"), reason=first_match(reasons)
+    ).dropna(subset="reason")
     return failed.join(filings, FILING_KEY, "left").selectExpr(
         "object_path", *FILING_KEY, "reason", "filed_date", "filed_date IS NOT NULL AS can_retry"
     )

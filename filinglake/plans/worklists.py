@@ -36,7 +36,9 @@ def newest(filings: DataFrame, limit: int) -> DataFrame:
     return filings.orderBy(*newest_first()).limit(limit) if limit else filings
 
 
-def downloads(metadata: DataFrame, listing: DataFrame, layout: Layout, forms: Forms = None, limit: int = 0) -> DataFrame:
+def downloads(
+    metadata: DataFrame, listing: DataFrame, layout: Layout, forms: Forms = None, limit: int = 0
+) -> DataFrame:
     """Every stored ticker and accession, even an incomplete pair, and the path of its PDF. The limit applies first."""
     pairs = newest(fold_rows(metadata).filter(listed("form_type", forms)), limit)
     pairs = flag_present(pairs.withColumn("object_path", layout.path("pdf")), listing, ["object_path"], "is_stored")
@@ -44,7 +46,9 @@ def downloads(metadata: DataFrame, listing: DataFrame, layout: Layout, forms: Fo
     return pairs.select(*FILING_KEY, "filing_url", "object_path", first_match(cases).alias("status"))
 
 
-def download_queue(filings: DataFrame, listing: DataFrame, layout: Layout, forms: Forms = None, limit: int = 0) -> DataFrame:
+def download_queue(
+    filings: DataFrame, listing: DataFrame, layout: Layout, forms: Forms = None, limit: int = 0
+) -> DataFrame:
     """The newest filings, less those whose PDF exists. As the limit applies first, positions have gaps."""
     chosen = filings.filter(listed("form_type", forms)).select(*FILING_KEY, "filed_date", "filing_url")
     queued = queue(chosen, newest_first(), limit).withColumn("object_path", layout.path("pdf"))
@@ -81,7 +85,9 @@ def assessment_queue(reports: DataFrame, listing: DataFrame, layout: Layout, lim
     """The next reports to assess, and how many are waiting in all. The limit applies last."""
     waiting = materialize(pending(assessments(reports, listing, layout)))
     total = F.lit(waiting.count()).cast("bigint")
-    return queue(waiting, newest_first(), limit).select(*FILING_KEY, "queue_position", "filed_date", total.alias("pending_total"))
+    return queue(waiting, newest_first(), limit).select(
+        *FILING_KEY, "queue_position", "filed_date", total.alias("pending_total")
+    )
 
 
 def analyses(listing: DataFrame, layout: Layout) -> DataFrame:
@@ -90,7 +96,9 @@ def analyses(listing: DataFrame, layout: Layout) -> DataFrame:
     ticker, accession = F.upper(paths.before_first_underscore(stem)), paths.after_first_underscore(stem)
     pdfs = (
         artifacts.loosely_named(listing, layout, "pdf")
-        .withColumns({"ticker": F.when(accession.isNotNull(), ticker), "accession_number": F.when(ticker.isNotNull(), accession)})
+        .withColumns(
+            {"ticker": F.when(accession.isNotNull(), ticker), "accession_number": F.when(ticker.isNotNull(), accession)}
+        )
         .withColumn("output_path", layout.path("analysis"))
     )
     written = artifacts.loosely_named(listing, layout, "analysis").selectExpr("object_path AS output_path")
@@ -107,8 +115,13 @@ def analyses(listing: DataFrame, layout: Layout) -> DataFrame:
 def ratio_calculations(metadata: DataFrame, stored_ratios: DataFrame) -> DataFrame:
     """Every stored ticker and accession, even an incomplete pair. Ratios under any ticker mean done."""
     needed = [*FILING_KEY, "report_end_date", "filed_date"]
-    cases = {"skipped": F.col("has_ratios"), "failed_missing_data": F.expr(" OR ".join(f"{name} IS NULL" for name in needed))}
-    return _flag_rated(fold_rows(metadata), stored_ratios).select(*needed, "form_type", first_match(cases).alias("status"))
+    cases = {
+        "skipped": F.col("has_ratios"),
+        "failed_missing_data": F.expr(" OR ".join(f"{name} IS NULL" for name in needed)),
+    }
+    return _flag_rated(fold_rows(metadata), stored_ratios).select(
+        *needed, "form_type", first_match(cases).alias("status")
+    )
 
 
 def backlog(filings: DataFrame, listing: DataFrame, stored_ratios: DataFrame, layout: Layout) -> DataFrame:
@@ -145,7 +158,9 @@ def backlog(filings: DataFrame, listing: DataFrame, stored_ratios: DataFrame, la
 
 
 def _flag_extracted(filings: DataFrame, listing: DataFrame, layout: Layout) -> DataFrame:
-    return flag_present(filings, artifacts.named_files(listing, layout, *STATEMENTS), ["accession_number"], "is_extracted")
+    return flag_present(
+        filings, artifacts.named_files(listing, layout, *STATEMENTS), ["accession_number"], "is_extracted"
+    )
 
 
 def _flag_rated(filings: DataFrame, stored_ratios: DataFrame) -> DataFrame:

@@ -60,9 +60,11 @@ ASSESSMENT_QUEUE = statement(
 JOB_BACKLOG = statement(
     f"""
     SELECT job_name, count(is_done) AS total_checked, count(*) FILTER (is_done) AS skipped,
-        count(*) FILTER (NOT is_done AND NOT is_workable) AS failed, count(*) FILTER (NOT is_done AND is_workable) AS pending,
+        count(*) FILTER (NOT is_done AND NOT is_workable) AS failed,
+            count(*) FILTER (NOT is_done AND is_workable) AS pending,
         if(failed > 0, 'completed_with_errors', 'completed') AS status
-    FROM (SELECT unnest(['download_pdf', 'financial_extraction', 'headline_assessment', 'ratio_calculator']) AS job_name)
+    FROM (SELECT unnest(['download_pdf', 'financial_extraction', 'headline_assessment', 'ratio_calculator'])
+        AS job_name)
     LEFT JOIN (
         SELECT 'download_pdf' AS job_name, has_pdf AS is_done, filing_url IS NOT NULL AS is_workable FROM flagged
         UNION ALL SELECT 'financial_extraction', accession_number IN (SELECT accession_number FROM statement_files),
@@ -74,7 +76,8 @@ JOB_BACKLOG = statement(
 )
 
 OBJECT_NAMES = """
-    SELECT object_path, left(object_path, strpos(object_path, '/')) AS folder, split_part(object_path, '/', -1) AS file_name,
+    SELECT object_path, left(object_path, strpos(object_path, '/')) AS folder,
+        split_part(object_path, '/', -1) AS file_name,
         left(file_name, length(file_name) - strpos(reverse(file_name), '.')) AS stem,
         if(contains(file_name, '.'), lower(split_part(file_name, '.', -1)), NULL) AS suffix,
         if(contains(stem, '_'), upper(nullif(split_part(stem, '_', 1), '')), NULL) AS ticker,
@@ -86,7 +89,8 @@ ARTIFACT_COVERAGE = statement(
     """
     SELECT ticker, accession_number, form_type, COLUMNS('^has_'),
         CASE WHEN has_balance_sheet AND has_income_statement AND has_cash_flow THEN 'complete'
-            WHEN has_balance_sheet OR has_income_statement OR has_cash_flow THEN 'partial' ELSE 'none' END AS extraction_state
+            WHEN has_balance_sheet OR has_income_statement OR has_cash_flow
+                THEN 'partial' ELSE 'none' END AS extraction_state
     FROM flagged""",
     flagged=_FLAGGED,
 )

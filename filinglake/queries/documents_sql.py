@@ -3,18 +3,21 @@
 from filinglake.queries.shared_sql import snake_case, statement
 
 FACT_ROWS = statement("""
-    SELECT filing_url, statement_name, tag, fact_no, amount, has_value, fact ->> 'unitRef' AS unit_ref, start_date, end_date,
+    SELECT filing_url, statement_name, tag, fact_no, amount, has_value, fact ->> 'unitRef' AS unit_ref, start_date,
+        end_date,
         instant_date, segment_count
     FROM facts""")
 
 TAG_NAMES = statement(f"""
     SELECT *, count(column_name) OVER (PARTITION BY column_name) AS tags_with_name
-    FROM (SELECT tag, {snake_case("tag")} AS column_name, count(DISTINCT filing_url) AS document_count FROM tags GROUP BY tag)""")
+    FROM (SELECT tag, {snake_case("tag")} AS column_name, count(DISTINCT filing_url) AS document_count FROM tags
+        GROUP BY tag)""")
 
 CHOSEN_FACTS = statement("SELECT * EXCLUDE (period_end_date) FROM chosen")
 
 WHOLE_COMPANY_VALUES = statement("""
-    SELECT filing_url, statement_name, tag, amount, coalesce(period_end_date - start_date, 0)::INT AS period_days, fact_no
+    SELECT filing_url, statement_name, tag, amount, coalesce(period_end_date - start_date, 0)::INT AS period_days,
+        fact_no
     FROM facts
     WHERE amount IS NOT NULL AND segment_type IN ('NULL', 'ARRAY') AND segment_count = 0
         AND coalesce(end_date, instant_date) = period_end_date
@@ -22,7 +25,8 @@ WHOLE_COMPANY_VALUES = statement("""
         ORDER BY if(starts_with(document_type, '10-K'), -period_days, period_days), fact_no) = 1""")
 
 SHARE_COUNTS = statement("""
-    SELECT filing_url, period_end_date, shares_outstanding, found_in FROM intact LEFT JOIN share_counts USING (filing_url)""")
+    SELECT filing_url, period_end_date, shares_outstanding, found_in FROM intact
+    LEFT JOIN share_counts USING (filing_url)""")
 
 RESTATED_FACTS = statement(
     """
@@ -32,7 +36,8 @@ RESTATED_FACTS = statement(
     FROM reported GROUP BY ALL HAVING first_amount != last_amount""",
     reported=r"""
     SELECT coalesce(nullif(ltrim(cik, '0'), ''), '0') AS cik, statement_name, tag, start_date,
-        coalesce(end_date, instant_date) AS end_date, accession_number, amount, (filed_date, accession_number, ticker) AS turn
+        coalesce(end_date, instant_date) AS end_date, accession_number, amount,
+            (filed_date, accession_number, ticker) AS turn
     FROM filings JOIN facts USING (filing_url)
     WHERE regexp_full_match(cik, '\d+') AND filed_date IS NOT NULL AND amount IS NOT NULL AND segment_type = 'NULL'
         AND coalesce(end_date, instant_date) IS NOT NULL

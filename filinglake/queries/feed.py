@@ -49,7 +49,9 @@ def feed_newest_per_poll(spark: SparkSession, folder: str, page_size: int = feed
 def feed_poll_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Every poll's records accounted for as out of scope, rejected, already known or inserted."""
     lake = Lake(spark, folder)
-    return feed.poll_summary(feed.parse(lake.read("filing_feed")), lake.read("filing_metadata"), lake.read("ticker_cache"))
+    return feed.poll_summary(
+        feed.parse(lake.read("filing_feed")), lake.read("filing_metadata"), lake.read("ticker_cache")
+    )
 
 
 def ticker_cache_upsert(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,8 @@ PROFILE_TERMS = {
         SELECT ticker, {each("nullif(@, '') AS @", "cik, sic, exchange_name, sector, industry")}, origin
         FROM origins JOIN ticker_cache USING (ticker) WHERE origin = 'cache'
         UNION ALL
-        SELECT ticker, cik, sic_code, exchange_name, {rule("sector", "sic_code")}, {rule("industry", "sic_code")}, origin
+        SELECT ticker, cik, sic_code, exchange_name, {rule("sector", "sic_code")}, {rule("industry", "sic_code")},
+            origin
         FROM (SELECT * FROM origins JOIN bulk USING (ticker) WHERE origin = 'bulk'
             UNION ALL BY NAME SELECT * FROM origins LEFT JOIN listed USING (ticker) WHERE origin = 'lookup')""",
     "new_filings": """

@@ -13,7 +13,8 @@ COMPACTED_FILINGS = statement(f"""
 RECLASSIFIED_FILINGS = statement(f"""
     SELECT * FROM (
         SELECT *, {each(rule("@", "sic_code", "sic_hi::BIGINT - sic_lo, rule_no") + " AS @", "sector, industry")}
-        FROM (SELECT ticker, accession_number, {sic_code("sic")} AS sic_code, sector AS old_sector, industry AS old_industry
+        FROM (SELECT ticker, accession_number, {sic_code("sic")} AS sic_code, sector AS old_sector,
+            industry AS old_industry
             FROM filings))
     WHERE sector IS NOT NULL AND (sector IS DISTINCT FROM old_sector OR industry IS DISTINCT FROM old_industry)""")
 

@@ -15,7 +15,8 @@ MODEL_FEATURES = statement(f"""
 
 COMPANY_SNAPSHOT = statement(f"""
     SELECT * FROM (
-        SELECT ticker, count(*) OVER (PARTITION BY ticker) AS report_count, accession_number, report_end_date, company_name, sector
+        SELECT ticker, count(*) OVER (PARTITION BY ticker) AS report_count, accession_number, report_end_date,
+            company_name, sector
         FROM reports f {_LATEST})
     LEFT JOIN (SELECT ticker, accession_number AS ratio_accession, roe, debt_to_equity, revenue_growth
         FROM reports f JOIN current_ratios USING (ticker, accession_number) {_LATEST}) USING (ticker)
@@ -37,7 +38,8 @@ RATIO_REQUEST_DATA = statement(
     """
     SELECT f.ticker, f.accession_number,
         list_sort(list_concat(own.entries,
-            if(report_end_price IS NULL, [], [{column_name: 'price_adj_close', amount: report_end_price}]))) AS current_data,
+            if(report_end_price IS NULL, [], [{column_name: 'price_adj_close', amount: report_end_price}])))
+                AS current_data,
         coalesce(list_sort(earlier.entries), []) AS prior_data
     FROM priced f SEMI JOIN readable USING (ticker, accession_number) ANTI JOIN ratio_rows USING (accession_number)
     LEFT JOIN lists own ON own.ticker = f.ticker AND own.accession_number = f.accession_number

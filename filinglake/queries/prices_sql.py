@@ -59,7 +59,8 @@ DAILY_TREND = statement(
     LEFT JOIN carried a ON a.ticker = d.ticker AND a.calendar_date = d.calendar_date - 20
     LEFT JOIN carried b ON b.ticker = d.ticker AND b.calendar_date = d.calendar_date - 50""",
     carried="""
-    SELECT * FROM (SELECT ticker, price_date + unnest(range(8))::INT AS calendar_date, price_date, adj_close FROM closes)
+    SELECT * FROM (SELECT ticker, price_date + unnest(range(8))::INT AS calendar_date, price_date, adj_close
+        FROM closes)
     QUALIFY row_number() OVER (PARTITION BY ticker, calendar_date ORDER BY price_date DESC) = 1""",
 )
 

@@ -42,7 +42,9 @@ def stored_ratio_audit(spark: SparkSession, folder: str) -> DataFrame:
 def same_form_growth(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and earnings growth against the previous filing of the same form."""
     lake = Lake(spark, folder)
-    return ratios.same_form_growth(filings.reports(lake.read("filing_metadata")), statements.figures(readable_files(lake)))
+    return ratios.same_form_growth(
+        filings.reports(lake.read("filing_metadata")), statements.figures(readable_files(lake))
+    )
 
 
 def metric_trend(spark: SparkSession, folder: str) -> DataFrame:

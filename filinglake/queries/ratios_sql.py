@@ -32,10 +32,13 @@ DAILY_RUN_RATIOS = statement(
         SELECT * FROM reports SEMI JOIN intact USING (filing_url) ANTI JOIN statement_files USING (accession_number)
         WHERE {is_ascii("ticker || accession_number")}""",
     new_cells=f"""
-        SELECT ticker, accession_number, statement_name, {snake_case("tag")} AS name, first(amount ORDER BY tag) AS amount
-        FROM extracted SEMI JOIN unextracted USING (ticker, accession_number) WHERE name != 'shares_outstanding' GROUP BY ALL
+        SELECT ticker, accession_number, statement_name, {snake_case("tag")} AS name,
+            first(amount ORDER BY tag) AS amount
+        FROM extracted SEMI JOIN unextracted USING (ticker, accession_number) WHERE name != 'shares_outstanding'
+        GROUP BY ALL
         UNION ALL
-        SELECT ticker, accession_number, unnest(['balance_sheet', 'income_statement', 'cash_flow']), 'shares_outstanding',
+        SELECT ticker, accession_number, unnest(['balance_sheet', 'income_statement', 'cash_flow']),
+            'shares_outstanding',
             unnest([shares_outstanding, NULL, NULL])
         FROM unextracted LEFT JOIN share_counts USING (filing_url)""",
     readable=TERMS["readable"]
@@ -45,7 +48,9 @@ DAILY_RUN_RATIOS = statement(
         FROM new_cells GROUP BY ALL""",
 )
 
-RECOMPUTED_RATIOS = statement(f"SELECT ticker, accession_number, prior_accession, report_end_price, {RATIO_NAMES} FROM computed")
+RECOMPUTED_RATIOS = statement(
+    f"SELECT ticker, accession_number, prior_accession, report_end_price, {RATIO_NAMES} FROM computed"
+)
 
 BACKFILLED_RATIOS = statement(f"""
     SELECT ticker, accession_number, {each("coalesce(s.@, c.@) AS @")},
@@ -60,9 +65,11 @@ RATIO_AUDIT = statement(f"""
 
 SAME_FORM_GROWTH = statement(f"""
     SELECT * EXCLUDE (prior_eps), {divide("eps - prior_eps", "prior_eps")} AS eps_change FROM (
-        SELECT f.*, s.revenue, {divide("s.net_income", "s.shares")} AS eps, {divide("p.net_income", "p.shares")} AS prior_eps,
+        SELECT f.*, s.revenue, {divide("s.net_income", "s.shares")} AS eps,
+            {divide("p.net_income", "p.shares")} AS prior_eps,
             {divide("s.revenue - p.revenue", "p.revenue")} AS revenue_growth
-        FROM (SELECT ticker, accession_number, form_type, {prior(condition="p.form_type = f.form_type")} AS prior_accession
+        FROM (SELECT ticker, accession_number, form_type,
+            {prior(condition="p.form_type = f.form_type")} AS prior_accession
             FROM reports f WHERE report_end_date IS NOT NULL) f
         JOIN figures s ON s.ticker = f.ticker AND s.accession_number = f.accession_number
         LEFT JOIN figures p ON p.ticker = f.ticker AND p.accession_number = f.prior_accession)""")
@@ -81,7 +88,8 @@ METRIC_TRENDS = statement(
     linked=f"""
     SELECT ticker, accession_number, {prior(condition="p.form_type IN ('10-K', '10-Q')")} AS prior_accession,
         (SELECT y.accession_number FROM reports y
-            WHERE y.ticker = f.ticker AND y.form_type = f.form_type AND f.report_end_date - y.report_end_date BETWEEN 351 AND 379
+            WHERE y.ticker = f.ticker AND y.form_type = f.form_type
+                AND f.report_end_date - y.report_end_date BETWEEN 351 AND 379
             ORDER BY abs(f.report_end_date - y.report_end_date - 365), y.report_end_date DESC, y.accession_number DESC
             LIMIT 1) AS year_ago_accession
     FROM reports f WHERE report_end_date IS NOT NULL""",
@@ -112,7 +120,8 @@ def _clipping_pass(number: int) -> str:
         avg(ratio_value) OVER peers - 3 * stddev_pop(ratio_value) OVER peers AS lower_bound,
         avg(ratio_value) OVER peers + 3 * stddev_pop(ratio_value) OVER peers AS upper_bound,
         ratio_value NOT BETWEEN lower_bound AND upper_bound AND count(DISTINCT ratio_value) OVER peers > 1 AS is_removed
-    FROM (SELECT ticker, accession_number, ratio_name, ratio_value FROM {kept}) WINDOW peers AS (PARTITION BY ratio_name)"""
+    FROM (SELECT ticker, accession_number, ratio_name, ratio_value FROM {kept})
+    WINDOW peers AS (PARTITION BY ratio_name)"""
 
 
 CLIPPED_RATIOS = statement(
@@ -123,7 +132,8 @@ CLIPPED_RATIOS = statement(
 SECTOR_RANKS = statement("""
     SELECT *, count(*) OVER peers AS peer_count, rank() OVER (peers ORDER BY ratio_value DESC) AS peer_rank,
         median(ratio_value) OVER peers AS sector_median
-    FROM (SELECT ticker, accession_number, ratio_name, sector, date_trunc('quarter', v.report_end_date)::DATE AS quarter_start,
+    FROM (SELECT ticker, accession_number, ratio_name, sector,
+        date_trunc('quarter', v.report_end_date)::DATE AS quarter_start,
         ratio_value FROM ratio_values v JOIN reports USING (ticker, accession_number) WHERE sector IS NOT NULL)
     WINDOW peers AS (PARTITION BY sector, quarter_start, ratio_name)""")
 

@@ -99,6 +99,7 @@ _FIGURE_TAGS = {
     "operating_cash": "netcashprovidedbyusedinoperatingactivities",
     "capex": "paymentstoacquireotherproductiveassets",
 }
+_FIGURES = [f"max(merged_amount) FILTER (column_name = '{tag}') AS {name}" for name, tag in _FIGURE_TAGS.items()]
 
 FILING_TEXTS = (
     "form_type, filing_url, sic, sector, industry, company_name, cik, primary_exchange, income_statement_uri, "
@@ -134,7 +135,8 @@ TERMS = {
     "feed": f"""
         SELECT *, coalesce(filed_time BETWEEN fetched_at - INTERVAL 24 HOUR AND fetched_at, false) AS is_timely,
             coalesce({IS_REPORT}, false) AS is_report,
-            {each("@ IS NOT NULL", "ticker, accession_number, filing_url, report_end_date, filed_time", " AND ")} AS is_complete
+            {each("@ IS NOT NULL", "ticker, accession_number, filing_url, report_end_date, filed_time", " AND ")}
+                AS is_complete
         FROM (
             SELECT feed_id, {utc("fetched_at")} AS fetched_at, upper(nullif(ticker, '')) AS ticker,
                 {plain("accession_no")} AS accession_number, {time("filed_at")} AS filed_time,
@@ -151,7 +153,8 @@ TERMS = {
     "bars": f"""
         SELECT * FROM (
             SELECT bar_id, {utc("fetched_at")} AS fetched_at, ticker, {time("bar_time")} AS price_time,
-                price_time::DATE AS price_date, {number("open_text")} AS open_price, {number("high_text")} AS high_price,
+                price_time::DATE AS price_date, {number("open_text")} AS open_price,
+                    {number("high_text")} AS high_price,
                 {number("low_text")} AS low_price, {number("close_text")} AS adj_close,
                 CASE WHEN {number("volume_text")} % 1 = 0 AND try_cast(volume_text AS DECIMAL(38, 18)) % 1 = 0
                     THEN try_cast(try_cast(volume_text AS DECIMAL(38, 18)) AS BIGINT) END AS volume
@@ -160,7 +163,9 @@ TERMS = {
     "prices": f"""
         SELECT * REPLACE ({utc("price_time")} AS price_time), {utc("price_time")}::DATE AS price_date
         FROM price_data WHERE ticker != '' AND price_time IS NOT NULL""",
-    "marks": f"SELECT ticker, max({utc('price_time')})::DATE AS last_price_date FROM price_data WHERE ticker != '' GROUP BY ALL",
+    "marks": f"""
+        SELECT ticker, max({utc("price_time")})::DATE AS last_price_date
+        FROM price_data WHERE ticker != '' GROUP BY ALL""",
     "closes": f"""
         SELECT ticker, price_date, {finite("adj_close")} AS adj_close FROM prices
         QUALIFY row_number() OVER (
@@ -190,7 +195,8 @@ TERMS = {
         FROM (SELECT *, unnest(header) AS column_name, unnest(cells) AS cell,
             cells[list_position(header, 'period_end_date')] AS period FROM readable)
         WHERE column_name NOT IN (
-            'ticker', 'accession_number', 'period_end_date', 'filing_date', 'reported_currency', 'bq_report_end_date')""",
+            'ticker', 'accession_number', 'period_end_date', 'filing_date', 'reported_currency',
+                'bq_report_end_date')""",
     "merged": """
         SELECT ticker, accession_number, column_name, last(amount ORDER BY place) AS last_wins_amount,
             last(amount ORDER BY place) FILTER (amount IS NOT NULL) AS merged_amount,
@@ -201,7 +207,7 @@ TERMS = {
         GROUP BY ALL""",
     "figures": f"""
         SELECT ticker, accession_number, statement_count,
-            {", ".join(f"max(merged_amount) FILTER (column_name = '{tag}') AS {name}" for name, tag in _FIGURE_TAGS.items())}
+            {", ".join(_FIGURES)}
         FROM (SELECT ticker, accession_number, count(*)::INT AS statement_count FROM readable GROUP BY ALL)
         LEFT JOIN merged USING (ticker, accession_number) GROUP BY ALL""",
     "priced": f"""
@@ -225,13 +231,15 @@ TERMS = {
             {each(finite("@") + " AS @")})
         FROM financial_ratios""",
     "current_ratios": f"""
-        SELECT ticker, accession_number, stored_rows, {each("max(@) AS @", RATIO_NAMES + ", report_end_date, filed_date, data_source")}
+        SELECT ticker, accession_number, stored_rows,
+            {each("max(@) AS @", RATIO_NAMES + ", report_end_date, filed_date, data_source")}
         FROM (SELECT *, count(*) OVER filing AS stored_rows FROM ratio_rows
             WINDOW filing AS (PARTITION BY ticker, accession_number) QUALIFY created_at = max(created_at) OVER filing)
         GROUP BY ALL""",
     "ratio_values": f"SELECT * FROM current_ratios UNPIVOT (ratio_value FOR ratio_name IN ({RATIO_NAMES}))",
     "moves": f"""
-        SELECT *, if(price_at_filing > 0 AND price_after_90 > 0, price_after_90 / price_at_filing - 1, NULL) AS forward_return,
+        SELECT *, if(price_at_filing > 0 AND price_after_90 > 0, price_after_90 / price_at_filing - 1, NULL)
+            AS forward_return,
             if(forward_return IS NULL, NULL, price_after_90 > price_at_filing) AS went_up
         FROM (SELECT *, {price("f.filed_date")} AS price_at_filing, {price("f.filed_date + 90")} AS price_after_90
             FROM filings f WHERE filed_date IS NOT NULL)""",
@@ -241,11 +249,13 @@ TERMS = {
         FROM news_articles""",
     "filing_news": """
         SELECT f.ticker, f.accession_number, f.filed_date, f.form_type, a.* FROM filings f
-        LEFT JOIN articles a ON news_ticker = upper(trim(f.ticker, ' ')) AND news_day BETWEEN filed_date - 30 AND filed_date
+        LEFT JOIN articles a ON news_ticker = upper(trim(f.ticker, ' ')) AND news_day BETWEEN filed_date - 30
+            AND filed_date
         WHERE filed_date IS NOT NULL""",
     "intact": f"""
         SELECT filing_url, doc, {date("(doc ->> '$.CoverPage.DocumentPeriodEndDate')")} AS period_end_date
-        FROM (SELECT filing_url, try_cast(xbrl_json AS JSON) AS doc FROM filing_documents) WHERE json_type(doc) = 'OBJECT'""",
+        FROM (SELECT filing_url, try_cast(xbrl_json AS JSON) AS doc FROM filing_documents)
+        WHERE json_type(doc) = 'OBJECT'""",
     "tags": """
         SELECT filing_url, period_end_date, document_type, statement_name, entry.key AS tag, entry.value AS tag_value
         FROM (
@@ -256,12 +266,14 @@ TERMS = {
             json_each(list_filter([body] || (body -> '$[*]'), lambda item: json_type(item) = 'OBJECT')[1]) entry""",
     "facts": f"""
         SELECT *, {number("(fact ->> 'value')")} AS amount, (fact ->> 'value') IS NOT NULL AS has_value,
-            {date("(fact ->> '$.period.startDate')")} AS start_date, {date("(fact ->> '$.period.endDate')")} AS end_date,
+            {date("(fact ->> '$.period.startDate')")} AS start_date,
+                {date("(fact ->> '$.period.endDate')")} AS end_date,
             {date("(fact ->> '$.period.instant')")} AS instant_date,
             coalesce(json_type(fact, 'segment'), 'NULL') AS segment_type,
             if(segment_type = 'OBJECT', 1, coalesce(json_array_length(fact, 'segment'), 0))::INT AS segment_count
         FROM (
-            SELECT * EXCLUDE (tag_value, items), unnest(items) AS fact, (generate_subscripts(items, 1) - 1)::INT AS fact_no
+            SELECT * EXCLUDE (tag_value, items), unnest(items) AS fact,
+                (generate_subscripts(items, 1) - 1)::INT AS fact_no
             FROM (SELECT *, if(json_type(tag_value) = 'ARRAY', tag_value -> '$[*]', [tag_value]) AS items FROM tags))
         WHERE json_type(fact) = 'OBJECT'""",
     "chosen": """
@@ -279,7 +291,8 @@ TERMS = {
         SELECT filing_url, found_in,
             {number("if(json_type(place) = 'OBJECT', place ->> 'value', place ->> '$')")} AS shares_outstanding
         FROM (
-            SELECT filing_url, unnest([1, 2, 3]) AS turn, unnest(['cover_page', 'entity_information', 'top_level']) AS found_in,
+            SELECT filing_url, unnest([1, 2, 3]) AS turn,
+                unnest(['cover_page', 'entity_information', 'top_level']) AS found_in,
                 unnest([doc -> '$.CoverPage.EntityCommonStockSharesOutstanding',
                     doc -> '$.DocumentAndEntityInformation.EntityCommonStockSharesOutstanding',
                     doc -> '$.CommonStockSharesOutstanding']) AS place

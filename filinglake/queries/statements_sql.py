@@ -5,7 +5,8 @@ from filinglake.queries.shared_sql import each, is_ascii, statement
 _STATEMENTS = "income_statement, balance_sheet, cash_flow"
 
 EXTRACTED_VALUES = statement(f"""
-    SELECT * FROM extracted ANTI JOIN statement_files USING (accession_number) WHERE {is_ascii("ticker || accession_number")}""")
+    SELECT * FROM extracted ANTI JOIN statement_files USING (accession_number)
+    WHERE {is_ascii("ticker || accession_number")}""")
 
 REBUILT_VALUES = statement("""
     SELECT * EXCLUDE (period_end_date) FROM extracted

@@ -13,7 +13,9 @@ from filinglake.streaming import filings, prices, statements
 def stream_filing_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The new reports, each stored exactly once from the overlapping feed."""
     ingested = _caught_up(spark, folder, filings.ingest_filings, "ingested_filings")
-    return ingested.select("accession_number", "ticker", "form_type", "report_end_date", "filed_date", "filing_url", "fetched_at")
+    return ingested.select(
+        "accession_number", "ticker", "form_type", "report_end_date", "filed_date", "filing_url", "fetched_at"
+    )
 
 
 def stream_price_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,7 +30,9 @@ def stream_news_window(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_price_append(spark: SparkSession, folder: str) -> DataFrame:
     """The bars that are appended behind each ticker's moving high-water mark."""
-    return _caught_up(spark, folder, prices.append_prices, "appended_bars").select(*PRICE_KEY, *VALUE_COLUMNS, "fetched_at")
+    return _caught_up(spark, folder, prices.append_prices, "appended_bars").select(
+        *PRICE_KEY, *VALUE_COLUMNS, "fetched_at"
+    )
 
 
 def stream_latest_price(spark: SparkSession, folder: str) -> DataFrame:

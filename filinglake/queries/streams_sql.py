@@ -8,7 +8,8 @@ INGESTED_FILINGS = statement("""
 
 ANNOUNCED_PRICE_TRENDS = statement(f"""
     SELECT ticker, accession_number, filed_date, {divide("price_20", "price_50")} AS price_trend_ratio
-    FROM (SELECT *, {price("f.filed_date - 20")} AS price_20, {price("f.filed_date - 50")} AS price_50 FROM announced f)""")
+    FROM (SELECT *, {price("f.filed_date - 20")} AS price_20, {price("f.filed_date - 50")} AS price_50
+        FROM announced f)""")
 
 ANNOUNCED_NEWS_COUNTS = statement("""
     SELECT f.*, count(article_id) AS article_count, max(published_at) AS last_published_at FROM announced f
@@ -22,7 +23,8 @@ APPENDED_BARS = statement(
     f"""
     SELECT ticker, price_time, {VALUES}, fetched_at FROM delivered b JOIN marks_before m USING (ticker, turn)
     WHERE {_IS_APPENDED} QUALIFY row_number() OVER (PARTITION BY ticker, turn, price_time ORDER BY bar_id DESC) = 1""",
-    delivered="SELECT *, dense_rank() OVER (PARTITION BY ticker ORDER BY fetched_at) AS turn FROM bars WHERE ticker != ''",
+    delivered="""
+    SELECT *, dense_rank() OVER (PARTITION BY ticker ORDER BY fetched_at) AS turn FROM bars WHERE ticker != ''""",
     marks_before=f"""
     WITH RECURSIVE replay(ticker, turn, mark) AS (
         SELECT DISTINCT ticker, 1::BIGINT, last_price_date FROM delivered LEFT JOIN marks USING (ticker)

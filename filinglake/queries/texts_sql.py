@@ -3,6 +3,8 @@
 from filinglake.queries.bucket_sql import ENDS_AS_PDF, IS_STORED_PDF, STARTS_AS_PDF, UNASSESSED
 from filinglake.queries.shared_sql import IS_REPORT, date, finite, number, statement
 
+_METRICS = ("Revenue", "Op Income", "Net Income", "EPS", "Op Cash Flow", "Debt")
+
 
 def _pieces(kind: str, separator: str) -> str:
     return f"""
@@ -26,8 +28,10 @@ def verdicts(label: str, *tags: str) -> str:
 NEW_ASSESSMENTS = statement(
     """
     SELECT ticker, accession_number, filed_date - 30 AS window_start, filed_date AS window_end,
-        count(article_id) AS article_count, 'headline-analysis/' || ticker || '_' || accession_number || '.txt' AS object_path
-    FROM filing_news SEMI JOIN unassessed USING (ticker, accession_number) GROUP BY ticker, accession_number, filed_date""",
+        count(article_id) AS article_count, 'headline-analysis/' || ticker || '_' || accession_number || '.txt'
+            AS object_path
+    FROM filing_news SEMI JOIN unassessed USING (ticker, accession_number)
+    GROUP BY ticker, accession_number, filed_date""",
     unassessed=UNASSESSED,
 )
 
@@ -62,16 +66,19 @@ FAILED_ASSESSMENTS = statement(r"""
 
 NEWS_COUNTS = statement("""
     SELECT ticker, accession_number, filed_date, count(article_id) AS article_count,
-        count(*) FILTER (news_day >= filed_date - 14) AS last_14_days_count, count(DISTINCT nullif(outlet, '')) AS outlet_count,
+        count(*) FILTER (news_day >= filed_date - 14) AS last_14_days_count,
+            count(DISTINCT nullif(outlet, '')) AS outlet_count,
         min(published_at) AS first_published_at, max(published_at) AS last_published_at
     FROM filing_news GROUP BY ALL""")
 
 LEADING_NEWS = statement(f"""
-    SELECT ticker, accession_number, (row_number() OVER (PARTITION BY ticker, accession_number ORDER BY turn))::INT AS news_rank,
+    SELECT ticker, accession_number, (row_number() OVER (PARTITION BY ticker, accession_number ORDER BY turn))::INT
+        AS news_rank,
         article_id, published_at, headline
     FROM (
         SELECT * FROM (
-            SELECT *, row_number() OVER (ORDER BY {finite("relevance")} DESC NULLS LAST, published_at DESC, article_id) AS turn
+            SELECT *, row_number() OVER (ORDER BY {finite("relevance")} DESC NULLS LAST, published_at DESC, article_id)
+                AS turn
             FROM filing_news WHERE {IS_REPORT} AND headline != '')
         QUALIFY turn = min(turn) OVER (PARTITION BY ticker, accession_number, headline))
     QUALIFY news_rank <= 3""")
@@ -105,13 +112,13 @@ ANALYSIS_METRICS = statement(
         {finite(number("if(factor IS NULL, amount, amount[:-2])") + " * coalesce(factor, 1)")} AS current_value,
         if(ends_with(change, '%'), {number("change[:-2]")}, NULL) AS yoy_pct,
         CASE WHEN pace LIKE 'accel%' THEN 'Accel' WHEN pace LIKE 'decel%' THEN 'Decel' ELSE 'N/A' END AS trend,
-        if(contains(pace, ' from ') AND ends_with(pace, '%'), {number("split_part(pace, ' from ', -1)[:-2]")}, NULL) AS prior_yoy_pct
+        if(contains(pace, ' from ') AND ends_with(pace, '%'), {number("split_part(pace, ' from ', -1)[:-2]")}, NULL)
+            AS prior_yoy_pct
     FROM metric_lines WHERE metric IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY ticker, accession_number, metric ORDER BY turn) = 1""",
     metric_lines=rf"""
     SELECT *, string_split(lower(substr(piece, strpos(piece, ':') + 1)), ';') AS parts,
-        {_spelled("trim(split_part(piece, ':', 1), ' ')", "Revenue", "Op Income", "Net Income", "EPS", "Op Cash Flow", "Debt")}
-            AS metric,
+        {_spelled("trim(split_part(piece, ':', 1), ' ')", *_METRICS)} AS metric,
         trim(translate(parts[1], '$,', ''), ' ') AS amount, trim(parts[2], ' ') AS change, trim(parts[3], ' ') AS pace,
         CASE right(amount, 1) WHEN 'k' THEN 1e3 WHEN 'm' THEN 1e6 WHEN 'b' THEN 1e9 END AS factor
     FROM ({_pieces("analysis", r"\r?\n")}) WHERE len(string_split(piece, ';')) = 3""",
@@ -119,7 +126,8 @@ ANALYSIS_METRICS = statement(
 
 HEADLINE_EVENTS = statement(
     f"""
-    SELECT ticker, accession_number, (row_number() OVER (PARTITION BY ticker, accession_number ORDER BY turn))::INT AS event_no,
+    SELECT ticker, accession_number, (row_number() OVER (PARTITION BY ticker, accession_number ORDER BY turn))::INT
+        AS event_no,
         {date("split_part(lead, ':', 1)")} AS event_date, trim(substr(lead, strpos(lead, ':') + 1), ' ') AS event_text,
         {_spelled("split_part(piece, ' ', -1)", "Upward", "Downward", "Neutral")} AS impact, sentiment
     FROM lines WHERE lead != piece AND contains(lead, ':')""",

@@ -69,7 +69,10 @@ def spread_out(scan: DataFrame) -> DataFrame:
     is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    paths = scan.inputFiles()
+    # The paths stay in the JVM, as a large table has far too many to fetch.
+    paths = scan._jdf.inputFiles()
     files = Files(scan.sparkSession)
-    is_small = 0 < len(paths) < cores and sum(files.size(unquote(path)) for path in paths) < cores * _LEAST_SPLIT_BYTES / 2
+    is_small = 0 < len(paths) < cores and sum(
+        files.size(unquote(path)) for path in paths
+    ) < cores * _LEAST_SPLIT_BYTES / 2
     return scan.repartition(cores, scan.columns[0]) if is_small else scan

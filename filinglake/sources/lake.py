@@ -80,14 +80,16 @@ class Lake:
         return next(filter(self.files.exists, paths), None)
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
-        """An input or a table. An input of which nothing has landed is empty. Ask to ``spread`` it for costly parsing."""
+        """An input, which is empty if nothing has landed, or a table. Ask to ``spread`` it for costly parsing."""
         if spread:
             return spread_out(self.read(name))
         if name not in INPUTS:
             return self.table(name).read()
         if path := self.locate(name):
             return landed.read_input(self.spark, name, literal(path), _format(path))
-        return sic.default_rules(self.spark) if name == "sic_ranges" else self.spark.createDataFrame([], INPUTS[name].ddl)
+        return sic.default_rules(self.spark) if name == "sic_ranges" else self.spark.createDataFrame(
+            [], INPUTS[name].ddl
+        )
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A landed input as a stream of arriving files."""

@@ -18,7 +18,7 @@ DIVISIONS = (
     (9000, 10000, "Industrials", "Public Administration"),
 )
 
-# Single SIC codes as (code, sector, industry). They rank after the divisions, so only the most-specific lookup uses them.
+# Single SIC codes as (code, sector, industry). They rank after the divisions.
 SINGLE_CODES = (
     (1311, "Basic Materials", "Oil & Gas Extraction"),
     (2821, "Basic Materials", "Plastic Materials & Synthetics"),

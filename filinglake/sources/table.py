@@ -42,7 +42,9 @@ class Table:
     of the first time, which makes a resumed run or a replayed micro-batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, name: str, spec: TableSpec, folders: Sequence[str], seed: str | None = None):
+    def __init__(
+        self, spark: SparkSession, name: str, spec: TableSpec, folders: Sequence[str], seed: str | None = None
+    ):
         self.spark = spark
         self.name = name
         self.spec = spec

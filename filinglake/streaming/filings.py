@@ -31,7 +31,11 @@ def ingest_filings(lake: Lake, pace: Pace = Pace(), lookback_hours: int = feed.L
         save_profiles(lake, logged, run.label)
         run.finish(logged, processed=append_filings(lake, logged, run.label).count(), records=count_by(records))
 
-    refusals = {"other_form": ~feed.is_wanted_form(), "incomplete": ~feed.is_complete(), "late": ~feed.is_timely(lookback_hours)}
+    refusals = {
+        "other_form": ~feed.is_wanted_form(),
+        "incomplete": ~feed.is_complete(),
+        "late": ~feed.is_timely(lookback_hours),
+    }
     records = feed.parse(lake.stream("filing_feed", pace.files_per_batch)).drop("raw")
     return start(lake, "filing_ingest", records.withColumn("status", first_match(refusals, "timely")), store, pace)
 

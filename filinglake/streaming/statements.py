@@ -26,7 +26,9 @@ def extract_documents(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
         values = documents.statement_values(documents.filing_statements(reports, extracts))
         lake.table("streamed_statement_values").append(values, run.label)
         reason = first_match({"broken": F.isnull("statements"), "unmatched": ~F.col("is_matched")})
-        unusable = flag_present(extracts, reports, ["filing_url"], "is_matched").select("filing_url", reason.alias("reason"))
+        unusable = flag_present(extracts, reports, ["filing_url"], "is_matched").select(
+            "filing_url", reason.alias("reason")
+        )
         lake.table("document_quarantine").append(unusable.dropna(subset="reason"), run.label)
 
     landing = lake.stream("filing_documents", pace.files_per_batch).dropna(subset="xbrl_json")

@@ -35,7 +35,9 @@ def table(name: str, rows: list[dict]) -> pa.Table:
     """Rows in a table's declared schema; columns that a row leaves out are null."""
     columns = (INPUTS | TABLES)[name].columns
     assert all(row.keys() <= columns.keys() for row in rows)
-    return pa.Table.from_pylist(rows, pa.schema({name: _TYPES[kind.partition("<")[0]] for name, kind in columns.items()}))
+    return pa.Table.from_pylist(
+        rows, pa.schema({name: _TYPES[kind.partition("<")[0]] for name, kind in columns.items()})
+    )
 
 
 def land(folder: Path, **tables: list[dict] | pa.Table) -> Path:

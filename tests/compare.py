@@ -31,7 +31,10 @@ def values(rows: DataFrame, *names: str) -> list:
 def assert_same_rows(actual, expected, ignoring: tuple[str, ...] = ()) -> None:
     """Equal as multisets of rows, with doubles equal to nine digits."""
     left, right = (
-        sorted(({name: _plain(row[name]) for name in sorted(row) if name not in ignoring} for row in records(rows)), key=_order)
+        sorted(
+            ({name: _plain(row[name]) for name in sorted(row) if name not in ignoring} for row in records(rows)),
+            key=_order,
+        )
         for rows in (actual, expected)
     )
     for mine, theirs in zip(left, right):

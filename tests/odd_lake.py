@@ -20,10 +20,47 @@ ACCESSIONS = [f"00{number:02d}24" for number in range(45)] + ["00‑99"]
 FORMS = ["10-K", "10-Q"] * 6 + ["10-K/A", "8-K", "10-q", "10-Q ", "", None]
 CIKS = ["7", "007", "8", "9", "10", "11", "000", "x7", " 7", "", None]
 SICS = ["2846", " 2846 x", "100", "28465", "12", "1800", "3584", "SIC 2846", "٢٨٤٦", "", None]
-NUMBERS = ["5", "8", "12.5", "-3", "0", "40", "7", " 6 ", "+.5", "2.", "1.5e2", "1e999", "1,204.50", "NaN", "12f", "0x10", ""]
-VOLUMES = ["100", "1200.0", "1.5e4", "310.5", "-7", "150e-1", "9007199254740993", "9223372036854775808", "0.0", "n/a", None]
+NUMBERS = [
+    "5",
+    "8",
+    "12.5",
+    "-3",
+    "0",
+    "40",
+    "7",
+    " 6 ",
+    "+.5",
+    "2.",
+    "1.5e2",
+    "1e999",
+    "1,204.50",
+    "NaN",
+    "12f",
+    "0x10",
+    "",
+]
+VOLUMES = [
+    "100",
+    "1200.0",
+    "1.5e4",
+    "310.5",
+    "-7",
+    "150e-1",
+    "9007199254740993",
+    "9223372036854775808",
+    "0.0",
+    "n/a",
+    None,
+]
 DOUBLES = [5.0, 8.0, 12.5, 40.0, 7.0, 6.0, 0.0, -3.0, None, math.nan, math.inf, -math.inf]
-TAGS = [*FIGURES.values(), "Liabilities", "NetIncomeLoss", "Net-IncomeLoss", "Gain (Loss), Net", " a\N{NO-BREAK SPACE}b % "]
+TAGS = [
+    *FIGURES.values(),
+    "Liabilities",
+    "NetIncomeLoss",
+    "Net-IncomeLoss",
+    "Gain (Loss), Net",
+    " a\N{NO-BREAK SPACE}b % ",
+]
 TAGS += ["From", "9Lives", "準備金", "Ticker", "a.b", ""]
 
 START = day("2024-01-01")
@@ -36,12 +73,16 @@ def build(folder: Path, seed: int = 1) -> Path:
         folder,
         filing_feed=[odd.announcement(no) for no in range(260)],
         filing_metadata=[odd.filing() for _ in range(170)],
-        ticker_sic_map=[{"entry_id": no, "ticker": odd.choice(ANY_TICKER), "sic": odd.choice(SICS)} for no in range(25)],
+        ticker_sic_map=[
+            {"entry_id": no, "ticker": odd.choice(ANY_TICKER), "sic": odd.choice(SICS)} for no in range(25)
+        ],
         ticker_reference=[odd.lookup(ticker) for ticker in sorted(set(TICKERS))[1:]],
         ticker_cache=[odd.profile(ticker) for ticker in ("aaa", "BB.B", "C_C", " D-D", "GONE", "")],
         sic_ranges=[
             {"rule_no": no, "sic_lo": low, "sic_hi": high, "sector": f"S{no % 3}", "industry": f"I{no}"}
-            for no, (low, high) in enumerate([(100, 1800), (2000, 4000), (2846, 2847), (2846, 2847), (9, 9), (3000, 99999)])
+            for no, (low, high) in enumerate(
+                [(100, 1800), (2000, 4000), (2846, 2847), (2846, 2847), (9, 9), (3000, 99999)]
+            )
         ],
         filing_documents=[odd.document(accession) for accession in [*ACCESSIONS[2:], *odd.new_accessions]],
         bucket_objects=odd.objects(),
@@ -111,10 +152,18 @@ class _OddRows(Random):
 
     def lookup(self, ticker: str) -> dict:
         listing = {"cik": self.choice(CIKS), "sic": self.choice(SICS), "exchange_name": self.of("Listed Board", "")}
-        return {"ticker": ticker, "listings": self.of([listing], [listing], [listing, listing], [None, listing], [], None)}
+        return {
+            "ticker": ticker,
+            "listings": self.of([listing], [listing], [listing, listing], [None, listing], [], None),
+        }
 
     def profile(self, ticker: str) -> dict:
-        return {"ticker": ticker, "cik": self.choice(CIKS), "sic": self.of("77", "", None), "exchange_name": self.of("Old", "")}
+        return {
+            "ticker": ticker,
+            "cik": self.choice(CIKS),
+            "sic": self.of("77", "", None),
+            "exchange_name": self.of("Old", ""),
+        }
 
     def fact(self):
         end = self.of("2024-03-31", "2024-03-31", "2024-03-31T00:00:00", "2023-03-31", "2023-12-31", "2024-02-30", 5)
@@ -122,7 +171,9 @@ class _OddRows(Random):
         fact = {
             "value": self.of(*NUMBERS, *NUMBERS[:7], 7, 0, 2.5, None, True, {"a": 1}),
             "unitRef": "usd",
-            "period": self.of(self.some({"startDate": self.of("2024-01-01", "2023-04-01"), "endDate": end}), {"instant": end}, "Q1"),
+            "period": self.of(
+                self.some({"startDate": self.of("2024-01-01", "2023-04-01"), "endDate": end}), {"instant": end}, "Q1"
+            ),
             **self.some({"segment": self.of(member, member, [member, member], [], {}, None, "text")}, 0.4),
         }
         return self.choice([self.some(fact, 0.95)] * 15 + [None, 3, "text", [fact]])
@@ -133,7 +184,9 @@ class _OddRows(Random):
 
     def document(self, accession: str) -> dict:
         def shares():
-            return self.of("50", 40, 0, 0.0, "0", "", "see note", True, None, [], {}, {"value": "25"}, {"value": None}, -0.5)
+            return self.of(
+                "50", 40, 0, 0.0, "0", "", "see note", True, None, [], {}, {"value": "25"}, {"value": None}, -0.5
+            )
 
         cover = {
             "DocumentType": self.of("10-K", "10-K/A", "10-Q", None),
@@ -149,22 +202,31 @@ class _OddRows(Random):
         text = json.dumps(self.some(content, 0.92), indent=self.of(None, 1), ensure_ascii=self.of(True, False))
         return {
             "filing_url": f"link/{accession}",
-            "xbrl_json": self.choice([text] * 22 + [f"\n {text} ", text[:-9], f"{text} x", f"{text},{text}", f"[{text}]", "{}", None]),
+            "xbrl_json": self.choice(
+                [text] * 22 + [f"\n {text} ", text[:-9], f"{text} x", f"{text},{text}", f"[{text}]", "{}", None]
+            ),
             "pdf_status": self.of(200, 200, 200, 399, 400, None),
             "pdf_body": self.pdf_bytes() or None,
         }
 
     def pdf_bytes(self) -> bytes:
         whole = pdf("Acme report", self.of("The board lifts targets; café gains.", "The board warns of delays."))
-        return self.of(*[whole] * 4, whole[:-8], b"<html>" + whole, b"%PDF-%%EOF".ljust(100), b"%PDF-\xff%%EOF".ljust(101), b"")
+        return self.of(
+            *[whole] * 4, whole[:-8], b"<html>" + whole, b"%PDF-%%EOF".ljust(100), b"%PDF-\xff%%EOF".ljust(101), b""
+        )
 
     def statement_csv(self) -> str:
         names = [*self.sample(list(FIGURES.values()), self.of(0, 7, 10)), "ticker", "period_end_date"]
         names += self.of([], [], ["Liabilities"], ['"odd, ""name"""'])
         self.shuffle(names)
         cells = {name: self.choice(NUMBERS[:7] * 2 + NUMBERS) for name in names}
-        cells |= {"period_end_date": self.of("2024-03-31 00:00:00+00:00", "2023-03-31", "soon"), "ticker": self.of("X", "A\nB")}
-        row = ",".join(f'"{cell}"' if {",", "\n"} & set(cell) or self.random() < 0.02 else cell for cell in cells.values())
+        cells |= {
+            "period_end_date": self.of("2024-03-31 00:00:00+00:00", "2023-03-31", "soon"),
+            "ticker": self.of("X", "A\nB"),
+        }
+        row = ",".join(
+            f'"{cell}"' if {",", "\n"} & set(cell) or self.random() < 0.02 else cell for cell in cells.values()
+        )
         header, end = ",".join(names), self.of("\n", "\n", "\r\n")
         whole = f"{header}{end}{row}"
         broken = ["", header + end, f"{whole},1{end}", f"{header},ticker{end}{row},X", f'{header}{end}"cut']
@@ -206,7 +268,13 @@ class _OddRows(Random):
 
     def objects(self) -> list[dict]:
         makers = {"pdf": self.pdf_bytes, "analysis": self.analysis_text, "headline": self.headline_text}
-        contents = {"sec-pdf/": "", "README": "x", "sec-pdf/plain.pdf": pdf("x"), "sec-pdf/_01.pdf": pdf("x"), "a.b/c_": ""}
+        contents = {
+            "sec-pdf/": "",
+            "README": "x",
+            "sec-pdf/plain.pdf": pdf("x"),
+            "sec-pdf/_01.pdf": pdf("x"),
+            "a.b/c_": "",
+        }
         for ticker, accession in [*self.keys, ("ZZZ", "9999"), ("ZZZ", ACCESSIONS[0])]:
             share = self.of(0.0, 0.7, 0.9, 1.0)
             for kind, suffix in SUFFIXES.items():
@@ -224,7 +292,9 @@ class _OddRows(Random):
             "bar_id": (no * 7) % 500,
             "fetched_at": instant("2025-06-25T05:00:00") + timedelta(days=self.of(0, 1, 2, 5)),
             "ticker": self.choice([*ANY_TICKER, "NEW", *(f"RARE{self.randrange(25)}" for _ in range(4))]),
-            "bar_time": self.choice([f"{moment:%Y-%m-%dT%H:%M:%S}{zone}"] * 12 + [f"{moment:%Y-%m-%d}", "2025-06-01T24:00:00", None]),
+            "bar_time": self.choice(
+                [f"{moment:%Y-%m-%dT%H:%M:%S}{zone}"] * 12 + [f"{moment:%Y-%m-%d}", "2025-06-01T24:00:00", None]
+            ),
             **{name: self.choice([*NUMBERS[:7], *NUMBERS, None]) for name in ("open_text", "close_text")},
             "volume_text": self.choice(VOLUMES),
         }
@@ -257,7 +327,9 @@ class _OddRows(Random):
             "ticker": self.choice(ANY_TICKER),
             "published_at": self.of(self.moment(-30, 450), self.moment(58, 63), self.moment(85, 95), None),
             "outlet": self.of("Desk", "desk", "Wire", "", None),
-            "headline": self.of("Acme wins", "Acme cuts; more\nlines", "Acme meets", "acme meets", "📈" * 81, "x" * 80, "", None),
+            "headline": self.of(
+                "Acme wins", "Acme cuts; more\nlines", "Acme meets", "acme meets", "📈" * 81, "x" * 80, "", None
+            ),
             "story": self.of("No further losses.", None),
             "relevance": self.choice(DOUBLES),
             "impact_label": self.of("Upward", "Downward", "Neutral", "upward", None),

@@ -34,7 +34,8 @@ def test_sector_quantiles_stand_near_their_rank(spark, folder):
 
 def test_monthly_coverage_is_within_five_percent(spark, folder):
     sql = """SELECT coalesce(month, 'all'), count(*), count(DISTINCT ticker), count(DISTINCT (ticker, price_date))
-        FROM (SELECT *, strftime(price_date, '%Y-%m') AS month FROM prices WHERE isfinite(adj_close)) GROUP BY ROLLUP (month)"""
+        FROM (SELECT *, strftime(price_date, '%Y-%m') AS month FROM prices WHERE isfinite(adj_close))
+        GROUP BY ROLLUP (month)"""
     exact = sorted(tuple(row.values()) for row in records(run_sql(statement(sql), folder)))
     estimated = sorted(prices.approx_monthly_coverage(spark, folder).collect())
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
@@ -44,7 +45,9 @@ def test_monthly_coverage_is_within_five_percent(spark, folder):
 
 def test_repeats_and_order_do_not_move_the_coverage_estimates(spark):
     start = int((instant("2024-01-01") - instant("1970-01-01")) / timedelta(seconds=1))
-    rows = spark.range(0, 90_000, 1, 1).selectExpr("string(id) AS ticker", f"timestamp_seconds({start}) AS price_time", "1D AS adj_close")
+    rows = spark.range(0, 90_000, 1, 1).selectExpr(
+        "string(id) AS ticker", f"timestamp_seconds({start}) AS price_time", "1D AS adj_close"
+    )
     once, twice = (price_plans.monthly_coverage(given) for given in (rows, rows.union(rows).repartition(7)))
     assert_same_rows(once, twice, ignoring=("row_count",))
 
@@ -54,15 +57,22 @@ def test_frequent_tags_are_found_among_more_tags_than_the_sketch_holds(spark, tm
         common = [name for name, every in (("Always", 1), ("Often", 4), ("Seldom", 20)) if no % every == 0]
         return [*common, *(f"Own{no}x{part}" for part in range(100))]
 
-    landed = [{"filing_url": str(no), "xbrl_json": json.dumps({"BalanceSheets": dict.fromkeys(tags(no))})} for no in range(600)]
+    landed = [
+        {"filing_url": str(no), "xbrl_json": json.dumps({"BalanceSheets": dict.fromkeys(tags(no))})}
+        for no in range(600)
+    ]
     total = 600 * 100 + 600 + 150 + 30
     rows = documents.approx_frequent_tags(spark, land(tmp_path, filing_documents=landed)).collect()
     assert {row.total_occurrences for row in rows} == {total}
-    assert {row.tag: row.estimated_count for row in rows} == pytest.approx({"Always": 600, "Often": 150}, abs=0.001 * total)
+    assert {row.tag: row.estimated_count for row in rows} == pytest.approx(
+        {"Always": 600, "Often": 150}, abs=0.001 * total
+    )
 
 
 def test_frequent_tags_respect_both_thresholds(spark, folder):
-    exact = dict(row.values() for row in records(run_sql(statement("SELECT tag, count(*) FROM tags GROUP BY ALL"), folder)))
+    exact = dict(
+        row.values() for row in records(run_sql(statement("SELECT tag, count(*) FROM tags GROUP BY ALL"), folder))
+    )
     total = sum(exact.values())
     reported = {row.tag: row.estimated_count for row in documents.approx_frequent_tags(spark, folder).collect()}
     assert {tag for tag, count in exact.items() if count >= 0.002 * total} <= reported.keys()

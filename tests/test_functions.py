@@ -24,8 +24,17 @@ def test_number(spark):
 
 
 def test_whole_number_is_exact(spark):
-    whole = {"1200.0": 1200, "1.5e4": 15000, "150e-1": 15, "0e99": 0, "9007199254740993.0": 2**53 + 1, f"{-(2**63)}": -(2**63)}
-    refused = dict.fromkeys(["310.5", f"{2**63}", "1e19", "1e-400", "1." + "0" * 40 + "1", "1e99999999999", "n/a", None])
+    whole = {
+        "1200.0": 1200,
+        "1.5e4": 15000,
+        "150e-1": 15,
+        "0e99": 0,
+        "9007199254740993.0": 2**53 + 1,
+        f"{-(2**63)}": -(2**63),
+    }
+    refused = dict.fromkeys(
+        ["310.5", f"{2**63}", "1e19", "1e-400", "1." + "0" * 40 + "1", "1e99999999999", "n/a", None]
+    )
     check(spark, numbers.whole_number, whole | refused)
 
 
@@ -48,11 +57,19 @@ def test_parse_time_and_utc_day(spark):
 
 
 def test_parse_date(spark):
-    check(spark, times.parse_date, {"2024-02-29 or so": day("2024-02-29"), "2023-02-29": None, "2024-2-3": None, "0000-01-01": None})
+    check(
+        spark,
+        times.parse_date,
+        {"2024-02-29 or so": day("2024-02-29"), "2023-02-29": None, "2024-2-3": None, "0000-01-01": None},
+    )
 
 
 def test_sic_code(spark):
-    check(spark, text.sic_code, {"100": "0100", "28465": "2846", " 7391 Trade": "7391", "12": None, "SIC 2846": None, "": None})
+    check(
+        spark,
+        text.sic_code,
+        {"100": "0100", "28465": "2846", " 7391 Trade": "7391", "12": None, "SIC 2846": None, "": None},
+    )
 
 
 def test_snake_case(spark):
@@ -89,12 +106,20 @@ def test_pdf_prose(spark):
 
 def test_only_one_complete_object_is_a_document(spark):
     whole = dict.fromkeys(["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}'], True)
-    broken = dict.fromkeys(['{"a": 1', '{"a": 1} x', "{}{}", "{}]", "[{}]", '"{}"', "{'a': 1}", '{"a": NaN}', "", None], False)
+    broken = dict.fromkeys(
+        ['{"a": 1', '{"a": 1} x', "{}{}", "{}]", "[{}]", '"{}"', "{'a': 1}", '{"a": NaN}', "", None], False
+    )
     check(spark, lambda given: xbrl.parse_document(given).isNotNull(), whole | broken)
 
 
 def test_tone(spark):
-    answers = {"Record GAINS, brisk demand": 2, "It warns of delays": -2, "No further losses": 1, "No gains": -1, "Bargains": 0}
+    answers = {
+        "Record GAINS, brisk demand": 2,
+        "It warns of delays": -2,
+        "No further losses": 1,
+        "No gains": -1,
+        "Bargains": 0,
+    }
     check(spark, tone.tone, answers)
 
 

@@ -59,7 +59,9 @@ def test_fetch_appends_each_filing_once_and_hands_it_over(spark, tmp_path):
         announcement(4, "BB", "03"),
         announcement(5, "AA", "04", filed_at="2024-04-01"),
     ]
-    lake = Lake(spark, land(tmp_path, filing_feed=feed, ticker_sic_map=[{"entry_id": 0, "ticker": "AA", "sic": "2834"}]))
+    lake = Lake(
+        spark, land(tmp_path, filing_feed=feed, ticker_sic_map=[{"entry_id": 0, "ticker": "AA", "sic": "2834"}])
+    )
     summary = filings.fetch_filings(lake, watchlist=" aa, ").summary
     assert (summary["processed"], summary["set_aside"]) == (1, 1)
     assert json_lines(summary["handover"]) == [{"ticker": "AA", "accession_number": "01", "filing_url": "link/01"}]
@@ -75,7 +77,12 @@ def test_fetch_appends_each_filing_once_and_hands_it_over(spark, tmp_path):
 
 def test_download_writes_whole_files_and_spares_stored_ones(spark, tmp_path):
     stored = [filing("AA", accession, filed=f"2024-05-0{accession}") for accession in "12345"]
-    landed = [document("1"), document("2"), document("3") | {"pdf_status": 404}, document("4") | {"pdf_body": b"x" * 100}]
+    landed = [
+        document("1"),
+        document("2"),
+        document("3") | {"pdf_status": 404},
+        document("4") | {"pdf_body": b"x" * 100},
+    ]
     land(tmp_path, filing_metadata=stored, filing_documents=[*landed, document("5")])
     put_files(tmp_path, {"bucket/pdfs/AA_2.pdf": ""})
     lake = Lake(spark, tmp_path, layout=Layout(pdf="pdfs"))
@@ -90,7 +97,9 @@ def test_download_writes_whole_files_and_spares_stored_ones(spark, tmp_path):
 def test_extraction_writes_three_statements_and_their_uris(spark, tmp_path):
     content = {
         "CoverPage": {"DocumentPeriodEndDate": "2024-03-31", "EntityCommonStockSharesOutstanding": {"value": "50"}},
-        "BalanceSheets": {tag: {"value": no} for no, tag in enumerate(["WriteOffs", "Write-Offs", "Gain (Loss)", "Ticker", "準備金"])},
+        "BalanceSheets": {
+            tag: {"value": no} for no, tag in enumerate(["WriteOffs", "Write-Offs", "Gain (Loss)", "Ticker", "準備金"])
+        },
         "StatementsOfIncome": {"NetIncomeLoss": [{"value": "n/a"}]},
     }
     landed = [document("1") | {"xbrl_json": json.dumps(content)}, document("2"), document("3") | {"xbrl_json": "{"}]
@@ -98,7 +107,9 @@ def test_extraction_writes_three_statements_and_their_uris(spark, tmp_path):
     lake = Lake(spark, land(tmp_path, filing_metadata=stored, filing_documents=landed))
     assert counts(statements.extract_statements(lake)) == (4, 1, 0, 3)
 
-    files = {path: list(csv.DictReader(io.StringIO(text.decode()))) for path, text in files_in(tmp_path / "bucket").items()}
+    files = {
+        path: list(csv.DictReader(io.StringIO(text.decode()))) for path, text in files_in(tmp_path / "bucket").items()
+    }
     identifiers = {
         "ticker": "A,A",
         "accession_number": "1",
@@ -118,7 +129,10 @@ def test_extraction_writes_three_statements_and_their_uris(spark, tmp_path):
 
 
 def test_an_extraction_that_stops_between_files_is_finished_by_the_next_run(spark, tmp_path, monkeypatch):
-    lake = Lake(spark, land(tmp_path, filing_metadata=[filing("AA", "1"), filing("JOINT", "1")], filing_documents=[document("1")]))
+    lake = Lake(
+        spark,
+        land(tmp_path, filing_metadata=[filing("AA", "1"), filing("JOINT", "1")], filing_documents=[document("1")]),
+    )
     put = Bucket.put
 
     def put_one_and_stop(bucket, rows, replace):
@@ -135,7 +149,11 @@ def test_an_extraction_that_stops_between_files_is_finished_by_the_next_run(spar
 
 
 def test_resume_rebuilds_only_what_is_missing_or_unreadable(spark, tmp_path):
-    objects = {"balance-sheet/AA_1.csv": "liabilities\n7", "cash-flow/AA_1.csv": "cut,off\n", "cash-flow/AA_2.csv": "a\n1"}
+    objects = {
+        "balance-sheet/AA_1.csv": "liabilities\n7",
+        "cash-flow/AA_1.csv": "cut,off\n",
+        "cash-flow/AA_2.csv": "a\n1",
+    }
     land(
         tmp_path,
         filing_metadata=[filing("AA", "1"), filing("AA", "2")],
@@ -155,13 +173,22 @@ def test_imports_set_aside_what_they_cannot_read(spark, tmp_path):
     texts_by_link = {"2": '{"cut', "3": "{}", "4": None}
     land(
         tmp_path,
-        filing_documents=[document("1"), *(document(link) | {"xbrl_json": text} for link, text in texts_by_link.items())],
+        filing_documents=[
+            document("1"),
+            *(document(link) | {"xbrl_json": text} for link, text in texts_by_link.items()),
+        ],
         price_bars=[bar(1, "AA", "2024-05-01", "1"), bar(2, "AA", "NaT", "1")],
     )
-    put_files(tmp_path / "bucket", {"cash-flow/AA_1.csv": "a,b\n1,x", "cash-flow/AA_2.csv": "", "cash-flow/AA_3.csv": "a,a\n1,2"})
+    put_files(
+        tmp_path / "bucket",
+        {"cash-flow/AA_1.csv": "a,b\n1,x", "cash-flow/AA_2.csv": "", "cash-flow/AA_3.csv": "a,a\n1,2"},
+    )
     lake = Lake(spark, tmp_path)
     assert values(statements.import_statement_files(lake).rows, "column_name", "amount") == [("a", 1.0), ("b", None)]
-    assert values(lake.read("unreadable_statements"), "accession_number", "problem") == [("2", "no_data_row"), ("3", "repeated_column")]
+    assert values(lake.read("unreadable_statements"), "accession_number", "problem") == [
+        ("2", "no_data_row"),
+        ("3", "repeated_column"),
+    ]
     assert statements.import_facts(lake).summary["rows_written"] == 5
     assert values(lake.read("broken_documents"), "xbrl_json") == ['{"cut']
     assert values(prices.import_bars(lake).rows, "bar_id") == [1]
@@ -170,9 +197,14 @@ def test_imports_set_aside_what_they_cannot_read(spark, tmp_path):
 
 def test_price_load_starts_without_a_table_and_then_appends_behind_the_mark(spark, tmp_path):
     landed = [bar(1, "AA", "2014-01-01", "1"), bar(2, "AA", "2024-05-01", "2"), bar(3, "AA", "2024-05-02", "3")]
-    lake = Lake(spark, land(tmp_path, filing_metadata=[filing("AA", "1")], price_bars=[*landed, bar(4, "BB", "2024-05-01", "4")]))
+    lake = Lake(
+        spark,
+        land(tmp_path, filing_metadata=[filing("AA", "1")], price_bars=[*landed, bar(4, "BB", "2024-05-01", "4")]),
+    )
     summaries = [prices.load_prices(lake, day(today)).summary for today in ("2024-05-01", "2024-05-01", "2024-05-02")]
-    assert [(summary["tickers_processed"], summary["rows_written"]) for summary in summaries] == [(1, 1), (0, 0), (1, 1)]
+    assert [
+        (summary["tickers_processed"], summary["rows_written"]) for summary in summaries
+    ] == [(1, 1), (0, 0), (1, 1)]
     assert values(lake.read("price_data"), "adj_close", "volume") == [(2.0, None), (3.0, None)]
 
 
@@ -233,7 +265,14 @@ def test_assessments_come_from_the_callers_model_and_failures_are_tried_again(sp
 
 def test_analyses_see_the_whole_prose_and_a_model_failure_marks_one_file(spark, tmp_path):
     long = pdf(*["Filler."] * 20_000, "Last line.")
-    files = {"AA_1.pdf": long, "tmp/aa_1.PDF": long, "BB_2.pdf": pdf("Upsetting."), "CC_3.pdf": long[:-9], "DD_4.pdf": "", "_5.pdf": long}
+    files = {
+        "AA_1.pdf": long,
+        "tmp/aa_1.PDF": long,
+        "BB_2.pdf": pdf("Upsetting."),
+        "CC_3.pdf": long[:-9],
+        "DD_4.pdf": "",
+        "_5.pdf": long,
+    }
     put_files(tmp_path / "bucket/in", files)
     lake = Lake(spark, tmp_path, layout=Layout(pdf="in/", analysis="out"))
 
@@ -243,15 +282,27 @@ def test_analyses_see_the_whole_prose_and_a_model_failure_marks_one_file(spark,
         return request.splitlines()[-1]
 
     result = texts.analyse_filings(lake, last_line)
-    outcomes = ["success", "skipped_existing", "error_generate", "error_generate_bad_pdf", "error_worker", "skipped_parse"]
-    assert values(result.rows, "object_path", "status") == sorted((f"in/{name}", status) for name, status in zip(files, outcomes))
+    outcomes = [
+        "success",
+        "skipped_existing",
+        "error_generate",
+        "error_generate_bad_pdf",
+        "error_worker",
+        "skipped_parse",
+    ]
+    assert values(result.rows, "object_path", "status") == sorted(
+        (f"in/{name}", status) for name, status in zip(files, outcomes)
+    )
     assert counts(result) == (6, 1, 2, 3)
     assert files_in(tmp_path / "bucket/out") == {"AA_1.txt": b"Last line."}
     assert counts(texts.analyse_filings(lake)) == (6, 1, 3, 2)
 
 
 @pytest.mark.parametrize(
-    ("job", "changed"), [(filings.reclassify_sectors, ("sector", "industry")), (statements.update_statement_uris, URI_COLUMNS)]
+    ("job", "changed"), [
+        (filings.reclassify_sectors, ("sector", "industry")),
+        (statements.update_statement_uris, URI_COLUMNS),
+    ]
 )
 def test_updates_touch_only_their_columns_and_settle(spark, odd_folder, job, changed):
     lake = Lake.trial(spark, odd_folder)
@@ -280,7 +331,9 @@ def test_compaction_accounts_for_every_row_and_settles(spark, odd_folder):
 def test_accepted_and_rejected_records_are_exactly_the_feed(spark, odd_folder):
     lake = Lake.trial(spark, odd_folder)
     filings.split_feed(lake)
-    assert_same_rows(lake.read("feed_accepted").unionByName(lake.read("feed_rejected").drop("reasons")), lake.read("filing_feed"))
+    assert_same_rows(
+        lake.read("feed_accepted").unionByName(lake.read("feed_rejected").drop("reasons")), lake.read("filing_feed")
+    )
 
 
 def test_the_backlog_is_written_as_one_json_object_per_job(spark, odd_folder, tmp_path):
@@ -288,8 +341,12 @@ def test_the_backlog_is_written_as_one_json_object_per_job(spark, odd_folder, tm
     assert_same_rows(json_lines(result.summary["report"]), result.rows)
 
 
-@pytest.mark.parametrize(("pack", "stops"), [(True, []), (False, ["fetch_filings", "price_loader", "ratio_calculator"])])
-def test_the_daily_run_goes_from_landed_data_to_ratios_whether_or_not_it_stops(spark, tmp_path, monkeypatch, pack, stops):
+@pytest.mark.parametrize(
+    ("pack", "stops"), [(True, []), (False, ["fetch_filings", "price_loader", "ratio_calculator"])]
+)
+def test_the_daily_run_goes_from_landed_data_to_ratios_whether_or_not_it_stops(
+    spark, tmp_path, monkeypatch, pack, stops
+):
     land(
         tmp_path,
         filing_feed=[announcement(1, "AA", "1", period_of_report="2023-12-31"), announcement(2, "AA", "2")],

@@ -29,8 +29,10 @@ def lift(rows, known: str, predicted: str) -> float:
 def test_price_direction_beats_chance_without_seeing_later_prices(spark, large, tmp_path):
     lake = Lake.trial(spark, large)
     scores = scoring.score_price_direction(lake, models.PRICE_SPLIT).rows
-    sql = f"""SELECT ticker, accession_number, filed_date, if(at_filing > 0 AND later > 0, later > at_filing, NULL) AS went_up
-        FROM (SELECT *, {price("f.filed_date")} AS at_filing, {price("f.filed_date + 90")} AS later FROM current_ratios f
+    sql = f"""SELECT ticker, accession_number, filed_date,
+        if(at_filing > 0 AND later > 0, later > at_filing, NULL) AS went_up
+        FROM (SELECT *, {price("f.filed_date")} AS at_filing, {price("f.filed_date + 90")} AS later
+            FROM current_ratios f
             WHERE data_source = 'gcs' AND filed_date >= DATE '2024-07-01')"""
     assert_same_rows(scores, run_sql(statement(sql), large), ignoring=("probability_up",))
     known = scores.dropna().toPandas()
@@ -38,7 +40,9 @@ def test_price_direction_beats_chance_without_seeing_later_prices(spark, large,
     assert (up[:, None] > down[None, :]).mean() >= 0.58
 
     earlier = pq.read_table(f"{large}/price_data.parquet").filter(pc.field("price_time") < instant("2024-07-01"))
-    blind = Lake.trial(spark, large, locations={"price_data": land(tmp_path, price_data=earlier) / "price_data.parquet"})
+    blind = Lake.trial(
+        spark, large, locations={"price_data": land(tmp_path, price_data=earlier) / "price_data.parquet"}
+    )
     assert_same_rows(scoring.score_price_direction(blind, models.PRICE_SPLIT).rows, scores, ignoring=("went_up",))
     assert_same_rows(scoring.score_price_direction(lake, models.PRICE_SPLIT, reuse=True).rows, scores)
 
@@ -75,7 +79,8 @@ def test_filing_sentiments_beat_the_commonest_label(spark, large):
 
 
 def test_every_complete_pdf_that_is_not_learnt_from_gets_a_sentiment(spark, odd_folder):
-    sql = """SELECT ticker, accession_number, verdict AS known_sentiment FROM files LEFT JOIN labels USING (ticker, accession_number)
+    sql = """SELECT ticker, accession_number, verdict AS known_sentiment FROM files
+        LEFT JOIN labels USING (ticker, accession_number)
         WHERE kind = 'pdf' AND starts_with(payload::TEXT, '%PDF-') AND contains(payload::TEXT, '%%EOF')
             AND (verdict IS NULL OR modified_at >= TIMESTAMP '2024-10-01')"""
     expected = run_sql(statement(sql, labels=verdicts("Sentiment", "Pos", "Neg", "Mix")), odd_folder)
@@ -86,7 +91,9 @@ def test_every_complete_pdf_that_is_not_learnt_from_gets_a_sentiment(spark, odd_
 
 def test_peer_groups_are_tight_clusters_of_exact_ranks(spark, large):
     rows = models.peer_group_clusters(spark, large).toArrow()
-    ranks = ", ".join(f"(rank() OVER (ORDER BY {name}) - 1) / count(*) OVER () AS {rank}" for name, rank in AXES.items())
+    ranks = ", ".join(
+        f"(rank() OVER (ORDER BY {name}) - 1) / count(*) OVER () AS {rank}" for name, rank in AXES.items()
+    )
     medians = f"SELECT ticker, {each('quantile_disc(@, 0.5) AS @', ', '.join(AXES))} FROM current_ratios GROUP BY ALL"
     sql = f"SELECT ticker, {ranks} FROM ({medians}) WHERE COLUMNS(*) IS NOT NULL"
     assert_same_rows(rows, run_sql(statement(sql), large), ignoring=("cluster_id",))

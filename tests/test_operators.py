@@ -66,14 +66,26 @@ def test_trailing_join_pairs_each_window_once_with_exactly_its_days(spark, days)
 
 def test_ranks_and_medians_are_exact_across_slices(spread):
     random = Random(2)
-    groups = {"hot": [float(random.randrange(60)) for _ in range(400)] + [7.0] * 200, "odd": [3.0, -1.0, 2.0], "one": [5.0]}
-    rows = spread.createDataFrame([(name, value) for name, values in groups.items() for value in values], "name string, value double")
+    groups = {
+        "hot": [float(random.randrange(60)) for _ in range(400)] + [7.0] * 200,
+        "odd": [3.0, -1.0, 2.0],
+        "one": [5.0],
+    }
+    rows = spread.createDataFrame(
+        [(name, value) for name, values in groups.items() for value in values], "name string, value double"
+    )
     ranks = ranking.value_ranks(rows, ["name"], "value")
     for row in ranks.collect():
         values = groups[row.name]
-        assert (row.below, row.ties, row.total) == (sum(value < row.value for value in values), values.count(row.value), len(values))
+        assert (row.below, row.ties, row.total) == (
+            sum(value < row.value for value in values),
+            values.count(row.value),
+            len(values),
+        )
     medians = {name: (low, high) for name, low, high in ranking.middle_values(ranks, ["name"], "value").collect()}
-    assert medians == {name: (statistics.median_low(values), statistics.median_high(values)) for name, values in groups.items()}
+    assert medians == {
+        name: (statistics.median_low(values), statistics.median_high(values)) for name, values in groups.items()
+    }
 
 
 @pytest.mark.parametrize("limit", [0, 10])
@@ -110,7 +122,9 @@ def test_lookup_lets_a_hot_key_be_split_where_a_plain_join_cannot(spark):
 def test_a_dimension_is_broadcast_if_it_fits_and_salted_if_not(spark, unbroadcast):
     def joined(session):
         rows = session.range(500).selectExpr("id", "if(id < 400, 0, nullif(id % 7, 6)) AS key")
-        return joins.join_dimension(rows, session.range(4).selectExpr("id AS key", "-id AS value"), ["key"], "left", "id")
+        return joins.join_dimension(
+            rows, session.range(4).selectExpr("id AS key", "-id AS value"), ["key"], "left", "id"
+        )
 
     small, large = joined(spark), joined(unbroadcast)
     assert "BroadcastHashJoin" in final_plan(small)
@@ -133,16 +147,31 @@ def test_sigma_clip_stops_after_the_last_pass_and_spares_equal_values(spark):
 
 def test_flatten_json(spark):
     documents = {
-        "mixed": json.dumps({"a.b": 1, "a": {"b": [True, None, [1, "é"], {}, {"c": "x\ud800"}], "e": []}, "big": 10**40, "": 2.5}),
+        "mixed": json.dumps(
+            {"a.b": 1, "a": {"b": [True, None, [1, "é"], {}, {"c": "x\ud800"}], "e": []}, "big": 10**40, "": 2.5}
+        ),
         "deep": '{"k":' * 600 + '"end"' + "}" * 600,
         "list": "[1]",
         "cut": '{"a": 1',
         "constant": '{"a": NaN}',
         "missing": None,
     }
-    rows = flatten_json(spark.createDataFrame(list(documents.items()), "name string, text string"), "name", "text").collect()
-    mixed = {"a.b": "1", "a.b.0": "true", "a.b.1": None, "a.b.2": '[1,"é"]', "a.b.4.c": "x?", "big": str(10**40), "": "2.5"}
-    assert sorted(map(tuple, rows)) == [("deep", ".".join("k" * 600), "end"), *(("mixed", *leaf) for leaf in sorted(mixed.items()))]
+    rows = flatten_json(
+        spark.createDataFrame(list(documents.items()), "name string, text string"), "name", "text"
+    ).collect()
+    mixed = {
+        "a.b": "1",
+        "a.b.0": "true",
+        "a.b.1": None,
+        "a.b.2": '[1,"é"]',
+        "a.b.4.c": "x?",
+        "big": str(10**40),
+        "": "2.5",
+    }
+    assert sorted(map(tuple, rows)) == [
+        ("deep", ".".join("k" * 600), "end"),
+        *(("mixed", *leaf) for leaf in sorted(mixed.items())),
+    ]
 
 
 def test_a_failing_model_call_is_retried_and_fails_only_its_row(spark):

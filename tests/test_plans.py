@@ -9,7 +9,9 @@ from filinglake.queries import bucket, documents, prices, statements, texts
 
 def scans_of(rows, table: str, capsys) -> list[str]:
     rows.explain("formatted")
-    return [step for step in capsys.readouterr().out.split("\n\n") if "ReadSchema" in step and f"{table}.parquet" in step]
+    return [
+        step for step in capsys.readouterr().out.split("\n\n") if "ReadSchema" in step and f"{table}.parquet" in step
+    ]
 
 
 @pytest.mark.parametrize(

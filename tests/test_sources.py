@@ -18,7 +18,9 @@ from tests.compare import assert_same_rows, records
 
 
 def cache(lake, **sics):
-    return lake.spark.createDataFrame(build.table("ticker_cache", [{"ticker": name, "sic": sic} for name, sic in sics.items()]))
+    return lake.spark.createDataFrame(
+        build.table("ticker_cache", [{"ticker": name, "sic": sic} for name, sic in sics.items()])
+    )
 
 
 def sics(rows) -> list[tuple]:
@@ -26,7 +28,9 @@ def sics(rows) -> list[tuple]:
 
 
 def test_appends_upserts_and_earlier_versions(spark, tmp_path):
-    lake = Lake(spark, land(tmp_path / "a lake [1]", ticker_cache=[{"ticker": "A", "sic": "0"}, {"ticker": "B", "sic": "0"}]))
+    lake = Lake(
+        spark, land(tmp_path / "a lake [1]", ticker_cache=[{"ticker": "A", "sic": "0"}, {"ticker": "B", "sic": "0"}])
+    )
     table = lake.table("ticker_cache")
     table.append(cache(lake, C="1"))
     table.upsert(cache(lake, A="2", C="2"))
@@ -98,7 +102,9 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-    assert shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})) == "hdfs:///work"
+    assert shared_folder(
+        SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
+    ) == "hdfs:///work"
 
 
 @pytest.mark.parametrize("pack", [False, True])
@@ -117,7 +123,14 @@ def test_the_bucket_gives_back_what_was_put_whatever_the_name(spark, tmp_path, p
 
 def test_put_spares_existing_files_and_fails_bad_paths_one_by_one(spark, tmp_path):
     put_files(tmp_path, {"bucket/a/there": "old"})
-    paths = {"a/there": False, "a/new": False, "a/../../out": True, "/a/rooted": True, "a/there/below": True, "a/" + "x" * 300: True}
+    paths = {
+        "a/there": False,
+        "a/new": False,
+        "a/../../out": True,
+        "/a/rooted": True,
+        "a/there/below": True,
+        "a/" + "x" * 300: True,
+    }
     rows = spark.createDataFrame([(path, b"new") for path in paths], "object_path string, payload binary")
     stored = Lake(spark, tmp_path).bucket.put(rows).collect()
     assert {row.object_path: row.write_error is not None for row in stored} == paths
@@ -127,20 +140,29 @@ def test_put_spares_existing_files_and_fails_bad_paths_one_by_one(spark, tmp_pat
 @pytest.mark.parametrize("name", ["filing_feed", "ticker_reference", "price_bars"])
 def test_json_lines_read_like_parquet(spark, odd_folder, tmp_path, name):
     expected = records(Lake(spark, odd_folder).read(name))
-    lines = [json.dumps({key: value for key, value in row.items() if value is not None}, default=str) for row in expected]
-    assert_same_rows(Lake(spark, put_files(tmp_path, {f"{name}.json/poll.json": "\n".join(lines)})).read(name), expected)
+    lines = [
+        json.dumps({key: value for key, value in row.items() if value is not None}, default=str) for row in expected
+    ]
+    assert_same_rows(
+        Lake(spark, put_files(tmp_path, {f"{name}.json/poll.json": "\n".join(lines)})).read(name), expected
+    )
 
 
 def test_the_ticker_map_is_read_from_objects_keyed_by_entry_number(spark, tmp_path):
     entries = {"10": {"ticker": "aa", "sic": 2846}, "9": {"ticker": "AA", "sic": "100"}, "11": {"ticker": "AA"}}
     lake = Lake(spark, put_files(tmp_path, {"ticker_sic_map.json": json.dumps(entries, indent=2)}))
-    assert [tuple(row) for row in tickers.bulk_codes(lake.read("ticker_sic_map")).collect()] == [("AA", "2846", "2846", 2)]
+    assert [
+        tuple(row) for row in tickers.bulk_codes(lake.read("ticker_sic_map")).collect()
+    ] == [("AA", "2846", "2846", 2)]
 
 
 def test_documents_are_read_from_files_named_by_their_link(spark, tmp_path):
     link = "https://filings.example/a b+c/report.htm"
     name = quote(link, safe="")
-    put_files(tmp_path / "filing_documents.files", {f"{name}.json": '{"é":\n1}', f"{name}.pdf": b"%PDF\xff", "day2/lone.json": "{}"})
+    put_files(
+        tmp_path / "filing_documents.files",
+        {f"{name}.json": '{"é":\n1}', f"{name}.pdf": b"%PDF\xff", "day2/lone.json": "{}"},
+    )
     rows = Lake(spark, tmp_path).read("filing_documents").select("filing_url", "xbrl_json", "pdf_status", "pdf_body")
     assert sorted(map(tuple, rows.collect())) == [(link, '{"é":\n1}', 200, b"%PDF\xff"), ("lone", "{}", None, None)]
 
@@ -152,7 +174,9 @@ def test_each_bar_file_is_read_by_its_own_header(spark, tmp_path):
     }
     put_files(tmp_path / "price_bars.csv", files)
     rows = bars.standardize(Lake(spark, tmp_path).read("price_bars")).orderBy("price_time")
-    assert [tuple(row.values()) for row in records(rows.select("ticker", "price_time", "open_price", "adj_close", "volume"))] == [
+    assert [
+        tuple(row.values()) for row in records(rows.select("ticker", "price_time", "open_price", "adj_close", "volume"))
+    ] == [
         ("BB.B", instant("2024-05-01T04:00:00"), None, 10.5, 1200),
         ("AA", instant("2024-05-02"), 9.0, None, None),
         (None, instant("2024-05-03"), 8.0, None, None),
@@ -163,4 +187,7 @@ def test_without_rules_of_its_own_a_lake_uses_the_standard_divisions(spark, tmp_
     codes = spark.createDataFrame([("2834",), ("1900",)], "code string")
     rows = tickers.classify(codes, Lake(spark, tmp_path).read("sic_ranges"), "code")
     industries = rows.select("code", "first_rule.industry", "narrowest_rule.industry").orderBy("code").collect()
-    assert list(map(tuple, industries)) == [("1900", None, None), ("2834", "Manufacturing", "Pharmaceutical Preparations")]
+    assert list(map(tuple, industries)) == [
+        ("1900", None, None),
+        ("2834", "Manufacturing", "Pharmaceutical Preparations"),
+    ]

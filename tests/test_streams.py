@@ -19,10 +19,20 @@ from tests.compare import assert_same_rows, run_sql, values
 STREAMS = {
     filings.ingest_filings: (["filing_feed"], "ingested_filings", streams_sql.INGESTED_FILINGS, "filing_metadata"),
     filings.track_price_trends: (["filing_feed"], "announced_price_trends", streams_sql.ANNOUNCED_PRICE_TRENDS, None),
-    filings.track_news_counts: (["filing_feed", "news_articles"], "announced_news_counts", streams_sql.ANNOUNCED_NEWS_COUNTS, None),
+    filings.track_news_counts: (
+        ["filing_feed", "news_articles"],
+        "announced_news_counts",
+        streams_sql.ANNOUNCED_NEWS_COUNTS,
+        None,
+    ),
     prices.append_prices: (["price_bars"], "appended_bars", streams_sql.APPENDED_BARS, "price_data"),
     prices.track_latest_prices: (["price_bars"], "latest_prices", streams_sql.LATEST_PRICES, None),
-    statements.extract_documents: (["filing_documents"], "streamed_statement_values", streams_sql.STREAMED_VALUES, None),
+    statements.extract_documents: (
+        ["filing_documents"],
+        "streamed_statement_values",
+        streams_sql.STREAMED_VALUES,
+        None,
+    ),
     statements.track_statement_ratios: (["bucket_objects"], "statement_ratios", streams_sql.STREAMED_RATIOS, None),
     statements.track_readiness: (["bucket_objects"], "artifact_readiness", streams_sql.ARTIFACT_READINESS, None),
 }
@@ -71,7 +81,8 @@ def lakes(request, spark, odd_folder, tmp_path_factory):
     selected = [item.callspec.params["stream"] for item in request.session.items if "lakes" in item.fixturenames]
     with ThreadPoolExecutor(4) as pool:
         yield {
-            stream: pool.submit(run_in_parts, spark, odd_folder, tmp_path_factory.mktemp("stream"), stream) for stream in selected
+            stream: pool.submit(run_in_parts, spark, odd_folder, tmp_path_factory.mktemp("stream"), stream)
+            for stream in selected
         }
 
 

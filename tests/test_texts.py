@@ -20,15 +20,25 @@ def as_stored(rows, column: str):
 def test_an_analysis_reads_back_as_the_filings_metrics_and_tone(spark, tmp_path):
     revenues = {"2022-12-31": 1.0e6, "2023-03-31": 2.0e6, "2023-12-31": 1.05e6, "2024-03-31": 2.5e6}
     objects = [
-        stored_object(f"income-statement/AA_{no}.csv", f"{FIGURES['revenue']},netincomeloss,period_end_date\n{revenue},-1500,{period}")
+        stored_object(
+            f"income-statement/AA_{no}.csv",
+            f"{FIGURES['revenue']},netincomeloss,period_end_date\n{revenue},-1500,{period}",
+        )
         for no, (period, revenue) in enumerate(revenues.items())
     ]
-    prose = ["The board meets."] * 5000 + ["Management lifts targets; orders follow.", "Demand is strong.", "It faces a lawsuit."]
+    prose = ["The board meets."] * 5000 + [
+        "Management lifts targets; orders follow.",
+        "Demand is strong.",
+        "It faces a lawsuit.",
+    ]
     objects += [stored_object("sec-pdf/AA_3.pdf", pdf(*prose)), stored_object("sec-pdf/BB_9.pdf", pdf())]
     rows = texts.filing_analysis_text(spark, land(tmp_path, bucket_objects=objects)).checkpoint()
 
     signals = parsers.signals(as_stored(rows, "analysis"))
-    assert values(signals, "ticker", "sentiment", "outlook", "catalyst") == [("AA", "Pos", "Bull", "guidance"), ("BB", "Mix", "Neu", "none")]
+    assert values(signals, "ticker", "sentiment", "outlook", "catalyst") == [
+        ("AA", "Pos", "Bull", "guidance"),
+        ("BB", "Mix", "Neu", "none"),
+    ]
     metrics = parsers.metrics(as_stored(rows, "analysis")).dropna(subset="current_value")
     assert values(metrics, "metric", "current_value", "yoy_pct", "trend", "prior_yoy_pct") == [
         ("Net Income", -1500.0, 0.0, "N/A", None),
@@ -71,22 +81,32 @@ def test_exactly_the_successful_pdfs_have_an_analysis(spark, odd_folder):
 
 def test_every_retryable_assessment_is_written_anew(spark, odd_folder):
     queued = values(texts.failed_assessment_requeue(spark, odd_folder).filter("can_retry"), "object_path")
-    assert queued and values(texts.failed_assessment_retry(spark, odd_folder).filter("status = 'processed'"), "object_path") == queued
+    assert queued and values(
+        texts.failed_assessment_retry(spark, odd_folder).filter("status = 'processed'"), "object_path"
+    ) == queued
 
 
 def test_ratio_requests_carry_their_lists_as_json(spark, odd_folder):
     for row in marts.ratio_request_payloads(spark, odd_folder).collect():
         task, *periods = row.request_text.split("\n")
         assert row.ticker in task
-        assert [json.loads(line.partition(": ")[2]) for line in periods] == [dict(row.current_data), dict(row.prior_data)]
+        assert [json.loads(line.partition(": ")[2]) for line in periods] == [
+            dict(row.current_data),
+            dict(row.prior_data),
+        ]
 
 
 @pytest.fixture(scope="module")
 def own_tags(tmp_path_factory):
     """Statements in which two tags replace the revenue, and others merely stand beside it or turn up by chance."""
-    headers = [f"{FIGURES['revenue']},deferredrevenue"] * 150 + ["netsales,rent"] * 3 + ["topline,rent"] * 40 + ["oddity,fees"]
+    headers = [
+        f"{FIGURES['revenue']},deferredrevenue"
+    ] * 150 + ["netsales,rent"] * 3 + ["topline,rent"] * 40 + ["oddity,fees"]
     headers += [f"{FIGURES['revenue']},rent"] * 100
-    objects = [stored_object(f"income-statement/AA_{no}.csv", f"{header},netincomeloss\n{no},-1,5") for no, header in enumerate(headers)]
+    objects = [
+        stored_object(f"income-statement/AA_{no}.csv", f"{header},netincomeloss\n{no},-1,5")
+        for no, header in enumerate(headers)
+    ]
     return land(tmp_path_factory.mktemp("tags"), bucket_objects=objects)
 
 
