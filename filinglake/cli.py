@@ -82,6 +82,7 @@ SETTINGS = {
     "model": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION", "help": "a function from request to answer"},
     "split": {"type": date.fromisoformat, "help": "learn from what was known before this day and score the rest"},
     "reuse": {"action": "store_true", "help": "score with the model that was saved last"},
+    "match_tags": {"action": "store_true", "help": "let companies' own tags fill in for missing standard ones"},
     "publish": {"action": "store_true", "help": "make the result the ratio table's current version"},
     "table": {"help": "the name of a table"},
 }

@@ -19,12 +19,11 @@ STATEMENT_KEYS = {
 
 # Where a document may state its share count, in the order in which to look.
 SHARE_COUNT_PATHS = {
-    "cover_page": "$.CoverPage.EntityCommonStockSharesOutstanding",
-    "entity_information": "$.DocumentAndEntityInformation.EntityCommonStockSharesOutstanding",
-    "top_level": "$.CommonStockSharesOutstanding",
+    "cover_page": "CoverPage.EntityCommonStockSharesOutstanding",
+    "entity_information": "DocumentAndEntityInformation.EntityCommonStockSharesOutstanding",
+    "top_level": "CommonStockSharesOutstanding",
 }
 
-_OBJECT = "map<string, variant>"
 _FACT = """struct<
     value: string,
     unitRef: string,
@@ -34,7 +33,7 @@ _FACT = """struct<
 
 
 def parse_document(text: Column | str) -> Column:
-    """The document as a variant, or null unless the text is exactly one complete JSON object.
+    """A variant for the other functions here to read, or null unless the text is exactly one complete JSON object.
 
     The parser stops after the first value and ignores what trails it. So the text is parsed as the first item of a
     list whose second item must then be the text's length, and not a leftover.
@@ -42,38 +41,34 @@ def parse_document(text: Column | str) -> Column:
     text = column(text)
     size = F.octet_length(text)
     framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), size.cast("string"), F.lit("]")))
-
-    def document(pair: Column) -> Column:
-        return F.when(F.try_variant_get(pair, "$[1]", "int") == size, F.try_variant_get(pair, "$[0]", "variant"))
-
-    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.transform(F.array(framed), document)[0])
+    complete = F.filter(F.array(framed), lambda pair: F.try_variant_get(pair, "$[1]", "int") == size)
+    return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.get(complete, 0))
 
 
 def cover_text(document: Column | str, field: str) -> Column:
-    return F.try_variant_get(document, f"$.CoverPage.{field}", "string")
+    return _read(document, f"CoverPage.{field}", "string")
 
 
 def period_end(document: Column | str) -> Column:
     return parse_date(cover_text(document, "DocumentPeriodEndDate"))
 
 
-def statements(document: Column | str) -> Column:
-    """A map from statement name to that statement's variant, which is null where the document has none."""
-    entries = [
-        (F.lit(name), F.try_variant_get(document, f"$.{key}", "variant")) for name, key in STATEMENT_KEYS.items()
-    ]
-    return F.create_map(*(part for entry in entries for part in entry))
+def statement_tags(document: Column | str) -> Column:
+    """A map from each statement's name to the list of its tags, which is null where the document has no such one."""
+    # Reading the values as a type that facts do not have spares converting them.
+    return F.transform_values(_statements(document, "boolean"), lambda _, tags: F.map_keys(tags))
 
 
-def tags(statement: Column) -> Column:
-    """A statement as a map from tag to its facts. Of a list, the first object counts; anything else is null."""
-    first_object = F.get(F.filter(statement.try_cast(f"array<{_OBJECT}>"), lambda item: item.isNotNull()), 0)
-    return F.coalesce(statement.try_cast(_OBJECT), first_object)
+def statement_facts(document: Column | str) -> Column:
+    """A map from each statement's name to a map from tag to facts, which is null where the document has no such one.
+
+    Facts are in list order. A lone fact is a list of one; items that are not objects are null.
+    """
 
+    def either(_, listed: Column, lone: Column) -> Column:
+        return F.map_zip_with(listed, lone, lambda _, facts, fact: F.coalesce(facts, F.array(fact)))
 
-def facts(tag_value: Column) -> Column:
-    """A tag's facts in list order. A lone fact is a list of one; items that are not objects are null."""
-    return F.coalesce(tag_value.try_cast(f"array<{_FACT}>"), F.array(tag_value.try_cast(_FACT)))
+    return F.map_zip_with(_statements(document, f"array<{_FACT}>"), _statements(document, _FACT), either)
 
 
 def is_absent(value: Column) -> Column:
@@ -91,7 +86,7 @@ def segment_count(segment: Column) -> Column:
     return F.coalesce(list_size(segment), is_object.cast("int"))
 
 
-def chosen_fact(tag_facts: Column, document_end: Column) -> Column:
+def chosen_fact(facts: Column, document_end: Column) -> Column:
     """The fact that stands for a tag, as a struct of its ``value``, ``fact_no`` and the keys it won by.
 
     Among facts with a value, the first that ends with the document's period wins, even if it is segmented. Failing
@@ -111,12 +106,12 @@ def chosen_fact(tag_facts: Column, document_end: Column) -> Column:
         )
         return F.when(fact["value"].isNotNull(), candidate)
 
-    return F.array_min(F.transform(tag_facts, ranked))
+    return F.array_min(F.transform(facts, ranked))
 
 
 def chosen_amounts(statement: Column, document_end: Column) -> Column:
     """A statement as a list of (tag, amount), with one entry for each tag that has a fact with a value."""
-    chosen = F.transform_values(tags(statement), lambda _, value: chosen_fact(facts(value), document_end)["value"])
+    chosen = F.transform_values(statement, lambda _, facts: chosen_fact(facts, document_end)["value"])
     valued = F.map_entries(F.map_filter(chosen, lambda _, value: value.isNotNull()))
     amounts = F.transform(
         valued, lambda entry: F.struct(entry["key"].alias("tag"), number(entry["value"]).alias("amount"))
@@ -139,7 +134,22 @@ def share_count(document: Column | str) -> Column:
         return F.when(is_scalar | F.array_contains(F.map_keys(fields), "value"), found)
 
     places = [
-        F.struct(F.lit(name).alias("name"), F.try_variant_get(document, path, "variant").alias("value"))
+        F.struct(F.lit(name).alias("name"), _read(document, path, "variant").alias("value"))
         for name, path in SHARE_COUNT_PATHS.items()
     ]
     return F.get(F.filter(F.transform(F.array(*places), stated), lambda found: found.isNotNull()), 0)
+
+
+def _read(document: Column | str, path: str, kind: str) -> Column:
+    """The value at a path as a type; any part of it that has another shape is null."""
+    return F.try_variant_get(document, f"$[0].{path}", kind)
+
+
+def _statements(document: Column | str, value_kind: str) -> Column:
+    """Each statement as a map from tag to a value of this type. Of a list, the first object counts."""
+    tags = f"map<string, {value_kind}>"
+    statements = [
+        F.coalesce(_read(document, key, tags), F.get(F.array_compact(_read(document, key, f"array<{tags}>")), 0))
+        for key in STATEMENT_KEYS.values()
+    ]
+    return F.map_from_arrays(F.lit(list(STATEMENT_KEYS)), F.array(*statements))

@@ -69,7 +69,6 @@ def compact_filings(lake: Lake) -> JobResult:
     """Rewrite the filing table with one row per filing. Rows without a key move to ``filing_quarantine``."""
     run = JobRun(lake, "filing_metadata_compact")
     table = lake.table("filing_metadata")
-    table.check()
     metadata = table.read()
     # Labelled by the state that is being compacted, so that a rerun after a stop does not quarantine its rows again.
     keyless = lake.table("filing_quarantine").append(metadata.filter(~filings.has_key()), f"from-{table.version}")

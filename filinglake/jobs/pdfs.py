@@ -1,11 +1,12 @@
 """Jobs that store and check the filings' PDFs."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions.pdf import MIN_PDF_BYTES
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
-from filinglake.operators.joins import lookup, prefilter
-from filinglake.operators.rows import count_by, first_match, union_all
+from filinglake.operators.joins import lookup, prefilter, unbroadcast
+from filinglake.operators.rows import first_match, union_all
 from filinglake.plans import artifacts, worklists
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
@@ -15,7 +16,7 @@ _FIRST_HTTP_ERROR = 400
 
 
 def download_pdfs(lake: Lake, forms: worklists.Forms = None, limit: int = 0, run_id: str | None = None) -> JobResult:
-    """Store the landed PDF of every filing that has none, and keep each filing's outcome in ``download_outcomes``.
+    """Store the landed PDF of every filing that has none, and return each filing's outcome.
 
     A limit takes the newest filings before those with a PDF are skipped.
     """
@@ -23,28 +24,9 @@ def download_pdfs(lake: Lake, forms: worklists.Forms = None, limit: int = 0, run
     run = JobRun(lake, "download_pdf", run_id)
     listing = lake.bucket.listing("pdf")
     worklist = materialize(worklists.downloads(lake.read("filing_metadata"), listing, lake.layout, forms, limit))
-    pending = worklists.pending(worklist)
-
-    answers = lake.read("filing_documents").filter(F.col("pdf_status") < _FIRST_HTTP_ERROR)
-    answers = prefilter(answers, pending.select("filing_url")).select("filing_url", "pdf_status", "pdf_body")
-    files = (
-        lookup(pending, answers, ["filing_url"])
-        .withColumn("payload", F.when(F.length("pdf_body") > MIN_PDF_BYTES, F.col("pdf_body")))
-        .withColumns({"bytes_written": F.length("payload").cast("bigint"), "sha256": F.sha2("payload", 256)})
-    )
-    failures = {
-        "failed_download": F.isnull("pdf_status"),
-        "failed_too_small": F.isnull("sha256"),
-        "failed_write": F.isnotnull("write_error"),
-    }
-    tried = lake.bucket.put(files.drop("pdf_body")).withColumn("status", first_match(failures, "processed"))
-
-    described = (
-        F.when(F.col("status") == "processed", F.col(name)).alias(name) for name in ("bytes_written", "sha256")
-    )
-    outcomes = union_all([worklists.settled(worklist), tried]).select(*FILING_KEY, "object_path", "status", *described)
-    outcomes = lake.table("download_outcomes").replace(outcomes)
-    return run.finish(outcomes, **tally(count_by(outcomes)))
+    tried = _store(lake, worklists.pending(worklist))
+    outcomes = run.record(union_all([tried, worklists.settled(worklist).drop("filing_url")]))
+    return run.finish(outcomes, **tally(outcomes))
 
 
 def check_pdfs(lake: Lake) -> JobResult:
@@ -54,3 +36,26 @@ def check_pdfs(lake: Lake) -> JobResult:
     valid = lake.table("valid_pdfs").replace(checks.filter("verdict = 'ok'"))
     invalid = lake.table("invalid_pdfs").replace(checks.filter("verdict != 'ok'"))
     return run.finish(valid.unionByName(invalid), valid=valid.count(), invalid=invalid.count())
+
+
+def _store(lake: Lake, pending: DataFrame) -> DataFrame:
+    """Put the landed PDFs of pending filings into the bucket, and describe what was stored."""
+    answers = lake.read("filing_documents").filter(F.col("pdf_status") < _FIRST_HTTP_ERROR)
+    answers = prefilter(answers, pending.select("filing_url")).select(
+        "filing_url", "pdf_status", F.when(F.length("pdf_body") > MIN_PDF_BYTES, F.col("pdf_body")).alias("payload")
+    )
+    files = lookup(pending, unbroadcast(answers), ["filing_url"])
+    stored = lake.bucket.put(files.withColumns({"size": F.length("payload"), "digest": F.sha2("payload", 256)}))
+    failures = {
+        "failed_download": F.isnull("pdf_status"),
+        "failed_too_small": F.isnull("size"),
+        "failed_write": F.isnotnull("write_error"),
+    }
+    return stored.select(
+        *FILING_KEY,
+        "object_path",
+        first_match(failures, "processed").alias("status"),
+        F.expr("if(write_error IS NULL, bigint(size), NULL) AS bytes_written"),
+        F.expr("if(write_error IS NULL, digest, NULL) AS sha256"),
+        F.col("write_error").alias("problem"),
+    )

@@ -18,7 +18,6 @@ def load_prices(lake: Lake, run_date: date | None = None, run_id: str | None = N
     """
     run = JobRun(lake, "price_loader", run_id)
     table = lake.table("price_data")
-    table.check()
     windows = bars.load_windows(lake.read("filing_metadata"), table.read(), run_date or datetime.now(UTC).date())
     appended = table.append(
         bars.within_windows(bars.standardize(lake.read("price_bars", spread=True)), windows), run.label
@@ -40,7 +39,6 @@ def merge_price_corrections(lake: Lake) -> JobResult:
     """Merge late and corrected bars into the price table, which the loader never does."""
     run = JobRun(lake, "price_restatement_merge")
     table = lake.table("price_data")
-    table.check()
     corrections = materialize(bars.corrections(bars.standardize(lake.read("price_bars", spread=True))))
     touched = prefilter(table.read(), corrections.select(*bars.PRICE_KEY))
     actions = materialize(bars.merge_actions(corrections, touched))

@@ -5,41 +5,38 @@ from pyspark.sql import functions as F
 
 from filinglake.functions import paths
 from filinglake.jobs.run import JobResult, JobRun, tally
-from filinglake.jobs.statements import readable_files
+from filinglake.jobs.statements import readable_files, tag_matches
 from filinglake.operators.joins import prefilter
-from filinglake.operators.rows import count_by
-from filinglake.plans import filings, prices, ratios, statements, stored_ratios, worklists
+from filinglake.plans import concepts, filings, prices, ratios, statements, stored_ratios, worklists
 from filinglake.schemas import FILING_KEY, STATEMENTS
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
 
 
-def calculate_ratios(lake: Lake, run_id: str | None = None) -> JobResult:
+def calculate_ratios(lake: Lake, match_tags: bool = False, run_id: str | None = None) -> JobResult:
     """Compute and append the eleven ratios of every filing that has none.
 
-    A filing for which no ratio can be computed yet is not stored, and so is tried again by the next run.
+    A filing for which no ratio can be computed yet is not stored, and so is tried again by the next run. With
+    ``match_tags``, a company's own tags fill in for missing standard ones.
     """
     run = JobRun(lake, "ratio_calculator", run_id)
     table = lake.table("financial_ratios")
     table.check()
-    worklist = materialize(worklists.ratio_calculations(lake.read("filing_metadata"), table.read(before=run.label)))
-    computed = ratios_for(lake, ratios.link(worklists.pending(worklist), worklist.dropna(subset=FILING_KEY)))
-    appended = table.append(_stamped(ratios.worth_storing(computed)), run.label)
+    worklist = materialize(worklists.ratio_calculations(lake.read("filing_metadata"), table.read()))
+    linked = ratios.link(worklists.pending(worklist), worklist.dropna(subset=FILING_KEY))
+    appended = table.append(_stamped(ratios.worth_storing(ratios_for(lake, linked, match_tags))), run.label)
+    processed = appended.select(*FILING_KEY, F.lit("processed").alias("status"))
+    return run.finish(appended, **tally(run.record(worklists.outcomes(worklist, processed, F.lit("no_ratios_yet")))))
 
-    statuses = count_by(worklist)
-    statuses["processed"] = appended.count()
-    statuses["no_ratios_yet"] = max(statuses.pop(None, 0) - statuses["processed"], 0)
-    return run.finish(appended, **tally(statuses))
 
-
-def recompute_ratios(lake: Lake, publish: bool = False) -> JobResult:
+def recompute_ratios(lake: Lake, match_tags: bool = False, publish: bool = False) -> JobResult:
     """Rebuild the ratios of every filing as a new version of ``recomputed_ratios``.
 
     With ``publish`` they also become the ratio table's current version; its earlier versions stay readable.
     """
     run = JobRun(lake, "ratio_full_recompute")
     stored = filings.filings(lake.read("filing_metadata"))
-    figures = statements.figures(readable_files(lake))
+    figures = _figures(lake, readable_files(lake), match_tags)
     computed = ratios.compute(ratios.link(stored, stored), figures, lake.read("price_data"))
     rebuilt = lake.table("recomputed_ratios").replace(_stamped(computed))
     if publish:
@@ -50,10 +47,8 @@ def recompute_ratios(lake: Lake, publish: bool = False) -> JobResult:
 def backfill_ratios(lake: Lake) -> JobResult:
     """Fill the null ratios of stored rows from statements and prices that came later, keeping every stored value."""
     run = JobRun(lake, "ratio_null_backfill")
-    table = lake.table("financial_ratios")
-    table.check()
     filled = materialize(stored_ratios.backfilled(*stored_and_fresh(lake)))
-    return run.finish(filled, processed=table.upsert(_stamped(filled)).count())
+    return run.finish(filled, processed=lake.table("financial_ratios").upsert(_stamped(filled)).count())
 
 
 def stored_and_fresh(lake: Lake) -> tuple[DataFrame, DataFrame]:
@@ -63,10 +58,10 @@ def stored_and_fresh(lake: Lake) -> tuple[DataFrame, DataFrame]:
     return current, ratios_for(lake, ratios.link(stored.join(current, FILING_KEY, "left_semi"), stored))
 
 
-def ratios_for(lake: Lake, linked: DataFrame) -> DataFrame:
+def ratios_for(lake: Lake, linked: DataFrame, match_tags: bool = False) -> DataFrame:
     """The ratios of linked filings, reading only the statements and prices that they need."""
     near = prices.in_reach(linked, lake.read("price_data"), ratios.price_probes())
-    return ratios.compute(linked, statements.figures(statement_files_for(lake, linked)), near)
+    return ratios.compute(linked, _figures(lake, statement_files_for(lake, linked), match_tags), near)
 
 
 def statement_files_for(lake: Lake, linked: DataFrame) -> DataFrame:
@@ -79,5 +74,9 @@ def statement_files_for(lake: Lake, linked: DataFrame) -> DataFrame:
     return statements.readable_files(objects, lake.layout)
 
 
+def _figures(lake: Lake, files: DataFrame, match_tags: bool) -> DataFrame:
+    return concepts.matched_figures(files, tag_matches(lake)) if match_tags else statements.figures(files)
+
+
 def _stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("created_at", F.current_timestamp())

@@ -5,12 +5,12 @@ import logging
 import re
 import time
 import uuid
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from filinglake.operators.rows import count_by
 from filinglake.sources.lake import Lake
 
 log = logging.getLogger("filinglake")
@@ -34,6 +34,7 @@ class JobRun:
         self.job_name = job_name
         self.label = f"{job_name}-{self.run_id}"
         self._files = lake.files
+        self._outcomes = lake.table(f"{job_name}_outcomes")
         self._folder = f"{lake.output}/runs/{self.run_id}"
         self._summary_path = f"{self._folder}/{job_name}.json"
         self._started = time.monotonic()
@@ -48,6 +49,10 @@ class JobRun:
         rows.write.json(folder, ignoreNullFields=False)
         return folder
 
+    def record(self, outcomes: DataFrame) -> DataFrame:
+        """Keep the ``status`` of each filing or file, and any ``problem`` with it, in the table JOB_NAME_outcomes."""
+        return self._outcomes.replace(outcomes)
+
     def finish(self, rows: DataFrame, *, failed: int = 0, **details) -> JobResult:
         summary = {
             "job_name": self.job_name,
@@ -63,18 +68,19 @@ class JobRun:
         return JobResult(rows, summary)
 
 
-def tally(statuses: Mapping[str | None, int]) -> dict:
-    """The totals of a summary, from the number of rows per status."""
+def tally(outcomes: DataFrame) -> dict:
+    """The totals of a summary, from the ``status`` of each row."""
+    statuses = count_by(outcomes)
 
     def having(*prefixes: str) -> int:
-        return sum(count for status, count in statuses.items() if status and status.startswith(prefixes))
+        return sum(count for status, count in statuses.items() if status.startswith(prefixes))
 
     return {
         "total": sum(statuses.values()),
         "processed": having("processed", "success"),
         "skipped": having("skipped"),
         "failed": having("failed", "error"),
-        "statuses": {status or "pending": count for status, count in statuses.items() if count},
+        "statuses": statuses,
     }
 
 

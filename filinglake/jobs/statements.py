@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from filinglake.jobs.filings import update_filings
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
 from filinglake.operators.joins import missing_from, prefilter
-from filinglake.operators.rows import count_by
-from filinglake.plans import artifacts, documents, filings, statements, worklists
+from filinglake.plans import artifacts, concepts, documents, filings, statements, worklists
 from filinglake.schemas import FILING_KEY, STATEMENTS
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
@@ -26,10 +25,8 @@ def extract_statements(lake: Lake, limit: int = 0, run_id: str | None = None) ->
     reports = filings.reports(lake.read("filing_metadata"))
     worklist = materialize(worklists.extractions(reports, lake.bucket.listing(*STATEMENTS), lake.layout, limit))
     extracted, delivered = journal.store(_statements_of(lake, worklists.pending(worklist)), run.label)
-    outcomes = worklist.join(delivered, FILING_KEY, "left").selectExpr(
-        "coalesce(outcome, status, 'failed_document') AS status"
-    )
-    return run.finish(documents.statement_values(extracted), **tally(count_by(outcomes)))
+    outcomes = run.record(worklists.outcomes(worklist, delivered, F.lit("failed_document")))
+    return run.finish(documents.statement_values(extracted), **tally(outcomes))
 
 
 def resume_extractions(lake: Lake) -> JobResult:
@@ -45,7 +42,7 @@ def resume_extractions(lake: Lake) -> JobResult:
     started = materialize(worklists.half_extracted(filings.reports(lake.read("filing_metadata")), files))
     lacking = _statements_of(lake, started).filter("NOT array_contains(readable, statement_name)")
     rebuilt, delivered = journal.store(lacking, run.label)
-    completed = delivered.filter("outcome = 'processed'")
+    completed = delivered.filter("status = 'processed'")
     stuck = lake.table("incomplete_extractions").replace(started.join(completed, FILING_KEY, "left_anti"))
     return run.finish(documents.statement_values(rebuilt), processed=completed.count(), failed=stuck.count())
 
@@ -63,9 +60,8 @@ def import_statement_files(lake: Lake) -> JobResult:
     run = JobRun(lake, "statement_csv_import")
     rows = materialize(statements.values(statements.parse_files(lake.bucket.objects(*STATEMENTS), lake.layout)))
     values = lake.table("statement_values").replace(rows.filter("problem IS NULL").drop("merge_order", "problem"))
-    unreadable = lake.table("unreadable_statements").replace(
-        rows.select(*FILING_KEY, "statement_name", "problem").dropna()
-    )
+    problems = rows.select(*FILING_KEY, "statement_name", "problem").dropna()
+    unreadable = lake.table("unreadable_statements").replace(problems)
     return run.finish(values, rows_written=values.count(), set_aside=unreadable.count())
 
 
@@ -77,9 +73,8 @@ def import_facts(lake: Lake) -> JobResult:
     # Only the few documents that gave no fact are parsed again, to tell the broken from the merely empty.
     factless = prefilter(landed, missing_from(landed.select("filing_url"), facts, ["filing_url"]))
     broken = documents.parse(factless).filter("document IS NULL").select("filing_url", "xbrl_json")
-    return run.finish(
-        facts, rows_written=facts.count(), set_aside=lake.table("broken_documents").replace(broken).count()
-    )
+    set_aside = lake.table("broken_documents").replace(broken)
+    return run.finish(facts, rows_written=facts.count(), set_aside=set_aside.count())
 
 
 def readable_files(lake: Lake) -> DataFrame:
@@ -87,6 +82,11 @@ def readable_files(lake: Lake) -> DataFrame:
     return statements.readable_files(lake.bucket.objects(*STATEMENTS), lake.layout)
 
 
+def tag_matches(lake: Lake) -> DataFrame:
+    """The figure that each statement tag stands for, learnt from all documents and statement files in the lake."""
+    return concepts.match_tags(documents.intact(lake.read("filing_documents", spread=True)), readable_files(lake))
+
+
 class StatementJournal:
     """Stores statements so that a stop cannot leave a filing half-extracted.
 
@@ -101,7 +101,7 @@ class StatementJournal:
         self._replace = replace
 
     def store(self, extracted: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
-        """Returns the statements as journaled, and each filing's ``outcome``."""
+        """Returns the statements as journaled, and each filing's ``status`` and ``problem``."""
         journaled = self._table.append(extracted, label)
         return journaled, self._deliver(journaled, label)
 
@@ -114,9 +114,10 @@ class StatementJournal:
         lake = self._lake
         files = lake.bucket.put(statements.render_files(journaled, lake.layout), self._replace)
         outcomes = files.groupBy(*FILING_KEY).agg(
-            F.expr("if(count(write_error) = 0, 'processed', 'failed_write') AS outcome")
+            F.expr("if(count(write_error) = 0, 'processed', 'failed_write') AS status"),
+            F.max("write_error").alias("problem"),
         )
-        update_filings(lake, artifacts.complete_uris(outcomes.filter("outcome = 'processed'"), lake.layout), label)
+        update_filings(lake, artifacts.complete_uris(outcomes.filter("status = 'processed'"), lake.layout), label)
         return outcomes
 
 

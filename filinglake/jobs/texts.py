@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from filinglake.functions import pdf
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
 from filinglake.operators.inference import TextModel, ask_model
-from filinglake.operators.joins import lookup, prefilter
+from filinglake.operators.joins import lookup, prefilter, unbroadcast
 from filinglake.operators.rows import count_by, first_match, union_all
 from filinglake.plans import analyses, assessments, filings, news, texts, worklists
 from filinglake.schemas import FILING_KEY
@@ -38,60 +38,37 @@ def assess_headlines(
     reports = filings.reports(lake.read("filing_metadata"))
     worklist = materialize(worklists.assessments(reports, lake.bucket.listing("headline"), lake.layout))
     tried = _assess(lake, worklists.newest(worklists.pending(worklist), limit), lookback_days, model)
-
-    outcomes = count_by(tried)
-    statuses = count_by(
-        worklist.selectExpr("coalesce(status, if(filed_date IS NULL, 'failed_missing_date', NULL)) AS status")
-    )
-    statuses[None] = statuses.get(None, 0) - sum(outcomes.values())
-    return run.finish(tried.filter("status = 'processed'").drop("status"), **tally(statuses | outcomes))
+    untried = first_match({"failed_missing_date": F.isnull("filed_date")}, "beyond_limit")
+    outcomes = run.record(worklists.outcomes(worklist, tried.select(*FILING_KEY, "status", "problem"), untried))
+    return run.finish(tried.filter("status = 'processed'").drop("status", "problem"), **tally(outcomes))
 
 
 def requeue_assessments(lake: Lake) -> JobResult:
     """Find the assessments that hold only an error or nothing, and queue their filings in ``assessment_retries``."""
     run = JobRun(lake, "failed_assessment_requeue")
     stored = filings.filings(lake.read("filing_metadata"))
-    failed = lake.table("assessment_retries").replace(
-        texts.failed_assessments(lake.bucket.objects("headline"), stored, lake.layout)
-    )
-    retryable = count_by(failed, "can_retry")
-    return run.finish(failed, queued=retryable.get(True, 0), not_retryable=retryable.get(False, 0))
+    failed = texts.failed_assessments(lake.bucket.objects("headline"), stored, lake.layout)
+    queued = lake.table("assessment_retries").replace(failed)
+    retryable = count_by(queued, "can_retry")
+    return run.finish(queued, queued=retryable.get(True, 0), not_retryable=retryable.get(False, 0))
 
 
 def retry_assessments(lake: Lake, lookback_days: int = news.LOOKBACK_DAYS, model: TextModel | None = None) -> JobResult:
     """Queue the failed assessments, and write each of them anew."""
     run = JobRun(lake, "headline_retry")
     queued = requeue_assessments(lake).rows.filter("can_retry").select(*FILING_KEY, "filed_date")
-    tried = _assess(lake, queued, lookback_days, model, replace=True)
-    return run.finish(tried, **tally(count_by(tried)))
+    outcomes = run.record(_assess(lake, queued, lookback_days, model, replace=True))
+    return run.finish(outcomes, **tally(outcomes))
 
 
 def analyse_filings(lake: Lake, model: TextModel | None = None, run_id: str | None = None) -> JobResult:
-    """Write an analysis for each stored PDF that has none, and keep each file's outcome in ``analysis_outcomes``."""
+    """Write an analysis for each stored PDF that has none, and return each file's outcome."""
     run = JobRun(lake, "qualitative_analysis", run_id)
     worklist = materialize(worklists.analyses(lake.bucket.listing("pdf", "analysis"), lake.layout))
     opened = _open_pdfs(lake, worklists.pending(worklist))
-    readable = worklists.pending(opened)
-    if model is None:
-        written = analyses.with_analysis(readable)
-    else:
-        requests = readable.withColumn("request", analyses.request_text()).drop("prose")
-        written = materialize(ask_model(requests, model)).withColumnRenamed("answer", "analysis")
-
-    files = written.selectExpr(
-        "object_path AS pdf_path", *FILING_KEY, "output_path AS object_path", "analysis", "binary(analysis) AS payload"
-    )
-    failures = {"error_generate": F.isnull("analysis"), "error_worker": F.isnotnull("write_error")}
-    tried = lake.bucket.put(files).select(
-        F.col("pdf_path").alias("object_path"),
-        *FILING_KEY,
-        F.col("object_path").alias("output_path"),
-        first_match(failures, "success").alias("status"),
-        F.expr("if(write_error IS NULL, analysis, NULL) AS analysis"),
-    )
-    outcomes = union_all([tried, worklists.settled(worklist), worklists.settled(opened).drop("prose")])
-    outcomes = lake.table("analysis_outcomes").replace(outcomes)
-    return run.finish(outcomes, **tally(count_by(outcomes)))
+    tried = _analyse(lake, worklists.pending(opened), model)
+    outcomes = run.record(union_all([tried, worklists.settled(worklist), worklists.settled(opened).drop("prose")]))
+    return run.finish(outcomes, **tally(outcomes))
 
 
 def _assess(
@@ -100,31 +77,58 @@ def _assess(
     """Write the assessments of the dated ones among materialized reports, and give each one's text and status."""
     articles = news.articles(lake.read("news_articles", spread=True))
     if model is None:
-        written = assessments.with_findings(assessments.digests(reports, articles, lookback_days))
+        findings = assessments.with_findings(assessments.digests(reports, articles, lookback_days))
+        answered = _as_answer(findings, "body")
     else:
         digests = assessments.digests(reports, articles, lookback_days, HEADLINES_FOR_MODEL)
-        request = F.when(F.col("article_count") > 0, assessments.request_text(lookback_days))
-        requests = digests.select(*FILING_KEY, "filed_date", "article_count", request.alias("request"))
-        written = materialize(ask_model(requests, model)).withColumnRenamed("answer", "body")
+        request = F.when(F.col("article_count") > 0, assessments.request_text(lookback_days)).alias("request")
+        answered = ask_model(digests.select(*FILING_KEY, "filed_date", "article_count", request), model)
 
-    files = written.select(
+    files = answered.select(
         *FILING_KEY,
         F.date_sub("filed_date", lookback_days).alias("window_start"),
         F.col("filed_date").alias("window_end"),
         "article_count",
         lake.layout.path("headline").alias("object_path"),
-        assessments.assessment_text("body", lookback_days).alias("assessment"),
+        assessments.assessment_text("answer", lookback_days).alias("assessment"),
+        "error",
     )
-    stored = lake.bucket.put(files.withColumn("payload", F.col("assessment").cast("binary")), replace)
-    failures = {"failed_model": F.isnull("assessment"), "failed_write": F.isnotnull("write_error")}
-    return stored.withColumn("status", first_match(failures, "processed")).drop("write_error")
+    return _put_texts(lake, files, "assessment", ("processed", "failed_model", "failed_write"), replace)
 
 
 def _open_pdfs(lake: Lake, pending: DataFrame) -> DataFrame:
     """Add each pending PDF's ``prose``, and a status unless it is the first good file for its output path."""
     objects = lake.bucket.objects("pdf", only=lambda listed: prefilter(listed, pending.select("object_path")))
     prose = objects.select("object_path", F.when(pdf.is_complete("payload"), pdf.prose("payload")).alias("prose"))
-    opened = materialize(pending.join(prose, "object_path", "left"))
+    opened = materialize(pending.join(unbroadcast(prose), "object_path", "left"))
     firsts = opened.dropna(subset="prose").groupBy("output_path").agg(F.min("object_path").alias("first_path"))
     cases = {"error_generate_bad_pdf": F.isnull("prose"), "skipped_existing": F.expr("object_path != first_path")}
     return lookup(opened, firsts, ["output_path"]).withColumn("status", first_match(cases)).drop("first_path")
+
+
+def _analyse(lake: Lake, pdfs: DataFrame, model: TextModel | None) -> DataFrame:
+    """Write the analyses of opened PDFs, and give each one's text and status."""
+    if model is None:
+        answered = _as_answer(analyses.with_analysis(pdfs), "analysis")
+    else:
+        answered = ask_model(pdfs.withColumn("request", analyses.request_text()).drop("prose"), model)
+    files = answered.selectExpr("object_path AS pdf_path", *FILING_KEY, "output_path AS object_path", "answer", "error")
+    return _put_texts(lake, files, "answer", ("success", "error_generate", "error_worker")).selectExpr(
+        "pdf_path AS object_path", *FILING_KEY, "object_path AS output_path", "status", "answer AS analysis", "problem"
+    )
+
+
+def _as_answer(rows: DataFrame, text: str) -> DataFrame:
+    """Give a text that was written without a model the shape of a model's answer."""
+    return rows.withColumns({"answer": F.col(text), "error": F.lit(None).cast("string")})
+
+
+def _put_texts(
+    lake: Lake, files: DataFrame, text: str, statuses: tuple[str, str, str], replace: bool = False
+) -> DataFrame:
+    """Store texts as UTF-8. The statuses are those for a stored text, a model's error and a failed write."""
+    done, unanswered, unwritten = statuses
+    stored = lake.bucket.put(files.withColumn("payload", F.col(text).cast("binary")), replace)
+    status = first_match({unanswered: F.isnotnull("error"), unwritten: F.isnotnull("write_error")}, done)
+    problem = F.coalesce("error", "write_error")
+    return stored.withColumns({"status": status, "problem": problem}).drop("error", "write_error")

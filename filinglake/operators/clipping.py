@@ -6,17 +6,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.session import materialize
-
 
 def sigma_clip(rows: DataFrame, group: str, value: str, sigmas: float, max_passes: int) -> DataFrame:
     """The rows that clipping removes, with the pass that did (``round_no``) and its lower and upper bound.
 
     Each pass removes the values more than ``sigmas`` deviations from the mean of those still kept. What is kept is
     always an interval, so a pass is one aggregation over unchanged rows that yields two numbers per group. The groups
-    must be a small fixed set of names, as their bounds are written into the plan.
+    must be a small fixed set of names, as their bounds are written into the plan. The rows should be materialized.
     """
-    rows = materialize(rows)
     bounds: dict[str, list[tuple[float, float]]] = {}
     active = rows
     for _ in range(max_passes):

@@ -13,7 +13,7 @@ TextModel = Callable[[str], str]
 def ask_model(rows: DataFrame, model: TextModel, attempts: int = 3) -> DataFrame:
     """Replace the ``request`` column with the model's ``answer`` or an ``error``. A null request gets neither.
 
-    A model need not answer the same twice, so materialize the result before using it more than once.
+    A model need not answer the same twice, so the result should be used only once, or else materialized.
     """
     kept = [name for name in rows.columns if name != "request"]
     schema = rows.select(*kept, *(F.lit(None).cast("string").alias(name) for name in ("answer", "error"))).schema

@@ -52,7 +52,12 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how
         return rows.join(F.broadcast(dimension), list(on), how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    return salted.join(unbroadcast(copies), [*on, "_salt"], how).drop("_salt")
+
+
+def unbroadcast(side: DataFrame) -> DataFrame:
+    """Keep Spark from broadcasting a join side that is much larger than its files suggest: parsed or fanned out."""
+    return side.hint("merge")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.functions.times import day_block
-from filinglake.operators.joins import lookup, prefilter
+from filinglake.operators.joins import lookup, prefilter, unbroadcast
 from filinglake.operators.rows import union_all
 
 
@@ -34,8 +34,7 @@ def as_of(rows: DataFrame, series: DataFrame, probes: Mapping[str, Column], tole
     for position, name in enumerate(probes):
         probed_day = F.when(F.col("_probe") == position, F.col(day))
         latest += [F.max_by(value, probed_day).alias(name), F.max(probed_day).alias(f"{name}_date")]
-    # Size estimates ignore the fan-out, so the hint keeps the candidates from being broadcast.
-    found = candidates.hint("merge").join(series, [key, day]).groupBy(key, "_days").agg(*latest)
+    found = unbroadcast(candidates).join(series, [key, day]).groupBy(key, "_days").agg(*latest)
     return lookup(asking, found, [key, "_days"]).drop("_days")
 
 

@@ -48,12 +48,9 @@ def key_metrics(statement_files: DataFrame) -> DataFrame:
     figures = materialize(statements.figures(statement_files, period))
     # Periods a year apart are of the same form, so the form need not be known.
     reports = figures.select(*FILING_KEY, "report_end_date", F.lit("report").alias("form_type"))
-    label = F.try_element_at(
-        F.map_from_arrays(F.lit(list(METRIC_LABELS)), F.lit(list(METRIC_LABELS.values()))), "metric"
-    )
-    trend = F.when(F.col("trend") == "N/A", "N/A").otherwise(
-        F.concat_ws(" from ", "trend", _percent(F.col("prior_yoy_pct")))
-    )
+    labels = F.map_from_arrays(F.lit(list(METRIC_LABELS)), F.lit(list(METRIC_LABELS.values())))
+    label = F.try_element_at(labels, "metric")
+    trend = F.concat_ws(" from ", "trend", F.when(F.col("trend") != "N/A", _percent(F.col("prior_yoy_pct"))))
     line = F.format_string("%s: %s; %s; %s", label, _dollars(F.col("current_value")), _percent(F.col("yoy_pct")), trend)
     entry = F.struct(label.alias("label"), line.alias("line"), "yoy_pct")
     # A filing has at most one entry per metric.
@@ -66,29 +63,36 @@ def with_analysis(rows: DataFrame) -> DataFrame:
     Every sentence is scored. The sentiment follows the prose; the outlook also weighs whether the metrics grew.
     """
     none = F.array().cast(_METRICS)
-    sentences = F.transform(
+    scored = F.transform(
         F.array_remove(F.split("prose", r"\n|(?<=[.!?]) +"), ""),
-        lambda text, no: F.struct(tone(text).alias("tone"), no.alias("no"), outline.quoted(text).alias("text")),
+        lambda text: F.struct(tone(text).alias("tone"), outline.quoted(text).alias("text")),
     )
-    rows = computed_once(rows, sentences=sentences).withColumns(
+    # The sort is stable, so equally strong sentences stay in their order.
+    strongest_first = F.array_sort(scored, lambda one, other: F.abs(other["tone"]) - F.abs(one["tone"]))
+    rows = computed_once(rows, sentences=strongest_first).withColumns(
         {
             "metrics": F.coalesce("metrics", none) if "metrics" in rows.columns else none,
-            "good": F.expr("sort_array(filter(sentences, s -> s.tone > 0), false).text"),
-            "bad": F.expr("sort_array(filter(sentences, s -> s.tone < 0)).text"),
+            "good": F.expr("filter(sentences, s -> s.tone > 0).text"),
+            "bad": F.expr("filter(sentences, s -> s.tone < 0).text"),
         }
     )
     lead = F.expr("size(good) - size(bad)")
     growing = F.expr("aggregate(metrics, 0D, (n, m) -> n + coalesce(if(m.label = 'Debt', -1, 1) * sign(m.yoy_pct), 0))")
-    rows = rows.withColumn(
-        "mood", F.when(F.abs(lead) > _CLEAR_LEAD * F.expr("size(good) + size(bad)"), F.sign(lead)).otherwise(0)
-    )
-    rows = rows.withColumns(
+    is_clear = F.abs(lead) > _CLEAR_LEAD * F.expr("size(good) + size(bad)")
+    rows = rows.withColumn("mood", F.when(is_clear, F.sign(lead)).otherwise(0)).withColumns(
         {
             "sentiment": by_sign("mood", *FILING_SENTIMENTS),
             "outlook": by_sign(F.col("mood") + F.sign(growing), *OUTLOOKS),
         }
     )
-    return rows.withColumn("analysis", _analysis_text()).drop("sentences", "good", "bad", "mood", "metrics")
+    sections = {
+        "Key Metrics & Trends": [_metric_lines()],
+        "Strengths & Risks": [_points("good", "Strength"), _points("bad", "Risk")],
+        "Performance Snapshot": _snapshot(),
+        "Investment Signals": _signals(),
+        "Guidance & Catalysts": _guidance(),
+    }
+    return rows.withColumn("analysis", outline.sections(sections)).drop("sentences", "good", "bad", "mood", "metrics")
 
 
 def analyses(objects: DataFrame, statement_files: DataFrame, layout: Layout) -> DataFrame:
@@ -97,54 +101,51 @@ def analyses(objects: DataFrame, statement_files: DataFrame, layout: Layout) ->
     return with_analysis(rows).select(*FILING_KEY, "sentiment", "outlook", "analysis")
 
 
-def _analysis_text() -> Column:
-    def points(sentences: str, name: str) -> Column:
-        leading = F.slice(F.array_distinct(sentences), 1, POINTS)
-        return F.transform(leading, lambda text: F.format_string(f"%s {name}: %s", topic(text), text))
+def _metric_lines() -> Column:
+    stated = F.map_from_arrays("metrics.label", "metrics.line")
+    return F.transform(
+        F.lit(list(METRIC_LABELS.values())),
+        lambda label: F.coalesce(F.try_element_at(stated, label), F.concat(label, F.lit(": Not stated; N/A; N/A"))),
+    )
+
+
+def _points(sentences: str, name: str) -> Column:
+    leading = F.slice(F.array_distinct(sentences), 1, POINTS)
+    return F.transform(leading, lambda text: F.format_string(f"%s {name}: %s", topic(text), text))
 
-    def signal(move: Column) -> Column:
-        kind = F.when((move["yoy_pct"] > 0) != (move["label"] == "Debt"), "Tailwind").otherwise("Concern")
-        return F.format_string("%s: %s %s", kind, move["label"], _percent(move["yoy_pct"]))
 
-    largest_first = "(a, b) -> int(sign(abs(b.yoy_pct) - abs(a.yoy_pct)))"
-    moves = F.expr(f"array_sort(sort_array(filter(metrics, m -> m.yoy_pct != 0)), {largest_first})")
-    compared, risen = F.expr("size(array_compact(metrics.yoy_pct))"), F.expr(
-        "size(filter(metrics, m -> m.yoy_pct > 0))"
-    )
+def _snapshot() -> list[Column]:
+    compared = F.expr("size(array_compact(metrics.yoy_pct))")
+    risen = F.expr("size(filter(metrics, m -> m.yoy_pct > 0))")
     year_on_year = F.format_string("%d of %d comparable metrics rose on the year.", risen, compared)
-    snapshot = F.format_string(
+    summary = F.format_string(
         "The filing has %d favourable and %d adverse sentences out of %d. %s On balance it reads as %s.",
         *map(F.size, ("good", "bad", "sentences")),
         F.when(compared > 0, year_on_year).otherwise("There are no year-ago figures to compare with."),
         by_sign("mood", "positive", "negative", "mixed"),
     )
-    stated = F.map_from_arrays("metrics.label", "metrics.line")
-    metric_lines = F.transform(
-        F.lit(list(METRIC_LABELS.values())),
-        lambda label: F.coalesce(F.try_element_at(stated, label), F.concat(label, F.lit(": Not stated; N/A; N/A"))),
-    )
+    manner = by_sign("mood", "Confident", "Cautious", "Balanced")
+    return [summary, F.format_string("Sentiment: %s; Tone: %s", "sentiment", manner)]
+
+
+def _signals() -> list[Column]:
+    """The metrics that moved most, and the balance of the prose."""
+
+    def signal(move: Column) -> Column:
+        kind = F.when((move["yoy_pct"] > 0) != (move["label"] == "Debt"), "Tailwind").otherwise("Concern")
+        text = F.format_string("%s: %s %s", kind, move["label"], _percent(move["yoy_pct"]))
+        return F.struct(-F.abs(move["yoy_pct"]), text.alias("text"))
+
+    moves = F.sort_array(F.transform(F.expr("filter(metrics, m -> m.yoy_pct != 0)"), signal))
+    balance = F.format_string("Net Tone: %+d sentences", F.expr("size(good) - size(bad)"))
+    return [F.slice(moves, 1, POINTS - 1)["text"], balance]
+
+
+def _guidance() -> list[Column]:
     guidance = F.get(F.filter("sentences.text", lambda text: mentions(text, "Guidance")), 0)
     catalyst = topic(F.expr("get(if(outlook = 'Bear', bad, good), 0)"))
-    return outline.sections(
-        {
-            "Key Metrics & Trends": [metric_lines],
-            "Strengths & Risks": [points("good", "Strength"), points("bad", "Risk")],
-            "Performance Snapshot": [
-                snapshot,
-                F.format_string(
-                    "Sentiment: %s; Tone: %s", "sentiment", by_sign("mood", "Confident", "Cautious", "Balanced")
-                ),
-            ],
-            "Investment Signals": [
-                F.transform(F.slice(moves, 1, POINTS - 1), signal),
-                F.format_string("Net Tone: %+d sentences", F.expr("size(good) - size(bad)")),
-            ],
-            "Guidance & Catalysts": [
-                outline.field("Guidance", guidance),
-                F.concat_ws("; ", outline.field("Outlook", "outlook"), outline.field("Catalyst", catalyst)),
-            ],
-        }
-    )
+    verdict = F.concat_ws("; ", outline.field("Outlook", "outlook"), outline.field("Catalyst", catalyst))
+    return [outline.field("Guidance", guidance), verdict]
 
 
 def _dollars(amount: Column) -> Column:

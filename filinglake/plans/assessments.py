@@ -46,9 +46,8 @@ def digests(
     item = F.struct(finite("relevance"), "published_at", -F.col("article_id"), "news_day", "headline", "impact")
     leaders = news.leading(news.windowed(filings), rated, per_impact, ["impact"], lookback_days)
     items = leaders.groupBy(*WINDOW_KEY).agg(F.sort_array(F.collect_list(item), asc=False).alias("items"))
-    return lookup(counted, items, WINDOW_KEY).fillna(0, list(counts)).withColumn(
-        "items", F.coalesce("items", F.array())
-    )
+    digested = lookup(counted.fillna(0, list(counts)), items, WINDOW_KEY)
+    return digested.withColumn("items", F.coalesce("items", F.array()))
 
 
 def request_text(lookback_days: int = LOOKBACK_DAYS) -> Column:

@@ -75,8 +75,8 @@ def matched_figures(statement_files: DataFrame, matches: DataFrame) -> DataFrame
     """
     key = ["statement_name", "column_name"]
     mapping = matches.dropna(subset="figure").select(*key, "figure", "confidence")
-    numbers = statements.values(statement_files).dropna(subset="amount")
-    mapped = join_dimension(numbers, mapping, key, "inner", spread_by="accession_number")
+    mapped = join_dimension(statements.values(statement_files), mapping, key, "left", spread_by="accession_number")
+    mapped = mapped.withColumn("figure", F.expr("if(amount IS NULL, NULL, figure)"))
     ranked = "struct(confidence, merge_order, column_name, amount)"
     return mapped.groupBy(*FILING_KEY).agg(
         F.expr("int(size(collect_set(statement_name))) AS statement_count"),
@@ -92,15 +92,10 @@ def _usage(parsed_documents: DataFrame, statement_files: DataFrame) -> DataFrame
 
     The null column name counts all statements.
     """
-    in_documents = parsed_documents.select(F.explode(xbrl.statements("document")).alias("statement_name", "statement"))
+    tagged = parsed_documents.select(F.explode(xbrl.statement_tags("document")).alias("statement_name", "tags"))
     # A document states its share count outside the statements.
-    names = F.array_append(F.transform(F.map_keys(xbrl.tags(F.col("statement"))), snake_case), FIGURES["shares"])
-    headers = union_all(
-        [
-            in_documents.select("statement_name", names.alias("header")),
-            statement_files.select("statement_name", "header"),
-        ]
-    )
+    in_documents = tagged.withColumn("header", F.array_append(F.transform("tags", snake_case), FIGURES["shares"]))
+    headers = union_all(rows.select("statement_name", "header") for rows in (in_documents, statement_files))
     value_columns = F.array_except(F.array_compact("header"), F.lit(list(IDENTIFIER_COLUMNS)))
     lacks = F.transform(F.lit(list(FIGURES.values())), lambda name: ~F.array_contains("names", name))
     return (

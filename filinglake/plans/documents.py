@@ -7,7 +7,7 @@ from filinglake.functions import xbrl
 from filinglake.functions.numbers import number
 from filinglake.functions.text import filer_number, snake_case
 from filinglake.functions.times import parse_date
-from filinglake.operators.joins import lookup
+from filinglake.operators.joins import lookup, unbroadcast
 from filinglake.operators.rows import computed_once, first_match
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
@@ -27,17 +27,14 @@ def intact(documents: DataFrame) -> DataFrame:
 
 
 def tag_rows(parsed: DataFrame) -> DataFrame:
-    """One row per document, statement and tag, with the tag's facts as the variant ``tag_value``."""
-    return (
-        parsed.select("*", F.explode(xbrl.statements("document")).alias("statement_name", "statement"))
-        .select("*", F.explode(xbrl.tags(F.col("statement"))).alias("tag", "tag_value"))
-        .drop("document", "statement")
-    )
+    """One row per document, statement and tag, with the tag's list of ``facts``."""
+    statements = parsed.select("*", F.explode(xbrl.statement_facts("document")).alias("statement_name", "statement"))
+    return statements.select("*", F.explode("statement").alias("tag", "facts")).drop("document", "statement")
 
 
 def fact_rows(parsed: DataFrame) -> DataFrame:
     """One row per fact, with its value, period and segments."""
-    facts = tag_rows(parsed).select(*TAG_KEY, F.posexplode(xbrl.facts(F.col("tag_value"))).alias("fact_no", "fact"))
+    facts = tag_rows(parsed).select(*TAG_KEY, F.posexplode("facts").alias("fact_no", "fact"))
     return facts.filter("fact IS NOT NULL").select(
         *TAG_KEY,
         "fact_no",
@@ -54,8 +51,7 @@ def fact_rows(parsed: DataFrame) -> DataFrame:
 
 def tag_names(parsed: DataFrame) -> DataFrame:
     """Each distinct tag's column name, how many documents use the tag, and how many tags share the name."""
-    per_statement = F.transform(F.map_values(xbrl.statements("document")), lambda one: F.map_keys(xbrl.tags(one)))
-    used = parsed.select(F.explode(F.array_distinct(F.flatten(F.array_compact(per_statement)))).alias("tag"))
+    used = parsed.select(F.explode(F.array_distinct(_all_tags())).alias("tag"))
     tags = materialize(
         used.groupBy("tag").agg(snake_case("tag").alias("column_name"), F.count("*").alias("document_count"))
     )
@@ -70,7 +66,7 @@ def frequent_tags(parsed: DataFrame, min_share: float = 0.002) -> DataFrame:
     cutting at three quarters keeps every tag that must be reported and none below half the share.
     """
     most_tags = int(2 / min_share)
-    sketch = tag_rows(parsed).agg(
+    sketch = parsed.select(F.explode(_all_tags()).alias("tag")).agg(
         F.expr(f"approx_top_k(tag, {most_tags}, {8 * most_tags}) AS top"), F.count("*").alias("total_occurrences")
     )
     return (
@@ -81,8 +77,7 @@ def frequent_tags(parsed: DataFrame, min_share: float = 0.002) -> DataFrame:
 
 def consolidated(parsed: DataFrame) -> DataFrame:
     """The chosen fact of each tag, and the rule that chose it."""
-    tags = computed_once(tag_rows(parsed), facts=xbrl.facts(F.col("tag_value")))
-    chosen = computed_once(tags, chosen=xbrl.chosen_fact(F.col("facts"), F.col("period_end_date")))
+    chosen = computed_once(tag_rows(parsed), chosen=xbrl.chosen_fact(F.col("facts"), F.col("period_end_date")))
     rules = {"period_match": ~F.col("chosen.other_period"), "segmented": F.col("chosen.segmented")}
     return chosen.filter("chosen IS NOT NULL").select(
         *TAG_KEY,
@@ -111,7 +106,7 @@ def whole_company_values(parsed: DataFrame) -> DataFrame:
         )
         return F.when(is_whole & (day == F.col("period_end_date")) & amount.isNotNull(), candidate)
 
-    chosen = computed_once(tag_rows(dated), chosen=F.array_min(F.transform(xbrl.facts(F.col("tag_value")), ranked)))
+    chosen = computed_once(tag_rows(dated), chosen=F.array_min(F.transform("facts", ranked)))
     return chosen.filter("chosen IS NOT NULL").select(*TAG_KEY, "chosen.amount", "chosen.period_days", "chosen.fact_no")
 
 
@@ -125,7 +120,7 @@ def extracts(parsed: DataFrame) -> DataFrame:
     This is a small fraction of the document, so it is made before any join. It is null for a broken document.
     """
     amounts = F.transform_values(
-        xbrl.statements("document"), lambda _, statement: xbrl.chosen_amounts(statement, F.col("period_end_date"))
+        xbrl.statement_facts("document"), lambda _, statement: xbrl.chosen_amounts(statement, F.col("period_end_date"))
     )
     return parsed.select(
         "filing_url",
@@ -137,7 +132,7 @@ def extracts(parsed: DataFrame) -> DataFrame:
 
 def filing_statements(filings: DataFrame, extracts: DataFrame) -> DataFrame:
     """Three rows, one per statement with its ``amounts``, for each filing whose link has an intact document."""
-    linked = lookup(filings, extracts, ["filing_url"], "inner")
+    linked = lookup(filings, unbroadcast(extracts), ["filing_url"], "inner")
     # The outer form keeps the optimizer from evaluating the statements again, as a filter below the join.
     rows = linked.select("*", F.explode_outer("statements").alias("statement_name", "amounts"))
     return rows.filter("statement_name IS NOT NULL").drop("statements")
@@ -160,7 +155,7 @@ def restatements(filings: DataFrame, parsed: DataFrame) -> DataFrame:
     )
     facts = fact_rows(parsed).filter("is_whole_company").withColumn("end_date", F.coalesce("end_date", "instant_date"))
     return (
-        lookup(reporters, facts.dropna(subset=["amount", "end_date"]), ["filing_url"], "inner")
+        lookup(reporters, unbroadcast(facts.dropna(subset=["amount", "end_date"])), ["filing_url"], "inner")
         .groupBy("cik", "statement_name", "tag", "start_date", "end_date")
         .agg(
             F.expr("min(struct(earliest AS filing, fact_no, amount)) AS first_report"),
@@ -179,3 +174,8 @@ def restatements(filings: DataFrame, parsed: DataFrame) -> DataFrame:
             "last_report.amount AS last_amount",
         )
     )
+
+
+def _all_tags() -> Column:
+    """The tags of a document's three statements in one list."""
+    return F.flatten(F.array_compact(F.map_values(xbrl.statement_tags("document"))))

@@ -118,7 +118,7 @@ def sector_quantiles(stored: DataFrame, filings: DataFrame) -> DataFrame:
 
 def outliers(stored: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> DataFrame:
     """The current ratios of implausible scale, such as margins given in percent."""
-    values = by_name(current(stored), *FILING_KEY).dropna(subset="ratio_value")
+    values = by_name(materialize(current(stored)), *FILING_KEY).dropna(subset="ratio_value")
     return sigma_clip(values, "ratio_name", "ratio_value", sigmas, max_passes)
 
 

@@ -27,6 +27,13 @@ def settled(worklist: DataFrame) -> DataFrame:
     return worklist.filter("status IS NOT NULL")
 
 
+def outcomes(worklist: DataFrame, tried: DataFrame, otherwise: Column) -> DataFrame:
+    """Each filing's final status: that in ``tried``, else the one that settled it beforehand, else ``otherwise``."""
+    planned = worklist.withColumn("status", F.coalesce("status", otherwise))
+    joined = planned.selectExpr(*FILING_KEY, "status AS planned").join(tried, FILING_KEY, "left")
+    return joined.withColumn("status", F.coalesce("status", "planned")).drop("planned")
+
+
 def newest_first() -> list[Column | str]:
     return [F.desc_nulls_last("filed_date"), *FILING_KEY]
 
@@ -124,6 +131,11 @@ def ratio_calculations(metadata: DataFrame, stored_ratios: DataFrame) -> DataFra
     )
 
 
+def ratio_queue(metadata: DataFrame, stored_ratios: DataFrame) -> DataFrame:
+    """The filings that wait for their ratios, each with its ``queue_position``."""
+    return queue(pending(ratio_calculations(metadata, stored_ratios)), newest_first(), limit=0)
+
+
 def backlog(filings: DataFrame, listing: DataFrame, stored_ratios: DataFrame, layout: Layout) -> DataFrame:
     """For each job that works through the filings, how many are done, unworkable or waiting."""
     with_files = filings.join(artifacts.arrivals(listing, layout, ["pdf", "headline"]), FILING_KEY, "left")

@@ -11,7 +11,7 @@ THROTTLE = 200
 
 def download_pdf_job(spark: SparkSession, folder: str) -> DataFrame:
     """Each filing's outcome in the PDF download."""
-    return pdfs.download_pdfs(Lake.trial(spark, folder)).rows
+    return pdfs.download_pdfs(Lake.trial(spark, folder)).rows.drop("problem")
 
 
 def pdf_file_check(spark: SparkSession, folder: str) -> DataFrame:

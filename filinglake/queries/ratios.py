@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from filinglake.jobs import ratios as jobs
 from filinglake.jobs.daily import daily_run
 from filinglake.jobs.statements import readable_files
-from filinglake.plans import filings, metrics, ratios, statements, stored_ratios
+from filinglake.plans import filings, metrics, ratios, statements, stored_ratios, worklists
 from filinglake.queries.prices import RUN_DATE
 from filinglake.schemas import FILING_KEY, RATIOS
 from filinglake.sources.lake import Lake
@@ -29,6 +29,17 @@ def ratio_full_recompute(spark: SparkSession, folder: str) -> DataFrame:
     return rebuilt.select(*FILING_KEY, "prior_accession", "report_end_price", *RATIOS)
 
 
+def ratio_matched_recompute(spark: SparkSession, folder: str) -> DataFrame:
+    """The ratios of every filing, with companies' own tags filling in for missing standard ones."""
+    return jobs.recompute_ratios(Lake.trial(spark, folder), match_tags=True).rows.select(*FILING_KEY, *RATIOS)
+
+
+def ratio_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """All filings that wait for their ratios, numbered from the most recently filed."""
+    lake = Lake(spark, folder)
+    return worklists.ratio_queue(lake.read("filing_metadata"), lake.read("financial_ratios"))
+
+
 def ratio_null_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ratio rows whose nulls can now be filled."""
     return jobs.backfill_ratios(Lake.trial(spark, folder)).rows.select(*FILING_KEY, *RATIOS, "filled_count")

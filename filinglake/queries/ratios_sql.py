@@ -52,6 +52,12 @@ RECOMPUTED_RATIOS = statement(
     f"SELECT ticker, accession_number, prior_accession, report_end_price, {RATIO_NAMES} FROM computed"
 )
 
+RATIO_QUEUE = statement("""
+    SELECT ticker, accession_number, report_end_date, filed_date, form_type,
+        (row_number() OVER (ORDER BY filed_date DESC, ticker, accession_number))::INT AS queue_position
+    FROM filings ANTI JOIN ratio_rows USING (accession_number)
+    WHERE report_end_date IS NOT NULL AND filed_date IS NOT NULL""")
+
 BACKFILLED_RATIOS = statement(f"""
     SELECT ticker, accession_number, {each("coalesce(s.@, c.@) AS @")},
         {each("(s.@ IS NULL AND c.@ IS NOT NULL)::INT", between=" + ")} AS filled_count

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.jobs import statements as jobs
-from filinglake.plans import concepts, documents, statements
+from filinglake.plans import concepts, statements
 from filinglake.sources.lake import Lake
 
 
@@ -44,10 +44,10 @@ def statement_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def concept_tag_matching(spark: SparkSession, folder: str) -> DataFrame:
     """The figure, if any, that each statement tag stands for, with the evidence."""
-    lake = Lake(spark, folder)
-    return concepts.match_tags(documents.intact(lake.read("filing_documents", spread=True)), jobs.readable_files(lake))
+    return jobs.tag_matches(Lake(spark, folder))
 
 
 def statement_figures_matched(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve figures per filing, with matched tags filling in for missing standard ones."""
-    return concepts.matched_figures(jobs.readable_files(Lake(spark, folder)), concept_tag_matching(spark, folder))
+    lake = Lake(spark, folder)
+    return concepts.matched_figures(jobs.readable_files(lake), jobs.tag_matches(lake))

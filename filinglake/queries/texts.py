@@ -16,7 +16,7 @@ def headline_assessment_job(spark: SparkSession, folder: str, model: TextModel |
 
 def qualitative_analysis_job(spark: SparkSession, folder: str, model: TextModel | None = None) -> DataFrame:
     """Each stored PDF's outcome in the analysis job, with the text that was written."""
-    return jobs.analyse_filings(Lake.trial(spark, folder), model).rows
+    return jobs.analyse_filings(Lake.trial(spark, folder), model).rows.drop("problem")
 
 
 def failed_assessment_requeue(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,21 +6,34 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Settings that the jobs rely on. They can be changed in a running session.
-RUNTIME_SETTINGS = {
+# What the jobs rely on in any session.
+NEEDED_SETTINGS = {
     # Split a hot join partition even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A statement document that repeats a key is still a document; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
+# What suits the jobs in a session of their own.
+PREFERRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Broadcast a join side only once its size has been measured. Estimates from compressed files are far too low.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # Unlike the default encoding, this one has statistics, so time filters skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # No file is too late for the streams, so their state grows with the number of filings and belongs on disk.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# What can only be set before the session starts.
 START_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Unlike the default encoding, this one has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # These two cut the fixed cost of the many small plans in a daily run.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -30,12 +43,13 @@ START_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session for the jobs. Without a master, the one given to spark-submit is used."""
     builder = SparkSession.builder.appName("filinglake").config(map={**START_SETTINGS, **(settings or {})})
-    return tune((builder.master(master) if master else builder).getOrCreate())
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    return tune(spark, NEEDED_SETTINGS | PREFERRED_SETTINGS)
 
 
-def tune(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings that the session's owner has not set."""
-    for name, value in RUNTIME_SETTINGS.items():
+def tune(spark: SparkSession, settings: Mapping[str, str] = NEEDED_SETTINGS) -> SparkSession:
+    """Apply those settings that the session's owner has not set."""
+    for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
     return spark

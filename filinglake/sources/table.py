@@ -7,6 +7,7 @@ overwritten or deleted, so readers see the table before a write or after it. A t
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -86,11 +87,9 @@ class Table:
         return self._scan(paths) if paths else None
 
     def check(self) -> None:
-        """Refuse a table that came from elsewhere and lacks a declared column."""
-        if self._seed is not None:
-            stored = self.spark.read.parquet(literal(self._seed)).columns
-            if missing := [name for name in self.spec.columns if name not in stored]:
-                raise SchemaMismatch(f"table {self.name} at {self._seed} lacks {', '.join(missing)}")
+        """Refuse a table that came from elsewhere and lacks a declared column. Every write does this too."""
+        if self._missing_columns:
+            raise SchemaMismatch(f"table {self.name} at {self._seed} lacks {', '.join(self._missing_columns)}")
 
     def create(self) -> None:
         """Store a declared table, empty, if it does not exist."""
@@ -123,7 +122,13 @@ class Table:
             rows = rows.repartitionByRange(*self.spec.cluster_by).sortWithinPartitions(*self.spec.cluster_by)
         return self.replace(rows)
 
+    @cached_property
+    def _missing_columns(self) -> list[str]:
+        stored = self.spark.read.parquet(literal(self._seed)).columns if self._seed else self.spec.columns
+        return [name for name in self.spec.columns if name not in stored]
+
     def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
+        self.check()
         if label and (earlier := self.written(label)) is not None:
             return earlier
         if self.spec.columns:

@@ -25,7 +25,7 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def unbroadcast(spark):
+def shuffling(spark):
     """A session that plans joins as it would for very large tables."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -257,6 +257,8 @@ def test_assessments_come_from_the_callers_model_and_failures_are_tried_again(sp
     assert "2024-04-24 to 2024-05-01\né " in written["AA_1.txt"]
     assert "Inside" in written["AA_1.txt"] and "Outside" not in written["AA_1.txt"]
     assert NO_NEWS in written["CC_3.txt"]
+    problems = values(lake.read("headline_assessment_outcomes").dropna(), "ticker", "status", "problem")
+    assert problems == [("BB", "failed_model", "RuntimeError('refused')")]
 
     assert counts(texts.assess_headlines(lake)) == (5, 1, 3, 1)
     assert counts(texts.retry_assessments(lake)) == (1, 1, 0, 0)

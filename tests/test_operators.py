@@ -119,14 +119,14 @@ def test_lookup_lets_a_hot_key_be_split_where_a_plain_join_cannot(spark):
     assert "skew=true" not in final_plan(rows.join(counts, "key", "left"))
 
 
-def test_a_dimension_is_broadcast_if_it_fits_and_salted_if_not(spark, unbroadcast):
+def test_a_dimension_is_broadcast_if_it_fits_and_salted_if_not(spark, shuffling):
     def joined(session):
         rows = session.range(500).selectExpr("id", "if(id < 400, 0, nullif(id % 7, 6)) AS key")
         return joins.join_dimension(
             rows, session.range(4).selectExpr("id AS key", "-id AS value"), ["key"], "left", "id"
         )
 
-    small, large = joined(spark), joined(unbroadcast)
+    small, large = joined(spark), joined(shuffling)
     assert "BroadcastHashJoin" in final_plan(small)
     assert "_salt" in final_plan(large) and "Broadcast" not in final_plan(large)
     assert small.orderBy("id").collect() == large.orderBy("id").collect()

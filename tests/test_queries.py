@@ -82,6 +82,7 @@ SQL = {
     ratios.ratio_calculator_job: ratios_sql.NEW_RATIOS,
     ratios.daily_run_all_jobs: ratios_sql.DAILY_RUN_RATIOS,
     ratios.ratio_full_recompute: ratios_sql.RECOMPUTED_RATIOS,
+    ratios.ratio_worklist: ratios_sql.RATIO_QUEUE,
     ratios.ratio_null_backfill: ratios_sql.BACKFILLED_RATIOS,
     ratios.stored_ratio_audit: ratios_sql.RATIO_AUDIT,
     ratios.same_form_growth: ratios_sql.SAME_FORM_GROWTH,
@@ -128,11 +129,11 @@ def folders(data_dir, odd_folder, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, unbroadcast, folders):
+def results(request, spark, shuffling, folders):
     """The results of the selected cases. Small queries mostly wait, so several run at a time."""
 
     def run(query, lake: str):
-        return query(unbroadcast if lake == "odd" else spark, folders[lake]).toArrow()
+        return query(shuffling if lake == "odd" else spark, folders[lake]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(5)

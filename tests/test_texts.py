@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from filinglake.plans import texts as parsers
 from filinglake.plans.news import NO_NEWS
 from filinglake.plans.statements import FIGURES
-from filinglake.queries import marts, statements, texts
+from filinglake.queries import marts, ratios, statements, texts
+from filinglake.queries.ratios_sql import RECOMPUTED_RATIOS
+from filinglake.schemas import RATIOS
 from tests.build import article, day, filing, land, pdf, stored_object
-from tests.compare import values
+from tests.compare import records, run_sql, values
 
 
 def as_stored(rows, column: str):
@@ -123,3 +125,13 @@ def test_matched_tags_fill_only_the_missing_figures(spark, own_tags):
     rows = {int(row.accession_number): row for row in statements.statement_figures_matched(spark, own_tags).collect()}
     assert [no for no in sorted(rows) if rows[no].revenue != no] == [193]
     assert [no for no in sorted(rows) if rows[no].stand_ins] == list(range(150, 193))
+
+
+def test_matched_tags_add_ratios_and_change_none(spark, data_dir):
+    folder = str(data_dir / "sf0.01")
+    plain = {(row["ticker"], row["accession_number"]): row for row in records(run_sql(RECOMPUTED_RATIOS, folder))}
+    matched = ratios.ratio_matched_recompute(spark, folder).collect()
+    pairs = [(plain[row.ticker, row.accession_number][name], row[name]) for row in matched for name in RATIOS]
+    assert len(matched) == len(plain)
+    assert all(after == before for before, after in pairs if before is not None)
+    assert any(after is not None for before, after in pairs if before is None)
