@@ -30,7 +30,7 @@ def whole_number(text: Column | str) -> Column:
     """
     text = column(text)
     integer, fraction, exponent = (F.regexp_extract(text, _DECIMAL, group) for group in (1, 2, 3))
-    digits = F.length(F.rtrim(F.concat(integer, fraction), F.lit("0")))
+    digits = F.length(F.regexp_extract(F.concat(integer, fraction), "^.*[1-9]", 0))
     shift = F.when(exponent == "", 0).otherwise(exponent.try_cast("int"))
     return (
         F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))

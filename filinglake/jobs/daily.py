@@ -59,9 +59,9 @@ def daily_run(
 
 
 def _check_lake(lake: Lake) -> None:
-    """Fail before the first write if a location is wrong, a table has the wrong shape or no folder is shared."""
+    """Fail before the first write if an input is missing, a table has the wrong shape or no folder is shared."""
     shared_folder(lake.spark)
-    if not any([lake.locate(name) for name in INPUTS]):
-        raise FileNotFoundError(f"{lake.folders[0]} holds none of the inputs {', '.join(INPUTS)}")
+    for name in INPUTS:
+        lake.locate(name)
     for name in WAREHOUSE_TABLES:
         lake.table(name).check()

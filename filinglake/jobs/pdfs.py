@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.pdf import MIN_PDF_BYTES
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
-from filinglake.operators.joins import lookup, prefilter, unbroadcast
+from filinglake.operators.joins import prefilter, salted_lookup
 from filinglake.operators.rows import first_match, union_all
 from filinglake.plans import artifacts, worklists
 from filinglake.schemas import FILING_KEY
@@ -44,7 +44,7 @@ def _store(lake: Lake, pending: DataFrame) -> DataFrame:
     answers = prefilter(answers, pending.select("filing_url")).select(
         "filing_url", "pdf_status", F.when(F.length("pdf_body") > MIN_PDF_BYTES, F.col("pdf_body")).alias("payload")
     )
-    files = lookup(pending, unbroadcast(answers), ["filing_url"])
+    files = salted_lookup(pending, answers, ["filing_url"], "left", FILING_KEY)
     stored = lake.bucket.put(files.withColumns({"size": F.length("payload"), "digest": F.sha2("payload", 256)}))
     failures = {
         "failed_download": F.isnull("pdf_status"),

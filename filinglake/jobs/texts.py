@@ -11,7 +11,7 @@ from filinglake.functions import pdf
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
 from filinglake.operators.inference import TextModel, ask_model
 from filinglake.operators.joins import lookup, prefilter, unbroadcast
-from filinglake.operators.rows import count_by, first_match, union_all
+from filinglake.operators.rows import across_cores, count_by, first_match, union_all
 from filinglake.plans import analyses, assessments, filings, news, texts, worklists
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
@@ -66,7 +66,7 @@ def analyse_filings(lake: Lake, model: TextModel | None = None, run_id: str | No
     run = JobRun(lake, "qualitative_analysis", run_id)
     worklist = materialize(worklists.analyses(lake.bucket.listing("pdf", "analysis"), lake.layout))
     opened = _open_pdfs(lake, worklists.pending(worklist))
-    tried = _analyse(lake, worklists.pending(opened), model)
+    tried = _analyse(lake, across_cores(worklists.pending(opened), "object_path"), model)
     outcomes = run.record(union_all([tried, worklists.settled(worklist), worklists.settled(opened).drop("prose")]))
     return run.finish(outcomes, **tally(outcomes))
 

@@ -13,7 +13,7 @@ TextModel = Callable[[str], str]
 def ask_model(rows: DataFrame, model: TextModel, attempts: int = 3) -> DataFrame:
     """Replace the ``request`` column with the model's ``answer`` or an ``error``. A null request gets neither.
 
-    A model need not answer the same twice, so the result should be used only once, or else materialized.
+    Spread the rows evenly beforehand. A model need not answer the same twice, so use the result only once.
     """
     kept = [name for name in rows.columns if name != "request"]
     schema = rows.select(*kept, *(F.lit(None).cast("string").alias(name) for name in ("answer", "error"))).schema
@@ -25,10 +25,7 @@ def ask_model(rows: DataFrame, model: TextModel, attempts: int = 3) -> DataFrame
             errors = pa.array([error for _, error in outcomes], pa.string())
             yield batch.select(kept).append_column("answer", answers).append_column("error", errors)
 
-    # Calls cost far more than their bytes suggest, so a few small partitions would leave most cores idle.
-    spark = rows.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(tasks).mapInArrow(run, schema)
+    return rows.mapInArrow(run, schema)
 
 
 def _ask(model: TextModel, request: str | None, attempts: int) -> tuple[bytes | None, str | None]:

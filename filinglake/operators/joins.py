@@ -11,8 +11,9 @@ from filinglake.session import materialize
 BROADCAST_BYTES = "spark.filinglake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# A hot key is cut into this many parts before adaptive execution splits them further.
-SALTS = 32
+# Salting cuts the commonest keys, at most this many, into parts of no fewer rows than this.
+SALTED_KEYS = 64
+ROWS_PER_SALT = 500
 
 # 128 million bits, which keep a filter selective up to some tens of millions of keys.
 FILTER_WORDS = 2**21
@@ -30,6 +31,29 @@ def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "lef
     return joined.drop("_hash")
 
 
+def salted_lookup(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """A ``lookup`` that first counts the keys and spreads the commonest over all tasks, by columns that vary in them.
+
+    Adaptive execution goes by the bytes that enter a join, so it misses a hot key whose narrow rows each pick up a
+    whole document. Only the rows of salted keys are copied on the other side, which is never broadcast.
+    """
+    key_hash = F.xxhash64(*on)
+    counts = rows.groupBy(key_hash).count().filter(F.col("count") >= 2 * ROWS_PER_SALT)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = {
+        key: min(count // ROWS_PER_SALT, 4 * tasks) for key, count in counts.sort(F.desc("count")).take(SALTED_KEYS)
+    }
+    if not parts:
+        return lookup(rows, unbroadcast(other), on, how)
+    table = F.map_from_arrays(F.lit(list(parts)).cast("array<bigint>"), F.lit(list(parts.values())))
+    salts = F.coalesce(F.try_element_at(table, key_hash), F.lit(1))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(salted, unbroadcast(copies), [*on, "_salt"], how).drop("_salt")
+
+
 def missing_from(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
     """The rows whose key the other side lacks: the work that is still to be done."""
     return lookup(rows, other.select(*on).distinct(), on, "left_anti")
@@ -45,14 +69,12 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how
     """Join rows to a much smaller dimension, such as one row per ticker.
 
     The dimension is computed and measured. If it fits, it is broadcast and the rows are not shuffled at all.
-    Otherwise each key is salted by ``spread_by``, a column that varies among the rows of one key.
+    Otherwise hot keys are salted by ``spread_by``, a column that varies among the rows of one key.
     """
     dimension = materialize(dimension)
     if fits_broadcast(dimension):
         return rows.join(F.broadcast(dimension), list(on), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(SALTS)))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return salted.join(unbroadcast(copies), [*on, "_salt"], how).drop("_salt")
+    return salted_lookup(rows, dimension, on, how, [spread_by])
 
 
 def unbroadcast(side: DataFrame) -> DataFrame:

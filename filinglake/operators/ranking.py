@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filinglake.operators.joins import SALTS
 from filinglake.session import materialize
 
+# The number of parts into which ``top_k`` can cut a group first.
+SALTS = 32
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The row of each key that is least by the order columns, reduced on the map side."""

@@ -3,8 +3,9 @@
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -17,6 +18,16 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
+def across_cores(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread rows evenly, by a unique key, for work that costs far more than their bytes suggest."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+
+
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that whatever depends on it is never run."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, matched by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

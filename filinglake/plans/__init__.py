@@ -1 +1,5 @@
-"""The domain logic, as functions from DataFrames to DataFrames. Nothing here reads a path or changes a table."""
+"""The domain logic, as functions from DataFrames to DataFrames.
+
+Nothing here reads a path or changes a table. A function that uses an intermediate result more than once checkpoints
+it, and so starts that part of the work when it is called.
+"""

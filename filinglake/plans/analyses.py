@@ -7,7 +7,7 @@ from filinglake.functions import outline, pdf
 from filinglake.functions.paths import Layout
 from filinglake.functions.times import parse_date
 from filinglake.functions.tone import by_sign, mentions, tone, topic
-from filinglake.operators.rows import computed_once
+from filinglake.operators.rows import across_cores, computed_once
 from filinglake.plans import metrics, statements
 from filinglake.plans.artifacts import named_files
 from filinglake.plans.metrics import METRIC_LABELS
@@ -98,7 +98,7 @@ def with_analysis(rows: DataFrame) -> DataFrame:
 def analyses(objects: DataFrame, statement_files: DataFrame, layout: Layout) -> DataFrame:
     """An analysis for every complete filing PDF, with the metrics of the filing's statement files."""
     rows = filing_prose(objects, layout).join(key_metrics(statement_files), FILING_KEY, "left")
-    return with_analysis(rows).select(*FILING_KEY, "sentiment", "outlook", "analysis")
+    return with_analysis(across_cores(rows, *FILING_KEY)).select(*FILING_KEY, "sentiment", "outlook", "analysis")
 
 
 def _metric_lines() -> Column:

@@ -106,9 +106,10 @@ def pdf_checks(objects: DataFrame, layout: Layout) -> DataFrame:
     }
     checked = materialize(
         loosely_named(objects, layout, "pdf").select(
-            "object_path", "size_bytes", first_match(faults, "ok").alias("verdict"), F.sha2(
-                "payload", 256
-            ).alias("sha256")
+            "object_path",
+            "size_bytes",
+            first_match(faults, "ok").alias("verdict"),
+            F.sha2("payload", 256).alias("sha256"),
         )
     )
     repeated = checked.groupBy("sha256").count().filter("count > 1")

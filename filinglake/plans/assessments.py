@@ -7,7 +7,7 @@ from filinglake.functions import outline
 from filinglake.functions.numbers import finite
 from filinglake.functions.tone import by_sign, tone, topic
 from filinglake.operators.joins import lookup
-from filinglake.operators.rows import computed_once
+from filinglake.operators.rows import across_cores, computed_once
 from filinglake.operators.temporal import near_windows
 from filinglake.plans import news
 from filinglake.plans.news import LOOKBACK_DAYS, NO_NEWS, WINDOW_KEY
@@ -47,7 +47,7 @@ def digests(
     leaders = news.leading(news.windowed(filings), rated, per_impact, ["impact"], lookback_days)
     items = leaders.groupBy(*WINDOW_KEY).agg(F.sort_array(F.collect_list(item), asc=False).alias("items"))
     digested = lookup(counted.fillna(0, list(counts)), items, WINDOW_KEY)
-    return digested.withColumn("items", F.coalesce("items", F.array()))
+    return across_cores(digested, *FILING_KEY).withColumn("items", F.coalesce("items", F.array()))
 
 
 def request_text(lookback_days: int = LOOKBACK_DAYS) -> Column:

@@ -135,9 +135,8 @@ def merge_actions(corrections: DataFrame, prices: DataFrame) -> DataFrame:
     """The corrections that would change the price table, as inserts and updates."""
     # Values are compared only where a key has one stored row, so any row's will do.
     stored = prices.groupBy(*PRICE_KEY).agg(
-        F.count("*").alias("rows_replaced"), F.struct(
-            *(F.max(name).alias(name) for name in VALUE_COLUMNS)
-        ).alias("stored")
+        F.count("*").alias("rows_replaced"),
+        F.struct(*(F.max(name).alias(name) for name in VALUE_COLUMNS)).alias("stored"),
     )
     compared = corrections.join(stored, PRICE_KEY, "left").fillna(0, "rows_replaced")
     return compared.filter((F.col("rows_replaced") != 1) | (F.col("stored") != F.struct(*VALUE_COLUMNS))).selectExpr(

@@ -33,9 +33,10 @@ CONCEPTS = {
     "capex": (["cash_flow"], "paymentstoacquire(property|productive|machinery)|capitalexpenditure"),
 }
 
-# The stand-in rate that a tag must reach: as observed if its name fits, else with 99% confidence.
-MIN_RATE_WITH_NAME = 0.5
-MIN_RATE_WITHOUT_NAME = 0.8
+# How far a tag's stand-in rate must lie on the way from that of an unrelated tag to 1: as observed if its name fits,
+# else with 99% confidence.
+EXCESS_WITH_NAME = 0.5
+EXCESS_WITHOUT_NAME = 0.8
 
 _Z_SCORE = 2.576
 
@@ -132,10 +133,11 @@ def _judged(candidate: Column) -> Column:
     spread = _Z_SCORE**2 / total
     wilson_bound = (rate + spread / 2 - F.sqrt(spread * (rate * (1 - rate) + spread / 4))) / (1 + spread)
     is_open = candidate["is_at_home"] & ~F.col("column_name").isin(*FIGURES.values())
+    base = candidate["base_rate"]
     grounds = {
         "standard": candidate["is_standard"],
-        "name_and_usage": is_open & candidate["name_fits"] & (rate >= MIN_RATE_WITH_NAME),
-        "usage": is_open & (wilson_bound >= F.greatest(F.lit(MIN_RATE_WITHOUT_NAME), 2 * candidate["base_rate"])),
+        "name_and_usage": is_open & candidate["name_fits"] & (rate - base >= EXCESS_WITH_NAME * (1 - base)),
+        "usage": is_open & (wilson_bound - base >= EXCESS_WITHOUT_NAME * (1 - base)),
     }
     matched_by = first_match(grounds)
     evidence = F.struct(

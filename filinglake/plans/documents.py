@@ -7,7 +7,7 @@ from filinglake.functions import xbrl
 from filinglake.functions.numbers import number
 from filinglake.functions.text import filer_number, snake_case
 from filinglake.functions.times import parse_date
-from filinglake.operators.joins import lookup, unbroadcast
+from filinglake.operators.joins import lookup, salted_lookup
 from filinglake.operators.rows import computed_once, first_match
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
@@ -132,7 +132,7 @@ def extracts(parsed: DataFrame) -> DataFrame:
 
 def filing_statements(filings: DataFrame, extracts: DataFrame) -> DataFrame:
     """Three rows, one per statement with its ``amounts``, for each filing whose link has an intact document."""
-    linked = lookup(filings, unbroadcast(extracts), ["filing_url"], "inner")
+    linked = salted_lookup(filings, extracts, ["filing_url"], "inner", FILING_KEY)
     # The outer form keeps the optimizer from evaluating the statements again, as a filter below the join.
     rows = linked.select("*", F.explode_outer("statements").alias("statement_name", "amounts"))
     return rows.filter("statement_name IS NOT NULL").drop("statements")
@@ -147,7 +147,7 @@ def restatements(filings: DataFrame, parsed: DataFrame) -> DataFrame:
     """The figures whose first and last reported values for the same company and period differ."""
     order = F.struct("filed_date", "accession_number", "ticker")
     # Of the filings that share a document, only the first and the last can matter.
-    reporters = (
+    reporters = materialize(
         filings.withColumn("cik", filer_number("cik"))
         .dropna(subset=["cik", "filed_date"])
         .groupBy("filing_url", "cik")
@@ -155,7 +155,7 @@ def restatements(filings: DataFrame, parsed: DataFrame) -> DataFrame:
     )
     facts = fact_rows(parsed).filter("is_whole_company").withColumn("end_date", F.coalesce("end_date", "instant_date"))
     return (
-        lookup(reporters, unbroadcast(facts.dropna(subset=["amount", "end_date"])), ["filing_url"], "inner")
+        salted_lookup(reporters, facts.dropna(subset=["amount", "end_date"]), ["filing_url"], "inner", ["cik"])
         .groupBy("cik", "statement_name", "tag", "start_date", "end_date")
         .agg(
             F.expr("min(struct(earliest AS filing, fact_no, amount)) AS first_report"),

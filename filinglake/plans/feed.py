@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.text import accession, listed, loose_ticker, non_empty
 from filinglake.functions.times import parse_date, parse_time
-from filinglake.operators.joins import join_dimension, missing_from
+from filinglake.operators.joins import join_dimension
 from filinglake.operators.ranking import first_per_key, top_k
 from filinglake.operators.rows import all_matches, computed_once
 from filinglake.plans.filings import accessions, is_report
 from filinglake.schemas import AMENDED_FORMS, INPUTS, REPORT_FORMS, URI_COLUMNS
+from filinglake.session import materialize
 
 LOOKBACK_HOURS = 24
 PAGE_SIZE = 200
@@ -87,18 +88,18 @@ def watched(
     return join_dimension(records, tickers, ["ticker"], "left_semi", spread_by="feed_id")
 
 
-def first_new(records: DataFrame, metadata: DataFrame) -> DataFrame:
-    """The first complete record of each accession that the filing table lacks."""
+def first_new(records: DataFrame, metadata: DataFrame, *before_arrival: str) -> DataFrame:
+    """The first complete record of each accession that the filing table lacks, by any given columns, then arrival."""
     complete = records.filter(is_complete()).drop("raw", "reasons")
-    first = first_per_key(complete, ["accession_number"], ["fetched_at", "feed_id"])
+    first = first_per_key(complete, ["accession_number"], [*before_arrival, "fetched_at", "feed_id"])
     return first.join(accessions(metadata).distinct(), "accession_number", "left_anti")
 
 
 def missed(records: DataFrame, metadata: DataFrame, lookback_hours: int = LOOKBACK_HOURS) -> DataFrame:
     """The first complete record of each unstored report that no poll saw in time, with its ``delay_seconds``."""
-    complete = records.filter(is_report() & is_complete())
-    late = first_new(complete.filter(~is_timely(lookback_hours)), metadata)
-    never_timely = missing_from(late, complete.filter(is_timely(lookback_hours)), ["accession_number"])
+    # Timely records sort first, so an untimely one wins only where there is no other kind.
+    reports = records.filter(is_report()).withColumn("is_untimely", ~is_timely(lookback_hours))
+    never_timely = first_new(reports, metadata, "is_untimely").filter("is_untimely").drop("is_untimely")
     return never_timely.withColumn("delay_seconds", F.unix_seconds("fetched_at") - F.unix_seconds("filed_time"))
 
 
@@ -141,9 +142,8 @@ def poll_summary(records: DataFrame, metadata: DataFrame, cache: DataFrame) -> D
         F.count_if(~in_scope).alias("out_of_scope"),
         F.count_if(in_scope & ~is_complete()).alias("rejected"),
     )
-    new = first_new(
-        records.filter(in_scope).select("accession_number", "fetched_at", "feed_id", "ticker", "reasons"), metadata
-    )
+    candidates = records.filter(in_scope).select("accession_number", "fetched_at", "feed_id", "ticker", "reasons")
+    new = materialize(first_new(candidates, metadata).select("ticker", "fetched_at"))
     inserted = new.groupBy("fetched_at").agg(F.count("*").alias("inserted"))
     first_seen = new.groupBy("ticker").agg(F.min("fetched_at").alias("fetched_at")).join(cache, "ticker", "left_anti")
     new_tickers = first_seen.groupBy("fetched_at").agg(F.count("*").alias("new_tickers"))

@@ -40,13 +40,7 @@ def snapshot(reports: DataFrame, stored: DataFrame, price_data: DataFrame, analy
         latest("ratios", having="ratios").alias("rated"),
         latest("object_path", having="object_path").alias("analysed"),
     )
-    closes = (
-        prices.daily_closes(price_data)
-        .dropna(subset="adj_close")
-        .groupBy("ticker")
-        .agg(F.max("price_date").alias("price_date"), F.max_by("adj_close", "price_date").alias("adj_close"))
-    )
-    return companies.join(closes, "ticker", "left").selectExpr(
+    return companies.join(prices.last_closes(price_data), "ticker", "left").selectExpr(
         "ticker",
         "report_count",
         *(f"report.{name}" for name in ("accession_number", "report_end_date", "company_name", "sector")),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from filinglake.functions.numbers import finite
 from filinglake.functions.ratios import ratio
 from filinglake.functions.times import day_start, utc_day
+from filinglake.operators.joins import prefilter
+from filinglake.operators.ranking import last_per_key
 from filinglake.operators.rows import union_all
 from filinglake.operators.temporal import as_of, gaps, near_windows
 from filinglake.schemas import FILING_KEY
@@ -37,6 +39,22 @@ def daily_closes(prices: DataFrame) -> DataFrame:
     return days.agg(latest["adj_close"].alias("adj_close"))
 
 
+def last_closes(prices: DataFrame) -> DataFrame:
+    """Each ticker's latest day that has a close, and that close.
+
+    It is nearly always in the ticker's very last row, which the map side finds. Only the tickers whose last row has no
+    close need their daily closes worked out, so the price table as a whole is never shuffled.
+    """
+    last_rows = last_per_key(
+        prices.filter(has_key()).select("ticker", "price_time", finite("adj_close").alias("adj_close")),
+        ["ticker"],
+        ["price_time", "adj_close"],
+    )
+    last_days = materialize(last_rows.select("ticker", utc_day("price_time").alias("price_date"), "adj_close"))
+    earlier_days = daily_closes(prefilter(prices, last_days.filter("adj_close IS NULL").select("ticker")))
+    return last_per_key(last_days.union(earlier_days).dropna(), ["ticker"], ["price_date"])
+
+
 def daily_bars(prices: DataFrame) -> DataFrame:
     """One bar per ticker and day. Rows of the same instant first fold into one quote, so repeats change nothing."""
     quotes = prices.filter(has_key()).groupBy("ticker", "price_time").agg(

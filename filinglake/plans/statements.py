@@ -11,6 +11,7 @@ from filinglake.functions.times import parse_date
 from filinglake.operators.rows import computed_once, first_match
 from filinglake.plans.artifacts import named_files
 from filinglake.schemas import FILING_KEY, STATEMENTS
+from filinglake.session import materialize
 
 # Columns that identify a statement. All others hold values.
 IDENTIFIER_COLUMNS = (
@@ -137,7 +138,9 @@ def figures(files: DataFrame, *further: Column) -> DataFrame:
 
 def column_profile(files: DataFrame) -> DataFrame:
     """Per statement and column, how many files and tickers use it and how often it holds a number."""
-    profile = values(files).groupBy("statement_name", "column_name").agg(
+    # Every file also gets a nameless column, whose row in the profile counts all files of the statement.
+    columns = values(files.withColumn("header", F.expr("array_append(header, string(NULL))")))
+    profile = columns.groupBy("statement_name", "column_name").agg(
         F.count("*").alias("file_count"),
         F.count("amount").alias("valid_count"),
         F.expr("count_if(amount IS NULL) AS null_count"),
@@ -145,10 +148,12 @@ def column_profile(files: DataFrame) -> DataFrame:
         F.min("amount").alias("min_amount"),
         F.max("amount").alias("max_amount"),
     )
-    # At most three rows: one per statement.
-    totals = F.broadcast(files.groupBy("statement_name").count())
-    return profile.join(totals, "statement_name").selectExpr(
-        *profile.columns[:-2], "valid_count / count AS coverage", "min_amount", "max_amount"
+    profile = materialize(profile)
+    three_totals = profile.filter("column_name IS NULL").selectExpr("statement_name", "file_count AS total")
+    return (
+        profile.dropna(subset="column_name")
+        .join(F.broadcast(three_totals), "statement_name")
+        .selectExpr(*profile.columns[:-2], "valid_count / total AS coverage", "min_amount", "max_amount")
     )
 
 

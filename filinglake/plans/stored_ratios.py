@@ -130,9 +130,10 @@ def point_in_time(prices: DataFrame, stored: DataFrame, names=("eps", "roe", "de
         F.struct("report_end_date", "created_at", "accession_number", *names).alias("known"),
     )
     return carry_forward(daily_closes(prices), known).select(
-        "ticker", "price_date", "adj_close", *(
-            f"known.{name}" for name in ("accession_number", "report_end_date", *names)
-        )
+        "ticker",
+        "price_date",
+        "adj_close",
+        *(f"known.{name}" for name in ("accession_number", "report_end_date", *names)),
     )
 
 

@@ -82,6 +82,10 @@ INPUTS = {
     ),
 }
 
+# A lake may lack these. Any other input must be there, if only as an empty folder: taking a mislaid one for empty
+# would, for one, give every filing a lasting no-news assessment.
+OPTIONAL_INPUTS = ("ticker_sic_map", "ticker_reference", "sic_ranges")
+
 # Written by the jobs. A table that is only appended to or replaced needs no entry.
 TABLES = {
     "filing_metadata": TableSpec(

@@ -6,6 +6,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filinglake.operators.rows import across_cores
+
 # Spark does not cut a file into pieces smaller than this.
 _LEAST_SPLIT_BYTES = 4 * 1024 * 1024
 
@@ -75,4 +77,4 @@ def spread_out(scan: DataFrame) -> DataFrame:
     is_small = 0 < len(paths) < cores and sum(
         files.size(unquote(path)) for path in paths
     ) < cores * _LEAST_SPLIT_BYTES / 2
-    return scan.repartition(cores, scan.columns[0]) if is_small else scan
+    return across_cores(scan, scan.columns[0]) if is_small else scan

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.functions.paths import Layout
-from filinglake.operators.rows import union_all
-from filinglake.schemas import INPUTS, TABLES, TableSpec
+from filinglake.operators.rows import no_rows, union_all
+from filinglake.schemas import INPUTS, OPTIONAL_INPUTS, TABLES, TableSpec
 from filinglake.session import scratch_folder, tune
 from filinglake.sources import landed, sic
 from filinglake.sources.bucket import Bucket
@@ -50,6 +50,8 @@ class Lake:
         self._tables: dict[str, Table] = {}
         if unknown := self._locations.keys() - {*INPUTS, *TABLES, "bucket"}:
             raise ValueError(f"no such input or table: {', '.join(sorted(unknown))}")
+        if not self.files.exists(self.folders[0]):
+            raise FileNotFoundError(f"there is no lake at {self.folders[0]}")
 
     @classmethod
     def trial(cls, spark: SparkSession, folder: str, **options) -> "Lake":
@@ -71,31 +73,30 @@ class Lake:
         return self._tables[name]
 
     def locate(self, name: str) -> str | None:
-        """The file or folder that holds an input or a table's starting state."""
+        """The file or folder that holds an input or a table's starting state. None if it may be, and is, absent."""
         if name in self._locations:
             if not self.files.exists(self._locations[name]):
                 raise FileNotFoundError(f"{name} is not at {self._locations[name]}")
             return self._locations[name]
         paths = (f"{self.folders[0]}/{name}.{ending}" for ending in (FORMATS if name in INPUTS else FORMATS[:1]))
-        return next(filter(self.files.exists, paths), None)
+        path = next(filter(self.files.exists, paths), None)
+        if path is None and name in INPUTS and name not in OPTIONAL_INPUTS:
+            raise FileNotFoundError(f"{self.folders[0]} has no {name}")
+        return path
 
     def read(self, name: str, spread: bool = False) -> DataFrame:
-        """An input, which is empty if nothing has landed, or a table. Ask to ``spread`` it for costly parsing."""
+        """An input or a table. Ask to ``spread`` it for costly parsing."""
         if spread:
             return spread_out(self.read(name))
         if name not in INPUTS:
             return self.table(name).read()
         if path := self.locate(name):
             return landed.read_input(self.spark, name, literal(path), _format(path))
-        return sic.default_rules(self.spark) if name == "sic_ranges" else self.spark.createDataFrame(
-            [], INPUTS[name].ddl
-        )
+        return sic.default_rules(self.spark) if name == "sic_ranges" else no_rows(self.spark, INPUTS[name].ddl)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A landed input as a stream of arriving files."""
         path = self.locate(name)
-        if path is None:
-            raise FileNotFoundError(f"{self.folders[0]} has no {name} to watch")
         return landed.stream_input(self._stream_reader(files_per_batch), name, _watched(path), _format(path))
 
     def stream_bucket(self, files_per_batch: int | None = None) -> DataFrame:

@@ -83,7 +83,7 @@ def bar_csv_files(spark: SparkSession, path: str) -> DataFrame:
     lines = lines.select(
         "_metadata.file_path",
         "_metadata.file_modification_time",
-        csv.cells(F.ltrim("value", F.lit("\N{BYTE ORDER MARK}"))).alias("cells"),
+        csv.cells(F.btrim("value", F.lit("\N{BYTE ORDER MARK}"))).alias("cells"),
     )
     names = F.transform("cells", lambda cell: F.lower(F.trim(cell)))
     is_header = F.arrays_overlap(names, F.lit(["bar_time", VENDOR_BAR_HEADERS["bar_time"]]))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.operators.joins import lookup, missing_from
-from filinglake.operators.rows import union_all
+from filinglake.operators.rows import no_rows, union_all
 from filinglake.schemas import TableSpec
 from filinglake.sources.files import Files, literal
 
@@ -170,6 +170,8 @@ class Table:
             if not paths:
                 raise FileNotFoundError(f"table {self.name} has not been written yet")
             self._schema = self.spark.read.parquet(literal(paths[-1])).schema
+        if not paths:
+            return no_rows(self.spark, self._schema)
         return self.spark.read.schema(self._schema).parquet(*map(literal, paths))
 
 

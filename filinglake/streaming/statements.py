@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filinglake.jobs.run import JobRun
-from filinglake.operators.joins import flag_present
+from filinglake.operators.joins import flag_present, prefilter
 from filinglake.operators.rows import first_match
 from filinglake.plans import artifacts, documents, filings, ratios, statements
 from filinglake.schemas import FILING_KEY
@@ -23,6 +23,7 @@ def extract_documents(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     def store(extracts: DataFrame, run: JobRun) -> None:
         extracts = materialize(extracts)
         reports = filings.reports(lake.read("filing_metadata")).select(*FILING_KEY, "filing_url")
+        reports = materialize(prefilter(reports, extracts.select("filing_url")))
         values = documents.statement_values(documents.filing_statements(reports, extracts))
         lake.table("streamed_statement_values").append(values, run.label)
         reason = first_match({"broken": F.isnull("statements"), "unmatched": ~F.col("is_matched")})

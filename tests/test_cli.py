@@ -23,6 +23,7 @@ def test_a_job_prints_its_summary_and_exits_non_zero_on_failures(spark, tmp_path
 def test_a_wrong_setting_exits_with_two_and_writes_nothing(spark, tmp_path, capsys):
     assert cli.main(["daily", str(tmp_path), "--run-id", "../up"], spark) == 2
     assert cli.main(["daily", str(tmp_path), "--at", "prices", "anywhere"], spark) == 2
+    assert cli.main(["query", "prior_filing", str(tmp_path / "mistyped")], spark) == 2
     assert "no such input or table: prices" in capsys.readouterr().err
     assert not files_in(tmp_path)
 

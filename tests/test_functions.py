@@ -1,4 +1,4 @@
-"""Column expressions, against hand-written answers."""
+"""Column expressions, against hand-written answers. The inputs are made up, and some are corrupted on purpose."""
 
 import math
 

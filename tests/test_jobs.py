@@ -1,4 +1,7 @@
-"""What the jobs write and report, and that running them again, also after a stop, repeats and loses nothing."""
+"""What the jobs write and report, and that running them again, also after a stop, repeats and loses nothing.
+
+The filings, news and error messages are made up for the tests, and the broken files are corrupted on purpose.
+"""
 
 import csv
 import io
@@ -263,6 +266,8 @@ def test_assessments_come_from_the_callers_model_and_failures_are_tried_again(sp
     assert counts(texts.assess_headlines(lake)) == (5, 1, 3, 1)
     assert counts(texts.retry_assessments(lake)) == (1, 1, 0, 0)
     assert NO_NEWS in (tmp_path / "bucket/headline-analysis/EE_5.txt").read_text()
+    assert [path.read_text() for path in tmp_path.rglob(".replaced-*")] == ["Error: quota"]
+    assert lake.bucket.listing().count() == 4
 
 
 def test_analyses_see_the_whole_prose_and_a_model_failure_marks_one_file(spark, tmp_path):
@@ -354,6 +359,7 @@ def test_the_daily_run_goes_from_landed_data_to_ratios_whether_or_not_it_stops(
         filing_feed=[announcement(1, "AA", "1", period_of_report="2023-12-31"), announcement(2, "AA", "2")],
         filing_documents=[document("1", revenue=800, period="2023-12-31"), document("2", revenue=1000)],
         price_bars=[bar(1, "AA", "2024-03-12", "8"), bar(2, "AA", "2024-04-04", "10")],
+        news_articles=[article(1, "AA", "2024-04-20", "Acme wins orders")],
     )
     lake = Lake(spark, tmp_path, pack=pack)
     finish, pending_stops = JobRun.finish, list(stops)
@@ -381,10 +387,12 @@ def test_the_daily_run_goes_from_landed_data_to_ratios_whether_or_not_it_stops(
 
 
 def test_the_daily_run_checks_everything_before_its_first_write(spark, tmp_path):
-    with pytest.raises(FileNotFoundError):
+    land(tmp_path, filing_feed=[announcement(1, "AA", "1")], filing_documents=[], price_bars=[])
+    with pytest.raises(FileNotFoundError, match="news_articles"):
         daily_run(Lake(spark, tmp_path))
+    assert not (tmp_path / "tables").exists()
     without_roe = build.table("financial_ratios", []).drop_columns("roe")
-    lake = Lake(spark, land(tmp_path, filing_feed=[announcement(1, "AA", "1")], financial_ratios=without_roe))
+    lake = Lake(spark, land(tmp_path, news_articles=[], financial_ratios=without_roe))
     before = files_in(tmp_path)
     with pytest.raises(ValueError, match="limit"):
         daily_run(lake, limit=-1)

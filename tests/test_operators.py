@@ -1,4 +1,4 @@
-"""The generic operators, against brute force in plain Python."""
+"""The generic operators, against brute force in plain Python. The inputs, broken JSON included, are made up."""
 
 import json
 import statistics
@@ -15,6 +15,7 @@ from filinglake.operators.flatten import flatten_json
 from filinglake.operators.inference import ask_model
 from filinglake.session import tune
 from tests.build import day
+from tests.compare import assert_same_rows
 
 START = day("1969-12-01")
 
@@ -121,7 +122,7 @@ def test_lookup_lets_a_hot_key_be_split_where_a_plain_join_cannot(spark):
 
 def test_a_dimension_is_broadcast_if_it_fits_and_salted_if_not(spark, shuffling):
     def joined(session):
-        rows = session.range(500).selectExpr("id", "if(id < 400, 0, nullif(id % 7, 6)) AS key")
+        rows = session.range(5000).selectExpr("id", "if(id < 4000, 0, nullif(id % 7, 6)) AS key")
         return joins.join_dimension(
             rows, session.range(4).selectExpr("id AS key", "-id AS value"), ["key"], "left", "id"
         )
@@ -132,6 +133,16 @@ def test_a_dimension_is_broadcast_if_it_fits_and_salted_if_not(spark, shuffling)
     assert small.orderBy("id").collect() == large.orderBy("id").collect()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_spreads_a_hot_key_and_changes_no_result(spread, how):
+    rows = spread.range(12_000).selectExpr("id", "CASE WHEN id < 8000 THEN -1 WHEN id < 10000 THEN id END AS key")
+    other = spread.range(-1, 9000).selectExpr("id AS key", "-id AS value")
+    joined = joins.salted_lookup(rows, other, ["key"], how, ["id"])
+    assert_same_rows(joined, rows.join(other, "key", how))
+    per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < 0.6 * sum(per_task)
+
+
 def test_prefilter_keeps_every_wanted_row_and_few_others(spark):
     kept = joins.prefilter(spark.range(1_000_000), spark.range(0, 1_000_000, 5))
     wanted, others = kept.select(F.count_if(F.col("id") % 5 == 0), F.count_if(F.col("id") % 5 != 0)).first()

@@ -1,4 +1,4 @@
-"""Tables, the bucket and the readers of landed files."""
+"""Tables, the bucket and the readers of landed files. All contents are made up, some corrupted on purpose."""
 
 import json
 from types import SimpleNamespace

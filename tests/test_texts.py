@@ -1,4 +1,7 @@
-"""The freely worded results: what they must say, and that the library's own parsers read them back."""
+"""The freely worded results: what they must say, and that the library's own parsers read them back.
+
+The headlines and filing prose are made up for the tests.
+"""
 
 import json
 
@@ -109,7 +112,7 @@ def own_tags(tmp_path_factory):
         stored_object(f"income-statement/AA_{no}.csv", f"{header},netincomeloss\n{no},-1,5")
         for no, header in enumerate(headers)
     ]
-    return land(tmp_path_factory.mktemp("tags"), bucket_objects=objects)
+    return land(tmp_path_factory.mktemp("tags"), bucket_objects=objects, filing_documents=[])
 
 
 def test_tags_match_by_standing_in_and_never_by_name_alone(spark, own_tags):
