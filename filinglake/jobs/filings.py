@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.text import accession, setting_list
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative
-from filinglake.operators.joins import lookup
+from filinglake.operators.joins import lookup, prefilter, unbroadcast
 from filinglake.plans import feed, filings, tickers
 from filinglake.schemas import FILING_KEY, REPORT_FORMS
 from filinglake.session import materialize
@@ -32,7 +32,7 @@ def fetch_filings(
     records = materialize(feed.watched(feed.parse(lake.read("filing_feed")), forms, watched, lookback_hours))
     set_aside = lake.table("feed_quarantine").append_new(feed.rejected(records), run.label)
     save_profiles(lake, records, run.label)
-    added = append_filings(lake, feed.first_new(records, lake.read("filing_metadata")), run.label)
+    added = append_filings(lake, unstored(lake, records), run.label)
     handover = run.export(added.select(*FILING_KEY, "filing_url"))
     return run.finish(added, processed=added.count(), set_aside=set_aside.count(), handover=handover)
 
@@ -84,6 +84,12 @@ def reclassify_sectors(lake: Lake) -> JobResult:
     return run.finish(changes, rows_written=changed_rows.count())
 
 
+def unstored(lake: Lake, records: DataFrame) -> DataFrame:
+    """Of materialized feed records, the first complete one of each accession that the filing table lacks."""
+    stored = prefilter(filings.accessions(lake.read("filing_metadata")), records.select("accession_number"))
+    return feed.first_new(records, stored)
+
+
 def save_profiles(lake: Lake, records: DataFrame, label: str) -> None:
     """Make sure that the ticker cache has the best known profile for each ticker of these records."""
     lake.table("ticker_cache").upsert(_new_profiles(lake, records), label)
@@ -99,11 +105,10 @@ def update_filings(lake: Lake, updates: DataFrame, label: str) -> DataFrame:
     """Overwrite columns, with nulls too, in every stored row of the filings that ``updates`` names once each."""
     table = lake.table("filing_metadata")
     columns = [name for name in updates.columns if name not in FILING_KEY]
-    stored = table.read().withColumn("plain_accession", accession("accession_number"))
-    packed = updates.select(
-        "ticker", F.col("accession_number").alias("plain_accession"), F.struct(*columns).alias("new")
-    )
-    matched = lookup(stored, packed, ["ticker", "plain_accession"], "inner")
+    key = ["ticker", "plain_accession"]
+    packed = updates.select(*FILING_KEY, F.struct(*columns)).toDF(*key, "new")
+    stored = prefilter(table.read().withColumn("plain_accession", accession("accession_number")), packed.select(*key))
+    matched = lookup(stored, unbroadcast(packed), key, "inner")
     return table.upsert(matched.withColumns({name: F.col(f"new.{name}") for name in columns}), label)
 
 

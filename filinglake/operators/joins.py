@@ -82,6 +82,11 @@ def unbroadcast(side: DataFrame) -> DataFrame:
     return side.hint("merge")
 
 
+def broadcast_if_fits(rows: DataFrame) -> DataFrame:
+    """Mark materialized rows for broadcast if they are small enough, so that the other side is not shuffled."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are small enough to broadcast, measured generously as JSON text."""
     size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]

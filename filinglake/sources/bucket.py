@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions.paths import Layout
-from filinglake.operators.joins import fits_broadcast
+from filinglake.operators.joins import broadcast_if_fits
 from filinglake.operators.rows import union_all
 from filinglake.session import materialize
 from filinglake.sources.files import Files, spread_out
@@ -63,7 +63,6 @@ class Bucket:
             if present := [(root, folder) for folder in folders if self._files.exists(f"{root}/{folder}")]:
                 # The listing is fixed now, so that a retried task cannot see files which the job has written since.
                 files = materialize(list_files(self._packed.spark, present))
-                paths = files.select("object_path")
-                paths = F.broadcast(paths) if fits_broadcast(paths) else paths
+                paths = broadcast_if_fits(files.select("object_path"))
                 parts = [*(part.join(paths, "object_path", "left_anti") for part in parts), files]
         return parts[0], parts[1:]

@@ -13,9 +13,10 @@ from urllib.parse import quote, unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filinglake.operators.joins import lookup, missing_from
+from filinglake.operators.joins import broadcast_if_fits, lookup, missing_from
 from filinglake.operators.rows import no_rows, union_all
 from filinglake.schemas import TableSpec
+from filinglake.session import materialize
 from filinglake.sources.files import Files, literal
 
 # Upserts are applied while reading. Once this many have piled up, the table is rewritten.
@@ -53,6 +54,7 @@ class Table:
         self._seed = seed
         self._files = Files(spark)
         self._schema = spec.ddl or None
+        self._known_upserts: dict[tuple, DataFrame] = {}
 
     def versions(self) -> list[Version]:
         """All completed writes, oldest first."""
@@ -75,8 +77,7 @@ class Table:
         layers, upserts = self._layers(before)
         if not upserts:
             return self._scan(layers[0])
-        changed = union_all(self._scan([path]).select(self._key(), F.lit(no).alias("_upsert")) for no, path in upserts)
-        newest = changed.groupBy("_key").agg(F.max("_upsert").alias("_upsert"))
+        newest = self._upserted_keys(tuple(upserts))
         older = union_all(self._scan(paths).withColumn("_layer", F.lit(no)) for no, paths in enumerate(layers[:-1]))
         kept = lookup(older.select("*", self._key()), newest, ["_key"]).filter("_upsert IS NULL OR _upsert <= _layer")
         return kept.drop("_key", "_layer", "_upsert").unionByName(self._scan(layers[-1]))
@@ -162,6 +163,14 @@ class Table:
             layers[-1].append(version.path)
         return layers, upserts
 
+    def _upserted_keys(self, upserts: tuple[tuple[int, str], ...]) -> DataFrame:
+        """Each upserted key and the last layer that has it. Worked out once for all reads until the next upsert."""
+        if upserts not in self._known_upserts:
+            changed = union_all(self._scan([path]).withColumn("_upsert", F.lit(no)) for no, path in upserts)
+            newest = changed.groupBy(self._key()).agg(F.max("_upsert").alias("_upsert"))
+            self._known_upserts = {upserts: broadcast_if_fits(materialize(newest))}
+        return self._known_upserts[upserts]
+
     def _key(self) -> Column:
         return F.struct(*(F.expr(part).alias(f"part_{no}") for no, part in enumerate(self.spec.key))).alias("_key")
 

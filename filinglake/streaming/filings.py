@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from filinglake.jobs.filings import append_filings, save_profiles
+from filinglake.jobs.filings import append_filings, save_profiles, unstored
 from filinglake.jobs.run import JobRun
 from filinglake.operators.joins import lookup, missing_from, prefilter
 from filinglake.operators.rows import count_by, first_match, union_all
@@ -25,7 +25,7 @@ def ingest_filings(lake: Lake, pace: Pace = Pace(), lookback_hours: int = feed.L
 
     def store(records: DataFrame, run: JobRun) -> None:
         records = materialize(records)
-        new = feed.first_new(records.filter("status = 'timely'"), lake.read("filing_metadata"))
+        new = unstored(lake, records.filter("status = 'timely'"))
         # The log comes first: once the filing table has the rows, a replayed batch could not tell that they were new.
         logged = lake.table("ingested_filings").append(new, run.label)
         save_profiles(lake, logged, run.label)

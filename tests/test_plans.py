@@ -47,3 +47,11 @@ def test_a_worklists_dates_are_pushed_to_the_price_scan(spark, odd_folder, capsy
     near = price_plans.in_reach(lake.read("filing_metadata"), lake.read("price_data"), price_plans.trend_probes())
     [scan] = scans_of(near, "price_data", capsys)
     assert "GreaterThanOrEqual(price_time" in scan and "LessThanOrEqual(price_time" in scan
+
+
+def test_a_small_upsert_does_not_make_reads_shuffle_the_table(spark, odd_folder, capsys):
+    table = Lake.trial(spark, odd_folder).table("price_data")
+    table.upsert(table.read().filter("ticker = 'D-D'"))
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
