@@ -6,6 +6,7 @@ A job prints its summary as one line of JSON. The exit status is 1 if rows faile
 import argparse
 import inspect
 import json
+import logging
 import pkgutil
 import sys
 from collections.abc import Callable, Sequence
@@ -70,6 +71,14 @@ STREAMS = {
     "stream-readiness": statement_streams.track_readiness,
 }
 
+
+def _imported(name: str) -> Callable:
+    try:
+        return pkgutil.resolve_name(name)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+
+
 # How to read each setting. A command offers those that its function takes, with the function's defaults.
 SETTINGS = {
     "run_date": {"type": date.fromisoformat, "help": "the last day to load prices for; today unless given"},
@@ -79,7 +88,8 @@ SETTINGS = {
     "forms": {"help": "form types, separated by commas; empty for all"},
     "watchlist": {"help": "tickers, separated by commas; empty for all"},
     "limit": {"type": int, "help": "how many of the newest filings to take; 0 for all"},
-    "model": {"type": pkgutil.resolve_name, "metavar": "MODULE:FUNCTION", "help": "a function from request to answer"},
+    "model": {"type": _imported, "metavar": "MODULE:FUNCTION", "help": "a function from request to answer"},
+    "pdf_reader": {"type": _imported, "metavar": "MODULE:FUNCTION", "help": "a function from PDF to text"},
     "split": {"type": date.fromisoformat, "help": "learn from what was known before this day and score the rest"},
     "reuse": {"action": "store_true", "help": "score with the model that was saved last"},
     "match_tags": {"action": "store_true", "help": "let companies' own tags fill in for missing standard ones"},
@@ -90,6 +100,8 @@ SETTINGS = {
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("filinglake").setLevel(logging.INFO)
     try:
         return args.run(spark or build_session(), args)
     except (ValueError, FileNotFoundError) as error:

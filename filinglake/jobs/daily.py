@@ -6,7 +6,7 @@ from functools import partial
 
 from filinglake.jobs import filings, pdfs, prices, ratios, statements, texts
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative
-from filinglake.operators.inference import TextModel
+from filinglake.operators.inference import PdfReader, TextModel
 from filinglake.plans.feed import LOOKBACK_HOURS
 from filinglake.plans.news import LOOKBACK_DAYS
 from filinglake.schemas import INPUTS, REPORT_FORMS, WAREHOUSE_TABLES
@@ -23,6 +23,8 @@ def daily_run(
     lookback_days: int = LOOKBACK_DAYS,
     limit: int = 0,
     model: TextModel | None = None,
+    pdf_reader: PdfReader | None = None,
+    match_tags: bool = False,
     run_id: str | None = None,
 ) -> JobResult:
     """Go from the landed feed, documents and bars to stored ratios, and return the ratios that the run appended.
@@ -33,8 +35,8 @@ def daily_run(
     run_date = run_date or datetime.now(UTC).date()
     run = JobRun(lake, "daily_run", run_id or run_date.isoformat())
     check_not_negative(lookback_hours=lookback_hours, lookback_days=lookback_days, limit=limit)
-    if model is not None and not callable(model):
-        raise ValueError("the text model must be a function from request to answer")
+    if not all(function is None or callable(function) for function in (model, pdf_reader)):
+        raise ValueError("the text model and the PDF reader must be functions")
     _check_lake(lake)
 
     for name in WAREHOUSE_TABLES:
@@ -46,9 +48,9 @@ def daily_run(
         "download_pdf": partial(pdfs.download_pdfs, limit=limit),
         "financial_extraction": partial(statements.extract_statements, limit=limit),
         "headline_assessment": partial(texts.assess_headlines, lookback_days=lookback_days, limit=limit, model=model),
-        "qualitative_analysis": partial(texts.analyse_filings, model=model),
+        "qualitative_analysis": partial(texts.analyse_filings, model=model, pdf_reader=pdf_reader),
         "price_loader": partial(prices.load_prices, run_date=run_date),
-        "ratio_calculator": ratios.calculate_ratios,
+        "ratio_calculator": partial(ratios.calculate_ratios, match_tags=match_tags),
     }
     summaries = [
         JobRun(lake, name, run.run_id).kept_summary() or job(lake, run_id=run.run_id).summary

@@ -64,7 +64,7 @@ class JobRun:
         }
         if not self._files.exists(self._summary_path):
             self._files.write_text(self._summary_path, json.dumps(summary) + "\n")
-        log.info("%s", json.dumps(summary))
+        log.info("%s %s in %s s", self.job_name, summary["status"], summary["duration_sec"])
         return JobResult(rows, summary)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions import pdf
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
-from filinglake.operators.inference import TextModel, ask_model
+from filinglake.operators.inference import PdfReader, TextModel, ask_model
 from filinglake.operators.joins import lookup, prefilter, unbroadcast
 from filinglake.operators.rows import across_cores, count_by, first_match, union_all
 from filinglake.plans import analyses, assessments, filings, news, texts, worklists
@@ -61,11 +61,16 @@ def retry_assessments(lake: Lake, lookback_days: int = news.LOOKBACK_DAYS, model
     return run.finish(outcomes, **tally(outcomes))
 
 
-def analyse_filings(lake: Lake, model: TextModel | None = None, run_id: str | None = None) -> JobResult:
-    """Write an analysis for each stored PDF that has none, and return each file's outcome."""
+def analyse_filings(
+    lake: Lake, model: TextModel | None = None, pdf_reader: PdfReader | None = None, run_id: str | None = None
+) -> JobResult:
+    """Write an analysis for each stored PDF that has none, and return each file's outcome.
+
+    Uncompressed PDFs are read as they are; others need a ``pdf_reader``.
+    """
     run = JobRun(lake, "qualitative_analysis", run_id)
     worklist = materialize(worklists.analyses(lake.bucket.listing("pdf", "analysis"), lake.layout))
-    opened = _open_pdfs(lake, worklists.pending(worklist))
+    opened = _open_pdfs(lake, worklists.pending(worklist), pdf_reader)
     tried = _analyse(lake, across_cores(worklists.pending(opened), "object_path"), model)
     outcomes = run.record(union_all([tried, worklists.settled(worklist), worklists.settled(opened).drop("prose")]))
     return run.finish(outcomes, **tally(outcomes))
@@ -96,10 +101,15 @@ def _assess(
     return _put_texts(lake, files, "assessment", ("processed", "failed_model", "failed_write"), replace)
 
 
-def _open_pdfs(lake: Lake, pending: DataFrame) -> DataFrame:
+def _open_pdfs(lake: Lake, pending: DataFrame, reader: PdfReader | None) -> DataFrame:
     """Add each pending PDF's ``prose``, and a status unless it is the first good file for its output path."""
     objects = lake.bucket.objects("pdf", only=lambda listed: prefilter(listed, pending.select("object_path")))
-    prose = objects.select("object_path", F.when(pdf.is_complete("payload"), pdf.prose("payload")).alias("prose"))
+    complete = objects.filter(pdf.is_complete("payload"))
+    if reader is None:
+        prose = complete.select("object_path", pdf.prose("payload").alias("prose"))
+    else:
+        read = ask_model(complete.selectExpr("object_path", "payload AS request"), reader, attempts=1)
+        prose = read.selectExpr("object_path", "answer AS prose")
     opened = materialize(pending.join(unbroadcast(prose), "object_path", "left"))
     firsts = opened.dropna(subset="prose").groupBy("output_path").agg(F.min("object_path").alias("first_path"))
     cases = {"error_generate_bad_pdf": F.isnull("prose"), "skipped_existing": F.expr("object_path != first_path")}

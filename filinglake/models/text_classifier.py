@@ -28,7 +28,9 @@ class TextClassifier:
         if len(labels) < 2:
             return cls(None, labels or [fallback])
         index = F.array_position(F.lit(labels), F.col("label")) - 1.0
-        return cls(NaiveBayes().fit(_with_features(examples).select("features", index.alias("label"))), labels)
+        training = _with_features(examples).select("features", index.alias("label"))
+        # Every task sends a full count vector per label, so there should be no more tasks than cores.
+        return cls(NaiveBayes().fit(training.coalesce(examples.sparkSession.sparkContext.defaultParallelism)), labels)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` with the ``predicted`` label."""

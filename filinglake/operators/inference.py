@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 # Takes a request and returns the answer. It is pickled to the executors, so it should load its weights on first use.
 TextModel = Callable[[str], str]
 
+# The same, for reading the text out of a PDF's bytes.
+PdfReader = Callable[[bytes], str]
 
-def ask_model(rows: DataFrame, model: TextModel, attempts: int = 3) -> DataFrame:
+
+def ask_model(rows: DataFrame, model: TextModel | PdfReader, attempts: int = 3) -> DataFrame:
     """Replace the ``request`` column with the model's ``answer`` or an ``error``. A null request gets neither.
 
     Spread the rows evenly beforehand. A model need not answer the same twice, so use the result only once.
@@ -28,7 +31,7 @@ def ask_model(rows: DataFrame, model: TextModel, attempts: int = 3) -> DataFrame
     return rows.mapInArrow(run, schema)
 
 
-def _ask(model: TextModel, request: str | None, attempts: int) -> tuple[bytes | None, str | None]:
+def _ask(model: Callable, request: str | bytes | None, attempts: int) -> tuple[bytes | None, str | None]:
     if request is None:
         return None, None
     for _ in range(attempts):

@@ -23,6 +23,11 @@ def across_cores(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
 
 
+def task_group() -> Column:
+    """A grouping key for merging sketches in two steps, so that no single task must merge those of all others."""
+    return F.pmod(F.spark_partition_id(), F.lit(256)).alias("task_group")
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty frame that the optimizer knows to be empty, so that whatever depends on it is never run."""
     return spark.createDataFrame([], schema).limit(0)

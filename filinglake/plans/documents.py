@@ -8,7 +8,7 @@ from filinglake.functions.numbers import number
 from filinglake.functions.text import filer_number, snake_case
 from filinglake.functions.times import parse_date
 from filinglake.operators.joins import lookup, salted_lookup
-from filinglake.operators.rows import computed_once, first_match
+from filinglake.operators.rows import computed_once, first_match, task_group
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
 
@@ -66,13 +66,18 @@ def frequent_tags(parsed: DataFrame, min_share: float = 0.002) -> DataFrame:
     cutting at three quarters keeps every tag that must be reported and none below half the share.
     """
     most_tags = int(2 / min_share)
-    sketch = parsed.select(F.explode(_all_tags()).alias("tag")).agg(
-        F.expr(f"approx_top_k(tag, {most_tags}, {8 * most_tags}) AS top"), F.count("*").alias("total_occurrences")
+    tags = parsed.select(F.explode(_all_tags()).alias("tag")).select("tag", task_group())
+    sketches = tags.groupBy("task_group").agg(
+        F.expr(f"approx_top_k_accumulate(tag, {8 * most_tags}) AS sketch"), F.count("*").alias("occurrences")
     )
-    return (
-        sketch.selectExpr("inline(top) AS (tag, estimated_count)", "total_occurrences")
-        .filter(F.col("estimated_count") >= 0.75 * min_share * F.col("total_occurrences"))
+    # Grouping by a constant lets empty partitions emit nothing; combining no sketches at all fails.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {8 * most_tags}) AS sketch"), F.sum("occurrences").alias("total")
+    )
+    top = merged.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {most_tags})) AS (tag, estimated_count)", "total AS total_occurrences"
     )
+    return top.filter(F.col("estimated_count") >= 0.75 * min_share * F.col("total_occurrences"))
 
 
 def consolidated(parsed: DataFrame) -> DataFrame:

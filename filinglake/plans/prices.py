@@ -10,7 +10,7 @@ from filinglake.functions.ratios import ratio
 from filinglake.functions.times import day_start, utc_day
 from filinglake.operators.joins import prefilter
 from filinglake.operators.ranking import last_per_key
-from filinglake.operators.rows import union_all
+from filinglake.operators.rows import task_group, union_all
 from filinglake.operators.temporal import as_of, gaps, near_windows
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
@@ -159,7 +159,7 @@ def monthly_coverage(prices: DataFrame) -> DataFrame:
     set of values, not on their order or repeats.
     """
     usable = prices.filter(has_key() & finite("adj_close").isNotNull()).withColumn("day", utc_day("price_time"))
-    months = usable.groupBy(F.trunc("day", "month").alias("month")).agg(
+    months = usable.select("*", task_group()).groupBy(F.trunc("day", "month").alias("month"), "task_group").agg(
         F.count("*").alias("row_count"),
         F.theta_sketch_agg("ticker", _SKETCH_BITS).alias("ticker_count"),
         F.theta_sketch_agg(F.xxhash64("ticker", "day"), _SKETCH_BITS).alias("ticker_day_count"),

@@ -33,6 +33,15 @@ def shuffling(spark):
     return session
 
 
+@pytest.fixture(scope="session")
+def spread(spark):
+    """A session that keeps tiny shuffles in several partitions, as large ones are."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "5")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

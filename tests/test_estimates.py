@@ -69,12 +69,12 @@ def test_frequent_tags_are_found_among_more_tags_than_the_sketch_holds(spark, tm
     )
 
 
-def test_frequent_tags_respect_both_thresholds(spark, folder):
+def test_frequent_tags_respect_both_thresholds(spread, folder):
     exact = dict(
         row.values() for row in records(run_sql(statement("SELECT tag, count(*) FROM tags GROUP BY ALL"), folder))
     )
     total = sum(exact.values())
-    reported = {row.tag: row.estimated_count for row in documents.approx_frequent_tags(spark, folder).collect()}
+    reported = {row.tag: row.estimated_count for row in documents.approx_frequent_tags(spread, folder).collect()}
     assert {tag for tag, count in exact.items() if count >= 0.002 * total} <= reported.keys()
     assert all(exact[tag] >= 0.001 * total >= abs(count - exact[tag]) for tag, count in reported.items())
 

@@ -6,6 +6,7 @@ The filings, news and error messages are made up for the tests, and the broken f
 import csv
 import io
 import json
+import zlib
 from pathlib import Path
 
 import pytest
@@ -305,6 +306,18 @@ def test_analyses_see_the_whole_prose_and_a_model_failure_marks_one_file(spark,
     assert counts(texts.analyse_filings(lake)) == (6, 1, 3, 2)
 
 
+def test_a_callers_reader_supplies_the_prose_of_compressed_pdfs(spark, tmp_path):
+    packed = pdf() + zlib.compress(b"The board warns of delays.")
+    lake = Lake(spark, put_files(tmp_path, {"bucket/sec-pdf/AA_1.pdf": packed, "bucket/sec-pdf/BB_2.pdf": pdf()}))
+
+    def unpack(content):
+        return zlib.decompress(content.partition(b"%%EOF\n")[2]).decode()
+
+    outcomes = texts.analyse_filings(lake, pdf_reader=unpack).rows
+    assert values(outcomes, "ticker", "status") == [("AA", "success"), ("BB", "error_generate_bad_pdf")]
+    assert "Sentiment: Neg" in (tmp_path / "bucket/sec-analysis/AA_1.txt").read_text()
+
+
 @pytest.mark.parametrize(
     ("job", "changed"), [
         (filings.reclassify_sectors, ("sector", "industry")),

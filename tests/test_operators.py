@@ -25,15 +25,6 @@ def final_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@pytest.fixture(scope="module")
-def spread(spark):
-    """A session that keeps tiny shuffles in several partitions, as large ones are."""
-    session = tune(spark.newSession())
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    session.conf.set("spark.sql.shuffle.partitions", "5")
-    return session
-
-
 def test_as_of_takes_the_latest_day_within_the_tolerance_even_if_its_value_is_null(spark):
     random = Random(1)
     series = {(key, START + timedelta(random.randrange(90))): random.choice([1.0, 2.0, None]) for key in "ab" * 9}

@@ -21,6 +21,8 @@ def scans_of(rows, table: str, capsys) -> list[str]:
         (bucket.orphan_objects, "bucket_objects", "payload"),
         (documents.consolidate_facts, "filing_documents", "pdf_body"),
         (prices.price_trend_ratio, "price_data", "open_price"),
+        (documents.approx_frequent_tags, "filing_documents", "pdf_body"),
+        (prices.approx_monthly_coverage, "price_data", "open_price"),
         (prices.price_load_windows, "price_data", "adj_close"),
         (texts.news_top3, "news_articles", "story"),
         (texts.headline_request_render, "news_articles", "story"),
