@@ -99,6 +99,7 @@ SETTINGS = {
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and give its exit status."""
     args = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("filinglake").setLevel(logging.INFO)

@@ -71,6 +71,7 @@ def has_suffix(kind: str) -> Column:
 
 
 def file_name(path: Column | str) -> Column:
+    """What follows the last slash."""
     return F.substring_index(path, "/", -1)
 
 
@@ -85,14 +86,17 @@ def suffix(path: Column | str) -> Column:
 
 
 def before_first_underscore(text: Column | str) -> Column:
+    """Null without an underscore, or if that part is empty."""
     return non_empty(F.regexp_extract(text, "^([^_]*)_", 1))
 
 
 def after_first_underscore(text: Column | str) -> Column:
+    """Null without an underscore, or if that part is empty."""
     return non_empty(F.regexp_extract(text, "(?s)_(.*)", 1))
 
 
 def after_last_underscore(text: Column | str) -> Column:
+    """Null without an underscore, or if that part is empty."""
     return non_empty(F.regexp_extract(text, r"_([^_]*)\z", 1))
 
 

@@ -13,10 +13,12 @@ _SHOWN_TEXT = r"(?s)\(((?:[^()\\]++|\\.|\((?:[^()\\]++|\\.)*+\))*+)\)\s*+Tj"
 
 
 def has_header(payload: Column | str) -> Column:
+    """Whether the bytes start like a PDF."""
     return F.substring(payload, 1, 5) == F.lit(b"%PDF-")
 
 
 def has_trailer(payload: Column | str) -> Column:
+    """Whether the bytes hold a PDF's end marker."""
     return F.contains(column(payload), F.lit(b"%%EOF"))
 
 

@@ -34,4 +34,5 @@ def ratio(name: str) -> Column:
 
 
 def ratio_columns(names: Iterable[str]) -> list[Column]:
+    """Several ratios, each under its name."""
     return [ratio(name).alias(name) for name in names]

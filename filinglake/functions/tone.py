@@ -45,6 +45,7 @@ def by_sign(score: Column | str, positive: str, negative: str, neither: str) ->
 
 
 def mentions(text: Column, topic_name: str) -> Column:
+    """Whether a text has one of a topic's words."""
     return text.rlike(rf"(?i)\b(?:{TOPICS[topic_name]})\b")
 
 

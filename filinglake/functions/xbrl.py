@@ -46,10 +46,12 @@ def parse_document(text: Column | str) -> Column:
 
 
 def cover_text(document: Column | str, field: str) -> Column:
+    """A field of the cover page."""
     return _read(document, f"CoverPage.{field}", "string")
 
 
 def period_end(document: Column | str) -> Column:
+    """The last day of the period that the document reports on, or null."""
     return parse_date(cover_text(document, "DocumentPeriodEndDate"))
 
 
@@ -82,6 +84,7 @@ def list_size(value: Column) -> Column:
 
 
 def segment_count(segment: Column) -> Column:
+    """1 for a segment object, the length of a list of them, else 0."""
     is_object = segment.try_cast("struct<dimension: string>").isNotNull()
     return F.coalesce(list_size(segment), is_object.cast("int"))
 

@@ -85,6 +85,7 @@ def tally(outcomes: DataFrame) -> dict:
 
 
 def check_not_negative(**settings: int) -> None:
+    """Refuse a negative limit or lookback."""
     for name, value in settings.items():
         if value < 0:
             raise ValueError(f"{name} must not be negative, but is {value}")

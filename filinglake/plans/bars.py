@@ -40,6 +40,7 @@ def untimed(raw_bars: DataFrame) -> DataFrame:
 
 
 def with_null_count(bars: DataFrame) -> DataFrame:
+    """Add how many of a bar's five values are null."""
     return bars.withColumn("null_count", F.expr(" + ".join(f"int({name} IS NULL)" for name in VALUE_COLUMNS)))
 
 

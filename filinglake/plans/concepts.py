@@ -75,16 +75,16 @@ def matched_figures(statement_files: DataFrame, matches: DataFrame) -> DataFrame
     ``stand_ins`` names the figures that were filled that way. The result can replace the plain figures in any plan.
     """
     key = ["statement_name", "column_name"]
-    mapping = matches.dropna(subset="figure").select(*key, "figure", "confidence")
+    mapping = matches.dropna(subset="figure").select(*key, "figure", "matched_by", "confidence")
     mapped = join_dimension(statements.values(statement_files), mapping, key, "left", spread_by="accession_number")
     mapped = mapped.withColumn("figure", F.expr("if(amount IS NULL, NULL, figure)"))
     ranked = "struct(confidence, merge_order, column_name, amount)"
+    # These sets hold at most the twelve figures and the three statements.
+    standard = F.expr("collect_set(if(matched_by = 'standard', figure, NULL))")
     return mapped.groupBy(*FILING_KEY).agg(
         F.expr("int(size(collect_set(statement_name))) AS statement_count"),
         *(F.expr(f"max(if(figure = '{name}', {ranked}, NULL)).amount AS {name}") for name in FIGURES),
-        F.expr(
-            "sort_array(array_except(collect_set(figure), collect_set(if(confidence = 1, figure, NULL)))) AS stand_ins"
-        ),
+        F.sort_array(F.array_except(F.collect_set("figure"), standard)).alias("stand_ins"),
     )
 
 
@@ -127,16 +127,18 @@ def _candidate(position: int, figure: str) -> Column:
 
 
 def _judged(candidate: Column) -> Column:
-    """A candidate's evidence, strongest first in the sort order, or null if it does not suffice."""
+    """A candidate's evidence, which sorts by its strength, or null if it does not suffice."""
     total = F.col("statement_count")
     rate = candidate["stand_in_count"] / total
     spread = _Z_SCORE**2 / total
     wilson_bound = (rate + spread / 2 - F.sqrt(spread * (rate * (1 - rate) + spread / 4))) / (1 + spread)
     is_open = candidate["is_at_home"] & ~F.col("column_name").isin(*FIGURES.values())
     base = candidate["base_rate"]
+    # One or two sightings prove nothing where the standard tag is often missing anyway.
+    is_named = is_open & candidate["name_fits"] & (wilson_bound >= F.least(base, F.lit(EXCESS_WITH_NAME)))
     grounds = {
         "standard": candidate["is_standard"],
-        "name_and_usage": is_open & candidate["name_fits"] & (rate - base >= EXCESS_WITH_NAME * (1 - base)),
+        "name_and_usage": is_named & (rate - base >= EXCESS_WITH_NAME * (1 - base)),
         "usage": is_open & (wilson_bound - base >= EXCESS_WITHOUT_NAME * (1 - base)),
     }
     matched_by = first_match(grounds)

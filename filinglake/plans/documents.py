@@ -116,6 +116,7 @@ def whole_company_values(parsed: DataFrame) -> DataFrame:
 
 
 def share_counts(parsed: DataFrame) -> DataFrame:
+    """Each document's share count, and the place that stated it."""
     return computed_once(parsed, found=xbrl.share_count("document")).select("filing_url", "period_end_date", "found.*")
 
 

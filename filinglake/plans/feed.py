@@ -51,6 +51,7 @@ def parse(feed: DataFrame) -> DataFrame:
 
 
 def is_complete() -> Column:
+    """Whether a parsed record has everything that a stored filing needs."""
     return F.size("reasons") == 0
 
 

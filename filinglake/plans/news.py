@@ -42,6 +42,7 @@ def in_windows(filings: DataFrame, daily: DataFrame, lookback_days: int = LOOKBA
 
 
 def daily_totals(articles: DataFrame, *also_by: Column | str) -> DataFrame:
+    """Per ticker and day, the number of articles and their first and last instant."""
     return articles.groupBy(*DAY_KEY, *also_by).agg(
         F.count("*").alias("article_count"),
         F.min("published_at").alias("first_published_at"),
@@ -76,6 +77,7 @@ def window_counts(filings: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def by_relevance() -> list[Column]:
+    """The order in which articles lead: best score, then newest, then lowest id."""
     return [finite("relevance").desc_nulls_last(), F.desc("published_at"), F.asc("article_id")]
 
 
@@ -126,4 +128,5 @@ def window_text(lookback_days: int = LOOKBACK_DAYS) -> Column:
 
 
 def request_title(lookback_days: int = LOOKBACK_DAYS) -> Column:
+    """The first line of a request, which names the ticker and the window."""
     return F.format_string("News for %s from %s", "ticker", window_text(lookback_days))

@@ -91,6 +91,7 @@ def in_reach(worklist: DataFrame, prices: DataFrame, probes: Mapping[str, Column
 
 
 def trend_probes() -> dict[str, Column]:
+    """The two days whose prices make a filing's trend."""
     return {name: F.date_sub("filed_date", days) for name, days in TREND_LAGS.items()}
 
 

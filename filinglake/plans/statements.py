@@ -62,6 +62,7 @@ def parse_files(objects: DataFrame, layout: Layout) -> DataFrame:
 
 
 def readable_files(objects: DataFrame, layout: Layout) -> DataFrame:
+    """The statement files that have a header of distinct names and a first data row with as many cells."""
     return parse_files(objects, layout).filter("problem IS NULL")
 
 

@@ -65,6 +65,7 @@ def classified_listings(lookups: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def cached_profiles(cache: DataFrame) -> DataFrame:
+    """The cache with empty text as null."""
     return cache.select("ticker", *(non_empty(name).alias(name) for name in PROFILE_COLUMNS))
 
 

@@ -20,10 +20,12 @@ Forms = str | Iterable[str] | None
 
 
 def pending(worklist: DataFrame) -> DataFrame:
+    """The rows that a job must work on."""
     return worklist.filter("status IS NULL").drop("status")
 
 
 def settled(worklist: DataFrame) -> DataFrame:
+    """The rows whose outcome is known without any work."""
     return worklist.filter("status IS NOT NULL")
 
 
@@ -35,6 +37,7 @@ def outcomes(worklist: DataFrame, tried: DataFrame, otherwise: Column) -> DataFr
 
 
 def newest_first() -> list[Column | str]:
+    """The order in which filings are queued."""
     return [F.desc_nulls_last("filed_date"), *FILING_KEY]
 
 

@@ -18,9 +18,13 @@ def ratio_calculator_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.calculate_ratios(Lake.trial(spark, folder)).rows
 
 
-def daily_run_all_jobs(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
-    """The ratio rows that a whole daily run appends, new filings, statements and prices included."""
-    return daily_run(Lake.trial(spark, folder), run_date, run_id="trial").rows
+def daily_run_all_jobs(spark: SparkSession, folder: str, run_date: date = RUN_DATE, pack: bool = True) -> DataFrame:
+    """The ratio rows that a whole daily run appends, new filings, statements and prices included.
+
+    Later jobs read back the objects that earlier ones store, so by default these go into the bucket's table, where
+    no folder has to be listed.
+    """
+    return daily_run(Lake.trial(spark, folder, pack=pack), run_date, run_id="trial").rows
 
 
 def ratio_full_recompute(spark: SparkSession, folder: str) -> DataFrame:

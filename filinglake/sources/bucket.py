@@ -49,7 +49,10 @@ class Bucket:
         rows = materialize(rows)
         objects = rows.filter("payload IS NOT NULL").dropDuplicates(["object_path"])
         objects = objects.withColumns({"size_bytes": F.length("payload"), "modified_at": F.current_timestamp()})
-        (self._packed.upsert if replace else self._packed.append_new)(objects)
+        if replace:
+            self._packed.upsert(objects)
+        else:
+            self._packed.append(objects.join(self._packed.read().select("object_path"), "object_path", "left_anti"))
         return rows.drop("payload").withColumn("write_error", F.lit(None).cast("string"))
 
     def _parts(self, packed: DataFrame, kinds: Sequence[str]) -> tuple[DataFrame, list[DataFrame]]:

@@ -18,6 +18,8 @@ def literal(path: str) -> str:
 
 
 class Files:
+    """Paths and small control files. Data never passes through here."""
+
     def __init__(self, spark: SparkSession):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsc.hadoopConfiguration()

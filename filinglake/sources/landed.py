@@ -25,11 +25,13 @@ VENDOR_BAR_HEADERS = {
 
 
 def read_input(spark: SparkSession, name: str, path: str, file_format: str) -> DataFrame:
+    """Everything of an input that has landed at a path."""
     special = _SPECIAL_READERS.get((name, file_format))
     return special(spark, path) if special else records(spark.read, INPUTS[name].ddl, path, file_format)
 
 
 def stream_input(reader: DataStreamReader, name: str, path: str, file_format: str) -> DataFrame:
+    """An input's files as they land at a path."""
     if (name, file_format) == ("filing_documents", "files"):
         return statement_documents(reader, path)
     if (name, file_format) in _SPECIAL_READERS:

@@ -39,5 +39,6 @@ SINGLE_CODES = (
 
 
 def default_rules(spark: SparkSession) -> DataFrame:
+    """The divisions and single codes in the shape of ``sic_ranges``."""
     rules = [*DIVISIONS, *((code, code + 1, *names) for code, *names in SINGLE_CODES)]
     return spark.createDataFrame([(no, *rule) for no, rule in enumerate(rules, 1)], INPUTS["sic_ranges"].ddl)

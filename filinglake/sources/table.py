@@ -31,6 +31,8 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True, order=True)
 class Version:
+    """One write, as its folder's name describes it."""
+
     number: int
     kind: str
     label: str

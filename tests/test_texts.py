@@ -106,7 +106,7 @@ def own_tags(tmp_path_factory):
     """Statements in which two tags replace the revenue, and others merely stand beside it or turn up by chance."""
     headers = [
         f"{FIGURES['revenue']},deferredrevenue"
-    ] * 150 + ["netsales,rent"] * 3 + ["topline,rent"] * 40 + ["oddity,fees"]
+    ] * 150 + ["netsales,rent"] * 3 + ["topline,rent"] * 40 + ["oddity,salestax"]
     headers += [f"{FIGURES['revenue']},rent"] * 100
     objects = [
         stored_object(f"income-statement/AA_{no}.csv", f"{header},netincomeloss\n{no},-1,5")
@@ -120,7 +120,7 @@ def test_tags_match_by_standing_in_and_never_by_name_alone(spark, own_tags):
     assert {row.column_name: (row.figure, row.matched_by) for row in matches.collect()} == {
         "netsales": ("revenue", "name_and_usage"),
         "topline": ("revenue", "usage"),
-        **dict.fromkeys(["deferredrevenue", "rent", "oddity", "fees"], (None, None)),
+        **dict.fromkeys(["deferredrevenue", "rent", "oddity", "salestax"], (None, None)),
     }
 
 
