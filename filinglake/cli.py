@@ -17,7 +17,7 @@ from pyspark.sql import SparkSession
 
 from filinglake import queries
 from filinglake.functions.paths import Layout
-from filinglake.jobs import daily, filings, pdfs, prices, publish, ratios, scoring, statements, texts
+from filinglake.jobs import daily, filings, pdfs, prices, publish, ratios, schedule, scoring, statements, texts
 from filinglake.session import build_session
 from filinglake.sources.lake import Lake
 from filinglake.streaming import filings as filing_streams
@@ -27,6 +27,7 @@ from filinglake.streaming.runner import Pace
 
 JOBS = {
     "daily": daily.daily_run,
+    "run-due-polls": schedule.run_due_polls,
     "fetch-filings": filings.fetch_filings,
     "download-pdfs": pdfs.download_pdfs,
     "extract-statements": statements.extract_statements,
@@ -51,10 +52,12 @@ JOBS = {
     "compact-prices": prices.compact_prices,
     "recompute-ratios": ratios.recompute_ratios,
     "backfill-ratios": ratios.backfill_ratios,
+    "list-stale-ratios": ratios.list_stale_ratios,
     "publish-features": publish.publish_features,
     "publish-snapshot": publish.publish_snapshot,
     "report-backlog": publish.report_backlog,
     "rewrite-table": publish.rewrite_table,
+    "index-bucket": publish.index_bucket,
     "score-price-direction": scoring.score_price_direction,
     "label-news": scoring.label_news,
     "label-filings": scoring.label_filings,
@@ -163,10 +166,7 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
     places.add_argument("lake", help="the lake's folder")
     places.add_argument("--output", metavar="FOLDER", help="leave the lake as it is and write all changes here")
     places.add_argument(
-        "--at", nargs=2, action="append", default=[], metavar=(
-            "NAME",
-            "PATH",
-        ), help="an input, table or bucket elsewhere"
+        "--at", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="an input, table or bucket's place"
     )
     places.add_argument("--pack", action="store_true", help="store new bucket objects as table rows, not as files")
     for field in fields(Layout):

@@ -45,11 +45,6 @@ def quotient(numerator: Column | str, denominator: Column | str) -> Column:
     return finite(F.try_divide(numerator, denominator))
 
 
-def growth(current: Column | str, prior: Column | str) -> Column:
-    """Relative change; the denominator keeps its sign."""
-    return quotient(column(current) - column(prior), prior)
-
-
 def plain_text(value: Column) -> Column:
     """A double as text that reads back to the same value, without point or exponent if it is a modest integer."""
     is_integer = (F.abs(value) < 1e15) & (value == F.rint(value))

@@ -11,6 +11,9 @@ MIN_PDF_BYTES = 100
 # A literal string shown with the Tj operator. Parentheses inside it are escaped or come in pairs.
 _SHOWN_TEXT = r"(?s)\(((?:[^()\\]++|\\.|\((?:[^()\\]++|\\.)*+\))*+)\)\s*+Tj"
 
+# Signs of text that takes a PDF library to read: encoded streams, encryption, scans and the other text operators.
+_OTHER_TEXT = r"""(?=[/\])>])(?:/(?:Filter|Encrypt|Image)\b|[\])>]\s*+(?:TJ|['"]\s)|>\s*+Tj)"""
+
 
 def has_header(payload: Column | str) -> Column:
     """Whether the bytes start like a PDF."""
@@ -28,6 +31,8 @@ def is_complete(payload: Column | str) -> Column:
 
 
 def prose(payload: Column | str) -> Column:
-    """All text that the PDF shows, one line per text operator."""
-    lines = F.regexp_extract_all(F.decode(payload, "ISO-8859-1"), F.lit(_SHOWN_TEXT))
-    return F.regexp_replace(F.array_join(lines, "\n"), r"\\([()\\])", "$1")
+    """All text that the PDF shows, one line per text operator, or null if it may hold text that cannot be read here."""
+    content = F.decode(payload, "ISO-8859-1")
+    lines = F.regexp_extract_all(content, F.lit(_SHOWN_TEXT))
+    hides_text = content.rlike(_OTHER_TEXT) & F.regexp_replace(content, _SHOWN_TEXT, " ").rlike(_OTHER_TEXT)
+    return F.when(~hides_text, F.regexp_replace(F.array_join(lines, "\n"), r"\\([()\\])", "$1"))

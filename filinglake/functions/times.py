@@ -1,5 +1,8 @@
 """Dates and instants. Days are UTC days, whatever the session time zone."""
 
+from collections.abc import Iterable
+from datetime import date, timedelta
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +38,16 @@ def day_start(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
+def in_months(instant: str, months: Iterable[date]) -> Column:
+    """Whether an instant lies in one of the UTC months that start on these days, as ranges that a scan can use."""
+    starts = set(months)
+    ends = {(start + timedelta(31)).replace(day=1) if start < date.max.replace(day=1) else date.max for start in starts}
+    inside = F.lit(False)
+    for start, end in zip(sorted(starts - ends), sorted(ends - starts)):
+        inside |= (F.col(instant) >= day_start(F.lit(start))) & (F.col(instant) < day_start(F.lit(end)))
+    return inside
+
+
 def day_block(day: Column | str, days: int) -> Column:
     """The number of the block that holds a day, when the calendar is cut into blocks of equal length."""
     return F.floor(F.unix_date(day) / days)

@@ -6,14 +6,14 @@ from pyspark.sql import functions as F
 FAVOURABLE = (
     "approv(?:al|es|ed)|backing|beats?|brisk|clear(?:s|ed)|doubl(?:es|ed)|expand(?:s|ed)?|gains?|grow(?:s|th)?|"
     "improv(?:es|ed)|lift(?:s|ed)|profitable|rais(?:es|ed)|rebounds?|robust|strong(?:er)?|surg(?:es|ed)|"
-    "upgrade[sd]?|wins?|won"
+    "upgrade[sd]?|wins?|won|climb(?:s|ed)|exceed(?:s|ed)|grew|increase[sd]|jump(?:s|ed)|rises|rose|up(?= [0-9])"
 )
 ADVERSE = (
     "cuts?|declin(?:es?|ed)|defaults?|delay(?:s|ed)?|downgrade[sd]?|impairments?|inquiry|investigation|lawsuits?|"
     "layoffs?|loss(?:es)?|miss(?:es|ed)|probe|recalls?|shortfall|suspend(?:s|ed)|warn(?:s|ed|ing)|weak(?:er)?|"
-    "(?:writes?|wrote) down"
+    "(?:writes?|wrote) down|decrease[sd]|down(?= [0-9])|drop(?:s|ped)|falls|fell|shr[ai]nks?|slump(?:s|ed)?"
 )
-_NEGATION = r"(?:no|not|never|without) (?:\w+ )?"
+NEGATION = r"(?:no|not|never|without) (?:\w+ )?"
 
 # The first topic whose words appear names a catalyst or a challenge.
 TOPICS = {
@@ -30,10 +30,10 @@ OTHER_TOPIC = "Operations"
 
 def tone(text: Column | str) -> Column:
     """Favourable minus adverse phrases in the whole text. A negation, as in "no further losses", flips a phrase."""
-    phrases = F.regexp_extract_all(F.lower(text), F.lit(rf"(?<![a-z])(?:{_NEGATION})?(?:{FAVOURABLE}|{ADVERSE})\b"), 0)
+    phrases = F.regexp_extract_all(F.lower(text), F.lit(rf"(?<![a-z])(?:{NEGATION})?(?:{FAVOURABLE}|{ADVERSE})\b"), 0)
 
     def add(total: Column, phrase: Column) -> Column:
-        is_good = phrase.rlike(rf"\b(?:{FAVOURABLE})\z") != phrase.rlike(f"^{_NEGATION}")
+        is_good = phrase.rlike(rf"\b(?:{FAVOURABLE}|up)\z") != phrase.rlike(f"^{NEGATION}")
         return total + F.when(is_good, 1).otherwise(-1)
 
     return F.aggregate(phrases, F.lit(0), add)

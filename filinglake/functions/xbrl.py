@@ -24,6 +24,15 @@ SHARE_COUNT_PATHS = {
     "top_level": "CommonStockSharesOutstanding",
 }
 
+# The parser's own limits on strings and numbers are lifted. It descends by recursion, so one on depth must stay.
+_PARSER_OPTIONS = {
+    "maxStringLen": 2**31 - 1,
+    "maxNumLen": 2**31 - 1,
+    "maxNestingDepth": 2500,
+    "allowSingleQuotes": False,
+    "allowNonNumericNumbers": False,
+}
+
 _FACT = """struct<
     value: string,
     unitRef: string,
@@ -36,12 +45,14 @@ def parse_document(text: Column | str) -> Column:
     """A variant for the other functions here to read, or null unless the text is exactly one complete JSON object.
 
     The parser stops after the first value and ignores what trails it. So the text is parsed as the first item of a
-    list whose second item must then be the text's length, and not a leftover.
+    list whose second item must then be the text's length, and not a leftover. An object that is nested thousands deep
+    or outgrows a variant is null too; ``documents.with_problem`` tells such a one from a broken one.
     """
     text = column(text)
     size = F.octet_length(text)
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), size.cast("string"), F.lit("]")))
-    complete = F.filter(F.array(framed), lambda pair: F.try_variant_get(pair, "$[1]", "int") == size)
+    framed = F.concat(F.lit("["), text, F.lit(","), size.cast("string"), F.lit("]"))
+    parsed = F.from_json(framed, "variant", _PARSER_OPTIONS)
+    complete = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "int") == size)
     return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.get(complete, 0))
 
 

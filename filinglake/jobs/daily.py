@@ -1,5 +1,6 @@
 """The daily run: seven jobs in order, each on the tables and files as the earlier ones left them."""
 
+import zlib
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
 from functools import partial
@@ -29,11 +30,11 @@ def daily_run(
 ) -> JobResult:
     """Go from the landed feed, documents and bars to stored ratios, and return the ratios that the run appended.
 
-    The run id is the run date unless given. Starting a run again under the same id resumes it: jobs that have left a
-    summary are passed over. For a second run on the same day, give a new id.
+    Starting a run again under the same id resumes it: jobs that have left a summary are passed over. Unless given, the
+    id is made of the run date and of what has landed, so a second run on the same day works on what came since.
     """
     run_date = run_date or datetime.now(UTC).date()
-    run = JobRun(lake, "daily_run", run_id or run_date.isoformat())
+    run = JobRun(lake, "daily_run", run_id or f"{run_date}-{_landed_digest(lake)}")
     check_not_negative(lookback_hours=lookback_hours, lookback_days=lookback_days, limit=limit)
     if not all(function is None or callable(function) for function in (model, pdf_reader)):
         raise ValueError("the text model and the PDF reader must be functions")
@@ -60,6 +61,12 @@ def daily_run(
     return run.finish(appended, jobs=summaries, failed=sum(summary["failed"] for summary in summaries))
 
 
+def _landed_digest(lake: Lake) -> str:
+    """A checksum of how many files each input has, and of their size."""
+    sizes = [path and lake.files.tree_size(path) for path in map(lake.locate, INPUTS)]
+    return f"{zlib.crc32(repr(sizes).encode()):08x}"
+
+
 def _check_lake(lake: Lake) -> None:
     """Fail before the first write if an input is missing, a table has the wrong shape or no folder is shared."""
     shared_folder(lake.spark)

@@ -1,6 +1,8 @@
 """Jobs that fill and look after the filing table and the ticker cache."""
 
 from collections.abc import Iterable
+from datetime import datetime
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from filinglake.plans import feed, filings, tickers
 from filinglake.schemas import FILING_KEY, REPORT_FORMS
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
+from filinglake.sources.table import Version
 
 
 def fetch_filings(
@@ -19,22 +22,27 @@ def fetch_filings(
     lookback_hours: int = feed.LOOKBACK_HOURS,
     forms: str | Iterable[str] | None = REPORT_FORMS,
     watchlist: str | Iterable[str] | None = None,
+    until: datetime | None = None,
     run_id: str | None = None,
 ) -> JobResult:
     """Append the feed's new filings to the filing table, with sector, industry and exchange.
 
-    Incomplete records go to ``feed_quarantine``. The summary's ``handover`` folder lists the new filings' links.
+    Polls after ``until`` are left for later. Incomplete records go to ``feed_quarantine``. The summary's ``handover``
+    folder lists the links of the new filings, and of any that a stopped run appended and did not hand over.
     """
     check_not_negative(lookback_hours=lookback_hours)
     run = JobRun(lake, "fetch_filings", run_id)
     names = [(ticker,) for ticker in setting_list(watchlist)]
     watched = lake.spark.createDataFrame(names, "ticker string") if names else None
-    records = materialize(feed.watched(feed.parse(lake.read("filing_feed")), forms, watched, lookback_hours))
+    polled = lake.read("filing_feed").filter(F.col("fetched_at") <= until if until else F.lit(True))
+    records = feed.watched(feed.parse(polled), forms, watched, lookback_hours)
     set_aside = lake.table("feed_quarantine").append_new(feed.rejected(records), run.label)
+    records = materialize(feed.without_repeats(records))
     save_profiles(lake, records, run.label)
     added = append_filings(lake, unstored(lake, records), run.label)
-    handover = run.export(added.select(*FILING_KEY, "filing_url"))
-    return run.finish(added, processed=added.count(), set_aside=set_aside.count(), handover=handover)
+    owed = _not_handed_over(lake, run).select(*FILING_KEY, "filing_url")
+    handover = {"handed_over": owed.count(), "handover": run.export(owed)}
+    return run.finish(added, processed=added.count(), set_aside=set_aside.count(), **handover)
 
 
 def catch_up_filings(lake: Lake, lookback_hours: int = feed.LOOKBACK_HOURS) -> JobResult:
@@ -112,6 +120,17 @@ def update_filings(lake: Lake, updates: DataFrame, label: str) -> DataFrame:
     return table.upsert(matched.withColumns({name: F.col(f"new.{name}") for name in columns}), label)
 
 
+def _not_handed_over(lake: Lake, run: JobRun) -> DataFrame:
+    """The filings that this job has appended since the last of its runs that left a summary."""
+    table, prefix = lake.table("filing_metadata"), f"{run.job_name}-"
+
+    def is_unreported(write: Version) -> bool:
+        return not run.has_finished(write.label.removeprefix(prefix))
+
+    own = (write for write in reversed(table.versions()) if write.label.startswith(prefix))
+    return table.rows_of(list(takewhile(is_unreported, own)))
+
+
 def _new_profiles(lake: Lake, wanted: DataFrame) -> DataFrame:
     sources = map(lake.read, ("ticker_cache", "ticker_sic_map", "ticker_reference", "sic_ranges"))
     return tickers.new_profiles(wanted, *sources)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.pdf import MIN_PDF_BYTES
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
-from filinglake.operators.joins import prefilter, salted_lookup
+from filinglake.operators.joins import fetch
 from filinglake.operators.rows import first_match, union_all
 from filinglake.plans import artifacts, worklists
 from filinglake.schemas import FILING_KEY
@@ -41,11 +41,12 @@ def check_pdfs(lake: Lake) -> JobResult:
 def _store(lake: Lake, pending: DataFrame) -> DataFrame:
     """Put the landed PDFs of pending filings into the bucket, and describe what was stored."""
     answers = lake.read("filing_documents").filter(F.col("pdf_status") < _FIRST_HTTP_ERROR)
-    answers = prefilter(answers, pending.select("filing_url")).select(
+    answers = answers.select(
         "filing_url", "pdf_status", F.when(F.length("pdf_body") > MIN_PDF_BYTES, F.col("pdf_body")).alias("payload")
     )
-    files = salted_lookup(pending, answers, ["filing_url"], "left", FILING_KEY)
+    files = fetch(pending, answers, ["filing_url"], FILING_KEY)
     stored = lake.bucket.put(files.withColumns({"size": F.length("payload"), "digest": F.sha2("payload", 256)}))
+    stored = pending.join(stored.drop("object_path"), FILING_KEY, "left")
     failures = {
         "failed_download": F.isnull("pdf_status"),
         "failed_too_small": F.isnull("size"),

@@ -1,7 +1,9 @@
 """Jobs that load and look after the price table."""
 
+from collections.abc import Mapping
 from datetime import UTC, date, datetime
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.jobs.run import JobResult, JobRun
@@ -9,6 +11,7 @@ from filinglake.operators.joins import prefilter
 from filinglake.plans import bars, prices
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
+from filinglake.sources.table import COMPACTED
 
 
 def load_prices(lake: Lake, run_date: date | None = None, run_id: str | None = None) -> JobResult:
@@ -17,9 +20,8 @@ def load_prices(lake: Lake, run_date: date | None = None, run_id: str | None = N
     The run date, today unless given, is the last day loaded.
     """
     run = JobRun(lake, "price_loader", run_id)
-    table = lake.table("price_data")
-    windows = bars.load_windows(lake.read("filing_metadata"), table.read(), run_date or datetime.now(UTC).date())
-    appended = table.append(
+    windows = bars.load_windows(lake.read("filing_metadata"), current_marks(lake), run_date or datetime.now(UTC).date())
+    appended = lake.table("price_data").append(
         bars.within_windows(bars.standardize(lake.read("price_bars", spread=True)), windows), run.label
     )
     tickers, rows = appended.select(F.count_distinct("ticker"), F.count("*")).first()
@@ -51,3 +53,25 @@ def compact_prices(lake: Lake) -> JobResult:
     stored = lake.read("price_data")
     daily = lake.table("daily_prices").replace(prices.daily_bars(stored))
     return run.finish(daily, rows_written=daily.count(), ignored=stored.filter(~prices.has_key()).count())
+
+
+def stored_near(lake: Lake, worklist: DataFrame, probes: Mapping[str, Column]) -> DataFrame:
+    """The stored prices of the months that a worklist's probes need. No other month's files are opened."""
+    return lake.table("price_data").read(months=prices.months_in_reach(worklist, probes))
+
+
+def current_marks(lake: Lake) -> DataFrame:
+    """Each ticker's last stored day, kept in ``price_marks`` and brought up to date from the prices written since.
+
+    The marks are labelled with how many writes they cover and the number of the last. All history is scanned only the
+    first time, and after the price table was replaced by other rows.
+    """
+    table, kept = lake.table("price_data"), lake.table("price_marks")
+    writes = table.versions()
+    labels = ["after-0", *(f"after-{count}-{write.number}" for count, write in enumerate(writes, start=1))]
+    covered = next((labels.index(last.label) for last in kept.versions()[-1:] if last.label in labels), None)
+    since = [write for write in writes[covered:] if not write.label.startswith(COMPACTED)]
+    if covered is None or any(write.kind == "replace" for write in since):
+        return kept.replace(bars.high_water_marks(table.read()), labels[-1])
+    marks = kept.read().union(bars.high_water_marks(table.rows_of(since)))
+    return kept.replace(marks.groupBy("ticker").agg(F.max("last_price_date").alias("last_price_date")), labels[-1])

@@ -45,3 +45,10 @@ def rewrite_table(lake: Lake, table: str) -> JobResult:
     run = JobRun(lake, "rewrite_table")
     rows = lake.table(table).compact()
     return run.finish(rows, rows_written=rows.count(), folder=lake.table(table).versions()[-1].path)
+
+
+def index_bucket(lake: Lake) -> JobResult:
+    """List the bucket's plain files into its manifest, after another tool has changed them unnoticed."""
+    run = JobRun(lake, "index_bucket")
+    files = lake.bucket.index()
+    return run.finish(files, rows_written=files.count())

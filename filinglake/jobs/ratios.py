@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions import paths
+from filinglake.jobs.prices import stored_near
 from filinglake.jobs.run import JobResult, JobRun, tally
 from filinglake.jobs.statements import readable_files, tag_matches
 from filinglake.operators.joins import prefilter
-from filinglake.plans import concepts, filings, prices, ratios, statements, stored_ratios, worklists
+from filinglake.plans import artifacts, bars, concepts, filings, prices, ratios, statements, stored_ratios, worklists
 from filinglake.schemas import FILING_KEY, STATEMENTS
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
@@ -51,6 +52,22 @@ def backfill_ratios(lake: Lake) -> JobResult:
     return run.finish(filled, processed=lake.table("financial_ratios").upsert(_stamped(filled)).count())
 
 
+def list_stale_ratios(lake: Lake) -> JobResult:
+    """List in ``stale_ratios`` the stored ratios whose statements or prices were corrected after they were written."""
+    run = JobRun(lake, "stale_ratio_worklist")
+    current = stored_ratios.current(lake.read("financial_ratios"), *ratios.DATES)
+    current, probes = materialize(current.select(*FILING_KEY, *ratios.DATES, "created_at")), ratios.price_probes()
+    delivered = bars.standardize(lake.read("price_bars", spread=True))
+    stale = stored_ratios.stale(
+        current,
+        filings.filings(lake.read("filing_metadata")),
+        artifacts.named_files(lake.bucket.listing(*STATEMENTS), lake.layout, *STATEMENTS),
+        prices.repriced(current, stored_near(lake, current, probes), delivered, probes),
+    )
+    listed = lake.table("stale_ratios").replace(stale)
+    return run.finish(listed, queued=listed.count())
+
+
 def stored_and_fresh(lake: Lake) -> tuple[DataFrame, DataFrame]:
     """The ratio table's current rows, and the ratios of the same filings computed afresh."""
     current = stored_ratios.current(lake.read("financial_ratios"), *ratios.DATES, "shares_outstanding", "data_source")
@@ -60,7 +77,7 @@ def stored_and_fresh(lake: Lake) -> tuple[DataFrame, DataFrame]:
 
 def ratios_for(lake: Lake, linked: DataFrame, match_tags: bool = False) -> DataFrame:
     """The ratios of linked filings, reading only the statements and prices that they need."""
-    near = prices.in_reach(linked, lake.read("price_data"), ratios.price_probes())
+    near = stored_near(lake, linked, ratios.price_probes())
     return ratios.compute(linked, _figures(lake, statement_files_for(lake, linked), match_tags), near)
 
 

@@ -34,6 +34,7 @@ class JobRun:
         self.job_name = job_name
         self.label = f"{job_name}-{self.run_id}"
         self._files = lake.files
+        self._lake_folders = lake.folders
         self._outcomes = lake.table(f"{job_name}_outcomes")
         self._folder = f"{lake.output}/runs/{self.run_id}"
         self._summary_path = f"{self._folder}/{job_name}.json"
@@ -43,6 +44,10 @@ class JobRun:
         """The summary, if this job has already finished in this run."""
         return json.loads(self._files.read_text(self._summary_path)) if self._files.exists(self._summary_path) else None
 
+    def has_finished(self, run_id: str) -> bool:
+        """Whether this job left a summary in the run with that id."""
+        return any(self._files.exists(f"{folder}/runs/{run_id}/{self.job_name}.json") for folder in self._lake_folders)
+
     def export(self, rows: DataFrame) -> str:
         """Write rows as JSON lines beside the summary, for whoever acts on this run, and give their folder."""
         folder = f"{self._folder}/{self.job_name}-{uuid.uuid4().hex[:8]}"

@@ -13,7 +13,7 @@ from filinglake.functions.times import utc_day
 from filinglake.jobs.run import JobResult, JobRun
 from filinglake.models import price_direction, store
 from filinglake.models.text_classifier import TextClassifier
-from filinglake.plans import analyses, texts
+from filinglake.plans import analyses, assessments
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
@@ -39,8 +39,8 @@ def label_news(lake: Lake, split: date, reuse: bool = False) -> JobResult:
     articles = lake.read("news_articles", spread=True).select(
         "article_id",
         utc_day("published_at").alias("day"),
-        F.concat_ws("\n", "headline", "story").alias("text"),
-        F.when(F.col("impact_label").isin(*texts.IMPACTS), F.col("impact_label")).alias("label"),
+        assessments.article_text().alias("text"),
+        assessments.known_impact().alias("label"),
     )
     labelled = _label(lake, run, articles, split, "Neutral", reuse)
     rows = lake.table("news_impacts").replace(
@@ -53,10 +53,14 @@ def label_filings(lake: Lake, split: date, reuse: bool = False) -> JobResult:
     """Learn sentiments from the PDFs analysed before the split, and label all others, in ``filing_sentiments``."""
     run = JobRun(lake, "filing_sentiment")
     objects = lake.bucket.objects("pdf", "analysis")
-    verdicts = texts.verdicts(texts.plain_texts(objects, lake.layout, "analysis"), "Sentiment", texts.FILING_SENTIMENTS)
+    verdicts = analyses.known_sentiments(objects, lake.layout)
     pdfs = analyses.filing_prose(objects, lake.layout).join(verdicts, FILING_KEY, "left")
+    # A PDF whose prose cannot be read gets no day, so nothing is learnt from it, and is labelled as an empty one.
     examples = pdfs.select(
-        *FILING_KEY, utc_day("modified_at").alias("day"), F.col("prose").alias("text"), F.col("verdict").alias("label")
+        *FILING_KEY,
+        F.when(F.isnotnull("prose"), utc_day("modified_at")).alias("day"),
+        F.concat_ws("", "prose").alias("text"),
+        F.col("verdict").alias("label"),
     )
     labelled = _label(lake, run, materialize(examples), split, "Mix", reuse)
     rows = lake.table("filing_sentiments").replace(

@@ -73,7 +73,7 @@ def import_facts(lake: Lake) -> JobResult:
     # Only the few documents that gave no fact are parsed again, to tell the broken from the merely empty.
     factless = prefilter(landed, missing_from(landed.select("filing_url"), facts, ["filing_url"]))
     broken = documents.parse(factless).filter("document IS NULL").select("filing_url", "xbrl_json")
-    set_aside = lake.table("broken_documents").replace(broken)
+    set_aside = lake.table("broken_documents").replace(documents.with_problem(broken))
     return run.finish(facts, rows_written=facts.count(), set_aside=set_aside.count())
 
 

@@ -7,18 +7,18 @@ counts, entirely in Spark expressions.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions import pdf
+from filinglake.functions import paths, pdf
+from filinglake.functions.text import accession
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
 from filinglake.operators.inference import PdfReader, TextModel, ask_model
-from filinglake.operators.joins import lookup, prefilter, unbroadcast
-from filinglake.operators.rows import across_cores, count_by, first_match, union_all
-from filinglake.plans import analyses, assessments, filings, news, texts, worklists
-from filinglake.schemas import FILING_KEY
+from filinglake.operators.joins import lookup, prefilter
+from filinglake.operators.rows import across_cores, count_by, first_match, total, union_all
+from filinglake.plans import analyses, assessments, filings, news, statements, texts, worklists
+from filinglake.schemas import FILING_KEY, STATEMENTS
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
 
-# A model is shown this many leading headlines of each impact, along with the counts over all articles.
-HEADLINES_FOR_MODEL = 20
+_NEEDS_READER = "the text of this PDF cannot be read without a PDF reader"
 
 
 def assess_headlines(
@@ -66,13 +66,18 @@ def analyse_filings(
 ) -> JobResult:
     """Write an analysis for each stored PDF that has none, and return each file's outcome.
 
-    Uncompressed PDFs are read as they are; others need a ``pdf_reader``.
+    Each analysis starts with the filing's six key metrics. Uncompressed PDFs are read as they are. Others need a
+    ``pdf_reader``; until one is given they fail and get no file, and so are tried again.
     """
     run = JobRun(lake, "qualitative_analysis", run_id)
     worklist = materialize(worklists.analyses(lake.bucket.listing("pdf", "analysis"), lake.layout))
     opened = _open_pdfs(lake, worklists.pending(worklist), pdf_reader)
-    tried = _analyse(lake, across_cores(worklists.pending(opened), "object_path"), model)
-    outcomes = run.record(union_all([tried, worklists.settled(worklist), worklists.settled(opened).drop("prose")]))
+    judged = materialize(_judge_pdfs(worklists.pending(worklist), opened))
+    chosen = worklists.pending(judged)
+    prose = across_cores(opened.select("object_path", "prose"), "object_path", size=total(chosen, "prose_bytes"))
+    tried = _analyse(lake, prose.join(_with_metrics(lake, chosen), "object_path"), model)
+    untried = [worklists.settled(worklist), worklists.settled(judged).drop("prose_bytes")]
+    outcomes = run.record(union_all([tried, *untried]))
     return run.finish(outcomes, **tally(outcomes))
 
 
@@ -85,9 +90,7 @@ def _assess(
         findings = assessments.with_findings(assessments.digests(reports, articles, lookback_days))
         answered = _as_answer(findings, "body")
     else:
-        digests = assessments.digests(reports, articles, lookback_days, HEADLINES_FOR_MODEL)
-        request = F.when(F.col("article_count") > 0, assessments.request_text(lookback_days)).alias("request")
-        answered = ask_model(digests.select(*FILING_KEY, "filed_date", "article_count", request), model)
+        answered = assessments.model_answers(reports, articles, model, lookback_days)
 
     files = answered.select(
         *FILING_KEY,
@@ -102,29 +105,53 @@ def _assess(
 
 
 def _open_pdfs(lake: Lake, pending: DataFrame, reader: PdfReader | None) -> DataFrame:
-    """Add each pending PDF's ``prose``, and a status unless it is the first good file for its output path."""
+    """The ``prose`` of each complete pending PDF, or the ``problem`` in reading it, materialized at the scan."""
     objects = lake.bucket.objects("pdf", only=lambda listed: prefilter(listed, pending.select("object_path")))
     complete = objects.filter(pdf.is_complete("payload"))
     if reader is None:
         prose = complete.select("object_path", pdf.prose("payload").alias("prose"))
-    else:
-        read = ask_model(complete.selectExpr("object_path", "payload AS request"), reader, attempts=1)
-        prose = read.selectExpr("object_path", "answer AS prose")
-    opened = materialize(pending.join(unbroadcast(prose), "object_path", "left"))
-    firsts = opened.dropna(subset="prose").groupBy("output_path").agg(F.min("object_path").alias("first_path"))
-    cases = {"error_generate_bad_pdf": F.isnull("prose"), "skipped_existing": F.expr("object_path != first_path")}
-    return lookup(opened, firsts, ["output_path"]).withColumn("status", first_match(cases)).drop("first_path")
+        return materialize(prose).withColumn("problem", F.when(F.isnull("prose"), _NEEDS_READER))
+    read = ask_model(complete.selectExpr("object_path", "payload AS request"), reader, attempts=1, may_be_empty=True)
+    return materialize(read.toDF("object_path", "prose", "problem"))
+
+
+def _judge_pdfs(pending: DataFrame, opened: DataFrame) -> DataFrame:
+    """Give each PDF a status unless it is the first readable one for its output path. No prose is moved for this."""
+    sizes = opened.select("object_path", F.octet_length("prose").alias("prose_bytes"), "problem")
+    sized = pending.join(sizes, "object_path", "left")
+    firsts = sized.dropna(subset="prose_bytes").groupBy("output_path").agg(F.min("object_path").alias("first_path"))
+    cases = {
+        "error_generate_bad_pdf": F.expr("prose_bytes IS NULL AND problem IS NULL"),
+        "skipped_existing": F.expr("object_path != first_path"),
+        "error_generate": F.isnull("prose_bytes"),
+    }
+    return lookup(sized, firsts, ["output_path"]).withColumn("status", first_match(cases)).drop("first_path")
+
+
+def _with_metrics(lake: Lake, pdfs: DataFrame) -> DataFrame:
+    """Add the metrics of the filing that each output path names. Only the statements of those tickers are opened."""
+    owner = paths.owner("output_path")
+    owners = pdfs.select(
+        F.struct("object_path", *FILING_KEY, "output_path").alias("pdf"),
+        owner["ticker"].alias("ticker"),
+        accession(owner["accession_number"]).alias("accession_number"),
+    )
+    tickers = owners.select("ticker")
+    objects = lake.bucket.objects(
+        *STATEMENTS, only=lambda listed: prefilter(listed, tickers, paths.owner("object_path")["ticker"])
+    )
+    figures = materialize(statements.figures(statements.readable_files(objects, lake.layout)))
+    reports = filings.reports(prefilter(lake.read("filing_metadata"), tickers))
+    return analyses.with_metrics(owners, figures, reports).select("pdf.*", "metrics")
 
 
 def _analyse(lake: Lake, pdfs: DataFrame, model: TextModel | None) -> DataFrame:
-    """Write the analyses of opened PDFs, and give each one's text and status."""
-    if model is None:
-        answered = _as_answer(analyses.with_analysis(pdfs), "analysis")
-    else:
-        answered = ask_model(pdfs.withColumn("request", analyses.request_text()).drop("prose"), model)
-    files = answered.selectExpr("object_path AS pdf_path", *FILING_KEY, "output_path AS object_path", "answer", "error")
+    """Write the analyses of PDFs with prose and metrics, and give each one's text and status."""
+    answered = analyses.model_answers(pdfs, model) if model else _as_answer(analyses.with_analysis(pdfs), "analysis")
+    kept = [*FILING_KEY, "metrics"]
+    files = answered.selectExpr("object_path AS pdf_path", *kept, "output_path AS object_path", "answer", "error")
     return _put_texts(lake, files, "answer", ("success", "error_generate", "error_worker")).selectExpr(
-        "pdf_path AS object_path", *FILING_KEY, "object_path AS output_path", "status", "answer AS analysis", "problem"
+        "pdf_path AS object_path", *kept, "object_path AS output_path", "status", "answer AS analysis", "problem"
     )
 
 

@@ -8,9 +8,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.linalg import SparseVector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.operators.rows import count_by
+
 HASHED_TERMS = 2**17
 
 
@@ -24,13 +27,20 @@ class TextClassifier:
     @classmethod
     def train(cls, examples: DataFrame, fallback: str) -> "TextClassifier":
         """Learn from ``text`` and ``label``, which takes a handful of values."""
-        labels = sorted(row.label for row in examples.select("label").distinct().collect())
+        sizes = count_by(examples, "label")
+        labels = sorted(sizes)
         if len(labels) < 2:
             return cls(None, labels or [fallback])
-        index = F.array_position(F.lit(labels), F.col("label")) - 1.0
-        training = _with_features(examples).select("features", index.alias("label"))
-        # Every task sends a full count vector per label, so there should be no more tasks than cores.
-        return cls(NaiveBayes().fit(training.coalesce(examples.sparkSession.sparkContext.defaultParallelism)), labels)
+        terms = _with_features(examples).select("label", F.explode(F.unwrap_udt("features")["indices"]).alias("term"))
+        counts = terms.groupBy("label", "term").count().toArrow().to_pydict()
+        # A label's mean example, weighted by their number, gives the model that all examples would.
+        means = {label: {} for label in labels}
+        for label, term, count in zip(*counts.values()):
+            means[label][term] = count / sizes[label]
+        vectors = {label: SparseVector(HASHED_TERMS, mean) for label, mean in means.items()}
+        rows = [(float(no), float(sizes[label]), vectors[label]) for no, label in enumerate(labels)]
+        training = examples.sparkSession.createDataFrame(rows, ["label", "weight", "features"]).coalesce(1)
+        return cls(NaiveBayes(weightCol="weight").fit(training), labels)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``text`` with the ``predicted`` label."""

@@ -1,59 +1,134 @@
-"""JSON of any shape and depth as dotted paths and leaves.
+"""JSON of any shape and depth as dotted paths and leaves, in Spark expressions and without a shuffle.
 
-No built-in expression descends to an unknown depth, so this is one of the few steps that run in Python.
+Spark's own JSON readers limit depth and length and pass numbers through doubles. So a text is cut into tokens by a
+pattern, and one fold over the tokens keeps the stack of open containers, checks the grammar and notes each leaf.
 """
 
-import json
-from collections.abc import Iterator
-from itertools import islice
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from filinglake.operators.rows import computed_once
 
-_LEAVES_PER_BATCH = 50_000
+_SPACE = r"[ \t\r\n]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+
+# A token is a scalar or a bracket with the comma and key before it. Whatever is no token ends the list as an empty one.
+_TOKEN = (
+    rf"\G{_SPACE}(?:((?:,{_SPACE})?+(?:{_STRING}{_SPACE}:{_SPACE})?+)({_STRING}|{_NUMBER}|true|false|null|[\[\]{{}}])"
+    r"|(?s:.)++)"
+)
+
+_TOKENS = r"""zip_with(heads, values, (head, value) -> named_struct(
+    'has_comma', startswith(head, ','),
+    'key', btrim(head, ',: \t\r\n'),
+    'closer', CASE value WHEN '{' THEN '}' WHEN '[' THEN ']' END,
+    'value', value
+))"""
+
+_STEP = "concat(s.path, if(s.closer = ']', string(s.items), substr(t.key, 2, length(t.key) - 2)))"
+
+# The leaves are gathered in runs, since adding to one long list would copy it every time.
+_STATE = {
+    "at": "1",
+    "valid": "true",
+    "path": "''",
+    "closer": "''",
+    "items": "0",
+    "outer": "CAST(array() AS array<struct<path_size: int, closer: string, items: int, at: int>>)",
+    "inner_depth": "0",
+    "run": "CAST(array() AS array<struct<path: string, first: int, last: int>>)",
+    "runs": "CAST(array() AS array<array<struct<path: string, first: int, last: int>>>)",
+}
 
 
 def flatten_json(rows: DataFrame, key: str, text: str) -> DataFrame:
     """One row of key, leaf_path and leaf_text per leaf of every text that is one complete JSON object.
 
-    List positions are path steps too. A list directly inside a list is a leaf, given as JSON text.
+    List positions are path steps too. Numbers are given as written. A list directly inside a list is a leaf, given as
+    JSON text.
     """
-    schema = pa.schema([(name, pa.string()) for name in (key, "leaf_path", "leaf_text")])
-
-    def flatten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        documents = (pair for batch in batches for pair in zip(*batch.to_pydict().values()))
-        leaves = (leaf for name, document in documents for leaf in _leaves(name, document))
-        while chunk := list(islice(leaves, _LEAVES_PER_BATCH)):
-            yield pa.record_batch([_strings(values) for values in zip(*chunk)], schema=schema)
-
-    return rows.select(key, text).dropna().mapInArrow(flatten, ", ".join(f"{name} string" for name in schema.names))
-
-
-def _leaves(name: str, text: str) -> Iterator[tuple[str, str, str | None]]:
-    try:
-        document = json.loads(text, parse_constant=_refuse)
-    except (ValueError, RecursionError):
-        return
-    pending = [("", document)] if isinstance(document, dict) else []
-    while pending:
-        prefix, node = pending.pop()
-        in_object = isinstance(node, dict)
-        for step, value in node.items() if in_object else enumerate(node):
-            if isinstance(value, str) or value is None:
-                yield name, f"{prefix}{step}", value
-            elif isinstance(value, dict) or (in_object and isinstance(value, list)):
-                pending.append((f"{prefix}{step}.", value))
-            else:
-                yield name, f"{prefix}{step}", json.dumps(value, ensure_ascii=False, separators=(",", ":"))
-
-
-def _refuse(constant: str):
-    raise ValueError(f"{constant} is not JSON")
-
-
-def _strings(values: tuple[str | None, ...]) -> pa.Array:
-    try:
-        return pa.array(values, pa.string())
-    except UnicodeEncodeError:
-        # JSON can escape half of a surrogate pair, which UTF-8 cannot hold.
-        return pa.array([value and value.encode(errors="replace") for value in values], pa.string())
+
+    def leaf(span: Column) -> Column:
+        value, size = F.get("values", span["first"] - 1), span["last"] - span["first"]
+        rest = F.transform(F.sequence(span["first"], span["last"] - 1), _written)
+        leaf_text = (
+            F.when(value.startswith('"'), _unescaped(F.substr(value, F.lit(2), F.length(value) - 2)))
+            .when(size > 0, F.concat(value, F.array_join(rest, "")))
+            .when(value != "null", value)
+        )
+        return F.struct(_unescaped(span["path"]).alias("leaf_path"), leaf_text.alias("leaf_text"))
+
+    leaves = F.when(F.col("is_object"), F.transform("leaves", leaf))
+    return _walked(rows.select(key, text), text).select(key, F.inline(leaves))
+
+
+def flag_json_objects(rows: DataFrame, text: str, flag: str) -> DataFrame:
+    """Add whether each text is one complete JSON object, however large or deep."""
+    return _walked(rows, text).select(*rows.columns, F.col("is_object").alias(flag))
+
+
+def _walked(rows: DataFrame, text: str) -> DataFrame:
+    heads, values = (F.regexp_extract_all(text, F.lit(_TOKEN), group) for group in (1, 2))
+    walked = computed_once(computed_once(rows, heads=heads, values=values), walk=_walk())
+    is_object = F.expr("coalesce(walk.valid AND walk.closer = '' AND get(values, 0) = '{', false)")
+    return walked.withColumns({"is_object": is_object, "leaves": F.expr("concat(flatten(walk.runs), walk.run)")})
+
+
+def _walk() -> Column:
+    """Fold the tokens. ``inner_depth`` counts the open containers from an inner list on, in which nothing is a leaf."""
+
+    def state(**changes: str) -> str:
+        changes["at"] = "s.at + 1"
+        return _struct({name: changes.get(name, f"s.{name}") for name in _STATE})
+
+    def noting(condition: str, path: str, first: str) -> dict[str, str]:
+        leaf = _struct({"path": path, "first": first, "last": "s.at"})
+        return {
+            "run": f"if({condition}, concat(if(size(s.run) < 64, s.run, array()), array({leaf})), s.run)",
+            "runs": f"if({condition} AND size(s.run) = 64, concat(s.runs, array(s.run)), s.runs)",
+        }
+
+    fits = """s.valid AND t.value != '' AND t.has_comma = (s.items > 0) AND (t.key != '') = (s.closer = '}')
+        AND (s.closer != '' OR s.at = 1)"""
+    frame = _struct({"path_size": "length(s.path)", "closer": "s.closer", "items": "s.items + 1", "at": "s.at"})
+    opening = state(
+        valid=fits,
+        path=f"if(s.at = 1 OR s.inner_depth > 0, s.path, concat({_STEP}, '.'))",
+        closer="t.closer",
+        items="0",
+        outer=f"concat(array({frame}), s.outer)",
+        inner_depth="if(s.inner_depth > 0 OR s.closer = ']' AND t.closer = ']', s.inner_depth + 1, 0)",
+    )
+    closing = state(
+        valid="s.valid AND NOT t.has_comma AND t.key = ''",
+        path="left(s.path, s.outer[0].path_size)",
+        closer="s.outer[0].closer",
+        items="s.outer[0].items",
+        outer="slice(s.outer, 2, size(s.outer))",
+        inner_depth="greatest(s.inner_depth - 1, 0)",
+        **noting("s.inner_depth = 1", "left(s.path, length(s.path) - 1)", "s.outer[0].at"),
+    )
+    scalar = state(
+        valid=f"{fits} AND t.value NOT IN ('}}', ']')",
+        items="s.items + 1",
+        **noting("s.inner_depth = 0", _STEP, "s.at"),
+    )
+    is_closing = "t.value = s.closer AND s.closer != ''"
+    return F.expr(
+        f"""aggregate({_TOKENS}, {_struct(_STATE)}, (s, t) ->
+            CASE WHEN t.closer IS NOT NULL THEN {opening} WHEN {is_closing} THEN {closing} ELSE {scalar} END)"""
+    )
+
+
+def _struct(fields: dict[str, str]) -> str:
+    return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in fields.items())})"
+
+
+def _written(token: Column) -> Column:
+    return F.concat(F.btrim(F.get("heads", token), F.lit(" \t\r\n")), F.get("values", token))
+
+
+def _unescaped(content: Column) -> Column:
+    listed = F.from_json(F.concat(F.lit('["'), content, F.lit('"]')), "array<string>", {"maxStringLen": 2**31 - 1})
+    return F.when(content.contains("\\"), listed[0]).otherwise(content)

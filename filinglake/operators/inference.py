@@ -1,19 +1,31 @@
 """Run a caller's text model over rows, so that one failing call fails one row."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filinglake.operators.joins import lookup
+from filinglake.operators.rows import across_cores, total, union_all
+from filinglake.session import materialize
+
 # Takes a request and returns the answer. It is pickled to the executors, so it should load its weights on first use.
 TextModel = Callable[[str], str]
 
 # The same, for reading the text out of a PDF's bytes.
 PdfReader = Callable[[bytes], str]
 
+# A request for a merge holds at most this many earlier answers.
+ANSWERS_PER_REQUEST = 32
+
+# However many texts a key has, one task packs only about this many requests of them.
+_REQUESTS_PER_LANE = 8
+
 
-def ask_model(rows: DataFrame, model: TextModel | PdfReader, attempts: int = 3) -> DataFrame:
+def ask_model(
+    rows: DataFrame, model: TextModel | PdfReader, attempts: int = 3, may_be_empty: bool = False
+) -> DataFrame:
     """Replace the ``request`` column with the model's ``answer`` or an ``error``. A null request gets neither.
 
     Spread the rows evenly beforehand. A model need not answer the same twice, so use the result only once.
@@ -23,7 +35,7 @@ def ask_model(rows: DataFrame, model: TextModel | PdfReader, attempts: int = 3)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            outcomes = [_ask(model, request, attempts) for request in batch["request"].to_pylist()]
+            outcomes = [_ask(model, request, attempts, may_be_empty) for request in batch["request"].to_pylist()]
             answers = pa.array([answer for answer, _ in outcomes], pa.string())
             errors = pa.array([error for _, error in outcomes], pa.string())
             yield batch.select(kept).append_column("answer", answers).append_column("error", errors)
@@ -31,13 +43,53 @@ def ask_model(rows: DataFrame, model: TextModel | PdfReader, attempts: int = 3)
     return rows.mapInArrow(run, schema)
 
 
-def _ask(model: Callable, request: str | bytes | None, attempts: int) -> tuple[bytes | None, str | None]:
+def ask_in_parts(
+    texts: DataFrame, key: Sequence[str], title: Column, model: TextModel, size: Column, limit: int
+) -> DataFrame:
+    """Give a model all texts of each key, in requests of bounded size that start with the title.
+
+    ``texts`` is materialized and has the key, a ``place`` that orders a key's rows, and a ``text`` or an ``error``. A
+    request is closed once the sizes of its texts reach the limit. The result is materialized too, with one such row per
+    request, which says whether it ``is_whole``, its key's only one. An error among the texts spares the call.
+    """
+    totals = texts.groupBy(*key).agg(F.sum(size).alias("total"))
+    lane = F.pmod(F.xxhash64("place"), F.ceil(F.col("total") / (limit * _REQUESTS_PER_LANE)))
+    laned = lookup(texts, totals, key, "inner").withColumn("lane", lane)
+    laned = across_cores(laned, *key, "lane", size=total(texts, F.octet_length("text")))
+    in_lane = Window.partitionBy(*key, "lane").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    before = F.sum(size).over(in_lane) - size
+    parts = laned.withColumn("part", F.floor(before / limit)).groupBy(*key, "lane", "part")
+    packed = parts.agg(
+        F.min("place").alias("place"),
+        F.sort_array(F.collect_list(F.struct("place", "text")))["text"].alias("texts"),
+        F.max("error").alias("earlier_error"),
+        (F.sum(size) == F.max("total")).alias("is_whole"),
+    )
+    request = F.when(F.isnull("earlier_error"), F.concat_ws("\n\n", title, "texts"))
+    answered = ask_model(packed.withColumn("request", request).drop("texts"), model)
+    error = F.coalesce("earlier_error", "error").alias("error")
+    return materialize(answered.select(*key, "place", F.col("answer").alias("text"), error, "is_whole"))
+
+
+def merge_answers(answers: DataFrame, key: Sequence[str], title: Column, model: TextModel) -> DataFrame:
+    """Have a model merge the answers of each key, a bounded number at a time, into one ``answer`` or an ``error``."""
+    merged, waiting = [], materialize(answers.select(*key, "place", "text", "error"))
+    while not merged or not waiting.isEmpty():
+        parts = ask_in_parts(waiting, key, title, model, F.lit(1), ANSWERS_PER_REQUEST)
+        merged.append(parts.filter("is_whole").select(*key, F.col("text").alias("answer"), "error"))
+        waiting = parts.filter("NOT is_whole").drop("is_whole")
+    return union_all(merged)
+
+
+def _ask(
+    model: Callable, request: str | bytes | None, attempts: int, may_be_empty: bool
+) -> tuple[bytes | None, str | None]:
     if request is None:
         return None, None
     for _ in range(attempts):
         try:
             answer = model(request)
-            if answer and answer.strip():
+            if answer is not None and (may_be_empty or answer.strip()):
                 return answer.encode(errors="replace"), None
             problem = "the model gave an empty answer"
         except Exception as error:

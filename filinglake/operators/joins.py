@@ -11,10 +11,12 @@ from filinglake.session import materialize
 BROADCAST_BYTES = "spark.filinglake.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
-# Salting cuts the commonest keys, at most this many, into parts of no fewer rows than this.
-SALTED_KEYS = 64
+# Salting cuts a common key into parts of no fewer rows than this.
 ROWS_PER_SALT = 500
 
+# The table of salted keys is broadcast, so it has at most this many. Any further key has under a millionth of the rows.
+SALTED_KEYS = 1_000_000
+
 # 128 million bits, which keep a filter selective up to some tens of millions of keys.
 FILTER_WORDS = 2**21
 
@@ -39,19 +41,18 @@ def salted_lookup(
     Adaptive execution goes by the bytes that enter a join, so it misses a hot key whose narrow rows each pick up a
     whole document. Only the rows of salted keys are copied on the other side, which is never broadcast.
     """
-    key_hash = F.xxhash64(*on)
-    counts = rows.groupBy(key_hash).count().filter(F.col("count") >= 2 * ROWS_PER_SALT)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    parts = {
-        key: min(count // ROWS_PER_SALT, 4 * tasks) for key, count in counts.sort(F.desc("count")).take(SALTED_KEYS)
-    }
-    if not parts:
-        return lookup(rows, unbroadcast(other), on, how)
-    table = F.map_from_arrays(F.lit(list(parts)).cast("array<bigint>"), F.lit(list(parts.values())))
-    salts = F.coalesce(F.try_element_at(table, key_hash), F.lit(1))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
-    copies = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(salted, unbroadcast(copies), [*on, "_salt"], how).drop("_salt")
+    return _salted(rows, other, on, how, spread_by, _hot_keys(rows, on))
+
+
+def fetch(worklist: DataFrame, large: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """The inner join of a narrow, materialized worklist to wide rows, which are moved only if they must be.
+
+    A worklist that fits and has no hot key is broadcast to the scan. Otherwise the wanted rows are shuffled once.
+    """
+    hot = _hot_keys(worklist, on)
+    if hot is None and fits_broadcast(worklist):
+        return large.join(F.broadcast(worklist), list(on))
+    return _salted(worklist, prefilter(large, worklist.select(*on)), on, "inner", spread_by, hot)
 
 
 def missing_from(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -115,3 +116,27 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *key: Column) -> DataFrame:
     may_be_wanted = (word(hashed) == F.col("_word")) & (bits(hashed).bitwiseAND(F.bitwise_not("_bits")) == 0)
     keyed = rows.withColumn("_key_hash", F.xxhash64(*(key or wanted.columns)))
     return keyed.join(F.broadcast(words), may_be_wanted, "left_semi").drop("_key_hash")
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:
+    """The hash of each common key and its number of salts, or None if no key is common."""
+    most_salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = rows.groupBy(F.xxhash64(*on).alias("_hot")).count().filter(F.col("count") >= 2 * ROWS_PER_SALT)
+    salts = F.least(F.floor(F.col("count") / ROWS_PER_SALT), F.lit(most_salts)).alias("_salts")
+    hot = counts.sort(F.desc("count")).limit(SALTED_KEYS).select("_hot", salts).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(hot)) if hot.num_rows else None
+
+
+def _salted(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], how: str, spread_by: Sequence[str], hot: DataFrame | None
+) -> DataFrame:
+    if hot is None:
+        return lookup(rows, unbroadcast(other), on, how)
+
+    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.withColumn("_hot", F.xxhash64(*on)).join(hot, "_hot", "left").fillna(1, "_salts")
+        return counted.withColumn("_salt", salt).drop("_hot", "_salts")
+
+    salted = with_salt(rows, F.pmod(F.hash(*spread_by), F.col("_salts")))
+    copies = with_salt(other, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)))
+    return lookup(salted, unbroadcast(copies), [*on, "_salt"], how).drop("_salt")

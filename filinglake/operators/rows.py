@@ -7,6 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# Where rows are spread for costly work, a task gets at most about this many bytes of it.
+TASK_BYTES = 16 * 1024 * 1024
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns so that they are evaluated once per row.
@@ -18,9 +21,17 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(values)))
 
 
-def across_cores(rows: DataFrame, *key: str) -> DataFrame:
-    """Spread rows evenly, by a unique key, for work that costs far more than their bytes suggest."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *key)
+def across_cores(rows: DataFrame, *key: str, size: int | None = None) -> DataFrame:
+    """Spread rows evenly, by a unique key, for work that costs far more than their bytes suggest.
+
+    Unless the rows are known to be few, give their ``size`` in bytes, so that the number of tasks grows with it.
+    """
+    return rows.repartition(max(rows.sparkSession.sparkContext.defaultParallelism, (size or 0) // TASK_BYTES), *key)
+
+
+def total(rows: DataFrame, amount: Column | str) -> int:
+    """The sum of an amount over all rows."""
+    return rows.select(F.sum(amount)).first()[0] or 0
 
 
 def task_group() -> Column:

@@ -7,8 +7,11 @@ from filinglake.functions import outline, pdf
 from filinglake.functions.paths import Layout
 from filinglake.functions.times import parse_date
 from filinglake.functions.tone import by_sign, mentions, tone, topic
-from filinglake.operators.rows import across_cores, computed_once
-from filinglake.plans import metrics, statements
+from filinglake.models.text_classifier import TextClassifier
+from filinglake.operators.inference import TextModel, ask_model
+from filinglake.operators.joins import lookup
+from filinglake.operators.rows import across_cores, computed_once, total
+from filinglake.plans import metrics, statements, texts
 from filinglake.plans.artifacts import named_files
 from filinglake.plans.metrics import METRIC_LABELS
 from filinglake.plans.texts import AMOUNT_UNITS, FILING_SENTIMENTS, OUTLOOKS
@@ -21,48 +24,73 @@ POINTS = 3
 # Prose counts as mixed unless one side leads by this share of the sentences that take a side.
 _CLEAR_LEAD = 0.25
 
-_METRICS = "array<struct<label: string, line: string, yoy_pct: double>>"
+_METRICS_TITLE = "Key Metrics & Trends"
 
 _TASK = (
-    "Using only the filing below, write bullets under these headings: Key Metrics & Trends (each as "
-    "'METRIC: VALUE; CHANGE%; Accel, Decel or N/A'), Strengths & Risks, Performance Snapshot (ending in "
-    "'Sentiment: Pos, Neg or Mix; Tone: WORD'), Investment Signals, Guidance & Catalysts (ending in "
-    "'Outlook: Bull, Bear or Neu; Catalyst: WORD')."
+    "Using only the key metrics and the filing below, write bullets under these headings: Strengths & Risks, "
+    "Performance Snapshot (ending in 'Sentiment: Pos, Neg or Mix; Tone: WORD'), Investment Signals, Guidance & "
+    "Catalysts (ending in 'Outlook: Bull, Bear or Neu; Catalyst: WORD')."
 )
 
 
 def filing_prose(objects: DataFrame, layout: Layout) -> DataFrame:
-    """The key, modified_at and ``prose`` of each well-named PDF that is complete."""
+    """The key, modified_at and ``prose`` of each well-named PDF that is complete. Unreadable prose is null."""
     complete = named_files(objects, layout, "pdf").filter(pdf.is_complete("payload"))
     return complete.select(*FILING_KEY, "modified_at", pdf.prose("payload").alias("prose"))
 
 
-def request_text() -> Column:
-    """What a text model is given for a filing: the task and the whole prose."""
-    return F.concat_ws("\n\n", F.lit(_TASK), "prose")
+def known_sentiments(objects: DataFrame, layout: Layout) -> DataFrame:
+    """The key and ``verdict`` of each stored analysis that states a sentiment."""
+    return texts.verdicts(texts.plain_texts(objects, layout, "analysis"), "Sentiment", FILING_SENTIMENTS)
 
 
-def key_metrics(statement_files: DataFrame) -> DataFrame:
-    """Per filing, its ``metrics`` as lines for an analysis, from its readable statement files."""
-    period = F.max(parse_date(statements.cell("period_end_date"))).alias("report_end_date")
-    figures = materialize(statements.figures(statement_files, period))
-    # Periods a year apart are of the same form, so the form need not be known.
-    reports = figures.select(*FILING_KEY, "report_end_date", F.lit("report").alias("form_type"))
-    labels = F.map_from_arrays(F.lit(list(METRIC_LABELS)), F.lit(list(METRIC_LABELS.values())))
-    label = F.try_element_at(labels, "metric")
-    trend = F.concat_ws(" from ", "trend", F.when(F.col("trend") != "N/A", _percent(F.col("prior_yoy_pct"))))
-    line = F.format_string("%s: %s; %s; %s", label, _dollars(F.col("current_value")), _percent(F.col("yoy_pct")), trend)
-    entry = F.struct(label.alias("label"), line.alias("line"), "yoy_pct")
-    # A filing has at most one entry per metric.
-    return metrics.trends(reports, figures).groupBy(*FILING_KEY).agg(F.collect_list(entry).alias("metrics"))
+def model_answers(rows: DataFrame, model: TextModel) -> DataFrame:
+    """Replace ``prose`` with an analysis as ``answer``, or an ``error``. The model gets the metrics and all prose.
+
+    The metrics are put before its sections as they are, so that no model can misstate them.
+    """
+    stated = outline.sections({_METRICS_TITLE: [F.col("metrics.line")]})
+    request = F.concat_ws("\n", F.lit(_TASK), stated, F.lit("Filing:"), "prose")
+    answered = ask_model(rows.withColumn("request", request).drop("prose"), model)
+    return answered.withColumn("answer", F.concat(stated, F.lit("\n"), "answer"))
+
+
+def with_metrics(rows: DataFrame, figures: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add the list of six ``metrics`` to rows with a filing's key: label, current_value, yoy_pct, trend and line.
+
+    Values come from the materialized figures. Only a filing that is among the reports has changes and trends.
+    """
+    change = F.struct("metric", F.struct("yoy_pct", "prior_yoy_pct", "trend"))
+    changes = metrics.trends(reports, figures).groupBy(*FILING_KEY).agg(F.collect_list(change).alias("changes"))
+    joined = lookup(rows, metrics.current_values(figures).join(changes, FILING_KEY, "left"), FILING_KEY)
+
+    def entry(name: Column, place: Column) -> Column:
+        label, value = F.get(F.lit(list(METRIC_LABELS.values())), place), F.get("current_value", place)
+        move = F.try_element_at(F.map_from_entries("changes"), name)
+        trend = F.coalesce(move["trend"], F.lit("N/A"))
+        since = F.concat_ws(" from ", trend, F.when(trend != "N/A", _percent(move["prior_yoy_pct"])))
+        line = F.format_string("%s: %s; %s; %s", label, _dollars(value), _percent(move["yoy_pct"]), since)
+        fields = {"label": label, "current_value": value, "yoy_pct": move["yoy_pct"], "trend": trend, "line": line}
+        return F.struct(*(field.alias(name) for name, field in fields.items()))
+
+    return joined.select(*rows.columns, F.transform(F.lit(list(METRIC_LABELS)), entry).alias("metrics"))
+
+
+def stated_metrics(written: DataFrame) -> DataFrame:
+    """One row per written analysis and metric, with its numbers and the first line of the text that states it."""
+    lines = F.transform(F.split("analysis", "\n"), lambda line: F.btrim(line, F.lit(" *")))
+    stating = F.get(F.filter(lines, lambda line: line.startswith(F.concat("label", F.lit(":")))), 0)
+    return written.select("output_path", "analysis", F.inline("metrics")).select(
+        "output_path", F.col("label").alias("metric"), "current_value", "yoy_pct", "trend", stating.alias("metric_line")
+    )
 
 
-def with_analysis(rows: DataFrame) -> DataFrame:
-    """Add sentiment, outlook and the ``analysis`` text to rows with ``prose`` and, optionally, ``metrics``.
+def with_analysis(rows: DataFrame, judge: TextClassifier | None = None) -> DataFrame:
+    """Add sentiment, outlook and the ``analysis`` text to rows with ``prose`` and ``metrics``.
 
-    Every sentence is scored. The sentiment follows the prose; the outlook also weighs whether the metrics grew.
+    The sentiment is the prediction of a ``judge`` that has had verdicts to learn from, else the balance of all
+    sentences by their word-list tone. The outlook also weighs whether the metrics grew.
     """
-    none = F.array().cast(_METRICS)
     scored = F.transform(
         F.array_remove(F.split("prose", r"\n|(?<=[.!?]) +"), ""),
         lambda text: F.struct(tone(text).alias("tone"), outline.quoted(text).alias("text")),
@@ -71,7 +99,6 @@ def with_analysis(rows: DataFrame) -> DataFrame:
     strongest_first = F.array_sort(scored, lambda one, other: F.abs(other["tone"]) - F.abs(one["tone"]))
     rows = computed_once(rows, sentences=strongest_first).withColumns(
         {
-            "metrics": F.coalesce("metrics", none) if "metrics" in rows.columns else none,
             "good": F.expr("filter(sentences, s -> s.tone > 0).text"),
             "bad": F.expr("filter(sentences, s -> s.tone < 0).text"),
         }
@@ -79,34 +106,43 @@ def with_analysis(rows: DataFrame) -> DataFrame:
     lead = F.expr("size(good) - size(bad)")
     growing = F.expr("aggregate(metrics, 0D, (n, m) -> n + coalesce(if(m.label = 'Debt', -1, 1) * sign(m.yoy_pct), 0))")
     is_clear = F.abs(lead) > _CLEAR_LEAD * F.expr("size(good) + size(bad)")
-    rows = rows.withColumn("mood", F.when(is_clear, F.sign(lead)).otherwise(0)).withColumns(
+    mood = F.when(is_clear, F.sign(lead)).otherwise(0)
+    if judge and judge.model:
+        rows = judge.predict(rows.withColumn("text", F.concat_ws("", "prose")))
+        mood = F.expr("CASE predicted WHEN 'Pos' THEN 1 WHEN 'Neg' THEN -1 ELSE 0 END")
+    rows = computed_once(rows, mood=mood).drop("predicted").withColumns(
         {
             "sentiment": by_sign("mood", *FILING_SENTIMENTS),
             "outlook": by_sign(F.col("mood") + F.sign(growing), *OUTLOOKS),
         }
     )
     sections = {
-        "Key Metrics & Trends": [_metric_lines()],
+        _METRICS_TITLE: [F.col("metrics.line")],
         "Strengths & Risks": [_points("good", "Strength"), _points("bad", "Risk")],
         "Performance Snapshot": _snapshot(),
         "Investment Signals": _signals(),
         "Guidance & Catalysts": _guidance(),
     }
-    return rows.withColumn("analysis", outline.sections(sections)).drop("sentences", "good", "bad", "mood", "metrics")
+    return rows.withColumn("analysis", outline.sections(sections)).drop("sentences", "good", "bad", "mood")
 
 
 def analyses(objects: DataFrame, statement_files: DataFrame, layout: Layout) -> DataFrame:
-    """An analysis for every complete filing PDF, with the metrics of the filing's statement files."""
-    rows = filing_prose(objects, layout).join(key_metrics(statement_files), FILING_KEY, "left")
-    return with_analysis(across_cores(rows, *FILING_KEY)).select(*FILING_KEY, "sentiment", "outlook", "analysis")
-
+    """An analysis for every complete filing PDF, with the metrics of its statement files; null if it is unreadable.
 
-def _metric_lines() -> Column:
-    stated = F.map_from_arrays("metrics.label", "metrics.line")
-    return F.transform(
-        F.lit(list(METRIC_LABELS.values())),
-        lambda label: F.coalesce(F.try_element_at(stated, label), F.concat(label, F.lit(": Not stated; N/A; N/A"))),
-    )
+    Sentiments are judged as the stored analyses teach. The prose is shuffled once, into tasks sized by its bytes.
+    """
+    period = F.max(parse_date(statements.cell("period_end_date"))).alias("report_end_date")
+    figures = materialize(statements.figures(statement_files, period))
+    # Periods a year apart are of the same form, so the form need not be known.
+    reports = figures.select(*FILING_KEY, "report_end_date", F.lit("report").alias("form_type"))
+    listed = named_files(objects, layout, "pdf")
+    known = with_metrics(listed.select(*FILING_KEY), figures, reports)
+    known = known.join(known_sentiments(objects, layout), FILING_KEY, "left")
+    prose = across_cores(filing_prose(objects, layout), *FILING_KEY, size=total(listed, "size_bytes"))
+    rows = materialize(prose.join(known, FILING_KEY))
+    judge = TextClassifier.train(rows.selectExpr("prose AS text", "verdict AS label").dropna(), FILING_SENTIMENTS[-1])
+    findings = (F.when(F.isnotnull("prose"), F.col(name)).alias(name) for name in ("sentiment", "outlook", "analysis"))
+    return with_analysis(rows, judge).select(*FILING_KEY, *findings)
 
 
 def _points(sentences: str, name: str) -> Column:
@@ -151,10 +187,11 @@ def _guidance() -> list[Column]:
 def _dollars(amount: Column) -> Column:
     size = F.abs(amount)
     scaled = [
-        F.when(size >= factor, F.format_string(f"%.1f{letter}", size / factor))
+        F.when(size >= factor, F.format_string(f"%.3f{letter}", size / factor))
         for letter, factor in AMOUNT_UNITS.items()
     ]
-    return F.concat(F.when(amount < 0, "-$").otherwise("$"), F.coalesce(*scaled, F.format_string("%.2f", size)))
+    written = F.concat(F.when(amount < 0, "-$").otherwise("$"), F.coalesce(*scaled, F.format_string("%.2f", size)))
+    return F.when(amount.isNull(), "Not stated").otherwise(written)
 
 
 def _percent(change: Column) -> Column:

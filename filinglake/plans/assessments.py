@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from filinglake.functions import outline
 from filinglake.functions.numbers import finite
 from filinglake.functions.tone import by_sign, tone, topic
+from filinglake.models.text_classifier import TextClassifier
+from filinglake.operators.inference import TextModel, ask_in_parts, merge_answers
 from filinglake.operators.joins import lookup
 from filinglake.operators.rows import across_cores, computed_once
 from filinglake.operators.temporal import near_windows
@@ -19,21 +21,35 @@ from filinglake.session import materialize
 KEY_EVENTS = 3
 FACTORS = 2
 
+# A model reads news in requests of at most about twice this many characters. A longer story is cut into passages.
+REQUEST_CHARS = 24_000
+
 _HEADLINE_WEIGHT = 2
+_ASSESSMENT_BYTES = 1000
+
+_FORM = (
+    "write bullets under these headings: Key News Events (up to three, each as 'DAY: EVENT; Directional Impact: "
+    "Upward, Downward or Neutral'), Sentiment Analysis ('Sentiment: Positive, Neutral or Negative' and its causes), "
+    "90-Day Outlook, Growth Catalysts, Potential Challenges."
+)
 
 
 def digests(
-    filings: DataFrame, articles: DataFrame, lookback_days: int = LOOKBACK_DAYS, per_impact: int = KEY_EVENTS
+    filings: DataFrame, articles: DataFrame, lookback_days: int = LOOKBACK_DAYS, judge: TextClassifier | None = None
 ) -> DataFrame:
-    """Add what an assessment is written from to the filings that have a filed_date.
+    """Add what an assessment is written from to the materialized filings that have a filed_date.
 
     Every article of the window goes into article_count, upward_count and downward_count. ``items`` lists the leading
-    headlines of each impact, most relevant first. An article's impact is its reader's label, else its tone.
+    headlines of each impact, most relevant first. An article's impact is its reader's label, else the prediction of a
+    ``judge`` that has had labels to learn from, else its word-list tone.
     """
-    score = _HEADLINE_WEIGHT * tone(F.concat_ws("", "headline")) + tone(F.concat_ws("", "story"))
-    impact = F.when(F.col("impact_label").isin(*IMPACTS), F.col("impact_label")).otherwise(by_sign(score, *IMPACTS))
     near = near_windows(articles, news.windowed(filings).select(*WINDOW_KEY), "news_day", lookback_days)
-    rated = computed_once(near, impact=impact)
+    if judge and judge.model:
+        near = judge.predict(near.withColumn("text", article_text()))
+    else:
+        score = _HEADLINE_WEIGHT * tone(F.concat_ws("", "headline")) + tone(F.concat_ws("", "story"))
+        near = near.withColumn("predicted", by_sign(score, *IMPACTS))
+    rated = computed_once(near, impact=F.coalesce(known_impact(), "predicted"))
     rated = materialize(rated.select(*news.DAY_KEY, "article_id", "published_at", "relevance", "headline", "impact"))
 
     counts = {"upward_count": "Upward", "downward_count": "Downward"}
@@ -44,20 +60,43 @@ def digests(
         lookback_days=lookback_days,
     )
     item = F.struct(finite("relevance"), "published_at", -F.col("article_id"), "news_day", "headline", "impact")
-    leaders = news.leading(news.windowed(filings), rated, per_impact, ["impact"], lookback_days)
+    leaders = news.leading(news.windowed(filings), rated, KEY_EVENTS, ["impact"], lookback_days)
     items = leaders.groupBy(*WINDOW_KEY).agg(F.sort_array(F.collect_list(item), asc=False).alias("items"))
     digested = lookup(counted.fillna(0, list(counts)), items, WINDOW_KEY)
-    return across_cores(digested, *FILING_KEY).withColumn("items", F.coalesce("items", F.array()))
+    digested = across_cores(digested, *FILING_KEY, size=filings.count() * _ASSESSMENT_BYTES)
+    return digested.withColumn("items", F.coalesce("items", F.array()))
+
+
+def article_text() -> Column:
+    """What a classifier reads of an article."""
+    return F.concat_ws("\n", "headline", "story")
 
 
-def request_text(lookback_days: int = LOOKBACK_DAYS) -> Column:
-    """What a text model is given for a digest."""
-    task = (
-        "Using only this news, write bullets under these headings: Key News Events (up to three, each as "
-        "'DAY: EVENT; Directional Impact: Upward, Downward or Neutral'), Sentiment Analysis ('Sentiment: Positive, "
-        "Neutral or Negative' and its causes), 90-Day Outlook, Growth Catalysts, Potential Challenges."
+def known_impact() -> Column:
+    """A reader's label, if it is one of the impacts."""
+    return F.when(F.col("impact_label").isin(*IMPACTS), F.col("impact_label"))
+
+
+def model_answers(filings: DataFrame, articles: DataFrame, model: TextModel, lookback_days: int) -> DataFrame:
+    """Add article_count and a model's ``answer`` or ``error`` to the materialized filings that have a filed_date.
+
+    The model reads every headline and story of a window and nothing else. It takes them day by day, so each article is
+    read once however many windows hold it, and then merges the answers for a window's days.
+    """
+    days = F.explode(F.sequence(F.lit(0), F.lit(lookback_days))).alias("back")
+    needed = news.windowed(filings).select(*WINDOW_KEY).distinct().select("*", days)
+    needed = needed.select("news_ticker", F.date_sub("filed_date", "back").alias("news_day")).distinct()
+    near = near_windows(articles, news.windowed(filings).select(*WINDOW_KEY), "news_day", lookback_days)
+    passages = materialize(_passages(lookup(near, needed, news.DAY_KEY, "left_semi")))
+
+    reading = F.format_string(f"News for %s on %s\nUsing only this news, {_FORM}", *map(_text, news.DAY_KEY))
+    daily = ask_in_parts(passages, news.DAY_KEY, reading, model, F.length("text"), REQUEST_CHARS)
+    merging = F.format_string(
+        f"News for %s from %s\nMerge these partial assessments: {_FORM}", "news_ticker", news.window_text(lookback_days)
     )
-    return F.concat_ws("\n", news.request_title(lookback_days), _balance(), F.transform("items", _event), F.lit(task))
+    answers = merge_answers(news.in_windows(news.windowed(filings), daily, lookback_days), WINDOW_KEY, merging, model)
+    totals = news.daily_totals(passages.filter("place.passage = 0").select(*news.DAY_KEY, "place.published_at"))
+    return lookup(news.with_totals(filings, totals, lookback_days=lookback_days), answers, WINDOW_KEY)
 
 
 def with_findings(digests: DataFrame) -> DataFrame:
@@ -103,8 +142,10 @@ def assessment_text(body: str, lookback_days: int = LOOKBACK_DAYS) -> Column:
 
 
 def outlooks(reports: DataFrame, articles: DataFrame) -> DataFrame:
-    """Each report's news findings as columns, and as the text of an assessment."""
-    return with_findings(digests(materialize(reports.select(*FILING_KEY, "filed_date")), articles)).select(
+    """Each report's news findings as columns and as a text. Unlabelled articles are judged as labelled ones teach."""
+    examples = articles.select(article_text().alias("text"), known_impact().alias("label")).dropna()
+    judge = TextClassifier.train(examples, IMPACTS[-1])
+    return with_findings(digests(materialize(reports.select(*FILING_KEY, "filed_date")), articles, judge=judge)).select(
         *FILING_KEY,
         "filed_date",
         "article_count",
@@ -119,6 +160,23 @@ def outlooks(reports: DataFrame, articles: DataFrame) -> DataFrame:
     )
 
 
+def _passages(articles: DataFrame) -> DataFrame:
+    """Each article as texts of two lines: its day and headline, then its story or the next part of a long one."""
+    story = outline.quoted(F.concat_ws("", "story"))
+    parts = F.regexp_extract_all(story, F.lit(rf"(?s)(?:.{{1,{REQUEST_CHARS}}}(?: |\z)|.{{{REQUEST_CHARS}}}|\A\z)"), 0)
+    headline = outline.quoted(F.concat_ws("", "headline"))
+    return articles.select("*", F.posexplode(parts).alias("passage", "part")).select(
+        *news.DAY_KEY,
+        F.struct("published_at", "article_id", "passage").alias("place"),
+        F.format_string("Article of %s: %s\n%s", _text("news_day"), headline, "part").alias("text"),
+        F.lit(None).cast("string").alias("error"),
+    )
+
+
+def _text(name: str) -> Column:
+    return F.col(name).cast("string")
+
+
 def _event(item: Column) -> Column:
     day = item["news_day"].cast("string")
     return F.format_string("%s: %s; Directional Impact: %s", day, outline.quoted(item["headline"]), item["impact"])

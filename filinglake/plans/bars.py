@@ -54,12 +54,12 @@ def high_water_marks(prices: DataFrame) -> DataFrame:
     return prices.filter("ticker != ''").groupBy("ticker").agg(utc_day(F.max("price_time")).alias("last_price_date"))
 
 
-def load_windows(metadata: DataFrame, prices: DataFrame, run_date: date) -> DataFrame:
+def load_windows(metadata: DataFrame, marks: DataFrame, run_date: date) -> DataFrame:
     """The days to load for each ticker that has a filing: from start_date up to, but without, end_date."""
     today = F.lit(run_date)
     kinds = {"full": F.isnull("last_price_date"), "up_to_date": F.col("last_price_date") >= today}
     watched = metadata.filter("ticker != ''").select("ticker").distinct()
-    return watched.join(high_water_marks(prices), "ticker", "left").select(
+    return watched.join(marks, "ticker", "left").select(
         "ticker",
         "last_price_date",
         F.coalesce(F.date_add("last_price_date", 1), F.date_sub(today, HISTORY_DAYS)).alias("start_date"),

@@ -94,6 +94,7 @@ def _usage(parsed_documents: DataFrame, statement_files: DataFrame) -> DataFrame
     The null column name counts all statements.
     """
     tagged = parsed_documents.select(F.explode(xbrl.statement_tags("document")).alias("statement_name", "tags"))
+    has_tag = F.size(F.array_remove("names", FIGURES["shares"])) > 0
     # A document states its share count outside the statements.
     in_documents = tagged.withColumn("header", F.array_append(F.transform("tags", snake_case), FIGURES["shares"]))
     headers = union_all(rows.select("statement_name", "header") for rows in (in_documents, statement_files))
@@ -101,7 +102,7 @@ def _usage(parsed_documents: DataFrame, statement_files: DataFrame) -> DataFrame
     lacks = F.transform(F.lit(list(FIGURES.values())), lambda name: ~F.array_contains("names", name))
     return (
         headers.select("statement_name", F.explode(F.array(value_columns)).alias("names"))
-        .filter("size(names) > 1")
+        .filter(has_tag)
         .withColumn("lacks", lacks)
         .selectExpr("statement_name", "lacks", "explode(array_append(names, string(NULL))) AS column_name")
         .groupBy("statement_name", "column_name")

@@ -7,6 +7,7 @@ from filinglake.functions import xbrl
 from filinglake.functions.numbers import number
 from filinglake.functions.text import filer_number, snake_case
 from filinglake.functions.times import parse_date
+from filinglake.operators.flatten import flag_json_objects
 from filinglake.operators.joins import lookup, salted_lookup
 from filinglake.operators.rows import computed_once, first_match, task_group
 from filinglake.schemas import FILING_KEY
@@ -26,6 +27,12 @@ def intact(documents: DataFrame) -> DataFrame:
     return parse(documents).filter("document IS NOT NULL")
 
 
+def with_problem(unparsed: DataFrame) -> DataFrame:
+    """Add the ``reason`` why each xbrl_json gave no document: it is ``broken``, or ``beyond_parser_limits``."""
+    reason = first_match({"beyond_parser_limits": F.col("is_valid")}, "broken")
+    return flag_json_objects(unparsed, "xbrl_json", "is_valid").withColumn("reason", reason).drop("is_valid")
+
+
 def tag_rows(parsed: DataFrame) -> DataFrame:
     """One row per document, statement and tag, with the tag's list of ``facts``."""
     statements = parsed.select("*", F.explode(xbrl.statement_facts("document")).alias("statement_name", "statement"))
@@ -120,7 +127,7 @@ def share_counts(parsed: DataFrame) -> DataFrame:
     return computed_once(parsed, found=xbrl.share_count("document")).select("filing_url", "period_end_date", "found.*")
 
 
-def extracts(parsed: DataFrame) -> DataFrame:
+def extracts(parsed: DataFrame, *further: Column) -> DataFrame:
     """Each document boiled down to its period end, share count and ``statements``: a map to lists of (tag, amount).
 
     This is a small fraction of the document, so it is made before any join. It is null for a broken document.
@@ -133,6 +140,7 @@ def extracts(parsed: DataFrame) -> DataFrame:
         "period_end_date",
         xbrl.share_count("document")["shares_outstanding"].alias("shares_outstanding"),
         F.when(F.isnotnull("document"), amounts).alias("statements"),
+        *further,
     )
 
 

@@ -11,7 +11,7 @@ from filinglake.operators.joins import join_dimension
 from filinglake.operators.ranking import first_per_key, top_k
 from filinglake.operators.rows import all_matches, computed_once
 from filinglake.plans.filings import accessions, is_report
-from filinglake.schemas import AMENDED_FORMS, INPUTS, REPORT_FORMS, URI_COLUMNS
+from filinglake.schemas import AMENDED_FORMS, FILING_KEY, INPUTS, REPORT_FORMS, URI_COLUMNS
 from filinglake.session import materialize
 
 LOOKBACK_HOURS = 24
@@ -89,6 +89,12 @@ def watched(
     return join_dimension(records, tickers, ["ticker"], "left_semi", spread_by="feed_id")
 
 
+def without_repeats(records: DataFrame) -> DataFrame:
+    """The first record of each ticker and accession, a complete one if there is any, without its raw form."""
+    narrow = records.drop("raw").withColumn("is_incomplete", ~is_complete())
+    return first_per_key(narrow, FILING_KEY, ["is_incomplete", "fetched_at", "feed_id"]).drop("is_incomplete")
+
+
 def first_new(records: DataFrame, metadata: DataFrame, *before_arrival: str) -> DataFrame:
     """The first complete record of each accession that the filing table lacks, by any given columns, then arrival."""
     complete = records.filter(is_complete()).drop("raw", "reasons")

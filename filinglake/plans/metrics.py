@@ -1,4 +1,7 @@
-"""Key metrics with their year-over-year change, and whether that change speeds up or slows down."""
+"""Figures over time: year-over-year change and its trend, and trailing twelve months."""
+
+from functools import reduce
+from operator import add, and_, sub
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,14 +27,23 @@ YEAR_DAYS = 365
 # Fiscal calendars drift, so the year-ago period may end this many days off.
 YEAR_SLACK_DAYS = 14
 
+# The figures that add up over time, and how many days may lie between the ends of two successive quarters.
+FLOW_FIGURES = ("revenue", "cost", "operating_income", "net_income", "operating_cash", "capex")
+QUARTER_DAYS = (80, 100)
+
 # Changes closer than this, in percentage points, count as equal.
 _NOISE = 0.000001
 
 
+def current_values(figures: DataFrame) -> DataFrame:
+    """Each filing's metrics as the list ``current_value``."""
+    valued = figures.withColumns({"eps": ratio("eps"), "debt": F.col("liabilities")})
+    return valued.select(*FILING_KEY, F.array(*METRIC_LABELS).alias("current_value"))
+
+
 def trends(reports: DataFrame, figures: DataFrame) -> DataFrame:
     """One row per report and metric: its value, the year-ago value of the same form, and the trend of the change."""
-    valued = figures.withColumns({"eps": ratio("eps"), "debt": F.col("liabilities")})
-    valued = valued.select(*FILING_KEY, F.array(*METRIC_LABELS).alias("current_value"))
+    valued = current_values(figures)
     period_key = ["ticker", "form_type", "report_end_date"]
     rows = materialize(reports.select(*period_key, "accession_number").dropna().join(valued, FILING_KEY, "left"))
 
@@ -49,6 +61,35 @@ def trends(reports: DataFrame, figures: DataFrame) -> DataFrame:
     )
 
 
+def trailing_years(reports: DataFrame, figures: DataFrame) -> DataFrame:
+    """Each period's flow figures for its own quarter and for the twelve months up to its end.
+
+    A 10-Q states the quarter and a 10-K the year, so the other follows from the three quarters before, if they are all
+    there. A period's last filed report stands for it, so the windows see one row per day.
+    """
+    last_filed = F.max(F.struct("filed_date", "accession_number", "form_type", *FLOW_FIGURES)).alias("report")
+    key = ["ticker", "report_end_date"]
+    stated = reports.dropna(subset=key).join(figures, FILING_KEY)
+    periods = stated.groupBy(*key).agg(last_filed).select(*key, "report.*")
+    rows = periods.unpivot([*key, "accession_number", "form_type"], list(FLOW_FIGURES), "figure_name", "reported_value")
+    history = Window.partitionBy("ticker", "figure_name").orderBy("report_end_date")
+
+    def last_three(value: Column | str, first: int = 1) -> list[Column]:
+        return [F.lag(value, back).over(history) for back in range(first, first + 3)]
+
+    follows = F.datediff("report_end_date", F.lag("report_end_date").over(history)).between(*QUARTER_DAYS)
+    is_unbroken, is_quarter = reduce(and_, last_three("follows", 0)), F.col("form_type") == "10-Q"
+    own = F.col("reported_value")
+    rest = F.when(is_unbroken & reduce(and_, last_three(is_quarter)), reduce(sub, last_three(own), own))
+    year = F.when(is_unbroken, reduce(add, last_three("quarter_value"), own))
+    return (
+        rows.withColumn("follows", follows)
+        .withColumn("quarter_value", F.when(is_quarter, own).otherwise(rest))
+        .withColumn("trailing_value", F.when(is_quarter, year).otherwise(own))
+        .select(*key, "figure_name", "accession_number", "form_type", own, "quarter_value", "trailing_value")
+    )
+
+
 def _period_history(rows: DataFrame, period_key: list[str]) -> DataFrame:
     """Per ticker, form and period: the year-ago values, and the changes in the ticker's previous period of any form.
 

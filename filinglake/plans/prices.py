@@ -1,17 +1,18 @@
 """Stored prices: daily closes, the price on or shortly before a day, and trends and returns made of those."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.functions.numbers import finite
 from filinglake.functions.ratios import ratio
-from filinglake.functions.times import day_start, utc_day
-from filinglake.operators.joins import prefilter
+from filinglake.functions.times import utc_day
+from filinglake.operators.joins import lookup, prefilter
 from filinglake.operators.ranking import last_per_key
 from filinglake.operators.rows import task_group, union_all
-from filinglake.operators.temporal import as_of, gaps, near_windows
+from filinglake.operators.temporal import as_of, gaps, near_windows, trailing_join
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
 
@@ -82,12 +83,11 @@ def with_prices(rows: DataFrame, prices: DataFrame, probes: Mapping[str, Column]
     return as_of(rows, daily_closes(near), probes, CARRY_DAYS)
 
 
-def in_reach(worklist: DataFrame, prices: DataFrame, probes: Mapping[str, Column]) -> DataFrame:
-    """The prices from a worklist's first probe to its last. Literal bounds let the scan skip the other files."""
-    days = F.array(*probes.values())
-    first, after_last = F.date_sub(F.min(F.array_min(days)), CARRY_DAYS), F.date_add(F.max(F.array_max(days)), 1)
-    seconds = worklist.select(F.unix_seconds(day_start(first)), F.unix_seconds(day_start(after_last))).first()
-    return prices.filter(F.col("price_time").between(*(F.timestamp_seconds(F.lit(bound)) for bound in seconds)))
+def months_in_reach(worklist: DataFrame, probes: Mapping[str, Column]) -> list[date]:
+    """The first days of the months in which a worklist's probes can find a price. The calendar bounds their number."""
+    days = F.array(*(F.date_sub(probe, back) for probe in probes.values() for back in (0, CARRY_DAYS)))
+    days = worklist.select(F.explode(days).alias("day")).filter(F.year("day").between(date.min.year, date.max.year))
+    return [row[0] for row in days.select(F.trunc("day", "month")).distinct().collect()]
 
 
 def trend_probes() -> dict[str, Column]:
@@ -122,6 +122,47 @@ def with_forward_return(filings: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def month_end_returns(prices: DataFrame) -> DataFrame:
+    """Each ticker's forward_return over 90 days from every month's last day, its test_date, and whether it went_up.
+
+    A price row knows from its own day which month ends it can open or close, so the table is reduced on the map side.
+    """
+    day = F.date_sub(utc_day("price_time"), "lag")
+    quotes = prices.filter(has_key()).withColumn("lag", F.explode(F.lit([0, RETURN_DAYS])))
+    quotes = quotes.withColumn("test_date", F.last_day(day)).filter(F.datediff("test_date", day) <= CARRY_DAYS)
+    quote = F.struct("price_time", finite("adj_close").alias("close"))
+    start, end = (F.max(F.when(F.col("lag") == lag, quote))["close"] for lag in (0, RETURN_DAYS))
+    moves = quotes.groupBy("ticker", "test_date").agg(
+        F.when((start > 0) & (end > 0), finite(F.try_divide(end, start) - 1)).alias("forward_return"),
+        (end > start).alias("went_up"),
+    )
+    return moves.dropna(subset="forward_return")
+
+
+def repriced(rows: DataFrame, prices: DataFrame, bars: DataFrame, probes: Mapping[str, Column]) -> DataFrame:
+    """Key and created_at of the materialized rows for which bars delivered later change the price on a probe day.
+
+    Merging bars into the prices keeps the greatest quote by instant, delivery and bar number, and so does taking the
+    latest price of a week. So each probed week is reduced to one quote per delivery, and a row compares the greatest of
+    all with the greatest of those that it could have known.
+    """
+    asked = rows.select(*FILING_KEY, "created_at", F.explode(F.array(*probes.values())).alias("day"))
+    weeks = asked.select("ticker", "day")
+    stored = prices.select("ticker", "price_time", finite("adj_close").alias("adj_close"))
+    delivered = bars.dropna(subset="adj_close").select(*stored.columns, "fetched_at", "bar_id")
+    quotes = near_windows(union_all([stored, delivered]).filter(has_key()), weeks, utc_day("price_time"), CARRY_DAYS)
+    daily = quotes.groupBy("ticker", utc_day("price_time").alias("price_date"), "fetched_at").agg(
+        F.max(F.struct("price_time", "fetched_at", "bar_id", "adj_close")).alias("quote")
+    )
+    weekly = trailing_join(weeks, daily, "price_date", CARRY_DAYS).groupBy("ticker", "day", "fetched_at")
+    histories = weekly.agg(F.max("quote").alias("quote")).groupBy("ticker", "day").agg(
+        F.collect_list("quote").alias("quotes"), F.max("quote").alias("now")
+    )
+    then = F.expr("array_max(filter(quotes, quote -> quote.fetched_at IS NULL OR quote.fetched_at <= created_at))")
+    compared = lookup(asked, histories.filter("now.fetched_at IS NOT NULL"), ["ticker", "day"], "inner")
+    return compared.filter(~then["adj_close"].eqNullSafe(F.col("now.adj_close"))).select(*FILING_KEY, "created_at")
+
+
 def daily_trend(prices: DataFrame) -> DataFrame:
     """The carried price and its trend for every calendar day that a price stands for.
 

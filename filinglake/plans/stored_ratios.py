@@ -1,16 +1,16 @@
 """The ratio table as it stands: its current rows, their gaps and errors, and how they compare across companies."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.functions.numbers import finite
 from filinglake.functions.times import utc_day
 from filinglake.operators.clipping import sigma_clip
 from filinglake.operators.joins import join_dimension, lookup
-from filinglake.operators.ranking import middle_values, value_ranks
-from filinglake.operators.rows import all_matches
+from filinglake.operators.ranking import middle_values, running_count, value_ranks
+from filinglake.operators.rows import all_matches, union_all
 from filinglake.operators.temporal import carry_forward
-from filinglake.plans.prices import daily_closes
+from filinglake.plans.prices import daily_closes, month_end_returns
 from filinglake.schemas import FILING_KEY, RATIOS
 from filinglake.session import materialize
 
@@ -23,7 +23,7 @@ _NUMBERS = (*RATIOS, "shares_outstanding")
 
 
 def current(stored: DataFrame, *extra: str) -> DataFrame:
-    """Each filing's last written row, with the ratios, the ``extra`` columns and its number of ``stored_rows``.
+    """Each filing's last written row, with the ratios, the ``extra`` columns, created_at and ``stored_rows``.
 
     Non-finite values are null. Rows written at the same instant fold into one with each column's greatest value.
     """
@@ -31,7 +31,7 @@ def current(stored: DataFrame, *extra: str) -> DataFrame:
     return (
         _versions(stored, names)
         .groupBy(*FILING_KEY)
-        .agg(F.expr(f"max_by(struct({', '.join(names)}), created_at) AS latest"), F.sum("copies").alias("stored_rows"))
+        .agg(F.max(F.struct("created_at", *names)).alias("latest"), F.sum("copies").alias("stored_rows"))
         .select(*FILING_KEY, "latest.*", "stored_rows")
     )
 
@@ -124,12 +124,7 @@ def outliers(stored: DataFrame, sigmas: float = 3.0, max_passes: int = 10) -> Da
 
 def point_in_time(prices: DataFrame, stored: DataFrame, names=("eps", "roe", "debt_to_equity")) -> DataFrame:
     """Each trading day with the statement-based ratios of the latest period that was stored before that day."""
-    known = _versions(stored.filter("data_source = 'gcs'"), names, "report_end_date").select(
-        "ticker",
-        F.date_add(utc_day("created_at"), 1).alias("price_date"),
-        F.struct("report_end_date", "created_at", "accession_number", *names).alias("known"),
-    )
-    return carry_forward(daily_closes(prices), known).select(
+    return carry_forward(daily_closes(prices), _known_from(stored, names, "price_date")).select(
         "ticker",
         "price_date",
         "adj_close",
@@ -137,6 +132,58 @@ def point_in_time(prices: DataFrame, stored: DataFrame, names=("eps", "roe", "de
     )
 
 
+def quintile_backtest(prices: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per month end and ratio: the tickers in fifths by the value then known, and each fifth's return over 90 days.
+
+    Tickers with equal values share a quintile. Ranks come from ordered slices, so no month is sorted in one task.
+    """
+    test = ["test_date", "ratio_name"]
+    entrants = carry_forward(month_end_returns(prices), _known_from(stored, RATIOS, "test_date"))
+    values = by_name(entrants.select("*", "known.*"), "test_date", "forward_return", "went_up").dropna()
+    tied = values.groupBy(*test, "ratio_value").agg(
+        F.count("*").alias("ties"), F.count_if("went_up").alias("ups"), F.sum("forward_return").alias("returns")
+    )
+    ranked = running_count(tied, test, ["ratio_value"])
+    sums = ranked.groupBy(*test, F.expr("int(1 + 5 * below div total) AS quintile")).agg(
+        F.sum("ties").alias("ticker_count"), F.sum("ups").alias("up_count"), F.sum("returns").alias("sum")
+    )
+    whole = Window.partitionBy(*test)
+    overall = F.sum("sum").over(whole) / F.sum("ticker_count").over(whole)
+    return sums.withColumns({"mean_return": F.expr("sum / ticker_count"), "overall_mean_return": overall}).drop("sum")
+
+
+def stale(current_rows: DataFrame, filings: DataFrame, statement_files: DataFrame, repriced: DataFrame) -> DataFrame:
+    """The materialized current rows that have a statement file, own or prior, newer than they are, or are repriced.
+
+    A row's prior goes by its own period end, so the row need not belong to a stored filing.
+    """
+    periods = filings.select(
+        "ticker",
+        F.date_add("report_end_date", 1).alias("report_end_date"),
+        F.struct("report_end_date", "accession_number").alias("prior"),
+    )
+    priors = carry_forward(current_rows.select("ticker", "report_end_date").distinct(), periods.dropna())
+    sources = lookup(current_rows, priors, ["ticker", "report_end_date"]).selectExpr(
+        *FILING_KEY, "created_at", "posexplode(array(accession_number, prior.accession_number)) AS (cause, source)"
+    )
+    written = statement_files.groupBy("ticker", F.col("accession_number").alias("source")).agg(F.max("modified_at"))
+    restated = lookup(sources.dropna(), written.toDF("ticker", "source", "modified_at"), ["ticker", "source"], "inner")
+    causes = union_all([restated.filter("modified_at > created_at"), repriced.withColumn("cause", F.lit(2))])
+    flags = ("statements_changed", "prior_statements_changed", "prices_changed")
+    return causes.groupBy(*FILING_KEY, "created_at").agg(
+        *(F.bool_or(F.col("cause") == no).alias(name) for no, name in enumerate(flags))
+    )
+
+
+def _known_from(stored: DataFrame, names, day: str) -> DataFrame:
+    """Each statement-based version as a ``known`` struct that sorts by period, and the first day that knows it."""
+    return _versions(stored.filter("data_source = 'gcs'"), names, "report_end_date").select(
+        "ticker",
+        F.date_add(utc_day("created_at"), 1).alias(day),
+        F.struct("report_end_date", "created_at", "accession_number", *names).alias("known"),
+    )
+
+
 def _versions(stored: DataFrame, names, *further_keys: str) -> DataFrame:
     """One row per filing and instant of writing."""
 

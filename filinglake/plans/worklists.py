@@ -100,17 +100,22 @@ def assessment_queue(reports: DataFrame, listing: DataFrame, layout: Layout, lim
     )
 
 
-def analyses(listing: DataFrame, layout: Layout) -> DataFrame:
-    """Every stored PDF, the filing that its name suggests and the path of that filing's analysis."""
+def analysis_paths(listing: DataFrame, layout: Layout) -> DataFrame:
+    """Every stored PDF, the filing that its name suggests and the ``output_path`` of that filing's analysis."""
     stem = paths.stem("object_path")
     ticker, accession = F.upper(paths.before_first_underscore(stem)), paths.after_first_underscore(stem)
-    pdfs = (
+    return (
         artifacts.loosely_named(listing, layout, "pdf")
         .withColumns(
             {"ticker": F.when(accession.isNotNull(), ticker), "accession_number": F.when(ticker.isNotNull(), accession)}
         )
         .withColumn("output_path", layout.path("analysis"))
     )
+
+
+def analyses(listing: DataFrame, layout: Layout) -> DataFrame:
+    """The PDFs to analyse. A text at exactly the output path means done."""
+    pdfs = analysis_paths(listing, layout)
     written = artifacts.loosely_named(listing, layout, "analysis").selectExpr("object_path AS output_path")
     cases = {
         "skipped_parse": F.isnull("output_path"),

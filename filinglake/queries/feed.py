@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.jobs import filings as jobs
+from filinglake.jobs.schedule import run_due_polls
+from filinglake.models import local_text
+from filinglake.operators.inference import TextModel
 from filinglake.plans import feed, tickers
 from filinglake.schemas import URI_COLUMNS
 from filinglake.sources.lake import Lake
@@ -15,6 +18,11 @@ def fetch_filings_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.fetch_filings(Lake.trial(spark, folder)).rows.drop(*URI_COLUMNS)
 
 
+def scheduled_filing_runs(spark: SparkSession, folder: str, model: TextModel | None = local_text.answer) -> DataFrame:
+    """Every file that the five filing jobs store when they run after each poll, with the job and run that store it."""
+    return run_due_polls(Lake.trial(spark, folder), model).rows
+
+
 def missed_filing_catchup(spark: SparkSession, folder: str) -> DataFrame:
     """The reports that no poll saw in time, as the catch-up appends them."""
     return jobs.catch_up_filings(Lake.trial(spark, folder)).rows.selectExpr(

@@ -36,7 +36,7 @@ def standardize_bars(spark: SparkSession, folder: str) -> DataFrame:
 def price_load_windows(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
     """Each watched ticker's last stored day and the days to request."""
     lake = Lake(spark, folder)
-    return bars.load_windows(lake.read("filing_metadata"), lake.read("price_data"), run_date)
+    return bars.load_windows(lake.read("filing_metadata"), bars.high_water_marks(lake.read("price_data")), run_date)
 
 
 def late_bar_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,13 +18,9 @@ def ratio_calculator_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.calculate_ratios(Lake.trial(spark, folder)).rows
 
 
-def daily_run_all_jobs(spark: SparkSession, folder: str, run_date: date = RUN_DATE, pack: bool = True) -> DataFrame:
-    """The ratio rows that a whole daily run appends, new filings, statements and prices included.
-
-    Later jobs read back the objects that earlier ones store, so by default these go into the bucket's table, where
-    no folder has to be listed.
-    """
-    return daily_run(Lake.trial(spark, folder, pack=pack), run_date, run_id="trial").rows
+def daily_run_all_jobs(spark: SparkSession, folder: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The ratio rows that a whole daily run appends, new filings, statements and prices included."""
+    return daily_run(Lake.trial(spark, folder), run_date, run_id="trial").rows
 
 
 def ratio_full_recompute(spark: SparkSession, folder: str) -> DataFrame:
@@ -99,3 +95,21 @@ def point_in_time_ratios(spark: SparkSession, folder: str) -> DataFrame:
     """Every trading day with the ratios that were known before it, for backtests without hindsight."""
     lake = Lake(spark, folder)
     return stored_ratios.point_in_time(lake.read("price_data"), lake.read("financial_ratios"))
+
+
+def stale_ratio_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored ratios whose own statements, prior statements or prices changed after they were written."""
+    return jobs.list_stale_ratios(Lake.trial(spark, folder)).rows
+
+
+def ratio_quintile_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How the fifths of all tickers by each ratio, as known at each month's end, did over the next 90 days."""
+    lake = Lake(spark, folder)
+    return stored_ratios.quintile_backtest(lake.read("price_data"), lake.read("financial_ratios"))
+
+
+def trailing_year_figures(spark: SparkSession, folder: str) -> DataFrame:
+    """Annual and quarterly reports on one footing: each one's own quarter and its trailing twelve months."""
+    lake = Lake(spark, folder)
+    reports = filings.reports(lake.read("filing_metadata"))
+    return metrics.trailing_years(reports, statements.figures(readable_files(lake)))

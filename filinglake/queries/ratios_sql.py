@@ -9,6 +9,7 @@ from filinglake.queries.shared_sql import (
     each,
     finite,
     is_ascii,
+    price,
     prior,
     snake_case,
     statement,
@@ -80,8 +81,8 @@ SAME_FORM_GROWTH = statement(f"""
         JOIN figures s ON s.ticker = f.ticker AND s.accession_number = f.accession_number
         LEFT JOIN figures p ON p.ticker = f.ticker AND p.accession_number = f.prior_accession)""")
 
-METRIC_TRENDS = statement(
-    """
+METRIC_TERMS = dict(
+    trends="""
     SELECT c.* EXCLUDE (prior_accession), p.yoy_pct AS prior_yoy_pct,
         CASE WHEN c.yoy_pct - p.yoy_pct > 0.000001 THEN 'Accel' WHEN p.yoy_pct - c.yoy_pct > 0.000001 THEN 'Decel'
             ELSE 'N/A' END AS trend
@@ -106,6 +107,8 @@ METRIC_TRENDS = statement(
     LEFT JOIN metrics y ON y.ticker = m.ticker AND y.accession_number = year_ago_accession AND y.metric = m.metric""",
 )
 
+METRIC_TRENDS = statement("SELECT * FROM trends", **METRIC_TERMS)
+
 RATIO_COVERAGE = statement(f"""
     SELECT ticker, accession_number, {each("(@ IS NOT NULL)::INT", between=" + ")} AS valid_count,
         flatten([{each("if(@ IS NULL, ['@'], [])")}]) AS null_ratios, stored_rows
@@ -150,3 +153,91 @@ POINT_IN_TIME_RATIOS = statement("""
         ON r.ticker = c.ticker AND created_at::DATE < price_date
     QUALIFY row_number() OVER (
         PARTITION BY c.ticker, price_date ORDER BY report_end_date DESC, created_at DESC, accession_number DESC) = 1""")
+
+_FLOWS = "revenue, cost, operating_income, net_income, operating_cash, capex"
+
+TRAILING_YEARS = statement(
+    """
+    SELECT q.* EXCLUDE (before), if(q.form_type = '10-K', q.reported_value,
+        q.quarter_value + a.quarter_value + b.quarter_value + c.quarter_value) AS trailing_value
+    FROM quarters q
+    LEFT JOIN quarters a ON a.ticker = q.ticker AND a.figure_name = q.figure_name AND a.report_end_date = q.before
+    LEFT JOIN quarters b ON b.ticker = q.ticker AND b.figure_name = q.figure_name AND b.report_end_date = a.before
+    LEFT JOIN quarters c ON c.ticker = q.ticker AND c.figure_name = q.figure_name AND c.report_end_date = b.before""",
+    periods="""
+    SELECT * FROM reports JOIN figures USING (ticker, accession_number) WHERE report_end_date IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY ticker, report_end_date ORDER BY filed_date DESC NULLS LAST, accession_number DESC) = 1""",
+    reported=f"""
+    SELECT ticker, report_end_date, figure_name, accession_number, form_type, reported_value,
+        if(report_end_date - earlier BETWEEN 80 AND 100, earlier, NULL) AS before
+    FROM (SELECT *, lag(report_end_date) OVER (PARTITION BY ticker ORDER BY report_end_date) AS earlier FROM periods)
+    UNPIVOT INCLUDE NULLS (reported_value FOR figure_name IN ({_FLOWS}))""",
+    quarters="""
+    SELECT q.*, CASE WHEN q.form_type = '10-Q' THEN q.reported_value
+        WHEN a.form_type = '10-Q' AND b.form_type = '10-Q' AND c.form_type = '10-Q'
+        THEN q.reported_value - a.reported_value - b.reported_value - c.reported_value END AS quarter_value
+    FROM reported q
+    LEFT JOIN reported a ON a.ticker = q.ticker AND a.figure_name = q.figure_name AND a.report_end_date = q.before
+    LEFT JOIN reported b ON b.ticker = q.ticker AND b.figure_name = q.figure_name AND b.report_end_date = a.before
+    LEFT JOIN reported c ON c.ticker = q.ticker AND c.figure_name = q.figure_name AND c.report_end_date = b.before""",
+)
+
+QUINTILE_RETURNS = statement(
+    """
+    SELECT test_date, ratio_name, quintile, count(*) AS ticker_count, count(*) FILTER (later > opening) AS up_count,
+        avg(move) AS mean_return, any_value(overall) AS overall_mean_return
+    FROM (
+        SELECT *, avg(move) OVER test AS overall,
+            (1 + 5 * (rank() OVER (test ORDER BY ratio_value) - 1) // count(*) OVER test)::INT AS quintile
+        FROM entrants WINDOW test AS (PARTITION BY test_date, ratio_name))
+    GROUP BY ALL""",
+    month_ends=f"""
+    SELECT *, later / opening - 1 AS move FROM (
+        SELECT *, {price("f.test_date")} AS opening, {price("f.test_date + 90")} AS later
+        FROM (SELECT DISTINCT ticker, last_day(price_date) AS test_date FROM closes) f)
+    WHERE opening > 0 AND later > 0 AND isfinite(move)""",
+    entrants=f"""
+    SELECT * FROM (
+        SELECT ticker, test_date, opening, later, move, {each("max(@) AS @")} FROM (
+            SELECT * FROM month_ends JOIN ratio_rows USING (ticker)
+            WHERE data_source = 'gcs' AND created_at::DATE < test_date
+            QUALIFY rank() OVER (PARTITION BY ticker, test_date
+                ORDER BY report_end_date DESC, created_at DESC, accession_number DESC) = 1)
+        GROUP BY ALL)
+    UNPIVOT (ratio_value FOR ratio_name IN ({RATIO_NAMES}))""",
+)
+
+
+def _newer_file(accession: str) -> str:
+    return f"""EXISTS (FROM statement_files s
+        WHERE s.ticker = f.ticker AND s.accession_number = f.{accession} AND s.modified_at > f.created_at)"""
+
+
+def _merged_price(known: str) -> str:
+    """The price on day @ with the known bars merged in: a bar hides the stored rows of its instant."""
+    return f"""(SELECT q.adj_close FROM quotes q
+        WHERE q.ticker = f.ticker AND q.price_date BETWEEN @ - 7 AND @ AND (q.fetched_at IS NULL OR {known})
+        ORDER BY q.price_time DESC, q.fetched_at DESC NULLS LAST, q.bar_id DESC, q.adj_close DESC NULLS LAST LIMIT 1)"""
+
+
+_PRICE_DIFFERS = f"{_merged_price('q.fetched_at <= f.created_at')} IS DISTINCT FROM {_merged_price('true')}"
+
+STALE_RATIOS = statement(
+    f"""
+    SELECT * FROM (
+        SELECT ticker, accession_number, created_at, {_newer_file("accession_number")} AS statements_changed,
+            {_newer_file("prior_accession")} AS prior_statements_changed,
+            {each(_PRICE_DIFFERS, "f.report_end_date, f.filed_date - 20, f.filed_date - 50", " OR ")} AS prices_changed
+        FROM (SELECT *, {prior()} AS prior_accession FROM written f) f)
+    WHERE statements_changed OR prior_statements_changed OR prices_changed""",
+    written="""
+    SELECT * FROM current_ratios
+    JOIN (SELECT ticker, accession_number, max(created_at) AS created_at FROM ratio_rows GROUP BY ALL)
+        USING (ticker, accession_number)""",
+    quotes=f"""
+    SELECT ticker, price_time, price_date, {finite("adj_close")} AS adj_close FROM prices
+    UNION ALL BY NAME
+    SELECT ticker, price_time, price_date, adj_close, fetched_at, bar_id FROM bars
+    WHERE ticker != '' AND adj_close IS NOT NULL""",
+)

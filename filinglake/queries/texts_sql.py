@@ -1,7 +1,9 @@
 """The news and text queries in DuckDB SQL. The two jobs are stated without the texts that they write."""
 
 from filinglake.queries.bucket_sql import ENDS_AS_PDF, IS_STORED_PDF, STARTS_AS_PDF, UNASSESSED
-from filinglake.queries.shared_sql import IS_REPORT, date, finite, number, statement
+from filinglake.queries.feed_sql import PROFILE_TERMS
+from filinglake.queries.ratios_sql import METRIC_TERMS
+from filinglake.queries.shared_sql import IS_REPORT, TERMS, date, finite, is_ascii, number, statement
 
 _METRICS = ("Revenue", "Op Income", "Net Income", "EPS", "Op Cash Flow", "Debt")
 
@@ -35,11 +37,7 @@ NEW_ASSESSMENTS = statement(
     unassessed=UNASSESSED,
 )
 
-ANALYSIS_OUTCOMES = statement(
-    """
-    SELECT * REPLACE (if(status = 'success' AND object_path > min(object_path) OVER (PARTITION BY output_path, status),
-        'skipped_existing', status) AS status)
-    FROM judged""",
+_PDF_TERMS = dict(
     named=f"""
     SELECT *, regexp_extract(split_part(object_path, '/', -1)[:-5], '(?s)^([^_]+)_(.+)$', ['ticker', 'rest']) AS parts,
         upper(nullif(parts['ticker'], '')) AS ticker, nullif(parts['rest'], '') AS accession_number,
@@ -54,6 +52,66 @@ ANALYSIS_OUTCOMES = statement(
     FROM named""",
 )
 
+ANALYSIS_OUTCOMES = statement(
+    """
+    SELECT * REPLACE (if(status = 'success' AND object_path > min(object_path) OVER (PARTITION BY output_path, status),
+        'skipped_existing', status) AS status)
+    FROM judged""",
+    **_PDF_TERMS,
+)
+
+# Stated without metric_line, whose wording is open.
+ANALYSIS_KEY_METRICS = statement(
+    """
+    SELECT output_path, label AS metric, amount AS current_value, yoy_pct, coalesce(trend, 'N/A') AS trend
+    FROM analysed
+    LEFT JOIN metrics USING (ticker, accession_number, metric)
+    LEFT JOIN trends USING (ticker, accession_number, metric)""",
+    analysed=rf"""
+    SELECT DISTINCT output_path, regexp_extract(output_path, '(?s)/(.*)_', 1) AS ticker,
+        replace(regexp_extract(output_path, '_([^_]*)\.txt$', 1), '-', '') AS accession_number,
+        unnest({list(_METRICS)}) AS label,
+        unnest(['revenue', 'operating_income', 'net_income', 'eps', 'operating_cash', 'debt']) AS metric
+    FROM judged WHERE status = 'success'""",
+    **_PDF_TERMS,
+    **METRIC_TERMS,
+)
+
+SCHEDULED_OBJECTS = statement(
+    f"""
+    SELECT object_path, job_name, min(run_at) AS run_at FROM (
+        SELECT object_path, 'download_pdf_job' AS job_name, run_at FROM downloaded
+        UNION ALL
+        SELECT unnest(['balance-sheet/', 'income-statement/', 'cash-flow/']) || stem || '.csv',
+            'financial_extraction_job', run_at
+        FROM due SEMI JOIN intact USING (filing_url) ANTI JOIN statement_files USING (accession_number)
+        WHERE {IS_REPORT} AND {is_ascii("stem")}
+        UNION ALL
+        SELECT 'headline-analysis/' || stem || '.txt', 'headline_assessment_job', run_at
+        FROM due SEMI JOIN unassessed USING (ticker, accession_number) WHERE filed_date IS NOT NULL
+        UNION ALL
+        SELECT output_path, 'qualitative_analysis_job', run_at
+        FROM judged JOIN pdfs USING (object_path) WHERE status = 'success')
+    ANTI JOIN bucket_objects USING (object_path) WHERE run_at IS NOT NULL GROUP BY ALL""",
+    **PROFILE_TERMS,
+    filing_rows=TERMS["filing_rows"] + " UNION ALL BY NAME SELECT * FROM new_filings",
+    due="""
+    SELECT f.*, f.ticker || '_' || accession_number AS stem,
+        coalesce(n.fetched_at, (SELECT min(fetched_at) FROM feed)) AS run_at
+    FROM filings f LEFT JOIN new_records n USING (accession_number)""",
+    downloaded="""
+    SELECT 'sec-pdf/' || stem || '.pdf' AS object_path, octet_length(pdf_body) AS size_bytes, pdf_body AS payload,
+        run_at
+    FROM due JOIN filing_documents USING (filing_url)
+    WHERE pdf_status < 400 AND size_bytes > 100 AND object_path NOT IN (SELECT o.object_path FROM bucket_objects o)""",
+    pdfs="""
+    SELECT * FROM downloaded
+    UNION ALL SELECT object_path, size_bytes, payload, (SELECT min(fetched_at) FROM feed) FROM bucket_objects""",
+    named=_PDF_TERMS["named"].replace("bucket_objects", "pdfs"),
+    judged=_PDF_TERMS["judged"],
+    unassessed=UNASSESSED,
+)
+
 FAILED_ASSESSMENTS = statement(r"""
     SELECT object_path, ticker, accession_number,
         CASE WHEN text = '' THEN 'empty' WHEN text = 'Received empty response' THEN 'empty_response'

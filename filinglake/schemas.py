@@ -34,13 +34,14 @@ class TableSpec:
 
     ``columns`` maps names to types and is empty for a table that takes the shape of what is written to it.
     ``key`` lists the SQL expressions by which rows are upserted, and ``required`` the columns that refuse nulls.
-    Compaction clusters the files by ``cluster_by``.
+    Compaction clusters the files by ``cluster_by``. Files are partitioned by the UTC month of the instant ``monthly``.
     """
 
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    monthly: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -101,7 +102,9 @@ TABLES = {
         | {"volume": "bigint"},
         key=("ticker", "price_time"),
         cluster_by=("price_time", "ticker"),
+        monthly="price_time",
     ),
+    "price_marks": TableSpec({"ticker": "string", "last_price_date": "date"}),
     "financial_ratios": TableSpec(
         _strings("ticker", "accession_number")
         | {"report_end_date": "date", "filed_date": "date"}
@@ -117,6 +120,15 @@ TABLES = {
         key=("object_path",),
         cluster_by=("object_path",),
     ),
+    "bucket_manifest": TableSpec(
+        {"root_no": "int", "object_path": "string", "size_bytes": "bigint", "modified_at": "timestamp"},
+        key=("object_path",),
+        cluster_by=("object_path",),
+    ),
+    "started_polls": TableSpec({"run_at": "timestamp", "rows_version": "int", "files_version": "int"}),
+    "finished_polls": TableSpec({"run_at": "timestamp", "run_id": "string"}),
+    "scheduled_objects": TableSpec(_strings("object_path", "job_name") | {"run_at": "timestamp"}),
+    "appended_bars": TableSpec({}, key=("ticker", "price_time")),
     "feed_quarantine": TableSpec({}, key=("feed_id",)),
     "bar_quarantine": TableSpec({}, key=("bar_id",)),
     "latest_prices": TableSpec({}, key=("ticker",)),

@@ -1,71 +1,125 @@
 """The bucket that holds each filing's PDF, statements and texts."""
 
+import uuid
+import zlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.paths import Layout
+from filinglake.functions.paths import KINDS, Layout
 from filinglake.operators.joins import broadcast_if_fits
-from filinglake.operators.rows import union_all
+from filinglake.operators.ranking import last_per_key
 from filinglake.session import materialize
 from filinglake.sources.files import Files, spread_out
-from filinglake.sources.objects import list_files, read_files, write_files
-from filinglake.sources.table import Table
+from filinglake.sources.objects import can_be_file, list_files, read_files, write_files
+from filinglake.sources.table import COMPACTED, Table
+
+# The file systems on which a folder has a modification time of its own.
+_TIMED_SCHEMES = ("file:", "hdfs:", "viewfs:")
 
 
 class Bucket:
     """Named objects, kept as plain files under ``roots``, as rows of a ``packed`` table, or both.
 
-    Plain files are what other tools expect. Rows are what a bucket of many millions of objects needs, since a table
-    is scanned in parallel and by column where a folder must be listed. New objects become files in the last root, or
-    rows if ``pack`` is set. Where a path occurs twice, a file hides a row, and a later root an earlier one.
+    Plain files are what other tools expect; rows are faster to read by the million. New objects become files in the
+    last root, or rows if ``pack`` is set or their path cannot be a file. Where a path occurs twice, a file hides a row,
+    and a later root an earlier one.
+
+    Jobs find the files in the table ``manifest``, to which they add what they write, and list no folder. The folders
+    are listed again only if their modification times show that something else has changed them, or on request.
     """
 
-    def __init__(self, packed: Table, roots: Sequence[str], layout: Layout, pack: bool = False):
+    def __init__(self, packed: Table, manifest: Table, roots: Sequence[str], layout: Layout, pack: bool = False):
         self.layout = layout
         self._packed = packed
+        self._manifest = manifest
         self._roots = roots
         self._pack = pack
         self._files = Files(packed.spark)
 
-    def listing(self, *kinds: str) -> DataFrame:
-        """object_path, size_bytes and modified_at of all objects in the folders of these kinds, or in the bucket."""
-        rows, files = self._parts(self._packed.read(), kinds)
-        return union_all([rows.drop("payload"), *(listed.drop("root") for listed in files)])
+    def listing(self, *kinds: str, at: tuple[int, int] | None = None) -> DataFrame:
+        """object_path, size_bytes and modified_at of all objects in the folders of these kinds, or in the bucket.
+
+        ``at`` is a ``snapshot`` to look back to.
+        """
+        rows, files = self._parts(self._packed.read(at and at[0] + 1), kinds, at and at[1] + 1)
+        return rows.drop("payload") if files is None else rows.drop("payload").unionByName(files.drop("root_no"))
 
     def objects(self, *kinds: str, only: Callable[[DataFrame], DataFrame] = lambda listed: listed) -> DataFrame:
         """The listing with each object's ``payload``. ``only`` filters the listing before any file is opened."""
         rows, files = self._parts(spread_out(self._packed.read()), kinds)
-        return union_all([only(rows), *(read_files(only(listed)).drop("root") for listed in files)])
+        if files is None:
+            return only(rows)
+        return only(rows).unionByName(read_files(only(files), self._roots).drop("root_no"))
+
+    def snapshot(self) -> tuple[int, int]:
+        """Names the objects that the bucket holds now."""
+        self._notice_changes()
+        return self._packed.version, self._manifest.version
+
+    def index(self) -> DataFrame:
+        """List all plain files into the manifest, and return it."""
+        label = self._label()
+        files = list_files(self._packed.spark, self._roots)
+        return self._manifest.replace(last_per_key(files, ["object_path"], ["root_no"]), label)
 
     def put(self, rows: DataFrame, replace: bool = False) -> DataFrame:
         """Store each non-null ``payload`` under its ``object_path``, which the caller has found to be free.
 
         Returns the rows, materialized, with a ``write_error`` in place of the payload.
         """
-        if not self._pack:
-            return materialize(write_files(rows, self._roots[-1], replace))
-        rows = materialize(rows)
-        objects = rows.filter("payload IS NOT NULL").dropDuplicates(["object_path"])
-        objects = objects.withColumns({"size_bytes": F.length("payload"), "modified_at": F.current_timestamp()})
-        if replace:
-            self._packed.upsert(objects)
-        else:
-            self._packed.append(objects.join(self._packed.read().select("object_path"), "object_path", "left_anti"))
-        return rows.drop("payload").withColumn("write_error", F.lit(None).cast("string"))
-
-    def _parts(self, packed: DataFrame, kinds: Sequence[str]) -> tuple[DataFrame, list[DataFrame]]:
-        """The packed rows, and the listed files of each root that has any, without what a later part hides."""
+        if self._pack:
+            rows = materialize(rows)
+            self._add(self._packed, rows.withColumn("size_bytes", F.length("payload")), replace)
+            return rows.drop("payload").withColumn("write_error", F.lit(None).cast("string"))
+
+        self._notice_changes()
+        is_file = can_be_file("object_path")
+        parted = {"payload": F.when(is_file, F.col("payload")), "_row": F.when(~is_file, F.col("payload"))}
+        rows = rows.withColumn("_size", F.length("payload")).withColumns(parted)
+        stored = materialize(write_files(rows, self._roots[-1], replace))
+        written = stored.filter("write_error IS NULL").withColumn("size_bytes", F.col("_size"))
+        files = written.filter("_row IS NULL").withColumn("root_no", F.lit(len(self._roots) - 1))
+        self._add(self._manifest, files, replace, self._label())
+        if not (unfiled := written.filter("_row IS NOT NULL")).isEmpty():
+            self._add(self._packed, unfiled.withColumnRenamed("_row", "payload"), replace)
+        return stored.drop("_row", "_size")
+
+    def _add(self, table: Table, objects: DataFrame, replace: bool, label: str = "") -> None:
+        objects = objects.dropna(subset="size_bytes").withColumn("modified_at", F.current_timestamp())
+        objects = objects.select(*table.spec.columns).dropDuplicates(["object_path"])
+        (table.upsert if replace else table.append_new)(objects, label)
+
+    def _parts(
+        self, packed: DataFrame, kinds: Sequence[str], before: int | None = None
+    ) -> tuple[DataFrame, DataFrame | None]:
+        """The packed rows that no file hides, and the files if there have ever been any."""
+        inside = F.lit(not kinds)
+        for kind in kinds:
+            inside |= F.col("object_path").startswith(self.layout.folder(kind))
+        self._notice_changes()
         folders = [self.layout.folder(kind) for kind in kinds] or [""]
-        inside = F.lit(False)
-        for folder in folders:
-            inside |= F.col("object_path").startswith(folder)
-        parts = [packed.filter(inside)]
-        for root in self._roots:
-            if present := [(root, folder) for folder in folders if self._files.exists(f"{root}/{folder}")]:
-                # The listing is fixed now, so that a retried task cannot see files which the job has written since.
-                files = materialize(list_files(self._packed.spark, present))
-                paths = broadcast_if_fits(files.select("object_path"))
-                parts = [*(part.join(paths, "object_path", "left_anti") for part in parts), files]
-        return parts[0], parts[1:]
+        if not any(self._files.exists(f"{root}/{folder}") for root in self._roots for folder in folders):
+            return packed.filter(inside), None
+        files = self._manifest.read(before).filter(inside)
+        hiding = broadcast_if_fits(files.select("object_path"))
+        return packed.filter(inside).join(hiding, "object_path", "left_anti"), files
+
+    def _notice_changes(self) -> None:
+        labels = [version.label for version in self._manifest.versions() if not version.label.startswith(COMPACTED)]
+        if self._stamp() != (labels[-1].partition("-")[0] if labels else "0"):
+            self.index()
+
+    def _label(self) -> str:
+        return f"{self._stamp()}-{uuid.uuid4().hex[:8]}"
+
+    def _stamp(self) -> str:
+        """A checksum of which folders exist and when they last changed. It is 0 if there are none."""
+        states = []
+        for no, root in enumerate(self._roots):
+            is_timed = self._files.qualified(root).startswith(_TIMED_SCHEMES)
+            for folder in ["", *map(self.layout.folder, KINDS)] if self._files.exists(root) else []:
+                if (modified := self._files.modified(f"{root}/{folder}")) is not None:
+                    states.append(f"{no} {folder} {is_timed and modified}")
+        return str(zlib.crc32("\n".join(states).encode()))

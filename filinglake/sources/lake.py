@@ -64,7 +64,8 @@ class Lake:
 
     @cached_property
     def bucket(self) -> Bucket:
-        return Bucket(self.table("bucket_objects"), self._bucket_roots(), self.layout, self._pack)
+        tables = self.table("bucket_objects"), self.table("bucket_manifest")
+        return Bucket(*tables, self._bucket_roots(), self.layout, self._pack)
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
@@ -100,10 +101,15 @@ class Lake:
         return landed.stream_input(self._stream_reader(files_per_batch), name, _watched(path), _format(path))
 
     def stream_bucket(self, files_per_batch: int | None = None) -> DataFrame:
-        """The objects that arrive in the bucket, whether as rows in ``bucket_objects.parquet`` or as plain files."""
+        """The objects that arrive in the bucket, whether as rows of ``bucket_objects`` or as plain files."""
         schema = TABLES["bucket_objects"].ddl
         packed = self.locate("bucket_objects") or f"{self.folders[0]}/bucket_objects.parquet"
-        streams = [landed.records(self._stream_reader(files_per_batch), schema, _watched(packed), "parquet")]
+        # A rewrite of the table brings no new objects, so only the other writes are watched.
+        written = (f"{literal(folder)}/tables/bucket_objects/*-{{append,upsert}}*" for folder in self.folders)
+        streams = [
+            landed.records(self._stream_reader(files_per_batch), schema, pattern, "parquet")
+            for pattern in (_watched(packed), *written)
+        ]
         for root in self._bucket_roots():
             files = landed.whole_files(self._stream_reader(files_per_batch), _watched(root))
             inside = F.substr("path", F.lit(len(self.files.qualified(root)) + 2))

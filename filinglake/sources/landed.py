@@ -1,6 +1,6 @@
 """Readers for what outside sources deliver. Whatever the format, each input comes out in its declared schema."""
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -10,6 +10,7 @@ from filinglake.functions.text import non_empty, utf8
 from filinglake.functions.times import parse_time
 from filinglake.operators.joins import join_dimension
 from filinglake.schemas import INPUTS
+from filinglake.session import materialize
 
 Reader = DataFrameReader | DataStreamReader
 
@@ -78,27 +79,35 @@ def document_files(spark: SparkSession, path: str) -> DataFrame:
 def bar_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Bars from CSV files, each read by its own header, under the declared names or a vendor's.
 
-    An absent value column is null. Without a ticker column the file's name is the ticker, and without fetched_at its
-    modification time is the time of delivery.
+    The header is the first line that is not blank. An absent value column is null. Without a ticker column the file's
+    name is the ticker, without fetched_at its modification time is the time of delivery, and without bar_id the rows
+    are numbered in their order, from a start that depends on the file's path.
     """
     lines = spark.read.text(path).filter("value != ''")
     lines = lines.select(
         "_metadata.file_path",
+        "_metadata.file_block_start",
         "_metadata.file_modification_time",
+        F.monotonically_increasing_id().alias("line"),
         csv.cells(F.btrim("value", F.lit("\N{BYTE ORDER MARK}"))).alias("cells"),
     )
-    names = F.transform("cells", lambda cell: F.lower(F.trim(cell)))
-    is_header = F.arrays_overlap(names, F.lit(["bar_time", VENDOR_BAR_HEADERS["bar_time"]]))
-    headers = lines.filter(is_header).groupBy("file_path").agg(F.max(names).alias("header"))
-    bars = join_dimension(lines.filter(~is_header), headers, ["file_path"], "left", spread_by="cells")
+    # A task numbers the lines of a block of a file consecutively. A block has fewer lines than bytes.
+    lines, block = materialize(lines), ["file_path", "file_block_start"]
+    blocks = lines.groupBy(*block).agg(F.min("line").alias("first_line"), F.min_by("cells", "line").alias("header"))
+    header = F.first("header").over(Window.partitionBy("file_path").orderBy("file_block_start"))
+    blocks = blocks.withColumn("header", header).withColumn("header", F.expr("transform(header, h -> lower(trim(h)))"))
+    blocks = blocks.withColumn("header_at", F.min("file_block_start").over(Window.partitionBy("file_path")))
+    position = F.col("file_block_start") + F.col("line") - F.col("first_line")
+    bars = join_dimension(lines, blocks, block, "inner", spread_by="line").filter(position > F.col("header_at"))
 
     def cell(name: str) -> Column:
         return non_empty(F.get("cells", F.array_position("header", name).cast("int") - 1))
 
     values = {name: F.coalesce(cell(name), cell(vendor)) for name, vendor in VENDOR_BAR_HEADERS.items()}
     values["bar_time"] = F.regexp_replace(values["bar_time"], r"^(.{10}) ", "$1T")
+    numbered = F.shiftrightunsigned(F.xxhash64("file_path"), 2) + position
     return bars.select(
-        F.coalesce(cell("bar_id").try_cast("bigint"), F.xxhash64("file_path", "cells")).alias("bar_id"),
+        F.coalesce(cell("bar_id").try_cast("bigint"), numbered).alias("bar_id"),
         F.coalesce(parse_time(cell("fetched_at")), "file_modification_time").alias("fetched_at"),
         F.when(F.array_contains("header", "ticker"), cell("ticker"))
         .otherwise(F.try_url_decode(stem("file_path")))

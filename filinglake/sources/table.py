@@ -1,18 +1,21 @@
 """Parquet tables that a stopped job cannot damage.
 
-Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS`` marker there. Nothing is
-overwritten or deleted, so readers see the table before a write or after it. A table has one writer at a time.
+Every write goes to a new numbered folder and counts only once its ``_SUCCESS`` marker is there. Nothing is overwritten
+or deleted, so readers see the table before a write or after it. A table should have one writer at a time; a write that
+would hide another writer's rows, or be hidden by them, fails.
 """
 
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filinglake.functions.times import in_months, utc_day
 from filinglake.operators.joins import broadcast_if_fits, lookup, missing_from
 from filinglake.operators.rows import no_rows, union_all
 from filinglake.schemas import TableSpec
@@ -22,6 +25,11 @@ from filinglake.sources.files import Files, literal
 # Upserts are applied while reading. Once this many have piled up, the table is rewritten.
 MAX_PENDING_UPSERTS = 16
 
+# After every so many appends, the table is rewritten if it has more folders than it needs files of this size.
+APPENDS_PER_CHECK, FILE_BYTES = 32, 128 * 1024 * 1024
+
+COMPACTED = "compacted"
+
 _VERSION = re.compile(r"/(\d{8})-(append|upsert|replace)(?:-([^/]+))?$")
 
 
@@ -29,6 +37,10 @@ class SchemaMismatch(ValueError):
     """A stored table lacks a column that the jobs write."""
 
 
+class ConcurrentWrite(RuntimeError):
+    """Another writer changed the table meanwhile. Nothing was stored, and the job can be run again."""
+
+
 @dataclass(frozen=True, order=True)
 class Version:
     """One write, as its folder's name describes it."""
@@ -57,37 +69,45 @@ class Table:
         self._files = Files(spark)
         self._schema = spec.ddl or None
         self._known_upserts: dict[tuple, DataFrame] = {}
+        self._complete: set[Version] = set()
+        self._seen: set[Version] | None = None
 
     def versions(self) -> list[Version]:
         """All completed writes, oldest first."""
-        markers = [path for folder in self._folders for path in self._files.glob(f"{literal(folder)}/*/_SUCCESS")]
-        return _parse(marker.removesuffix("/_SUCCESS") for marker in markers)
+        return list(filter(self._is_complete, self._begun()))
 
     def exists(self) -> bool:
-        return self._seed is not None or bool(self.versions())
+        return self._seed is not None or bool(self._live())
 
     @property
     def version(self) -> int:
         """The number of the last completed write, or 0."""
-        return max((version.number for version in self.versions()), default=0)
+        return max((version.number for version in self._live()), default=0)
 
-    def read(self, before: int | str | None = None) -> DataFrame:
+    def read(self, before: int | str | None = None, months: Sequence[date] | None = None) -> DataFrame:
         """The table as it is now, or as it was before the write with a given number or label.
 
-        Later writes do not change the result. A declared table that is absent is empty.
+        Later writes do not change the result. A declared table that is absent is empty. Of a monthly table, only the
+        ``months`` that start on the given days are read.
         """
-        layers, upserts = self._layers(before)
+        live = self._live(before)
+        self._seen = set(live) if before is None else self._seen
+        layers, upserts = self._layers(live)
+        *older, latest = (self._scan(paths, months) for paths in layers)
         if not upserts:
-            return self._scan(layers[0])
+            return latest
         newest = self._upserted_keys(tuple(upserts))
-        older = union_all(self._scan(paths).withColumn("_layer", F.lit(no)) for no, paths in enumerate(layers[:-1]))
+        older = union_all(rows.withColumn("_layer", F.lit(no)) for no, rows in enumerate(older))
         kept = lookup(older.select("*", self._key()), newest, ["_key"]).filter("_upsert IS NULL OR _upsert <= _layer")
-        return kept.drop("_key", "_layer", "_upsert").unionByName(self._scan(layers[-1]))
+        return kept.drop("_key", "_layer", "_upsert").unionByName(latest)
 
     def written(self, label: str) -> DataFrame | None:
         """The rows of the write with this label, if it has happened."""
-        paths = [version.path for version in self.versions() if version.label == label]
-        return self._scan(paths) if paths else None
+        versions = [version for version in self._begun() if version.label == label and self._is_complete(version)]
+        return self.rows_of(versions) if versions else None
+
+    def rows_of(self, versions: Sequence[Version]) -> DataFrame:
+        return self._scan([version.path for version in versions])
 
     def check(self) -> None:
         """Refuse a table that came from elsewhere and lacks a declared column. Every write does this too."""
@@ -100,7 +120,12 @@ class Table:
             self.replace(self.read())
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        return self._write("append", rows, label)
+        stored = self._write("append", rows, label)
+        paths = [path for layer in self._layers(self._live())[0] for path in layer]
+        if len(paths) % APPENDS_PER_CHECK == 0:
+            if sum(self._files.tree_size(path)[1] for path in paths) < len(paths) * FILE_BYTES:
+                self.compact()
+        return stored
 
     def append_new(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Append the rows whose key is not stored yet."""
@@ -111,11 +136,12 @@ class Table:
     def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
         """Put these rows in place of all stored rows with their keys. Only the given rows are written."""
         stored = self._write("upsert", rows, label)
-        if len(self._layers()[1]) >= MAX_PENDING_UPSERTS:
+        if len(self._layers(self._live())[1]) >= MAX_PENDING_UPSERTS:
             self.compact()
         return stored
 
     def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Make these rows the table, unless another writer has added to it since it was last read here."""
         return self._write("replace", rows, label)
 
     def compact(self) -> DataFrame:
@@ -123,7 +149,7 @@ class Table:
         rows = self.read()
         if self.spec.cluster_by:
             rows = rows.repartitionByRange(*self.spec.cluster_by).sortWithinPartitions(*self.spec.cluster_by)
-        return self.replace(rows)
+        return self.replace(rows, f"{COMPACTED}-{self.version}")
 
     @cached_property
     def _missing_columns(self) -> list[str]:
@@ -139,24 +165,59 @@ class Table:
         else:
             self._schema = rows.schema
         # Folders of stopped writes keep their numbers, so that a new write never meets their files.
-        taken = _parse(path for folder in self._folders for path in self._files.glob(f"{literal(folder)}/*"))
-        number = taken[-1].number + 1 if taken else 1
+        number = max((version.number for version in self._begun()), default=0) + 1
         path = f"{self._folders[-1]}/{number:08d}-{kind}" + (f"-{quote(label, safe='')}" if label else "")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+        if self.spec.monthly:
+            rows = rows.withColumn("month", F.trunc(utc_day(self.spec.monthly), "month")).hint("rebalance", "month")
+            rows = rows.sortWithinPartitions("month", *self.spec.cluster_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(path, partitionBy="month" if self.spec.monthly else None)
+        self._commit(Version(number, kind, label, self._files.qualified(path)))
         return self._scan([path])
 
+    def _commit(self, version: Version) -> None:
+        live = self._live()
+        clashes = [other for other in live if other.kind == "replace" and other.number > version.number]
+        if version.kind == "replace" and self._seen is not None:
+            added = (other for other in live if other.kind != "replace" and other not in self._seen)
+            clashes += [other for other in added if other.number <= version.number]
+        if clashes:
+            raise ConcurrentWrite(f"table {self.name} was changed by another writer: {clashes[0].path}")
+        self._files.write_text(f"{version.path}/_SUCCESS", "")
+        if self._seen is not None:
+            self._seen.add(version)
+
+    def _begun(self) -> list[Version]:
+        return _parse(path for folder in self._folders for path in self._files.glob(f"{literal(folder)}/*"))
+
+    def _is_complete(self, version: Version) -> bool:
+        if version not in self._complete and self._files.exists(f"{version.path}/_SUCCESS"):
+            self._complete.add(version)
+        return version in self._complete
+
+    def _live(self, before: int | str | None = None) -> list[Version]:
+        """The completed writes from the last replace on. Older folders are not looked into."""
+        begun = self._begun()
+        if isinstance(before, str):
+            before = next((one.number for one in begun if one.label == before and self._is_complete(one)), None)
+        live = []
+        for version in reversed(begun):
+            if (before is None or version.number < before) and self._is_complete(version):
+                live.append(version)
+                if version.kind == "replace":
+                    break
+        return live[::-1]
+
     def _conformed(self, name: str) -> str:
         value = f"CAST({name} AS {self.spec.columns[name]})"
         if name in self.spec.required:
             value = f"coalesce({value}, raise_error('{self.name}.{name} must not be null'))"
         return f"{value} AS {name}"
 
-    def _layers(self, before: int | str | None = None) -> tuple[list[list[str]], list[tuple[int, str]]]:
+    def _layers(self, live: Sequence[Version]) -> tuple[list[list[str]], list[tuple[int, str]]]:
         """The live paths, cut into a new layer at each upsert that has rows below it, and those upserts."""
         layers, upserts = [[self._seed] if self._seed else []], []
-        for version in self.versions():
-            if before in (version.number, version.label):
-                break
+        for version in live:
             if version.kind == "replace":
                 layers, upserts = [[]], []
             elif version.kind == "upsert" and layers[0]:
@@ -176,14 +237,24 @@ class Table:
     def _key(self) -> Column:
         return F.struct(*(F.expr(part).alias(f"part_{no}") for no, part in enumerate(self.spec.key))).alias("_key")
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _scan(self, paths: list[str], months: Sequence[date] | None = None) -> DataFrame:
         if self._schema is None:
             if not paths:
                 raise FileNotFoundError(f"table {self.name} has not been written yet")
             self._schema = self.spark.read.parquet(literal(paths[-1])).schema
+        if not self.spec.monthly:
+            return self._parquet(paths)
+        seeds, own = [path for path in paths if path == self._seed], [path for path in paths if path != self._seed]
+        if months is not None:
+            wanted = ",".join(["*.parquet", *(f"month={month}" for month in months)])
+            own = [found for path in own for found in self._files.glob(f"{literal(path)}/{{{wanted}}}")]
+        rows = self._parquet(seeds).union(self._parquet(own, recursiveFileLookup=True)) if own else self._parquet(seeds)
+        return rows if months is None else rows.filter(in_months(self.spec.monthly, months))
+
+    def _parquet(self, paths: list[str], **options) -> DataFrame:
         if not paths:
             return no_rows(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).parquet(*map(literal, paths))
+        return self.spark.read.schema(self._schema).parquet(*map(literal, paths), **options)
 
 
 def _parse(paths) -> list[Version]:

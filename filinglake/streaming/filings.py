@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from filinglake.jobs.filings import append_filings, save_profiles, unstored
+from filinglake.jobs.prices import stored_near
 from filinglake.jobs.run import JobRun
 from filinglake.operators.joins import lookup, missing_from, prefilter
 from filinglake.operators.rows import count_by, first_match, union_all
@@ -46,7 +47,7 @@ def track_price_trends(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
 
     def store(announced: DataFrame, run: JobRun) -> None:
         new = materialize(missing_from(announced.distinct(), table.read(), ANNOUNCEMENT))
-        near = prices.in_reach(new, lake.read("price_data"), prices.trend_probes())
+        near = stored_near(lake, new, prices.trend_probes())
         table.append(prices.trends(new, near), run.label)
 
     return start(lake, table.name, _announcements(lake, pace), store, pace)

@@ -6,27 +6,38 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filinglake.functions.times import day_start, utc_day
 from filinglake.jobs.run import JobRun
+from filinglake.operators.joins import broadcast_if_fits
 from filinglake.operators.rows import count_by
 from filinglake.plans import bars
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
+from filinglake.sources.table import Table
 from filinglake.streaming.runner import Pace, keep_current, start
 
 
 def append_prices(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Append arriving bars to the price table, and to the log ``appended_bars``, behind each ticker's moving mark.
 
-    Files must hold whole deliveries and arrive in their order. Each batch's summary counts the bars refused as late.
+    Deliveries must arrive in their order, but may be cut into files and batches in any way: a bar is judged by the mark
+    that strictly earlier deliveries left. Each batch's summary counts the bars refused as late.
     """
-    table = lake.table("price_data")
+    table, log = lake.table("price_data"), lake.table("appended_bars")
 
     def store(batch: DataFrame, run: JobRun) -> None:
         batch = materialize(batch)
-        judged = materialize(bars.judge_deliveries(batch, bars.high_water_marks(_able_to_refuse(table.read(), batch))))
+        stored = table.read(before=run.label)
+        begun = _begun_delivery(log, batch, run.label)
+        if begun is not None:
+            # Its stored bars are judged again with the rest, and do not count towards the mark.
+            batch, stored = batch.unionByName(begun), stored.join(broadcast_if_fits(begun), bars.PRICE_KEY, "anti")
+        judged = materialize(bars.judge_deliveries(batch, bars.high_water_marks(_able_to_refuse(stored, batch))))
         accepted = bars.latest_versions(judged.filter("status = 'accepted'").drop("status"))
-        # The log comes first: once the marks have moved, a replayed batch would refuse its own bars.
-        logged = lake.table("appended_bars").append(accepted, run.label)
-        run.finish(logged, rows_written=table.append(logged, run.label).count(), bars=count_by(judged))
+        write = Table.append
+        if begun is not None:
+            judged, accepted = (rows.join(begun, "bar_id", "anti").select(rows.columns) for rows in (judged, accepted))
+            write = Table.append if accepted.join(begun, bars.PRICE_KEY, "semi").isEmpty() else Table.upsert
+        logged = write(log, accepted, run.label)
+        run.finish(logged, rows_written=write(table, logged, run.label).count(), bars=count_by(judged))
 
     return start(lake, "price_append", bars.standardize(lake.stream("price_bars", pace.files_per_batch)), store, pace)
 
@@ -37,6 +48,15 @@ def track_latest_prices(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     return keep_current(lake, "latest_prices", bars.latest_closes(arriving), pace)
 
 
+def _begun_delivery(log: Table, batch: DataFrame, label: str) -> DataFrame | None:
+    """The bars that earlier batches appended from the delivery with which this batch starts, if there are any."""
+    if not log.exists():
+        return None
+    first = F.timestamp_micros(F.lit(batch.select(F.unix_micros(F.min("fetched_at"))).first()[0]).cast("bigint"))
+    begun = log.read(before=label).filter(F.col("fetched_at") == first)
+    return None if begun.isEmpty() else begun.withColumn("price_date", utc_day("price_time"))
+
+
 def _able_to_refuse(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """The stored prices whose marks matter to a batch, so that a daily delivery does not scan years of history.
 

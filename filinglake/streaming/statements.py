@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filinglake.jobs.run import JobRun
-from filinglake.operators.joins import flag_present, prefilter
-from filinglake.operators.rows import first_match
+from filinglake.operators.joins import missing_from, prefilter
 from filinglake.plans import artifacts, documents, filings, ratios, statements
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
@@ -17,23 +16,24 @@ from filinglake.streaming.runner import Pace, keep_current, start
 def extract_documents(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     """Append the values of each landing document to ``streamed_statement_values``, for every report with its link.
 
-    Documents that are broken or belong to no report are listed in ``document_quarantine``.
+    Documents that cannot be parsed or belong to no report are listed in ``document_quarantine``, with the reason.
     """
 
     def store(extracts: DataFrame, run: JobRun) -> None:
         extracts = materialize(extracts)
         reports = filings.reports(lake.read("filing_metadata")).select(*FILING_KEY, "filing_url")
         reports = materialize(prefilter(reports, extracts.select("filing_url")))
-        values = documents.statement_values(documents.filing_statements(reports, extracts))
+        values = documents.statement_values(documents.filing_statements(reports, extracts.drop("xbrl_json")))
         lake.table("streamed_statement_values").append(values, run.label)
-        reason = first_match({"broken": F.isnull("statements"), "unmatched": ~F.col("is_matched")})
-        unusable = flag_present(extracts, reports, ["filing_url"], "is_matched").select(
-            "filing_url", reason.alias("reason")
-        )
-        lake.table("document_quarantine").append(unusable.dropna(subset="reason"), run.label)
+        unparsed = documents.with_problem(extracts.select("filing_url", "xbrl_json").dropna()).drop("xbrl_json")
+        unmatched = missing_from(extracts.filter("xbrl_json IS NULL").select("filing_url"), reports, ["filing_url"])
+        unusable = unparsed.union(unmatched.withColumn("reason", F.lit("unmatched")))
+        lake.table("document_quarantine").append(unusable, run.label)
 
     landing = lake.stream("filing_documents", pace.files_per_batch).dropna(subset="xbrl_json")
-    return start(lake, "statement_extraction", documents.extracts(documents.parse(landing)), store, pace)
+    unparsed_text = F.expr("if(document IS NULL, xbrl_json, NULL) AS xbrl_json")
+    extracts = documents.extracts(documents.parse(landing), unparsed_text)
+    return start(lake, "statement_extraction", extracts, store, pace)
 
 
 def track_statement_ratios(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:

@@ -6,7 +6,9 @@ The filings, news and error messages are made up for the tests, and the broken f
 import csv
 import io
 import json
+import re
 import zlib
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -15,6 +17,8 @@ from filinglake import Lake, Layout
 from filinglake.jobs import filings, pdfs, prices, publish, ratios, statements, texts
 from filinglake.jobs.daily import daily_run
 from filinglake.jobs.run import JobRun
+from filinglake.jobs.schedule import run_due_polls
+from filinglake.plans import assessments
 from filinglake.plans.news import NO_NEWS
 from filinglake.schemas import URI_COLUMNS
 from filinglake.sources.bucket import Bucket
@@ -34,6 +38,7 @@ from tests.build import (
     price,
     put_files,
     stored_object,
+    stored_ratios,
 )
 from tests.compare import assert_same_rows, records, values
 
@@ -42,6 +47,10 @@ class Stopped(Exception):
     """Stands for the process being killed."""
 
 
+def stop(*args, **details):
+    raise Stopped
+
+
 def counts(result) -> tuple[int, ...]:
     return tuple(result.summary[name] for name in ("total", "processed", "skipped", "failed"))
 
@@ -50,11 +59,6 @@ def json_lines(folder: str) -> list[dict]:
     return [json.loads(line) for part in Path(folder).glob("part-*") for line in part.read_text().splitlines()]
 
 
-def stored_ratios(ticker: str, accession: str, **more) -> dict:
-    dates = {"report_end_date": day("2024-03-31"), "created_at": instant("2024-05-02")}
-    return {"ticker": ticker, "accession_number": accession, **dates, **more}
-
-
 def test_fetch_appends_each_filing_once_and_hands_it_over(spark, tmp_path):
     feed = [
         announcement(1, "aa", "0-1"),
@@ -79,6 +83,15 @@ def test_fetch_appends_each_filing_once_and_hands_it_over(spark, tmp_path):
     assert values(lake.read("filing_metadata"), "accession_number") == ["01", "03", "04"]
 
 
+def test_filings_that_a_stopped_fetch_appended_are_handed_over_once_by_the_next(spark, tmp_path, monkeypatch):
+    lake = Lake(spark, land(tmp_path, filing_feed=[announcement(1, "AA", "1")]))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(JobRun, "export", stop)
+        filings.fetch_filings(lake)
+    handovers = [json_lines(filings.fetch_filings(lake).summary["handover"]) for _ in range(2)]
+    assert handovers == [[{"ticker": "AA", "accession_number": "1", "filing_url": "link/1"}], []]
+
+
 def test_download_writes_whole_files_and_spares_stored_ones(spark, tmp_path):
     stored = [filing("AA", accession, filed=f"2024-05-0{accession}") for accession in "12345"]
     landed = [
@@ -212,6 +225,23 @@ def test_price_load_starts_without_a_table_and_then_appends_behind_the_mark(spar
     assert values(lake.read("price_data"), "adj_close", "volume") == [(2.0, None), (3.0, None)]
 
 
+def test_a_later_price_load_reads_no_history(spark, tmp_path):
+    history = [price("AA", "2024-05-01", 1.0)]
+    lake = Lake(spark, land(tmp_path, filing_metadata=[filing("AA", "1")], price_data=history, price_bars=[]))
+    prices.load_prices(lake, day("2024-05-01"))
+    put_files(tmp_path, {"price_data.parquet/part-000.parquet": "no longer readable"})
+    for today in ("2024-05-02", "2024-05-03"):
+        land(tmp_path, price_bars=[bar(1, "AA", "2024-05-01", "9"), bar(2, "AA", today, "2")])
+        assert values(prices.load_prices(lake, day(today)).rows, "price_time") == [instant(today)]
+
+
+def test_marks_follow_a_replaced_price_table(spark, tmp_path):
+    lake = Lake(spark, land(tmp_path, price_data=[price("AA", "2024-05-01", 1.0), price("AA", "2024-05-09", 1.0)]))
+    assert values(prices.current_marks(lake), "last_price_date") == [day("2024-05-09")]
+    lake.table("price_data").replace(lake.read("price_data").orderBy("price_time").limit(1))
+    assert values(prices.current_marks(lake), "last_price_date") == [day("2024-05-01")]
+
+
 def test_price_merge_leaves_one_row_per_merged_key_and_the_rest_alone(spark, tmp_path):
     untouched = [price("AA", "2024-05-02", 2.0)] * 2 + [{"adj_close": 9.0}]
     landed = [bar(1, "AA", "2024-05-01", "1.5"), bar(2, "AA", "2024-04-01", "4")]
@@ -271,6 +301,22 @@ def test_assessments_come_from_the_callers_model_and_failures_are_tried_again(sp
     assert lake.bucket.listing().count() == 4
 
 
+def test_every_headline_and_story_of_a_large_window_reaches_the_model_in_bounded_requests(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(assessments, "REQUEST_CHARS", 400)
+    news = [article(no, "AA", f"2024-04-2{no % 3}", f"H{no}", story=f"Some words.\nS{no}") for no in range(500)]
+    news.append(article(500, "AA", "2024-04-01", "H500", story=" ".join(f"S{no}" for no in range(500, 1500))))
+    lake = Lake(spark, land(tmp_path, filing_metadata=[filing("AA", "1"), filing("A//B", "2")], news_articles=news))
+
+    def repeat_the_names(request):
+        assert "Merge" in request or len(request) < 1300
+        return " ".join(sorted(set(re.findall(r"\b[HS]\d+", request))))
+
+    empty, full = texts.assess_headlines(lake, model=repeat_the_names).rows.orderBy("ticker").collect()
+    assert full.article_count == 501 and NO_NEWS in empty.assessment
+    names = {f"H{no}" for no in range(501)} | {f"S{no}" for no in range(1500)}
+    assert set(full.assessment.splitlines()[1].split()) == names
+
+
 def test_analyses_see_the_whole_prose_and_a_model_failure_marks_one_file(spark, tmp_path):
     long = pdf(*["Filler."] * 20_000, "Last line.")
     files = {
@@ -302,19 +348,30 @@ def test_analyses_see_the_whole_prose_and_a_model_failure_marks_one_file(spark,
         (f"in/{name}", status) for name, status in zip(files, outcomes)
     )
     assert counts(result) == (6, 1, 2, 3)
-    assert files_in(tmp_path / "bucket/out") == {"AA_1.txt": b"Last line."}
+    assert {name: text.splitlines()[7:] for name, text in files_in(tmp_path / "bucket/out").items()} == {
+        "AA_1.txt": [b"Last line."]
+    }
     assert counts(texts.analyse_filings(lake)) == (6, 1, 3, 2)
 
 
-def test_a_callers_reader_supplies_the_prose_of_compressed_pdfs(spark, tmp_path):
-    packed = pdf() + zlib.compress(b"The board warns of delays.")
-    lake = Lake(spark, put_files(tmp_path, {"bucket/sec-pdf/AA_1.pdf": packed, "bucket/sec-pdf/BB_2.pdf": pdf()}))
+def test_pdfs_that_need_a_reader_get_no_analysis_until_they_have_one(spark, tmp_path):
+    files = {
+        "AA_1.pdf": pdf() + b"/Filter " + zlib.compress(b"The board warns of delays."),
+        "BB_2.pdf": pdf().replace(b"BT", b"BT [(Ker) 5 (ned)] TJ"),
+        "CC_3.pdf": pdf(),
+        "DD_4.pdf": pdf("Our /Filter unit [sic] TJ is quoted."),
+        "EE_5.pdf": pdf() + b"/Filter " + zlib.compress(b""),
+    }
+    lake = Lake(spark, put_files(tmp_path, {f"bucket/sec-pdf/{name}": content for name, content in files.items()}))
 
     def unpack(content):
-        return zlib.decompress(content.partition(b"%%EOF\n")[2]).decode()
+        return zlib.decompress(content.partition(b"/Filter ")[2]).decode()
 
-    outcomes = texts.analyse_filings(lake, pdf_reader=unpack).rows
-    assert values(outcomes, "ticker", "status") == [("AA", "success"), ("BB", "error_generate_bad_pdf")]
+    failed = texts.analyse_filings(lake).rows.filter("status = 'error_generate'")
+    assert values(failed, "ticker") == ["AA", "BB", "EE"]
+    assert sorted(files_in(tmp_path / "bucket/sec-analysis")) == ["CC_3.txt", "DD_4.txt"]
+    outcomes = texts.analyse_filings(lake, pdf_reader=unpack).rows.filter("status != 'skipped_existing'")
+    assert values(outcomes, "ticker", "status") == [("AA", "success"), ("BB", "error_generate"), ("EE", "success")]
     assert "Sentiment: Neg" in (tmp_path / "bucket/sec-analysis/AA_1.txt").read_text()
 
 
@@ -399,6 +456,51 @@ def test_the_daily_run_goes_from_landed_data_to_ratios_whether_or_not_it_stops(
     assert files_in(tmp_path) == finished
 
 
+def test_a_second_daily_run_works_on_what_has_landed_since_alike_with_files_and_rows(spark, tmp_path):
+    def run_twice(folder, pack):
+        lake, appended = Lake(spark, land(folder, news_articles=[], price_bars=[]), pack=pack), []
+        for no, period in enumerate(["2023-12-31", "2024-03-31"], start=1):
+            polled = [announcement(no, "AA", str(no), period_of_report=period)]
+            land(folder, filing_feed=polled, filing_documents=[document(str(no), 100 * no, period)])
+            appended.append(values(daily_run(lake, day("2024-05-01")).rows, "accession_number", "revenue_growth"))
+        assert appended == [[("1", None)], [("2", 1.0)]]
+        return values(lake.bucket.objects(), "object_path", "size_bytes", "payload")
+
+    with ThreadPoolExecutor(2) as pool:
+        files, rows = pool.map(run_twice, [tmp_path / "files", tmp_path / "rows"], [False, True])
+    assert len(files) == 12 and files == rows
+    assert not list(tmp_path.glob("files/tables/bucket_manifest/*-replace*"))
+
+
+def test_scheduled_runs_store_the_same_whether_on_time_overdue_or_stopped(spark, tmp_path, monkeypatch):
+    noon, evening = instant("2024-05-01T16:00:00"), instant("2024-05-01T21:00:00")
+    polls = [
+        [announcement(1, "AA", "1", fetched_at=noon)],
+        [announcement(no, "AA", str(no - 1), fetched_at=evening) for no in (2, 3, 4)],
+    ]
+    # The PDF under a lower-case name lets the third filing's analysis be written before that filing is announced.
+    start = {
+        "filing_metadata": [filing("AA", "0", form_type="8-K")],
+        "filing_documents": [document(no) for no in "0123"],
+        "bucket_objects": [stored_object("sec-pdf/aa_3.pdf", pdf("Early."))],
+        "news_articles": [],
+    }
+    punctual = Lake(spark, land(tmp_path / "punctual", **start))
+    for poll in polls:
+        run_due_polls(Lake(spark, land(tmp_path / "punctual", filing_feed=poll)))
+    stored = values(punctual.read("scheduled_objects"), "object_path", "run_at")
+    assert len(stored) == 20
+    assert all((at == noon) == (path[-5] in "01" or path == "sec-analysis/AA_3.txt") for path, at in stored)
+
+    overdue = Lake(spark, land(tmp_path / "overdue", **start, filing_feed=polls[0] + polls[1]))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(JobRun, "record", stop)
+        run_due_polls(overdue)
+    assert_same_rows(run_due_polls(overdue).rows, punctual.read("scheduled_objects"))
+    assert run_due_polls(overdue).rows.isEmpty()
+    assert values(overdue.read("finished_polls"), "run_at") == [noon, evening]
+
+
 def test_the_daily_run_checks_everything_before_its_first_write(spark, tmp_path):
     land(tmp_path, filing_feed=[announcement(1, "AA", "1")], filing_documents=[], price_bars=[])
     with pytest.raises(FileNotFoundError, match="news_articles"):

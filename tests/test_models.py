@@ -8,10 +8,12 @@ import pytest
 from filinglake import Lake
 from filinglake.jobs import scoring
 from filinglake.models.peer_groups import AXES
-from filinglake.queries import models
+from filinglake.plans.texts import IMPACTS, NEWS_SENTIMENTS
+from filinglake.queries import models, texts
 from filinglake.queries.shared_sql import each, price, statement
 from filinglake.queries.texts_sql import verdicts
-from tests.build import article, day, instant, land
+from filinglake.schemas import FILING_KEY
+from tests.build import article, day, filing, instant, land
 from tests.compare import assert_same_rows, run_sql, values
 
 
@@ -60,6 +62,32 @@ def test_news_impacts_beat_the_commonest_label(spark, data_dir):
     assert lift(rows, "known_label", "predicted_impact") >= 0.15
 
 
+def test_outlooks_judge_unlabelled_articles_better_than_the_commonest_label(spark, large, tmp_path):
+    articles = pq.read_table(f"{large}/news_articles.parquet")
+    labelled = articles.filter(pc.field("impact_label").isin(IMPACTS)).to_pylist()
+    # Each held-out article loses its label and becomes the only news of a filing of its own.
+    held_out = {f"T{no}": row for no, row in enumerate(labelled[::10])}
+    alone = [row | article(row["article_id"], name, "2024-04-20", row["headline"]) for name, row in held_out.items()]
+    seen = {(row["headline"], row["story"]) for row in alone}
+    news = [row for row in labelled if (row["headline"], row["story"]) not in seen]
+    news += [row | {"impact_label": None} for row in alone]
+    land(tmp_path, news_articles=news, filing_metadata=[filing(name, "1") for name in held_out])
+    sentiment_of = dict(zip(IMPACTS, NEWS_SENTIMENTS))
+    known = [(name, sentiment_of[row["impact_label"]]) for name, row in held_out.items()]
+    known = spark.createDataFrame(known, ["ticker", "known"])
+    judged = texts.headline_outlook_text(spark, tmp_path).join(known, "ticker")
+    assert lift(judged.select("known", "sentiment"), "known", "sentiment") >= 0.15
+
+
+def test_analyses_judge_unanalysed_filings_better_than_the_commonest_label(spark, large, tmp_path):
+    is_held_out = pc.match_substring_regex(pc.field("object_path"), r"^sec-analysis/.*[0-2]\.txt$")
+    land(tmp_path, bucket_objects=pq.read_table(f"{large}/bucket_objects.parquet").filter(~is_held_out))
+    known = texts.analysis_signal_parse(spark, large).filter("accession_number RLIKE '[0-2]$'")
+    known = known.selectExpr(*FILING_KEY, "sentiment AS known")
+    judged = texts.filing_analysis_text(spark, tmp_path).join(known, FILING_KEY)
+    assert lift(judged.select("known", "sentiment"), "known", "sentiment") >= 0.15
+
+
 def test_later_labels_teach_nothing_and_a_saved_classifier_labels_new_articles(spark, tmp_path):
     news = [
         article(1, "AA", "2024-01-01", "Orders soar", impact_label="Upward"),

@@ -1,6 +1,7 @@
 """The generic operators, against brute force in plain Python. The inputs, broken JSON included, are made up."""
 
 import json
+import re
 import statistics
 from datetime import timedelta
 from random import Random
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from filinglake.operators import joins, ranking, temporal
 from filinglake.operators.clipping import sigma_clip
 from filinglake.operators.components import connected_components
-from filinglake.operators.flatten import flatten_json
+from filinglake.operators.flatten import flag_json_objects, flatten_json
 from filinglake.operators.inference import ask_model
 from filinglake.session import tune
 from tests.build import day
@@ -120,7 +121,8 @@ def test_a_dimension_is_broadcast_if_it_fits_and_salted_if_not(spark, shuffling)
 
     small, large = joined(spark), joined(shuffling)
     assert "BroadcastHashJoin" in final_plan(small)
-    assert "_salt" in final_plan(large) and "Broadcast" not in final_plan(large)
+    assert re.search(r"SortMergeJoin \[.*_salt", final_plan(large))
+    assert all("[_hot#" in line for line in final_plan(large).splitlines() if "BroadcastHashJoin" in line)
     assert small.orderBy("id").collect() == large.orderBy("id").collect()
 
 
@@ -165,7 +167,7 @@ def test_flatten_json(spark):
         "a.b": "1",
         "a.b.0": "true",
         "a.b.1": None,
-        "a.b.2": '[1,"é"]',
+        "a.b.2": r'[1,"\u00e9"]',
         "a.b.4.c": "x?",
         "big": str(10**40),
         "": "2.5",
@@ -176,6 +178,35 @@ def test_flatten_json(spark):
     ]
 
 
+def test_flatten_json_keeps_numbers_as_written_and_has_no_limits(spark):
+    numbers = {"a": "1e999", "b": "12345678901234567.89", "c": "9" * 5000, "d": "-0.10"}
+    documents = {
+        "numbers": "{" + ", ".join(f'"{key}": {text}' for key, text in numbers.items()) + "}",
+        "deep": '{"k":' * 20_000 + "1" + "}" * 20_000,
+        "wide": json.dumps({"k": list(range(30_000))}),
+    }
+    rows = flatten_json(spark.createDataFrame(list(documents.items()), "name string, text string"), "name", "text")
+    expected = numbers | {".".join("k" * 20_000): "1"} | {f"k.{no}": str(no) for no in range(30_000)}
+    assert {row.leaf_path: row.leaf_text for row in rows.collect()} == expected
+
+
+def test_json_objects_are_told_from_damaged_ones_as_by_a_strict_parser(spark):
+    random, whole = Random(0), ' {"a": [1, -2.5e3, [true, {}], {"b:,": null}], "": "x\\"\\u00e9", "c": {"d": []}}\n'
+    texts = {whole, whole + whole, whole + "x", "", "{}", "}", '{"a": 1}}'}
+    for _ in range(3000):
+        at = random.randrange(len(whole))
+        texts.add(whole[:at] + random.choice(["", *'{}[],:"0 \\\t']) + whole[at + random.randrange(3) :])
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text), dict)
+        except ValueError:
+            return False
+
+    rows = flag_json_objects(spark.createDataFrame([(text,) for text in texts], "text string"), "text", "flag")
+    assert dict(rows.collect()) == {text: is_object(text) for text in texts}
+
+
 def test_a_failing_model_call_is_retried_and_fails_only_its_row(spark):
     calls = []
 

@@ -3,8 +3,12 @@
 import pytest
 
 from filinglake import Lake
-from filinglake.plans import prices as price_plans
+from filinglake.jobs.prices import stored_near
+from filinglake.operators.joins import fetch
+from filinglake.plans.ratios import price_probes
 from filinglake.queries import bucket, documents, prices, statements, texts
+from tests import build
+from tests.build import filing, land, price
 
 
 def scans_of(rows, table: str, capsys) -> list[str]:
@@ -44,11 +48,29 @@ def test_folders_are_pushed_to_the_bucket_scan(spark, odd_folder, capsys):
     assert "StringStartsWith(object_path,cash-flow/)" in scan
 
 
-def test_a_worklists_dates_are_pushed_to_the_price_scan(spark, odd_folder, capsys):
+def test_one_old_filing_does_not_open_the_months_in_between(spark, tmp_path):
+    pending = [filing("AA", "1", "2023-01-31", "2023-03-15"), filing("AA", "2", "2024-03-31", "2024-05-01")]
+    lake = Lake(spark, land(tmp_path, filing_metadata=pending))
+    months = [f"{year}-{month:02d}" for year in (2023, 2024) for month in range(1, 13)]
+    history = build.table("price_data", [price("AA", f"{month}-28", 1.0) for month in months])
+    lake.table("price_data").append(spark.createDataFrame(history))
+    near = stored_near(lake, lake.read("filing_metadata"), price_probes())
+    opened = sorted(path.partition("month=")[2][:7] for path in near.inputFiles())
+    assert opened == ["2023-01", "2023-02", "2024-03", "2024-04"] and near.count() == 4
+    assert lake.read("price_data").count() == len(months)
+
+
+def test_a_worklists_months_are_pushed_to_the_scan_of_unpartitioned_prices(spark, odd_folder, capsys):
+    lake = Lake(spark, odd_folder)
+    [scan] = scans_of(stored_near(lake, lake.read("filing_metadata"), price_probes()), "price_data", capsys)
+    assert "GreaterThanOrEqual(price_time" in scan and "LessThan(price_time" in scan
+
+
+def test_a_small_worklist_fetches_documents_without_shuffling_them(spark, odd_folder, capsys):
     lake = Lake(spark, odd_folder)
-    near = price_plans.in_reach(lake.read("filing_metadata"), lake.read("price_data"), price_plans.trend_probes())
-    [scan] = scans_of(near, "price_data", capsys)
-    assert "GreaterThanOrEqual(price_time" in scan and "LessThanOrEqual(price_time" in scan
+    worklist = lake.read("filing_metadata").select("ticker", "filing_url").checkpoint()
+    fetch(worklist, lake.read("filing_documents"), ["filing_url"], ["ticker"]).explain()
+    assert "Exchange hashpartitioning" not in capsys.readouterr().out
 
 
 def test_a_small_upsert_does_not_make_reads_shuffle_the_table(spark, odd_folder, capsys):

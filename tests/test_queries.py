@@ -33,6 +33,7 @@ from tests.compare import assert_same_rows, run_sql
 
 SQL = {
     feed.fetch_filings_job: feed_sql.NEW_FILINGS,
+    feed.scheduled_filing_runs: texts_sql.SCHEDULED_OBJECTS,
     feed.missed_filing_catchup: feed_sql.MISSED_FILINGS,
     feed.feed_watchlist_filter: feed_sql.WATCHED_RECORDS,
     feed.feed_rejects: feed_sql.REJECTED_RECORDS,
@@ -92,6 +93,10 @@ SQL = {
     ratios.ratio_outlier_clipping: ratios_sql.CLIPPED_RATIOS,
     ratios.sector_ratio_ranks: ratios_sql.SECTOR_RANKS,
     ratios.point_in_time_ratios: ratios_sql.POINT_IN_TIME_RATIOS,
+    ratios.stale_ratio_worklist: ratios_sql.STALE_RATIOS,
+    ratios.ratio_quintile_backtest: ratios_sql.QUINTILE_RETURNS,
+    ratios.trailing_year_figures: ratios_sql.TRAILING_YEARS,
+    texts.analysis_key_metrics: texts_sql.ANALYSIS_KEY_METRICS,
     texts.headline_assessment_job: texts_sql.NEW_ASSESSMENTS,
     texts.qualitative_analysis_job: texts_sql.ANALYSIS_OUTCOMES,
     texts.failed_assessment_requeue: texts_sql.FAILED_ASSESSMENTS,
@@ -116,7 +121,7 @@ SQL = {
 }
 
 # Columns that SQL cannot state; the tests of the jobs and texts look at them.
-OPEN_COLUMNS = ("created_at", "assessment", "analysis", "request_text")
+OPEN_COLUMNS = ("created_at", "assessment", "analysis", "request_text", "metric_line")
 
 EMPTY_RESULT_ROWS = {"job_backlog_summary": 4, "approx_monthly_coverage": 1}
 

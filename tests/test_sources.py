@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from filinglake import Lake
 from filinglake.plans import bars, tickers
 from filinglake.session import shared_folder
+from filinglake.sources import bucket as buckets
 from filinglake.sources import table as tables
 from tests import build
 from tests.build import files_in, filing, instant, land, put_files, stored_object
-from tests.compare import assert_same_rows, records
+from tests.compare import assert_same_rows, records, values
 
 
 def cache(lake, **sics):
@@ -81,6 +82,26 @@ def test_piled_up_upserts_are_compacted(spark, tmp_path, monkeypatch):
     assert sics(table.read()) == [("A", "3")]
 
 
+def test_piled_up_appends_are_compacted_and_keep_their_labels(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "APPENDS_PER_CHECK", 3)
+    lake = Lake(spark, tmp_path)
+    table = lake.table("ticker_cache")
+    for sic in "1231":
+        table.append(cache(lake, A=sic), f"batch-{sic}")
+    assert [version.kind for version in table.versions()] == ["append"] * 3 + ["replace"]
+    assert sics(table.read()) == [("A", "1"), ("A", "2"), ("A", "3")]
+
+
+def test_a_replace_does_not_hide_what_another_writer_appended_since_the_read(spark, tmp_path):
+    lake = Lake(spark, land(tmp_path, ticker_cache=[{"ticker": "A", "sic": "0"}]))
+    table = lake.table("ticker_cache")
+    read = table.read()
+    Lake(spark, tmp_path).table("ticker_cache").append(cache(lake, B="1"))
+    with pytest.raises(tables.ConcurrentWrite):
+        table.replace(read)
+    assert sics(table.replace(table.read())) == [("A", "0"), ("B", "1")]
+
+
 def test_required_columns_refuse_nulls(spark, tmp_path):
     rows = spark.createDataFrame(build.table("financial_ratios", [{"ticker": "A", "accession_number": "1"}]))
     with pytest.raises(PySparkException, match="report_end_date must not be null"):
@@ -121,20 +142,26 @@ def test_the_bucket_gives_back_what_was_put_whatever_the_name(spark, tmp_path, p
     assert files_in(tmp_path / "bucket") == ({} if pack else contents)
 
 
-def test_put_spares_existing_files_and_fails_bad_paths_one_by_one(spark, tmp_path):
-    put_files(tmp_path, {"bucket/a/there": "old"})
-    paths = {
-        "a/there": False,
-        "a/new": False,
-        "a/../../out": True,
-        "/a/rooted": True,
-        "a/there/below": True,
-        "a/" + "x" * 300: True,
-    }
+def test_put_spares_existing_files_keeps_odd_paths_as_rows_and_fails_writes_one_by_one(spark, tmp_path):
+    lake = Lake(spark, put_files(tmp_path / "lake", {"bucket/a/there": "old"}))
+    as_rows = ["/a/rooted", "a/../../../out", "a//b", "a/" + "x" * 300]
+    paths = ["a/there", "a/new", "a/there/below", *as_rows]
     rows = spark.createDataFrame([(path, b"new") for path in paths], "object_path string, payload binary")
-    stored = Lake(spark, tmp_path).bucket.put(rows).collect()
-    assert {row.object_path: row.write_error is not None for row in stored} == paths
-    assert files_in(tmp_path) == {"bucket/a/there": b"old", "bucket/a/new": b"new"}
+    assert values(lake.bucket.put(rows).dropna(), "object_path") == ["a/there/below"]
+    plain = {path: content for path, content in files_in(tmp_path).items() if not path.startswith("lake/tables/")}
+    assert plain == {"lake/bucket/a/there": b"old", "lake/bucket/a/new": b"new"}
+    stored = dict(values(lake.bucket.objects(), "object_path", "payload"))
+    assert stored == dict.fromkeys(["a/new", *as_rows], b"new") | {"a/there": b"old"}
+
+
+def test_folders_are_listed_only_after_something_else_has_changed_them(spark, tmp_path, monkeypatch):
+    listings, list_files = [], buckets.list_files
+    monkeypatch.setattr(buckets, "list_files", lambda *args: listings.append(args) or list_files(*args))
+    put_files(tmp_path, {"bucket/sec-pdf/a.pdf": "a"})
+    Lake(spark, tmp_path).bucket.put(spark.sql("SELECT 'sec-pdf/b.pdf' AS object_path, binary('b') AS payload"))
+    assert Lake(spark, tmp_path).bucket.listing("pdf").count() == 2 and len(listings) == 1
+    put_files(tmp_path, {"bucket/sec-pdf/c.pdf": "c"})
+    assert Lake(spark, tmp_path).bucket.listing("pdf").count() == 3 and len(listings) == 2
 
 
 @pytest.mark.parametrize("name", ["filing_feed", "ticker_reference", "price_bars"])
@@ -183,7 +210,17 @@ def test_each_bar_file_is_read_by_its_own_header(spark, tmp_path):
     ]
 
 
-def test_without_rules_of_its_own_a_lake_uses_the_standard_divisions(spark, tmp_path):
+def test_bar_files_are_read_by_position_however_they_are_split(spark, tmp_path):
+    splitting = spark.newSession()
+    splitting.conf.set("spark.sql.files.maxPartitionBytes", "200")
+    rows = ["DATE,2024-05-01,7"] * 2 + [f"AA,2024-05-01,{close}" for close in range(60)]
+    lake = Lake(splitting, put_files(tmp_path, {"price_bars.csv/a.csv": "\n".join(["", "ticker,date,close", *rows])}))
+    read = lake.read("price_bars").orderBy("bar_id").collect()
+    assert [f"{row.ticker},{row.bar_time},{row.close_text}" for row in read] == rows
+    assert len({row.bar_id for row in read}) == len(rows)
+
+
+def test_without_rules_of_its_own_a_lake_uses_the_default_rules(spark, tmp_path):
     codes = spark.createDataFrame([("2834",), ("1900",)], "code string")
     rows = tickers.classify(codes, Lake(spark, tmp_path).read("sic_ranges"), "code")
     industries = rows.select("code", "first_rule.industry", "narrowest_rule.industry").orderBy("code").collect()

@@ -9,10 +9,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from filinglake import Lake
+from filinglake.jobs.statements import extract_statements
 from filinglake.queries import streams_sql
 from filinglake.streaming import filings, prices, statements
 from filinglake.streaming.runner import Pace
-from tests.build import announcement, bar, land, price, put_files
+from tests.build import announcement, bar, document, filing, land, price, put_files
 from tests.compare import assert_same_rows, run_sql, values
 
 # Each stream's arriving inputs, the table to check with its SQL, and the table that a batch writes last.
@@ -108,6 +109,26 @@ def test_batch_summaries_count_what_was_refused(spark, tmp_path):
     assert values(summaries.select("bars.*").dropna(), "accepted", "late", "future") == [(1, 1, 1)]
 
 
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_a_delivery_may_be_split_over_batches(spark, tmp_path, files_per_batch):
+    land(tmp_path, price_data=[price("AA", "2024-05-01", 1.0)], price_bars=[bar(1, "AA", "2024-05-03", "3")])
+    land(tmp_path, price_bars=[bar(2, "AA", "2024-05-02", "2"), bar(3, "AA", "2024-05-01", "9")])
+    land(tmp_path, price_bars=[bar(4, "AA", "2024-05-03", "4"), bar(5, "AA", "2024-05-02", "9", "2024-06-02")])
+    lake = Lake(spark, tmp_path)
+    prices.append_prices(lake, Pace(files_per_batch)).awaitTermination()
+    assert values(lake.read("price_data"), "adj_close") == [1.0, 2.0, 4.0]
+    assert values(lake.read("appended_bars"), "bar_id") == [2, 4]
+
+
+def test_the_bucket_streams_see_packed_objects(spark, tmp_path):
+    lake = Lake(spark, land(tmp_path, filing_metadata=[filing("AA", "1")], filing_documents=[document("1")]), pack=True)
+    extract_statements(lake)
+    for stream in (statements.track_statement_ratios, statements.track_readiness):
+        stream(lake).awaitTermination()
+    assert values(lake.read("statement_ratios"), "statement_count", "debt_to_equity") == [(3, 1.5)]
+    assert values(lake.read("artifact_readiness"), "ticker") == ["AA"]
+
+
 def test_the_bucket_is_also_watched_as_plain_files(spark, tmp_path):
     lake = Lake(spark, put_files(tmp_path, {"bucket/cash-flow/AA_1.csv": "netincomeloss\n3"}))
     statements.track_statement_ratios(lake).awaitTermination()

@@ -8,6 +8,9 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from filinglake import Lake
+from filinglake.jobs.texts import analyse_filings
+from filinglake.models import local_text
 from filinglake.plans import texts as parsers
 from filinglake.plans.news import NO_NEWS
 from filinglake.plans.statements import FIGURES
@@ -53,6 +56,43 @@ def test_an_analysis_reads_back_as_the_filings_metrics_and_tone(spark, tmp_path)
     assert "Regulation Risk: It faces a lawsuit." in rows.filter("ticker = 'AA'").first().analysis
 
 
+@pytest.mark.parametrize("model", [None, local_text.answer])
+def test_the_stored_analysis_states_the_filings_metrics(spark, tmp_path, model):
+    revenues = {"2022-12-31": 1.0e6, "2023-03-31": 0.8e6, "2023-12-31": 1.5e6, "2024-03-31": 1.004e6}
+    header = f"{FIGURES['revenue']},netincomeloss,shares_outstanding"
+    objects = [
+        stored_object(f"income-statement/A_A_{no}.csv", f"{header}\n{revenue},-1500,400")
+        for no, revenue in enumerate(revenues.values())
+    ]
+    stored = [filing("A_A", str(no), period) for no, period in enumerate(revenues)]
+    objects.append(stored_object("sec-pdf/A_A_3.pdf", pdf("Revenue was up 25% on the year.")))
+    lake = Lake(spark, land(tmp_path, filing_metadata=stored, bucket_objects=objects))
+    analyse_filings(lake, model)
+    written = parsers.plain_texts(lake.bucket.objects("analysis"), lake.layout, "analysis")
+    assert values(parsers.metrics(written), "metric", "current_value", "yoy_pct", "trend", "prior_yoy_pct") == [
+        ("Debt", None, None, "N/A", None),
+        ("EPS", -3.75, 0.0, "N/A", None),
+        ("Net Income", -1500.0, 0.0, "N/A", None),
+        ("Op Cash Flow", None, None, "N/A", None),
+        ("Op Income", None, None, "N/A", None),
+        ("Revenue", 1.004e6, 25.5, "Decel", 50.0),
+    ]
+    assert values(parsers.signals(written), "sentiment") == ["Pos"]
+    assert (tmp_path / "bucket/sec-analysis/A_A_3.txt").read_text().count("* **") == 5
+
+
+def test_every_metric_line_reads_back_as_its_numbers(spark, data_dir):
+    rows = texts.analysis_key_metrics(spark, str(data_dir / "sf0.01"))
+    lines = rows.selectExpr("output_path AS ticker", "metric AS accession_number", "metric_line AS text")
+    read = parsers.metrics(lines)
+    read = {(row.ticker, row.metric): row for row in read.collect()}
+    assert sum(row.current_value is not None for row in read.values()) > len(read) / 3
+    for row in rows.collect():
+        line = read[row.output_path, row.metric]
+        assert line.current_value == pytest.approx(row.current_value, rel=0.001, abs=0.01)
+        assert (line.yoy_pct, line.trend) == (pytest.approx(row.yoy_pct, abs=0.06), row.trend)
+
+
 def test_an_outlook_weighs_every_article_and_names_the_leading_ones(spark, tmp_path):
     news = [
         *(article(no, "AA", "2024-04-10", f"Acme warns of delay {no}", relevance=no / 100) for no in range(30)),
@@ -124,6 +164,11 @@ def test_tags_match_by_standing_in_and_never_by_name_alone(spark, own_tags):
     }
 
 
+def test_a_tag_that_is_its_statements_only_column_is_considered(spark, tmp_path):
+    land(tmp_path, bucket_objects=[stored_object("income-statement/AA_1.csv", "netsales\n5")], filing_documents=[])
+    assert values(statements.concept_tag_matching(spark, tmp_path), "column_name") == ["netsales"]
+
+
 def test_matched_tags_fill_only_the_missing_figures(spark, own_tags):
     rows = {int(row.accession_number): row for row in statements.statement_figures_matched(spark, own_tags).collect()}
     assert [no for no in sorted(rows) if rows[no].revenue != no] == [193]
