@@ -3,7 +3,8 @@
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -39,27 +40,21 @@ class MinHash:
     batch: int = 32
     miss_probability: float = 1e-6
 
-    def shingle_hashes(self, texts: pa.Array) -> Iterator[np.ndarray]:
+    def shingle_hashes(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's set, as sorted 64-bit hashes."""
         words = split_words(pc.ascii_lower(texts))
-        sizes = np.diff(words.bounds)
-        counts = np.maximum(sizes - self.shingle_words + 1, np.minimum(sizes, 1))
-        # Zeros after each text's words fill up the only shingle of a short one.
-        starts = words.bounds + self.shingle_words * np.arange(len(words.bounds))
-        padded = np.zeros(starts[-1] + self.shingle_words, np.uint64)
-        padded[ranges(starts[:-1], sizes)] = hash_bytes(words.values)
-        hashes = np.zeros(starts[-1], np.uint64)
-        for place in range(self.shingle_words):
-            hashes *= 0x9E3779B97F4A7C15
-            hashes += padded[place : place + len(hashes)]
-        hashes, bounds = mix(hashes[ranges(starts[:-1], counts)]), bounds_of(counts).tolist()
-        for start, end in zip(bounds, bounds[1:]):
-            own = np.sort(hashes[start:end])
-            yield np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]])
+        columns, bounds = self._shingle_words(hash_bytes(words.values), words.bounds)
+        return _distinct(mix(reduce(lambda hashes, word: hashes * 0x9E3779B97F4A7C15 + word, columns)), bounds)
+
+    def shingle_ids(self, texts: pa.Array) -> list[np.ndarray]:
+        """Each text's set, as small numbers that are equal exactly where the shingles of these texts are."""
+        words = split_words(pc.ascii_lower(texts))
+        columns, bounds = self._shingle_words(_numbered(words.values) + 1, words.bounds)
+        return _distinct(reduce(lambda ids, word: _numbered(pa.array(ids << 32 | word)), columns), bounds)
 
     def sketch(self, texts: pa.Array) -> pa.Array:
         """Each text's set size, a 128-bit digest of the set, and the low 16 bits of each of its least hashes."""
-        sets = list(self.shingle_hashes(texts))
+        sets = self.shingle_hashes(texts)
         sizes = np.array([len(own) for own in sets], np.int64)
         signatures = np.zeros((len(sets), len(self._multipliers)), "<u2")
         for start, end in runs(bounds_of(sizes), _SHINGLES_AT_ONCE):
@@ -77,17 +72,20 @@ class MinHash:
         bands = (F.xxhash64(F.lit(band), F.substring(signature, 1 + band * width, width)) for band in range(self.bands))
         return F.array(*bands)
 
-    def survivors(
-        self, signatures: np.ndarray, left: np.ndarray, right: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Compare pairs of rows batch by batch, pruning after each. Returns those that are left, and their matches."""
-        matches = np.zeros(len(left), np.int64)
+    def band_hashes(self, signatures: np.ndarray) -> np.ndarray:
+        """A number for each band of each signature, for finding candidates inside a task."""
+        bands = signatures.reshape(len(signatures), self.bands, self.band_rows)
+        return (bands * self._multipliers[: self.band_rows]).sum(axis=2, dtype=np.uint32)
+
+    def survivors(self, signatures: np.ndarray, own: int, candidates: np.ndarray) -> np.ndarray:
+        """Compare one signature with others batch by batch, pruning after each. Returns the rest, likeliest first."""
+        matches = np.zeros(len(candidates), np.int64)
         for start, fewest in self.fewest_matches.items():
             batch = signatures[:, start : start + self.batch]
-            matches += np.count_nonzero(batch[left] == batch[right], axis=1)
+            matches += (batch[candidates] == batch[own]).sum(axis=1)
             alive = matches >= fewest
-            left, right, matches = left[alive], right[alive], matches[alive]
-        return left, right, matches
+            candidates, matches = candidates[alive], matches[alive]
+        return candidates[np.argsort(-matches, kind="stable")]
 
     @cached_property
     def fewest_matches(self) -> dict[int, int]:
@@ -103,18 +101,26 @@ class MinHash:
             fewest[start] = int(np.searchsorted(posterior, self.miss_probability))
         return fewest
 
-    def could_link(self, common: np.ndarray | int, size: np.ndarray | int, other_size: np.ndarray | int):
-        return 100 * common >= self.percent * (size + other_size - common)
-
-    def are_linked(self, text: bytes, other: bytes) -> bool:
-        """The exact test, on the words themselves."""
-        own, others = self._shingles(text), self._shingles(other)
-        return bool(own) and self.could_link(len(own & others), len(own), len(others))
-
-    def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
-        words = text.lower().split()
-        return set(zip(*(words[place:] for place in range(min(self.shingle_words, len(words))))))
+    def _shingle_words(self, words: np.ndarray, bounds: np.ndarray) -> tuple[Iterator[np.ndarray], np.ndarray]:
+        """The first word of every shingle, then the second and so on, and where each text's shingles start."""
+        sizes = np.diff(bounds)
+        counts = np.maximum(sizes - self.shingle_words + 1, np.minimum(sizes, 1))
+        # Zeros after each text's words fill up the only shingle of a short one.
+        starts = bounds + self.shingle_words * np.arange(len(bounds))
+        padded = np.zeros(starts[-1], words.dtype)
+        padded[ranges(starts[:-1], sizes)] = words
+        firsts = ranges(starts[:-1], counts)
+        return (padded[place:][firsts] for place in range(self.shingle_words)), bounds_of(counts)
 
     @cached_property
     def _multipliers(self) -> np.ndarray:
         return mix(np.arange(1, self.bands * self.band_rows + 1, dtype=np.uint64)).astype(np.uint32) | 1
+
+
+def _numbered(values: pa.Array) -> np.ndarray:
+    return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+
+def _distinct(values: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    ordered = (np.sort(values[start:end]) for start, end in pairwise(bounds.tolist()))
+    return [np.concatenate([own[:1], own[1:][own[1:] != own[:-1]]]) for own in ordered]

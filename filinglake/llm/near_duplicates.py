@@ -3,23 +3,27 @@
 A group or a bucket may hold a third of the corpus, so its pairs are never written out:
 
 - Texts with equal sets become one node first.
-- Buckets are cut into tiles of bounded size. Signatures are compared inside a tile, and each node proposes only its
-  best few survivors for the exact test.
-- The first pass compares a node with its own tile and the bucket's first node, which joins up a real group in linear
-  time. Later passes compare all nodes of a bucket that are still in different components, with a growing number of
-  proposals, until none is held back. So every candidate is pruned, verified or already connected.
-- In crowded buckets, which a common passage makes, shingles that no other node there has bound a node's overlap from
-  above. That rules out most of them before any pair is looked at.
+- In crowded buckets, which a common passage makes, a node is ruled out if so many of its shingles are its alone that no
+  other can reach the threshold.
+- Buckets with the same first node make one pool, so that a text travels once and not once per band. Pools are cut into
+  tiles of bounded size. Candidates are pruned and verified inside a tile, and only links that join two components
+  leave it.
+- A pool that fits one tile is then done. A larger one has met its first node in every tile, which joins up a real group
+  in linear time, and a second pass brings together those of its nodes that are still in different components.
+
+So every candidate is pruned, verified or already connected. Time is quadratic only in the number of texts of one pool
+that are nearly alike and yet not linked.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.llm.arrays import bounds_of, buffers, list_bounds, ranges, runs
+from filinglake.llm.arrays import bounds_of, buffers, list_bounds, ranges
 from filinglake.llm.frames import text_function, valid_text
 from filinglake.llm.minhash import SKETCH_TYPE, MinHash
 from filinglake.operators.components import connected_components
@@ -27,14 +31,13 @@ from filinglake.operators.joins import broadcast_if_fits, lookup, prefilter, unb
 from filinglake.operators.ranking import first_per_key
 from filinglake.session import materialize
 
-# A tile holds at most two blocks of about this many nodes.
-BLOCK_NODES = 128
+# A tile holds at most two blocks of about this many nodes. A node counts once for every so many of its shingles.
+BLOCK_NODES, NODE_SHINGLES = 1024, 512
 
 # From this size on, a bucket is crowded.
-CROWD_NODES = 16
+CROWD_NODES = 64
 
-_QUOTA_GROWTH = 16
-_PAIRS_AT_ONCE = 200_000
+_POOL = ["first", "is_crowded"]
 
 
 def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_nodes: int = BLOCK_NODES) -> DataFrame:
@@ -83,39 +86,34 @@ def _grouped(docs: DataFrame, minhash: MinHash, block_nodes: int) -> DataFrame:
 
 def _components(nodes: DataFrame, rows: DataFrame, minhash: MinHash, block_nodes: int) -> DataFrame:
     """The ``root`` of each ``node`` that is linked to a lesser one."""
-    members = materialize(_bucket_members(nodes, minhash))
-    suspects = members.groupBy("node").agg((F.max("size") >= CROWD_NODES).alias("in_crowd"))
-    suspects = materialize(nodes.drop("digest").join(suspects, "node"))
-    texts = unbroadcast(prefilter(rows, suspects.select("node")))
-    texts = texts.join(suspects.select("node", F.col("version").alias("chosen"), "in_crowd"), "node")
-    texts = texts.filter("version >= chosen").dropDuplicates(["node"])
-    texts = materialize(texts.select("node", "text", "in_crowd"))
-    private = _private_shingles(texts.filter("in_crowd"), minhash)
-    profiles = materialize(suspects.select("node", "n_shingles", "signature").join(private, "node", "left"))
-
-    proposals = materialize(_proposals(_first_tiles(members, block_nodes), profiles, minhash, 1))
-    roots = connected_components(_verified(proposals, texts, minhash))
-    hopeless = profiles.filter(100 * F.col("private") > (100 - minhash.percent) * F.col("n_shingles"))
-    members = members.join(hopeless.select("node", F.lit(True).alias("hopeless")), "node", "left")
-    members = members.filter(F.col("hopeless").isNull() | (F.col("size") < CROWD_NODES))
-    quota = 1
-    while True:
-        quota *= _QUOTA_GROWTH
-        proposals = materialize(_proposals(_open_tiles(members, roots, block_nodes), profiles, minhash, quota))
-        most = proposals.select(F.max("rank")).first()[0]
-        if most and not (links := materialize(_verified(proposals, texts, minhash))).isEmpty():
-            roots = connected_components(roots.union(links))
-        if most != quota:
-            return roots
-
-
-def _bucket_members(nodes: DataFrame, minhash: MinHash) -> DataFrame:
-    """Each node's buckets of two or more, with their ``size`` and ``first`` node. Equal buckets count once."""
+    pooled = materialize(_pools(nodes, minhash).join(nodes.drop("digest"), "node"))
+    texts = unbroadcast(prefilter(rows.withColumnRenamed("version", "own_version"), pooled.select("node")))
+    suspects = texts.join(pooled, "node").filter("own_version >= version").dropDuplicates(["node"])
+    suspects = materialize(suspects.select("node", "signature", "text", "pools"))
+
+    private = _private_shingles(suspects.filter(F.array_contains("pools.is_crowded", True)), minhash)
+    is_hopeless = F.col("is_crowded") & (100 * F.col("private") > (100 - minhash.percent) * F.col("n_shingles"))
+    # Even the longest texts go several to a block, so that a handful of them do not make many tiles.
+    load = F.least(F.ceil(F.col("n_shingles") / NODE_SHINGLES) / block_nodes, F.lit(1 / 8))
+    members = pooled.join(private, "node", "left").fillna(0, "private").select("*", F.inline("pools"))
+    members = members.filter(~is_hopeless).select(*_POOL, "node", load.cast("decimal(20, 10)").alias("load"))
+    members = materialize(members)
+    pools = members.groupBy(*_POOL).agg(F.expr("bigint(ceil(sum(load))) AS blocks"), F.min("node").alias("leader"))
+
+    roots = connected_components(_links(_first_tiles(members, pools), suspects, minhash))
+    split = materialize(pools.filter("blocks > 1").select(*_POOL))
+    if split.isEmpty():
+        return roots
+    unfinished = members.join(broadcast_if_fits(split), _POOL, "semi")
+    return connected_components(roots.union(_links(_open_tiles(unfinished, roots), suspects, minhash)))
+
+
+def _pools(nodes: DataFrame, minhash: MinHash) -> DataFrame:
+    """The ``pools`` of each node that shares a bucket with another. It has at most one for each band."""
     keyed = nodes.select("node", F.explode(minhash.band_keys(F.col("signature"))).alias("key"))
-    buckets = keyed.groupBy("key").agg(
-        F.bit_xor(F.xxhash64("node")).alias("bucket"), F.count("*").alias("size"), F.min("node").alias("first")
-    )
-    return lookup(keyed, buckets.filter("size > 1"), ["key"], "inner").drop("key").distinct()
+    buckets = keyed.groupBy("key").agg(F.count("*").alias("size"), F.min("node").alias("first")).filter("size > 1")
+    pool = F.struct("first", (F.col("size") >= CROWD_NODES).alias("is_crowded"))
+    return lookup(keyed, buckets, ["key"], "inner").groupBy("node").agg(F.collect_set(pool).alias("pools"))
 
 
 def _private_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
@@ -123,7 +121,7 @@ def _private_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
 
     def owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = list(minhash.shingle_hashes(batch["text"]))
+            sets = minhash.shingle_hashes(batch["text"])
             shingles, first, users = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
             nodes = np.repeat(batch["node"].to_numpy(), [len(own) for own in sets])
             yield pa.record_batch({"shingle": shingles.view(np.int64), "node": nodes[first], "users": users})
@@ -133,24 +131,24 @@ def _private_shingles(texts: DataFrame, minhash: MinHash) -> DataFrame:
     return used.filter("users = 1").groupBy("node").agg(F.count("*").alias("private"))
 
 
-def _first_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
-    """Each block of a bucket is a tile, which the bucket's first node joins."""
-    blocks = F.ceil(F.col("size") / block_nodes)
-    own = F.when(F.col("node") == F.col("first"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
-    return members.select("bucket", F.explode(own).alias("tile"), "node", "size", F.col("node").alias("component"))
+def _first_tiles(members: DataFrame, pools: DataFrame) -> DataFrame:
+    """Each block of a pool is a tile, which the pool's leader joins."""
+    blocks = F.col("blocks")
+    own = F.when(F.col("node") == F.col("leader"), F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_block(blocks)))
+    placed = lookup(members, pools, _POOL, "inner")
+    return placed.select(*_POOL, F.explode(own).alias("tile"), "node", F.col("node").alias("component"))
 
 
-def _open_tiles(members: DataFrame, roots: DataFrame, block_nodes: int) -> DataFrame:
-    """Tiles in which any two nodes of a bucket meet, unless both are in its largest component, which is named null."""
-    members = members.join(roots, "node", "left")
-    members = materialize(members.select("bucket", "node", "size", F.coalesce("root", "node").alias("component")))
-    parts = members.groupBy("bucket", "component").count().groupBy("bucket")
-    buckets = parts.agg(
-        F.max(F.struct("count", "component"))["component"].alias("largest"),
-        F.ceil(F.max("count") / block_nodes).alias("settled_blocks"),
-        F.ceil((F.sum("count") - F.max("count")) / block_nodes).alias("open_blocks"),
+def _open_tiles(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Tiles in which any two nodes of a pool meet, unless both are in its largest component."""
+    members = materialize(members.join(roots, "node", "left").withColumn("component", F.coalesce("root", "node")))
+    parts = members.groupBy(*_POOL, "component").agg(F.sum("load").alias("load")).groupBy(*_POOL)
+    pools = parts.agg(
+        F.max(F.struct("load", "component"))["component"].alias("largest"),
+        F.ceil(F.max("load")).cast("bigint").alias("settled_blocks"),
+        F.ceil(F.sum("load") - F.max("load")).cast("bigint").alias("open_blocks"),
     )
-    placed = lookup(members, buckets.filter("open_blocks > 0"), ["bucket"], "inner")
+    placed = lookup(members, pools.filter("open_blocks > 0"), _POOL, "inner")
 
     # Open blocks are numbered first. Two blocks of which at least one is open make a tile.
     is_open, open_blocks = F.col("component") != F.col("largest"), F.col("open_blocks")
@@ -158,63 +156,63 @@ def _open_tiles(members: DataFrame, roots: DataFrame, block_nodes: int) -> DataF
     own = F.when(is_open, _block(open_blocks)).otherwise(open_blocks + _block(F.col("settled_blocks")))
     others = F.array_remove(F.sequence(F.lit(0), F.when(is_open, blocks).otherwise(open_blocks) - 1), own)
     tiles = F.transform(others, lambda other: F.least(own, other) * blocks + F.greatest(own, other))
-    component = F.when(is_open, F.col("component"))
-    return placed.select("bucket", F.explode(tiles).alias("tile"), "node", "size", component.alias("component"))
+    return placed.select(*_POOL, F.explode(tiles).alias("tile"), "node", "component")
 
 
 def _block(blocks: Column) -> Column:
-    return F.pmod(F.xxhash64("node", "bucket"), blocks)
+    return F.pmod(F.xxhash64("node", "first"), blocks)
 
 
-def _proposals(tiles: DataFrame, profiles: DataFrame, minhash: MinHash, quota: int) -> DataFrame:
-    """Each node's ``quota`` likeliest partners in earlier components that pass the Bayesian test, by ``rank``."""
+def _links(tiles: DataFrame, suspects: DataFrame, minhash: MinHash) -> DataFrame:
+    """Each component with the least one of its tile that verified links connect it with."""
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _compare_tiles(batch["nodes"], minhash, quota)
-
-    private = F.when(F.col("size") >= CROWD_NODES, F.col("private"))
-    shareable = F.col("n_shingles") - F.coalesce(private, F.lit(0))
-    nodes = lookup(tiles, unbroadcast(profiles), ["node"], "inner")
-    nodes = nodes.filter(100 * shareable >= minhash.percent * F.col("n_shingles"))
-    member = F.struct("component", "node", "n_shingles", shareable.alias("shareable"), "signature")
-    filled = nodes.groupBy("bucket", "tile").agg(F.sort_array(F.collect_list(member)).alias("nodes"))
-    pairs = filled.select("nodes").mapInArrow(compare, "node bigint, partner bigint, matches bigint")
-    rank = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("matches"), "partner"))
-    return pairs.select("node", "partner", rank.alias("rank")).filter(F.col("rank") <= quota).distinct()
-
-
-def _compare_tiles(tiles: pa.Array, minhash: MinHash, quota: int) -> Iterator[pa.RecordBatch]:
-    """Test each node against those of its tile that come before its own component."""
-    components, *numbers, signatures = tiles.flatten().flatten()
-    nodes, sizes, shareable = (column.to_numpy() for column in numbers)
-    signatures = buffers(signatures)[0].view("<u2").reshape(len(nodes), -1)
-    components = components.dictionary_encode(null_encoding="encode").indices.to_numpy()
-    bounds, places = list_bounds(tiles), np.arange(len(nodes))
-    tile_starts = np.repeat(bounds[:-1], np.diff(bounds))
-    opens_component = (places == tile_starts) | (np.diff(components, prepend=-1) != 0)
-    earlier = np.maximum.accumulate(np.where(opens_component, places, 0)) - tile_starts
-
-    for start, end in runs(bounds_of(earlier), _PAIRS_AT_ONCE):
-        counts = earlier[start:end]
-        left, right = np.repeat(places[start:end], counts), ranges(tile_starts[start:end], counts)
-        possible = minhash.could_link(np.minimum(shareable[left], shareable[right]), sizes[left], sizes[right])
-        left, right, matches = minhash.survivors(signatures, left[possible], right[possible])
-        best = np.lexsort((nodes[right], -matches, left))[ranges(0, np.bincount(left - start)) < quota]
-        yield pa.record_batch({"node": nodes[left[best]], "partner": nodes[right[best]], "matches": matches[best]})
-
-
-def _verified(proposals: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The proposed pairs whose full sets are alike enough."""
-
-    @F.arrow_udf("boolean")
-    def linked(own: pa.Array, other: pa.Array) -> pa.Array:
-        return pa.array(list(map(minhash.are_linked, own.to_pylist(), other.to_pylist())), pa.bool_())
-
-    needed = prefilter(texts, proposals.select(F.explode(F.array("node", "partner")).alias("node")))
-    needed = unbroadcast(needed.select("node", F.col("text").cast("binary")))
-    pairs = lookup(proposals.join(needed, "node"), needed.toDF("partner", "other"), ["partner"], "inner")
-    return pairs.filter(linked("text", "other")).select("node", "partner")
+            yield _link_tiles(batch["nodes"], minhash)
+
+    nodes = lookup(tiles, unbroadcast(suspects), ["node"], "inner")
+    filled = nodes.groupBy(*_POOL, "tile").agg(F.collect_list(F.struct("component", "signature", "text")))
+    filled = filled.select(filled[-1].alias("nodes")).filter(F.size("nodes") > 1)
+    return materialize(filled.mapInArrow(link, "node bigint, root bigint"))
+
+
+def _link_tiles(tiles: pa.Array, minhash: MinHash) -> pa.RecordBatch:
+    """Take each node of a tile against those before it that it is not yet connected with."""
+    given, signatures, texts = tiles.flatten().flatten()
+    components = given.to_numpy().copy()
+    signatures = buffers(signatures)[0].view("<u2").reshape(len(given), -1)
+    bands, sets = minhash.band_hashes(signatures), _ExactSets(minhash.shingle_ids(texts))
+
+    for start, end in pairwise(list_bounds(tiles).tolist()):
+        labels = components[start:end]
+        for own in range(start + 1, end):
+            apart = start + np.flatnonzero(components[start:own] != components[own])
+            waiting, count = minhash.survivors(signatures, own, apart[(bands[apart] == bands[own]).any(axis=1)]), 1
+            # The likeliest survivor is mostly a link, and then the rest of its component need not be verified.
+            while len(waiting):
+                for joined in set(components[sets.alike(own, waiting[:count], minhash.percent)].tolist()):
+                    least, other = sorted((joined, components[own]))
+                    labels[labels == other] = least
+                waiting, count = waiting[count:][components[waiting[count:]] != components[own]], 8 * count
+    return pa.record_batch({"node": given, "root": components}).filter(given.to_numpy() != components)
+
+
+class _ExactSets:
+    """The shingle sets of some texts, for intersecting one with many."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self._sets, self._shingles = sets, np.concatenate(sets)
+        self._sizes = np.array([len(own) for own in sets])
+        self._starts = bounds_of(self._sizes)
+        self._marks = np.zeros(self._shingles.max() + 1, np.int32)
+
+    def alike(self, own: int, others: np.ndarray, percent: int) -> np.ndarray:
+        sizes = self._sizes[others]
+        self._marks[self._sets[own]] = 1
+        theirs = self._shingles[ranges(self._starts[others], sizes)]
+        common = np.add.reduceat(self._marks[theirs], bounds_of(sizes)[:-1])
+        self._marks[self._sets[own]] = 0
+        return others[100 * common >= percent * (self._sizes[own] + sizes - common)]
 
 
 def _versioned(docs: DataFrame, *more: Column) -> DataFrame:

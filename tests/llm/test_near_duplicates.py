@@ -67,11 +67,11 @@ def test_pruning_drops_unlike_pairs_and_keeps_those_at_the_threshold():
     texts = [prose(rng, 104).split() for _ in range(count)]
     cut = pa.array([" ".join(words[:size]) for size in (104, 84, 34) for words in texts])
     signatures = np.array([np.frombuffer(row, "<u2") for row in minhash.sketch(cut).field("signature").to_pylist()])
-    whole = np.arange(count)
-    _, _, matches = minhash.survivors(signatures, whole, whole + count)
-    assert len(matches) == count and matches.mean() / 160 == pytest.approx(0.8, abs=0.01)
+    matches = (signatures[:count] == signatures[count : 2 * count]).sum(axis=1)
+    assert matches.mean() / 160 == pytest.approx(0.8, abs=0.01)
     assert matches.std() == pytest.approx(math.sqrt(160 * 0.8 * 0.2), rel=0.15)
-    assert len(minhash.survivors(signatures, whole, whole + 2 * count)[0]) == 0
+    for at in range(count):
+        assert minhash.survivors(signatures, at, np.array([at + 2 * count, at + count])).tolist() == [at + count]
 
 
 def test_the_pruning_bound_is_that_of_the_beta_posterior():
