@@ -28,7 +28,6 @@ _TOKENS = r"""zip_with(heads, values, (head, value) -> named_struct(
 
 _STEP = "concat(s.path, if(s.closer = ']', string(s.items), substr(t.key, 2, length(t.key) - 2)))"
 
-# The leaves are gathered in runs, since adding to one long list would copy it every time.
 _STATE = {
     "at": "1",
     "valid": "true",
@@ -37,8 +36,7 @@ _STATE = {
     "items": "0",
     "outer": "CAST(array() AS array<struct<path_size: int, closer: string, items: int, at: int>>)",
     "inner_depth": "0",
-    "run": "CAST(array() AS array<struct<path: string, first: int, last: int>>)",
-    "runs": "CAST(array() AS array<array<struct<path: string, first: int, last: int>>>)",
+    "leaves": "CAST(array() AS array<struct<path: string, first: int, last: int>>)",
 }
 
 
@@ -59,7 +57,7 @@ def flatten_json(rows: DataFrame, key: str, text: str) -> DataFrame:
         )
         return F.struct(_unescaped(span["path"]).alias("leaf_path"), leaf_text.alias("leaf_text"))
 
-    leaves = F.when(F.col("is_object"), F.transform("leaves", leaf))
+    leaves = F.when(F.col("is_object"), F.transform("walk.leaves", leaf))
     return _walked(rows.select(key, text), text).select(key, F.inline(leaves))
 
 
@@ -70,24 +68,21 @@ def flag_json_objects(rows: DataFrame, text: str, flag: str) -> DataFrame:
 
 def _walked(rows: DataFrame, text: str) -> DataFrame:
     heads, values = (F.regexp_extract_all(text, F.lit(_TOKEN), group) for group in (1, 2))
-    walked = computed_once(computed_once(rows, heads=heads, values=values), walk=_walk())
+    tokenized = computed_once(computed_once(rows, heads=heads, values=values), tokens=F.expr(_TOKENS))
+    walked = computed_once(tokenized, walk=_walk())
     is_object = F.expr("coalesce(walk.valid AND walk.closer = '' AND get(values, 0) = '{', false)")
-    return walked.withColumns({"is_object": is_object, "leaves": F.expr("concat(flatten(walk.runs), walk.run)")})
+    return walked.withColumn("is_object", is_object)
 
 
 def _walk() -> Column:
     """Fold the tokens. ``inner_depth`` counts the open containers from an inner list on, in which nothing is a leaf."""
 
     def state(**changes: str) -> str:
-        changes["at"] = "s.at + 1"
-        return _struct({name: changes.get(name, f"s.{name}") for name in _STATE})
+        return _changed("s", at="s.at + 1", **changes)
 
-    def noting(condition: str, path: str, first: str) -> dict[str, str]:
+    def noting(condition: str, path: str, first: str) -> str:
         leaf = _struct({"path": path, "first": first, "last": "s.at"})
-        return {
-            "run": f"if({condition}, concat(if(size(s.run) < 64, s.run, array()), array({leaf})), s.run)",
-            "runs": f"if({condition} AND size(s.run) = 64, concat(s.runs, array(s.run)), s.runs)",
-        }
+        return f"if({condition}, concat(s.leaves, array({leaf})), s.leaves)"
 
     fits = """s.valid AND t.value != '' AND t.has_comma = (s.items > 0) AND (t.key != '') = (s.closer = '}')
         AND (s.closer != '' OR s.at = 1)"""
@@ -107,20 +102,31 @@ def _walk() -> Column:
         items="s.outer[0].items",
         outer="slice(s.outer, 2, size(s.outer))",
         inner_depth="greatest(s.inner_depth - 1, 0)",
-        **noting("s.inner_depth = 1", "left(s.path, length(s.path) - 1)", "s.outer[0].at"),
+        leaves=noting("s.inner_depth = 1", "left(s.path, length(s.path) - 1)", "s.outer[0].at"),
     )
     scalar = state(
         valid=f"{fits} AND t.value NOT IN ('}}', ']')",
         items="s.items + 1",
-        **noting("s.inner_depth = 0", _STEP, "s.at"),
+        leaves=noting("s.inner_depth = 0", _STEP, "s.at"),
     )
     is_closing = "t.value = s.closer AND s.closer != ''"
+    step = f"CASE WHEN t.closer IS NOT NULL THEN {opening} WHEN {is_closing} THEN {closing} ELSE {scalar} END"
+    # A fold copies its state at every step, so the leaves are gathered run by run and not in one long list.
+    run = "(int(sqrt(size(tokens))) + 1)"
     return F.expr(
-        f"""aggregate({_TOKENS}, {_struct(_STATE)}, (s, t) ->
-            CASE WHEN t.closer IS NOT NULL THEN {opening} WHEN {is_closing} THEN {closing} ELSE {scalar} END)"""
+        f"""aggregate(sequence(1, size(tokens) + 1, {run}), {_struct(_STATE)}, (before, start) -> aggregate(
+            slice(tokens, start, {run}),
+            {_changed("before", leaves=_STATE["leaves"])},
+            (s, t) -> {step},
+            after -> {_changed("after", leaves="concat(before.leaves, after.leaves)")}
+        ))"""
     )
 
 
+def _changed(state: str, **changes: str) -> str:
+    return _struct({name: changes.get(name, f"{state}.{name}") for name in _STATE})
+
+
 def _struct(fields: dict[str, str]) -> str:
     return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in fields.items())})"
 
