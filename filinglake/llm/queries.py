@@ -23,7 +23,8 @@ from filinglake.llm.licenses import scan_licenses, train_licenses
 from filinglake.llm.lm_scoring import score_texts, train_scorer
 from filinglake.llm.minhash import MinHash
 from filinglake.llm.near_duplicates import near_duplicates
-from filinglake.llm.token_files import TokenEncoder, read_tokens, write_tokens
+from filinglake.llm.token_encoder import TokenEncoder
+from filinglake.llm.token_files import read_tokens, write_tokens
 from filinglake.llm.toxicity import score_toxicity, train_toxicity
 from filinglake.session import scratch_folder
 

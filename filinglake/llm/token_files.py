@@ -8,66 +8,19 @@ indexes on the sorted columns let a reader skip to the pages that it needs.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from filinglake.llm.arrays import list_bounds, lists, slices, split_words
+from filinglake.llm.arrays import list_bounds
 from filinglake.llm.frames import Shared, valid_text
-from filinglake.llm.lookup_tables import IdMemo
+from filinglake.llm.token_encoder import TokenEncoder
 
 TOKENS_SCHEMA = "doc_id bigint, shard int, offset bigint, n_tokens bigint, token_ids array<int>"
 SHARDS_SCHEMA = "shard int, shard_start bigint, shard_tokens bigint"
 
-# A tokenizer that encodes this text as it does its words one by one is taken to drop white space everywhere.
-_PROBE = " It's  1 2,\t3 .\r\nA\x0bé \u0301x\x0c 中 文 ' s of the New York\n\n"
-
-
-class TokenEncoder:
-    """Encodes texts by a file of the tokenizers library, without special tokens, and ends each with ``end_id``.
-
-    If the tokenizer drops white space, the library is asked only once for each distinct word.
-    """
-
-    def __init__(self, tokenizer_file: str, end_id: int):
-        self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._end_id = end_id
-        self._word_ids = IdMemo(self._library_ids)
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        if self._drops_white_space:
-            words = split_words(texts)
-            distinct = words.values.dictionary_encode()
-            ids = self._word_ids(distinct.dictionary).take(distinct.indices)
-            bounds = list_bounds(ids)[words.bounds]
-        else:
-            ids = self._library_ids(texts)
-            bounds = list_bounds(ids)
-        return lists(np.insert(ids.flatten().to_numpy(), bounds[1:], self._end_id), bounds + np.arange(len(bounds)))
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _drops_white_space(self) -> bool:
-        probe = pa.array([_PROBE])
-        return self._library_ids(probe).flatten() == self._library_ids(split_words(probe).values).flatten()
-
-    def _library_ids(self, texts: pa.Array) -> pa.Array:
-        texts = texts.cast(pa.string()).to_numpy(zero_copy_only=False)
-        ids = [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
-        return pa.array(ids, pa.list_(pa.int32()))
-
 
 @dataclass(frozen=True)
 class FileLayout:
@@ -83,6 +36,7 @@ class FileLayout:
             raise ValueError("the encoding must be 'dictionary' or 'delta'")
         return {
             "compression": "zstd",
+            "parquet.compression.codec.zstd.level": "1",
             # Without a dictionary, this version of the format packs integers by their deltas.
             "parquet.writer.version": "v2",
             "parquet.enable.dictionary": str(self.encoding == "dictionary").lower(),
@@ -90,6 +44,8 @@ class FileLayout:
             "parquet.page.size": str(self.page_bytes),
             "parquet.page.row.count.limit": str(self.page_documents),
             "parquet.page.size.row.check.min": "1",
+            # These cost time for every id and help no reader here.
+            "parquet.size.statistics.enabled": "false",
         }
 
 
@@ -106,7 +62,7 @@ def write_tokens(docs: DataFrame, folder: str, encoder: TokenEncoder, layout: Fi
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
         for batch in batches:
-            ids = pa.concat_arrays([shared.value(texts) for texts in slices(batch["text"])])
+            ids = shared.value(batch["text"])
             bounds = written + list_bounds(ids)
             written = bounds[-1]
             columns = {"offset": bounds[:-1], "n_tokens": np.diff(bounds), "token_ids": ids}

@@ -3,13 +3,15 @@ import random
 import struct
 import zlib
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
 from tokenizers import Tokenizer
 
 from filinglake.llm import queries
-from filinglake.llm.token_files import FileLayout, TokenEncoder, read_token_range, read_tokens, write_tokens
+from filinglake.llm.token_encoder import TokenEncoder
+from filinglake.llm.token_files import FileLayout, read_token_range, read_tokens, write_tokens
 from tests.llm.made_up import documents, odd_rows, plan_of, prose, with_clashing_columns
 
 
@@ -48,6 +50,16 @@ def test_odd_rows_make_the_round_trip(spark, tokenizers, tmp_path, name, encodin
         write_tokens(docs, str(tmp_path), encoder)
 
 
+def test_any_character_in_any_place_of_a_word_is_encoded_as_by_the_library(tokenizers):
+    rng, vocabulary = random.Random(1), tokenizers / "word_bpe_49k.json"
+    chars = [chr(code) for code in (*range(0x3400), *range(0xA000, 0xAC40), *range(0xF900, 0x10000), 0x1D400, 0x1F600)]
+    texts = [f"{char} {char}. x{char}y, {char}{char}s {''.join(rng.choices(chars, k=3))}{char}" for char in chars]
+    texts += ["".join(rng.choices("aSt'.,1é <|>", k=12)) for _ in range(3000)]
+    texts.append("\u1100\u1161 \uac00\u11a8 ΟΔΟΣ. it's.")
+    expected = [row[3] for row in expected_rows(enumerate(texts), vocabulary)]
+    assert TokenEncoder(str(vocabulary), 2)(pa.array(texts)).to_pylist() == expected
+
+
 def test_files_are_sorted_small_grouped_and_indexed(spark, store):
     folder, expected = store
     assert in_order(read_tokens(spark, str(folder))) == expected
