@@ -10,6 +10,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filinglake.operators.joins import broadcast_if_fits
+from filinglake.operators.ranking import running_count
+from filinglake.session import materialize
+
 PIECE_TURNS = 256
 
 
@@ -63,11 +67,9 @@ def format_chats(
     """
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
-    rows = turns.select(
-        "conv_id",
-        F.call_function("div", number, F.lit(piece_turns)).alias("piece"),
-        F.struct(number.alias("number"), role, text).alias("turn"),
-    )
+    piece = F.call_function("div", F.col("number"), F.lit(piece_turns)).alias("piece")
+    rows = _untied(turns.select("conv_id", number.alias("number"), role, text), piece, 2 * piece_turns)
+    rows = rows.select("conv_id", piece, F.struct("number", "role", "text").alias("turn"))
     pieces = (
         rows.unionByName(_neighbouring_roles(rows), allowMissingColumns=True)
         .groupBy("conv_id", "piece")
@@ -120,6 +122,24 @@ def read_back(pieces: DataFrame, template: ChatTemplate = ChatTemplate()) -> Dat
     )
 
 
+def _untied(rows: DataFrame, piece: Column, most_turns: int) -> DataFrame:
+    """Number anew the turns of those conversations in which so many numbers tie that a piece would be too large."""
+    rows = rows.withColumn("key", F.struct("conv_id"))
+    sizes = rows.groupBy("key", piece).count()
+    crowded = materialize(sizes.filter(F.col("count") > most_turns).select("key").distinct())
+    if crowded.isEmpty():
+        return rows
+    crowded, order = broadcast_if_fits(crowded), ["number", "role", "text"]
+    distinct = rows.join(crowded, "key", "semi").groupBy("key", "conv_id", *order).agg(F.count("*").alias("ties"))
+    # The copies of a row are counted out in two steps, since they may be too many for one list.
+    last = F.col("below") + F.col("ties") - 1
+    starts = F.explode(F.sequence("below", last, F.lit(10_000)))
+    runs = running_count(distinct, ["key"], order).withColumn("run", starts)
+    numbers = F.explode(F.sequence("run", F.least(F.col("run") + 9_999, last)))
+    renumbered = runs.repartition("key", "run").withColumn("number", numbers).select(rows.columns)
+    return rows.join(crowded, "key", "anti").unionByName(renumbered)
+
+
 def _neighbouring_roles(rows: DataFrame) -> DataFrame:
     """The roles that speak just before and after each piece of a longer conversation. No text is read for this."""
     speaker = F.struct("turn.number", "turn.role")

@@ -59,6 +59,15 @@ def test_odd_rows(spark):
     assert conversations(spark, []) == {}
 
 
+def test_a_huge_conversation_is_cut_even_if_its_turn_numbers_tie(spread):
+    rows = [(None, at % 2, "user", f"{at:04d}") for at in range(2000)] + [(None, 1, "assistant", "same")] * 12_000
+    rows.append((7, 0, "user", "alone"))
+    pieces = read_back(format_chats(spread.createDataFrame(rows, COLUMNS))).orderBy("conv_id", "piece").collect()
+    assert max(len(piece.turns) for piece in pieces) == 256
+    expected = [row[2:] for row in sorted(rows[:-1], key=lambda row: row[1:])] + [("user", "alone")]
+    assert [tuple(turn) for piece in pieces for turn in piece.turns] == expected
+
+
 def test_no_python_runs_on_the_executors(spark, corpus):
     pieces = read_back(format_chats(spark.read.parquet(f"{corpus}/conversations.parquet")))
     assert not re.search("Python|Pandas|Arrow|RDD", plan_of(pieces))
