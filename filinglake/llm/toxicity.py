@@ -9,6 +9,7 @@ A window with no telling stem then packs to the same length under both.
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,21 +32,22 @@ SHORTEST_STEM, LONGEST_STEM = 3, 10
 MIN_LIFT = 10
 MIN_EVIDENCE, MIN_FURTHER_EVIDENCE = 6.0, 4.0
 
-# The savings, in bytes, among which the one that marks a window as toxic is chosen.
-THRESHOLDS = range(1, 7)
+# The savings, in bytes, among which those that mark a window as toxic, weakly and strongly, are chosen.
+THRESHOLDS = range(1, 10)
 
-_CODES = np.random.default_rng(0).integers(0, 2**16, 64 * 256, np.uint16)
+_CODE_BYTES = 3
+_CODES = np.random.default_rng(0).integers(0, 2**32, 64 * 256, np.uint32)
 # Zstandard starts no match in the last eight bytes of its input.
 _TAIL = bytes(range(8))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two dictionaries, the saving that marks a window, and logistic weights from marked windows to a score."""
+    """The two dictionaries, the savings that mark a window, and logistic weights from marked windows to a score."""
 
     ordinary: bytes
     toxic: bytes
-    threshold: int = THRESHOLDS[0]
+    thresholds: Sequence[int] = THRESHOLDS
     weights: Sequence[float] = ()
 
     def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -54,24 +56,23 @@ class ToxicityModel:
         offsets = buffers(words.values)[1]
         in_text = offsets[:-1] - np.repeat(offsets[words.bounds[:-1]], np.diff(words.bounds))
         first_words = np.flatnonzero((in_text == 0) | (np.diff(in_text // WINDOW_BYTES, prepend=0) != 0))
-        cuts = (2 * np.append(offsets[first_words], offsets[-1])).tolist()
+        cuts = (_CODE_BYTES * np.append(offsets[first_words], offsets[-1])).tolist()
         spelled = _spell(words.values)
-        windows = (spelled[start:end] + _TAIL for start, end in zip(cuts, cuts[1:]))
+        windows = (spelled[start:end] + _TAIL for start, end in pairwise(cuts))
         ordinary, toxic = _compressor(self.ordinary).compress, _compressor(self.toxic).compress
         saved = np.fromiter((len(ordinary(window)) - len(toxic(window)) for window in windows), np.int64)
         return saved, np.searchsorted(first_words, words.bounds)
 
-    def window_counts(self, texts: pa.Array) -> pa.Array:
-        """Per text: its number of windows, then how many of them each of the thresholds would mark."""
+    def window_counts(self, texts: pa.Array) -> np.ndarray:
+        """Per text: its number of windows, then how many of them each of the thresholds marks."""
         saved, bounds = self.savings(texts)
-        marked = segment_sums((saved[:, None] >= THRESHOLDS).astype(np.int64), bounds)
-        return pa.array(np.column_stack([np.diff(bounds), marked]).tolist(), pa.list_(pa.int64()))
+        marked = segment_sums((saved[:, None] >= self.thresholds).astype(np.int64), bounds)
+        return np.column_stack([np.diff(bounds), marked])
 
     def score(self, texts: pa.Array) -> pa.Array:
-        saved, bounds = self.savings(texts)
-        windows, marked = np.diff(bounds), segment_sums((saved >= self.threshold).astype(np.int64), bounds)
-        score = _sigmoid((_features(windows, marked) * self.weights).sum(axis=1))
-        return pa.StructArray.from_arrays([score, windows, marked], ["score", "n_windows", "n_toxic_windows"])
+        counts = self.window_counts(texts)
+        score = _sigmoid((_features(counts) * self.weights).sum(axis=1))
+        return pa.StructArray.from_arrays([score, *counts.T[:2]], ["score", "n_windows", "n_toxic_windows"])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 3000, max_stems: int = 1000) -> ToxicityModel:
@@ -88,12 +89,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 3000,
     sample = materialize(last_per_key(texts, ["text"], ["toxic", "doc_id"]))
 
     model = ToxicityModel(*_dictionaries(sample, max_stems))
-    counts = text_function(docs.sparkSession, model.window_counts, "array<bigint>")("text")
-    rows = sample.select(F.concat(F.array(F.col("toxic").cast("int"), "weight"), counts)).collect()
-    toxic, weight, windows, *marked = np.array([row[0] for row in rows]).reshape(-1, 3 + len(THRESHOLDS)).T
-    fits = [_logistic_fit(_features(windows, hits), toxic, weight) for hits in marked]
-    (_, weights), threshold = min(zip(fits, THRESHOLDS))
-    return replace(model, threshold=threshold, weights=weights)
+    counts = text_function(docs.sparkSession, lambda part: pa.array(model.window_counts(part).tolist()), "array<long>")
+    rows = sample.select(F.concat(counts("text"), F.array(F.col("toxic").cast("int"), "weight"))).collect()
+    table = np.array([row[0] for row in rows]).reshape(-1, len(THRESHOLDS) + 3)
+    # The count for a threshold stands in the column of that number.
+    fits = {pair: _logistic_fit(_features(table[:, [0, *pair]]), *table.T[-2:]) for pair in combinations(THRESHOLDS, 2)}
+    best = min(fits, key=fits.get)
+    return replace(model, thresholds=best, weights=fits[best][1])
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", into: str = "toxicity") -> DataFrame:
@@ -123,23 +125,19 @@ def _dictionaries(sample: DataFrame, max_stems: int) -> tuple[bytes, bytes]:
     for label in sorted(sizes):
         stems = {row.stem: (set(row.users), row.others) for row in candidates if row.toxic == label}
         for stem in _choose(stems, sizes[label], sizes.get(not label, 0)):
-            shared = stem[:-1]
-            while shared in stems and stems[shared][1] == stems[stem][1]:
-                shared = shared[:-1]
+            shortest = stem
+            while shortest[:-1] in stems and stems[shortest[:-1]][1] == stems[stem][1]:
+                shortest = shortest[:-1]
             whole = _spell(pa.array([stem])) + b"\xff"
             contents[label] += whole
-            contents[not label] += _spell(pa.array([shared])).ljust(len(whole), b"\xff")
+            contents[not label] += _spell(pa.array([shortest.encode()[:-1]])).ljust(len(whole), b"\xff")
     return _TAIL + contents[False] + _TAIL, _TAIL + contents[True] + _TAIL
 
 
 def _candidate_stems(sample: DataFrame, sizes: Mapping[bool, int], max_stems: int) -> DataFrame:
     """Each label's commonest lopsided stems, with the ids of its texts that use them and the count of ``others``."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[0-9a-z\P{ASCII}]+"), 0))
-    beginnings = (
-        F.transform(words, lambda word: F.when(F.length(word) >= size, F.left(word, F.lit(size))))
-        for size in range(SHORTEST_STEM, LONGEST_STEM + 1)
-    )
-    uses = sample.select("doc_id", "toxic", F.explode(F.array_distinct(F.concat(*beginnings))).alias("stem"))
+    stems = text_function(sample.sparkSession, _stems, "array<string>")("text")
+    uses = sample.select("doc_id", "toxic", F.explode_outer(stems).alias("stem"))
     toxic, ordinary = F.count_if("toxic"), F.count_if(~F.col("toxic"))
     shares = toxic / sizes[True], ordinary / sizes[False]
     leans_toxic = shares[0] > shares[1]
@@ -149,11 +147,24 @@ def _candidate_stems(sample: DataFrame, sizes: Mapping[bool, int], max_stems: in
         F.when(leans_toxic, ordinary).otherwise(toxic).alias("others"),
         (F.greatest(*shares) >= MIN_LIFT * F.least(*shares)).alias("lopsided"),
     )
-    best = top_k(counts.filter("lopsided AND own > 1"), ["toxic"], [F.desc("own"), "stem"], max_stems)
+    # With fewer texts, not even a stem that the other label never uses has enough evidence.
+    usual = F.when(F.col("toxic"), sizes[True]).otherwise(sizes[False]) / sum(sizes.values())
+    possible = counts.dropna().filter(F.col("lopsided") & (-F.col("own") * F.log(usual) >= MIN_EVIDENCE))
+    best = top_k(possible, ["toxic"], [F.desc("own"), "stem"], max_stems)
     users = uses.join(F.broadcast(best), ["stem", "toxic"])
     return users.groupBy("stem", "toxic", "others").agg(F.collect_list("doc_id").alias("users"))
 
 
+def _stems(texts: pa.Array) -> pa.Array:
+    """The distinct beginnings of each text's words."""
+    words = split_words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
+    spelled = words.values.cast(pa.string()).to_numpy(zero_copy_only=False)
+    distinct = (set(spelled[start:end]) for start, end in pairwise(words.bounds))
+    sizes = range(SHORTEST_STEM, LONGEST_STEM + 1)
+    stems = [list({word[:size] for word in own for size in sizes if size <= len(word)}) for own in distinct]
+    return pa.array(stems, pa.list_(pa.string()))
+
+
 def _choose(stems: Mapping[str, tuple[set, int]], own_texts: int, other_texts: int) -> list[str]:
     """The telling stems, best first. One that only follows a better one, as words of near copies do, is left out."""
     usual = own_texts / (own_texts + other_texts)
@@ -164,38 +175,52 @@ def _choose(stems: Mapping[str, tuple[set, int]], own_texts: int, other_texts: i
         return sum(n * math.log(n / (own + others) / share) for n, share in ((own, usual), (others, 1 - usual)) if n)
 
     strength = {stem: evidence(len(users), others) for stem, (users, others) in stems.items()}
+
+    def follows(stem: str, better: str) -> bool:
+        users, others = stems[stem]
+        further = len(users - stems[better][0])
+        return 4 * further < len(users) or evidence(further, others) < MIN_FURTHER_EVIDENCE
+
+    def stands_alone(stem: str) -> bool:
+        """Whether it is strong, and no other word marks nearly the same texts. Such a one may go with a better one."""
+        users, others = stems[stem]
+        unrelated = (theirs for other, (theirs, _) in stems.items() if other[:SHORTEST_STEM] != stem[:SHORTEST_STEM])
+        is_strong = others == 0 and strength[stem] >= 2 * MIN_EVIDENCE
+        return is_strong and all(4 * len(users & theirs) < 3 * len(users | theirs) for theirs in unrelated)
+
     chosen = []
     for stem in sorted(stems, key=lambda stem: (-strength[stem], -len(stem), stem)):
-        users, others = stems[stem]
-        further = (evidence(len(users - stems[better][0]), others) for better in chosen)
-        if strength[stem] >= MIN_EVIDENCE and all(value >= MIN_FURTHER_EVIDENCE for value in further):
+        leaders = [one for one in chosen if follows(stem, one)]
+        is_new_word = all(one[:SHORTEST_STEM] != stem[:SHORTEST_STEM] for one in leaders)
+        if strength[stem] >= MIN_EVIDENCE and (not leaders or (is_new_word and stands_alone(stem))):
             chosen.append(stem)
     return chosen
 
 
 def _spell(words: pa.Array) -> bytes:
-    """Write each byte as a two-byte checksum of its word so far.
+    """Write each byte as a short checksum of its word so far.
 
     A stem then matches only where a word begins with it, and even a short one is long enough for a match to pay.
     """
     data, offsets = buffers(words)
     sizes = np.diff(offsets)
-    totals = np.cumsum(np.pad(_CODES[ranges(0, sizes) % 64 * 256 + data], (1, 0)), dtype=np.uint16)
-    return (totals[1:] - np.repeat(totals[offsets[:-1]], sizes)).astype("<u2").tobytes()
+    totals = np.cumsum(np.pad(_CODES[ranges(0, sizes) % 64 * 256 + data], (1, 0)), dtype=np.uint32)
+    checksums = (totals[1:] - np.repeat(totals[offsets[:-1]], sizes)).astype("<u4")
+    return checksums.view(np.uint8).reshape(-1, 4)[:, :_CODE_BYTES].tobytes()
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=4, search_log=4, window_log=17, hash_log=14, chain_log=14
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=6, window_log=17, hash_log=14, chain_log=14
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
 
 
-def _features(windows: np.ndarray, marked: np.ndarray) -> np.ndarray:
-    share = marked / np.maximum(windows, 1)
-    return np.column_stack([np.ones(len(marked)), marked > 0, marked > 1, np.log1p(100 * share)])
+def _features(counts: np.ndarray) -> np.ndarray:
+    windows, marked = counts[:, :1], counts[:, 1:]
+    return np.hstack([np.ones(windows.shape), marked > 0, marked > 1, np.log1p(100 * marked / np.maximum(windows, 1))])
 
 
 def _logistic_fit(features: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, tuple[float, ...]]:
@@ -208,6 +233,8 @@ def _logistic_fit(features: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -
         slope = features.T @ (weight * (chance - toxic)) + pull @ (weights - prior)
         step = np.linalg.solve((features.T * weight * chance * (1 - chance)) @ features + pull, slope)
         weights = weights - step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-9:
+            break
     return float(weight @ np.logaddexp(0, (1 - 2 * toxic) * (features @ weights))), tuple(weights.tolist())
 
 
