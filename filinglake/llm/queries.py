@@ -27,10 +27,12 @@ from filinglake.llm.token_encoder import TokenEncoder
 from filinglake.llm.token_files import read_tokens, write_tokens
 from filinglake.llm.toxicity import score_toxicity, train_toxicity
 from filinglake.session import scratch_folder
+from filinglake.sources.files import spread_out
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    rows = spark.read.parquet(f"{folder}/{name}.parquet")
+    return spread_out(rows) if name == "documents" else rows
 
 
 def multilingual_codec(tokenizers: str | None = None) -> byte_bpe.BytePairCodec:

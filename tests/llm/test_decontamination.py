@@ -94,4 +94,5 @@ def test_query_finds_every_verbatim_item_without_a_shuffle(spark, corpus):
     verbatim = {(doc, item) for doc, text in docs.items() for item, passage in items.items() if passage in text}
     assert verbatim and verbatim == {pair for pair, distance in found.items() if distance == 0}
     assert all(min(distances(items[item].split(), docs[doc].split())) == found[doc, item] for doc, item in found)
-    assert "Exchange" not in plan_of(result)
+    tables = (spark.read.parquet(f"{corpus}/{name}.parquet") for name in ("documents", "benchmark"))
+    assert "Exchange" not in plan_of(find_leaks(*tables))
