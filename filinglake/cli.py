@@ -53,6 +53,7 @@ JOBS = {
     "recompute-ratios": ratios.recompute_ratios,
     "backfill-ratios": ratios.backfill_ratios,
     "list-stale-ratios": ratios.list_stale_ratios,
+    "refresh-stale-ratios": ratios.refresh_stale_ratios,
     "publish-features": publish.publish_features,
     "publish-snapshot": publish.publish_snapshot,
     "report-backlog": publish.report_backlog,

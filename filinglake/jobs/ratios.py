@@ -68,6 +68,22 @@ def list_stale_ratios(lake: Lake) -> JobResult:
     return run.finish(listed, queued=listed.count())
 
 
+def refresh_stale_ratios(lake: Lake, match_tags: bool = False) -> JobResult:
+    """List the stale ratios, and append a new version of each from today's statements and the corrected prices.
+
+    The old versions stay, so backtests still see what was known at the time. The price table is not changed.
+    """
+    run = JobRun(lake, "stale_ratio_refresh")
+    stored = filings.filings(lake.read("filing_metadata"))
+    linked = ratios.link(stored.join(list_stale_ratios(lake).rows, FILING_KEY, "left_semi"), stored)
+    corrections = materialize(bars.corrections(bars.standardize(lake.read("price_bars", spread=True))))
+    near = prefilter(stored_near(lake, linked, ratios.price_probes()), linked.select("ticker"))
+    corrected = near.join(corrections, bars.PRICE_KEY, "left_anti").unionByName(corrections)
+    computed = ratios.compute(linked, _figures(lake, statement_files_for(lake, linked), match_tags), corrected)
+    appended = lake.table("financial_ratios").append(_stamped(ratios.worth_storing(computed)), run.label)
+    return run.finish(appended, processed=appended.count())
+
+
 def stored_and_fresh(lake: Lake) -> tuple[DataFrame, DataFrame]:
     """The ratio table's current rows, and the ratios of the same filings computed afresh."""
     current = stored_ratios.current(lake.read("financial_ratios"), *ratios.DATES, "shares_outstanding", "data_source")

@@ -106,7 +106,7 @@ class StatementJournal:
         return journaled, self._deliver(journaled, label)
 
     def finish_interrupted(self) -> None:
-        for version in self._table.versions()[-1:]:
+        for version in [entry for entry in self._table.versions() if entry.kind == "append"][-1:]:
             if self._lake.table("filing_metadata").written(version.label) is None:
                 self._deliver(self._table.written(version.label), version.label)
 

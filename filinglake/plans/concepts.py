@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from filinglake.functions import xbrl
 from filinglake.functions.text import snake_case
 from filinglake.operators.joins import join_dimension
-from filinglake.operators.rows import first_match, union_all
+from filinglake.operators.rows import all_matches, first_match, union_all
 from filinglake.plans import statements
 from filinglake.plans.statements import FIGURES, IDENTIFIER_COLUMNS
 from filinglake.schemas import FILING_KEY
@@ -33,6 +33,10 @@ CONCEPTS = {
     "capex": (["cash_flow"], "paymentstoacquire(property|productive|machinery)|capitalexpenditure"),
 }
 
+# Where a balance sheet states no liabilities, short-term plus long-term debt stands in. Each part is taken from the
+# first of its columns that has a number.
+DEBT_PARTS = (("debtcurrent", "shorttermdebt", "shorttermborrowings"), ("longtermdebtnoncurrent", "longtermdebt"))
+
 # How far a tag's stand-in rate must lie on the way from that of an unrelated tag to 1: as observed if its name fits,
 # else with 99% confidence.
 EXCESS_WITH_NAME = 0.5
@@ -81,10 +85,17 @@ def matched_figures(statement_files: DataFrame, matches: DataFrame) -> DataFrame
     ranked = "struct(confidence, merge_order, column_name, amount)"
     # These sets hold at most the twelve figures and the three statements.
     standard = F.expr("collect_set(if(matched_by = 'standard', figure, NULL))")
+    figures = {name: F.expr(f"max(if(figure = '{name}', {ranked}, NULL)).amount") for name in FIGURES}
+    short_term, long_term = (
+        F.min_by("amount", F.when(F.isnotnull("amount"), F.nullifzero(F.array_position(names, F.col("column_name")))))
+        for names in (F.lit(list(part)) for part in DEBT_PARTS)
+    )
+    figures["liabilities"] = F.coalesce(figures["liabilities"], short_term + long_term)
+    stated = all_matches({name: amount.isNotNull() for name, amount in figures.items()})
     return mapped.groupBy(*FILING_KEY).agg(
         F.expr("int(size(collect_set(statement_name))) AS statement_count"),
-        *(F.expr(f"max(if(figure = '{name}', {ranked}, NULL)).amount AS {name}") for name in FIGURES),
-        F.sort_array(F.array_except(F.collect_set("figure"), standard)).alias("stand_ins"),
+        *(amount.alias(name) for name, amount in figures.items()),
+        F.sort_array(F.array_except(stated, standard)).alias("stand_ins"),
     )
 
 

@@ -102,6 +102,11 @@ def stale_ratio_worklist(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.list_stale_ratios(Lake.trial(spark, folder)).rows
 
 
+def stale_ratio_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The new versions that are appended for stale ratios, from today's statements and the corrected prices."""
+    return jobs.refresh_stale_ratios(Lake.trial(spark, folder)).rows
+
+
 def ratio_quintile_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """How the fifths of all tickers by each ratio, as known at each month's end, did over the next 90 days."""
     lake = Lake(spark, folder)

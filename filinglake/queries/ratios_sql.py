@@ -1,4 +1,4 @@
-"""The ratio queries in DuckDB SQL. The two that append rows are stated without created_at, the time of writing."""
+"""The ratio queries in DuckDB SQL. Those that append rows are stated without created_at, the time of writing."""
 
 from filinglake.queries.feed_sql import PROFILE_TERMS
 from filinglake.queries.prices_sql import LOAD_TERMS
@@ -223,8 +223,8 @@ def _merged_price(known: str) -> str:
 
 _PRICE_DIFFERS = f"{_merged_price('q.fetched_at <= f.created_at')} IS DISTINCT FROM {_merged_price('true')}"
 
-STALE_RATIOS = statement(
-    f"""
+_STALE_TERMS = dict(
+    stale=f"""
     SELECT * FROM (
         SELECT ticker, accession_number, created_at, {_newer_file("accession_number")} AS statements_changed,
             {_newer_file("prior_accession")} AS prior_statements_changed,
@@ -236,8 +236,20 @@ STALE_RATIOS = statement(
     JOIN (SELECT ticker, accession_number, max(created_at) AS created_at FROM ratio_rows GROUP BY ALL)
         USING (ticker, accession_number)""",
     quotes=f"""
-    SELECT ticker, price_time, price_date, {finite("adj_close")} AS adj_close FROM prices
+    SELECT ticker, price_time, price_date, {finite("adj_close")} AS adj_close FROM ({TERMS["prices"]})
     UNION ALL BY NAME
     SELECT ticker, price_time, price_date, adj_close, fetched_at, bar_id FROM bars
     WHERE ticker != '' AND adj_close IS NOT NULL""",
 )
+
+STALE_RATIOS = statement("SELECT * FROM stale", **_STALE_TERMS)
+
+REFRESHED_RATIOS = statement(
+    f"""
+    SELECT ticker, accession_number, report_end_date, filed_date, {RATIO_NAMES}, shares_outstanding, data_source
+    FROM computed SEMI JOIN stale USING (ticker, accession_number) WHERE coalesce({RATIO_NAMES}) IS NOT NULL""",
+    **_STALE_TERMS,
+    prices="""
+    SELECT * FROM quotes
+    QUALIFY rank() OVER (PARTITION BY ticker, price_time ORDER BY fetched_at DESC NULLS LAST, bar_id DESC) = 1""",
+)

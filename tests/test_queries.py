@@ -94,6 +94,7 @@ SQL = {
     ratios.sector_ratio_ranks: ratios_sql.SECTOR_RANKS,
     ratios.point_in_time_ratios: ratios_sql.POINT_IN_TIME_RATIOS,
     ratios.stale_ratio_worklist: ratios_sql.STALE_RATIOS,
+    ratios.stale_ratio_refresh: ratios_sql.REFRESHED_RATIOS,
     ratios.ratio_quintile_backtest: ratios_sql.QUINTILE_RETURNS,
     ratios.trailing_year_figures: ratios_sql.TRAILING_YEARS,
     texts.analysis_key_metrics: texts_sql.ANALYSIS_KEY_METRICS,

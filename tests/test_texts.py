@@ -169,6 +169,18 @@ def test_a_tag_that_is_its_statements_only_column_is_considered(spark, tmp_path)
     assert values(statements.concept_tag_matching(spark, tmp_path), "column_name") == ["netsales"]
 
 
+def test_debts_stand_in_for_missing_liabilities(spark, tmp_path):
+    sheets = ["longtermdebt,debtcurrent,shorttermborrowings\n30,2,1", "liabilities,longtermdebt,debtcurrent\n99,30,2"]
+    sheets.append("longtermdebt\n30")
+    objects = [stored_object(f"balance-sheet/AA_{no}.csv", sheet) for no, sheet in enumerate(sheets)]
+    rows = statements.statement_figures_matched(spark, land(tmp_path, bucket_objects=objects, filing_documents=[]))
+    assert values(rows, "accession_number", "liabilities", "stand_ins") == [
+        ("0", 32.0, ["liabilities"]),
+        ("1", 99.0, []),
+        ("2", None, []),
+    ]
+
+
 def test_matched_tags_fill_only_the_missing_figures(spark, own_tags):
     rows = {int(row.accession_number): row for row in statements.statement_figures_matched(spark, own_tags).collect()}
     assert [no for no in sorted(rows) if rows[no].revenue != no] == [193]
