@@ -69,6 +69,7 @@ class Table:
         self._files = Files(spark)
         self._schema = spec.ddl or None
         self._known_upserts: dict[tuple, DataFrame] = {}
+        self._listed: set[Version] = set()
         self._complete: set[Version] = set()
         self._seen: set[Version] | None = None
 
@@ -188,7 +189,14 @@ class Table:
             self._seen.add(version)
 
     def _begun(self) -> list[Version]:
-        return _parse(path for folder in self._folders for path in self._files.glob(f"{literal(folder)}/*"))
+        """All writes, complete or not. After the first call, only the last hundred numbers are looked up again."""
+        while True:
+            hundred = (max(self._listed).number + 1) // 100 if self._listed else None
+            names = "*" if hundred is None else f"{hundred:06d}*"
+            paths = (path for folder in self._folders for path in self._files.glob(f"{literal(folder)}/{names}"))
+            self._listed = self._listed | set(_parse(paths))
+            if hundred is None or hundred == (max(self._listed).number + 1) // 100:
+                return sorted(self._listed)
 
     def _is_complete(self, version: Version) -> bool:
         if version not in self._complete and self._files.exists(f"{version.path}/_SUCCESS"):

@@ -72,6 +72,15 @@ def test_a_failed_write_is_invisible_and_does_not_block_the_next(spark, tmp_path
     assert sics(table.read()) == [("A", "1"), ("C", "3")]
 
 
+def test_writes_of_others_are_seen_however_many_came_since(spark, tmp_path):
+    lake = Lake(spark, tmp_path)
+    table = lake.table("ticker_cache")
+    table.append(cache(lake, A="1"))
+    put_files(tmp_path, {f"tables/ticker_cache/{no:08d}-append/stopped": "" for no in range(2, 200)})
+    Lake(spark, tmp_path).table("ticker_cache").append(cache(lake, B="2"))
+    assert table.version == 200 and sics(table.read()) == [("A", "1"), ("B", "2")]
+
+
 def test_piled_up_upserts_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
     lake = Lake(spark, tmp_path)
