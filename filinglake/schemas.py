@@ -57,6 +57,12 @@ _STORED_FILING_KEY = ("ticker", "replace(accession_number, '-', '')")
 
 _ANNOUNCEMENT = _strings(*FILING_KEY) | {"filed_date": "date"}
 
+_PRICE = (
+    {"ticker": "string", "price_time": "timestamp"}
+    | dict.fromkeys(("open_price", "high_price", "low_price", "adj_close"), "double")
+    | {"volume": "bigint"}
+)
+
 # Delivered by outside sources and never written by the jobs.
 INPUTS = {
     "filing_feed": TableSpec(
@@ -97,9 +103,7 @@ TABLES = {
         cluster_by=("ticker", "accession_number"),
     ),
     "price_data": TableSpec(
-        {"ticker": "string", "price_time": "timestamp"}
-        | dict.fromkeys(("open_price", "high_price", "low_price", "adj_close"), "double")
-        | {"volume": "bigint"},
+        _PRICE,
         key=("ticker", "price_time"),
         cluster_by=("price_time", "ticker"),
         monthly="price_time",
@@ -128,7 +132,7 @@ TABLES = {
     "started_polls": TableSpec({"run_at": "timestamp", "rows_version": "int", "files_version": "int"}),
     "finished_polls": TableSpec({"run_at": "timestamp", "run_id": "string"}),
     "scheduled_objects": TableSpec(_strings("object_path", "job_name") | {"run_at": "timestamp"}),
-    "appended_bars": TableSpec({}, key=("ticker", "price_time")),
+    "appended_bars": TableSpec(_PRICE | {"fetched_at": "timestamp", "bar_id": "bigint"}, key=("ticker", "price_time")),
     "feed_quarantine": TableSpec({}, key=("feed_id",)),
     "bar_quarantine": TableSpec({}, key=("bar_id",)),
     "latest_prices": TableSpec({}, key=("ticker",)),

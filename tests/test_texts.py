@@ -89,8 +89,8 @@ def test_every_metric_line_reads_back_as_its_numbers(spark, data_dir):
     assert sum(row.current_value is not None for row in read.values()) > len(read) / 3
     for row in rows.collect():
         line = read[row.output_path, row.metric]
-        assert line.current_value == pytest.approx(row.current_value, rel=0.001, abs=0.01)
-        assert (line.yoy_pct, line.trend) == (pytest.approx(row.yoy_pct, abs=0.06), row.trend)
+        assert line.current_value == (row.current_value and pytest.approx(row.current_value, rel=0.001, abs=0.01))
+        assert (line.yoy_pct, line.trend) == (row.yoy_pct and pytest.approx(row.yoy_pct, abs=0.06), row.trend)
 
 
 def test_an_outlook_weighs_every_article_and_names_the_leading_ones(spark, tmp_path):
