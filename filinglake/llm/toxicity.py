@@ -28,9 +28,10 @@ WINDOW_BYTES = 128
 SHORTEST_STEM, LONGEST_STEM = 3, 10
 
 # A stem is telling if one class uses it in this many times the share of texts that the other does, and chance is an
-# unlikely cause, by log-likelihood ratio. It must still be so without the texts of any stem chosen before it.
-MIN_LIFT = 10
-MIN_EVIDENCE, MIN_FURTHER_EVIDENCE = 6.0, 4.0
+# unlikely cause, by log-likelihood ratio. Among so many stems some reach the least evidence by luck, so weak and rare
+# ones need further evidence from texts that no stem chosen before them marks.
+MIN_LIFT, RARE_SHARE = 10, 0.02
+MIN_EVIDENCE, STRONG_EVIDENCE, MIN_FURTHER_EVIDENCE = 6.0, 15.0, 4.0
 
 # The savings, in bytes, among which those that mark a window as toxic, weakly and strongly, are chosen.
 THRESHOLDS = range(1, 10)
@@ -182,18 +183,23 @@ def _choose(stems: Mapping[str, tuple[set, int]], own_texts: int, other_texts: i
         return 4 * further < len(users) or evidence(further, others) < MIN_FURTHER_EVIDENCE
 
     def stands_alone(stem: str) -> bool:
-        """Whether it is strong, and no other word marks nearly the same texts. Such a one may go with a better one."""
+        """Whether the other label never uses it, and no other word marks nearly the same texts."""
         users, others = stems[stem]
         unrelated = (theirs for other, (theirs, _) in stems.items() if other[:SHORTEST_STEM] != stem[:SHORTEST_STEM])
-        is_strong = others == 0 and strength[stem] >= 2 * MIN_EVIDENCE
-        return is_strong and all(4 * len(users & theirs) < 3 * len(users | theirs) for theirs in unrelated)
+        return others == 0 and all(4 * len(users & theirs) < 3 * len(users | theirs) for theirs in unrelated)
 
-    chosen = []
+    chosen, marked = [], set()
     for stem in sorted(stems, key=lambda stem: (-strength[stem], -len(stem), stem)):
-        leaders = [one for one in chosen if follows(stem, one)]
-        is_new_word = all(one[:SHORTEST_STEM] != stem[:SHORTEST_STEM] for one in leaders)
-        if strength[stem] >= MIN_EVIDENCE and (not leaders or (is_new_word and stands_alone(stem))):
+        users, others = stems[stem]
+        if strength[stem] < STRONG_EVIDENCE or len(users) < RARE_SHARE * own_texts:
+            adds = strength[stem] >= MIN_EVIDENCE and evidence(len(users - marked), others) >= MIN_FURTHER_EVIDENCE
+        else:
+            # Telling words come together, so a word of its own may follow a better one.
+            leaders = {better[:SHORTEST_STEM] for better in chosen if follows(stem, better)}
+            adds = not leaders or (stem[:SHORTEST_STEM] not in leaders and stands_alone(stem))
+        if adds:
             chosen.append(stem)
+            marked |= users
     return chosen
 
 
