@@ -110,3 +110,18 @@ def decode(rows: DataFrame, codec: BytePairCodec, ids: str = "token_ids", into:
         return shared.value.decode(id_lists)
 
     return rows.withColumn(into, decoded(ids))
+
+
+def round_trip(docs: DataFrame, codec: BytePairCodec, text: str = "text", into: str = "tokens") -> DataFrame:
+    """Encode and decode in one pass, which costs less than two. Odd rows are treated as by ``encode``.
+
+    Adds a struct of the ``ids``, the same ``packed`` as little-endian 32-bit integers, and the ``decoded`` bytes.
+    """
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = codec.encode(texts)
+        packed = from_buffers(ids.flatten().to_numpy().astype("<u4"), 4 * list_bounds(ids))
+        return pa.StructArray.from_arrays([ids, packed, codec.decode(ids)], ["ids", "packed", "decoded"])
+
+    result = "struct<ids: array<int>, packed: binary, decoded: binary>"
+    return docs.withColumn(into, text_function(docs.sparkSession, there_and_back, result)(text))

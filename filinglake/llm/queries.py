@@ -4,13 +4,12 @@ The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as
 folder that defaults to the environment variable TOKENIZER_DIR.
 """
 
-import hashlib
 import os
 import zlib
-from collections.abc import Callable
+from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.llm import byte_bpe, neighbours
@@ -41,13 +40,11 @@ def multilingual_codec(tokenizers: str | None = None) -> byte_bpe.BytePairCodec:
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every text and decode it again, with a digest of the ids and one of the decoded bytes."""
-    codec = multilingual_codec(tokenizers)
-    rows = byte_bpe.decode(byte_bpe.encode(read_table(spark, folder, "documents"), codec), codec)
-    return rows.select(
+    return byte_bpe.round_trip(read_table(spark, folder, "documents"), multilingual_codec(tokenizers)).select(
         "doc_id",
-        F.size("token_ids").cast("bigint").alias("n_tokens"),
-        _digest_of_ids(lambda ids: hashlib.sha256(ids).hexdigest(), "string").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        F.sha2("tokens.packed", 256).alias("ids_sha256"),
+        F.sha2("tokens.decoded", 256).alias("decoded_sha256"),
     )
 
 
@@ -92,7 +89,7 @@ def token_file_checksums(spark: SparkSession, folder: str, tokenizers: str | Non
     """Write all documents' ids to a new store in the shared folder, and read each one's place and checksum back."""
     store, encoder = scratch_folder(spark), TokenEncoder(_vocabulary(tokenizers, "word_bpe_49k.json"), end_id=2)
     write_tokens(read_table(spark, folder, "documents"), store, encoder)
-    checksum = _digest_of_ids(zlib.crc32, "bigint")
+    checksum = F.arrow_udf(_checksums, "bigint")("token_ids")
     return read_tokens(spark, store).select("doc_id", "start", "n_tokens", checksum.alias("ids_crc32"))
 
 
@@ -123,12 +120,7 @@ def _vocabulary(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-def _digest_of_ids(digest: Callable, kind: str) -> Column:
-    """A digest of each row's token_ids, taken as little-endian unsigned 32-bit integers."""
-
-    @F.arrow_udf(kind)
-    def digests(ids: pa.Array) -> pa.Array:
-        flat, bounds = ids.flatten().to_numpy().astype("<u4"), list_bounds(ids).tolist()
-        return pa.array([digest(flat[start:end]) for start, end in zip(bounds, bounds[1:])])
-
-    return digests("token_ids")
+def _checksums(ids: pa.Array) -> pa.Array:
+    """The CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
+    flat = ids.flatten().to_numpy().astype("<u4")
+    return pa.array([zlib.crc32(flat[start:end]) for start, end in pairwise(list_bounds(ids))], pa.int64())

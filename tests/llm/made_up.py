@@ -24,7 +24,7 @@ ODD_TEXTS = [
 CLASHING = (
     "node version digest sketch row root size bucket rank weight score words ngrams odds family known paragraph shard "
     "block id vector offset start n_tokens token_ids decoded toxicity toxic language leaks sums rare word uses piece "
-    "turns kept _hash _key_hash"
+    "turns tokens key kept _hash _key_hash"
 ).split()
 
 

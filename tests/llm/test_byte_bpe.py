@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filinglake.llm import queries
-from filinglake.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, decode, encode
+from filinglake.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, decode, encode, round_trip
 from tests.llm.made_up import documents, odd_rows, plan_of, with_clashing_columns
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -56,6 +56,8 @@ def test_odd_rows_make_the_round_trip_without_a_shuffle(spark, codec, library):
     assert [row.token_ids for row in rows] == [library.encode_ordinary(row.text or "") for row in rows]
     assert [row.decoded.decode() for row in rows] == [row.text or "" for row in rows]
     assert "Exchange" not in plan_of(result)
+    at_once = round_trip(result.drop("token_ids", "decoded"), codec).collect()
+    assert [(row.tokens.ids, row.tokens.decoded) for row in at_once] == [(row.token_ids, row.decoded) for row in rows]
 
 
 def test_bad_ids_and_bad_bytes_become_replacement_characters(spark):
