@@ -40,11 +40,12 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's doc_id, token_ids and n_tokens, and whether the ids decode to its text. A null text has no ids."""
-    codec = multilingual_codec()
-    rows = byte_bpe.decode(byte_bpe.encode(docs, codec), codec)
-    intact = F.col("decoded") == valid_text("text").cast("binary")
-    n_tokens = F.size("token_ids").cast("bigint")
-    return rows.select("doc_id", "token_ids", n_tokens.alias("n_tokens"), intact.alias("round_trip"))
+    return byte_bpe.round_trip(docs, multilingual_codec()).select(
+        "doc_id",
+        F.col("tokens.ids").alias("token_ids"),
+        F.size("tokens.ids").cast("bigint").alias("n_tokens"),
+        (F.col("tokens.decoded") == valid_text("text").cast("binary")).alias("round_trip"),
+    )
 
 
 STAGES = [
