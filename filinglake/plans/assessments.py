@@ -21,8 +21,9 @@ from filinglake.session import materialize
 KEY_EVENTS = 3
 FACTORS = 2
 
-# A model reads news in requests of at most about twice this many characters. A longer story is cut into passages.
-REQUEST_CHARS = 24_000
+# A model reads news in requests of at most about twice this many characters. A longer story is cut into passages,
+# which overlap so that a sentence at a cut is read whole.
+REQUEST_CHARS, _OVERLAP_CHARS = 24_000, 120
 
 _HEADLINE_WEIGHT = 2
 _ASSESSMENT_BYTES = 1000
@@ -162,10 +163,11 @@ def outlooks(reports: DataFrame, articles: DataFrame) -> DataFrame:
 
 def _passages(articles: DataFrame) -> DataFrame:
     """Each article as texts of two lines: its day and headline, then its story or the next part of a long one."""
-    story = outline.quoted(F.concat_ws("", "story"))
-    parts = F.regexp_extract_all(story, F.lit(rf"(?s)(?:.{{1,{REQUEST_CHARS}}}(?: |\z)|.{{{REQUEST_CHARS}}}|\A\z)"), 0)
+    lines = computed_once(articles, line=outline.quoted(F.concat_ws("", "story")))
+    starts = F.sequence(F.lit(1), F.greatest(F.length("line"), F.lit(1)), F.lit(REQUEST_CHARS))
+    parts = F.transform(starts, lambda start: F.substr("line", start, F.lit(REQUEST_CHARS + _OVERLAP_CHARS)))
     headline = outline.quoted(F.concat_ws("", "headline"))
-    return articles.select("*", F.posexplode(parts).alias("passage", "part")).select(
+    return lines.select("*", F.posexplode(parts).alias("passage", "part")).select(
         *news.DAY_KEY,
         F.struct("published_at", "article_id", "passage").alias("place"),
         F.format_string("Article of %s: %s\n%s", _text("news_day"), headline, "part").alias("text"),
