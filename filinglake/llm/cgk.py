@@ -104,7 +104,7 @@ class PassageIndex:
         """Ask for repetitions until enough copies of these items, each with the most edits allowed, are found."""
         copies = []
         for item in items.tolist():
-            noise = rng.integers(0, 2**64, table.window + self._edits[item], np.uint64).tolist()
+            noise = rng.integers(0, 2**64, table.window + self._edits[item] + 2 * _LONGEST_GRAM, np.uint64).tolist()
             copy = hashes[self._words.bounds[item] : self._words.bounds[item + 1]].tolist()
             for place in sorted(rng.permutation(len(copy))[: self._edits[item]].tolist(), reverse=True):
                 word = noise.pop()

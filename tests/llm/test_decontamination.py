@@ -52,6 +52,12 @@ def test_recall_and_distances_against_brute_force(share, least_recall):
     assert found <= expected and len(found) >= least_recall * len(expected)
 
 
+def test_full_recall_can_be_asked_for_even_with_tiny_items():
+    index = PassageIndex([1, 2], pa.array(["yes", "a b c"]), 1 / 3, 1.0, 1)
+    found = index.find(pa.array(["oh yes", "a x c", "no"])).to_pylist()
+    assert [[(match["item_id"], match["edit_distance"]) for match in own] for own in found] == [[(1, 0)], [(2, 1)], []]
+
+
 def test_an_item_split_over_two_texts_or_shuffled_is_no_leak():
     rng = random.Random(1)
     words = prose(rng, 40).split()
