@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from filinglake.llm.arrays import LETTERS_AND_DIGITS, buffers, ranges, segment_sums, split_words
 from filinglake.llm.frames import bounded_sample, text_function, valid_text
-from filinglake.operators.ranking import last_per_key, top_k
-from filinglake.operators.rows import across_cores, count_by
+from filinglake.operators.ranking import last_per_key
+from filinglake.operators.rows import across_cores, count_by, union_all
 from filinglake.session import materialize
 
 WINDOW_BYTES = 128
@@ -151,7 +151,8 @@ def _candidate_stems(sample: DataFrame, sizes: Mapping[bool, int], max_stems: in
     # With fewer texts, not even a stem that the other label never uses has enough evidence.
     usual = F.when(F.col("toxic"), sizes[True]).otherwise(sizes[False]) / sum(sizes.values())
     possible = counts.dropna().filter(F.col("lopsided") & (-F.col("own") * F.log(usual) >= MIN_EVIDENCE))
-    best = top_k(possible, ["toxic"], [F.desc("own"), "stem"], max_stems)
+    by_label = (possible.filter(F.col("toxic") == label) for label in sizes)
+    best = union_all(own.sort(F.desc("own"), "stem").limit(max_stems) for own in by_label)
     users = uses.join(F.broadcast(best), ["stem", "toxic"])
     return users.groupBy("stem", "toxic", "others").agg(F.collect_list("doc_id").alias("users"))
 
