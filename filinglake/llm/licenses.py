@@ -90,7 +90,7 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel, separator: str = r
         probability=F.when(is_known, F.col("known") * top / _sum("odds")).otherwise(1 - F.col("known")),
     )
     templates = F.try_element_at(_literal(model.templates, "map<string, array<array<string>>>"), "family")
-    rows = computed_once(rows, similarity=_similarity(F.col("words"), templates))
+    rows = computed_once(rows, similarity=_similarity(_pairs(F.col("words")), templates))
     confirmed = F.coalesce(F.col("similarity") >= MIN_SIMILARITY, F.lit(False)).alias("confirmed")
     return rows.select("doc_id", "paragraph", "text", "family", "probability", "similarity", confirmed)
 
@@ -127,7 +127,8 @@ def _ordinary_paragraphs(docs: DataFrame, templates: Sequence, sample_size: int,
     luck, paragraphs = F.xxhash64("text"), F.split("text", separator)
     words = _words(F.get(paragraphs, F.pmod(luck, F.size(paragraphs)).cast("int")))
     rows = computed_once(bounded_sample(texts, "family", sample_size), words=words)
-    rows = rows.filter(_similarity(F.col("words"), _literal(templates, "array<array<string>>")) < MIN_SIMILARITY)
+    rows = computed_once(rows, pairs=_pairs(F.col("words")))
+    rows = rows.filter(_similarity(F.col("pairs"), _literal(templates, "array<array<string>>")) < MIN_SIMILARITY)
     return rows.select("family", "words", (F.pmod(F.shiftright(luck, 32), F.lit(4)) == 0).alias("held_out"))
 
 
@@ -163,9 +164,8 @@ def _unknown_chance(slope: Column, shift: Column) -> Column:
     return 1 / (1 + F.pow(_sum("odds"), slope) * F.exp(-shift))
 
 
-def _similarity(words: Column, templates: Column) -> Column:
-    shares = F.transform(templates, lambda pairs: F.size(F.array_intersect(_pairs(words), pairs)) / F.size(pairs))
-    return F.array_max(shares)
+def _similarity(pairs: Column, templates: Column) -> Column:
+    return F.array_max(F.transform(templates, lambda own: F.size(F.array_intersect(pairs, own)) / F.size(own)))
 
 
 def _worded(spark: SparkSession, sentences: Mapping[str, Sequence[str]]) -> DataFrame:
