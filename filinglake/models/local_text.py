@@ -24,7 +24,8 @@ def _assess(request: str) -> str:
     read = [(day, title, _IMPACTS[_sign(2 * _tone(title) + _tone(text))]) for day, title, text in articles]
     counts = [(impact == "Upward", impact == "Downward") for *_, impact in read] + _BALANCE.findall(request)
     up, down = (sum(int(count[side]) for count in counts) for side in (0, 1))
-    events = sorted({*read, *_EVENT.findall(request)}, key=lambda event: (event[2] != "Neutral", event), reverse=True)
+    titled = {event for event in (*read, *_EVENT.findall(request)) if event[1]}
+    events = sorted(titled, key=lambda event: (event[2] != "Neutral", event), reverse=True)
     return _sections(
         {
             "Key News Events": [f"{day}: {title}; Directional Impact: {impact}" for day, title, impact in events],
