@@ -11,16 +11,13 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.llm.arrays import bounds_of, buffers, from_buffers, list_bounds, lists
 from filinglake.llm.frames import Shared, text_function
 from filinglake.llm.lookup_tables import IdMemo, Lexicon
-
-# The pre-token pattern that the public GPT-2 family of vocabularies was trained with.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+from filinglake.llm.pretokens import SPLIT_PATTERN, split_pretokens
 
 
 class BytePairCodec:
@@ -30,7 +27,7 @@ class BytePairCodec:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
         self._ranks = dict(ranks)
-        self._pattern = regex.compile(pattern)
+        self._pattern = pattern
         self._vocabulary = Lexicon(pa.array(list(ranks), pa.binary()))
         self._whole_ids = lists(pa.array(list(ranks.values()), pa.int32()), np.arange(len(ranks) + 1))
         tokens = {rank: token for token, rank in ranks.items()}
@@ -44,15 +41,14 @@ class BytePairCodec:
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        found = [self._pattern.findall(text, concurrent=False) for text in texts.to_pylist()]
-        found = pa.array(found, pa.list_(pa.string()))
-        pieces = found.flatten().cast(pa.binary()).dictionary_encode()
+        found = split_pretokens(texts, self._pattern)
+        pieces = found.values.dictionary_encode()
         places = self._vocabulary.find(pieces.dictionary)
         missed = np.flatnonzero(places < 0)
         places[missed] = len(self._whole_ids) + np.arange(len(missed))
         known = pa.concat_arrays([self._whole_ids, self._merged(pieces.dictionary.take(missed))])
         ids = known.take(places[pieces.indices.to_numpy()])
-        return lists(ids.flatten(), list_bounds(ids)[list_bounds(found)])
+        return lists(ids.flatten(), list_bounds(ids)[found.bounds])
 
     def decode(self, ids: pa.Array) -> pa.Array:
         flat = ids.flatten().fill_null(-1).to_numpy()

@@ -10,7 +10,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filinglake.llm import queries
-from filinglake.llm.byte_bpe import SPLIT_PATTERN, BytePairCodec, decode, encode, round_trip
+from filinglake.llm.byte_bpe import BytePairCodec, decode, encode, round_trip
+from filinglake.llm.pretokens import SPLIT_PATTERN
 from tests.llm.made_up import documents, odd_rows, plan_of, with_clashing_columns
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -29,7 +30,7 @@ def codec(tokenizers):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(st.characters(max_codepoint=0x7FF)) | st.text("ab '\nsé1.")))
+@given(st.lists(st.text() | st.text(st.characters(max_codepoint=0x7FF)) | st.text("ab '\nsé1.")))
 def test_ids_equal_those_of_the_library(codec, library, texts):
     assert codec.encode(pa.array(texts, pa.string())).to_pylist() == [library.encode_ordinary(text) for text in texts]
 
