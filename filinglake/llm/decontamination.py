@@ -1,9 +1,11 @@
 """Benchmark decontamination: find the documents that hold a test item, word for word or lightly edited.
 
 Every window of every document is looked up in an index of the items, and each collision is verified by its exact edit
-distance. The corpus is never shuffled. A large benchmark is taken in blocks of bounded size, with one scan for each.
+distance. A large benchmark is taken in blocks of bounded size, with one scan for each. Only the findings are kept between
+scans, so the corpus is never copied, and it is shuffled only if those of several blocks are too many to broadcast.
 """
 
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -13,6 +15,8 @@ from pyspark.sql import functions as F
 
 from filinglake.llm.cgk import MATCHES_TYPE, PassageIndex
 from filinglake.llm.frames import text_function, valid_text
+from filinglake.operators.joins import broadcast_if_fits
+from filinglake.operators.rows import computed_once, union_all
 from filinglake.session import materialize
 
 # What an item costs in the index besides its text, in characters of text.
@@ -46,19 +50,35 @@ def find_leaks(
     ``benchmark`` has item_id and text. Null and empty texts leak nothing, on either side; an item without an id is
     reported with a null one, and a repeated item once. Every row stays, and a column named ``into`` is replaced.
     """
-    found = F.array().cast(MATCHES_TYPE)
-    for block, search in enumerate(_searches(benchmark, leaks)):
-        if block:
-            docs, found = materialize(docs.withColumn(into, found)), F.col(into)
-        found = F.sort_array(F.concat(found, search(text)))
-    return docs.withColumn(into, found)
+    rows, found, helpers = _searched(docs, benchmark, leaks, text)
+    return rows.withColumn(into, found).drop(*helpers)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leaks: Leaks = Leaks(), text: str = "text") -> DataFrame:
-    """The rows that leak no item, unchanged."""
+    """The rows that leak no item, unchanged. Odd rows and items are treated as by ``find_leaks``."""
+    rows, found, helpers = _searched(docs, benchmark, leaks, text)
+    return rows.filter(F.size(found) == 0).drop(*helpers)
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, leaks: Leaks, text: str) -> tuple[DataFrame, Column, list[str]]:
+    """The rows, an expression over them for each one's leaks, and the columns that were added for it.
+
+    The expression searches the last block. What the earlier ones found is joined to the rows by a digest of the text.
+    """
+    digest, nothing = F.unhex(F.sha2(valid_text(text), 256)), F.array().cast(MATCHES_TYPE)
+    found, earlier = nothing, []
     for block, search in enumerate(_searches(benchmark, leaks)):
-        docs = (materialize(docs) if block else docs).filter(F.size(search(text)) == 0)
-    return docs
+        if block:
+            leaking = computed_once(docs.select(text), _found=found).filter(F.size("_found") > 0)
+            earlier.append(materialize(leaking.select(digest.alias("digest"), "_found").distinct()))
+        found = search(text)
+    if not earlier:
+        return docs, F.sort_array(found), []
+
+    key, before = helpers = [f"{name}_{uuid.uuid4().hex}" for name in ("digest", "found")]
+    findings = union_all(earlier).groupBy("digest").agg(F.flatten(F.collect_list("_found"))).toDF(*helpers)
+    rows = docs.join(broadcast_if_fits(materialize(findings)), digest == F.col(key), "left")
+    return rows, F.sort_array(F.concat(F.coalesce(before, nothing), found)), helpers
 
 
 def _searches(benchmark: DataFrame, leaks: Leaks) -> Iterator[Callable[[str], Column]]:

@@ -6,9 +6,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from filinglake.llm import queries
+from filinglake.llm import decontamination, queries
 from filinglake.llm.cgk import PassageIndex, closest_passage
 from filinglake.llm.decontamination import Leaks, drop_contaminated, find_leaks
+from filinglake.session import materialize
 from tests.llm.made_up import documents, numbered, odd_rows, plan_of, prose, with_clashing_columns
 
 ITEMS = "item_id bigint, text string"
@@ -83,6 +84,19 @@ def test_odd_rows_and_items_in_one_block_or_many(spark, block_chars):
     assert drop_contaminated(docs, benchmark, leaks).collect() == docs.collect()[:-2]
 
 
+def test_many_blocks_keep_only_their_findings_even_if_those_cannot_be_broadcast(shuffling, monkeypatch):
+    kept = []
+    monkeypatch.setattr(decontamination, "materialize", lambda rows: kept.append(materialize(rows)) or kept[-1])
+    rng = random.Random(3)
+    items = [prose(rng, 12) for _ in range(4)]
+    texts = [*items, *items, " ".join(items), None, *(prose(rng, 30) for _ in range(40))]
+    docs, benchmark = numbered(shuffling, texts), shuffling.createDataFrame(list(enumerate(items)), ITEMS)
+    in_blocks = Leaks(block_chars=1)
+    assert sorted(find_leaks(docs, benchmark, in_blocks).collect()) == sorted(find_leaks(docs, benchmark).collect())
+    assert sorted(drop_contaminated(docs, benchmark, in_blocks).collect()) == sorted(docs.collect())[9:]
+    assert kept and all(rows.count() <= 4 and "text" not in rows.columns for rows in kept)
+
+
 def test_no_rows_or_no_items(spark):
     no_items, one_item = spark.createDataFrame([], ITEMS), spark.createDataFrame([(1, "a b c d e")], ITEMS)
     assert find_leaks(numbered(spark, ["a b c d e"]), no_items).first().leaks == []
