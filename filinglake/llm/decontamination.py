@@ -1,7 +1,7 @@
 """Benchmark decontamination: find the documents that hold a test item, word for word or lightly edited.
 
 Every window of every document is looked up in an index of the items, and each collision is verified by its exact edit
-distance. A large benchmark is taken in blocks of bounded size, with one scan for each. Only the findings are kept between
+distance. A large benchmark is taken in blocks of bounded size, with one scan for each. Only findings are kept between
 scans, so the corpus is never copied, and it is shuffled only if those of several blocks are too many to broadcast.
 """
 
