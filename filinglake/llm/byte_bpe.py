@@ -5,7 +5,6 @@ are merged by a heap over a linked list of their bytes, in n log n steps however
 """
 
 import base64
-import heapq
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -14,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.llm.arrays import bounds_of, buffers, from_buffers, list_bounds, lists
+from filinglake.llm.arrays import buffers, from_buffers, list_bounds, lists
+from filinglake.llm.byte_merges import ByteMerger
 from filinglake.llm.frames import Shared, text_function
 from filinglake.llm.lookup_tables import IdMemo, Lexicon
 from filinglake.llm.pretokens import SPLIT_PATTERN, split_pretokens
@@ -26,13 +26,12 @@ class BytePairCodec:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
-        self._ranks = dict(ranks)
         self._pattern = pattern
         self._vocabulary = Lexicon(pa.array(list(ranks), pa.binary()))
         self._whole_ids = lists(pa.array(list(ranks.values()), pa.int32()), np.arange(len(ranks) + 1))
         tokens = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.binary())
-        self._merged = IdMemo(self._merge_all)
+        self._merged = IdMemo(ByteMerger(ranks))
 
     @classmethod
     def from_file(cls, path: str, pattern: str = SPLIT_PATTERN) -> "BytePairCodec":
@@ -56,34 +55,6 @@ class BytePairCodec:
         data, offsets = buffers(tokens.fill_null("\ufffd".encode()) if tokens.null_count else tokens)
         return from_buffers(data, offsets[list_bounds(ids)])
 
-    def _merge_all(self, pieces: pa.Array) -> pa.Array:
-        ids = []
-        sizes = [self._merge(piece, ids) for piece in pieces.to_numpy(zero_copy_only=False)]
-        return lists(pa.array(ids, pa.int32()), bounds_of(sizes))
-
-    def _merge(self, piece: bytes, ids: list[int]) -> int:
-        """Join the pair of lowest rank, leftmost first, until none is a token. Appends the ids and returns how many.
-
-        A part is named by its first byte. ``ends`` links it to the next part, or is 0 once it has been swallowed, and
-        ``starts`` links back. A pair on the heap is out of date if either of its parts has changed since.
-        """
-        rank_of, size = self._ranks.get, len(piece)
-        ends, starts = list(range(1, size + 1)), list(range(-1, size))
-        heap = [(rank, at, at + 1, at + 2) for at in range(size - 1) if (rank := rank_of(piece[at : at + 2], -1)) >= 0]
-        heapq.heapify(heap)
-        while heap:
-            _, start, middle, end = heapq.heappop(heap)
-            if ends[start] != middle or ends[middle] != end:
-                continue
-            ends[start], ends[middle], starts[end] = end, 0, start
-            if start and (rank := rank_of(piece[starts[start] : end], -1)) >= 0:
-                heapq.heappush(heap, (rank, starts[start], start, end))
-            if end < size and (rank := rank_of(piece[start : ends[end]], -1)) >= 0:
-                heapq.heappush(heap, (rank, start, end, ends[end]))
-        parts = [rank_of(piece[start:end]) for start, end in enumerate(ends) if end]
-        ids += parts
-        return len(parts)
-
 
 def encode(docs: DataFrame, codec: BytePairCodec, text: str = "text", into: str = "token_ids") -> DataFrame:
     """Add the ids of each whole text, without special tokens and without a shuffle.

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from filinglake.llm import queries
 from filinglake.llm.byte_bpe import BytePairCodec, decode, encode, round_trip
+from filinglake.llm.byte_merges import LONG_PIECE_BYTES
 from filinglake.llm.pretokens import SPLIT_PATTERN
 from tests.llm.made_up import documents, odd_rows, plan_of, with_clashing_columns
 
@@ -35,6 +36,15 @@ def test_ids_equal_those_of_the_library(codec, library, texts):
     assert codec.encode(pa.array(texts, pa.string())).to_pylist() == [library.encode_ordinary(text) for text in texts]
 
 
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.text("ab", min_size=2, max_size=5).map(str.encode), unique=True), st.randoms(use_true_random=True))
+def test_pieces_of_every_length_merge_as_in_the_library_under_any_ranks(tokens, rng):
+    ranks = BYTES | {token: rank for rank, token in enumerate(tokens, start=256)}
+    expected = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    words = ["".join(rng.choices("ab", k=size)) for size in range(2 * LONG_PIECE_BYTES)]
+    assert BytePairCodec(ranks).encode(pa.array(words)).to_pylist() == list(map(expected.encode_ordinary, words))
+
+
 def test_lowest_rank_merges_first_and_the_leftmost_wins_a_tie():
     small = BytePairCodec(BYTES | {b"bc": 256, b"ab": 257, b"aa": 258, b"xyz": 259})
     assert small.encode(pa.array(["abc", "aaa", "xyz", "xyzx"])).to_pylist() == [
