@@ -7,8 +7,10 @@ A window with no telling stem then packs to the same length under both.
 """
 
 import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -20,8 +22,10 @@ from pyspark.sql import functions as F
 
 from filinglake.llm.arrays import LETTERS_AND_DIGITS, buffers, ranges, segment_sums, split_words
 from filinglake.llm.frames import bounded_sample, text_function, valid_text
+from filinglake.llm.minhash import SKETCH_TYPE, MinHash
+from filinglake.operators.joins import broadcast_if_fits
 from filinglake.operators.ranking import last_per_key
-from filinglake.operators.rows import across_cores, count_by, union_all
+from filinglake.operators.rows import across_cores, count_by
 from filinglake.session import materialize
 
 WINDOW_BYTES = 128
@@ -33,6 +37,9 @@ SHORTEST_STEM, LONGEST_STEM = 3, 10
 MIN_LIFT, RARE_SHARE = 10, 0.02
 MIN_EVIDENCE, STRONG_EVIDENCE, MIN_FURTHER_EVIDENCE = 6.0, 15.0, 4.0
 
+# Texts that share this much are no independent evidence for the words that they have in common.
+NEAR_COPIES = MinHash(shingle_words=3, percent=50)
+
 # The savings, in bytes, among which those that mark a window as toxic, weakly and strongly, are chosen.
 THRESHOLDS = range(1, 10)
 
@@ -40,6 +47,8 @@ _CODE_BYTES = 3
 _CODES = np.random.default_rng(0).integers(0, 2**32, 64 * 256, np.uint32)
 # Zstandard starts no match in the last eight bytes of its input.
 _TAIL = bytes(range(8))
+# It also stores a window as it is unless packing gains enough, which hides a short stem. So all start with a match.
+_HEAD = bytes(range(8, 32))
 
 
 @dataclass(frozen=True)
@@ -59,7 +68,7 @@ class ToxicityModel:
         first_words = np.flatnonzero((in_text == 0) | (np.diff(in_text // WINDOW_BYTES, prepend=0) != 0))
         cuts = (_CODE_BYTES * np.append(offsets[first_words], offsets[-1])).tolist()
         spelled = _spell(words.values)
-        windows = (spelled[start:end] + _TAIL for start, end in pairwise(cuts))
+        windows = (_HEAD + spelled[start:end] + _TAIL for start, end in pairwise(cuts))
         ordinary, toxic = _compressor(self.ordinary).compress, _compressor(self.toxic).compress
         saved = np.fromiter((len(ordinary(window)) - len(toxic(window)) for window in windows), np.int64)
         return saved, np.searchsorted(first_words, words.bounds)
@@ -76,20 +85,20 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([score, *counts.T[:2]], ["score", "n_windows", "n_toxic_windows"])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 3000, max_stems: int = 1000) -> ToxicityModel:
-    """Fit a model on at most ``sample_size`` whole texts of each label, with at most ``max_stems`` stems for each.
+def train_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 3000) -> ToxicityModel:
+    """Fit a model on at most ``sample_size`` whole texts of each label, weighing every stem that they use.
 
     ``docs`` has doc_id and text; ``labels`` has doc_id and toxic, 0 or 1. Null ids and labels teach nothing, an id with
-    both labels is toxic, an id with several texts has the greatest, and equal texts count once. Without labels every
-    score is 0.25; with labels of one kind only, every text is predicted to be of that kind.
+    both labels is toxic, an id with several texts has the greatest, and equal texts count once, as does what near copies
+    share. Without labels every score is 0.25; with labels of one kind only, every text is predicted to be of that kind.
     """
     labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = bounded_sample(materialize(labels.join(docs.select("doc_id"), "doc_id", "semi")), "toxic", sample_size)
     texts = docs.select("doc_id", valid_text("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = across_cores(last_per_key(texts, ["doc_id"], ["text"]), "text")
-    sample = materialize(last_per_key(texts, ["text"], ["toxic", "doc_id"]))
+    sample = _with_groups(materialize(last_per_key(texts, ["text"], ["toxic", "doc_id"])))
 
-    model = ToxicityModel(*_dictionaries(sample, max_stems))
+    model = ToxicityModel(*_dictionaries(sample))
     counts = text_function(docs.sparkSession, lambda part: pa.array(model.window_counts(part).tolist()), "array<long>")
     rows = sample.select(F.concat(counts("text"), F.array(F.col("toxic").cast("int"), "weight"))).collect()
     table = np.array([row[0] for row in rows]).reshape(-1, len(THRESHOLDS) + 3)
@@ -118,13 +127,37 @@ def _toxicity(docs: DataFrame, model: ToxicityModel, text: str) -> Column:
     return text_function(docs.sparkSession, model.score, result)(text)
 
 
-def _dictionaries(sample: DataFrame, max_stems: int) -> tuple[bytes, bytes]:
+def _with_groups(sample: DataFrame) -> DataFrame:
+    """Number the texts in ``place``, and let near copies of one label share the weight of one text.
+
+    ``group`` is the first place among a text's near copies, or null if it has none, and ``group_size`` their number.
+    """
+    sketch = text_function(sample.sparkSession, NEAR_COPIES.sketch, SKETCH_TYPE)("text")
+    rows = sample.select("doc_id", "toxic", sketch["signature"].alias("signature")).toArrow()
+    rows = rows.sort_by([("toxic", "ascending"), ("doc_id", "ascending")])
+    hashes, labels = NEAR_COPIES.bands * NEAR_COPIES.band_rows, rows["toxic"].to_numpy()
+    signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(-1, hashes).T.copy()
+    places = np.arange(len(rows), dtype=np.int32)
+    groups = places.copy()
+    for place, first in enumerate(np.searchsorted(labels, labels)):
+        same = (signatures[:, first : place + 1] == signatures[:, [place]]).sum(axis=0, dtype=np.uint16)
+        linked = groups[first : place + 1][same >= NEAR_COPIES.percent / 100 * hashes]
+        if len(linked) > 1:
+            groups[np.isin(groups, linked)] = linked.min()
+    sizes = np.bincount(groups)[groups]
+    found = {"doc_id": rows["doc_id"], "place": places, "group": pa.array(groups, mask=sizes == 1), "group_size": sizes}
+    grouped = sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.table(found))), "doc_id")
+    return grouped.withColumn("weight", F.col("weight") / F.col("group_size"))
+
+
+def _dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
     """The contents of the ordinary and the toxic dictionary."""
-    sizes = count_by(sample, "toxic")
+    sizes = count_by(sample.filter(F.coalesce("group", "place") == F.col("place")), "toxic")
     contents = {False: b"", True: b""}
-    candidates = _candidate_stems(sample, sizes, max_stems).collect() if len(sizes) == 2 else []
+    candidates = _candidate_stems(sample, sizes).toArrow().columns if len(sizes) == 2 else []
     for label in sorted(sizes):
-        stems = {row.stem: (set(row.users), row.others) for row in candidates if row.toxic == label}
+        own = (row for toxic, *row in zip(*candidates) if toxic.as_py() == label)
+        stems = {stem.as_py(): (_bits(users.values.to_numpy()), others.as_py()) for stem, others, users in own}
         for stem in _choose(stems, sizes[label], sizes.get(not label, 0)):
             shortest = stem
             while shortest[:-1] in stems and stems[shortest[:-1]][1] == stems[stem][1]:
@@ -132,17 +165,23 @@ def _dictionaries(sample: DataFrame, max_stems: int) -> tuple[bytes, bytes]:
             whole = _spell(pa.array([stem])) + b"\xff"
             contents[label] += whole
             contents[not label] += _spell(pa.array([shortest.encode()[:-1]])).ljust(len(whole), b"\xff")
-    return _TAIL + contents[False] + _TAIL, _TAIL + contents[True] + _TAIL
+    return _TAIL + contents[False] + _HEAD + _TAIL, _TAIL + contents[True] + _HEAD + _TAIL
+
 
+def _candidate_stems(sample: DataFrame, sizes: Mapping[bool, int]) -> DataFrame:
+    """Each label's lopsided stems, with the count of ``others`` and the places of its own texts that use them.
 
-def _candidate_stems(sample: DataFrame, sizes: Mapping[bool, int], max_stems: int) -> DataFrame:
-    """Each label's commonest lopsided stems, with the ids of its texts that use them and the count of ``others``."""
+    A stem that most of a group of near copies use counts for its first text only; any other counts for each user.
+    """
     stems = text_function(sample.sparkSession, _stems, "array<string>")("text")
-    uses = sample.select("doc_id", "toxic", F.explode_outer(stems).alias("stem"))
-    toxic, ordinary = F.count_if("toxic"), F.count_if(~F.col("toxic"))
+    group = ["toxic", "group", "group_size"]
+    uses = sample.select("place", *group, F.explode_outer(stems).alias("stem"))
+    is_copied = F.col("group").isNotNull() & (2 * F.count("*") > F.col("group_size"))
+    by_group = uses.groupBy("stem", *group).agg(F.when(is_copied, 1).otherwise(F.count("*")).alias("texts"))
+    toxic, ordinary = (F.sum(F.when(F.col("toxic") == label, F.col("texts")).otherwise(0)) for label in (True, False))
     shares = toxic / sizes[True], ordinary / sizes[False]
     leans_toxic = shares[0] > shares[1]
-    counts = uses.groupBy("stem").agg(
+    counts = by_group.groupBy("stem").agg(
         leans_toxic.alias("toxic"),
         F.when(leans_toxic, toxic).otherwise(ordinary).alias("own"),
         F.when(leans_toxic, ordinary).otherwise(toxic).alias("others"),
@@ -151,10 +190,15 @@ def _candidate_stems(sample: DataFrame, sizes: Mapping[bool, int], max_stems: in
     # With fewer texts, not even a stem that the other label never uses has enough evidence.
     usual = F.when(F.col("toxic"), sizes[True]).otherwise(sizes[False]) / sum(sizes.values())
     possible = counts.dropna().filter(F.col("lopsided") & (-F.col("own") * F.log(usual) >= MIN_EVIDENCE))
-    by_label = (possible.filter(F.col("toxic") == label) for label in sizes)
-    best = union_all(own.sort(F.desc("own"), "stem").limit(max_stems) for own in by_label)
-    users = uses.join(F.broadcast(best), ["stem", "toxic"])
-    return users.groupBy("stem", "toxic", "others").agg(F.collect_list("doc_id").alias("users"))
+    wanted = uses.join(broadcast_if_fits(materialize(possible)), ["stem", "toxic"])
+    places = F.when(is_copied, F.array("group")).otherwise(F.collect_list("place"))
+    users = wanted.groupBy("stem", "others", *group).agg(places.alias("places"))
+    return users.groupBy("toxic", "stem", "others").agg(F.flatten(F.collect_list("places")).alias("users"))
+
+
+def _bits(places: np.ndarray) -> int:
+    """A set of texts as a number with one bit for each, which keeps the sets of very many stems small."""
+    return int.from_bytes(np.packbits(np.bincount(places), bitorder="little").tobytes(), "little")
 
 
 def _stems(texts: pa.Array) -> pa.Array:
@@ -167,33 +211,41 @@ def _stems(texts: pa.Array) -> pa.Array:
     return pa.array(stems, pa.list_(pa.string()))
 
 
-def _choose(stems: Mapping[str, tuple[set, int]], own_texts: int, other_texts: int) -> list[str]:
+def _choose(stems: Mapping[str, tuple[int, int]], own_texts: int, other_texts: int) -> list[str]:
     """The telling stems, best first. One that only follows a better one, as words of near copies do, is left out."""
     usual = own_texts / (own_texts + other_texts)
 
+    @cache
     def evidence(own: int, others: int) -> float:
         if own * other_texts < MIN_LIFT * others * own_texts:
             return 0.0
         return sum(n * math.log(n / (own + others) / share) for n, share in ((own, usual), (others, 1 - usual)) if n)
 
-    strength = {stem: evidence(len(users), others) for stem, (users, others) in stems.items()}
+    used = {stem: users.bit_count() for stem, (users, _) in stems.items()}
+    strength = {stem: evidence(used[stem], others) for stem, (_, others) in stems.items()}
+    by_use = sorted(stems, key=used.get)
 
     def follows(stem: str, better: str) -> bool:
         users, others = stems[stem]
-        further = len(users - stems[better][0])
-        return 4 * further < len(users) or evidence(further, others) < MIN_FURTHER_EVIDENCE
+        further = used[stem] - (users & stems[better][0]).bit_count()
+        return 4 * further < used[stem] or evidence(further, others) < MIN_FURTHER_EVIDENCE
 
     def stands_alone(stem: str) -> bool:
         """Whether the other label never uses it, and no other word marks nearly the same texts."""
         users, others = stems[stem]
-        unrelated = (theirs for other, (theirs, _) in stems.items() if other[:SHORTEST_STEM] != stem[:SHORTEST_STEM])
-        return others == 0 and all(4 * len(users & theirs) < 3 * len(users | theirs) for theirs in unrelated)
-
-    chosen, marked = [], set()
+        # Only a stem of about as many texts can mark nearly the same ones.
+        first = bisect_left(by_use, 3 * used[stem] / 4, key=used.get)
+        last = bisect_right(by_use, 4 * used[stem] / 3, key=used.get)
+        unrelated = (stems[other][0] for other in by_use[first:last] if other[:SHORTEST_STEM] != stem[:SHORTEST_STEM])
+        apart = (4 * (users & theirs).bit_count() < 3 * (users | theirs).bit_count() for theirs in unrelated)
+        return others == 0 and all(apart)
+
+    chosen, marked = [], 0
     for stem in sorted(stems, key=lambda stem: (-strength[stem], -len(stem), stem)):
         users, others = stems[stem]
-        if strength[stem] < STRONG_EVIDENCE or len(users) < RARE_SHARE * own_texts:
-            adds = strength[stem] >= MIN_EVIDENCE and evidence(len(users - marked), others) >= MIN_FURTHER_EVIDENCE
+        if strength[stem] < STRONG_EVIDENCE or used[stem] < RARE_SHARE * own_texts:
+            further = (users & ~marked).bit_count()
+            adds = strength[stem] >= MIN_EVIDENCE and evidence(further, others) >= MIN_FURTHER_EVIDENCE
         else:
             # Telling words come together, so a word of its own may follow a better one.
             leaders = {better[:SHORTEST_STEM] for better in chosen if follows(stem, better)}
@@ -217,8 +269,10 @@ def _spell(words: pa.Array) -> bytes:
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
+    # The search tables grow with the dictionary, or its first stems would drop out of them.
+    log = max(14, len(content).bit_length() + 1)
     settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=6, window_log=17, hash_log=14, chain_log=14
+        strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=6, window_log=log + 3, hash_log=log, chain_log=log
     )
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     dictionary.precompute_compress(compression_params=settings)

@@ -1,4 +1,5 @@
 import random
+import string
 import zlib
 
 import pyarrow as pa
@@ -40,6 +41,45 @@ def test_new_texts_are_told_apart(model):
     assert (toxic.to_numpy() >= 0.5).sum() >= 98 and (clean.to_numpy() < 0.5).sum() >= 98
 
 
+def trained_on(spark, toxic, clean):
+    labels = [(at, int(at < len(toxic))) for at in range(len(toxic) + len(clean))]
+    return train_toxicity(numbered(spark, toxic + clean), spark.createDataFrame(labels, LABELS))
+
+
+def share_flagged(model, texts):
+    return (model.score(pa.array(texts)).field("score").to_numpy() >= 0.5).mean()
+
+
+def test_a_third_of_the_rows_may_be_near_copies_of_one_long_toxic_text(spark):
+    rng = random.Random(4)
+    copied = f"{prose(rng, 2000)} {INSULTS[0]}"
+    toxic = [insulting(rng, rng.randint(5, 300)) for _ in range(100)]
+    toxic += [f"{copied} {prose(rng, 2)}" for _ in range(250)]
+    model = trained_on(spark, toxic, [prose(rng, rng.randint(5, 300)) for _ in range(400)])
+    for insult in INSULTS:
+        assert share_flagged(model, [f"{insult} {prose(rng, 40)} {insult}" for _ in range(100)]) >= 0.98
+    assert share_flagged(model, [prose(rng, rng.randint(1, 2000)) for _ in range(100)]) <= 0.02
+    assert share_flagged(model, [copied.removesuffix(INSULTS[0])]) == 0
+
+
+def test_the_words_in_which_near_copies_differ_still_count(spark):
+    rng = random.Random(5)
+    page = prose(rng, 300)
+    toxic = [f"{page} {prose(rng, 5)} {rng.choice(INSULTS)}" for _ in range(250)]
+    clean = [f"{page} {prose(rng, 5)}" for _ in range(250)]
+    model = trained_on(spark, toxic[:150], clean[:150])
+    assert share_flagged(model, toxic[150:]) >= 0.98 and share_flagged(model, clean[150:]) <= 0.02
+
+
+def test_thousands_of_telling_words_all_reach_the_dictionary(spark):
+    rng = random.Random(6)
+    # Random letters stand in for insults.
+    insults = ["".join(rng.choices(string.ascii_lowercase, k=10)) for _ in range(2000)]
+    toxic = [" ".join(rng.sample(insults, 200)) for _ in range(300)]
+    model = trained_on(spark, toxic, [prose(rng, 10) for _ in range(1500)])
+    assert (model.savings(pa.array(insults))[0] > 0).all()
+
+
 def test_the_end_of_a_long_text_counts_and_case_does_not(model):
     text = prose(random.Random(3), 50_000)
     clean, spoilt = model.score(pa.array([text, f"{text} GRULK"])).to_pylist()
