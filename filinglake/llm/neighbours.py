@@ -1,11 +1,15 @@
-"""Nearest neighbours by largest inner product, with one vantage-point tree per shard.
+"""Nearest neighbours by largest inner product, with a vantage-point tree for each band of norms in each shard.
 
-An inner product is no metric. So a shard's vectors are scaled into the unit ball and lifted onto the sphere by one more
+An inner product is no metric. So a tree's vectors are scaled into the unit ball and lifted onto the sphere by one more
 coordinate; Euclidean distance to a normalised query then falls exactly as the inner product rises (Neyshabur and
 Srebro, 2015). A subtree is skipped if the triangle inequality, times the ``relaxation``, puts it beyond the k-th best.
+
+A relaxation skips blindly where rows huddle together far from the query. Scaling by one long vector would make all
+others do so, hence the bands. Rows that point the same way do so too, hence the relaxation is tried on probes first.
 """
 
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,6 +25,12 @@ from filinglake.session import materialize
 SHARD_ROWS = 8192
 LEAF_ROWS = 256
 
+# In a tree of several leaves, the longest vector is at most this many times as long as the shortest.
+NORM_SPREAD = 1.1
+
+# Unless a relaxation is given, the first of these with this recall on so many probe queries is used, or else 1.
+RELAXATIONS, PROBE_RECALL, PROBES = (1.5, 1.25, 1.1), 0.97, 64
+
 _QUERIES_AT_ONCE = 512
 # More than rounding can move a cosine. Rows this close to the k-th best are kept until their exact scores decide.
 _SLACK = 1e-9
@@ -29,7 +39,7 @@ _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.fl
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """One row per shard, holding its tree. It lies in the shared folder and can be searched any number of times."""
+    """One row per tree, with its shard. It lies in the shared folder and can be searched any number of times."""
 
     trees: DataFrame
     shards: int
@@ -50,9 +60,10 @@ def build_index(
     rows, shards = _dealt(vectors, key, vector, "shard", shard_rows)
 
     def plant(shard: pa.Table) -> pa.Table:
-        tree = _Tree.build(shard["id"].to_numpy(), _matrix(shard["vector"]), leaf_rows)
-        parts = {name: [values.ravel()] for name, values in vars(tree).items()}
-        return pa.table({"shard": shard["shard"][:1], **parts})
+        ids, matrix = shard["id"].to_numpy(), _matrix(shard["vector"])
+        trees = [vars(_Tree.build(ids[band], matrix[band], leaf_rows)) for band in _norm_bands(ids, matrix, leaf_rows)]
+        parts = {name: [tree[name].ravel() for tree in trees] for name in trees[0]}
+        return pa.table({"shard": shard["shard"][: len(trees)], **parts})
 
     schema = "shard int, ids array<bigint>, vectors array<double>, vantages array<bigint>, radii array<double>"
     return VectorIndex(materialize(rows.groupBy("shard").applyInArrow(plant, schema)), shards)
@@ -62,7 +73,7 @@ def search(
     index: VectorIndex,
     queries: DataFrame,
     k: int = 20,
-    relaxation: float = 1.5,
+    relaxation: float | None = None,
     key: str = "vec_id",
     vector: str = "embedding",
     block_rows: int = SHARD_ROWS,
@@ -72,18 +83,22 @@ def search(
     A ``relaxation`` of 1 is exact; a greater one skips more of each tree. The score is always the exact inner product
     in double precision, and ties go to the smaller id. Queries are cleaned as in ``build_index``. They meet the shards
     in blocks and are never broadcast, so there may be any number of them. With no queries or rows the result is empty.
+
+    By default the relaxation starts at 1.5 and is lowered towards 1, for each shard and block, until some of the
+    block's queries find ``PROBE_RECALL`` of their exact neighbours in the shard. A given one is used as it is.
     """
-    if k < 1 or relaxation < 1:
+    if k < 1 or (relaxation is not None and relaxation < 1):
         raise ValueError("k and relaxation must be at least 1")
     asked, blocks = _dealt(queries, key, vector, "block", block_rows)
 
     def search_tile(trees: pa.Table, block: pa.Table) -> pa.Table:
         if not trees.num_rows or not block.num_rows:
             return _FOUND.empty_table()
-        tree = _Tree(*(trees[name][0].values.to_numpy() for name in ("ids", "vectors", "vantages", "radii")))
+        arrays = zip(*(trees[name] for name in ("ids", "vectors", "vantages", "radii")))
+        shard = [_Tree(*(array.values.to_numpy() for array in tree)) for tree in arrays]
+        factor = relaxation or _probed_relaxation(shard, block, k)
         parts = (block.slice(start, _QUERIES_AT_ONCE) for start in range(0, block.num_rows, _QUERIES_AT_ONCE))
-        found = (tree.search(part["id"].to_numpy(), _matrix(part["vector"]), k, relaxation) for part in parts)
-        return pa.concat_tables(pa.table(columns, schema=_FOUND) for columns in found)
+        return pa.concat_tables(pa.table(_nearest(shard, part, k, factor), schema=_FOUND) for part in parts)
 
     def each_of(count: int) -> Column:
         return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
@@ -123,6 +138,39 @@ def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
     return matrix
 
 
+def _norm_bands(ids: np.ndarray, vectors: np.ndarray, leaf_rows: int) -> Iterator[np.ndarray]:
+    """The rows of each tree. One leaf is always scanned whole, so a small band is filled up with shorter vectors."""
+    norms = np.linalg.norm(vectors, axis=1)
+    waiting = np.lexsort((ids, -norms))
+    while len(waiting):
+        size = max(np.count_nonzero(norms[waiting] * NORM_SPREAD >= norms[waiting[0]]), leaf_rows)
+        yield waiting[:size]
+        waiting = waiting[size:]
+
+
+def _probed_relaxation(shard: Sequence["_Tree"], block: pa.Table, k: int) -> float:
+    """The greatest relaxation with which queries from all over the block find enough of their exact neighbours."""
+    probes = block.take(np.argsort(block["id"].to_numpy())[:: max(1, block.num_rows // PROBES)])
+
+    def pairs(relaxation: float) -> set[tuple[int, int]]:
+        return set(zip(*(ids.tolist() for ids in _nearest(shard, probes, k, relaxation)[:2])))
+
+    exact = pairs(1)
+    return next((factor for factor in RELAXATIONS if len(pairs(factor) & exact) >= PROBE_RECALL * len(exact)), 1)
+
+
+def _nearest(shard: Sequence["_Tree"], queries: pa.Table, k: int, relaxation: float) -> list[np.ndarray]:
+    """The query id, row id and exact score of each query's k best rows in all trees of a shard."""
+    ids, matrix = queries["id"].to_numpy(), _matrix(queries["vector"])
+    found = (tree.search(ids, matrix, k, relaxation) for tree in shard)
+    return _best(*map(np.concatenate, zip(*found)), k)
+
+
+def _best(query_ids: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> list[np.ndarray]:
+    best = np.lexsort((ids, -scores, query_ids))[ranges(0, np.unique(query_ids, return_counts=True)[1]) < k]
+    return [query_ids[best], ids[best], scores[best]]
+
+
 def _distance(cosines: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))
 
@@ -169,8 +217,7 @@ class _Tree:
         scores = np.zeros(len(rows))
         for axis in range(width):
             scores += queries[askers, axis] * vectors[rows, axis]
-        best = np.lexsort((self.ids[rows], -scores, askers))[ranges(0, np.bincount(askers)) < k]
-        return [query_ids[askers[best]], self.ids[rows[best]], scores[best]]
+        return _best(query_ids[askers], self.ids[rows], scores, k)
 
     def _candidates(
         self, query_ids: np.ndarray, queries: np.ndarray, vectors: np.ndarray, k: int, relaxation: float

@@ -46,6 +46,26 @@ def test_a_greater_factor_trades_recall(spark):
     assert hasty < 0.9 < usual
 
 
+def recall_of_every_50th(spark, vectors, indexed="true", **settings):
+    rows = table(spark, vectors)
+    index, asked = build_index(rows.filter(indexed)), rows.filter("vec_id % 50 = 0")
+    return recall(search(index, asked, **settings), search(index, asked, relaxation=1))
+
+
+@pytest.mark.parametrize("settings", [{}, {"relaxation": 1.5}])
+def test_a_few_long_vectors_do_not_hide_the_other_neighbours(spark, settings):
+    vectors = np.random.default_rng(1).normal(size=(3000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[1:4] *= [[3], [4], [50]]
+    assert recall_of_every_50th(spark, vectors, **settings) > 0.95
+
+
+def test_rows_that_huddle_far_from_the_queries_are_found(spark):
+    vectors = np.random.default_rng(2).normal(size=(3000, 16))
+    vectors[np.arange(3000) % 50 != 0, 0] += 40
+    assert recall_of_every_50th(spark, vectors, indexed="vec_id % 50 != 0") > 0.95
+
+
 def test_odd_rows(spark):
     unusable = [(10, None), (11, []), (12, [0.0, 0.0]), (13, [1.0, None]), (14, [math.nan, 1.0]), (15, [math.inf, 1.0])]
     usable = [(1, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [2.0]), (3, [-1.0, 1.0]), (3, [2.0, 1.0, 5.0])]
