@@ -15,6 +15,9 @@ NOT_SPACE = np.array([not bytes([byte]).isspace() for byte in range(256)])
 LETTERS = np.array([byte > 127 or bytes([byte]).isalpha() for byte in range(256)])
 LETTERS_AND_DIGITS = np.array([byte > 127 or bytes([byte]).isalnum() for byte in range(256)])
 
+# The scripts that put no spaces between words.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
 
@@ -34,6 +37,26 @@ def split_words(texts: pa.Array, word_bytes: np.ndarray = NOT_SPACE) -> Words:
     return Words(from_buffers(data[inside], bounds_of(ends - starts)), np.searchsorted(starts, offsets))
 
 
+def split_unicode_words(texts: pa.Array) -> Words:
+    """The longest runs of Unicode letters, marks and digits. In a script without spaces, each character is a word."""
+    data, offsets = buffers(surround(texts, b"", b" "))
+    wide = np.flatnonzero(data > 127)
+    bounds = np.append(np.flatnonzero(data[wide] >= 0xC0), len(wide))
+    characters = from_buffers(data[wide], bounds).cast(pa.string()).dictionary_encode()
+    in_word, alone = (
+        pc.match_substring_regex(characters.dictionary, kind).take(characters.indices).to_numpy(zero_copy_only=False)
+        for kind in (r"[\pL\pM\pN]", _UNSPACED)
+    )
+    inside = LETTERS_AND_DIGITS[data]
+    inside[wide] = np.repeat(in_word, np.diff(bounds))
+    cuts = np.diff(inside, prepend=False)
+    cuts[wide[bounds[:-1][alone]]] = cuts[wide[bounds[1:][alone] - 1] + 1] = True
+    edges = np.flatnonzero(cuts)
+    words = np.flatnonzero(inside[edges])
+    starts, ends = edges[words], edges[words + 1]
+    return Words(from_buffers(data[inside], bounds_of(ends - starts)), np.searchsorted(starts, offsets))
+
+
 def surround(values: pa.Array, before: bytes, after: bytes) -> pa.Array:
     return pc.binary_join_element_wise(before, values.cast(pa.binary()), after, b"")
 

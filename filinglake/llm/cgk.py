@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from filinglake.llm.arrays import LETTERS_AND_DIGITS, Words, bounds_of, hash_bytes, ranges, split_words
+from filinglake.llm.arrays import Words, bounds_of, hash_bytes, ranges, split_unicode_words
 
 MATCHES_TYPE = "array<struct<item_id: bigint, edit_distance: bigint, first_word: bigint, n_words: bigint>>"
 
@@ -32,8 +32,8 @@ _MATCHES = pa.list_(pa.struct(dict.fromkeys(["item_id", "edit_distance", "first_
 
 
 def words_of(texts: pa.Array) -> Words:
-    """Lower-case runs of letters and digits, so that case, punctuation and spacing are no edits."""
-    return split_words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
+    """Lower-case words of any script, so that case, punctuation and spacing are no edits."""
+    return split_unicode_words(pc.utf8_lower(texts))
 
 
 class PassageIndex:
@@ -50,6 +50,7 @@ class PassageIndex:
         self._tables = []
         rng = np.random.default_rng(0)
         waiting = np.flatnonzero(sizes >= max(min_words, 1))
+        self.unsearched = len(sizes) - len(waiting)
         while len(waiting):
             window = int(sizes[waiting].min())
             fitting = sizes[waiting] <= window * SIZE_SPREAD

@@ -6,14 +6,16 @@ scans, so the corpus is never copied, and it is shuffled only if those of severa
 """
 
 import uuid
+import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.llm.cgk import MATCHES_TYPE, PassageIndex
+from filinglake.llm.cgk import MATCHES_TYPE, PassageIndex, words_of
 from filinglake.llm.frames import text_function, valid_text
 from filinglake.operators.joins import broadcast_if_fits
 from filinglake.operators.rows import computed_once, union_all
@@ -29,7 +31,8 @@ class Leaks:
 
     A passage leaks an item if at most ``max_edit_share`` of the item's words must be inserted, deleted or replaced.
     Unedited passages are always found; those with the most edits allowed are found with at least the given ``recall``.
-    Phrases of fewer than ``min_words`` words occur by chance and are no leaks.
+    Phrases of fewer than ``min_words`` words occur by chance and are no leaks: a search warns of such items, and
+    ``unsearched_items`` lists them. In a script without spaces, each character counts as a word.
     """
 
     max_edit_share: float = 0.2
@@ -60,6 +63,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leaks: Leaks = Leak
     return rows.filter(F.size(found) == 0).drop(*helpers)
 
 
+def unsearched_items(benchmark: DataFrame, leaks: Leaks = Leaks()) -> DataFrame:
+    """The rows of the benchmark that have too few words to be searched for, unchanged."""
+    sizes = text_function(benchmark.sparkSession, lambda texts: pa.array(np.diff(words_of(texts).bounds)), "bigint")
+    return benchmark.filter(sizes("text") < max(leaks.min_words, 1))
+
+
 def _searched(docs: DataFrame, benchmark: DataFrame, leaks: Leaks, text: str) -> tuple[DataFrame, Column, list[str]]:
     """The rows, an expression over them for each one's leaks, and the columns that were added for it.
 
@@ -87,6 +96,12 @@ def _searches(benchmark: DataFrame, leaks: Leaks) -> Iterator[Callable[[str], Co
     def search(items: list) -> Callable[[str], Column]:
         ids, texts = zip(*items)
         index = PassageIndex(ids, pa.array(texts, pa.string()), leaks.max_edit_share, leaks.recall, leaks.min_words)
+        if index.unsearched:
+            warnings.warn(
+                f"{index.unsearched} benchmark items have fewer than {max(leaks.min_words, 1)} words and are not "
+                "searched for; unsearched_items lists them, and Leaks.min_words sets the floor",
+                stacklevel=2,
+            )
         return text_function(benchmark.sparkSession, index.find, MATCHES_TYPE)
 
     items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text").alias("text")).distinct()

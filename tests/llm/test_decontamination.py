@@ -59,6 +59,30 @@ def test_full_recall_can_be_asked_for_even_with_tiny_items():
     assert [[(match["item_id"], match["edit_distance"]) for match in own] for own in found] == [[(1, 0)], [(2, 1)], []]
 
 
+def test_unspaced_scripts_and_wide_punctuation():
+    # These sentences and their edits are made up for the test.
+    items = ["河边的老磨坊每天早上磨多少袋面粉", "かわのそばの水車はいつまわりますか", "how many sacks does the mill grind"]
+    index = PassageIndex(range(3), pa.array(items), 0.2, 0.97, 5)
+    texts = [
+        f"请问{items[0]}呢",
+        "请问：河边的旧磨坊，每天早上磨多少袋面粉？",
+        f"Q1{items[1]}ね",
+        "«How\u00a0many sacks—does the “mill” grind…»",
+        "山上的新学校今天下午没有课",
+    ]
+    found = [[tuple(match.values()) for match in own] for own in index.find(pa.array(texts)).to_pylist()]
+    assert found == [[(0, 0, 2, 16)], [(0, 1, 2, 16)], [(1, 0, 1, 17)], [(2, 0, 0, 7)], []]
+
+
+def test_items_below_the_floor_are_reported_and_found_once_it_is_lowered(spark):
+    benchmark = spark.createDataFrame([(1, "the old mill"), (2, "a b c d e"), (3, "?!")], ITEMS)
+    docs = numbered(spark, ["by the old mill"]).coalesce(1)
+    with pytest.warns(UserWarning, match="2 benchmark items have fewer than 5 words"):
+        assert find_leaks(docs, benchmark).first().leaks == []
+    assert [row.item_id for row in decontamination.unsearched_items(benchmark).collect()] == [1, 3]
+    assert find_leaks(docs, benchmark.filter("item_id < 3"), Leaks(min_words=1)).first().leaks == [(1, 0, 1, 3)]
+
+
 def test_an_item_split_over_two_texts_or_shuffled_is_no_leak():
     rng = random.Random(1)
     words = prose(rng, 40).split()
