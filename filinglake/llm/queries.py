@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from filinglake.llm import byte_bpe, neighbours
 from filinglake.llm.arrays import list_bounds
 from filinglake.llm.decontamination import find_leaks
+from filinglake.llm.embedding_dedup import embedding_duplicates
 from filinglake.llm.frames import in_fold
 from filinglake.llm.language import identify_language, train_languages
 from filinglake.llm.lattice import PieceModel
@@ -116,6 +117,11 @@ def language_model_scores(spark: SparkSession, folder: str, tokenizers: str | No
     )
 
 
+def embedding_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Group the vectors that a cosine of 0.95 or more links."""
+    return embedding_duplicates(read_table(spark, folder, "embeddings"))
+
+
 def _vocabulary(folder: str | None, name: str) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 

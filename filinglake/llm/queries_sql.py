@@ -39,3 +39,18 @@ WITH usable AS (
 SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INT AS rank, vec_id, score
 FROM scored QUALIFY rank <= 20
 """
+
+EMBEDDING_GROUPS = """
+WITH RECURSIVE usable AS (
+    SELECT vec_id, embedding::DOUBLE[] AS vector FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding) AND len([x FOR x IN embedding IF x != 0]) > 0
+), links AS (
+    SELECT a.vec_id AS one, b.vec_id AS other FROM usable a JOIN usable b ON a.vec_id != b.vec_id
+    WHERE list_cosine_similarity(a.vector, b.vector) >= 0.95
+), reach(vec_id, reached) AS (
+    SELECT vec_id, vec_id FROM embeddings UNION SELECT vec_id, other FROM reach JOIN links ON one = reached
+)
+SELECT vec_id, (SELECT count(*) FROM links WHERE one = vec_id) AS n_links,
+       min(reached) AS component_id, min(reached) = vec_id AS kept
+FROM reach GROUP BY vec_id
+"""
