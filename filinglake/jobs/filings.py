@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from filinglake.functions.text import accession, setting_list
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative
+from filinglake.operators.counts import Counts
 from filinglake.operators.joins import lookup, prefilter, unbroadcast
 from filinglake.plans import feed, filings, tickers
 from filinglake.schemas import FILING_KEY, REPORT_FORMS
@@ -36,13 +37,13 @@ def fetch_filings(
     watched = lake.spark.createDataFrame(names, "ticker string") if names else None
     polled = lake.read("filing_feed").filter(F.col("fetched_at") <= until if until else F.lit(True))
     records = feed.watched(feed.parse(polled), forms, watched, lookback_hours)
-    set_aside = lake.table("feed_quarantine").append_new(feed.rejected(records), run.label)
+    processed, set_aside, handed_over = map(Counts, ("processed", "set_aside", "handed_over"))
+    lake.table("feed_quarantine").append_new(feed.rejected(records), run.label, set_aside)
     records = materialize(feed.without_repeats(records))
     save_profiles(lake, records, run.label)
-    added = append_filings(lake, unstored(lake, records), run.label)
-    owed = _not_handed_over(lake, run).select(*FILING_KEY, "filing_url")
-    handover = {"handed_over": owed.count(), "handover": run.export(owed)}
-    return run.finish(added, processed=added.count(), set_aside=set_aside.count(), **handover)
+    added = append_filings(lake, unstored(lake, records), run.label, processed)
+    handover = run.export(_not_handed_over(lake, run).select(*FILING_KEY, "filing_url"), handed_over)
+    return run.finish(added, **processed, **set_aside, **handed_over, handover=handover)
 
 
 def catch_up_filings(lake: Lake, lookback_hours: int = feed.LOOKBACK_HOURS) -> JobResult:
@@ -52,36 +53,39 @@ def catch_up_filings(lake: Lake, lookback_hours: int = feed.LOOKBACK_HOURS) -> J
         feed.missed(feed.parse(lake.read("filing_feed")), lake.read("filing_metadata"), lookback_hours)
     )
     save_profiles(lake, missed, run.label)
-    return run.finish(missed, processed=append_filings(lake, missed, run.label).count())
+    append_filings(lake, missed, run.label, counts := Counts("processed"))
+    return run.finish(missed, **counts)
 
 
 def split_feed(lake: Lake) -> JobResult:
     """Split the whole feed into ``feed_accepted`` and ``feed_rejected``, which gives every reason for each reject."""
     run = JobRun(lake, "feed_split")
     records = feed.parse(lake.read("filing_feed"))
-    accepted = lake.table("feed_accepted").replace(feed.accepted(records))
-    rejected = lake.table("feed_rejected").replace(feed.rejected(records))
-    return run.finish(rejected, processed=accepted.count(), set_aside=rejected.count())
+    processed, set_aside = Counts("processed"), Counts("set_aside")
+    lake.table("feed_accepted").replace(feed.accepted(records), counts=processed)
+    rejected = lake.table("feed_rejected").replace(feed.rejected(records), counts=set_aside)
+    return run.finish(rejected, **processed, **set_aside)
 
 
 def refresh_ticker_cache(lake: Lake) -> JobResult:
     """Add profiles for feed tickers that the cache lacks, and look up again those cached without an industry code."""
     run = JobRun(lake, "ticker_cache_upsert")
-    fresh = materialize(_new_profiles(lake, lake.read("filing_feed")))
+    fresh = materialize(_new_profiles(lake, lake.read("filing_feed")), counts := Counts("processed"))
     merged = tickers.merged_cache(lake.read("ticker_cache"), fresh)
     lake.table("ticker_cache").replace(merged)
-    return run.finish(merged, processed=fresh.count())
+    return run.finish(merged, **counts)
 
 
 def compact_filings(lake: Lake) -> JobResult:
     """Rewrite the filing table with one row per filing. Rows without a key move to ``filing_quarantine``."""
     run = JobRun(lake, "filing_metadata_compact")
     table = lake.table("filing_metadata")
-    metadata = table.read()
+    metadata, processed, set_aside = table.read(), Counts("processed"), Counts("set_aside")
     # Labelled by the state that is being compacted, so that a rerun after a stop does not quarantine its rows again.
-    keyless = lake.table("filing_quarantine").append(metadata.filter(~filings.has_key()), f"from-{table.version}")
+    lake.table("filing_quarantine").append(metadata.filter(~filings.has_key()), f"from-{table.version}", set_aside)
     compacted = materialize(filings.compact(metadata))
-    return run.finish(compacted, processed=table.replace(compacted).count(), set_aside=keyless.count())
+    table.replace(compacted, counts=processed)
+    return run.finish(compacted, **processed, **set_aside)
 
 
 def reclassify_sectors(lake: Lake) -> JobResult:
@@ -89,7 +93,7 @@ def reclassify_sectors(lake: Lake) -> JobResult:
     run = JobRun(lake, "filing_sector_reclassify")
     changes = materialize(tickers.reclassified(filings.filings(lake.read("filing_metadata")), lake.read("sic_ranges")))
     changed_rows = update_filings(lake, changes.select(*FILING_KEY, "sector", "industry"), run.label)
-    return run.finish(changes, rows_written=changed_rows.count())
+    return run.finish(changes, rows_written=changed_rows)
 
 
 def unstored(lake: Lake, records: DataFrame) -> DataFrame:
@@ -103,21 +107,23 @@ def save_profiles(lake: Lake, records: DataFrame, label: str) -> None:
     lake.table("ticker_cache").upsert(_new_profiles(lake, records), label)
 
 
-def append_filings(lake: Lake, records: DataFrame, label: str) -> DataFrame:
+def append_filings(lake: Lake, records: DataFrame, label: str, counts: Counts) -> DataFrame:
     """Append feed records to the filing table, with their tickers' cached profiles."""
     rows = feed.as_filing_rows(records, tickers.cached_profiles(lake.read("ticker_cache")))
-    return lake.table("filing_metadata").append(rows, label)
+    return lake.table("filing_metadata").append(rows, label, counts)
 
 
-def update_filings(lake: Lake, updates: DataFrame, label: str) -> DataFrame:
-    """Overwrite columns, with nulls too, in every stored row of the filings that ``updates`` names once each."""
+def update_filings(lake: Lake, updates: DataFrame, label: str) -> int:
+    """Overwrite columns, with nulls too, in all rows of the filings that ``updates`` names once each; count them."""
     table = lake.table("filing_metadata")
     columns = [name for name in updates.columns if name not in FILING_KEY]
     key = ["ticker", "plain_accession"]
     packed = updates.select(*FILING_KEY, F.struct(*columns)).toDF(*key, "new")
     stored = prefilter(table.read().withColumn("plain_accession", accession("accession_number")), packed.select(*key))
     matched = lookup(stored, unbroadcast(packed), key, "inner")
-    return table.upsert(matched.withColumns({name: F.col(f"new.{name}") for name in columns}), label)
+    changed = matched.withColumns({name: F.col(f"new.{name}") for name in columns}).select(*table.spec.columns)
+    table.upsert(changed, label, counts := Counts("rows"))
+    return counts["rows"]
 
 
 def _not_handed_over(lake: Lake, run: JobRun) -> DataFrame:

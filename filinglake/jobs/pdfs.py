@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions.pdf import MIN_PDF_BYTES
-from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
+from filinglake.jobs.run import JobResult, JobRun, check_not_negative
+from filinglake.operators.counts import Counts
 from filinglake.operators.joins import fetch
 from filinglake.operators.rows import first_match, union_all
 from filinglake.plans import artifacts, worklists
@@ -25,17 +26,18 @@ def download_pdfs(lake: Lake, forms: worklists.Forms = None, limit: int = 0, run
     listing = lake.bucket.listing("pdf")
     worklist = materialize(worklists.downloads(lake.read("filing_metadata"), listing, lake.layout, forms, limit))
     tried = _store(lake, worklists.pending(worklist))
-    outcomes = run.record(union_all([tried, worklists.settled(worklist).drop("filing_url")]))
-    return run.finish(outcomes, **tally(outcomes))
+    outcomes, totals = run.record(union_all([tried, worklists.settled(worklist).drop("filing_url")]))
+    return run.finish(outcomes, **totals)
 
 
 def check_pdfs(lake: Lake) -> JobResult:
     """Check every stored PDF for size, type and completeness, and list them in ``valid_pdfs`` and ``invalid_pdfs``."""
     run = JobRun(lake, "pdf_file_check")
     checks = artifacts.pdf_checks(lake.bucket.objects("pdf"), lake.layout)
-    valid = lake.table("valid_pdfs").replace(checks.filter("verdict = 'ok'"))
-    invalid = lake.table("invalid_pdfs").replace(checks.filter("verdict != 'ok'"))
-    return run.finish(valid.unionByName(invalid), valid=valid.count(), invalid=invalid.count())
+    good, bad = Counts("valid"), Counts("invalid")
+    valid = lake.table("valid_pdfs").replace(checks.filter("verdict = 'ok'"), counts=good)
+    invalid = lake.table("invalid_pdfs").replace(checks.filter("verdict != 'ok'"), counts=bad)
+    return run.finish(valid.unionByName(invalid), **good, **bad)
 
 
 def _store(lake: Lake, pending: DataFrame) -> DataFrame:

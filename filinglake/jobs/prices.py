@@ -6,7 +6,9 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.functions.times import in_months
 from filinglake.jobs.run import JobResult, JobRun
+from filinglake.operators.counts import Counts
 from filinglake.operators.joins import prefilter
 from filinglake.plans import bars, prices
 from filinglake.session import materialize
@@ -32,9 +34,10 @@ def import_bars(lake: Lake) -> JobResult:
     """Bring all landed bars into the typed table ``standard_bars``; those without a time go to ``bar_quarantine``."""
     run = JobRun(lake, "standardize_bars")
     landed = lake.read("price_bars", spread=True)
-    standard = lake.table("standard_bars").replace(bars.with_null_count(bars.standardize(landed)))
-    untimed = lake.table("bar_quarantine").append_new(bars.untimed(landed))
-    return run.finish(standard, rows_written=standard.count(), set_aside=untimed.count())
+    written, set_aside = Counts("rows_written"), Counts("set_aside")
+    standard = lake.table("standard_bars").replace(bars.with_null_count(bars.standardize(landed)), counts=written)
+    lake.table("bar_quarantine").append_new(bars.untimed(landed), counts=set_aside)
+    return run.finish(standard, **written, **set_aside)
 
 
 def merge_price_corrections(lake: Lake) -> JobResult:
@@ -43,21 +46,26 @@ def merge_price_corrections(lake: Lake) -> JobResult:
     table = lake.table("price_data")
     corrections = materialize(bars.corrections(bars.standardize(lake.read("price_bars", spread=True))))
     touched = prefilter(table.read(), corrections.select(*bars.PRICE_KEY))
-    actions = materialize(bars.merge_actions(corrections, touched))
-    return run.finish(actions, rows_written=table.upsert(actions).count())
+    counts = Counts("rows_written")
+    return run.finish(table.upsert(bars.merge_actions(corrections, touched), counts=counts), **counts)
 
 
 def compact_prices(lake: Lake) -> JobResult:
     """Reduce repeated and intraday price rows to one bar per ticker and day, in ``daily_prices``."""
     run = JobRun(lake, "price_daily_compact")
     stored = lake.read("price_data")
-    daily = lake.table("daily_prices").replace(prices.daily_bars(stored))
-    return run.finish(daily, rows_written=daily.count(), ignored=stored.filter(~prices.has_key()).count())
+    daily = lake.table("daily_prices").replace(prices.daily_bars(stored), counts=(counts := Counts("rows_written")))
+    return run.finish(daily, **counts, ignored=stored.filter(~prices.has_key()).count())
 
 
 def stored_near(lake: Lake, worklist: DataFrame, probes: Mapping[str, Column]) -> DataFrame:
-    """The stored prices of the months that a worklist's probes need. No other month's files are opened."""
-    return lake.table("price_data").read(months=prices.months_in_reach(worklist, probes))
+    """The stored prices of the months that a worklist's probes need. Spark prunes the other partitions as it runs."""
+    table, months = lake.table("price_data"), prices.months_in_reach(worklist, probes)
+    if not table.rests_on_seed():
+        return table.read_partitioned().join(F.broadcast(months), "month", "left_semi").drop("month")
+    # A starting state has no partitions. Its row groups can be skipped, but only for ranges that are known beforehand.
+    known = [row.month for row in months.collect()]
+    return table.read_partitioned().filter(in_months("price_time", known) & F.col("month").isin(known)).drop("month")
 
 
 def current_marks(lake: Lake) -> DataFrame:

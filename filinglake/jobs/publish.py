@@ -1,6 +1,7 @@
 """Jobs that publish tables and reports for the warehouse's users."""
 
 from filinglake.jobs.run import JobResult, JobRun
+from filinglake.operators.counts import Counts
 from filinglake.plans import artifacts, filings, marts, news, worklists
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
@@ -15,8 +16,8 @@ def publish_features(lake: Lake) -> JobResult:
         lake.read("price_data"),
         news.articles(lake.read("news_articles")),
     )
-    published = lake.table("model_features").replace(rows)
-    return run.finish(published, rows_written=published.count())
+    counts = Counts("rows_written")
+    return run.finish(lake.table("model_features").replace(rows, counts=counts), **counts)
 
 
 def publish_snapshot(lake: Lake) -> JobResult:
@@ -28,8 +29,8 @@ def publish_snapshot(lake: Lake) -> JobResult:
         lake.read("price_data"),
         artifacts.named_files(lake.bucket.listing("analysis"), lake.layout, "analysis"),
     )
-    published = lake.table("company_snapshot").replace(rows)
-    return run.finish(published, rows_written=published.count())
+    counts = Counts("rows_written")
+    return run.finish(lake.table("company_snapshot").replace(rows, counts=counts), **counts)
 
 
 def report_backlog(lake: Lake) -> JobResult:
@@ -41,10 +42,10 @@ def report_backlog(lake: Lake) -> JobResult:
 
 
 def rewrite_table(lake: Lake, table: str) -> JobResult:
-    """Rewrite a table's appends and upserts as one clustered Parquet folder, for faster reading and for other tools."""
+    """Rewrite all folders of a table as one, for faster reading and for other tools."""
     run = JobRun(lake, "rewrite_table")
-    rows = lake.table(table).compact()
-    return run.finish(rows, rows_written=rows.count(), folder=lake.table(table).versions()[-1].path)
+    rows = lake.table(table).compact(counts := Counts("rows_written"))
+    return run.finish(rows, **counts, folder=lake.table(table).versions()[-1].path)
 
 
 def index_bucket(lake: Lake) -> JobResult:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from filinglake.functions import paths
 from filinglake.jobs.prices import stored_near
-from filinglake.jobs.run import JobResult, JobRun, tally
+from filinglake.jobs.run import JobResult, JobRun
 from filinglake.jobs.statements import readable_files, tag_matches
+from filinglake.operators.counts import Counts
 from filinglake.operators.joins import prefilter
 from filinglake.plans import artifacts, bars, concepts, filings, prices, ratios, statements, stored_ratios, worklists
 from filinglake.schemas import FILING_KEY, STATEMENTS
@@ -23,11 +24,12 @@ def calculate_ratios(lake: Lake, match_tags: bool = False, run_id: str | None =
     run = JobRun(lake, "ratio_calculator", run_id)
     table = lake.table("financial_ratios")
     table.check()
-    worklist = materialize(worklists.ratio_calculations(lake.read("filing_metadata"), table.read()))
+    worklist = materialize(ratio_worklist(lake))
     linked = ratios.link(worklists.pending(worklist), worklist.dropna(subset=FILING_KEY))
     appended = table.append(_stamped(ratios.worth_storing(ratios_for(lake, linked, match_tags))), run.label)
     processed = appended.select(*FILING_KEY, F.lit("processed").alias("status"))
-    return run.finish(appended, **tally(run.record(worklists.outcomes(worklist, processed, F.lit("no_ratios_yet")))))
+    _, totals = run.record(worklists.outcomes(worklist, processed, F.lit("no_ratios_yet")))
+    return run.finish(appended, **totals)
 
 
 def recompute_ratios(lake: Lake, match_tags: bool = False, publish: bool = False) -> JobResult:
@@ -39,17 +41,18 @@ def recompute_ratios(lake: Lake, match_tags: bool = False, publish: bool = False
     stored = filings.filings(lake.read("filing_metadata"))
     figures = _figures(lake, readable_files(lake), match_tags)
     computed = ratios.compute(ratios.link(stored, stored), figures, lake.read("price_data"))
-    rebuilt = lake.table("recomputed_ratios").replace(_stamped(computed))
+    rebuilt = lake.table("recomputed_ratios").replace(_stamped(computed), counts=(counts := Counts("processed")))
     if publish:
         lake.table("financial_ratios").replace(ratios.worth_storing(rebuilt))
-    return run.finish(rebuilt, processed=rebuilt.count())
+    return run.finish(rebuilt, **counts)
 
 
 def backfill_ratios(lake: Lake) -> JobResult:
     """Fill the null ratios of stored rows from statements and prices that came later, keeping every stored value."""
     run = JobRun(lake, "ratio_null_backfill")
     filled = materialize(stored_ratios.backfilled(*stored_and_fresh(lake)))
-    return run.finish(filled, processed=lake.table("financial_ratios").upsert(_stamped(filled)).count())
+    lake.table("financial_ratios").upsert(_stamped(filled), counts=(counts := Counts("processed")))
+    return run.finish(filled, **counts)
 
 
 def list_stale_ratios(lake: Lake) -> JobResult:
@@ -64,8 +67,8 @@ def list_stale_ratios(lake: Lake) -> JobResult:
         artifacts.named_files(lake.bucket.listing(*STATEMENTS), lake.layout, *STATEMENTS),
         prices.repriced(current, stored_near(lake, current, probes), delivered, probes),
     )
-    listed = lake.table("stale_ratios").replace(stale)
-    return run.finish(listed, queued=listed.count())
+    counts = Counts("queued")
+    return run.finish(lake.table("stale_ratios").replace(stale, counts=counts), **counts)
 
 
 def refresh_stale_ratios(lake: Lake, match_tags: bool = False) -> JobResult:
@@ -80,8 +83,15 @@ def refresh_stale_ratios(lake: Lake, match_tags: bool = False) -> JobResult:
     near = prefilter(stored_near(lake, linked, ratios.price_probes()), linked.select("ticker"))
     corrected = near.join(corrections, bars.PRICE_KEY, "left_anti").unionByName(corrections)
     computed = ratios.compute(linked, _figures(lake, statement_files_for(lake, linked), match_tags), corrected)
-    appended = lake.table("financial_ratios").append(_stamped(ratios.worth_storing(computed)), run.label)
-    return run.finish(appended, processed=appended.count())
+    counts = Counts("processed")
+    appended = lake.table("financial_ratios").append(_stamped(ratios.worth_storing(computed)), run.label, counts)
+    return run.finish(appended, **counts)
+
+
+def ratio_worklist(lake: Lake) -> DataFrame:
+    """Which filings have ratios. Both tables are bucketed by accession, so they are compared where they lie."""
+    tables = (lake.table(name).read_bucketed() for name in ("filing_metadata", "financial_ratios"))
+    return worklists.ratio_calculations(*tables)
 
 
 def stored_and_fresh(lake: Lake) -> tuple[DataFrame, DataFrame]:

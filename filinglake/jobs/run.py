@@ -7,14 +7,35 @@ import time
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from itertools import chain
 
 from pyspark.sql import DataFrame
 
-from filinglake.operators.rows import count_by
+from filinglake.operators.counts import Counts
 from filinglake.sources.lake import Lake
 
 log = logging.getLogger("filinglake")
 
+# What can become of a filing or file, by the total of a summary that it counts towards.
+STATUSES = {
+    "processed": ("processed", "success"),
+    "skipped": ("skipped", "skipped_existing", "skipped_parse"),
+    "failed": (
+        "failed_document",
+        "failed_download",
+        "failed_missing_data",
+        "failed_missing_date",
+        "failed_model",
+        "failed_non_ascii",
+        "failed_too_small",
+        "failed_write",
+        "error_generate",
+        "error_generate_bad_pdf",
+        "error_worker",
+    ),
+}
+STILL_PENDING = ("beyond_limit", "no_ratios_yet")
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -48,15 +69,22 @@ class JobRun:
         """Whether this job left a summary in the run with that id."""
         return any(self._files.exists(f"{folder}/runs/{run_id}/{self.job_name}.json") for folder in self._lake_folders)
 
-    def export(self, rows: DataFrame) -> str:
+    def export(self, rows: DataFrame, counts: Counts | None = None) -> str:
         """Write rows as JSON lines beside the summary, for whoever acts on this run, and give their folder."""
         folder = f"{self._folder}/{self.job_name}-{uuid.uuid4().hex[:8]}"
-        rows.write.json(folder, ignoreNullFields=False)
+        (counts.watch(counts.settle(rows)) if counts else rows).write.json(folder, ignoreNullFields=False)
         return folder
 
-    def record(self, outcomes: DataFrame) -> DataFrame:
-        """Keep the ``status`` of each filing or file, and any ``problem`` with it, in the table JOB_NAME_outcomes."""
-        return self._outcomes.replace(outcomes)
+    def record(self, outcomes: DataFrame) -> tuple[DataFrame, dict]:
+        """Keep the ``status`` of each filing or file, and any ``problem`` with it, in the table JOB_NAME_outcomes.
+
+        Returns the rows as stored, and the totals for the summary, which are counted during that write.
+        """
+        counts = Counts.per_value("status", chain(*STATUSES.values(), STILL_PENDING), "total")
+        stored = self._outcomes.replace(outcomes, counts=counts)
+        totals = {name: sum(counts[status] for status in statuses) for name, statuses in STATUSES.items()}
+        statuses = {status: count for status, count in counts.nonzero().items() if status != "total"}
+        return stored, {"total": counts["total"], **totals, "statuses": statuses}
 
     def finish(self, rows: DataFrame, *, failed: int = 0, **details) -> JobResult:
         summary = {
@@ -73,22 +101,6 @@ class JobRun:
         return JobResult(rows, summary)
 
 
-def tally(outcomes: DataFrame) -> dict:
-    """The totals of a summary, from the ``status`` of each row."""
-    statuses = count_by(outcomes)
-
-    def having(*prefixes: str) -> int:
-        return sum(count for status, count in statuses.items() if status.startswith(prefixes))
-
-    return {
-        "total": sum(statuses.values()),
-        "processed": having("processed", "success"),
-        "skipped": having("skipped"),
-        "failed": having("failed", "error"),
-        "statuses": statuses,
-    }
-
-
 def check_not_negative(**settings: int) -> None:
     """Refuse a negative limit or lookback."""
     for name, value in settings.items():

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.jobs.filings import update_filings
-from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
+from filinglake.jobs.run import JobResult, JobRun, check_not_negative
+from filinglake.operators.counts import Counts
 from filinglake.operators.joins import missing_from, prefilter
 from filinglake.plans import artifacts, concepts, documents, filings, statements, worklists
 from filinglake.schemas import FILING_KEY, STATEMENTS
@@ -25,8 +26,8 @@ def extract_statements(lake: Lake, limit: int = 0, run_id: str | None = None) ->
     reports = filings.reports(lake.read("filing_metadata"))
     worklist = materialize(worklists.extractions(reports, lake.bucket.listing(*STATEMENTS), lake.layout, limit))
     extracted, delivered = journal.store(_statements_of(lake, worklists.pending(worklist)), run.label)
-    outcomes = run.record(worklists.outcomes(worklist, delivered, F.lit("failed_document")))
-    return run.finish(documents.statement_values(extracted), **tally(outcomes))
+    _, totals = run.record(worklists.outcomes(worklist, delivered, F.lit("failed_document")))
+    return run.finish(documents.statement_values(extracted), **totals)
 
 
 def resume_extractions(lake: Lake) -> JobResult:
@@ -39,12 +40,13 @@ def resume_extractions(lake: Lake) -> JobResult:
     journal.finish_interrupted()
 
     files = statements.parse_files(lake.bucket.objects(*STATEMENTS), lake.layout)
-    started = materialize(worklists.half_extracted(filings.reports(lake.read("filing_metadata")), files))
+    found, stuck = Counts("started"), Counts("failed")
+    started = materialize(worklists.half_extracted(filings.reports(lake.read("filing_metadata")), files), found)
     lacking = _statements_of(lake, started).filter("NOT array_contains(readable, statement_name)")
     rebuilt, delivered = journal.store(lacking, run.label)
     completed = delivered.filter("status = 'processed'")
-    stuck = lake.table("incomplete_extractions").replace(started.join(completed, FILING_KEY, "left_anti"))
-    return run.finish(documents.statement_values(rebuilt), processed=completed.count(), failed=stuck.count())
+    lake.table("incomplete_extractions").replace(started.join(completed, FILING_KEY, "left_anti"), counts=stuck)
+    return run.finish(documents.statement_values(rebuilt), processed=found["started"] - stuck["failed"], **stuck)
 
 
 def update_statement_uris(lake: Lake) -> JobResult:
@@ -52,29 +54,32 @@ def update_statement_uris(lake: Lake) -> JobResult:
     run = JobRun(lake, "statement_uri_update")
     uris = artifacts.stored_uris(lake.bucket.listing(*STATEMENTS), lake.layout)
     changes = materialize(artifacts.uri_changes(lake.read("filing_metadata"), uris))
-    return run.finish(changes, rows_written=update_filings(lake, changes.drop("rows_changed"), run.label).count())
+    return run.finish(changes, rows_written=update_filings(lake, changes.drop("rows_changed"), run.label))
 
 
 def import_statement_files(lake: Lake) -> JobResult:
     """Import all statement files into the long table ``statement_values``, and list ``unreadable_statements``."""
     run = JobRun(lake, "statement_csv_import")
     rows = materialize(statements.values(statements.parse_files(lake.bucket.objects(*STATEMENTS), lake.layout)))
-    values = lake.table("statement_values").replace(rows.filter("problem IS NULL").drop("merge_order", "problem"))
-    problems = rows.select(*FILING_KEY, "statement_name", "problem").dropna()
-    unreadable = lake.table("unreadable_statements").replace(problems)
-    return run.finish(values, rows_written=values.count(), set_aside=unreadable.count())
+    readable, written = rows.filter("problem IS NULL").drop("merge_order", "problem"), Counts("rows_written")
+    values = lake.table("statement_values").replace(readable, counts=written)
+    problems, set_aside = rows.select(*FILING_KEY, "statement_name", "problem").dropna(), Counts("set_aside")
+    lake.table("unreadable_statements").replace(problems, counts=set_aside)
+    return run.finish(values, **written, **set_aside)
 
 
 def import_facts(lake: Lake) -> JobResult:
     """Import all statement documents into the long table ``facts``, and keep the ``broken_documents`` aside."""
     run = JobRun(lake, "xbrl_fact_import")
     landed = lake.read("filing_documents", spread=True).dropna(subset="xbrl_json")
-    facts = lake.table("facts").replace(documents.fact_rows(documents.intact(landed)).drop("is_whole_company"))
+    written, set_aside = Counts("rows_written"), Counts("set_aside")
+    rows = documents.fact_rows(documents.intact(landed)).drop("is_whole_company")
+    facts = lake.table("facts").replace(rows, counts=written)
     # Only the few documents that gave no fact are parsed again, to tell the broken from the merely empty.
     factless = prefilter(landed, missing_from(landed.select("filing_url"), facts, ["filing_url"]))
     broken = documents.parse(factless).filter("document IS NULL").select("filing_url", "xbrl_json")
-    set_aside = lake.table("broken_documents").replace(documents.with_problem(broken))
-    return run.finish(facts, rows_written=facts.count(), set_aside=set_aside.count())
+    lake.table("broken_documents").replace(documents.with_problem(broken), counts=set_aside)
+    return run.finish(facts, **written, **set_aside)
 
 
 def readable_files(lake: Lake) -> DataFrame:

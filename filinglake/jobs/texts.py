@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from filinglake.functions import paths, pdf
 from filinglake.functions.text import accession
-from filinglake.jobs.run import JobResult, JobRun, check_not_negative, tally
+from filinglake.jobs.run import JobResult, JobRun, check_not_negative
+from filinglake.operators.counts import Counts
 from filinglake.operators.inference import PdfReader, TextModel, ask_model
 from filinglake.operators.joins import lookup, prefilter
-from filinglake.operators.rows import across_cores, count_by, first_match, total, union_all
+from filinglake.operators.rows import across_cores, first_match, total, union_all
 from filinglake.plans import analyses, assessments, filings, news, statements, texts, worklists
 from filinglake.schemas import FILING_KEY, STATEMENTS
 from filinglake.session import materialize
@@ -39,8 +40,8 @@ def assess_headlines(
     worklist = materialize(worklists.assessments(reports, lake.bucket.listing("headline"), lake.layout))
     tried = _assess(lake, worklists.newest(worklists.pending(worklist), limit), lookback_days, model)
     untried = first_match({"failed_missing_date": F.isnull("filed_date")}, "beyond_limit")
-    outcomes = run.record(worklists.outcomes(worklist, tried.select(*FILING_KEY, "status", "problem"), untried))
-    return run.finish(tried.filter("status = 'processed'").drop("status", "problem"), **tally(outcomes))
+    _, totals = run.record(worklists.outcomes(worklist, tried.select(*FILING_KEY, "status", "problem"), untried))
+    return run.finish(tried.filter("status = 'processed'").drop("status", "problem"), **totals)
 
 
 def requeue_assessments(lake: Lake) -> JobResult:
@@ -48,17 +49,16 @@ def requeue_assessments(lake: Lake) -> JobResult:
     run = JobRun(lake, "failed_assessment_requeue")
     stored = filings.filings(lake.read("filing_metadata"))
     failed = texts.failed_assessments(lake.bucket.objects("headline"), stored, lake.layout)
-    queued = lake.table("assessment_retries").replace(failed)
-    retryable = count_by(queued, "can_retry")
-    return run.finish(queued, queued=retryable.get(True, 0), not_retryable=retryable.get(False, 0))
+    counts = Counts(queued=F.count_if("can_retry"), not_retryable=F.count_if(~F.col("can_retry")))
+    return run.finish(lake.table("assessment_retries").replace(failed, counts=counts), **counts)
 
 
 def retry_assessments(lake: Lake, lookback_days: int = news.LOOKBACK_DAYS, model: TextModel | None = None) -> JobResult:
     """Queue the failed assessments, and write each of them anew."""
     run = JobRun(lake, "headline_retry")
     queued = requeue_assessments(lake).rows.filter("can_retry").select(*FILING_KEY, "filed_date")
-    outcomes = run.record(_assess(lake, queued, lookback_days, model, replace=True))
-    return run.finish(outcomes, **tally(outcomes))
+    outcomes, totals = run.record(_assess(lake, queued, lookback_days, model, replace=True))
+    return run.finish(outcomes, **totals)
 
 
 def analyse_filings(
@@ -77,8 +77,8 @@ def analyse_filings(
     prose = across_cores(opened.select("object_path", "prose"), "object_path", size=total(chosen, "prose_bytes"))
     tried = _analyse(lake, prose.join(_with_metrics(lake, chosen), "object_path"), model)
     untried = [worklists.settled(worklist), worklists.settled(judged).drop("prose_bytes")]
-    outcomes = run.record(union_all([tried, *untried]))
-    return run.finish(outcomes, **tally(outcomes))
+    outcomes, totals = run.record(union_all([tried, *untried]))
+    return run.finish(outcomes, **totals)
 
 
 def _assess(

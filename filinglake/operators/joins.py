@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.operators.counts import Counts
 from filinglake.session import materialize
 
 # Session setting: the largest measured size at which rows are broadcast. Zero turns such broadcasts off.
@@ -17,9 +18,6 @@ ROWS_PER_SALT = 500
 # The table of salted keys is broadcast, so it has at most this many. Any further key has under a millionth of the rows.
 SALTED_KEYS = 1_000_000
 
-# 128 million bits, which keep a filter selective up to some tens of millions of keys.
-FILTER_WORDS = 2**21
-
 
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, among which a key may be hot, to a side that has few rows per key but may be large.
@@ -72,8 +70,8 @@ def join_dimension(rows: DataFrame, dimension: DataFrame, on: Sequence[str], how
     The dimension is computed and measured. If it fits, it is broadcast and the rows are not shuffled at all.
     Otherwise hot keys are salted by ``spread_by``, a column that varies among the rows of one key.
     """
-    dimension = materialize(dimension)
-    if fits_broadcast(dimension):
+    dimension, fits = measured(dimension)
+    if fits:
         return rows.join(F.broadcast(dimension), list(on), how)
     return salted_lookup(rows, dimension, on, how, [spread_by])
 
@@ -89,33 +87,33 @@ def broadcast_if_fits(rows: DataFrame) -> DataFrame:
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the rows are small enough to broadcast, measured generously as JSON text."""
-    size = rows.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) < int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+    """Whether the rows are small enough to broadcast."""
+    return rows.select(_fits(rows)).first()[0]
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, *key: Column) -> DataFrame:
-    """Drop, right at the scan, most rows of a large table whose key a worklist does not have.
+def measured(rows: DataFrame) -> tuple[DataFrame, bool]:
+    """The rows, materialized, and from the same pass whether they are small enough to broadcast."""
+    size = Counts(fits=_fits(rows))
+    return materialize(rows, size), size["fits"]
 
-    The key is the given expressions, or else the columns named as in ``wanted``. The wanted keys are folded into a
-    Bloom filter, a table of at most ``FILTER_WORDS`` pairs of longs however many keys there are, and only that is
-    broadcast. It never drops a wanted row but passes ever more others as it fills up, so an exact join must follow.
-    """
 
-    def word(hashed: Column) -> Column:
-        return hashed.bitwiseAND(FILTER_WORDS - 1)
+def prefilter(rows: DataFrame, wanted: DataFrame, *key: Column, how: str = "left_semi") -> DataFrame:
+    """The rows of a large table whose key a worklist has, or with ``left_anti`` those whose key it lacks.
+
+    The key is the given expressions, or else the columns named as in ``wanted``. If the distinct keys fit a broadcast,
+    the other rows are dropped right at the scan. Otherwise both sides are shuffled.
+    """
+    names = [f"_wanted_{no}" for no in range(len(wanted.columns))]
+    keys, fits = measured(wanted.toDF(*names).distinct())
+    keyed = rows.withColumns(dict(zip(names, key or map(F.col, wanted.columns))))
+    kept = keyed.join(F.broadcast(keys), names, how) if fits else lookup(keyed, unbroadcast(keys), names, how)
+    return kept.drop(*names)
 
-    def bits(hashed: Column) -> Column:
-        one = F.lit(1).cast("bigint")
-        first, second = (F.call_function("shiftleft", one, F.shiftright(hashed, by).cast("int")) for by in (40, 52))
-        return first.bitwiseOR(second)
 
-    hashed = F.xxhash64(*wanted.columns)
-    words = wanted.groupBy(word(hashed).alias("_word")).agg(F.bit_or(bits(hashed)).alias("_bits"))
-    hashed = F.col("_key_hash")
-    may_be_wanted = (word(hashed) == F.col("_word")) & (bits(hashed).bitwiseAND(F.bitwise_not("_bits")) == 0)
-    keyed = rows.withColumn("_key_hash", F.xxhash64(*(key or wanted.columns)))
-    return keyed.join(F.broadcast(words), may_be_wanted, "left_semi").drop("_key_hash")
+def _fits(rows: DataFrame) -> Column:
+    """An aggregate that compares the rows' size, measured generously as JSON text, with the limit for broadcasts."""
+    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0)) < limit
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:

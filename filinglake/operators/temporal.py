@@ -70,7 +70,7 @@ def gaps(rows: DataFrame, key: str, day: str, longer_than: int) -> DataFrame:
 
 
 def near_windows(events: DataFrame, windows: DataFrame, day: Column | str, days: int) -> DataFrame:
-    """Drop, without a shuffle, most events that fall in no window. Windows are given as for ``trailing_join``."""
+    """Drop, at the scan, most events that fall in no window. Windows are given as for ``trailing_join``."""
     key, end = windows.columns
     size = days // 2 + 1
     blocks = F.explode(F.sequence(day_block(F.date_sub(end, days), size), day_block(end, size)))

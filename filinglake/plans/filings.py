@@ -9,7 +9,7 @@ from filinglake.operators.components import connected_components
 from filinglake.operators.joins import join_dimension, lookup
 from filinglake.operators.rows import all_matches, union_all
 from filinglake.operators.temporal import gaps, previous_period
-from filinglake.schemas import FILING_KEY, REPORT_FORMS, TABLES
+from filinglake.schemas import BUCKET_KEY, FILING_KEY, REPORT_FORMS, TABLES
 from filinglake.session import materialize
 
 # A quarter and a half: reports further apart than this have skipped one.
@@ -39,8 +39,12 @@ def accessions(stored: DataFrame) -> DataFrame:
 
 
 def fold_rows(metadata: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per ticker and accession, either of which may be null, with each column's greatest non-empty value."""
+    """One row per ticker and accession, either of which may be null, with each column's greatest non-empty value.
+
+    Rows that come with their bucket key keep it, and are folded within their buckets.
+    """
     key = [non_empty("ticker").alias("ticker"), accession("accession_number").alias("accession_number")]
+    key += [BUCKET_KEY] if BUCKET_KEY in metadata.columns else []
     greatest = [F.expr(f"max({value}) AS {name}") for name, value in _VALUES.items()]
     return metadata.groupBy(*key).agg(*greatest, *aggregates)
 

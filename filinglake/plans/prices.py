@@ -83,11 +83,11 @@ def with_prices(rows: DataFrame, prices: DataFrame, probes: Mapping[str, Column]
     return as_of(rows, daily_closes(near), probes, CARRY_DAYS)
 
 
-def months_in_reach(worklist: DataFrame, probes: Mapping[str, Column]) -> list[date]:
-    """The first days of the months in which a worklist's probes can find a price. The calendar bounds their number."""
+def months_in_reach(worklist: DataFrame, probes: Mapping[str, Column]) -> DataFrame:
+    """The first day of each ``month`` in which a worklist's probes can find a price. The calendar bounds them."""
     days = F.array(*(F.date_sub(probe, back) for probe in probes.values() for back in (0, CARRY_DAYS)))
     days = worklist.select(F.explode(days).alias("day")).filter(F.year("day").between(date.min.year, date.max.year))
-    return [row[0] for row in days.select(F.trunc("day", "month")).distinct().collect()]
+    return days.select(F.trunc("day", "month").alias("month")).distinct()
 
 
 def trend_probes() -> dict[str, Column]:

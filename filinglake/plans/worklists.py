@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from filinglake.functions import paths, pdf
 from filinglake.functions.paths import Layout
-from filinglake.functions.text import is_ascii, listed
+from filinglake.functions.text import accession, is_ascii, listed
+from filinglake.operators.counts import Counts
 from filinglake.operators.joins import flag_present, missing_from
 from filinglake.operators.ranking import queue
 from filinglake.operators.rows import first_match
 from filinglake.plans import artifacts
 from filinglake.plans.filings import accessions, fold_rows, is_report
-from filinglake.schemas import FILING_KEY, STATEMENTS
+from filinglake.schemas import BUCKET_KEY, FILING_KEY, STATEMENTS
 from filinglake.session import materialize
 
 Forms = str | Iterable[str] | None
@@ -93,8 +94,9 @@ def assessments(reports: DataFrame, listing: DataFrame, layout: Layout) -> DataF
 
 def assessment_queue(reports: DataFrame, listing: DataFrame, layout: Layout, limit: int = 0) -> DataFrame:
     """The next reports to assess, and how many are waiting in all. The limit applies last."""
-    waiting = materialize(pending(assessments(reports, listing, layout)))
-    total = F.lit(waiting.count()).cast("bigint")
+    counts = Counts("waiting")
+    waiting = materialize(pending(assessments(reports, listing, layout)), counts)
+    total = F.lit(counts["waiting"]).cast("bigint")
     return queue(waiting, newest_first(), limit).select(
         *FILING_KEY, "queue_position", "filed_date", total.alias("pending_total")
     )
@@ -103,11 +105,11 @@ def assessment_queue(reports: DataFrame, listing: DataFrame, layout: Layout, lim
 def analysis_paths(listing: DataFrame, layout: Layout) -> DataFrame:
     """Every stored PDF, the filing that its name suggests and the ``output_path`` of that filing's analysis."""
     stem = paths.stem("object_path")
-    ticker, accession = F.upper(paths.before_first_underscore(stem)), paths.after_first_underscore(stem)
+    ticker, number = F.upper(paths.before_first_underscore(stem)), paths.after_first_underscore(stem)
     return (
         artifacts.loosely_named(listing, layout, "pdf")
         .withColumns(
-            {"ticker": F.when(accession.isNotNull(), ticker), "accession_number": F.when(ticker.isNotNull(), accession)}
+            {"ticker": F.when(number.isNotNull(), ticker), "accession_number": F.when(ticker.isNotNull(), number)}
         )
         .withColumn("output_path", layout.path("analysis"))
     )
@@ -184,4 +186,8 @@ def _flag_extracted(filings: DataFrame, listing: DataFrame, layout: Layout) -> D
 
 
 def _flag_rated(filings: DataFrame, stored_ratios: DataFrame) -> DataFrame:
-    return flag_present(filings, accessions(stored_ratios), ["accession_number"], "has_ratios")
+    """Tables that come with their bucket key are joined on it alone, so that neither has to move."""
+    if BUCKET_KEY not in filings.columns:
+        return flag_present(filings, accessions(stored_ratios), ["accession_number"], "has_ratios")
+    rated = stored_ratios.filter(accession("accession_number").isNotNull()).select(BUCKET_KEY).distinct()
+    return filings.join(rated.withColumn("has_ratios", F.lit(True)), BUCKET_KEY, "left").fillna(False, "has_ratios")

@@ -1,6 +1,6 @@
 """Declared schemas of the landed inputs and the stored tables."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 FILING_KEY = ["ticker", "accession_number"]
 
@@ -11,6 +11,9 @@ AMENDED_FORMS = ("10-K/A", "10-Q/A")
 # In merge order: where statements disagree on a column, the later one wins.
 STATEMENTS = ("balance_sheet", "income_statement", "cash_flow")
 
+# The further column that the files of a bucketed table hold.
+BUCKET_KEY = "bucket_key"
+
 URI_COLUMNS = ("income_statement_uri", "balance_sheet_uri", "cash_flow_uri")
 
 RATIOS = (
@@ -34,14 +37,17 @@ class TableSpec:
 
     ``columns`` maps names to types and is empty for a table that takes the shape of what is written to it.
     ``key`` lists the SQL expressions by which rows are upserted, and ``required`` the columns that refuse nulls.
-    Compaction clusters the files by ``cluster_by``. Files are partitioned by the UTC month of the instant ``monthly``.
+    Files are sorted by ``cluster_by`` and partitioned by ``partition_by``, which may name columns that are ``derived``
+    from the others for that purpose. Or they are bucketed by the SQL expression ``bucket_by``.
     """
 
     columns: dict[str, str]
     key: tuple[str, ...] = ()
     required: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
-    monthly: str | None = None
+    partition_by: tuple[str, ...] = ()
+    derived: dict[str, str] = field(default_factory=dict)
+    bucket_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -52,9 +58,16 @@ def _strings(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")
 
 
+def _utc_period(instant: str, unit: str) -> str:
+    return f"trunc(date_from_unix_date(int(floor(unix_seconds({instant}) / 86400D))), '{unit}')"
+
+
 # Stored accessions come with and without hyphens; both spellings name the same filing.
 _STORED_FILING_KEY = ("ticker", "replace(accession_number, '-', '')")
 
+# Rows without an accession are spread by their ticker, under keys that no accession can equal.
+_BY_ACCESSION = "coalesce(nullif(replace(accession_number, '-', ''), ''), concat('-', coalesce(ticker, '')))"
+
 _ANNOUNCEMENT = _strings(*FILING_KEY) | {"filed_date": "date"}
 
 _PRICE = (
@@ -100,13 +113,14 @@ TABLES = {
         | _strings("form_type", "accession_number", "filing_url", "sic", "sector", "industry")
         | _strings("company_name", "cik", "primary_exchange", *URI_COLUMNS),
         key=_STORED_FILING_KEY,
-        cluster_by=("ticker", "accession_number"),
+        bucket_by=_BY_ACCESSION,
     ),
     "price_data": TableSpec(
         _PRICE,
         key=("ticker", "price_time"),
         cluster_by=("price_time", "ticker"),
-        monthly="price_time",
+        partition_by=("month",),
+        derived={"month": _utc_period("price_time", "month")},
     ),
     "price_marks": TableSpec({"ticker": "string", "last_price_date": "date"}),
     "financial_ratios": TableSpec(
@@ -116,7 +130,7 @@ TABLES = {
         | {"data_source": "string", "created_at": "timestamp"},
         key=_STORED_FILING_KEY,
         required=("ticker", "accession_number", "report_end_date", "created_at"),
-        cluster_by=("ticker", "accession_number"),
+        bucket_by=_BY_ACCESSION,
     ),
     "ticker_cache": TableSpec(_strings("ticker", "cik", "sic", "exchange_name", "sector", "industry"), key=("ticker",)),
     "bucket_objects": TableSpec(

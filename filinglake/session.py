@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from filinglake.operators.counts import Counts
+
 # What the jobs rely on in any session.
 NEEDED_SETTINGS = {
     # Split a hot join partition even where the next step then needs a shuffle of its own.
@@ -76,7 +78,7 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/trial-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, counts: Counts | None = None) -> DataFrame:
     """Compute rows once and keep them in the shared folder, where they outlive any executor."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return counts.settle(counts.watch(rows).checkpoint()) if counts else rows.checkpoint()

@@ -1,40 +1,35 @@
-"""Parquet tables that a stopped job cannot damage.
+"""Tables as plain Parquet folders, one per write, so that a stopped job cannot damage them.
 
-Every write goes to a new numbered folder and counts only once its ``_SUCCESS`` marker is there. Nothing is overwritten
-or deleted, so readers see the table before a write or after it. A table should have one writer at a time; a write that
-would hide another writer's rows, or be hidden by them, fails.
+A folder counts once its ``_SUCCESS`` marker is there. It adds rows, or takes the place of earlier folders or of some of
+their partitions. Nothing is changed in place or deleted, and nothing is merged while reading.
 """
 
+import json
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 from functools import cached_property
 from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from filinglake.functions.times import in_months, utc_day
-from filinglake.operators.joins import broadcast_if_fits, lookup, missing_from
+from filinglake.operators.counts import Counts
+from filinglake.operators.joins import missing_from, prefilter
 from filinglake.operators.rows import no_rows, union_all
-from filinglake.schemas import TableSpec
+from filinglake.schemas import BUCKET_KEY, TableSpec
 from filinglake.session import materialize
+from filinglake.sources.colocated import bucket_count, read_bucketed, write_bucketed
 from filinglake.sources.files import Files, literal
 
-# Upserts are applied while reading. Once this many have piled up, the table is rewritten.
-MAX_PENDING_UPSERTS = 16
-
-# After every so many appends, the table is rewritten if it has more folders than it needs files of this size.
-APPENDS_PER_CHECK, FILE_BYTES = 32, 128 * 1024 * 1024
-
 COMPACTED = "compacted"
 
-_VERSION = re.compile(r"/(\d{8})-(append|upsert|replace)(?:-([^/]+))?$")
+_FOLDER = re.compile(r"/(\d{8})-([a-z]+)(?:-([^/]+))?$")
+_UNMARKED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 class SchemaMismatch(ValueError):
-    """A stored table lacks a column that the jobs write."""
+    """A stored table lacks a column that the jobs write, or has a folder of an unknown kind."""
 
 
 class ConcurrentWrite(RuntimeError):
@@ -43,7 +38,7 @@ class ConcurrentWrite(RuntimeError):
 
 @dataclass(frozen=True, order=True)
 class Version:
-    """One write, as its folder's name describes it."""
+    """One write, as its folder's name describes it. Its kind is append, replace or overwrite (of partitions)."""
 
     number: int
     kind: str
@@ -52,10 +47,10 @@ class Version:
 
 
 class Table:
-    """A table made of an optional read-only ``seed`` and the versions in ``folders``, of which the last is written to.
+    """A table made of an optional read-only ``seed`` and the writes in ``folders``, of which the last is written to.
 
-    Each write returns its rows as stored. A write with a ``label`` happens at most once: repeating it returns the rows
-    of the first time, which makes a resumed run or a replayed micro-batch harmless.
+    Each write returns the rows that it was given, as stored, and takes any ``counts`` on the way. A write with a
+    ``label`` happens at most once, which makes a resumed run or a replayed micro-batch harmless.
     """
 
     def __init__(
@@ -68,47 +63,57 @@ class Table:
         self._seed = seed
         self._files = Files(spark)
         self._schema = spec.ddl or None
-        self._known_upserts: dict[tuple, DataFrame] = {}
-        self._listed: set[Version] = set()
-        self._complete: set[Version] = set()
         self._seen: set[Version] | None = None
 
     def versions(self) -> list[Version]:
         """All completed writes, oldest first."""
-        return list(filter(self._is_complete, self._begun()))
+        return self._found("*/_SUCCESS")
 
     def exists(self) -> bool:
-        return self._seed is not None or bool(self._live())
+        return self._seed is not None or bool(self.versions())
 
     @property
     def version(self) -> int:
         """The number of the last completed write, or 0."""
-        return max((version.number for version in self._live()), default=0)
+        return max((version.number for version in self.versions()), default=0)
 
-    def read(self, before: int | str | None = None, months: Sequence[date] | None = None) -> DataFrame:
+    def rests_on_seed(self) -> bool:
+        """Whether the table still has rows in its starting state, which is neither partitioned nor bucketed."""
+        return self._seed is not None and all(version.kind != "replace" for version in self.versions())
+
+    def read(self, before: int | str | None = None) -> DataFrame:
         """The table as it is now, or as it was before the write with a given number or label.
 
-        Later writes do not change the result. A declared table that is absent is empty. Of a monthly table, only the
-        ``months`` that start on the given days are read.
+        Later writes do not change the result. A declared table that is absent is empty.
         """
-        live = self._live(before)
-        self._seen = set(live) if before is None else self._seen
-        layers, upserts = self._layers(live)
-        *older, latest = (self._scan(paths, months) for paths in layers)
-        if not upserts:
-            return latest
-        newest = self._upserted_keys(tuple(upserts))
-        older = union_all(rows.withColumn("_layer", F.lit(no)) for no, rows in enumerate(older))
-        kept = lookup(older.select("*", self._key()), newest, ["_key"]).filter("_upsert IS NULL OR _upsert <= _layer")
-        return kept.drop("_key", "_layer", "_upsert").unionByName(latest)
+        return self.read_partitioned(before).drop(*self.spec.derived)
+
+    def read_partitioned(self, before: int | str | None = None) -> DataFrame:
+        """The table with its partition columns, so that a filter or join on them keeps Spark out of other folders."""
+        scans, paths, overwritten = [], [], []
+        for version in reversed(self._live(before)):
+            paths.append(version.path)
+            if version.kind == "overwrite":
+                scans.append(self._scan(paths, without=overwritten))
+                paths, overwritten = [], overwritten + self._marker(version)["partitions"]
+        return union_all([self._scan(paths, without=overwritten), *scans])
+
+    def read_bucketed(self) -> DataFrame:
+        """The table with its ``bucket_key``, by which it needs no shuffle if all its folders have the same buckets."""
+        live = self._live()
+        counts = {version.number and self._marker(version).get("buckets") for version in live}
+        if len(counts) != 1 or not (buckets := counts.pop()):
+            return self.read().withColumn(BUCKET_KEY, F.expr(self.spec.bucket_by))
+        schema = f"{self.spec.ddl}, {BUCKET_KEY} string"
+        return union_all(read_bucketed(self.spark, version.path, schema, BUCKET_KEY, buckets) for version in live)
 
     def written(self, label: str) -> DataFrame | None:
-        """The rows of the write with this label, if it has happened."""
-        versions = [version for version in self._begun() if version.label == label and self._is_complete(version)]
+        """The rows in the folder of the write with this label, if it has happened."""
+        versions = [version for version in self.versions() if version.label == label]
         return self.rows_of(versions) if versions else None
 
     def rows_of(self, versions: Sequence[Version]) -> DataFrame:
-        return self._scan([version.path for version in versions])
+        return self._scan([version.path for version in versions]).drop(*self.spec.derived)
 
     def check(self) -> None:
         """Refuse a table that came from elsewhere and lacks a declared column. Every write does this too."""
@@ -120,101 +125,111 @@ class Table:
         if not self.exists():
             self.replace(self.read())
 
-    def append(self, rows: DataFrame, label: str = "") -> DataFrame:
-        stored = self._write("append", rows, label)
-        paths = [path for layer in self._layers(self._live())[0] for path in layer]
-        if len(paths) % APPENDS_PER_CHECK == 0:
-            if sum(self._files.tree_size(path)[1] for path in paths) < len(paths) * FILE_BYTES:
-                self.compact()
-        return stored
+    def append(self, rows: DataFrame, label: str = "", counts: Counts | None = None) -> DataFrame:
+        return self._write("append", rows, label, counts)
 
-    def append_new(self, rows: DataFrame, label: str = "") -> DataFrame:
+    def append_new(self, rows: DataFrame, label: str = "", counts: Counts | None = None) -> DataFrame:
         """Append the rows whose key is not stored yet."""
         if self.exists():
             rows = missing_from(rows.select("*", self._key()), self.read().select(self._key()), ["_key"]).drop("_key")
-        return self.append(rows, label)
+        return self.append(rows, label, counts)
 
-    def upsert(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Put these rows in place of all stored rows with their keys. Only the given rows are written."""
-        stored = self._write("upsert", rows, label)
-        if len(self._layers(self._live())[1]) >= MAX_PENDING_UPSERTS:
-            self.compact()
-        return stored
+    def replace(self, rows: DataFrame, label: str = "", counts: Counts | None = None) -> DataFrame:
+        """Make these rows the table, unless another writer has changed it since it was last read here."""
+        return self._write("replace", rows, label, counts)
 
-    def replace(self, rows: DataFrame, label: str = "") -> DataFrame:
-        """Make these rows the table, unless another writer has added to it since it was last read here."""
-        return self._write("replace", rows, label)
+    def upsert(
+        self, rows: DataFrame, label: str = "", counts: Counts | None = None, instead_of: DataFrame | None = None
+    ) -> DataFrame:
+        """Put these rows in place of all stored rows with their keys, or of the stored rows that are given.
 
-    def compact(self) -> DataFrame:
-        """Rewrite the table as one plain Parquet folder, which any tool can read."""
+        The other rows are copied to the new folder. In a partitioned table, only those of the touched partitions are.
+        """
+        given = Counts("rows")
+        rows = materialize(counts.watch(rows) if counts else rows, given)
+        if not given["rows"] or not self.exists():
+            self.append(rows, label)
+        else:
+            leaving, stored, touched = rows if instead_of is None else instead_of, self.read_partitioned(), None
+            if self.spec.partition_by:
+                changed = self._with_derived(union_all([rows, leaving])).select(self._partition()).distinct()
+                touched = [row[0] for row in changed.collect()]
+                stored = stored.filter(self._partition().isin(touched))
+            kept = prefilter(stored, leaving.select(self._key()), self._key(), how="left_anti")
+            self._write("overwrite" if touched else "replace", union_all([kept, rows]), label, None, touched)
+        return counts.settle(rows) if counts else rows
+
+    def compact(self, counts: Counts | None = None) -> DataFrame:
+        """Rewrite the table as one folder, which any tool can read."""
         rows = self.read()
-        if self.spec.cluster_by:
+        if self.spec.cluster_by and not self.spec.partition_by:
             rows = rows.repartitionByRange(*self.spec.cluster_by).sortWithinPartitions(*self.spec.cluster_by)
-        return self.replace(rows, f"{COMPACTED}-{self.version}")
+        return self.replace(rows, f"{COMPACTED}-{self.version}", counts)
 
     @cached_property
     def _missing_columns(self) -> list[str]:
         stored = self.spark.read.parquet(literal(self._seed)).columns if self._seed else self.spec.columns
         return [name for name in self.spec.columns if name not in stored]
 
-    def _write(self, kind: str, rows: DataFrame, label: str) -> DataFrame:
+    def _write(
+        self, kind: str, rows: DataFrame, label: str, counts: Counts | None, partitions: list[str] | None = None
+    ) -> DataFrame:
         self.check()
+        spec, counts, marker = self.spec, counts or Counts(), {"partitions": partitions} if partitions else {}
         if label and (earlier := self.written(label)) is not None:
-            return earlier
-        if self.spec.columns:
-            rows = rows.selectExpr(*(self._conformed(name) for name in self.spec.columns))
+            return counts.settle(earlier)
+        if spec.columns:
+            rows = rows.selectExpr(*map(self._conformed, spec.columns))
         else:
             self._schema = rows.schema
         # Folders of stopped writes keep their numbers, so that a new write never meets their files.
-        number = max((version.number for version in self._begun()), default=0) + 1
+        number = max((version.number for version in self._found("*")), default=0) + 1
         path = f"{self._folders[-1]}/{number:08d}-{kind}" + (f"-{quote(label, safe='')}" if label else "")
-        if self.spec.monthly:
-            rows = rows.withColumn("month", F.trunc(utc_day(self.spec.monthly), "month")).hint("rebalance", "month")
-            rows = rows.sortWithinPartitions("month", *self.spec.cluster_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
-        writer.parquet(path, partitionBy="month" if self.spec.monthly else None)
-        self._commit(Version(number, kind, label, self._files.qualified(path)))
-        return self._scan([path])
-
-    def _commit(self, version: Version) -> None:
-        live = self._live()
-        clashes = [other for other in live if other.kind == "replace" and other.number > version.number]
-        if version.kind == "replace" and self._seen is not None:
-            added = (other for other in live if other.kind != "replace" and other not in self._seen)
-            clashes += [other for other in added if other.number <= version.number]
-        if clashes:
-            raise ConcurrentWrite(f"table {self.name} was changed by another writer: {clashes[0].path}")
-        self._files.write_text(f"{version.path}/_SUCCESS", "")
+        version = Version(number, kind, label, self._files.qualified(path))
+
+        if spec.bucket_by:
+            marker["buckets"] = bucket_count(self.spark)
+            rows = rows.withColumn(BUCKET_KEY, F.expr(spec.bucket_by)).repartition(marker["buckets"], BUCKET_KEY)
+            write_bucketed(counts.watch(rows), version.path, BUCKET_KEY, marker["buckets"], **_UNMARKED)
+        elif spec.partition_by:
+            rows = counts.watch(self._with_derived(rows).hint("rebalance", *spec.partition_by))
+            rows = rows.sortWithinPartitions(*spec.partition_by, *spec.cluster_by)
+            rows.write.options(**_UNMARKED).parquet(path, partitionBy=list(spec.partition_by))
+        else:
+            counts.watch(rows).write.options(**_UNMARKED).parquet(path)
+        self._mark(version, marker)
+        return counts.settle(self.rows_of([version]))
+
+    def _mark(self, version: Version, marker: dict) -> None:
+        """Make a written folder count, unless it would hide another writer's rows or be hidden by them."""
+        seen, self._seen = self._seen, None if version.kind != "append" else self._seen
+        for other in self.versions():
+            is_hidden = other.kind != "append" and other.number > version.number
+            if is_hidden or (version.kind != "append" and seen is not None and other not in seen):
+                raise ConcurrentWrite(f"table {self.name} was changed by another writer: {other.path}")
+        self._files.write_text(f"{version.path}/_SUCCESS", json.dumps(marker))
         if self._seen is not None:
             self._seen.add(version)
 
-    def _begun(self) -> list[Version]:
-        """All writes, complete or not. After the first call, only the last hundred numbers are looked up again."""
-        while True:
-            hundred = (max(self._listed).number + 1) // 100 if self._listed else None
-            names = "*" if hundred is None else f"{hundred:06d}*"
-            paths = (path for folder in self._folders for path in self._files.glob(f"{literal(folder)}/{names}"))
-            self._listed = self._listed | set(_parse(paths))
-            if hundred is None or hundred == (max(self._listed).number + 1) // 100:
-                return sorted(self._listed)
-
-    def _is_complete(self, version: Version) -> bool:
-        if version not in self._complete and self._files.exists(f"{version.path}/_SUCCESS"):
-            self._complete.add(version)
-        return version in self._complete
+    def _marker(self, version: Version) -> dict:
+        return json.loads(self._files.read_text(f"{version.path}/_SUCCESS") or "{}")
+
+    def _found(self, pattern: str) -> list[Version]:
+        found = (path for folder in self._folders for path in self._files.glob(f"{literal(folder)}/{pattern}"))
+        names = filter(None, (_FOLDER.search(path.removesuffix("/_SUCCESS")) for path in found))
+        return sorted(Version(int(name[1]), name[2], unquote(name[3] or ""), name.string) for name in names)
 
     def _live(self, before: int | str | None = None) -> list[Version]:
-        """The completed writes from the last replace on. Older folders are not looked into."""
-        begun = self._begun()
-        if isinstance(before, str):
-            before = next((one.number for one in begun if one.label == before and self._is_complete(one)), None)
-        live = []
-        for version in reversed(begun):
-            if (before is None or version.number < before) and self._is_complete(version):
-                live.append(version)
-                if version.kind == "replace":
-                    break
-        return live[::-1]
+        """The seed, as number 0, and the completed writes, from the last replace on."""
+        versions, live = self.versions(), [Version(0, "replace", "", self._seed)] if self._seed else []
+        self._seen = set(versions) if before is None else self._seen
+        for version in versions:
+            if version.label == before or (isinstance(before, int) and version.number >= before):
+                break
+            live = [version] if version.kind == "replace" else [*live, version]
+        if unknown := [version.path for version in live if version.kind not in ("append", "replace", "overwrite")]:
+            raise SchemaMismatch(f"table {self.name} has a folder of an unknown kind: {unknown[0]}")
+        return live
 
     def _conformed(self, name: str) -> str:
         value = f"CAST({name} AS {self.spec.columns[name]})"
@@ -222,49 +237,28 @@ class Table:
             value = f"coalesce({value}, raise_error('{self.name}.{name} must not be null'))"
         return f"{value} AS {name}"
 
-    def _layers(self, live: Sequence[Version]) -> tuple[list[list[str]], list[tuple[int, str]]]:
-        """The live paths, cut into a new layer at each upsert that has rows below it, and those upserts."""
-        layers, upserts = [[self._seed] if self._seed else []], []
-        for version in live:
-            if version.kind == "replace":
-                layers, upserts = [[]], []
-            elif version.kind == "upsert" and layers[0]:
-                upserts.append((len(layers), version.path))
-                layers.append([])
-            layers[-1].append(version.path)
-        return layers, upserts
-
-    def _upserted_keys(self, upserts: tuple[tuple[int, str], ...]) -> DataFrame:
-        """Each upserted key and the last layer that has it. Worked out once for all reads until the next upsert."""
-        if upserts not in self._known_upserts:
-            changed = union_all(self._scan([path]).withColumn("_upsert", F.lit(no)) for no, path in upserts)
-            newest = changed.groupBy(self._key()).agg(F.max("_upsert").alias("_upsert"))
-            self._known_upserts = {upserts: broadcast_if_fits(materialize(newest))}
-        return self._known_upserts[upserts]
-
     def _key(self) -> Column:
         return F.struct(*(F.expr(part).alias(f"part_{no}") for no, part in enumerate(self.spec.key))).alias("_key")
 
-    def _scan(self, paths: list[str], months: Sequence[date] | None = None) -> DataFrame:
+    def _partition(self) -> Column:
+        return F.concat_ws("/", *self.spec.partition_by)
+
+    def _with_derived(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({name: F.expr(sql) for name, sql in self.spec.derived.items()})
+
+    def _scan(self, paths: list[str], without: Sequence[str] = ()) -> DataFrame:
         if self._schema is None:
             if not paths:
                 raise FileNotFoundError(f"table {self.name} has not been written yet")
-            self._schema = self.spark.read.parquet(literal(paths[-1])).schema
-        if not self.spec.monthly:
-            return self._parquet(paths)
-        seeds, own = [path for path in paths if path == self._seed], [path for path in paths if path != self._seed]
-        if months is not None:
-            wanted = ",".join(["*.parquet", *(f"month={month}" for month in months)])
-            own = [found for path in own for found in self._files.glob(f"{literal(path)}/{{{wanted}}}")]
-        rows = self._parquet(seeds).union(self._parquet(own, recursiveFileLookup=True)) if own else self._parquet(seeds)
-        return rows if months is None else rows.filter(in_months(self.spec.monthly, months))
-
-    def _parquet(self, paths: list[str], **options) -> DataFrame:
+            self._schema = self.spark.read.parquet(literal(paths[0])).schema
+        if not self.spec.partition_by:
+            return self._parquet(paths, self._schema)
+        rows = self._with_derived(self._parquet([path for path in paths if path == self._seed], self._schema))
+        # Without this option, Spark refuses partitions that lie under several folders.
+        own = self._parquet([path for path in paths if path != self._seed], rows.schema, ignoreInvalidPartitionPaths=True)
+        return rows.unionByName(own).filter(~self._partition().isin(list(without)))
+
+    def _parquet(self, paths: list[str], schema, **options) -> DataFrame:
         if not paths:
-            return no_rows(self.spark, self._schema)
-        return self.spark.read.schema(self._schema).parquet(*map(literal, paths), **options)
-
-
-def _parse(paths) -> list[Version]:
-    matches = ((_VERSION.search(path), path) for path in paths)
-    return sorted(Version(int(found[1]), found[2], unquote(found[3] or ""), path) for found, path in matches if found)
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).options(**options).parquet(*map(literal, paths))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from filinglake.jobs.filings import append_filings, save_profiles, unstored
 from filinglake.jobs.prices import stored_near
 from filinglake.jobs.run import JobRun
+from filinglake.operators.counts import Counts
 from filinglake.operators.joins import lookup, missing_from, prefilter
 from filinglake.operators.rows import count_by, first_match, union_all
 from filinglake.plans import feed, news, prices
@@ -30,7 +31,8 @@ def ingest_filings(lake: Lake, pace: Pace = Pace(), lookback_hours: int = feed.L
         # The log comes first: once the filing table has the rows, a replayed batch could not tell that they were new.
         logged = lake.table("ingested_filings").append(new, run.label)
         save_profiles(lake, logged, run.label)
-        run.finish(logged, processed=append_filings(lake, logged, run.label).count(), records=count_by(records))
+        append_filings(lake, logged, run.label, counts := Counts("processed"))
+        run.finish(logged, **counts, records=count_by(records))
 
     refusals = {
         "other_form": ~feed.is_wanted_form(),

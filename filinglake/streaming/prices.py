@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from filinglake.functions.times import day_start, utc_day
 from filinglake.jobs.run import JobRun
+from filinglake.operators.counts import Counts
 from filinglake.operators.joins import broadcast_if_fits
-from filinglake.operators.rows import count_by
 from filinglake.plans import bars
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
@@ -24,20 +24,22 @@ def append_prices(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     table, log = lake.table("price_data"), lake.table("appended_bars")
 
     def store(batch: DataFrame, run: JobRun) -> None:
-        batch = materialize(batch)
+        batch = materialize(batch.withColumn("is_new", F.lit(True)))
         stored = table.read(before=run.label)
         begun = _begun_delivery(log, batch, run.label)
         if begun is not None:
             # Its stored bars are judged again with the rest, and do not count towards the mark.
-            batch, stored = batch.unionByName(begun), stored.join(broadcast_if_fits(begun), bars.PRICE_KEY, "anti")
-        judged = materialize(bars.judge_deliveries(batch, bars.high_water_marks(_able_to_refuse(stored, batch))))
-        accepted = bars.latest_versions(judged.filter("status = 'accepted'").drop("status"))
-        write = Table.append
-        if begun is not None:
-            judged, accepted = (rows.join(begun, "bar_id", "anti").select(rows.columns) for rows in (judged, accepted))
-            write = Table.append if accepted.join(begun, bars.PRICE_KEY, "semi").isEmpty() else Table.upsert
+            batch = batch.join(begun, "bar_id", "anti").unionByName(begun.withColumn("is_new", F.lit(False)))
+            stored = stored.join(broadcast_if_fits(begun), bars.PRICE_KEY, "anti")
+        marks = bars.high_water_marks(_able_to_refuse(stored, batch))
+        statuses = Counts.per_value("if(is_new, status, NULL)", ("accepted", "late", "future", "too_old"))
+        judged = materialize(bars.judge_deliveries(batch, marks), statuses)
+        accepted = bars.latest_versions(judged.filter("status = 'accepted'").drop("status")).filter("is_new")
+        corrects = begun is not None and not accepted.join(begun, bars.PRICE_KEY, "semi").isEmpty()
+        write = Table.upsert if corrects else Table.append
         logged = write(log, accepted, run.label)
-        run.finish(logged, rows_written=write(table, logged, run.label).count(), bars=count_by(judged))
+        write(table, logged, run.label, written := Counts("rows_written"))
+        run.finish(logged, **written, bars=statuses.nonzero())
 
     return start(lake, "price_append", bars.standardize(lake.stream("price_bars", pace.files_per_batch)), store, pace)
 

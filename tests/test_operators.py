@@ -136,11 +136,13 @@ def test_salting_spreads_a_hot_key_and_changes_no_result(spread, how):
     assert max(per_task) < 0.6 * sum(per_task)
 
 
-def test_prefilter_keeps_every_wanted_row_and_few_others(spark):
+@pytest.mark.parametrize("session", ["spark", "shuffling"])
+def test_prefilter_keeps_every_wanted_row_and_no_other(request, session):
+    spark = request.getfixturevalue(session)
     kept = joins.prefilter(spark.range(1_000_000), spark.range(0, 1_000_000, 5))
     wanted, others = kept.select(F.count_if(F.col("id") % 5 == 0), F.count_if(F.col("id") % 5 != 0)).first()
     assert wanted == 200_000
-    assert others < 1_000
+    assert others == 0
 
 
 def test_sigma_clip_stops_after_the_last_pass_and_spares_equal_values(spark):

@@ -1,14 +1,18 @@
 """What reaches the scans: only the columns that a query needs, and the filters that let files be skipped."""
 
+import re
+
 import pytest
 
 from filinglake import Lake
 from filinglake.jobs.prices import stored_near
+from filinglake.jobs.ratios import ratio_worklist
 from filinglake.operators.joins import fetch
 from filinglake.plans.ratios import price_probes
 from filinglake.queries import bucket, documents, prices, statements, texts
 from tests import build
-from tests.build import filing, land, price
+from tests.build import filing, land, price, put_files, stored_ratios
+from tests.compare import values
 
 
 def scans_of(rows, table: str, capsys) -> list[str]:
@@ -48,16 +52,38 @@ def test_folders_are_pushed_to_the_bucket_scan(spark, odd_folder, capsys):
     assert "StringStartsWith(object_path,cash-flow/)" in scan
 
 
-def test_one_old_filing_does_not_open_the_months_in_between(spark, tmp_path):
+def test_one_old_filing_does_not_open_the_months_in_between(spark, tmp_path, capsys):
     pending = [filing("AA", "1", "2023-01-31", "2023-03-15"), filing("AA", "2", "2024-03-31", "2024-05-01")]
     lake = Lake(spark, land(tmp_path, filing_metadata=pending))
-    months = [f"{year}-{month:02d}" for year in (2023, 2024) for month in range(1, 13)]
-    history = build.table("price_data", [price("AA", f"{month}-28", 1.0) for month in months])
-    lake.table("price_data").append(spark.createDataFrame(history))
-    near = stored_near(lake, lake.read("filing_metadata"), price_probes())
-    opened = sorted(path.partition("month=")[2][:7] for path in near.inputFiles())
-    assert opened == ["2023-01", "2023-02", "2024-03", "2024-04"] and near.count() == 4
-    assert lake.read("price_data").count() == len(months)
+    for year in (2023, 2024):
+        history = build.table("price_data", [price("AA", f"{year}-{month:02d}-28", 1.0) for month in range(1, 13)])
+        lake.table("price_data").append(spark.createDataFrame(history))
+    assert lake.read("price_data").count() == 24
+
+    needed = [f"month={month}-01" for month in ("2023-01", "2023-02", "2024-03", "2024-04")]
+    others = (path for path in tmp_path.glob("tables/price_data/*/*/*.parquet") if path.parent.name not in needed)
+    put_files(tmp_path, {str(path): "no longer readable" for path in others})
+    near = stored_near(lake, lake.read("filing_metadata").checkpoint(), price_probes())
+    near.explain("formatted")
+    assert re.search(r"PartitionFilters: \[.*dynamicpruningexpression\(month", capsys.readouterr().out)
+    assert len(near.collect()) == 4
+
+
+def test_filings_meet_their_ratios_without_an_exchange(shuffling, tmp_path, capsys):
+    stored = [filing("AA", "0-1"), filing("AA", "01"), filing("BB", "2"), filing("CC", None), filing("DD", "4")]
+    rated = [stored_ratios("JOINT", "01"), stored_ratios("CC", ""), stored_ratios("DD", "-4")]
+    folder = land(tmp_path / "it's a lake [1]", filing_metadata=stored[:3], financial_ratios=rated[:1])
+    for name, rows in (("filing_metadata", stored[3:]), ("financial_ratios", rated[1:])):
+        table = Lake(shuffling, folder).table(name)
+        table.compact()
+        for appended in (rows, []):
+            table.append(shuffling.createDataFrame(build.table(name, appended)))
+    worklist = ratio_worklist(Lake(shuffling, folder))
+    worklist.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
+    expected = [("AA", "skipped"), ("BB", None), ("CC", "failed_missing_data"), ("DD", "skipped")]
+    assert values(worklist, "ticker", "status") == expected and not shuffling.catalog.listTables()
 
 
 def test_a_worklists_months_are_pushed_to_the_scan_of_unpartitioned_prices(spark, odd_folder, capsys):
@@ -78,4 +104,4 @@ def test_a_small_upsert_does_not_make_reads_shuffle_the_table(spark, odd_folder,
     table.upsert(table.read().filter("ticker = 'D-D'"))
     table.read().explain()
     plan = capsys.readouterr().out
-    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert "Join" not in plan and "Exchange" not in plan

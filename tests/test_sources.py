@@ -9,12 +9,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from filinglake import Lake
+from filinglake.operators.counts import Counts
 from filinglake.plans import bars, tickers
 from filinglake.session import shared_folder
 from filinglake.sources import bucket as buckets
 from filinglake.sources import table as tables
 from tests import build
-from tests.build import files_in, filing, instant, land, put_files, stored_object
+from tests.build import files_in, filing, instant, land, price, put_files, stored_object
 from tests.compare import assert_same_rows, records, values
 
 
@@ -81,26 +82,56 @@ def test_writes_of_others_are_seen_however_many_came_since(spark, tmp_path):
     assert table.version == 200 and sics(table.read()) == [("A", "1"), ("B", "2")]
 
 
-def test_piled_up_upserts_are_compacted(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_PENDING_UPSERTS", 2)
+def test_an_upsert_leaves_one_folder_that_any_tool_reads_as_the_table(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     table = lake.table("ticker_cache")
+    table.append(cache(lake, B="0"))
     for sic in "123":
         table.upsert(cache(lake, A=sic))
     assert table.versions()[-1].kind == "replace"
-    assert sics(table.read()) == [("A", "3")]
+    assert sics(table.read()) == sics(spark.read.parquet(table.versions()[-1].path)) == [("A", "3"), ("B", "0")]
 
 
-def test_piled_up_appends_are_compacted_and_keep_their_labels(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "APPENDS_PER_CHECK", 3)
+def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
+    def rows(*quotes):
+        return spark.createDataFrame(build.table("price_data", [price("AA", *quote) for quote in quotes]))
+
+    table = Lake(spark, land(tmp_path, price_data=[price("AA", "2024-01-05", 1.0), {"adj_close": 0.0}])).table("price_data")
+    table.append(rows(("2024-01-06", 2.0), ("2024-02-05", 3.0), ("2024-03-05", 4.0)))
+    table.upsert(rows(("2024-01-05", 5.0)))
+    table.append(rows(("2024-01-07", 6.0)))
+    table.upsert(rows(("2024-02-05", 7.0)))
+    assert values(table.read(), "adj_close") == [0.0, 2.0, 4.0, 5.0, 6.0, 7.0]
+    rewritten = sorted(tmp_path.glob("tables/price_data/*-overwrite/month=*"))
+    assert [path.name for path in rewritten] == ["month=2024-01-01", "month=2024-02-01"]
+
+
+def test_labels_outlast_a_rewrite(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     table = lake.table("ticker_cache")
     for sic in "1231":
         table.append(cache(lake, A=sic), f"batch-{sic}")
+        if sic == "3":
+            table.compact()
     assert [version.kind for version in table.versions()] == ["append"] * 3 + ["replace"]
     assert sics(table.read()) == [("A", "1"), ("A", "2"), ("A", "3")]
 
 
+@pytest.mark.parametrize("name", ["ticker_cache", "price_data", "filing_metadata"])
+def test_counts_are_taken_during_the_write(spark, tmp_path, name):
+    table = Lake(spark, tmp_path).table(name)
+    rows = spark.createDataFrame(build.table(name, [{"ticker": ticker} for ticker in "AAB"]))
+    written, resumed, updated, nothing = (Counts.per_value("ticker", "AC", "rows") for _ in range(4))
+    table.append(rows, "once", written)
+    table.append(rows.limit(1), "once", resumed)
+    table.upsert(rows.filter("ticker = 'B'"), counts=updated)
+    table.append(rows.limit(0), counts=nothing)
+    assert resumed == {"rows": 3, "A": 2, "C": 0}
+    # With the files spoilt, only counts from the writes themselves can be right.
+    put_files(tmp_path, {str(path): "spoilt" for path in tmp_path.rglob("*.parquet")})
+    assert written == resumed and updated.nonzero() == {"rows": 1} and nothing.nonzero() == {}
+
+
 def test_a_replace_does_not_hide_what_another_writer_appended_since_the_read(spark, tmp_path):
     lake = Lake(spark, land(tmp_path, ticker_cache=[{"ticker": "A", "sic": "0"}]))
     table = lake.table("ticker_cache")
