@@ -58,7 +58,7 @@ JOBS = {
     "publish-snapshot": publish.publish_snapshot,
     "report-backlog": publish.report_backlog,
     "rewrite-table": publish.rewrite_table,
-    "index-bucket": publish.index_bucket,
+    "list-bucket": publish.list_bucket,
     "score-price-direction": scoring.score_price_direction,
     "label-news": scoring.label_news,
     "label-filings": scoring.label_filings,
@@ -170,6 +170,7 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
         "--at", nargs=2, action="append", default=[], metavar=("NAME", "PATH"), help="an input, table or bucket's place"
     )
     places.add_argument("--pack", action="store_true", help="store new bucket objects as table rows, not as files")
+    places.add_argument("--lister", type=_imported, metavar="MODULE:FUNCTION", help="lists a store from any name on")
     for field in fields(Layout):
         flag = "--" + field.name.replace("_", "-") + ("" if field.name == "uri_prefix" else "-folder")
         places.add_argument(flag, dest=field.name, default=field.default, metavar=field.default)
@@ -178,7 +179,8 @@ def _add_command(commands, name: str, function: Callable) -> argparse.ArgumentPa
 
 def _lake(spark: SparkSession, args: argparse.Namespace) -> Lake:
     layout = Layout(**{field.name: getattr(args, field.name) for field in fields(Layout)})
-    return Lake(spark, args.lake, output=args.output, locations=dict(args.at), layout=layout, pack=args.pack)
+    storage = {"layout": layout, "pack": args.pack, "lister": args.lister}
+    return Lake(spark, args.lake, output=args.output, locations=dict(args.at), **storage)
 
 
 def _settings(args: argparse.Namespace) -> dict:

@@ -1,12 +1,13 @@
 """The daily run: seven jobs in order, each on the tables and files as the earlier ones left them."""
 
-import zlib
 from collections.abc import Iterable
 from datetime import UTC, date, datetime
 from functools import partial
+from itertools import count
 
+from filinglake.functions.text import setting_list
 from filinglake.jobs import filings, pdfs, prices, ratios, statements, texts
-from filinglake.jobs.run import JobResult, JobRun, check_not_negative
+from filinglake.jobs.run import JobResult, JobRun, check_not_negative, fingerprint
 from filinglake.operators.inference import PdfReader, TextModel
 from filinglake.plans.feed import LOOKBACK_HOURS
 from filinglake.plans.news import LOOKBACK_DAYS
@@ -30,11 +31,13 @@ def daily_run(
 ) -> JobResult:
     """Go from the landed feed, documents and bars to stored ratios, and return the ratios that the run appended.
 
-    Starting a run again under the same id resumes it: jobs that have left a summary are passed over. Unless given, the
-    id is made of the run date and of what has landed, so a second run on the same day works on what came since.
+    Starting a run again under the same id resumes it: jobs that have left a summary are passed over. Without an id, a
+    run resumes the last one of its date and settings if that was stopped, and otherwise works on whatever came since.
     """
     run_date = run_date or datetime.now(UTC).date()
-    run = JobRun(lake, "daily_run", run_id or f"{run_date}-{_landed_digest(lake)}")
+    forms, watchlist = setting_list(forms), setting_list(watchlist)
+    settings = lookback_hours, forms, watchlist, lookback_days, limit, bool(model), bool(pdf_reader), match_tags
+    run = JobRun(lake, "daily_run", run_id) if run_id else _open_run(lake, f"{run_date}-{fingerprint(settings)}")
     check_not_negative(lookback_hours=lookback_hours, lookback_days=lookback_days, limit=limit)
     if not all(function is None or callable(function) for function in (model, pdf_reader)):
         raise ValueError("the text model and the PDF reader must be functions")
@@ -61,10 +64,10 @@ def daily_run(
     return run.finish(appended, jobs=summaries, failed=sum(summary["failed"] for summary in summaries))
 
 
-def _landed_digest(lake: Lake) -> str:
-    """A checksum of how many files each input has, and of their size."""
-    sizes = [path and lake.files.tree_size(path) for path in map(lake.locate, INPUTS)]
-    return f"{zlib.crc32(repr(sizes).encode()):08x}"
+def _open_run(lake: Lake, name: str) -> JobRun:
+    """The first of the runs numbered under this name that has not finished."""
+    runs = (JobRun(lake, "daily_run", f"{name}-{no}") for no in count(1))
+    return next(run for run in runs if not run.has_finished(run.run_id))
 
 
 def _check_lake(lake: Lake) -> None:

@@ -48,8 +48,8 @@ def rewrite_table(lake: Lake, table: str) -> JobResult:
     return run.finish(rows, **counts, folder=lake.table(table).versions()[-1].path)
 
 
-def index_bucket(lake: Lake) -> JobResult:
-    """List the bucket's plain files into its manifest, after another tool has changed them unnoticed."""
-    run = JobRun(lake, "index_bucket")
-    files = lake.bucket.index()
-    return run.finish(files, rows_written=files.count())
+def list_bucket(lake: Lake) -> JobResult:
+    """Replace ``bucket_listing``: the path, size and time of every object, for other tools. No job needs it."""
+    run = JobRun(lake, "list_bucket")
+    counts = Counts("rows_written")
+    return run.finish(lake.table("bucket_listing").replace(lake.bucket.listing(), counts=counts), **counts)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions import paths
 from filinglake.jobs.prices import stored_near
 from filinglake.jobs.run import JobResult, JobRun
 from filinglake.jobs.statements import readable_files, tag_matches
@@ -110,11 +109,8 @@ def ratios_for(lake: Lake, linked: DataFrame, match_tags: bool = False) -> DataF
 def statement_files_for(lake: Lake, linked: DataFrame) -> DataFrame:
     """The readable statement files of linked filings and of their priors. Other files are not opened."""
     owners = linked.selectExpr("ticker", "explode(array(accession_number, prior_accession)) AS accession_number")
-    wanted = owners.select(F.concat(paths.filing_stem(), F.lit(".csv")).alias("file_name"))
-    objects = lake.bucket.objects(
-        *STATEMENTS, only=lambda listed: prefilter(listed, wanted, paths.file_name("object_path"))
-    )
-    return statements.readable_files(objects, lake.layout)
+    wanted = owners.select(F.explode(F.array(*map(lake.layout.path, STATEMENTS))).alias("object_path"))
+    return statements.readable_files(lake.bucket.look(*STATEMENTS).objects(wanted), lake.layout)
 
 
 def _figures(lake: Lake, files: DataFrame, match_tags: bool) -> DataFrame:

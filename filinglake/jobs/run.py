@@ -1,5 +1,6 @@
 """What all jobs share: a run id that labels their writes, and a summary that is kept when they finish."""
 
+import hashlib
 import json
 import logging
 import re
@@ -101,6 +102,11 @@ class JobRun:
         return JobResult(rows, summary)
 
 
+def fingerprint(settings: object) -> str:
+    """A short name for plain settings, such as numbers and lists of texts."""
+    return hashlib.sha256(json.dumps(settings).encode()).hexdigest()[:12]
+
+
 def check_not_negative(**settings: int) -> None:
     """Refuse a negative limit or lookback."""
     for name, value in settings.items():

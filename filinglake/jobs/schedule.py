@@ -10,11 +10,12 @@ from filinglake.functions.paths import KINDS
 from filinglake.jobs import filings, pdfs, statements, texts
 from filinglake.jobs.run import JobResult, JobRun
 from filinglake.operators.inference import PdfReader, TextModel
-from filinglake.operators.joins import missing_from, prefilter
+from filinglake.operators.joins import missing_from
 from filinglake.operators.rows import union_all
 from filinglake.plans import feed, worklists
 from filinglake.schemas import STATEMENTS
 from filinglake.session import materialize
+from filinglake.sources.bucket import Contents
 from filinglake.sources.lake import Lake
 
 # The job that writes each kind of file.
@@ -42,8 +43,7 @@ def run_due_polls(lake: Lake, model: TextModel | None = None, pdf_reader: PdfRea
     due = materialize(polls.join(finished.read(), "run_at", "left_anti"))
     if not due.isEmpty():
         passes.append(f"polls-{started.version + 1:08d}")
-        snapshot = dict(zip(("rows_version", "files_version"), map(F.lit, lake.bucket.snapshot())))
-        started.replace(due.withColumns(snapshot), passes[-1])
+        started.replace(due, passes[-1])
         summaries += _catch_up(lake, passes[-1], model, pdf_reader)
     objects = lake.table("scheduled_objects")
     stored = union_all([objects.rows_of([]), *map(objects.written, passes)])
@@ -53,9 +53,8 @@ def run_due_polls(lake: Lake, model: TextModel | None = None, pdf_reader: PdfRea
 def _catch_up(lake: Lake, run_id: str, model: TextModel | None, pdf_reader: PdfReader | None) -> list[dict]:
     """Do what is left of the pass that was started under this id, and give its jobs' summaries."""
     polls = lake.table("started_polls").written(run_id)
-    first, last, *snapshot = polls.select(
-        F.unix_micros(F.min("run_at")), F.unix_micros(F.max("run_at")), F.max("rows_version"), F.max("files_version")
-    ).first()
+    earlier = lake.table("objects_before_polls").replace(lake.bucket.listing().select("object_path"), run_id)
+    first, last = polls.select(F.unix_micros(F.min("run_at")), F.unix_micros(F.max("run_at"))).first()
     first, last = (datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros) for micros in (first, last))
     jobs = {
         "fetch_filings": lambda: filings.fetch_filings(lake, until=last, run_id=run_id),
@@ -67,9 +66,10 @@ def _catch_up(lake: Lake, run_id: str, model: TextModel | None, pdf_reader: PdfR
     summaries = [JobRun(lake, name, run_id).kept_summary() or job().summary for name, job in jobs.items()]
 
     # What the pass stored is read off the bucket, which also holds what a stopped attempt wrote.
-    stored = materialize(missing_from(lake.bucket.listing(), lake.bucket.listing(at=tuple(snapshot)), ["object_path"]))
+    contents = lake.bucket.look()
+    stored = materialize(missing_from(contents.listing, earlier, ["object_path"]))
     writer = F.coalesce(*(F.when(F.startswith("object_path", F.lit(lake.layout.folder(k))), WRITERS[k]) for k in KINDS))
-    credited = stored.join(_later_paths(lake, run_id, stored), "object_path", "left").select(
+    credited = stored.join(_later_paths(lake, run_id, contents, stored), "object_path", "left").select(
         "object_path", writer.alias("job_name"), F.greatest("fetched_at", F.lit(first)).alias("run_at")
     )
     lake.table("scheduled_objects").append(credited.dropna(), run_id)
@@ -77,7 +77,7 @@ def _catch_up(lake: Lake, run_id: str, model: TextModel | None, pdf_reader: PdfR
     return summaries
 
 
-def _later_paths(lake: Lake, run_id: str, stored: DataFrame) -> DataFrame:
+def _later_paths(lake: Lake, run_id: str, contents: Contents, stored: DataFrame) -> DataFrame:
     """The paths that had to wait for a new filing, with the fetched_at of the poll that brought it."""
     known = lake.table("filing_metadata").read(before=JobRun(lake, "fetch_filings", run_id).label)
     records = feed.parse(lake.read("filing_feed")).filter(feed.is_wanted_form() & feed.is_timely())
@@ -86,10 +86,10 @@ def _later_paths(lake: Lake, run_id: str, stored: DataFrame) -> DataFrame:
 
     # An analysis waits for its filing's PDF, unless a good PDF under another name was there to be analysed at once.
     waiting = worklists.analysis_paths(own, lake.layout)
-    others = missing_from(worklists.analysis_paths(lake.bucket.listing("pdf"), lake.layout), own, ["object_path"])
+    others = missing_from(worklists.analysis_paths(contents.listing, lake.layout), own, ["object_path"])
     rivals = materialize(others.join(waiting, "output_path", "semi").select("object_path", "output_path"))
     if not rivals.isEmpty():
-        opened = lake.bucket.objects("pdf", only=lambda listed: prefilter(listed, rivals.select("object_path")))
+        opened = contents.objects(rivals)
         good = opened.filter((F.col("size_bytes") >= pdf.MIN_PDF_BYTES) & pdf.is_complete("payload"))
         waiting = waiting.join(rivals.join(good, "object_path", "semi"), "output_path", "anti")
     analyses = waiting.selectExpr("output_path AS object_path", "fetched_at")

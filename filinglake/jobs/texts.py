@@ -106,7 +106,7 @@ def _assess(
 
 def _open_pdfs(lake: Lake, pending: DataFrame, reader: PdfReader | None) -> DataFrame:
     """The ``prose`` of each complete pending PDF, or the ``problem`` in reading it, materialized at the scan."""
-    objects = lake.bucket.objects("pdf", only=lambda listed: prefilter(listed, pending.select("object_path")))
+    objects = lake.bucket.look("pdf").objects(pending)
     complete = objects.filter(pdf.is_complete("payload"))
     if reader is None:
         prose = complete.select("object_path", pdf.prose("payload").alias("prose"))
@@ -137,9 +137,8 @@ def _with_metrics(lake: Lake, pdfs: DataFrame) -> DataFrame:
         accession(owner["accession_number"]).alias("accession_number"),
     )
     tickers = owners.select("ticker")
-    objects = lake.bucket.objects(
-        *STATEMENTS, only=lambda listed: prefilter(listed, tickers, paths.owner("object_path")["ticker"])
-    )
+    contents = lake.bucket.look(*STATEMENTS)
+    objects = contents.objects(prefilter(contents.listing, tickers, paths.owner("object_path")["ticker"]))
     figures = materialize(statements.figures(statements.readable_files(objects, lake.layout)))
     reports = filings.reports(prefilter(lake.read("filing_metadata"), tickers))
     return analyses.with_metrics(owners, figures, reports).select("pdf.*", "metrics")

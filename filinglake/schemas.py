@@ -76,6 +76,11 @@ _PRICE = (
     | {"volume": "bigint"}
 )
 
+# Which file this is, and which state of it.
+FILE_STAMP = {"object_path": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
+
+_OBJECTS = TableSpec(FILE_STAMP | {"payload": "binary"}, key=("object_path",), cluster_by=("object_path",))
+
 # Delivered by outside sources and never written by the jobs.
 INPUTS = {
     "filing_feed": TableSpec(
@@ -133,17 +138,9 @@ TABLES = {
         bucket_by=_BY_ACCESSION,
     ),
     "ticker_cache": TableSpec(_strings("ticker", "cik", "sic", "exchange_name", "sector", "industry"), key=("ticker",)),
-    "bucket_objects": TableSpec(
-        {"object_path": "string", "size_bytes": "bigint", "modified_at": "timestamp", "payload": "binary"},
-        key=("object_path",),
-        cluster_by=("object_path",),
-    ),
-    "bucket_manifest": TableSpec(
-        {"root_no": "int", "object_path": "string", "size_bytes": "bigint", "modified_at": "timestamp"},
-        key=("object_path",),
-        cluster_by=("object_path",),
-    ),
-    "started_polls": TableSpec({"run_at": "timestamp", "rows_version": "int", "files_version": "int"}),
+    "bucket_objects": _OBJECTS,
+    "corrected_objects": _OBJECTS,
+    "started_polls": TableSpec({"run_at": "timestamp"}),
     "finished_polls": TableSpec({"run_at": "timestamp", "run_id": "string"}),
     "scheduled_objects": TableSpec(_strings("object_path", "job_name") | {"run_at": "timestamp"}),
     "appended_bars": TableSpec(_PRICE | {"fetched_at": "timestamp", "bar_id": "bigint"}, key=("ticker", "price_time")),

@@ -1,125 +1,133 @@
 """The bucket that holds each filing's PDF, statements and texts."""
 
-import uuid
-import zlib
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.paths import KINDS, Layout
-from filinglake.operators.joins import broadcast_if_fits
+from filinglake.functions.paths import Layout
+from filinglake.operators.counts import Counts
+from filinglake.operators.joins import broadcast_if_fits, flag_present, prefilter
 from filinglake.operators.ranking import last_per_key
+from filinglake.operators.rows import union_all
 from filinglake.session import materialize
 from filinglake.sources.files import Files, spread_out
-from filinglake.sources.objects import can_be_file, list_files, read_files, write_files
-from filinglake.sources.table import COMPACTED, Table
+from filinglake.sources.listing import Lister, list_files
+from filinglake.sources.objects import can_be_file, read_files, write_files
+from filinglake.sources.table import Table
 
-# The file systems on which a folder has a modification time of its own.
-_TIMED_SCHEMES = ("file:", "hdfs:", "viewfs:")
+
+@dataclass(frozen=True)
+class Contents:
+    """What some folders of the bucket held when they were listed: ``rows`` with their payload, and any ``files``."""
+
+    rows: Callable[[bool], DataFrame]
+    files: DataFrame | None
+    roots: Sequence[str]
+
+    @property
+    def listing(self) -> DataFrame:
+        """object_path, size_bytes and modified_at of all objects."""
+        rows = self.rows(False).drop("payload")
+        return rows if self.files is None else rows.unionByName(self.files.drop("root_no"))
+
+    def objects(self, wanted: DataFrame | None = None) -> DataFrame:
+        """The listing with each object's ``payload``. Given some rows with an object_path, no other file is opened."""
+
+        def only(listed: DataFrame) -> DataFrame:
+            return listed if wanted is None else prefilter(listed, wanted.select("object_path"))
+
+        if self.files is None:
+            return only(self.rows(True))
+        return only(self.rows(True)).unionByName(read_files(only(self.files), self.roots).drop("root_no"))
 
 
 class Bucket:
     """Named objects, kept as plain files under ``roots``, as rows of a ``packed`` table, or both.
 
     Plain files are what other tools expect; rows are faster to read by the million. New objects become files in the
-    last root, or rows if ``pack`` is set or their path cannot be a file. Where a path occurs twice, a file hides a row,
-    and a later root an earlier one.
+    last root, or rows if ``pack`` is set or their path cannot be a file. Rows that replace an object go to the table
+    ``corrected``. Where a path occurs twice, a file hides a row, a later root an earlier one, and a correction the rest.
 
-    Jobs find the files in the table ``manifest``, to which they add what they write, and list no folder. The folders
-    are listed again only if their modification times show that something else has changed them, or on request.
+    Nothing is remembered between two looks at the bucket, so whatever anyone has added, overwritten or removed is seen.
     """
 
-    def __init__(self, packed: Table, manifest: Table, roots: Sequence[str], layout: Layout, pack: bool = False):
+    def __init__(
+        self,
+        packed: Table,
+        corrected: Table,
+        roots: Sequence[str],
+        layout: Layout,
+        pack: bool = False,
+        lister: Lister | None = None,
+    ):
         self.layout = layout
         self._packed = packed
-        self._manifest = manifest
+        self._corrected = corrected
         self._roots = roots
         self._pack = pack
+        self._lister = lister
         self._files = Files(packed.spark)
 
-    def listing(self, *kinds: str, at: tuple[int, int] | None = None) -> DataFrame:
-        """object_path, size_bytes and modified_at of all objects in the folders of these kinds, or in the bucket.
-
-        ``at`` is a ``snapshot`` to look back to.
-        """
-        rows, files = self._parts(self._packed.read(at and at[0] + 1), kinds, at and at[1] + 1)
-        return rows.drop("payload") if files is None else rows.drop("payload").unionByName(files.drop("root_no"))
-
-    def objects(self, *kinds: str, only: Callable[[DataFrame], DataFrame] = lambda listed: listed) -> DataFrame:
-        """The listing with each object's ``payload``. ``only`` filters the listing before any file is opened."""
-        rows, files = self._parts(spread_out(self._packed.read()), kinds)
-        if files is None:
-            return only(rows)
-        return only(rows).unionByName(read_files(only(files), self._roots).drop("root_no"))
-
-    def snapshot(self) -> tuple[int, int]:
-        """Names the objects that the bucket holds now."""
-        self._notice_changes()
-        return self._packed.version, self._manifest.version
-
-    def index(self) -> DataFrame:
-        """List all plain files into the manifest, and return it."""
-        label = self._label()
-        files = list_files(self._packed.spark, self._roots)
-        return self._manifest.replace(last_per_key(files, ["object_path"], ["root_no"]), label)
+    def look(self, *kinds: str) -> Contents:
+        """List the folders of these kinds, or the whole bucket, now."""
+        folders = [self.layout.folder(kind) for kind in kinds] or [""]
+        inside = F.lit(False)
+        for folder in folders:
+            inside |= F.col("object_path").startswith(folder)
+        packed, files = self._packed.read(), self._list(folders)
+        corrected = self._corrected.read().filter(inside) if self._corrected.exists() else None
+        by_correction, by_file = (
+            None if newer is None else broadcast_if_fits(newer.select("object_path")) for newer in (corrected, files)
+        )
+
+        def rows(for_parsing: bool) -> DataFrame:
+            found = (spread_out(packed) if for_parsing else packed).filter(inside)
+            if corrected is not None:
+                latest = last_per_key(corrected, ["object_path"], ["modified_at"])
+                found = union_all([found.join(by_correction, "object_path", "left_anti"), latest])
+            return found if files is None else found.join(by_file, "object_path", "left_anti")
+
+        return Contents(rows, files, self._roots)
+
+    def listing(self, *kinds: str) -> DataFrame:
+        return self.look(*kinds).listing
+
+    def objects(self, *kinds: str) -> DataFrame:
+        return self.look(*kinds).objects()
 
     def put(self, rows: DataFrame, replace: bool = False) -> DataFrame:
         """Store each non-null ``payload`` under its ``object_path``, which the caller has found to be free.
 
-        Returns the rows, materialized, with a ``write_error`` in place of the payload.
+        With ``replace`` the path may be taken, and an object that is a file stays one. Returns the rows, materialized,
+        with a ``write_error`` in place of the payload.
         """
-        if self._pack:
+        if not self._pack:
+            rows = rows.withColumn("_is_file", can_be_file("object_path"))
+        elif replace and (files := self._list([""])) is not None:
+            rows = flag_present(rows, files, ["object_path"], "_is_file")
+        else:
             rows = materialize(rows)
-            self._add(self._packed, rows.withColumn("size_bytes", F.length("payload")), replace)
+            self._add_rows(rows, replace)
             return rows.drop("payload").withColumn("write_error", F.lit(None).cast("string"))
 
-        self._notice_changes()
-        is_file = can_be_file("object_path")
-        parted = {"payload": F.when(is_file, F.col("payload")), "_row": F.when(~is_file, F.col("payload"))}
-        rows = rows.withColumn("_size", F.length("payload")).withColumns(parted)
-        stored = materialize(write_files(rows, self._roots[-1], replace))
-        written = stored.filter("write_error IS NULL").withColumn("size_bytes", F.col("_size"))
-        files = written.filter("_row IS NULL").withColumn("root_no", F.lit(len(self._roots) - 1))
-        self._add(self._manifest, files, replace, self._label())
-        if not (unfiled := written.filter("_row IS NOT NULL")).isEmpty():
-            self._add(self._packed, unfiled.withColumnRenamed("_row", "payload"), replace)
-        return stored.drop("_row", "_size")
-
-    def _add(self, table: Table, objects: DataFrame, replace: bool, label: str = "") -> None:
-        objects = objects.dropna(subset="size_bytes").withColumn("modified_at", F.current_timestamp())
-        objects = objects.select(*table.spec.columns).dropDuplicates(["object_path"])
-        (table.upsert if replace else table.append_new)(objects, label)
-
-    def _parts(
-        self, packed: DataFrame, kinds: Sequence[str], before: int | None = None
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """The packed rows that no file hides, and the files if there have ever been any."""
-        inside = F.lit(not kinds)
-        for kind in kinds:
-            inside |= F.col("object_path").startswith(self.layout.folder(kind))
-        self._notice_changes()
-        folders = [self.layout.folder(kind) for kind in kinds] or [""]
-        if not any(self._files.exists(f"{root}/{folder}") for root in self._roots for folder in folders):
-            return packed.filter(inside), None
-        files = self._manifest.read(before).filter(inside)
-        hiding = broadcast_if_fits(files.select("object_path"))
-        return packed.filter(inside).join(hiding, "object_path", "left_anti"), files
-
-    def _notice_changes(self) -> None:
-        labels = [version.label for version in self._manifest.versions() if not version.label.startswith(COMPACTED)]
-        if self._stamp() != (labels[-1].partition("-")[0] if labels else "0"):
-            self.index()
-
-    def _label(self) -> str:
-        return f"{self._stamp()}-{uuid.uuid4().hex[:8]}"
-
-    def _stamp(self) -> str:
-        """A checksum of which folders exist and when they last changed. It is 0 if there are none."""
-        states = []
-        for no, root in enumerate(self._roots):
-            is_timed = self._files.qualified(root).startswith(_TIMED_SCHEMES)
-            for folder in ["", *map(self.layout.folder, KINDS)] if self._files.exists(root) else []:
-                if (modified := self._files.modified(f"{root}/{folder}")) is not None:
-                    states.append(f"{no} {folder} {is_timed and modified}")
-        return str(zlib.crc32("\n".join(states).encode()))
+        parted = {"payload": F.expr("if(_is_file, payload, NULL)"), "_row": F.expr("if(_is_file, NULL, payload)")}
+        counts = Counts(as_rows=F.count("_row"))
+        stored = materialize(write_files(rows.withColumns(parted).drop("_is_file"), self._roots[-1], replace), counts)
+        if counts["as_rows"]:
+            self._add_rows(stored.withColumnRenamed("_row", "payload"), replace)
+        return stored.drop("_row")
+
+    def _add_rows(self, objects: DataFrame, replace: bool) -> None:
+        objects = objects.select("object_path", "payload").dropna().dropDuplicates(["object_path"])
+        objects = objects.withColumns({"size_bytes": F.length("payload"), "modified_at": F.current_timestamp()})
+        (self._corrected.append if replace else self._packed.append_new)(objects)
+
+    def _list(self, folders: Sequence[str]) -> DataFrame | None:
+        places = ((no, root, folder) for no, root in enumerate(self._roots) for folder in folders)
+        present = [(no, folder) for no, root, folder in places if self._files.exists(f"{root}/{folder}")]
+        if not present:
+            return None
+        files = list_files(self._packed.spark, self._roots, present, self._lister)
+        return files if len({no for no, _ in present}) == 1 else last_per_key(files, ["object_path"], ["root_no"])

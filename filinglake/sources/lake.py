@@ -19,6 +19,7 @@ from filinglake.session import scratch_folder, tune
 from filinglake.sources import landed, sic
 from filinglake.sources.bucket import Bucket
 from filinglake.sources.files import Files, literal, spread_out
+from filinglake.sources.listing import Lister
 from filinglake.sources.table import Table
 
 FORMATS = ("parquet", "json", "csv", "files")
@@ -29,6 +30,7 @@ class Lake:
 
     ``locations`` names inputs, starting states or the ``bucket`` that lie elsewhere. With an ``output`` folder the
     lake is only read, and all changes collect there. ``pack`` stores new bucket objects as rows in place of files.
+    A ``lister`` lets the folders of a bucket on an object store be listed in ranges.
     """
 
     def __init__(
@@ -40,6 +42,7 @@ class Lake:
         locations: Mapping[str, str] | None = None,
         layout: Layout = Layout(),
         pack: bool = False,
+        lister: Lister | None = None,
     ):
         self.spark = tune(spark)
         self.layout = layout
@@ -47,6 +50,7 @@ class Lake:
         self.folders = [str(path).rstrip("/") for path in (folder, output) if path is not None]
         self._locations = {name: str(path).rstrip("/") for name, path in (locations or {}).items()}
         self._pack = pack
+        self._lister = lister
         self._tables: dict[str, Table] = {}
         if unknown := self._locations.keys() - {*INPUTS, *TABLES, "bucket"}:
             raise ValueError(f"no such input or table: {', '.join(sorted(unknown))}")
@@ -64,8 +68,8 @@ class Lake:
 
     @cached_property
     def bucket(self) -> Bucket:
-        tables = self.table("bucket_objects"), self.table("bucket_manifest")
-        return Bucket(*tables, self._bucket_roots(), self.layout, self._pack)
+        tables = self.table("bucket_objects"), self.table("corrected_objects")
+        return Bucket(*tables, self._bucket_roots(), self.layout, self._pack, self._lister)
 
     def table(self, name: str) -> Table:
         if name not in self._tables:
@@ -104,8 +108,8 @@ class Lake:
         """The objects that arrive in the bucket, whether as rows of ``bucket_objects`` or as plain files."""
         schema = TABLES["bucket_objects"].ddl
         packed = self.locate("bucket_objects") or f"{self.folders[0]}/bucket_objects.parquet"
-        # A rewrite of the table brings no new objects, so only the other writes are watched.
-        written = (f"{literal(folder)}/tables/bucket_objects/*-{{append,upsert}}*" for folder in self.folders)
+        # A rewrite of the table brings no new objects, so only appends are watched.
+        written = (f"{literal(folder)}/tables/{{bucket,corrected}}_objects/*-append*" for folder in self.folders)
         streams = [
             landed.records(self._stream_reader(files_per_batch), schema, pattern, "parquet")
             for pattern in (_watched(packed), *written)

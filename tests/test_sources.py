@@ -12,7 +12,6 @@ from filinglake import Lake
 from filinglake.operators.counts import Counts
 from filinglake.plans import bars, tickers
 from filinglake.session import shared_folder
-from filinglake.sources import bucket as buckets
 from filinglake.sources import table as tables
 from tests import build
 from tests.build import files_in, filing, instant, land, price, put_files, stored_object
@@ -194,16 +193,6 @@ def test_put_spares_existing_files_keeps_odd_paths_as_rows_and_fails_writes_one_
     assert stored == dict.fromkeys(["a/new", *as_rows], b"new") | {"a/there": b"old"}
 
 
-def test_folders_are_listed_only_after_something_else_has_changed_them(spark, tmp_path, monkeypatch):
-    listings, list_files = [], buckets.list_files
-    monkeypatch.setattr(buckets, "list_files", lambda *args: listings.append(args) or list_files(*args))
-    put_files(tmp_path, {"bucket/sec-pdf/a.pdf": "a"})
-    Lake(spark, tmp_path).bucket.put(spark.sql("SELECT 'sec-pdf/b.pdf' AS object_path, binary('b') AS payload"))
-    assert Lake(spark, tmp_path).bucket.listing("pdf").count() == 2 and len(listings) == 1
-    put_files(tmp_path, {"bucket/sec-pdf/c.pdf": "c"})
-    assert Lake(spark, tmp_path).bucket.listing("pdf").count() == 3 and len(listings) == 2
-
-
 @pytest.mark.parametrize("name", ["filing_feed", "ticker_reference", "price_bars"])
 def test_json_lines_read_like_parquet(spark, odd_folder, tmp_path, name):
     expected = records(Lake(spark, odd_folder).read(name))
