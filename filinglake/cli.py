@@ -1,6 +1,7 @@
 """Run a job, a stream or a query on a lake.
 
-A job prints its summary as one line of JSON. The exit status is 1 if rows failed and 2 if a setting is wrong.
+A job prints its summary as one line of JSON, and any report, such as a price load's plan, to standard error. The exit
+status is 1 if rows failed and 2 if a setting is wrong.
 """
 
 import argparse
@@ -28,6 +29,7 @@ from filinglake.streaming.runner import Pace
 JOBS = {
     "daily": daily.daily_run,
     "run-due-polls": schedule.run_due_polls,
+    "run-due-deliveries": schedule.run_due_deliveries,
     "fetch-filings": filings.fetch_filings,
     "download-pdfs": pdfs.download_pdfs,
     "extract-statements": statements.extract_statements,
@@ -87,6 +89,7 @@ def _imported(name: str) -> Callable:
 SETTINGS = {
     "run_date": {"type": date.fromisoformat, "help": "the last day to load prices for; today unless given"},
     "run_id": {"help": "names the run; a run that is started again under its id resumes"},
+    "reread": {"action": "store_true", "help": "open all landed files, also those that earlier runs have read"},
     "lookback_hours": {"type": int, "help": "how long before its poll a record may have been filed"},
     "lookback_days": {"type": int, "help": "how many days of news before a filing are assessed"},
     "forms": {"help": "form types, separated by commas; empty for all"},
@@ -115,9 +118,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> int:
-    summary = args.function(_lake(spark, args), **_settings(args)).summary
-    print(json.dumps(summary))
-    return 1 if summary["failed"] else 0
+    result = args.function(_lake(spark, args), **_settings(args))
+    for line in result.report.lines() if result.report else ():
+        print(line, file=sys.stderr)
+    print(json.dumps(result.summary))
+    return 1 if result.summary["failed"] else 0
 
 
 def _run_stream(spark: SparkSession, args: argparse.Namespace) -> int:

@@ -1,7 +1,7 @@
 """Dates and instants. Days are UTC days, whatever the session time zone."""
 
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,6 +38,16 @@ def day_start(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
+def from_micros(micros: int) -> datetime:
+    """The instant so many microseconds after 1970 began, in UTC."""
+    return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros)
+
+
+def fetched_until(instant: datetime | None) -> Column:
+    """Whether a landed record was not fetched after an instant, if one is given. Never null."""
+    return F.coalesce(F.col("fetched_at") <= instant, F.lit(True)) if instant else F.lit(True)
+
+
 def in_months(instant: str, months: Iterable[date]) -> Column:
     """Whether an instant lies in one of the UTC months that start on these days, as ranges that a scan can use."""
     starts = set(months)

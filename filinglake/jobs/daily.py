@@ -7,7 +7,7 @@ from itertools import count
 
 from filinglake.functions.text import setting_list
 from filinglake.jobs import filings, pdfs, prices, ratios, statements, texts
-from filinglake.jobs.run import JobResult, JobRun, check_not_negative, fingerprint
+from filinglake.jobs.run import JobResult, JobRun, check_not_negative, fingerprint, run_unfinished
 from filinglake.operators.inference import PdfReader, TextModel
 from filinglake.plans.feed import LOOKBACK_HOURS
 from filinglake.plans.news import LOOKBACK_DAYS
@@ -56,10 +56,7 @@ def daily_run(
         "price_loader": partial(prices.load_prices, run_date=run_date),
         "ratio_calculator": partial(ratios.calculate_ratios, match_tags=match_tags),
     }
-    summaries = [
-        JobRun(lake, name, run.run_id).kept_summary() or job(lake, run_id=run.run_id).summary
-        for name, job in jobs.items()
-    ]
+    summaries = run_unfinished(lake, run.run_id, jobs)
     appended = lake.table("financial_ratios").written(JobRun(lake, "ratio_calculator", run.run_id).label)
     return run.finish(appended, jobs=summaries, failed=sum(summary["failed"] for summary in summaries))
 

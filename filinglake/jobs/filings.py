@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions.text import accession, setting_list
-from filinglake.jobs.run import JobResult, JobRun, check_not_negative
+from filinglake.functions.times import fetched_until
+from filinglake.jobs.run import JobResult, JobRun, check_not_negative, fingerprint
 from filinglake.operators.counts import Counts
 from filinglake.operators.joins import lookup, prefilter, unbroadcast
 from filinglake.plans import feed, filings, tickers
@@ -24,26 +25,35 @@ def fetch_filings(
     forms: str | Iterable[str] | None = REPORT_FORMS,
     watchlist: str | Iterable[str] | None = None,
     until: datetime | None = None,
+    reread: bool = False,
     run_id: str | None = None,
 ) -> JobResult:
     """Append the feed's new filings to the filing table, with sector, industry and exchange.
 
-    Polls after ``until`` are left for later. Incomplete records go to ``feed_quarantine``. The summary's ``handover``
-    folder lists the links of the new filings, and of any that a stopped run appended and did not hand over.
+    Only feed files that no run with the same settings has finished are opened, unless all are to be ``reread``. Polls
+    after ``until`` are left for later. Incomplete records go to ``feed_quarantine``. The summary's ``handover`` folder
+    lists the links of the new filings, and of any that a stopped run appended and did not hand over.
     """
     check_not_negative(lookback_hours=lookback_hours)
     run = JobRun(lake, "fetch_filings", run_id)
-    names = [(ticker,) for ticker in setting_list(watchlist)]
-    watched = lake.spark.createDataFrame(names, "ticker string") if names else None
-    polled = lake.read("filing_feed").filter(F.col("fetched_at") <= until if until else F.lit(True))
-    records = feed.watched(feed.parse(polled), forms, watched, lookback_hours)
+    forms, watchlist = sorted(setting_list(forms)), sorted(setting_list(watchlist))
+    ledger = lake.ledger("filing_feed", f"{run.job_name}-{fingerprint([lookback_hours, forms, watchlist])}")
+    arrivals, is_due = ledger.open(everything=reread), fetched_until(until)
+    watched = lake.spark.createDataFrame([(name,) for name in watchlist], "ticker string") if watchlist else None
+    records = feed.watched(feed.parse(arrivals.rows.filter(is_due)), forms, watched, lookback_hours)
+
     processed, set_aside, handed_over = map(Counts, ("processed", "set_aside", "handed_over"))
-    lake.table("feed_quarantine").append_new(feed.rejected(records), run.label, set_aside)
+    lake.table("feed_quarantine").append_new(feed.rejected(records), counts=set_aside)
     records = materialize(feed.without_repeats(records))
-    save_profiles(lake, records, run.label)
+    save_profiles(lake, records)
+    # A resumed run appends nothing more, so what has landed since its stop stays unread.
+    is_resumed = lake.table("filing_metadata").written(run.label) is not None
     added = append_filings(lake, unstored(lake, records), run.label, processed)
+    if arrivals.count and not is_resumed:
+        unfinished = arrivals.rows.filter(~is_due).select("file_path").distinct()
+        ledger.enter(arrivals.files.join(unfinished, "file_path", "left_anti"))
     handover = run.export(_not_handed_over(lake, run).select(*FILING_KEY, "filing_url"), handed_over)
-    return run.finish(added, **processed, **set_aside, **handed_over, handover=handover)
+    return run.finish(added, files_read=arrivals.count, **processed, **set_aside, **handed_over, handover=handover)
 
 
 def catch_up_filings(lake: Lake, lookback_hours: int = feed.LOOKBACK_HOURS) -> JobResult:
@@ -52,7 +62,7 @@ def catch_up_filings(lake: Lake, lookback_hours: int = feed.LOOKBACK_HOURS) -> J
     missed = materialize(
         feed.missed(feed.parse(lake.read("filing_feed")), lake.read("filing_metadata"), lookback_hours)
     )
-    save_profiles(lake, missed, run.label)
+    save_profiles(lake, missed)
     append_filings(lake, missed, run.label, counts := Counts("processed"))
     return run.finish(missed, **counts)
 
@@ -102,9 +112,9 @@ def unstored(lake: Lake, records: DataFrame) -> DataFrame:
     return feed.first_new(records, stored)
 
 
-def save_profiles(lake: Lake, records: DataFrame, label: str) -> None:
+def save_profiles(lake: Lake, records: DataFrame) -> None:
     """Make sure that the ticker cache has the best known profile for each ticker of these records."""
-    lake.table("ticker_cache").upsert(_new_profiles(lake, records), label)
+    lake.table("ticker_cache").upsert(_new_profiles(lake, records))
 
 
 def append_filings(lake: Lake, records: DataFrame, label: str, counts: Counts) -> DataFrame:

@@ -1,33 +1,49 @@
 """Jobs that load and look after the price table."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import UTC, date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.times import in_months
-from filinglake.jobs.run import JobResult, JobRun
+from filinglake.functions.times import fetched_until, in_months
+from filinglake.jobs.run import JobResult, JobRun, Report
 from filinglake.operators.counts import Counts
-from filinglake.operators.joins import prefilter
+from filinglake.operators.joins import lookup, missing_from, prefilter
+from filinglake.operators.rows import union_all
 from filinglake.plans import bars, prices
 from filinglake.session import materialize
+from filinglake.sources.files import spread_out
 from filinglake.sources.lake import Lake
 from filinglake.sources.table import COMPACTED
 
 
-def load_prices(lake: Lake, run_date: date | None = None, run_id: str | None = None) -> JobResult:
+def load_prices(
+    lake: Lake,
+    run_date: date | None = None,
+    until: datetime | None = None,
+    reread: bool = False,
+    run_id: str | None = None,
+) -> JobResult:
     """Append each watched ticker's bars after its last stored day, or ten years of them for a new ticker.
 
-    The run date, today unless given, is the last day loaded.
+    The run date, today unless given, is the last day loaded, and bars delivered after ``until`` are left for later.
+    Unless all are to be ``reread``, only new bar files are opened, and older ones that hold days of some ticker's
+    window. Each ticker's window and what came of it are kept in ``price_loads``, and are the run's report.
     """
     run = JobRun(lake, "price_loader", run_id)
-    windows = bars.load_windows(lake.read("filing_metadata"), current_marks(lake), run_date or datetime.now(UTC).date())
-    appended = lake.table("price_data").append(
-        bars.within_windows(bars.standardize(lake.read("price_bars", spread=True)), windows), run.label
+    table = lake.table("price_data")
+    appended, files_read = table.written(run.label), 0
+    marks = current_marks(lake) if appended is None else bars.high_water_marks(table.read(before=run.label))
+    windows = materialize(bars.load_windows(lake.read("filing_metadata"), marks, run_date or datetime.now(UTC).date()))
+    if appended is None:
+        appended, files_read = _append_due_bars(lake, windows, until, reread, run.label)
+    counts = Counts(
+        tickers_processed=F.expr("count_if(bars_appended > 0)"), rows_written=F.expr("coalesce(sum(bars_appended), 0)")
     )
-    tickers, rows = appended.select(F.count_distinct("ticker"), F.count("*")).first()
-    return run.finish(appended, tickers_processed=tickers, rows_written=rows)
+    loads = lake.table("price_loads").replace(bars.load_outcomes(windows, appended), run.label, counts)
+    return replace(run.finish(appended, files_read=files_read, **counts), report=Report(loads, ["ticker"]))
 
 
 def import_bars(lake: Lake) -> JobResult:
@@ -83,3 +99,27 @@ def current_marks(lake: Lake) -> DataFrame:
         return kept.replace(bars.high_water_marks(table.read()), labels[-1])
     marks = kept.read().union(bars.high_water_marks(table.rows_of(since)))
     return kept.replace(marks.groupBy("ticker").agg(F.max("last_price_date").alias("last_price_date")), labels[-1])
+
+
+def _append_due_bars(
+    lake: Lake, windows: DataFrame, until: datetime | None, reread: bool, label: str
+) -> tuple[DataFrame, int]:
+    """Append the landed bars that lie in the windows. Returns them, and how many files were opened.
+
+    What a file holds for later, of tickers that are not watched or days that are not due, is noted in ``waiting_bars``.
+    If the price table is replaced its marks may move back, so the load then starts on a new page of the ledger.
+    """
+    table, waiting = lake.table("price_data"), lake.table("waiting_bars")
+    replaced = (write for write in table.versions() if write.kind == "replace" and not write.label.startswith(COMPACTED))
+    ledger = lake.ledger("price_bars", f"price_loader-{max((write.number for write in replaced), default=0)}")
+    spans = lookup(waiting.read(), windows, ["ticker"]).filter("last_price_date IS NULL OR last_day > last_price_date")
+    arrivals = ledger.open(again=spans.filter("first_day < end_date AND last_day >= start_date"), everything=reread)
+
+    standard = bars.standardize(spread_out(arrivals.rows), "file_path")
+    unstored = materialize(bars.beyond_marks(standard, windows, fetched_until(until)))
+    appended = table.append(bars.latest_versions(unstored.filter("is_due").drop("file_path")), label)
+    if arrivals.count:
+        unopened = missing_from(spans, arrivals.files, ["file_path"])
+        waiting.replace(union_all([unopened, bars.waiting_spans(unstored)]))
+        ledger.enter(arrivals.files)
+    return appended, arrivals.count

@@ -6,11 +6,13 @@ import logging
 import re
 import time
 import uuid
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from itertools import chain
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from filinglake.operators.counts import Counts
 from filinglake.sources.lake import Lake
@@ -38,12 +40,26 @@ STATUSES = {
 STILL_PENDING = ("beyond_limit", "no_ratios_yet")
 
 
+@dataclass(frozen=True)
+class Report:
+    """Rows for a person to read. They are sorted only when someone asks for their lines."""
+
+    rows: DataFrame
+    order: Sequence[str]
+
+    def lines(self) -> Iterator[str]:
+        """One JSON object per row, in order, fetched a partition at a time."""
+        line = F.to_json(F.struct("*"), {"timeZone": "UTC", "ignoreNullFields": "false"})
+        return (row[0] for row in self.rows.orderBy(*self.order).select(line).toLocalIterator())
+
+
 @dataclass(frozen=True)
 class JobResult:
-    """The rows that a job wrote or decided on, and its summary."""
+    """The rows that a job wrote or decided on, its summary, and any report that its command prints."""
 
     rows: DataFrame
     summary: dict
+    report: Report | None = None
 
 
 class JobRun:
@@ -102,6 +118,11 @@ class JobRun:
         return JobResult(rows, summary)
 
 
+def run_unfinished(lake: Lake, run_id: str, jobs: Mapping[str, Callable[..., JobResult]]) -> list[dict]:
+    """Run, in order, those of the named jobs that have left no summary in this run, and give the summaries of all."""
+    return [JobRun(lake, name, run_id).kept_summary() or job(lake, run_id=run_id).summary for name, job in jobs.items()]
+
+
 def fingerprint(settings: object) -> str:
     """A short name for plain settings, such as numbers and lists of texts."""
     return hashlib.sha256(json.dumps(settings).encode()).hexdigest()[:12]

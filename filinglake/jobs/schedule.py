@@ -1,19 +1,24 @@
-"""The five filing jobs, run once for every poll of the feed, with a record of which run stored each file."""
+"""Catching up: running the jobs for every poll of the feed, and every delivery of bars, that has had no run yet."""
 
-from datetime import UTC, datetime, timedelta
+from dataclasses import replace
+from datetime import datetime
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions import pdf
 from filinglake.functions.paths import KINDS
-from filinglake.jobs import filings, pdfs, statements, texts
-from filinglake.jobs.run import JobResult, JobRun
+from filinglake.functions.times import from_micros
+from filinglake.jobs import filings, pdfs, prices, ratios, statements, texts
+from filinglake.jobs.run import JobResult, JobRun, Report, run_unfinished
+from filinglake.operators.counts import Counts
 from filinglake.operators.inference import PdfReader, TextModel
 from filinglake.operators.joins import missing_from
 from filinglake.operators.rows import union_all
 from filinglake.plans import feed, worklists
-from filinglake.schemas import STATEMENTS
+from filinglake.schemas import RATIOS, STATEMENTS
 from filinglake.session import materialize
 from filinglake.sources.bucket import Contents
 from filinglake.sources.lake import Lake
@@ -26,6 +31,8 @@ WRITERS = {
     "analysis": "qualitative_analysis_job",
 }
 
+_READER = "schedule"
+
 
 def run_due_polls(lake: Lake, model: TextModel | None = None, pdf_reader: PdfReader | None = None) -> JobResult:
     """Run the five filing jobs for every poll of the feed that has had no run yet, and return the files they stored.
@@ -39,9 +46,8 @@ def run_due_polls(lake: Lake, model: TextModel | None = None, pdf_reader: PdfRea
     passes = [last.label for last in started.versions()[-1:] if finished.written(last.label) is None]
     summaries = [summary for name in passes for summary in _catch_up(lake, name, model, pdf_reader)]
 
-    polls = lake.read("filing_feed").selectExpr("fetched_at AS run_at").dropna().distinct()
-    due = materialize(polls.join(finished.read(), "run_at", "left_anti"))
-    if not due.isEmpty():
+    due = materialize(_due(lake, "filing_feed", finished.name), counts := Counts("polls"))
+    if counts["polls"]:
         passes.append(f"polls-{started.version + 1:08d}")
         started.replace(due, passes[-1])
         summaries += _catch_up(lake, passes[-1], model, pdf_reader)
@@ -50,20 +56,95 @@ def run_due_polls(lake: Lake, model: TextModel | None = None, pdf_reader: PdfRea
     return run.finish(stored, jobs=summaries, failed=sum(summary["failed"] for summary in summaries))
 
 
+def run_due_deliveries(lake: Lake) -> JobResult:
+    """Load prices and compute ratios for every delivery of bars that has had no run yet, from what was known then.
+
+    Before each delivery, the polls up to it are fetched and their statements extracted; later polls follow at the end.
+    ``delivery_loads`` gets a row per delivery and watched ticker, and ``extracted_polls`` and ``finished_deliveries``
+    name the runs that hold the summaries. The result is the same whether the runs are on time, overdue or resumed.
+    """
+    run = JobRun(lake, "scheduled_deliveries")
+    polls = _in_order(_due(lake, "filing_feed", "extracted_polls"))
+    summaries, loads = [], [lake.table("delivery_loads").rows_of([])]
+    for delivery in _in_order(_due(lake, "price_bars", "finished_deliveries")):
+        summaries += _extract_polls(lake, [poll for poll in polls if poll <= delivery])
+        polls = [poll for poll in polls if poll > delivery]
+        summaries += _load_delivery(lake, delivery)
+        loads.append(lake.table("delivery_loads").written(_run_id("delivery", delivery)))
+    summaries += _extract_polls(lake, polls)
+    result = run.finish(union_all(loads), jobs=summaries, failed=sum(summary["failed"] for summary in summaries))
+    return replace(result, report=Report(result.rows, ["run_at", "ticker"]))
+
+
+def _due(lake: Lake, name: str, finished: str) -> DataFrame:
+    """The ``run_at`` of each poll or delivery of an input that a table of finished runs lacks. Opens only new files."""
+    ledger, times = lake.ledger(name, _READER), lake.table(f"{name}_times")
+    if (arrivals := ledger.open()).count:
+        times.append(arrivals.rows.selectExpr("fetched_at AS run_at", "file_path").dropna().distinct())
+        ledger.enter(arrivals.files)
+    return times.read().select("run_at").distinct().join(lake.read(finished), "run_at", "left_anti")
+
+
+def _in_order(due: DataFrame) -> list[datetime]:
+    """The instants of overdue runs, of which there are a few for each day that was missed."""
+    return sorted(from_micros(row[0]) for row in due.select(F.unix_micros("run_at")).collect())
+
+
+def _run_id(kind: str, instant: datetime) -> str:
+    return f"{kind}-{instant:%Y%m%dT%H%M%S.%f}"
+
+
+def _note_finished(lake: Lake, table: str, instants: list[datetime], run_id: str) -> None:
+    runs = pa.table({"run_at": instants, "run_id": [run_id] * len(instants)})
+    lake.table(table).append(lake.spark.createDataFrame(runs).coalesce(1), run_id)
+
+
+def _extract_polls(lake: Lake, polls: list[datetime]) -> list[dict]:
+    """Fetch and extract for consecutive polls at once, and give the jobs' summaries."""
+    if not polls:
+        return []
+    run_id = _run_id("poll", polls[-1])
+    jobs = {
+        "fetch_filings": partial(filings.fetch_filings, until=polls[-1]),
+        "financial_extraction": statements.extract_statements,
+    }
+    summaries = run_unfinished(lake, run_id, jobs)
+    _note_finished(lake, "extracted_polls", polls, run_id)
+    return summaries
+
+
+def _load_delivery(lake: Lake, delivery: datetime) -> list[dict]:
+    """Load prices and compute ratios as of one delivery, log what each ticker got, and give the jobs' summaries."""
+    run_id = _run_id("delivery", delivery)
+    jobs = {
+        "price_loader": partial(prices.load_prices, run_date=delivery.date(), until=delivery),
+        "ratio_calculator": ratios.calculate_ratios,
+    }
+    summaries = run_unfinished(lake, run_id, jobs)
+    loaded, rated = (JobRun(lake, name, run_id).label for name in jobs)
+    per_ticker = lake.table("financial_ratios").written(rated).groupBy("ticker").agg(
+        F.count("*").alias("ratio_rows"), sum(map(F.count, RATIOS)).alias("valid_ratios")
+    )
+    loads = lake.table("price_loads").written(loaded).join(per_ticker, "ticker", "left")
+    loads = loads.fillna(0, ["ratio_rows", "valid_ratios"]).withColumn("run_at", F.lit(delivery))
+    lake.table("delivery_loads").append(loads, run_id)
+    _note_finished(lake, "finished_deliveries", [delivery], run_id)
+    return summaries
+
+
 def _catch_up(lake: Lake, run_id: str, model: TextModel | None, pdf_reader: PdfReader | None) -> list[dict]:
     """Do what is left of the pass that was started under this id, and give its jobs' summaries."""
     polls = lake.table("started_polls").written(run_id)
     earlier = lake.table("objects_before_polls").replace(lake.bucket.listing().select("object_path"), run_id)
-    first, last = polls.select(F.unix_micros(F.min("run_at")), F.unix_micros(F.max("run_at"))).first()
-    first, last = (datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros) for micros in (first, last))
+    first, last = map(from_micros, polls.select(F.unix_micros(F.min("run_at")), F.unix_micros(F.max("run_at"))).first())
     jobs = {
-        "fetch_filings": lambda: filings.fetch_filings(lake, until=last, run_id=run_id),
-        "download_pdf": lambda: pdfs.download_pdfs(lake, run_id=run_id),
-        "financial_extraction": lambda: statements.extract_statements(lake, run_id=run_id),
-        "headline_assessment": lambda: texts.assess_headlines(lake, model=model, run_id=run_id),
-        "qualitative_analysis": lambda: texts.analyse_filings(lake, model, pdf_reader, run_id),
+        "fetch_filings": partial(filings.fetch_filings, until=last),
+        "download_pdf": pdfs.download_pdfs,
+        "financial_extraction": statements.extract_statements,
+        "headline_assessment": partial(texts.assess_headlines, model=model),
+        "qualitative_analysis": partial(texts.analyse_filings, model=model, pdf_reader=pdf_reader),
     }
-    summaries = [JobRun(lake, name, run_id).kept_summary() or job().summary for name, job in jobs.items()]
+    summaries = run_unfinished(lake, run_id, jobs)
 
     # What the pass stored is read off the bucket, which also holds what a stopped attempt wrote.
     contents = lake.bucket.look()
@@ -80,7 +161,9 @@ def _catch_up(lake: Lake, run_id: str, model: TextModel | None, pdf_reader: PdfR
 def _later_paths(lake: Lake, run_id: str, contents: Contents, stored: DataFrame) -> DataFrame:
     """The paths that had to wait for a new filing, with the fetched_at of the poll that brought it."""
     known = lake.table("filing_metadata").read(before=JobRun(lake, "fetch_filings", run_id).label)
-    records = feed.parse(lake.read("filing_feed")).filter(feed.is_wanted_form() & feed.is_timely())
+    polls = lake.read("filing_feed_times").join(lake.table("started_polls").written(run_id), "run_at", "left_semi")
+    polled = lake.ledger("filing_feed", _READER).open(again=polls).rows
+    records = feed.parse(polled).filter(feed.is_wanted_form() & feed.is_timely())
     paths = F.explode(F.array(*(lake.layout.path(kind) for kind in KINDS if kind != "analysis"))).alias("object_path")
     own = materialize(feed.first_new(records, known).select(paths, "fetched_at").join(stored, "object_path", "semi"))
 

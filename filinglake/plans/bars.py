@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.functions.numbers import number, whole_number
@@ -21,7 +21,7 @@ PRICE_TEXTS = {"open_price": "open_text", "high_price": "high_text", "low_price"
 VALUE_COLUMNS = [*PRICE_TEXTS, "volume"]
 
 
-def standardize(raw_bars: DataFrame) -> DataFrame:
+def standardize(raw_bars: DataFrame, *further: str) -> DataFrame:
     """The bars with a readable time, under the price table's names and types. Unreadable values are null."""
     timed = computed_once(raw_bars, price_time=parse_time("bar_time")).filter("price_time IS NOT NULL")
     return timed.select(
@@ -31,6 +31,7 @@ def standardize(raw_bars: DataFrame) -> DataFrame:
         utc_day("price_time").alias("price_date"),
         *(number(text).alias(name) for name, text in PRICE_TEXTS.items()),
         whole_number("volume_text").alias("volume"),
+        *further,
     )
 
 
@@ -68,11 +69,26 @@ def load_windows(metadata: DataFrame, marks: DataFrame, run_date: date) -> DataF
     )
 
 
-def within_windows(bars: DataFrame, windows: DataFrame) -> DataFrame:
-    """The price rows that the bars add within their tickers' load windows."""
-    bounded = join_dimension(bars, windows.select("ticker", "start_date", "end_date"), ["ticker"], "inner", "bar_id")
-    due = bounded.filter("start_date <= price_date AND price_date < end_date").drop("start_date", "end_date")
-    return latest_versions(due).select(*PRICE_KEY, *VALUE_COLUMNS)
+def beyond_marks(bars: DataFrame, windows: DataFrame, is_delivered: Column) -> DataFrame:
+    """The bars that a load may yet append, and whether each ``is_due`` now, being in its ticker's load window."""
+    bounded = join_dimension(bars, windows.drop("load_kind"), ["ticker"], "left", "bar_id")
+    is_due = is_delivered & F.expr("coalesce(start_date <= price_date AND price_date < end_date, false)")
+    unstored = bounded.filter("ticker != '' AND (last_price_date IS NULL OR price_date > last_price_date)")
+    return unstored.select(*bars.columns, is_due.alias("is_due"))
+
+
+def waiting_spans(bars: DataFrame) -> DataFrame:
+    """Per file and ticker, the first_day and last_day of the bars that are not due."""
+    waiting = bars.filter("NOT is_due").groupBy("file_path", "ticker")
+    return waiting.agg(F.min("price_date").alias("first_day"), F.max("price_date").alias("last_day"))
+
+
+def load_outcomes(windows: DataFrame, appended: DataFrame) -> DataFrame:
+    """Add to each load window how many bars were appended in it, and the close of the last."""
+    loaded = appended.groupBy("ticker").agg(
+        F.count("*").alias("bars_appended"), F.max_by("adj_close", "price_time").alias("last_close")
+    )
+    return windows.join(loaded, "ticker", "left").fillna(0, "bars_appended")
 
 
 def judge_deliveries(bars: DataFrame, marks: DataFrame) -> DataFrame:

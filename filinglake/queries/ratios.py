@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.jobs import ratios as jobs
 from filinglake.jobs.daily import daily_run
+from filinglake.jobs.schedule import run_due_deliveries
 from filinglake.jobs.statements import readable_files
 from filinglake.plans import filings, metrics, ratios, statements, stored_ratios, worklists
 from filinglake.queries.prices import RUN_DATE
@@ -23,6 +24,11 @@ def daily_run_all_jobs(spark: SparkSession, folder: str, run_date: date = RUN_DA
     return daily_run(Lake.trial(spark, folder), run_date, run_id="trial").rows
 
 
+def scheduled_price_ratio_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """The bars and ratios that each watched ticker gets when both jobs run after every delivery of bars."""
+    return run_due_deliveries(Lake.trial(spark, folder)).rows
+
+
 def ratio_full_recompute(spark: SparkSession, folder: str) -> DataFrame:
     """The ratios of every filing, rebuilt from scratch, with the prior filing and price behind them."""
     rebuilt = jobs.recompute_ratios(Lake.trial(spark, folder)).rows

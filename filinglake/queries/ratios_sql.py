@@ -2,19 +2,8 @@
 
 from filinglake.queries.feed_sql import PROFILE_TERMS
 from filinglake.queries.prices_sql import LOAD_TERMS
-from filinglake.queries.shared_sql import (
-    RATIO_NAMES,
-    TERMS,
-    divide,
-    each,
-    finite,
-    is_ascii,
-    price,
-    prior,
-    snake_case,
-    statement,
-    utc,
-)
+from filinglake.queries.shared_sql import RATIO_NAMES, TERMS, divide, each, finite, price, prior, statement, utc
+from filinglake.queries.statements_sql import EXTRACTABLE, NEW_CELLS
 
 _NEW_RATIOS = f"""
     SELECT ticker, accession_number, report_end_date, filed_date, {RATIO_NAMES}, shares_outstanding, data_source
@@ -22,6 +11,13 @@ _NEW_RATIOS = f"""
 
 NEW_RATIOS = statement(_NEW_RATIOS)
 
+_UNEXTRACTED = f"{EXTRACTABLE} AND accession_number NOT IN (SELECT accession_number FROM statement_files)"
+
+_NEW_FILES = """
+    SELECT ticker, accession_number, statement_name, list(name ORDER BY name) AS header,
+        list(amount::TEXT ORDER BY name) AS cells
+    FROM new_cells GROUP BY ALL"""
+
 # The same, with the filings, prices and statements that the earlier jobs of a daily run add.
 DAILY_RUN_RATIOS = statement(
     _NEW_RATIOS,
@@ -29,24 +25,55 @@ DAILY_RUN_RATIOS = statement(
     **LOAD_TERMS,
     filing_rows=TERMS["filing_rows"] + " UNION ALL BY NAME SELECT * FROM new_filings",
     prices=TERMS["prices"] + " UNION ALL BY NAME SELECT *, price_time::DATE AS price_date FROM loaded",
-    unextracted=f"""
-        SELECT * FROM reports SEMI JOIN intact USING (filing_url) ANTI JOIN statement_files USING (accession_number)
-        WHERE {is_ascii("ticker || accession_number")}""",
-    new_cells=f"""
-        SELECT ticker, accession_number, statement_name, {snake_case("tag")} AS name,
-            first(amount ORDER BY tag) AS amount
-        FROM extracted SEMI JOIN unextracted USING (ticker, accession_number) WHERE name != 'shares_outstanding'
-        GROUP BY ALL
-        UNION ALL
-        SELECT ticker, accession_number, unnest(['balance_sheet', 'income_statement', 'cash_flow']),
-            'shares_outstanding',
-            unnest([shares_outstanding, NULL, NULL])
-        FROM unextracted LEFT JOIN share_counts USING (filing_url)""",
-    readable=TERMS["readable"]
-    + """ UNION ALL BY NAME
-        SELECT ticker, accession_number, statement_name, list(name ORDER BY name) AS header,
-            list(amount::TEXT ORDER BY name) AS cells
-        FROM new_cells GROUP BY ALL""",
+    to_extract=_UNEXTRACTED,
+    new_cells=NEW_CELLS,
+    readable=f"{TERMS['readable']} UNION ALL BY NAME {_NEW_FILES}",
+)
+
+
+def _as_known(rows: str, is_known: str = "true") -> str:
+    """A copy of the rows for each delivery that knows them, under a ticker that is that delivery's alone."""
+    return f"""SELECT r.* REPLACE (d.run_at::TEXT || '|' || ticker AS ticker)
+        FROM ({rows}) r JOIN deliveries d ON coalesce({is_known}, true) WHERE r.ticker != ''"""
+
+
+# Stated without a loop: a bar has its one chance in the first run that may take it, and each run has its own world.
+DELIVERY_LOADS = statement(
+    f"""
+    SELECT run_at, ticker, start_date, coalesce(bars_appended, 0) AS bars_appended, last_close,
+        count(world) AS ratio_rows, {each("count(@)", between=" + ")} AS valid_ratios
+    FROM plans
+    LEFT JOIN (
+        SELECT run_at, ticker, count(*) AS bars_appended, last(adj_close ORDER BY price_time) AS last_close
+        FROM loaded GROUP BY ALL) USING (run_at, ticker)
+    LEFT JOIN rated ON world = run_at::TEXT || '|' || ticker
+    GROUP BY ALL""",
+    deliveries=f"SELECT DISTINCT {utc('fetched_at')} AS run_at FROM price_bars",
+    watched="""
+    SELECT DISTINCT run_at, ticker
+    FROM (SELECT ticker FROM filing_metadata UNION ALL BY NAME SELECT ticker, fetched_at FROM new_records)
+    JOIN deliveries ON coalesce(fetched_at <= run_at, true) WHERE ticker != ''""",
+    offered="""
+    SELECT * FROM bars JOIN watched USING (ticker) WHERE fetched_at <= run_at AND price_date <= run_at::DATE
+    QUALIFY run_at = min(run_at) OVER (PARTITION BY bar_id)""",
+    plans="""
+    SELECT w.run_at, w.ticker,
+        if(last_price_date IS NOT NULL OR bool_or(o.price_date >= o.run_at::DATE - 3652),
+            greatest(last_price_date, max(o.price_date)) + 1, w.run_at::DATE - 3652) AS start_date
+    FROM watched w LEFT JOIN marks USING (ticker) LEFT JOIN offered o ON o.ticker = w.ticker AND o.run_at < w.run_at
+    GROUP BY w.run_at, w.ticker, last_price_date""",
+    loaded="""
+    SELECT run_at, ticker, price_time, price_date, adj_close FROM offered JOIN plans USING (run_at, ticker)
+    WHERE price_date >= start_date
+    QUALIFY row_number() OVER (PARTITION BY ticker, price_time ORDER BY fetched_at DESC, bar_id DESC) = 1""",
+    filing_rows=_as_known(f"{TERMS['filing_rows']} UNION ALL BY NAME FROM new_records", "fetched_at <= d.run_at"),
+    prices=_as_known(f"{TERMS['prices']} UNION ALL BY NAME FROM loaded", "r.run_at <= d.run_at"),
+    to_extract=f"{_UNEXTRACTED} AND split_part(ticker, '|', 1)::TIMESTAMP >= (SELECT min(fetched_at) FROM feed)",
+    new_cells=NEW_CELLS,
+    readable=f"{_as_known(TERMS['readable'])} UNION ALL BY NAME {_NEW_FILES}",
+    rated=f"""
+    SELECT ticker AS world, {RATIO_NAMES} FROM ({_NEW_RATIOS})
+    QUALIFY rank() OVER (PARTITION BY accession_number ORDER BY split_part(ticker, '|', 1)::TIMESTAMP) = 1""",
 )
 
 RECOMPUTED_RATIOS = statement(

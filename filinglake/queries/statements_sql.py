@@ -1,9 +1,21 @@
 """The statement-file queries in DuckDB SQL."""
 
-from filinglake.queries.shared_sql import each, is_ascii, statement
+from filinglake.queries.shared_sql import each, is_ascii, snake_case, statement
 
 _STATEMENTS = "income_statement, balance_sheet, cash_flow"
 
+EXTRACTABLE = f"SELECT * FROM reports SEMI JOIN intact USING (filing_url) WHERE {is_ascii('ticker || accession_number')}"
+
+# The cells of the statement files that are written for the reports in a subquery named to_extract.
+NEW_CELLS = f"""
+    SELECT ticker, accession_number, statement_name, {snake_case("tag")} AS name, first(amount ORDER BY tag) AS amount
+    FROM extracted SEMI JOIN to_extract USING (ticker, accession_number) WHERE name != 'shares_outstanding'
+    GROUP BY ALL
+    UNION ALL
+    SELECT ticker, accession_number, unnest(['balance_sheet', 'income_statement', 'cash_flow']), 'shares_outstanding',
+        unnest([shares_outstanding, NULL, NULL])
+    FROM to_extract LEFT JOIN share_counts USING (filing_url)"""
+
 EXTRACTED_VALUES = statement(f"""
     SELECT * FROM extracted ANTI JOIN statement_files USING (accession_number)
     WHERE {is_ascii("ticker || accession_number")}""")

@@ -80,6 +80,9 @@ _PRICE = (
 FILE_STAMP = {"object_path": "string", "size_bytes": "bigint", "modified_at": "timestamp"}
 
 _OBJECTS = TableSpec(FILE_STAMP | {"payload": "binary"}, key=("object_path",), cluster_by=("object_path",))
+_LEDGER = TableSpec(_strings("reader", "file_path") | {"size_bytes": "bigint", "modified_at": "timestamp"})
+_FETCH_TIMES = TableSpec({"run_at": "timestamp", "file_path": "string"})
+_FINISHED_RUNS = TableSpec({"run_at": "timestamp", "run_id": "string"})
 
 # Delivered by outside sources and never written by the jobs.
 INPUTS = {
@@ -140,8 +143,19 @@ TABLES = {
     "ticker_cache": TableSpec(_strings("ticker", "cik", "sic", "exchange_name", "sector", "industry"), key=("ticker",)),
     "bucket_objects": _OBJECTS,
     "corrected_objects": _OBJECTS,
+    "filing_feed_ledger": _LEDGER,
+    "price_bars_ledger": _LEDGER,
+    "filing_feed_times": _FETCH_TIMES,
+    "price_bars_times": _FETCH_TIMES,
+    "waiting_bars": TableSpec(_strings("file_path", "ticker") | {"first_day": "date", "last_day": "date"}),
     "started_polls": TableSpec({"run_at": "timestamp"}),
-    "finished_polls": TableSpec({"run_at": "timestamp", "run_id": "string"}),
+    "finished_polls": _FINISHED_RUNS,
+    "extracted_polls": _FINISHED_RUNS,
+    "finished_deliveries": _FINISHED_RUNS,
+    "delivery_loads": TableSpec(
+        {"run_at": "timestamp", "ticker": "string", "start_date": "date", "bars_appended": "bigint"}
+        | {"last_close": "double", "ratio_rows": "bigint", "valid_ratios": "bigint"}
+    ),
     "scheduled_objects": TableSpec(_strings("object_path", "job_name") | {"run_at": "timestamp"}),
     "appended_bars": TableSpec(_PRICE | {"fetched_at": "timestamp", "bar_id": "bigint"}, key=("ticker", "price_time")),
     "feed_quarantine": TableSpec({}, key=("feed_id",)),

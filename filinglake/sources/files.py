@@ -32,16 +32,9 @@ class Files:
         system, located = self._locate(path)
         return system.getFileStatus(located).getLen()
 
-    def tree_size(self, path: str) -> tuple[int, int]:
-        """The number of files at or below a path, and their bytes."""
+    def is_folder(self, path: str) -> bool:
         system, located = self._locate(path)
-        summary = system.getContentSummary(located)
-        return summary.getFileCount(), summary.getLength()
-
-    def modified(self, path: str) -> int | None:
-        """When a path last changed, or None if it is absent. A folder changes when it gains or loses an entry."""
-        system, located = self._locate(path)
-        return system.getFileStatus(located).getModificationTime() if system.exists(located) else None
+        return system.getFileStatus(located).isDirectory()
 
     def qualified(self, path: str) -> str:
         """The path with its scheme, as Spark reports it."""

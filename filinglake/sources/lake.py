@@ -19,6 +19,7 @@ from filinglake.session import scratch_folder, tune
 from filinglake.sources import landed, sic
 from filinglake.sources.bucket import Bucket
 from filinglake.sources.files import Files, literal, spread_out
+from filinglake.sources.ledger import Ledger
 from filinglake.sources.listing import Lister
 from filinglake.sources.table import Table
 
@@ -99,6 +100,11 @@ class Lake:
             return landed.read_input(self.spark, name, literal(path), _format(path))
         return sic.default_rules(self.spark) if name == "sic_ranges" else no_rows(self.spark, INPUTS[name].ddl)
 
+    def ledger(self, name: str, reader: str) -> Ledger:
+        """Where the named reader stands among the landed files of an input."""
+        path = self.locate(name)
+        return Ledger(self.table(f"{name}_ledger"), name, path, _format(path), reader)
+
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A landed input as a stream of arriving files."""
         path = self.locate(name)

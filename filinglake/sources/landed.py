@@ -31,6 +31,21 @@ def read_input(spark: SparkSession, name: str, path: str, file_format: str) -> D
     return special(spark, path) if special else records(spark.read, INPUTS[name].ddl, path, file_format)
 
 
+def read_files(reader: DataFrameReader, name: str, paths: list[str], file_format: str) -> DataFrame:
+    """The rows of some files of an input that is made of records, each with its ``file_path``."""
+    if (name, file_format) == ("price_bars", "csv"):
+        return bar_csv_files(reader, paths)
+    return records(reader, INPUTS[name].ddl, paths, file_format).select("*", "_metadata.file_path")
+
+
+def file_stamps(spark: SparkSession, path: str) -> DataFrame:
+    """file_path, size_bytes and modified_at of the files that a reader would find at a path. None is opened."""
+    files = spark.read.load(path, "binaryFile")
+    return files.select(*(f"_metadata.file_{fact}" for fact in ("path", "size", "modification_time"))).toDF(
+        "file_path", "size_bytes", "modified_at"
+    )
+
+
 def stream_input(reader: DataStreamReader, name: str, path: str, file_format: str) -> DataFrame:
     """An input's files as they land at a path."""
     if (name, file_format) == ("filing_documents", "files"):
@@ -40,7 +55,7 @@ def stream_input(reader: DataStreamReader, name: str, path: str, file_format: st
     return records(reader, INPUTS[name].ddl, path, file_format)
 
 
-def records(reader: Reader, schema: str, path: str, file_format: str) -> DataFrame:
+def records(reader: Reader, schema: str, path: str | list[str], file_format: str) -> DataFrame:
     """Parquet or JSON lines, where an absent column is null; or CSV with exactly the declared header."""
     if file_format not in ("parquet", "json", "csv"):
         raise ValueError(f"cannot read {path} as {file_format}")
@@ -76,14 +91,14 @@ def document_files(spark: SparkSession, path: str) -> DataFrame:
     return statement_documents(spark.read, path).join(pdfs, "filing_url", "full")
 
 
-def bar_csv_files(spark: SparkSession, path: str) -> DataFrame:
+def bar_csv_files(reader: DataFrameReader, path: str | list[str]) -> DataFrame:
     """Bars from CSV files, each read by its own header, under the declared names or a vendor's.
 
     The header is the first line that is not blank. An absent value column is null. Without a ticker column the file's
     name is the ticker, without fetched_at its modification time is the time of delivery, and without bar_id the rows
     are numbered in their order, from a start that depends on the file's path.
     """
-    lines = spark.read.text(path).filter("value != ''")
+    lines = reader.text(path).filter("value != ''")
     lines = lines.select(
         "_metadata.file_path",
         "_metadata.file_block_start",
@@ -113,6 +128,7 @@ def bar_csv_files(spark: SparkSession, path: str) -> DataFrame:
         .otherwise(F.try_url_decode(stem("file_path")))
         .alias("ticker"),
         *(value.alias(name) for name, value in values.items()),
+        "file_path",
     )
 
 
@@ -123,5 +139,5 @@ def _link() -> Column:
 _SPECIAL_READERS = {
     ("ticker_sic_map", "json"): ticker_map_documents,
     ("filing_documents", "files"): document_files,
-    ("price_bars", "csv"): bar_csv_files,
+    ("price_bars", "csv"): lambda spark, path: bar_csv_files(spark.read, path).drop("file_path"),
 }

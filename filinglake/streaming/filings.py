@@ -30,7 +30,7 @@ def ingest_filings(lake: Lake, pace: Pace = Pace(), lookback_hours: int = feed.L
         new = unstored(lake, records.filter("status = 'timely'"))
         # The log comes first: once the filing table has the rows, a replayed batch could not tell that they were new.
         logged = lake.table("ingested_filings").append(new, run.label)
-        save_profiles(lake, logged, run.label)
+        save_profiles(lake, logged)
         append_filings(lake, logged, run.label, counts := Counts("processed"))
         run.finish(logged, **counts, records=count_by(records))
 

@@ -1,6 +1,7 @@
 """Small lakes for tests. All companies, numbers and texts in the tests are made up."""
 
 import json
+import os
 from datetime import UTC, date, datetime
 from pathlib import Path
 
@@ -57,6 +58,14 @@ def put_files(folder: Path, files: dict[str, str | bytes]) -> Path:
     return folder
 
 
+def spoil(*paths: Path) -> None:
+    """Fill files with junk but keep their sizes and times, so that only opening them can show it."""
+    for path in paths:
+        before = path.stat()
+        path.write_bytes(b"?" * before.st_size)
+        os.utime(path, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+
 def files_in(folder: Path) -> dict[str, bytes]:
     return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
 

@@ -82,6 +82,7 @@ SQL = {
     prices.forward_return_90d: prices_sql.FORWARD_RETURNS,
     ratios.ratio_calculator_job: ratios_sql.NEW_RATIOS,
     ratios.daily_run_all_jobs: ratios_sql.DAILY_RUN_RATIOS,
+    ratios.scheduled_price_ratio_runs: ratios_sql.DELIVERY_LOADS,
     ratios.ratio_full_recompute: ratios_sql.RECOMPUTED_RATIOS,
     ratios.ratio_worklist: ratios_sql.RATIO_QUEUE,
     ratios.ratio_null_backfill: ratios_sql.BACKFILLED_RATIOS,
