@@ -5,10 +5,12 @@ import sys
 from pyspark import cloudpickle
 
 from filinglake.functions.paths import Layout
+from filinglake.operators.inference import BatchModel
+from filinglake.operators.model_process import UnreadableInput
 from filinglake.session import build_session
 from filinglake.sources.lake import Lake
 
-__all__ = ["Lake", "Layout", "build_session"]
+__all__ = ["BatchModel", "Lake", "Layout", "UnreadableInput", "build_session"]
 
 # The few Python helpers that run inside tasks travel with the task, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -43,6 +43,7 @@ JOBS = {
     "compact-filings": filings.compact_filings,
     "reclassify-sectors": filings.reclassify_sectors,
     "check-pdfs": pdfs.check_pdfs,
+    "split-prose": pdfs.split_prose,
     "resume-extractions": statements.resume_extractions,
     "update-statement-uris": statements.update_statement_uris,
     "import-statement-files": statements.import_statement_files,
@@ -95,8 +96,10 @@ SETTINGS = {
     "forms": {"help": "form types, separated by commas; empty for all"},
     "watchlist": {"help": "tickers, separated by commas; empty for all"},
     "limit": {"type": int, "help": "how many of the newest filings to take; 0 for all"},
-    "model": {"type": _imported, "metavar": "MODULE:FUNCTION", "help": "a function from request to answer"},
-    "pdf_reader": {"type": _imported, "metavar": "MODULE:FUNCTION", "help": "a function from PDF to text"},
+    "model": {"type": _imported, "metavar": "MODULE:NAME", "help": "a BatchModel, or a function of one request"},
+    "pdf_reader": {"type": _imported, "metavar": "MODULE:NAME", "help": "the same, from a PDF's bytes to its text"},
+    "time_limit": {"type": float, "metavar": "SECONDS", "help": "how long one call of a model or reader may take"},
+    "passage_chars": {"type": int, "help": "the most characters of prose in one passage"},
     "split": {"type": date.fromisoformat, "help": "learn from what was known before this day and score the rest"},
     "reuse": {"action": "store_true", "help": "score with the model that was saved last"},
     "match_tags": {"action": "store_true", "help": "let companies' own tags fill in for missing standard ones"},

@@ -8,6 +8,12 @@ from filinglake.functions.text import column
 # Anything shorter is an error page or a stub.
 MIN_PDF_BYTES = 100
 
+# A model is given a filing's prose in passages of at most this many characters.
+PASSAGE_CHARS = 4000
+
+# The escapes of a PDF string that do not stand for their own second character. An escaped line break is no character.
+_ESCAPES = {r"\n": "\n", r"\r": "\r", r"\t": "\t", r"\b": "\b", r"\f": "\f", "\\\n": "", "\\\r": "", "\\\r\n": ""}
+
 # A literal string shown with the Tj operator. Parentheses inside it are escaped or come in pairs.
 _SHOWN_TEXT = r"(?s)\(((?:[^()\\]++|\\.|\((?:[^()\\]++|\\.)*+\))*+)\)\s*+Tj"
 
@@ -30,9 +36,38 @@ def is_complete(payload: Column | str) -> Column:
     return has_header(payload) & has_trailer(payload)
 
 
+def shown_text(payload: Column | str) -> Column:
+    """The strings that the PDF shows with the Tj operator, in Latin-1 and unescaped, each followed by a line feed."""
+    lines = F.regexp_extract_all(F.decode(payload, "ISO-8859-1"), F.lit(_SHOWN_TEXT))
+    return F.array_join(F.array_append(F.transform(lines, _unescaped), ""), "\n")
+
+
+def hides_text(payload: Column | str) -> Column:
+    """Whether the PDF may hold text beyond ``shown_text``."""
+    content = F.decode(payload, "ISO-8859-1")
+    return content.rlike(_OTHER_TEXT) & F.regexp_replace(content, _SHOWN_TEXT, " ").rlike(_OTHER_TEXT)
+
+
 def prose(payload: Column | str) -> Column:
     """All text that the PDF shows, one line per text operator, or null if it may hold text that cannot be read here."""
-    content = F.decode(payload, "ISO-8859-1")
-    lines = F.regexp_extract_all(content, F.lit(_SHOWN_TEXT))
-    hides_text = content.rlike(_OTHER_TEXT) & F.regexp_replace(content, _SHOWN_TEXT, " ").rlike(_OTHER_TEXT)
-    return F.when(~hides_text, F.regexp_replace(F.array_join(lines, "\n"), r"\\([()\\])", "$1"))
+    return F.when(~hides_text(payload), F.rtrim(shown_text(payload), F.lit("\n")))
+
+
+def passages(text: Column | str, limit: int = PASSAGE_CHARS) -> Column:
+    """A text cut into pieces of at most ``limit`` characters, each after its last line feed if it has one."""
+    if limit < 1:
+        raise ValueError(f"a passage must hold at least one character, not {limit}")
+    pieces = F.regexp_extract_all(text, F.lit(rf"(?s).{{0,{limit - 1}}}\n|.{{1,{limit}}}+"), 0)
+    return F.when(F.octet_length(text).between(1, limit), F.array(text)).otherwise(pieces)
+
+
+def _unescaped(string: Column) -> Column:
+    named = F.create_map(*(F.lit(text) for pair in _ESCAPES.items() for text in pair))
+
+    def meant(piece: Column) -> Column:
+        octal = F.when(piece.rlike(r"^\\[0-7]"), F.char(F.conv(F.substr(piece, F.lit(2)), 8, 10).cast("int")))
+        escaped = F.coalesce(F.try_element_at(named, piece), octal, F.substr(piece, F.lit(2)))
+        return F.when(piece.startswith("\\"), escaped).otherwise(piece)
+
+    pieces = F.regexp_extract_all(string, F.lit(r"(?s)\\(?:[0-7]{1,3}|\r\n|.)|[^\\]++"), 0)
+    return F.when(string.contains("\\"), F.array_join(F.transform(pieces, meant), "")).otherwise(string)

@@ -8,7 +8,7 @@ from itertools import count
 from filinglake.functions.text import setting_list
 from filinglake.jobs import filings, pdfs, prices, ratios, statements, texts
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative, fingerprint, run_unfinished
-from filinglake.operators.inference import PdfReader, TextModel
+from filinglake.operators.inference import BatchModel, PdfReader, TextModel
 from filinglake.plans.feed import LOOKBACK_HOURS
 from filinglake.plans.news import LOOKBACK_DAYS
 from filinglake.schemas import INPUTS, REPORT_FORMS, WAREHOUSE_TABLES
@@ -26,6 +26,7 @@ def daily_run(
     limit: int = 0,
     model: TextModel | None = None,
     pdf_reader: PdfReader | None = None,
+    time_limit: float | None = None,
     match_tags: bool = False,
     run_id: str | None = None,
 ) -> JobResult:
@@ -39,8 +40,7 @@ def daily_run(
     settings = lookback_hours, forms, watchlist, lookback_days, limit, bool(model), bool(pdf_reader), match_tags
     run = JobRun(lake, "daily_run", run_id) if run_id else _open_run(lake, f"{run_date}-{fingerprint(settings)}")
     check_not_negative(lookback_hours=lookback_hours, lookback_days=lookback_days, limit=limit)
-    if not all(function is None or callable(function) for function in (model, pdf_reader)):
-        raise ValueError("the text model and the PDF reader must be functions")
+    model, pdf_reader = (given and BatchModel.of(given, time_limit) for given in (model, pdf_reader))
     _check_lake(lake)
 
     for name in WAREHOUSE_TABLES:

@@ -1,14 +1,14 @@
-"""Jobs that store and check the filings' PDFs."""
+"""Jobs that store, check and cut up the filings' PDFs."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.pdf import MIN_PDF_BYTES
+from filinglake.functions.pdf import MIN_PDF_BYTES, PASSAGE_CHARS
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative
 from filinglake.operators.counts import Counts
 from filinglake.operators.joins import fetch
 from filinglake.operators.rows import first_match, union_all
-from filinglake.plans import artifacts, worklists
+from filinglake.plans import analyses, artifacts, worklists
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
@@ -40,6 +40,24 @@ def check_pdfs(lake: Lake) -> JobResult:
     return run.finish(valid.unionByName(invalid), **good, **bad)
 
 
+def split_prose(lake: Lake, passage_chars: int = PASSAGE_CHARS) -> JobResult:
+    """Cut the prose of every filing's PDF into passages of bounded length, in ``filing_passages``.
+
+    Passages end with a line where they can. PDFs that are invalid or show no text are listed in ``unsplit_pdfs``.
+    """
+    run = JobRun(lake, "filing_prose_passages")
+    contents, set_aside = lake.bucket.look("pdf"), Counts("set_aside")
+    written = Counts("rows_written", processed=F.expr("count_if(passage_no = 1)"))
+    passages = analyses.passages(contents.objects(), lake.layout, passage_chars)
+    passages = lake.table("filing_passages").replace(passages, counts=written)
+    # Only the few PDFs that gave no passage are opened again, to tell why.
+    listed = artifacts.named_files(contents.listing, lake.layout, "pdf")
+    unsplit = contents.objects(listed.join(passages.filter("passage_no = 1"), FILING_KEY, "left_anti"))
+    problem = F.coalesce(analyses.why_invalid(), F.lit("no_prose")).alias("problem")
+    lake.table("unsplit_pdfs").replace(unsplit.select("object_path", problem), counts=set_aside)
+    return run.finish(passages, **written, **set_aside)
+
+
 def _store(lake: Lake, pending: DataFrame) -> DataFrame:
     """Put the landed PDFs of pending filings into the bucket, and describe what was stored."""
     answers = lake.read("filing_documents").filter(F.col("pdf_status") < _FIRST_HTTP_ERROR)

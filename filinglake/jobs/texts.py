@@ -1,25 +1,25 @@
 """Jobs that write the filings' news assessments and analyses.
 
-Both take a text model, a function from request to answer. Without one they write the texts from word lists and
-counts, entirely in Spark expressions.
+Both take a text model, a ``BatchModel`` or a function from request to answer, and a ``time_limit`` in seconds for each
+call of it. Without a model they write the texts from word lists and counts, entirely in Spark expressions.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions import paths, pdf
-from filinglake.functions.text import accession
+from filinglake.functions.text import accession, non_empty
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative
 from filinglake.operators.counts import Counts
-from filinglake.operators.inference import PdfReader, TextModel, ask_model
+from filinglake.operators.inference import BatchModel, PdfReader, TextModel, ask_model, is_unreadable
 from filinglake.operators.joins import lookup, prefilter
-from filinglake.operators.rows import across_cores, first_match, total, union_all
+from filinglake.operators.rows import across_cores, computed_once, first_match, union_all
 from filinglake.plans import analyses, assessments, filings, news, statements, texts, worklists
 from filinglake.schemas import FILING_KEY, STATEMENTS
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
 
-_NEEDS_READER = "the text of this PDF cannot be read without a PDF reader"
+_NEEDS_READER = "this PDF may hold text that cannot be read without a PDF reader"
 
 
 def assess_headlines(
@@ -27,6 +27,7 @@ def assess_headlines(
     lookback_days: int = news.LOOKBACK_DAYS,
     limit: int = 0,
     model: TextModel | None = None,
+    time_limit: float | None = None,
     run_id: str | None = None,
 ) -> JobResult:
     """Write a news assessment for each report that has none.
@@ -35,7 +36,7 @@ def assess_headlines(
     tried again by the next run.
     """
     check_not_negative(lookback_days=lookback_days, limit=limit)
-    run = JobRun(lake, "headline_assessment", run_id)
+    run, model = JobRun(lake, "headline_assessment", run_id), model and BatchModel.of(model, time_limit)
     reports = filings.reports(lake.read("filing_metadata"))
     worklist = materialize(worklists.assessments(reports, lake.bucket.listing("headline"), lake.layout))
     tried = _assess(lake, worklists.newest(worklists.pending(worklist), limit), lookback_days, model)
@@ -53,36 +54,55 @@ def requeue_assessments(lake: Lake) -> JobResult:
     return run.finish(lake.table("assessment_retries").replace(failed, counts=counts), **counts)
 
 
-def retry_assessments(lake: Lake, lookback_days: int = news.LOOKBACK_DAYS, model: TextModel | None = None) -> JobResult:
+def retry_assessments(
+    lake: Lake, lookback_days: int = news.LOOKBACK_DAYS, model: TextModel | None = None, time_limit: float | None = None
+) -> JobResult:
     """Queue the failed assessments, and write each of them anew."""
-    run = JobRun(lake, "headline_retry")
+    run, model = JobRun(lake, "headline_retry"), model and BatchModel.of(model, time_limit)
     queued = requeue_assessments(lake).rows.filter("can_retry").select(*FILING_KEY, "filed_date")
     outcomes, totals = run.record(_assess(lake, queued, lookback_days, model, replace=True))
     return run.finish(outcomes, **totals)
 
 
 def analyse_filings(
-    lake: Lake, model: TextModel | None = None, pdf_reader: PdfReader | None = None, run_id: str | None = None
+    lake: Lake,
+    model: TextModel | None = None,
+    pdf_reader: PdfReader | None = None,
+    time_limit: float | None = None,
+    passage_chars: int = pdf.PASSAGE_CHARS,
+    run_id: str | None = None,
 ) -> JobResult:
     """Write an analysis for each stored PDF that has none, and return each file's outcome.
 
-    Each analysis starts with the filing's six key metrics. Uncompressed PDFs are read as they are. Others need a
-    ``pdf_reader``; until one is given they fail and get no file, and so are tried again.
+    Each analysis starts with the filing's six key metrics. The model reads all prose, at most ``passage_chars`` of it
+    per request. Uncompressed PDFs are read as they are; others need a ``pdf_reader``. A PDF without prose, or one on
+    which the model fails, gets no file and so is tried again by the next run.
     """
     run = JobRun(lake, "qualitative_analysis", run_id)
-    worklist = materialize(worklists.analyses(lake.bucket.listing("pdf", "analysis"), lake.layout))
-    opened = _open_pdfs(lake, worklists.pending(worklist), pdf_reader)
-    judged = materialize(_judge_pdfs(worklists.pending(worklist), opened))
-    chosen = worklists.pending(judged)
-    prose = across_cores(opened.select("object_path", "prose"), "object_path", size=total(chosen, "prose_bytes"))
-    tried = _analyse(lake, prose.join(_with_metrics(lake, chosen), "object_path"), model)
-    untried = [worklists.settled(worklist), worklists.settled(judged).drop("prose_bytes")]
-    outcomes, totals = run.record(union_all([tried, *untried]))
+    model, pdf_reader = (given and BatchModel.of(given, time_limit) for given in (model, pdf_reader))
+    counts = Counts(size=F.sum(F.octet_length("prose")), most=F.max(F.size(pdf.passages("prose", passage_chars))))
+    contents = lake.bucket.look("pdf", "analysis")
+    worklist = materialize(worklists.analyses(contents.listing, lake.layout))
+    pending = materialize(_with_metrics(lake, worklists.pending(worklist)))
+    opened = materialize(_opened(contents.objects(pending), pdf_reader), counts)
+
+    prose = across_cores(opened.select("object_path", "prose").dropna(), "object_path", size=counts["size"])
+    prose = prose.join(pending.select("object_path", "metrics"), "object_path")
+    if model:
+        answers = analyses.model_answers(prose, model, passage_chars, counts["most"] or 0, counts["size"])
+        text = F.concat(analyses.metrics_section(), F.lit("\n"), "answer")
+    else:
+        answers, text = _as_answer(analyses.with_analysis(prose), "analysis"), F.col("answer")
+    read = opened.selectExpr("object_path", "error AS read_error", "remark")
+    answers = answers.select("object_path", "answer", "error")
+    tried = pending.join(read, "object_path", "left").join(answers, "object_path", "left")
+    tried = tried.withColumns({"answer": text, "error": F.coalesce("read_error", "error")}).drop("read_error")
+    outcomes, totals = run.record(union_all([_put_analyses(lake, materialize(tried)), worklists.settled(worklist)]))
     return run.finish(outcomes, **totals)
 
 
 def _assess(
-    lake: Lake, reports: DataFrame, lookback_days: int, model: TextModel | None, replace: bool = False
+    lake: Lake, reports: DataFrame, lookback_days: int, model: BatchModel | None, replace: bool = False
 ) -> DataFrame:
     """Write the assessments of the dated ones among materialized reports, and give each one's text and status."""
     articles = news.articles(lake.read("news_articles", spread=True))
@@ -101,31 +121,22 @@ def _assess(
         assessments.assessment_text("answer", lookback_days).alias("assessment"),
         "error",
     )
-    return _put_texts(lake, files, "assessment", ("processed", "failed_model", "failed_write"), replace)
-
-
-def _open_pdfs(lake: Lake, pending: DataFrame, reader: PdfReader | None) -> DataFrame:
-    """The ``prose`` of each complete pending PDF, or the ``problem`` in reading it, materialized at the scan."""
-    objects = lake.bucket.look("pdf").objects(pending)
-    complete = objects.filter(pdf.is_complete("payload"))
-    if reader is None:
-        prose = complete.select("object_path", pdf.prose("payload").alias("prose"))
-        return materialize(prose).withColumn("problem", F.when(F.isnull("prose"), _NEEDS_READER))
-    read = ask_model(complete.selectExpr("object_path", "payload AS request"), reader, attempts=1, may_be_empty=True)
-    return materialize(read.toDF("object_path", "prose", "problem"))
+    stored = lake.bucket.put(files.withColumn("payload", F.col("assessment").cast("binary")), replace)
+    status = first_match({"failed_model": F.isnotnull("error"), "failed_write": F.isnotnull("write_error")}, "processed")
+    problem = F.coalesce("error", "write_error")
+    return stored.withColumns({"status": status, "problem": problem}).drop("error", "write_error")
 
 
-def _judge_pdfs(pending: DataFrame, opened: DataFrame) -> DataFrame:
-    """Give each PDF a status unless it is the first readable one for its output path. No prose is moved for this."""
-    sizes = opened.select("object_path", F.octet_length("prose").alias("prose_bytes"), "problem")
-    sized = pending.join(sizes, "object_path", "left")
-    firsts = sized.dropna(subset="prose_bytes").groupBy("output_path").agg(F.min("object_path").alias("first_path"))
-    cases = {
-        "error_generate_bad_pdf": F.expr("prose_bytes IS NULL AND problem IS NULL"),
-        "skipped_existing": F.expr("object_path != first_path"),
-        "error_generate": F.isnull("prose_bytes"),
-    }
-    return lookup(sized, firsts, ["output_path"]).withColumn("status", first_match(cases)).drop("first_path")
+def _opened(objects: DataFrame, reader: BatchModel | None) -> DataFrame:
+    """Each complete PDF's ``prose``, null if it has none, and any ``error`` in reading it or ``remark`` on that."""
+    complete, nothing = objects.filter(pdf.is_complete("payload")), F.lit(None).cast("string")
+    if reader:
+        read = ask_model(complete.selectExpr("object_path", "payload AS request"), reader, may_be_empty=True)
+        read = read.withColumn("remark", nothing)
+    else:
+        read = computed_once(complete, answer=pdf.shown_text("payload"))
+        read = read.withColumns({"error": nothing, "remark": F.when(pdf.hides_text("payload"), _NEEDS_READER)})
+    return read.select("object_path", non_empty("answer").alias("prose"), "error", "remark")
 
 
 def _with_metrics(lake: Lake, pdfs: DataFrame) -> DataFrame:
@@ -144,27 +155,37 @@ def _with_metrics(lake: Lake, pdfs: DataFrame) -> DataFrame:
     return analyses.with_metrics(owners, figures, reports).select("pdf.*", "metrics")
 
 
-def _analyse(lake: Lake, pdfs: DataFrame, model: TextModel | None) -> DataFrame:
-    """Write the analyses of PDFs with prose and metrics, and give each one's text and status."""
-    answered = analyses.model_answers(pdfs, model) if model else _as_answer(analyses.with_analysis(pdfs), "analysis")
-    kept = [*FILING_KEY, "metrics"]
-    files = answered.selectExpr("object_path AS pdf_path", *kept, "output_path AS object_path", "answer", "error")
-    return _put_texts(lake, files, "answer", ("success", "error_generate", "error_worker")).selectExpr(
-        "pdf_path AS object_path", *kept, "object_path AS output_path", "status", "answer AS analysis", "problem"
+def _put_analyses(lake: Lake, tried: DataFrame) -> DataFrame:
+    """Store, for each output path, the answer on the first of its PDFs that has one, and give every PDF its status."""
+    firsts = tried.dropna(subset="answer").groupBy("output_path").agg(F.min("object_path").alias("first_path"))
+    files = lookup(tried, firsts, ["output_path"]).select(
+        F.col("object_path").alias("pdf_path"),
+        F.col("output_path").alias("object_path"),
+        *FILING_KEY,
+        "metrics",
+        "error",
+        "remark",
+        F.isnotnull("answer").alias("is_answered"),
+        F.expr("if(object_path = first_path, answer, NULL) AS analysis"),
+    )
+    stored = lake.bucket.put(files.withColumn("payload", F.col("analysis").cast("binary")))
+    cases = {
+        "error_worker": F.isnotnull("write_error"),
+        "success": F.isnotnull("analysis"),
+        "skipped_existing": F.col("is_answered"),
+        "error_generate": ~is_unreadable("error"),
+    }
+    return stored.withColumn("status", first_match(cases, "error_generate_bad_pdf")).selectExpr(
+        "pdf_path AS object_path",
+        *FILING_KEY,
+        "metrics",
+        "object_path AS output_path",
+        "status",
+        "if(write_error IS NULL, analysis, NULL) AS analysis",
+        "coalesce(write_error, error, remark) AS problem",
     )
 
 
 def _as_answer(rows: DataFrame, text: str) -> DataFrame:
     """Give a text that was written without a model the shape of a model's answer."""
     return rows.withColumns({"answer": F.col(text), "error": F.lit(None).cast("string")})
-
-
-def _put_texts(
-    lake: Lake, files: DataFrame, text: str, statuses: tuple[str, str, str], replace: bool = False
-) -> DataFrame:
-    """Store texts as UTF-8. The statuses are those for a stored text, a model's error and a failed write."""
-    done, unanswered, unwritten = statuses
-    stored = lake.bucket.put(files.withColumn("payload", F.col(text).cast("binary")), replace)
-    status = first_match({unanswered: F.isnotnull("error"), unwritten: F.isnotnull("write_error")}, done)
-    problem = F.coalesce("error", "write_error")
-    return stored.withColumns({"status": status, "problem": problem}).drop("error", "write_error")

@@ -6,17 +6,25 @@ It answers the jobs' requests in the form that they ask for, by picking the pass
 import re
 
 from filinglake.functions.tone import ADVERSE, FAVOURABLE, NEGATION
+from filinglake.operators.inference import BatchModel
 
 _PHRASE = re.compile(rf"\b({NEGATION})?(?:({FAVOURABLE})|{ADVERSE})\b")
 _ARTICLE = re.compile(r"^Article of (\S+): (.*)\n(.*)", re.MULTILINE)
 _EVENT = re.compile(r"^  \* (\S+): (.*); Directional Impact: (\w+)$", re.MULTILINE)
 _BALANCE = re.compile(r"^  \* (\d+) passages point up and (\d+) down", re.MULTILINE)
+_POINT = re.compile(r"^  \* (?:Strength|Risk): (.*)", re.MULTILINE)
 _IMPACTS = ("Neutral", "Upward", "Downward")
 
 
 def answer(request: str) -> str:
-    """The answer to a request for a news assessment, for a merge of such answers, or for a filing analysis."""
-    return _assess(request) if request.startswith("News for ") else _analyse(request.partition("\nFiling:\n")[2])
+    """The answer to a request for a news assessment or a filing analysis, or for a merge of either kind."""
+    if request.startswith("News for "):
+        return _assess(request)
+    is_merge = request.startswith("Merge ")
+    return _analyse("\n".join(_POINT.findall(request)) if is_merge else request.partition("\nFiling:\n")[2])
+
+
+MODEL = BatchModel(lambda: lambda requests: [answer(request) for request in requests], batch_size=64)
 
 
 def _assess(request: str) -> str:

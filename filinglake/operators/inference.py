@@ -1,21 +1,20 @@
-"""Run a caller's text model over rows, so that one failing call fails one row."""
+"""Run a caller's model over rows in batches, so that a request that fails or hangs fails only its own row."""
 
+import uuid
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from filinglake.operators.counts import Counts
 from filinglake.operators.joins import lookup
-from filinglake.operators.rows import across_cores, total, union_all
+from filinglake.operators.model_process import TIMED_OUT, ModelProcess, Outcome, UnreadableInput
+from filinglake.operators.rows import across_cores
 from filinglake.session import materialize
 
-# Takes a request and returns the answer. It is pickled to the executors, so it should load its weights on first use.
-TextModel = Callable[[str], str]
-
-# The same, for reading the text out of a PDF's bytes.
-PdfReader = Callable[[bytes], str]
-
 # A request for a merge holds at most this many earlier answers.
 ANSWERS_PER_REQUEST = 32
 
@@ -23,75 +22,127 @@ ANSWERS_PER_REQUEST = 32
 _REQUESTS_PER_LANE = 8
 
 
-def ask_model(
-    rows: DataFrame, model: TextModel | PdfReader, attempts: int = 3, may_be_empty: bool = False
-) -> DataFrame:
+@dataclass(frozen=True)
+class BatchModel:
+    """A model that answers several requests in one call.
+
+    ``load`` runs once in each Python worker. It returns a function from a list of at most ``batch_size`` requests to as
+    many answers, any of which may be an exception. If a call raises, crashes or takes more than ``time_limit`` seconds,
+    its requests are made again one by one. Each is tried at most ``attempts`` times, but once only if it is too slow.
+    """
+
+    load: Callable[[], Callable[[list], Sequence[str | Exception]]]
+    batch_size: int = 16
+    time_limit: float = 300
+    attempts: int = 3
+    load_limit: float = 1800
+    name: str = field(default_factory=lambda: uuid.uuid4().hex)
+
+    def __post_init__(self):
+        if min(self.batch_size, self.attempts) < 1 or min(self.time_limit, self.load_limit) <= 0:
+            raise ValueError("a model's batch size, attempts and time limits must be positive")
+
+    @classmethod
+    def of(cls, model: "TextModel | PdfReader", time_limit: float | None = None) -> "BatchModel":
+        """The model itself, or one that hands a plain function one request at a time, with any other time limit."""
+        if not isinstance(model, cls) and not callable(model):
+            raise ValueError(f"a model must be a function or a BatchModel, not {model!r}")
+        whole = model if isinstance(model, cls) else cls(lambda: lambda requests: map(model, requests), batch_size=1)
+        return whole if time_limit is None else replace(whole, time_limit=time_limit)
+
+
+# From a request to its answer, or from a PDF's bytes to its text. Either is pickled to the executors.
+TextModel = BatchModel | Callable[[str], str]
+PdfReader = BatchModel | Callable[[bytes], str]
+
+
+def ask_model(rows: DataFrame, model: TextModel | PdfReader, may_be_empty: bool = False) -> DataFrame:
     """Replace the ``request`` column with the model's ``answer`` or an ``error``. A null request gets neither.
 
     Spread the rows evenly beforehand. A model need not answer the same twice, so use the result only once.
     """
-    kept = [name for name in rows.columns if name != "request"]
+    model, kept = BatchModel.of(model), [name for name in rows.columns if name != "request"]
     schema = rows.select(*kept, *(F.lit(None).cast("string").alias(name) for name in ("answer", "error"))).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        process = ModelProcess.of_worker(model.name, model.load, model.load_limit)
         for batch in batches:
-            outcomes = [_ask(model, request, attempts, may_be_empty) for request in batch["request"].to_pylist()]
-            answers = pa.array([answer for answer, _ in outcomes], pa.string())
-            errors = pa.array([error for _, error in outcomes], pa.string())
-            yield batch.select(kept).append_column("answer", answers).append_column("error", errors)
+            answers, errors = [None] * len(batch), [None] * len(batch)
+            asking = ((place, request.as_py()) for place, request in enumerate(batch["request"]) if request.is_valid)
+            for call in batched(asking, model.batch_size):
+                places, requests = zip(*call)
+                for place, outcome in zip(places, _ask(process, model, list(requests), may_be_empty)):
+                    answers[place], errors[place] = outcome
+            answered = batch.select(kept).append_column("answer", pa.array(answers, pa.string()))
+            yield answered.append_column("error", pa.array(errors, pa.string()))
 
     return rows.mapInArrow(run, schema)
 
 
+def is_unreadable(error: str) -> Column:
+    """Whether an error says that the model refused its input as unreadable."""
+    return F.col(error).startswith(f"{UnreadableInput.__name__}(")
+
+
 def ask_in_parts(
-    texts: DataFrame, key: Sequence[str], title: Column, model: TextModel, size: Column, limit: int
-) -> DataFrame:
-    """Give a model all texts of each key, in requests of bounded size that start with the title.
+    texts: DataFrame, key: Sequence[str], titles: tuple[Column, Column], model: BatchModel, limit: int, size: int
+) -> tuple[DataFrame, int]:
+    """One ``answer`` or ``error`` about all texts of each key, however many they are, and about the answers' bytes.
 
-    ``texts`` is materialized and has the key, a ``place`` that orders a key's rows, and a ``text`` or an ``error``. A
-    request is closed once the sizes of its texts reach the limit. The result is materialized too, with one such row per
-    request, which says whether it ``is_whole``, its key's only one. An error among the texts spares the call.
+    ``texts`` is materialized, takes about ``size`` bytes and has the key, a ``place`` that orders its rows and a
+    ``text``. A request starts with the first title and is closed once its texts reach ``limit`` characters. Where a key
+    takes several, their answers are merged under the second title.
     """
-    totals = texts.groupBy(*key).agg(F.sum(size).alias("total"))
-    lane = F.pmod(F.xxhash64("place"), F.ceil(F.col("total") / (limit * _REQUESTS_PER_LANE)))
-    laned = lookup(texts, totals, key, "inner").withColumn("lane", lane)
-    laned = across_cores(laned, *key, "lane", size=total(texts, F.octet_length("text")))
+    length = F.length("text")
+    lanes = texts.groupBy(*key).agg(F.ceil(F.sum(length + 1) / (limit * _REQUESTS_PER_LANE)).alias("lanes"))
+    laned = lookup(texts, lanes, key, "inner").withColumn("lane", F.pmod(F.xxhash64("place"), F.col("lanes")))
     in_lane = Window.partitionBy(*key, "lane").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
-    before = F.sum(size).over(in_lane) - size
-    parts = laned.withColumn("part", F.floor(before / limit)).groupBy(*key, "lane", "part")
-    packed = parts.agg(
-        F.min("place").alias("place"),
-        F.sort_array(F.collect_list(F.struct("place", "text")))["text"].alias("texts"),
-        F.max("error").alias("earlier_error"),
-        (F.sum(size) == F.max("total")).alias("is_whole"),
-    )
-    request = F.when(F.isnull("earlier_error"), F.concat_ws("\n\n", title, "texts"))
-    answered = ask_model(packed.withColumn("request", request).drop("texts"), model)
-    error = F.coalesce("earlier_error", "error").alias("error")
-    return materialize(answered.select(*key, "place", F.col("answer").alias("text"), error, "is_whole"))
-
-
-def merge_answers(answers: DataFrame, key: Sequence[str], title: Column, model: TextModel) -> DataFrame:
-    """Have a model merge the answers of each key, a bounded number at a time, into one ``answer`` or an ``error``."""
-    merged, waiting = [], materialize(answers.select(*key, "place", "text", "error"))
-    while not merged or not waiting.isEmpty():
-        parts = ask_in_parts(waiting, key, title, model, F.lit(1), ANSWERS_PER_REQUEST)
-        merged.append(parts.filter("is_whole").select(*key, F.col("text").alias("answer"), "error"))
-        waiting = parts.filter("NOT is_whole").drop("is_whole")
-    return union_all(merged)
-
-
-def _ask(
-    model: Callable, request: str | bytes | None, attempts: int, may_be_empty: bool
-) -> tuple[bytes | None, str | None]:
-    if request is None:
-        return None, None
-    for _ in range(attempts):
-        try:
-            answer = model(request)
-            if answer is not None and (may_be_empty or answer.strip()):
-                return answer.encode(errors="replace"), None
-            problem = "the model gave an empty answer"
-        except Exception as error:
-            problem = repr(error)
-    return None, problem
+    part = F.floor((F.sum(length).over(in_lane) - length) / limit) * F.col("lanes") + F.col("lane")
+    parts = across_cores(laned, *key, "lane", size=size).withColumn("part", part).groupBy(*key, "lane", "part")
+    requests = parts.agg(F.concat_ws("\n\n", titles[0], _in_order("text")).alias("request"))
+
+    counts = Counts(places=F.max("place") + 1, size=F.sum(F.octet_length("answer")))
+    answers = materialize(ask_model(requests.select(*key, F.col("part").alias("place"), "request"), model), counts)
+    size = counts["size"] or 0
+    return merge_answers(answers, key, titles[1], model, counts["places"] or 0, size), size
+
+
+def merge_answers(
+    answers: DataFrame, key: Sequence[str], title: Column, model: BatchModel, places: int, size: int
+) -> DataFrame:
+    """Have a model merge the answers of each key, in order and a bounded number at a time, into one.
+
+    Each row has a ``place`` of its own below ``places``, and an ``answer`` or an ``error``; together they take about
+    ``size`` bytes. An error fails its key and spares further calls for it. A lone answer needs no call.
+    """
+    while places > 1:
+        blocks = answers.withColumn("block", F.floor(F.col("place") / ANSWERS_PER_REQUEST))
+        worst = F.max(F.struct(is_unreadable("error"), "error"))["error"].alias("worst")
+        packed = across_cores(blocks, *key, "block", size=size).groupBy(*key, "block")
+        packed = packed.agg(_in_order("answer").alias("texts"), worst)
+        request = F.when(F.expr("worst IS NULL AND size(texts) > 1"), F.concat_ws("\n\n", title, "texts"))
+        lone = F.expr("if(size(texts) = 1, texts[0], NULL) AS lone")
+        answers = ask_model(packed.select(*key, "block", "worst", lone, request.alias("request")), model).selectExpr(
+            *key, "block AS place", "coalesce(lone, answer) AS answer", "coalesce(worst, error) AS error"
+        )
+        places = -(-places // ANSWERS_PER_REQUEST)
+    return answers.select(*key, "answer", "error")
+
+
+def _in_order(text: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct("place", text)))[text]
+
+
+def _ask(process: ModelProcess, model: BatchModel, requests: list, may_be_empty: bool, tries: int = 1) -> list[Outcome]:
+    """The outcome of each request, after making those again that failed through no certain fault of their own."""
+    reply = process.call(requests, model.time_limit)
+    if isinstance(reply, str) and len(requests) > 1:
+        return [_ask(process, model, [request], may_be_empty)[0] for request in requests]
+    outcomes = []
+    for request, (answer, error) in zip(requests, [(None, reply)] if isinstance(reply, str) else reply):
+        if error is None and (answer is None or not (may_be_empty or answer.strip())):
+            answer, error = None, "the model gave an empty answer"
+        if error and tries < model.attempts and not error.startswith((TIMED_OUT, UnreadableInput.__name__)):
+            [(answer, error)] = _ask(process, model, [request], may_be_empty, tries + 1)
+        outcomes.append((answer, error))
+    return outcomes

@@ -8,9 +8,9 @@ from filinglake.functions.paths import Layout
 from filinglake.functions.times import parse_date
 from filinglake.functions.tone import by_sign, mentions, tone, topic
 from filinglake.models.text_classifier import TextClassifier
-from filinglake.operators.inference import TextModel, ask_model
+from filinglake.operators.inference import BatchModel, ask_model, merge_answers
 from filinglake.operators.joins import lookup
-from filinglake.operators.rows import across_cores, computed_once, total
+from filinglake.operators.rows import across_cores, computed_once, first_match, total
 from filinglake.plans import metrics, statements, texts
 from filinglake.plans.artifacts import named_files
 from filinglake.plans.metrics import METRIC_LABELS
@@ -26,13 +26,30 @@ _CLEAR_LEAD = 0.25
 
 _METRICS_TITLE = "Key Metrics & Trends"
 
-_TASK = (
-    "Using only the key metrics and the filing below, write bullets under these headings: Strengths & Risks, "
-    "Performance Snapshot (ending in 'Sentiment: Pos, Neg or Mix; Tone: WORD'), Investment Signals, Guidance & "
-    "Catalysts (ending in 'Outlook: Bull, Bear or Neu; Catalyst: WORD')."
+_FORM = (
+    "write bullets under these headings: Strengths & Risks, Performance Snapshot (ending in 'Sentiment: Pos, Neg or "
+    "Mix; Tone: WORD'), Investment Signals, Guidance & Catalysts (ending in 'Outlook: Bull, Bear or Neu; Catalyst: "
+    "WORD')."
 )
 
 
+def passages(objects: DataFrame, layout: Layout, limit: int) -> DataFrame:
+    """The shown text of each well-named, valid PDF as numbered passages. A file's passages together are all of it."""
+    valid = named_files(objects, layout, "pdf").filter(why_invalid().isNull())
+    return _in_passages(computed_once(valid, prose=pdf.shown_text("payload")).select(*FILING_KEY, "prose"), limit)
+
+
+def why_invalid() -> Column:
+    """What is wrong with an object as a PDF, or null."""
+    return first_match(
+        {
+            "too_small": F.col("size_bytes") < pdf.MIN_PDF_BYTES,
+            "not_pdf": ~pdf.has_header("payload"),
+            "cut_off": ~pdf.has_trailer("payload"),
+        }
+    )
+
+
 def filing_prose(objects: DataFrame, layout: Layout) -> DataFrame:
     """The key, modified_at and ``prose`` of each well-named PDF that is complete. Unreadable prose is null."""
     complete = named_files(objects, layout, "pdf").filter(pdf.is_complete("payload"))
@@ -44,15 +61,23 @@ def known_sentiments(objects: DataFrame, layout: Layout) -> DataFrame:
     return texts.verdicts(texts.plain_texts(objects, layout, "analysis"), "Sentiment", FILING_SENTIMENTS)
 
 
-def model_answers(rows: DataFrame, model: TextModel) -> DataFrame:
-    """Replace ``prose`` with an analysis as ``answer``, or an ``error``. The model gets the metrics and all prose.
+def model_answers(rows: DataFrame, model: BatchModel, limit: int, most_passages: int, size: int) -> DataFrame:
+    """The model's sections as ``answer``, or an ``error``, for each object_path with ``prose`` and ``metrics``.
 
-    The metrics are put before its sections as they are, so that no model can misstate them.
+    The model reads all prose, one passage and the metrics per request, and then merges its answers on a filing.
     """
-    stated = outline.sections({_METRICS_TITLE: [F.col("metrics.line")]})
-    request = F.concat_ws("\n", F.lit(_TASK), stated, F.lit("Filing:"), "prose")
-    answered = ask_model(rows.withColumn("request", request).drop("prose"), model)
-    return answered.withColumn("answer", F.concat(stated, F.lit("\n"), "answer"))
+    task = f"Using only the key metrics and passage %d of %d of the filing below, {_FORM}"
+    request = F.concat_ws(
+        "\n", F.format_string(task, "passage_no", "passage_count"), metrics_section(), F.lit("Filing:"), "passage_text"
+    )
+    requests = _in_passages(rows, limit).select("object_path", F.expr("passage_no - 1 AS place"), request.alias("request"))
+    merging = F.lit(f"Merge these analyses of consecutive parts of one filing: {_FORM}")
+    return merge_answers(ask_model(requests, model), ["object_path"], merging, model, most_passages, size)
+
+
+def metrics_section() -> Column:
+    """The first section of an analysis. It is put before a model's sections as it is, so no model can misstate it."""
+    return outline.sections({_METRICS_TITLE: [F.col("metrics.line")]})
 
 
 def with_metrics(rows: DataFrame, figures: DataFrame, reports: DataFrame) -> DataFrame:
@@ -145,6 +170,14 @@ def analyses(objects: DataFrame, statement_files: DataFrame, layout: Layout) ->
     return with_analysis(rows, judge).select(*FILING_KEY, *findings)
 
 
+def _in_passages(rows: DataFrame, limit: int) -> DataFrame:
+    """Replace ``prose`` with one row per passage_no (from 1), with the passage_count and the passage_text."""
+    kept = [name for name in rows.columns if name != "prose"]
+    cut = computed_once(rows, pieces=pdf.passages("prose", limit)).withColumn("passage_count", F.size("pieces"))
+    numbered = cut.select(*kept, "passage_count", F.posexplode("pieces").alias("place", "passage_text"))
+    return numbered.select(*kept, F.expr("place + 1 AS passage_no"), "passage_count", "passage_text")
+
+
 def _points(sentences: str, name: str) -> Column:
     leading = F.slice(F.array_distinct(sentences), 1, POINTS)
     return F.transform(leading, lambda text: F.format_string(f"%s {name}: %s", topic(text), text))

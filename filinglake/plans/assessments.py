@@ -7,8 +7,9 @@ from filinglake.functions import outline
 from filinglake.functions.numbers import finite
 from filinglake.functions.tone import by_sign, tone, topic
 from filinglake.models.text_classifier import TextClassifier
-from filinglake.operators.inference import TextModel, ask_in_parts, merge_answers
-from filinglake.operators.joins import lookup
+from filinglake.operators.counts import Counts
+from filinglake.operators.inference import BatchModel, ask_in_parts, merge_answers
+from filinglake.operators.joins import lookup, prefilter
 from filinglake.operators.rows import across_cores, computed_once
 from filinglake.operators.temporal import near_windows
 from filinglake.plans import news
@@ -28,6 +29,9 @@ REQUEST_CHARS, _OVERLAP_CHARS = 24_000, 120
 _HEADLINE_WEIGHT = 2
 _ASSESSMENT_BYTES = 1000
 
+# Tasks are sized for a day's answer to lie in about this many windows.
+_WINDOWS_PER_DAY = 4
+
 _FORM = (
     "write bullets under these headings: Key News Events (up to three, each as 'DAY: EVENT; Directional Impact: "
     "Upward, Downward or Neutral'), Sentiment Analysis ('Sentiment: Positive, Neutral or Negative' and its causes), "
@@ -78,7 +82,7 @@ def known_impact() -> Column:
     return F.when(F.col("impact_label").isin(*IMPACTS), F.col("impact_label"))
 
 
-def model_answers(filings: DataFrame, articles: DataFrame, model: TextModel, lookback_days: int) -> DataFrame:
+def model_answers(filings: DataFrame, articles: DataFrame, model: BatchModel, lookback_days: int) -> DataFrame:
     """Add article_count and a model's ``answer`` or ``error`` to the materialized filings that have a filed_date.
 
     The model reads every headline and story of a window and nothing else. It takes them day by day, so each article is
@@ -86,16 +90,20 @@ def model_answers(filings: DataFrame, articles: DataFrame, model: TextModel, loo
     """
     days = F.explode(F.sequence(F.lit(0), F.lit(lookback_days))).alias("back")
     needed = news.windowed(filings).select(*WINDOW_KEY).distinct().select("*", days)
-    needed = needed.select("news_ticker", F.date_sub("filed_date", "back").alias("news_day")).distinct()
-    near = near_windows(articles, news.windowed(filings).select(*WINDOW_KEY), "news_day", lookback_days)
-    passages = materialize(_passages(lookup(near, needed, news.DAY_KEY, "left_semi")))
-
-    reading = F.format_string(f"News for %s on %s\nUsing only this news, {_FORM}", *map(_text, news.DAY_KEY))
-    daily = ask_in_parts(passages, news.DAY_KEY, reading, model, F.length("text"), REQUEST_CHARS)
-    merging = F.format_string(
-        f"News for %s from %s\nMerge these partial assessments: {_FORM}", "news_ticker", news.window_text(lookback_days)
-    )
-    answers = merge_answers(news.in_windows(news.windowed(filings), daily, lookback_days), WINDOW_KEY, merging, model)
+    needed = needed.select("news_ticker", F.date_sub("filed_date", "back").alias("news_day"))
+    counts = Counts(size=F.sum(F.octet_length("text")))
+    passages = materialize(_passages(prefilter(articles, needed)), counts)
+
+    def title(span: Column, task: str) -> Column:
+        return F.format_string(f"News for %s %s\n{task} {_FORM}", "news_ticker", span)
+
+    on_day, merge = F.concat(F.lit("on "), _text("news_day")), "Merge these partial assessments:"
+    titles = title(on_day, "Using only this news,"), title(on_day, merge)
+    daily, size = ask_in_parts(passages, news.DAY_KEY, titles, model, REQUEST_CHARS, counts["size"])
+    paired = news.in_windows(news.windowed(filings), daily, lookback_days)
+    paired = paired.withColumn("place", lookback_days - F.datediff("filed_date", "news_day"))
+    merging = title(F.concat(F.lit("from "), news.window_text(lookback_days)), merge)
+    answers = merge_answers(paired, WINDOW_KEY, merging, model, lookback_days + 1, size * _WINDOWS_PER_DAY)
     totals = news.daily_totals(passages.filter("place.passage = 0").select(*news.DAY_KEY, "place.published_at"))
     return lookup(news.with_totals(filings, totals, lookback_days=lookback_days), answers, WINDOW_KEY)
 
@@ -171,7 +179,6 @@ def _passages(articles: DataFrame) -> DataFrame:
         *news.DAY_KEY,
         F.struct("published_at", "article_id", "passage").alias("place"),
         F.format_string("Article of %s: %s\n%s", _text("news_day"), headline, "part").alias("text"),
-        F.lit(None).cast("string").alias("error"),
     )
 
 

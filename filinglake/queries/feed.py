@@ -18,7 +18,7 @@ def fetch_filings_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.fetch_filings(Lake.trial(spark, folder)).rows.drop(*URI_COLUMNS)
 
 
-def scheduled_filing_runs(spark: SparkSession, folder: str, model: TextModel | None = local_text.answer) -> DataFrame:
+def scheduled_filing_runs(spark: SparkSession, folder: str, model: TextModel | None = local_text.MODEL) -> DataFrame:
     """Every file that the five filing jobs store when they run after each poll, with the job and run that store it."""
     return run_due_polls(Lake.trial(spark, folder), model).rows
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.jobs import texts as jobs
+from filinglake.jobs.pdfs import split_prose
 from filinglake.jobs.statements import readable_files
 from filinglake.models import local_text
 from filinglake.operators.inference import TextModel
@@ -10,19 +11,22 @@ from filinglake.plans import analyses, assessments, filings, news, texts
 from filinglake.sources.lake import Lake
 
 
-def headline_assessment_job(spark: SparkSession, folder: str, model: TextModel | None = local_text.answer) -> DataFrame:
+def headline_assessment_job(spark: SparkSession, folder: str, model: TextModel | None = local_text.MODEL) -> DataFrame:
     """The news assessments that a text model writes for the reports that have none."""
     return jobs.assess_headlines(Lake.trial(spark, folder), model=model).rows
 
 
-def qualitative_analysis_job(
-    spark: SparkSession, folder: str, model: TextModel | None = local_text.answer
-) -> DataFrame:
+def filing_prose_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """The prose of every filing's PDF, in the passages of bounded length that a model is given."""
+    return split_prose(Lake.trial(spark, folder)).rows
+
+
+def qualitative_analysis_job(spark: SparkSession, folder: str, model: TextModel | None = local_text.MODEL) -> DataFrame:
     """Each stored PDF's outcome in the analysis job, with the text that was written."""
     return jobs.analyse_filings(Lake.trial(spark, folder), model).rows.drop("metrics", "problem")
 
 
-def analysis_key_metrics(spark: SparkSession, folder: str, model: TextModel | None = local_text.answer) -> DataFrame:
+def analysis_key_metrics(spark: SparkSession, folder: str, model: TextModel | None = local_text.MODEL) -> DataFrame:
     """The six key metrics of each analysis that the analysis job stores, as numbers and as its text states them."""
     outcomes = jobs.analyse_filings(Lake.trial(spark, folder), model).rows
     return analyses.stated_metrics(outcomes.filter("status = 'success'"))
@@ -33,7 +37,7 @@ def failed_assessment_requeue(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.requeue_assessments(Lake.trial(spark, folder)).rows
 
 
-def failed_assessment_retry(spark: SparkSession, folder: str, model: TextModel | None = local_text.answer) -> DataFrame:
+def failed_assessment_retry(spark: SparkSession, folder: str, model: TextModel | None = local_text.MODEL) -> DataFrame:
     """The assessments that are written in place of failed ones."""
     return jobs.retry_assessments(Lake.trial(spark, folder), model=model).rows
 

@@ -37,6 +37,35 @@ NEW_ASSESSMENTS = statement(
     unassessed=UNASSESSED,
 )
 
+_SHOWN = r"(?s)\(((?:[^()\\]|\\.|\((?:[^()\\]|\\.)*\))*)\)\s*Tj"
+_OCTAL = "list_sum([(digit::INT << 3 * (place - 1)) FOR digit, place IN string_split(reverse(piece[2:]), '')])"
+_MEANT = rf"""CASE WHEN piece[1] != '\' THEN piece WHEN piece[2] BETWEEN '0' AND '7' THEN chr({_OCTAL}::INT % 256)
+    ELSE translate(piece[2], 'nrtbf' || chr(10) || chr(13), chr(10) || chr(13) || chr(9) || chr(8) || chr(12)) END"""
+
+PROSE_PASSAGES = statement(
+    r"""
+    SELECT ticker, accession_number, passage_no, passage_text,
+        max(passage_no) OVER (PARTITION BY ticker, accession_number) AS passage_count
+    FROM (
+        WITH RECURSIVE cut AS (
+            SELECT ticker, accession_number, 0 AS passage_no, '' AS passage_text, prose AS rest FROM shown
+            UNION ALL
+            SELECT ticker, accession_number, passage_no + 1, taken, rest[length(taken) + 1:]
+            FROM (SELECT *, coalesce(nullif(regexp_extract(rest[:4000], '(?s).*\n'), ''), rest[:4000]) AS taken FROM cut)
+            WHERE rest != '')
+        SELECT * FROM cut WHERE passage_no > 0)""",
+    latin=f"""
+    SELECT ticker, accession_number,
+        array_to_string([chr(('0x' || code)::INT) FOR code IN regexp_extract_all(hex(payload), '..')], '') AS content
+    FROM files WHERE kind = 'pdf' AND size_bytes >= 100 AND {STARTS_AS_PDF} AND {ENDS_AS_PDF}""",
+    shown=rf"""
+    SELECT ticker, accession_number,
+        array_to_string([{_MEANT} FOR piece IN regexp_extract_all(raw, '(?s)\\(?:[0-7]{{1,3}}|\r\n|.)|[^\\]+')], '')
+            AS prose
+    FROM (SELECT *, array_to_string([line || chr(10) FOR line IN regexp_extract_all(content, '{_SHOWN}', 1)], '') AS raw
+        FROM latin)""",
+)
+
 _PDF_TERMS = dict(
     named=f"""
     SELECT *, regexp_extract(split_part(object_path, '/', -1)[:-5], '(?s)^([^_]+)_(.+)$', ['ticker', 'rest']) AS parts,
@@ -48,7 +77,8 @@ _PDF_TERMS = dict(
         CASE WHEN ticker IS NULL THEN 'skipped_parse'
             WHEN output_path IN (SELECT object_path FROM bucket_objects) THEN 'skipped_existing'
             WHEN size_bytes < 100 THEN 'error_worker'
-            WHEN {STARTS_AS_PDF} AND {ENDS_AS_PDF} THEN 'success' ELSE 'error_generate_bad_pdf' END AS status
+            WHEN {STARTS_AS_PDF} AND {ENDS_AS_PDF} AND regexp_matches(payload::TEXT, '[)] *Tj') THEN 'success'
+            ELSE 'error_generate_bad_pdf' END AS status
     FROM named""",
 )
 

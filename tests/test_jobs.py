@@ -367,11 +367,17 @@ def test_pdfs_that_need_a_reader_get_no_analysis_until_they_have_one(spark, tmp_
     def unpack(content):
         return zlib.decompress(content.partition(b"/Filter ")[2]).decode()
 
-    failed = texts.analyse_filings(lake).rows.filter("status = 'error_generate'")
-    assert values(failed, "ticker") == ["AA", "BB", "EE"]
-    assert sorted(files_in(tmp_path / "bucket/sec-analysis")) == ["CC_3.txt", "DD_4.txt"]
+    failed = texts.analyse_filings(lake).rows.filter("status = 'error_generate_bad_pdf'")
+    assert values(failed, "ticker") == ["AA", "BB", "CC", "EE"]
+    assert values(failed.filter("problem LIKE '%PDF reader'"), "ticker") == ["AA", "BB", "EE"]
+    assert sorted(files_in(tmp_path / "bucket/sec-analysis")) == ["DD_4.txt"]
     outcomes = texts.analyse_filings(lake, pdf_reader=unpack).rows.filter("status != 'skipped_existing'")
-    assert values(outcomes, "ticker", "status") == [("AA", "success"), ("BB", "error_generate"), ("EE", "success")]
+    assert dict(values(outcomes, "ticker", "status")) == {
+        "AA": "success",
+        "BB": "error_generate",
+        "CC": "error_generate",
+        "EE": "error_generate_bad_pdf",
+    }
     assert "Sentiment: Neg" in (tmp_path / "bucket/sec-analysis/AA_1.txt").read_text()
 
 

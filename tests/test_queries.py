@@ -100,6 +100,7 @@ SQL = {
     ratios.trailing_year_figures: ratios_sql.TRAILING_YEARS,
     texts.analysis_key_metrics: texts_sql.ANALYSIS_KEY_METRICS,
     texts.headline_assessment_job: texts_sql.NEW_ASSESSMENTS,
+    texts.filing_prose_passages: texts_sql.PROSE_PASSAGES,
     texts.qualitative_analysis_job: texts_sql.ANALYSIS_OUTCOMES,
     texts.failed_assessment_requeue: texts_sql.FAILED_ASSESSMENTS,
     texts.news_window_counts: texts_sql.NEWS_COUNTS,
