@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 from filinglake import queries
 from filinglake.functions.paths import Layout
-from filinglake.jobs import daily, filings, pdfs, prices, publish, ratios, schedule, scoring, statements, texts
+from filinglake.jobs import daily, facts, filings, pdfs, prices, publish, ratios, schedule, scoring, statements, texts
 from filinglake.session import build_session
 from filinglake.sources.lake import Lake
 from filinglake.streaming import filings as filing_streams
@@ -45,6 +45,8 @@ JOBS = {
     "check-pdfs": pdfs.check_pdfs,
     "split-prose": pdfs.split_prose,
     "resume-extractions": statements.resume_extractions,
+    "correct-statements": statements.correct_statements,
+    "sync-facts": facts.sync_facts,
     "update-statement-uris": statements.update_statement_uris,
     "import-statement-files": statements.import_statement_files,
     "import-facts": statements.import_facts,

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.jobs.facts import current_facts
 from filinglake.jobs.prices import stored_near
 from filinglake.jobs.run import JobResult, JobRun
-from filinglake.jobs.statements import readable_files, tag_matches
+from filinglake.jobs.statements import tag_matches
 from filinglake.operators.counts import Counts
 from filinglake.operators.joins import prefilter
-from filinglake.plans import artifacts, bars, concepts, filings, prices, ratios, statements, stored_ratios, worklists
+from filinglake.plans import artifacts, bars, concepts, facts, filings, prices, ratios, stored_ratios, worklists
 from filinglake.schemas import FILING_KEY, STATEMENTS
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
@@ -38,7 +39,7 @@ def recompute_ratios(lake: Lake, match_tags: bool = False, publish: bool = False
     """
     run = JobRun(lake, "ratio_full_recompute")
     stored = filings.filings(lake.read("filing_metadata"))
-    figures = _figures(lake, readable_files(lake), match_tags)
+    figures = _figures(lake, current_facts(lake), match_tags)
     computed = ratios.compute(ratios.link(stored, stored), figures, lake.read("price_data"))
     rebuilt = lake.table("recomputed_ratios").replace(_stamped(computed), counts=(counts := Counts("processed")))
     if publish:
@@ -73,18 +74,19 @@ def list_stale_ratios(lake: Lake) -> JobResult:
 def refresh_stale_ratios(lake: Lake, match_tags: bool = False) -> JobResult:
     """List the stale ratios, and append a new version of each from today's statements and the corrected prices.
 
-    The old versions stay, so backtests still see what was known at the time. The price table is not changed.
+    Each goes by its own dates, whether or not its filing is stored, and is appended even if no ratio is left in it. The
+    old versions stay, so backtests still see what was known at the time. The price table is not changed.
     """
     run = JobRun(lake, "stale_ratio_refresh")
-    stored = filings.filings(lake.read("filing_metadata"))
-    linked = ratios.link(stored.join(list_stale_ratios(lake).rows, FILING_KEY, "left_semi"), stored)
+    current = stored_ratios.current(lake.read("financial_ratios"), *ratios.DATES).select(*FILING_KEY, *ratios.DATES)
+    stale = materialize(current.join(list_stale_ratios(lake).rows, FILING_KEY, "left_semi"))
+    linked = materialize(stored_ratios.with_prior_accession(stale, filings.filings(lake.read("filing_metadata"))))
     corrections = materialize(bars.corrections(bars.standardize(lake.read("price_bars", spread=True))))
     near = prefilter(stored_near(lake, linked, ratios.price_probes()), linked.select("ticker"))
     corrected = near.join(corrections, bars.PRICE_KEY, "left_anti").unionByName(corrections)
-    computed = ratios.compute(linked, _figures(lake, statement_files_for(lake, linked), match_tags), corrected)
+    computed = ratios.compute(linked, _figures(lake, _facts_for(lake, linked), match_tags), corrected)
     counts = Counts("processed")
-    appended = lake.table("financial_ratios").append(_stamped(ratios.worth_storing(computed)), run.label, counts)
-    return run.finish(appended, **counts)
+    return run.finish(lake.table("financial_ratios").append(_stamped(computed), run.label, counts), **counts)
 
 
 def ratio_worklist(lake: Lake) -> DataFrame:
@@ -101,9 +103,9 @@ def stored_and_fresh(lake: Lake) -> tuple[DataFrame, DataFrame]:
 
 
 def ratios_for(lake: Lake, linked: DataFrame, match_tags: bool = False) -> DataFrame:
-    """The ratios of linked filings, reading only the statements and prices that they need."""
+    """The ratios of linked filings, from only the facts and prices that they need."""
     near = stored_near(lake, linked, ratios.price_probes())
-    return ratios.compute(linked, _figures(lake, statement_files_for(lake, linked), match_tags), near)
+    return ratios.compute(linked, _figures(lake, _facts_for(lake, linked), match_tags), near)
 
 
 def statement_files_for(lake: Lake, linked: DataFrame) -> DataFrame:
@@ -113,8 +115,14 @@ def statement_files_for(lake: Lake, linked: DataFrame) -> DataFrame:
     return statements.readable_files(lake.bucket.look(*STATEMENTS).objects(wanted), lake.layout)
 
 
-def _figures(lake: Lake, files: DataFrame, match_tags: bool) -> DataFrame:
-    return concepts.matched_figures(files, tag_matches(lake)) if match_tags else statements.figures(files)
+def _facts_for(lake: Lake, linked: DataFrame) -> DataFrame:
+    """The current facts of linked filings and of their priors."""
+    owners = linked.selectExpr("ticker", "explode(array(accession_number, prior_accession)) AS accession_number")
+    return prefilter(current_facts(lake), owners)
+
+
+def _figures(lake: Lake, stored: DataFrame, match_tags: bool) -> DataFrame:
+    return concepts.matched_figures(facts.values(stored), tag_matches(lake)) if match_tags else facts.figures(stored)
 
 
 def _stamped(rows: DataFrame) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.functions.text import is_ascii
 from filinglake.jobs.filings import update_filings
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative
 from filinglake.operators.counts import Counts
-from filinglake.operators.joins import missing_from, prefilter
+from filinglake.operators.joins import flag_present, missing_from, prefilter
 from filinglake.plans import artifacts, concepts, documents, filings, statements, worklists
 from filinglake.schemas import FILING_KEY, STATEMENTS
 from filinglake.session import materialize
@@ -49,6 +50,24 @@ def resume_extractions(lake: Lake) -> JobResult:
     return run.finish(documents.statement_values(rebuilt), processed=found["started"] - stuck["failed"], **stuck)
 
 
+def correct_statements(lake: Lake) -> JobResult:
+    """Extract every report that has an intact document again, and put its statements in place of the stored ones.
+
+    A statement without any value never replaces a file. A file whose content would stay the same is not touched.
+    """
+    run = JobRun(lake, "statement_correction")
+    journal = StatementJournal(lake, "corrected_statements", replace=True)
+    journal.finish_interrupted()
+
+    reports = filings.reports(lake.read("filing_metadata")).filter(is_ascii(*FILING_KEY))
+    extracted = _statements_of(lake, materialize(reports.select(*FILING_KEY, "filed_date", "filing_url")))
+    placed = extracted.withColumn("object_path", statements.file_path(lake.layout))
+    wanted = flag_present(placed, lake.bucket.listing(*STATEMENTS), ["object_path"], "is_stored")
+    _, delivered = journal.store(wanted.filter("size(amounts) > 0 OR NOT is_stored").select(extracted.columns), run.label)
+    outcomes, totals = run.record(delivered)
+    return run.finish(outcomes, **totals)
+
+
 def update_statement_uris(lake: Lake) -> JobResult:
     """Make the filing table's statement URIs agree with the files in the bucket."""
     run = JobRun(lake, "statement_uri_update")

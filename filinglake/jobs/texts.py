@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from filinglake.functions import paths, pdf
 from filinglake.functions.text import accession, non_empty
+from filinglake.jobs.facts import current_facts
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative
 from filinglake.operators.counts import Counts
 from filinglake.operators.inference import BatchModel, PdfReader, TextModel, ask_model, is_unreadable
 from filinglake.operators.joins import lookup, prefilter
 from filinglake.operators.rows import across_cores, computed_once, first_match, union_all
-from filinglake.plans import analyses, assessments, filings, news, statements, texts, worklists
-from filinglake.schemas import FILING_KEY, STATEMENTS
+from filinglake.plans import analyses, assessments, facts, filings, news, texts, worklists
+from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
 
@@ -140,7 +141,7 @@ def _opened(objects: DataFrame, reader: BatchModel | None) -> DataFrame:
 
 
 def _with_metrics(lake: Lake, pdfs: DataFrame) -> DataFrame:
-    """Add the metrics of the filing that each output path names. Only the statements of those tickers are opened."""
+    """Add the metrics of the filing that each output path names."""
     owner = paths.owner("output_path")
     owners = pdfs.select(
         F.struct("object_path", *FILING_KEY, "output_path").alias("pdf"),
@@ -148,9 +149,7 @@ def _with_metrics(lake: Lake, pdfs: DataFrame) -> DataFrame:
         accession(owner["accession_number"]).alias("accession_number"),
     )
     tickers = owners.select("ticker")
-    contents = lake.bucket.look(*STATEMENTS)
-    objects = contents.objects(prefilter(contents.listing, tickers, paths.owner("object_path")["ticker"]))
-    figures = materialize(statements.figures(statements.readable_files(objects, lake.layout)))
+    figures = materialize(facts.figures(prefilter(current_facts(lake), tickers)))
     reports = filings.reports(prefilter(lake.read("filing_metadata"), tickers))
     return analyses.with_metrics(owners, figures, reports).select("pdf.*", "metrics")
 

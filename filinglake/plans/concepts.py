@@ -12,7 +12,6 @@ from filinglake.functions import xbrl
 from filinglake.functions.text import snake_case
 from filinglake.operators.joins import join_dimension
 from filinglake.operators.rows import all_matches, first_match, union_all
-from filinglake.plans import statements
 from filinglake.plans.statements import FIGURES, IDENTIFIER_COLUMNS
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
@@ -73,14 +72,14 @@ def match_tags(parsed_documents: DataFrame, statement_files: DataFrame) -> DataF
     )
 
 
-def matched_figures(statement_files: DataFrame, matches: DataFrame) -> DataFrame:
+def matched_figures(values: DataFrame, matches: DataFrame) -> DataFrame:
     """The twelve figures of each filing, taken from a matched tag wherever no statement has the standard one.
 
     ``stand_ins`` names the figures that were filled that way. The result can replace the plain figures in any plan.
     """
     key = ["statement_name", "column_name"]
     mapping = matches.dropna(subset="figure").select(*key, "figure", "matched_by", "confidence")
-    mapped = join_dimension(statements.values(statement_files), mapping, key, "left", spread_by="accession_number")
+    mapped = join_dimension(values, mapping, key, "left", spread_by="accession_number")
     mapped = mapped.withColumn("figure", F.expr("if(amount IS NULL, NULL, figure)"))
     ranked = "struct(confidence, merge_order, column_name, amount)"
     # These sets hold at most the twelve figures and the three statements.

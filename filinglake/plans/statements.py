@@ -10,7 +10,7 @@ from filinglake.functions.text import snake_case
 from filinglake.functions.times import parse_date
 from filinglake.operators.rows import computed_once, first_match
 from filinglake.plans.artifacts import named_files
-from filinglake.schemas import FILING_KEY, STATEMENTS
+from filinglake.schemas import FILE_STAMP, FILING_KEY, STATEMENTS
 from filinglake.session import materialize
 
 # Columns that identify a statement. All others hold values.
@@ -51,10 +51,10 @@ def parse_files(objects: DataFrame, layout: Layout) -> DataFrame:
         "wrong_cell_count": F.expr("size(cells) != size(header)"),
     }
     return split.select(
-        "object_path",
+        *FILE_STAMP,
         *FILING_KEY,
         F.col("kind").alias("statement_name"),
-        F.array_position(F.lit(list(STATEMENTS)), F.col("kind")).cast("int").alias("merge_order"),
+        merge_order("kind").alias("merge_order"),
         "header",
         "cells",
         first_match(problems).alias("problem"),
@@ -66,6 +66,11 @@ def readable_files(objects: DataFrame, layout: Layout) -> DataFrame:
     return parse_files(objects, layout).filter("problem IS NULL")
 
 
+def merge_order(statement_name: str) -> Column:
+    """A statement's turn, from 1, when a filing's statements are merged."""
+    return F.array_position(F.lit(list(STATEMENTS)), F.col(statement_name)).cast("int")
+
+
 def cell(name: str) -> Column:
     """The cell under a header name, or null if the file has no such column."""
     return F.expr(f"get(cells, int(array_position(header, '{name}')) - 1)")
@@ -130,7 +135,12 @@ def figures(files: DataFrame, *further: Column) -> DataFrame:
     The figures are picked from each file before the shuffle, which therefore stays narrow.
     """
     picked = F.transform(F.array(*map(cell, FIGURES.values())), number)
-    return computed_once(files, picked=picked).groupBy(*FILING_KEY).agg(
+    return merge_picked(computed_once(files, picked=picked), *further)
+
+
+def merge_picked(files: DataFrame, *further: Column) -> DataFrame:
+    """Merge the figures that were ``picked`` from each file, as a list in their order, into those of its filing."""
+    return files.groupBy(*FILING_KEY).agg(
         F.expr("bit_count(bit_or(shiftleft(1, merge_order))) AS statement_count"),
         *(_last_number(f"picked[{position}]").alias(name) for position, name in enumerate(FIGURES)),
         *further,
@@ -158,6 +168,11 @@ def column_profile(files: DataFrame) -> DataFrame:
     )
 
 
+def file_path(layout: Layout) -> Column:
+    """Where a row's statement is stored."""
+    return F.coalesce(*(F.when(F.col("statement_name") == name, layout.path(name)) for name in STATEMENTS))
+
+
 def render_files(statements: DataFrame, layout: Layout) -> DataFrame:
     """The ``object_path`` and CSV ``payload`` of extracted statements.
 
@@ -183,14 +198,13 @@ def render_files(statements: DataFrame, layout: Layout) -> DataFrame:
     amounts = F.transform("winners", lambda item: plain_text(item["entry"]["amount"]))
     header = F.concat_ws(",", "winners.name", F.lit(",".join(fixed)))
     row = F.array_join(F.concat(amounts, F.array(*fixed.values())), ",", "")
-    path = F.coalesce(*(F.when(F.col("statement_name") == name, layout.path(name)) for name in STATEMENTS))
     return (
         computed_once(statements, usable=usable)
         .withColumn("winners", winners)
         .select(
             *FILING_KEY,
             "statement_name",
-            path.alias("object_path"),
+            file_path(layout).alias("object_path"),
             F.format_string("%s\n%s\n", header, row).cast("binary").alias("payload"),
         )
     )

@@ -152,19 +152,22 @@ def quintile_backtest(prices: DataFrame, stored: DataFrame) -> DataFrame:
     return sums.withColumns({"mean_return": F.expr("sum / ticker_count"), "overall_mean_return": overall}).drop("sum")
 
 
-def stale(current_rows: DataFrame, filings: DataFrame, statement_files: DataFrame, repriced: DataFrame) -> DataFrame:
-    """The materialized current rows that have a statement file, own or prior, newer than they are, or are repriced.
-
-    A row's prior goes by its own period end, so the row need not belong to a stored filing.
-    """
+def with_prior_accession(rows: DataFrame, filings: DataFrame) -> DataFrame:
+    """Add the prior_accession by each materialized row's own period end, so it need not belong to a stored filing."""
     periods = filings.select(
         "ticker",
         F.date_add("report_end_date", 1).alias("report_end_date"),
         F.struct("report_end_date", "accession_number").alias("prior"),
     )
-    priors = carry_forward(current_rows.select("ticker", "report_end_date").distinct(), periods.dropna())
-    sources = lookup(current_rows, priors, ["ticker", "report_end_date"]).selectExpr(
-        *FILING_KEY, "created_at", "posexplode(array(accession_number, prior.accession_number)) AS (cause, source)"
+    priors = carry_forward(rows.select("ticker", "report_end_date").distinct(), periods.dropna())
+    linked = lookup(rows, priors, ["ticker", "report_end_date"])
+    return linked.select(*rows.columns, F.col("prior.accession_number").alias("prior_accession"))
+
+
+def stale(current_rows: DataFrame, filings: DataFrame, statement_files: DataFrame, repriced: DataFrame) -> DataFrame:
+    """The materialized current rows that have a statement file, own or prior, newer than they are, or are repriced."""
+    sources = with_prior_accession(current_rows, filings).selectExpr(
+        *FILING_KEY, "created_at", "posexplode(array(accession_number, prior_accession)) AS (cause, source)"
     )
     written = statement_files.groupBy("ticker", F.col("accession_number").alias("source")).agg(F.max("modified_at"))
     restated = lookup(sources.dropna(), written.toDF("ticker", "source", "modified_at"), ["ticker", "source"], "inner")

@@ -53,7 +53,7 @@ def ratio_null_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_ratio_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The stored ratios that are far from what the formulas give."""
-    return stored_ratios.audit(*jobs.stored_and_fresh(Lake(spark, folder)))
+    return stored_ratios.audit(*jobs.stored_and_fresh(Lake.trial(spark, folder)))
 
 
 def same_form_growth(spark: SparkSession, folder: str) -> DataFrame:

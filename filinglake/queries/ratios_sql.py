@@ -274,8 +274,10 @@ STALE_RATIOS = statement("SELECT * FROM stale", **_STALE_TERMS)
 REFRESHED_RATIOS = statement(
     f"""
     SELECT ticker, accession_number, report_end_date, filed_date, {RATIO_NAMES}, shares_outstanding, data_source
-    FROM computed SEMI JOIN stale USING (ticker, accession_number) WHERE coalesce({RATIO_NAMES}) IS NOT NULL""",
+    FROM computed""",
     **_STALE_TERMS,
+    priced=TERMS["priced"].rpartition("FROM filings f")[0]
+    + "FROM written f SEMI JOIN stale USING (ticker, accession_number)",
     prices="""
     SELECT * FROM quotes
     QUALIFY rank() OVER (PARTITION BY ticker, price_time ORDER BY fetched_at DESC NULLS LAST, bar_id DESC) = 1""",

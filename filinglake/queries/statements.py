@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.jobs import statements as jobs
+from filinglake.jobs.facts import sync_facts
 from filinglake.plans import concepts, statements
 from filinglake.sources.lake import Lake
 
@@ -27,6 +28,14 @@ def statement_csv_import(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.import_statement_files(Lake.trial(spark, folder)).rows
 
 
+def statement_fact_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Every amount in the fact table that changes when all reports are extracted again."""
+    lake = Lake.trial(spark, folder)
+    sync_facts(lake)
+    jobs.correct_statements(lake)
+    return sync_facts(lake).rows.drop("sync_no")
+
+
 def merge_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Each filing's three statements merged, both as last writer wins and as last number wins."""
     return statements.merged_values(jobs.readable_files(Lake(spark, folder)))
@@ -50,4 +59,4 @@ def concept_tag_matching(spark: SparkSession, folder: str) -> DataFrame:
 def statement_figures_matched(spark: SparkSession, folder: str) -> DataFrame:
     """The twelve figures per filing, with matched tags filling in for missing standard ones."""
     lake = Lake(spark, folder)
-    return concepts.matched_figures(jobs.readable_files(lake), jobs.tag_matches(lake))
+    return concepts.matched_figures(statements.values(jobs.readable_files(lake)), jobs.tag_matches(lake))

@@ -3,6 +3,7 @@
 from filinglake.queries.shared_sql import each, is_ascii, snake_case, statement
 
 _STATEMENTS = "income_statement, balance_sheet, cash_flow"
+_FILE = "ticker, accession_number, statement_name"
 
 EXTRACTABLE = f"SELECT * FROM reports SEMI JOIN intact USING (filing_url) WHERE {is_ascii('ticker || accession_number')}"
 
@@ -35,6 +36,24 @@ URI_CHANGES = statement(f"""
 
 STATEMENT_VALUES = statement("SELECT * FROM statement_values")
 
+CHANGED_AMOUNTS = statement(
+    f"""
+    SELECT {_FILE}, column_name, o.amount AS old_amount, n.amount AS new_amount,
+        CASE WHEN o.amount IS NULL THEN 'insert' WHEN n.amount IS NULL THEN 'delete' ELSE 'update' END AS change_kind
+    FROM statement_values o FULL JOIN new_values n USING ({_FILE}, column_name) SEMI JOIN written USING ({_FILE})
+    WHERE o.amount IS DISTINCT FROM n.amount""",
+    to_extract=EXTRACTABLE,
+    new_cells=NEW_CELLS,
+    new_values="""
+    SELECT *, name AS column_name FROM new_cells WHERE name NOT IN (
+        'ticker', 'accession_number', 'period_end_date', 'filing_date', 'reported_currency', 'bq_report_end_date')""",
+    written=f"""
+    SELECT * FROM (
+        SELECT {_FILE} FROM extracted SEMI JOIN to_extract USING (ticker, accession_number)
+        UNION (SELECT {_FILE} FROM new_cells EXCEPT SELECT ticker, accession_number, kind FROM statement_files))
+    WHERE ticker || accession_number NOT LIKE '%/%'""",
+)
+
 MERGED_VALUES = statement("SELECT * FROM merged")
 
 FIGURES = statement("SELECT * FROM figures")

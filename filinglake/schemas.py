@@ -143,6 +143,20 @@ TABLES = {
     "ticker_cache": TableSpec(_strings("ticker", "cik", "sic", "exchange_name", "sector", "industry"), key=("ticker",)),
     "bucket_objects": _OBJECTS,
     "corrected_objects": _OBJECTS,
+    # New files fall into the current quarter, so a sync leaves alone every partition that holds no corrected file.
+    "statement_facts": TableSpec(
+        FILE_STAMP
+        | _strings(*FILING_KEY, "statement_name")
+        | {"period_end_date": "date", "amounts": "map<string, double>", "problem": "string"},
+        key=("object_path",),
+        cluster_by=("object_path",),
+        partition_by=("statement_name", "quarter"),
+        derived={"quarter": _utc_period("modified_at", "quarter")},
+    ),
+    "statement_changes": TableSpec(
+        _strings(*FILING_KEY, "statement_name", "column_name", "change_kind")
+        | {"old_amount": "double", "new_amount": "double", "sync_no": "int"}
+    ),
     "filing_feed_ledger": _LEDGER,
     "price_bars_ledger": _LEDGER,
     "filing_feed_times": _FETCH_TIMES,

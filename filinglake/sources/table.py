@@ -147,7 +147,7 @@ class Table:
         """
         given = Counts("rows")
         rows = materialize(counts.watch(rows) if counts else rows, given)
-        if not given["rows"] or not self.exists():
+        if not self.exists() or (not given["rows"] if instead_of is None else instead_of.isEmpty()):
             self.append(rows, label)
         else:
             leaving, stored, touched = rows if instead_of is None else instead_of, self.read_partitioned(), None

@@ -60,6 +60,7 @@ SQL = {
     statements.extraction_resume: statements_sql.REBUILT_VALUES,
     statements.statement_uri_update: statements_sql.URI_CHANGES,
     statements.statement_csv_import: statements_sql.STATEMENT_VALUES,
+    statements.statement_fact_sync: statements_sql.CHANGED_AMOUNTS,
     statements.merge_statements: statements_sql.MERGED_VALUES,
     statements.statement_figures_wide: statements_sql.FIGURES,
     statements.statement_column_profile: statements_sql.COLUMN_PROFILE,
