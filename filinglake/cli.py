@@ -94,6 +94,7 @@ SETTINGS = {
     "run_id": {"help": "names the run; a run that is started again under its id resumes"},
     "reread": {"action": "store_true", "help": "open all landed files, also those that earlier runs have read"},
     "lookback_hours": {"type": int, "help": "how long before its poll a record may have been filed"},
+    "memory": {"help": 'for how long at most a stream remembers the reports it has seen, such as "7 days"'},
     "lookback_days": {"type": int, "help": "how many days of news before a filing are assessed"},
     "forms": {"help": "form types, separated by commas; empty for all"},
     "watchlist": {"help": "tickers, separated by commas; empty for all"},

@@ -171,6 +171,11 @@ TABLES = {
         | {"last_close": "double", "ratio_rows": "bigint", "valid_ratios": "bigint"}
     ),
     "scheduled_objects": TableSpec(_strings("object_path", "job_name") | {"run_at": "timestamp"}),
+    "ingested_filings": TableSpec(
+        {"feed_id": "bigint", "fetched_at": "timestamp", "filed_time": "timestamp", "report_end_date": "date"}
+        | _ANNOUNCEMENT
+        | _strings("form_type", "filing_url", "company_name", "cik", "primary_exchange")
+    ),
     "appended_bars": TableSpec(_PRICE | {"fetched_at": "timestamp", "bar_id": "bigint"}, key=("ticker", "price_time")),
     "feed_quarantine": TableSpec({}, key=("feed_id",)),
     "bar_quarantine": TableSpec({}, key=("bar_id",)),

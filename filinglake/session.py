@@ -29,6 +29,8 @@ PREFERRED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Expired state can wait for the next batch that has data.
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
 # What can only be set before the session starts.

@@ -1,6 +1,7 @@
 """Streams over the filing feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from filinglake.jobs.filings import append_filings, save_profiles, unstored
@@ -8,7 +9,7 @@ from filinglake.jobs.prices import stored_near
 from filinglake.jobs.run import JobRun
 from filinglake.operators.counts import Counts
 from filinglake.operators.joins import lookup, missing_from, prefilter
-from filinglake.operators.rows import count_by, first_match, union_all
+from filinglake.operators.rows import first_match, union_all
 from filinglake.plans import feed, news, prices
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
@@ -18,21 +19,27 @@ from filinglake.streaming.runner import Pace, start
 ANNOUNCEMENT = [*FILING_KEY, "filed_date"]
 
 
-def ingest_filings(lake: Lake, pace: Pace = Pace(), lookback_hours: int = feed.LOOKBACK_HOURS) -> StreamingQuery:
+def ingest_filings(
+    lake: Lake, pace: Pace = Pace(), lookback_hours: int = feed.LOOKBACK_HOURS, memory: str = "7 days"
+) -> StreamingQuery:
     """Append each new report to the filing table, and to the log ``ingested_filings``, as it is announced.
 
-    Repeats are found in the filing table and not in stream state, so they add nothing however much later they come.
-    Each batch's summary counts its late and incomplete records.
+    Overlapping polls repeat most reports, so the stream remembers accessions for up to ``memory``, and a batch of
+    repeats does not touch the filing table. Whatever it lets through is looked up there, so a repeat adds nothing
+    however late it comes. Each batch's summary counts its late and incomplete records.
     """
 
-    def store(records: DataFrame, run: JobRun) -> None:
-        records = materialize(records)
-        new = unstored(lake, records.filter("status = 'timely'"))
-        # The log comes first: once the filing table has the rows, a replayed batch could not tell that they were new.
-        logged = lake.table("ingested_filings").append(new, run.label)
-        save_profiles(lake, logged)
-        append_filings(lake, logged, run.label, counts := Counts("processed"))
-        run.finish(logged, **counts, records=count_by(records))
+    def store(updates: DataFrame, run: JobRun) -> None:
+        statuses = {status: F.expr(f"sum(if(status = '{status}', records, 0))") for status in (*refusals, "timely")}
+        updates = materialize(updates, counts := Counts(first_seen=F.count("record"), **statuses))
+        firsts, written = updates.dropna(subset="record").select("record.*"), {"processed": 0}
+        if counts["first_seen"]:
+            # The log comes first: once the filing table has the rows, a replay could not tell that they were new.
+            firsts = lake.table("ingested_filings").append(unstored(lake, firsts), run.label)
+            save_profiles(lake, firsts)
+            append_filings(lake, firsts, run.label, written := Counts("processed"))
+        if records := {status: counts[status] for status in statuses if counts[status]}:
+            run.finish(firsts, **written, first_seen=counts["first_seen"], records=records)
 
     refusals = {
         "other_form": ~feed.is_wanted_form(),
@@ -40,7 +47,7 @@ def ingest_filings(lake: Lake, pace: Pace = Pace(), lookback_hours: int = feed.L
         "late": ~feed.is_timely(lookback_hours),
     }
     records = feed.parse(lake.stream("filing_feed", pace.files_per_batch)).drop("raw")
-    return start(lake, "filing_ingest", records.withColumn("status", first_match(refusals, "timely")), store, pace)
+    return start(lake, "filing_ingest", _first_sightings(records, first_match(refusals, "timely"), memory), store, pace)
 
 
 def track_price_trends(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
@@ -79,5 +86,26 @@ def track_news_counts(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
     return start(lake, counts.name, union_all([_announcements(lake, pace), articles]), store, pace)
 
 
+def _first_sightings(records: DataFrame, status: Column, memory: str) -> DataFrame:
+    """Per batch: the first timely ``record`` of each accession that is not remembered, and the ``records`` per status.
+
+    State is kept per period of arrival and dropped when the watermark has passed it. The time is the batch's own and not
+    the poll's, so that a feed file that comes late is never cut off. Repeats are reduced before the shuffle.
+    """
+    arrived = records.select(F.struct("*").alias("record"), status.alias("status"), F.now().alias("arrived_at"))
+    arrived = arrived.withColumn("batch", F.unix_micros("arrived_at")).withWatermark("arrived_at", "0 seconds")
+    keys = """array_compact(array(
+        struct(status, batch, string(NULL) AS accession),
+        if(status = 'timely', struct(string(NULL) AS status, 0L AS batch, record.accession_number AS accession), NULL)
+    ))"""
+    seen = arrived.withColumn("key", F.explode(F.expr(keys))).groupBy(F.window("arrived_at", memory), "key").agg(
+        F.count("*").alias("records"),
+        F.expr("min(struct(batch, record.fetched_at, record.feed_id, record)) AS earliest"),
+        F.max("batch").alias("last_batch"),
+    )
+    is_first = "key.accession IS NOT NULL AND earliest.batch = last_batch"
+    return seen.selectExpr("key.status", "records", f"if({is_first}, earliest.record, NULL) AS record")
+
+
 def _announcements(lake: Lake, pace: Pace) -> DataFrame:
     return feed.announced_reports(feed.parse(lake.stream("filing_feed", pace.files_per_batch)))

@@ -13,7 +13,7 @@ from filinglake.jobs.statements import extract_statements
 from filinglake.queries import streams_sql
 from filinglake.streaming import filings, prices, statements
 from filinglake.streaming.runner import Pace
-from tests.build import announcement, bar, document, filing, land, price, put_files
+from tests.build import announcement, bar, document, filing, instant, land, price, put_files, spoil
 from tests.compare import assert_same_rows, run_sql, values
 
 # Each stream's arriving inputs, the table to check with its SQL, and the table that a batch writes last.
@@ -109,6 +109,32 @@ def test_batch_summaries_count_what_was_refused(spark, tmp_path):
     assert values(summaries.select("bars.*").dropna(), "accepted", "late", "future") == [(1, 1, 1)]
 
 
+def test_the_first_record_wins_and_a_batch_of_repeats_does_not_open_the_filing_table(spark, tmp_path):
+    later = {"fetched_at": instant("2024-05-01T21:00:00")}
+    feed = [announcement(1, "LATER", "1", **later), announcement(3, "SECOND", "-1"), announcement(2, "FIRST", "1")]
+    lake = Lake(spark, land(tmp_path, filing_metadata=[filing("AA", "2")], filing_feed=[*feed, announcement(4, "AA", "2")]))
+    filings.ingest_filings(lake, memory="36500 days").awaitTermination()
+    assert values(lake.read("filing_metadata"), "ticker") == ["AA", "FIRST"]
+
+    spoil(*tmp_path.glob("filing_metadata.parquet/*"))
+    land(tmp_path, filing_feed=[announcement(5, "AGAIN", "1", **later), announcement(6, "AA", "2", **later)])
+    filings.ingest_filings(lake, memory="36500 days").awaitTermination()
+    summaries = spark.read.json(f"{tmp_path}/runs/*/*.json")
+    assert values(summaries, "records.timely", "first_seen", "processed") == [(2, 0, 0), (4, 2, 1)]
+
+
+def test_state_expires_and_then_a_repeat_adds_nothing_while_an_old_new_report_is_stored(spark, tmp_path):
+    long_ago = {"fetched_at": instant("2020-01-01T12:00:00"), "filed_at": "2020-01-01"}
+    polls = [[announcement(no, "AA", str(no))] for no in (1, 2, 3)]
+    polls.append([announcement(4, "AGAIN", "1"), announcement(5, "AA", "4", **long_ago)])
+    for poll in polls:
+        lake = Lake(spark, land(tmp_path, filing_feed=poll))
+        query = filings.ingest_filings(lake, memory="1 millisecond")
+        query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsRemoved > 0
+    assert values(lake.read("filing_metadata"), "ticker", "accession_number") == [("AA", no) for no in "1234"]
+
+
 @pytest.mark.parametrize("files_per_batch", [None, 1])
 def test_a_delivery_may_be_split_over_batches(spark, tmp_path, files_per_batch):
     land(tmp_path, price_data=[price("AA", "2024-05-01", 1.0)], price_bars=[bar(1, "AA", "2024-05-03", "3")])
