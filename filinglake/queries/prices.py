@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from filinglake.jobs import prices as jobs
-from filinglake.plans import bars, filings, prices
+from filinglake.plans import bars, event_study, filings, prices
 from filinglake.schemas import FILING_KEY
 from filinglake.sources.lake import Lake
 
@@ -77,3 +77,9 @@ def forward_return_90d(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake(spark, folder)
     reports = filings.reports(lake.read("filing_metadata")).select(*FILING_KEY, "filed_date")
     return prices.with_forward_return(reports, lake.read("price_data"))
+
+
+def filing_event_study(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each report moved its share beyond the market, at filing and over the next 90 days."""
+    lake = Lake(spark, folder)
+    return event_study.abnormal_returns(filings.reports(lake.read("filing_metadata")), lake.read("price_data"))

@@ -77,3 +77,25 @@ PRICE_TRENDS = statement(f"""
 FORWARD_RETURNS = statement(f"""
     SELECT ticker, accession_number, filed_date, price_at_filing, price_after_90, forward_return, went_up
     FROM moves WHERE {IS_REPORT}""")
+
+ABNORMAL_RETURNS = statement(
+    """
+    SELECT ticker, accession_number, filed_date, estimation_days, alpha, beta,
+        sum(own - alpha - beta * market) FILTER (day BETWEEN 0 AND 3) AS reaction,
+        sum(own - alpha - beta * market) FILTER (day >= 4) AS drift, (count(*) FILTER (day >= 4))::INT AS drift_days
+    FROM around JOIN lines USING (ticker, accession_number) GROUP BY ALL""",
+    log_returns="""
+    SELECT *, avg(own) OVER (PARTITION BY price_date) AS market
+    FROM (
+        SELECT ticker, price_date, ln(adj_close) - ln(lag(adj_close) OVER by_day) AS own FROM closes WHERE adj_close > 0
+        WINDOW by_day AS (PARTITION BY ticker ORDER BY price_date)
+        QUALIFY price_date - lag(price_date) OVER by_day <= 7)""",
+    around="""
+    SELECT f.ticker, accession_number, filed_date, price_date - filed_date AS day, own, market FROM reports f
+    LEFT JOIN log_returns r ON r.ticker = f.ticker AND price_date BETWEEN filed_date - 365 AND filed_date + 90
+    WHERE filed_date IS NOT NULL""",
+    lines="""
+    SELECT ticker, accession_number, count(x)::INT AS estimation_days, count(x) >= 60 AND var_pop(x) >= 1e-12 AS fits,
+        if(fits, regr_intercept(own, x), NULL) AS alpha, if(fits, regr_slope(own, x), NULL) AS beta
+    FROM (SELECT *, if(day <= -31, market, NULL) AS x FROM around) GROUP BY ticker, accession_number""",
+)

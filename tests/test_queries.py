@@ -81,6 +81,7 @@ SQL = {
     prices.price_at_report_end: prices_sql.REPORT_END_PRICES,
     prices.price_trend_ratio: prices_sql.PRICE_TRENDS,
     prices.forward_return_90d: prices_sql.FORWARD_RETURNS,
+    prices.filing_event_study: prices_sql.ABNORMAL_RETURNS,
     ratios.ratio_calculator_job: ratios_sql.NEW_RATIOS,
     ratios.daily_run_all_jobs: ratios_sql.DAILY_RUN_RATIOS,
     ratios.scheduled_price_ratio_runs: ratios_sql.DELIVERY_LOADS,
