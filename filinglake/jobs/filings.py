@@ -14,7 +14,7 @@ from filinglake.operators.counts import Counts
 from filinglake.operators.joins import lookup, prefilter, unbroadcast
 from filinglake.plans import feed, filings, tickers
 from filinglake.schemas import FILING_KEY, REPORT_FORMS
-from filinglake.session import materialize
+from filinglake.session import materialize, side_by_side
 from filinglake.sources.lake import Lake
 from filinglake.sources.table import Version
 
@@ -43,12 +43,18 @@ def fetch_filings(
     records = feed.watched(feed.parse(arrivals.rows.filter(is_due)), forms, watched, lookback_hours)
 
     processed, set_aside, handed_over = map(Counts, ("processed", "set_aside", "handed_over"))
-    lake.table("feed_quarantine").append_new(feed.rejected(records), counts=set_aside)
-    records = materialize(feed.without_repeats(records))
-    save_profiles(lake, records)
     # A resumed run appends nothing more, so what has landed since its stop stays unread.
     is_resumed = lake.table("filing_metadata").written(run.label) is not None
-    added = append_filings(lake, unstored(lake, records), run.label, processed)
+
+    def append_new() -> DataFrame:
+        firsts = materialize(feed.without_repeats(records))
+        new, _ = side_by_side(lake.spark, lambda: unstored(lake, firsts), lambda: save_profiles(lake, firsts))
+        return append_filings(lake, new, run.label, processed)
+
+    def quarantine() -> None:
+        lake.table("feed_quarantine").append_new(feed.rejected(records), counts=set_aside)
+
+    added, _ = side_by_side(lake.spark, append_new, quarantine)
     if arrivals.count and not is_resumed:
         unfinished = arrivals.rows.filter(~is_due).select("file_path").distinct()
         ledger.enter(arrivals.files.join(unfinished, "file_path", "left_anti"))

@@ -11,7 +11,7 @@ from filinglake.operators.counts import Counts
 from filinglake.operators.joins import prefilter
 from filinglake.plans import artifacts, bars, concepts, facts, filings, prices, ratios, stored_ratios, worklists
 from filinglake.schemas import FILING_KEY, STATEMENTS
-from filinglake.session import materialize
+from filinglake.session import materialize, side_by_side
 from filinglake.sources.lake import Lake
 
 
@@ -24,9 +24,15 @@ def calculate_ratios(lake: Lake, match_tags: bool = False, run_id: str | None =
     run = JobRun(lake, "ratio_calculator", run_id)
     table = lake.table("financial_ratios")
     table.check()
-    worklist = materialize(ratio_worklist(lake))
-    linked = ratios.link(worklists.pending(worklist), worklist.dropna(subset=FILING_KEY))
-    appended = table.append(_stamped(ratios.worth_storing(ratios_for(lake, linked, match_tags))), run.label)
+
+    def plan() -> tuple[DataFrame, DataFrame]:
+        worklist = materialize(ratio_worklist(lake))
+        linked = ratios.link(worklists.pending(worklist), worklist.dropna(subset=FILING_KEY))
+        return worklist, materialize(_priced(lake, linked))
+
+    (worklist, priced), stored = side_by_side(lake.spark, plan, lambda: current_facts(lake))
+    computed = ratios.compute(priced, _figures(lake, _facts_of(priced, stored), match_tags))
+    appended = table.append(_stamped(ratios.worth_storing(computed)), run.label)
     processed = appended.select(*FILING_KEY, F.lit("processed").alias("status"))
     _, totals = run.record(worklists.outcomes(worklist, processed, F.lit("no_ratios_yet")))
     return run.finish(appended, **totals)
@@ -40,7 +46,7 @@ def recompute_ratios(lake: Lake, match_tags: bool = False, publish: bool = False
     run = JobRun(lake, "ratio_full_recompute")
     stored = filings.filings(lake.read("filing_metadata"))
     figures = _figures(lake, current_facts(lake), match_tags)
-    computed = ratios.compute(ratios.link(stored, stored), figures, lake.read("price_data"))
+    computed = ratios.compute(ratios.priced(ratios.link(stored, stored), lake.read("price_data")), figures)
     rebuilt = lake.table("recomputed_ratios").replace(_stamped(computed), counts=(counts := Counts("processed")))
     if publish:
         lake.table("financial_ratios").replace(ratios.worth_storing(rebuilt))
@@ -84,7 +90,8 @@ def refresh_stale_ratios(lake: Lake, match_tags: bool = False) -> JobResult:
     corrections = materialize(bars.corrections(bars.standardize(lake.read("price_bars", spread=True))))
     near = prefilter(stored_near(lake, linked, ratios.price_probes()), linked.select("ticker"))
     corrected = near.join(corrections, bars.PRICE_KEY, "left_anti").unionByName(corrections)
-    computed = ratios.compute(linked, _figures(lake, _facts_for(lake, linked), match_tags), corrected)
+    figures = _figures(lake, _facts_of(linked, current_facts(lake)), match_tags)
+    computed = ratios.compute(ratios.priced(linked, corrected), figures)
     counts = Counts("processed")
     return run.finish(lake.table("financial_ratios").append(_stamped(computed), run.label, counts), **counts)
 
@@ -99,26 +106,26 @@ def stored_and_fresh(lake: Lake) -> tuple[DataFrame, DataFrame]:
     """The ratio table's current rows, and the ratios of the same filings computed afresh."""
     current = stored_ratios.current(lake.read("financial_ratios"), *ratios.DATES, "shares_outstanding", "data_source")
     stored = filings.filings(lake.read("filing_metadata"))
-    return current, ratios_for(lake, ratios.link(stored.join(current, FILING_KEY, "left_semi"), stored))
-
-
-def ratios_for(lake: Lake, linked: DataFrame, match_tags: bool = False) -> DataFrame:
-    """The ratios of linked filings, from only the facts and prices that they need."""
-    near = stored_near(lake, linked, ratios.price_probes())
-    return ratios.compute(linked, _figures(lake, _facts_for(lake, linked), match_tags), near)
+    linked = ratios.link(stored.join(current, FILING_KEY, "left_semi"), stored)
+    return current, ratios.compute(_priced(lake, linked), facts.figures(_facts_of(linked, current_facts(lake))))
 
 
 def statement_files_for(lake: Lake, linked: DataFrame) -> DataFrame:
     """The readable statement files of linked filings and of their priors. Other files are not opened."""
-    owners = linked.selectExpr("ticker", "explode(array(accession_number, prior_accession)) AS accession_number")
-    wanted = owners.select(F.explode(F.array(*map(lake.layout.path, STATEMENTS))).alias("object_path"))
+    wanted = _with_priors(linked).select(F.explode(F.array(*map(lake.layout.path, STATEMENTS))).alias("object_path"))
     return statements.readable_files(lake.bucket.look(*STATEMENTS).objects(wanted), lake.layout)
 
 
-def _facts_for(lake: Lake, linked: DataFrame) -> DataFrame:
-    """The current facts of linked filings and of their priors."""
-    owners = linked.selectExpr("ticker", "explode(array(accession_number, prior_accession)) AS accession_number")
-    return prefilter(current_facts(lake), owners)
+def _priced(lake: Lake, linked: DataFrame) -> DataFrame:
+    return ratios.priced(linked, stored_near(lake, linked, ratios.price_probes()))
+
+
+def _facts_of(linked: DataFrame, stored: DataFrame) -> DataFrame:
+    return prefilter(stored, _with_priors(linked))
+
+
+def _with_priors(linked: DataFrame) -> DataFrame:
+    return linked.selectExpr("ticker", "explode(array(accession_number, prior_accession)) AS accession_number")
 
 
 def _figures(lake: Lake, stored: DataFrame, match_tags: bool) -> DataFrame:

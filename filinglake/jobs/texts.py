@@ -17,7 +17,7 @@ from filinglake.operators.joins import lookup, prefilter
 from filinglake.operators.rows import across_cores, computed_once, first_match, union_all
 from filinglake.plans import analyses, assessments, facts, filings, news, texts, worklists
 from filinglake.schemas import FILING_KEY
-from filinglake.session import materialize
+from filinglake.session import materialize, side_by_side
 from filinglake.sources.lake import Lake
 
 _NEEDS_READER = "this PDF may hold text that cannot be read without a PDF reader"
@@ -82,11 +82,14 @@ def analyse_filings(
     run = JobRun(lake, "qualitative_analysis", run_id)
     model, pdf_reader = (given and BatchModel.of(given, time_limit) for given in (model, pdf_reader))
     counts = Counts(size=F.sum(F.octet_length("prose")), most=F.max(F.size(pdf.passages("prose", passage_chars))))
-    contents = lake.bucket.look("pdf", "analysis")
-    worklist = materialize(worklists.analyses(contents.listing, lake.layout))
-    pending = materialize(_with_metrics(lake, worklists.pending(worklist)))
-    opened = materialize(_opened(contents.objects(pending), pdf_reader), counts)
 
+    def read_pdfs() -> tuple[DataFrame, DataFrame]:
+        contents = lake.bucket.look("pdf", "analysis")
+        worklist = materialize(worklists.analyses(contents.listing, lake.layout))
+        return worklist, materialize(_opened(contents.objects(worklists.pending(worklist)), pdf_reader), counts)
+
+    (worklist, opened), stored_facts = side_by_side(lake.spark, read_pdfs, lambda: current_facts(lake))
+    pending = materialize(_with_metrics(lake, worklists.pending(worklist), stored_facts))
     prose = across_cores(opened.select("object_path", "prose").dropna(), "object_path", size=counts["size"])
     prose = prose.join(pending.select("object_path", "metrics"), "object_path")
     if model:
@@ -140,7 +143,7 @@ def _opened(objects: DataFrame, reader: BatchModel | None) -> DataFrame:
     return read.select("object_path", non_empty("answer").alias("prose"), "error", "remark")
 
 
-def _with_metrics(lake: Lake, pdfs: DataFrame) -> DataFrame:
+def _with_metrics(lake: Lake, pdfs: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """Add the metrics of the filing that each output path names."""
     owner = paths.owner("output_path")
     owners = pdfs.select(
@@ -149,8 +152,11 @@ def _with_metrics(lake: Lake, pdfs: DataFrame) -> DataFrame:
         accession(owner["accession_number"]).alias("accession_number"),
     )
     tickers = owners.select("ticker")
-    figures = materialize(facts.figures(prefilter(current_facts(lake), tickers)))
-    reports = filings.reports(prefilter(lake.read("filing_metadata"), tickers))
+    figures, reports = side_by_side(
+        lake.spark,
+        lambda: materialize(facts.figures(prefilter(stored_facts, tickers))),
+        lambda: filings.reports(prefilter(lake.read("filing_metadata"), tickers)),
+    )
     return analyses.with_metrics(owners, figures, reports).select("pdf.*", "metrics")
 
 

@@ -52,7 +52,7 @@ def fact_rows(parsed: DataFrame) -> DataFrame:
         parse_date("fact.period.endDate").alias("end_date"),
         parse_date("fact.period.instant").alias("instant_date"),
         xbrl.segment_count(F.col("fact.segment")).alias("segment_count"),
-        xbrl.is_absent(F.col("fact.segment")).alias("is_whole_company"),
+        _is_whole_company(F.col("fact.segment")).alias("is_whole_company"),
     )
 
 
@@ -112,11 +112,10 @@ def whole_company_values(parsed: DataFrame) -> DataFrame:
         period, segment, amount = fact["period"], fact["segment"], number(fact["value"])
         day = F.coalesce(parse_date(period["endDate"]), parse_date(period["instant"]))
         days = F.coalesce(F.datediff("period_end_date", parse_date(period["startDate"])), F.lit(0))
-        is_whole = xbrl.is_absent(segment) | (xbrl.list_size(segment) == 0)
         candidate = F.struct(
             days * F.col("span_sign"), position.alias("fact_no"), days.alias("period_days"), amount.alias("amount")
         )
-        return F.when(is_whole & (day == F.col("period_end_date")) & amount.isNotNull(), candidate)
+        return F.when(_is_whole_company(segment) & (day == F.col("period_end_date")) & amount.isNotNull(), candidate)
 
     chosen = computed_once(tag_rows(dated), chosen=F.array_min(F.transform("facts", ranked)))
     return chosen.filter("chosen IS NOT NULL").select(*TAG_KEY, "chosen.amount", "chosen.period_days", "chosen.fact_no")
@@ -190,6 +189,10 @@ def restatements(filings: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
+def _is_whole_company(segment: Column) -> Column:
+    return xbrl.is_absent(segment) | (xbrl.list_size(segment) == 0)
+
+
 def _all_tags() -> Column:
     """The tags of a document's three statements in one list."""
     return F.flatten(F.array_compact(F.map_values(xbrl.statement_tags("document"))))

@@ -24,10 +24,14 @@ def link(targets: DataFrame, filings: DataFrame) -> DataFrame:
     return materialize(linked.selectExpr(*FILING_KEY, *DATES, "prior.accession_number AS prior_accession"))
 
 
-def compute(linked: DataFrame, figures: DataFrame, prices: DataFrame) -> DataFrame:
-    """The ratios of linked filings, with the prior accession, price, share count and data source behind them."""
-    inputs = _with_figures(with_prices(linked, prices, price_probes()), figures, "left")
-    return inputs.select(
+def priced(linked: DataFrame, prices: DataFrame) -> DataFrame:
+    """Linked filings with the prices that their ratios use."""
+    return with_prices(linked, prices, price_probes())
+
+
+def compute(filings: DataFrame, figures: DataFrame) -> DataFrame:
+    """The ratios of priced filings, with the prior accession, price, share count and data source behind them."""
+    return _with_figures(filings, figures, "left").select(
         *FILING_KEY,
         *DATES,
         "prior_accession",

@@ -39,8 +39,8 @@ RESTATED_FACTS = statement(
         coalesce(end_date, instant_date) AS end_date, accession_number, amount,
             (filed_date, accession_number, ticker) AS turn
     FROM filings JOIN facts USING (filing_url)
-    WHERE regexp_full_match(cik, '\d+') AND filed_date IS NOT NULL AND amount IS NOT NULL AND segment_type = 'NULL'
-        AND coalesce(end_date, instant_date) IS NOT NULL
+    WHERE regexp_full_match(cik, '\d+') AND filed_date IS NOT NULL AND amount IS NOT NULL
+        AND segment_type IN ('NULL', 'ARRAY') AND segment_count = 0 AND coalesce(end_date, instant_date) IS NOT NULL
     QUALIFY row_number() OVER (
         PARTITION BY ticker, accession_number, statement_name, tag, start_date, coalesce(end_date, instant_date)
         ORDER BY fact_no) = 1""",
