@@ -3,32 +3,44 @@
 A random walk reads a window word by word. At each step it writes down the current word, and a coin that depends on the
 step and the word says whether it moves on. Two walks that an edit has put out of step soon meet again, so a small edit
 distance becomes a small Hamming distance, and a few sampled steps of the walk make a locality-sensitive key.
+
+Two facts spare walks and lose nothing. Of k + 1 parts of an item, k edits leave one whole, and they spoil at most 2k of
+its word pairs; a window that passes this test for no item is not walked. And some piece of a long item has no more than
+its share of the edits, so the pieces are indexed, and windows stay short.
 """
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from filinglake.llm.arrays import Words, bounds_of, hash_bytes, ranges, split_unicode_words
+from filinglake.llm.arrays import Words, bounds_of, hash_bytes, lists, ranges, runs, split_unicode_words
+
+_MATCH_FIELDS = ["item_id", "edit_distance", "first_word", "n_words"]
+MATCHES_TYPE = f"array<struct<{', '.join(f'{name}: bigint' for name in _MATCH_FIELDS)}>>"
 
-MATCHES_TYPE = "array<struct<item_id: bigint, edit_distance: bigint, first_word: bigint, n_words: bigint>>"
+# One repetition makes this many walks. A key samples so many steps out of a span, which starts every few steps.
+WALKS, STEPS_PER_KEY, SPAN_STEPS, STRIDE_STEPS = 4, 5, 10, 4
 
-# One repetition makes this many walks, takes this many keys from each, and samples this many steps for a key.
-WALKS, KEYS_PER_WALK, STEPS_PER_KEY = 8, 8, 3
+# Items share a window if their sizes differ by at most this factor. Longer ones than this are indexed in pieces.
+SIZE_SPREAD, PIECE_WORDS = 1.25, 64
 
-# Items share a window size if they are at most this much longer than it. Both of their ends are indexed.
-SIZE_SPREAD = 1.25
+# Recall is measured on this many edited items for each kind of edit and each way of placing the edits.
+PROBES = 150
+_KINDS, _PLACINGS = ("delete", "replace", "insert", "mixed"), ("evenly", "in a burst", "at random")
 
-# The number of edited items on which the recall of each window size is measured.
-PROBES = 400
+# After so many repetitions that fall short, keys sample one step less. With none left, all items collide.
+_REPETITIONS_PER_KEY_SIZE = 12
 
-_MARK_BITS = 23
-_LONGEST_GRAM = 3
-_WINDOWS_AT_ONCE = 4096
-_MATCHES = pa.list_(pa.struct(dict.fromkeys(["item_id", "edit_distance", "first_word", "n_words"], pa.int64())))
+_MARK_BITS, _PAIR_BITS = 23, 11
+_LONGEST_PART = 5
+_WINDOWS_AT_ONCE = 1024
+_NUMBERS_AT_ONCE = 2**18
+_ODD = 0x9E3779B97F4A7C15
 
 
 def words_of(texts: pa.Array) -> Words:
@@ -36,179 +48,279 @@ def words_of(texts: pa.Array) -> Words:
     return split_unicode_words(pc.utf8_lower(texts))
 
 
-class PassageIndex:
-    """Finds the passages of a text that are within ``max_edit_share`` word edits per word of an item."""
+def size_classes(texts: pa.Array) -> pa.Array:
+    """A number that items have in common if they can share a window. Null for a text without words."""
+    sizes = np.diff(words_of(texts).bounds)
+    return pa.array((np.log(np.clip(sizes, 1, PIECE_WORDS)) / math.log(SIZE_SPREAD)).astype(np.int32), mask=sizes == 0)
+
+
+@dataclass(frozen=True)
+class WindowTable:
+    """The index of some items of one size class. It holds only arrays, so that one task can build it for others.
+
+    ``pieces`` has the rows item, offset in the item, and size, and ``pair_bits`` a set of hashed word pairs for each.
+    ``parts`` are sorted hashes, and ``part_places`` their piece and offset in it.
+    """
+
+    ids: pa.Array
+    words: pa.Array
+    bounds: np.ndarray
+    edit_share: float
+    pieces: np.ndarray
+    pair_bits: np.ndarray
+    parts: np.ndarray
+    part_places: np.ndarray
+    part_sizes: list[int]
+    repetitions: list[tuple] = field(default_factory=list)
 
-    def __init__(self, ids: Sequence[int], texts: pa.Array, max_edit_share: float, recall: float, min_words: int):
+    @classmethod
+    def build(cls, ids: pa.Array, texts: pa.Array, edit_share: float, recall: float) -> "WindowTable":
+        """Index items that have words, with as many repetitions as every kind of edit needs for the recall."""
         words = words_of(texts)
-        hashes, sizes = hash_bytes(words.values), np.diff(words.bounds)
-        self._ids, self._words, self._edits = ids, words, (sizes * max_edit_share + 1e-9).astype(np.int64)
-        self._grams = np.zeros(2**_MARK_BITS, bool)
-        for size, grams in enumerate(_gram_marks(hashes), start=1):
-            self._grams[grams[ranges(words.bounds[:-1], np.maximum(sizes - size + 1, 0))]] = True
+        hashes, sizes = np.pad(hash_bytes(words.values), (0, PIECE_WORDS)), np.diff(words.bounds)
+        items, offsets, sizes = pieces = _cut(sizes, -(-sizes // PIECE_WORDS))
+        starts = words.bounds[items] + offsets
+        owners, part_offsets, part_sizes = _cut(sizes, _edits(sizes, edit_share) + 1)
+        part_sizes, parts = np.minimum(part_sizes, _LONGEST_PART), np.zeros(len(owners), np.uint64)
+        for size, grams in _grams(hashes):
+            parts[part_sizes == size] = grams[(starts[owners] + part_offsets)[part_sizes == size]]
+        order, pair_bits = np.argsort(parts), np.zeros((len(sizes), 2**_PAIR_BITS), bool)
+        pair_bits[np.repeat(np.arange(len(sizes)), sizes - 1), _pair_numbers(hashes)[ranges(starts, sizes - 1)]] = True
+        screen = np.packbits(pair_bits, axis=1), parts[order], np.array([owners, part_offsets])[:, order]
+        table = cls(ids, *words, edit_share, pieces, *screen, np.unique(part_sizes).tolist())
 
-        self._tables = []
         rng = np.random.default_rng(0)
-        waiting = np.flatnonzero(sizes >= max(min_words, 1))
-        self.unsearched = len(sizes) - len(waiting)
-        while len(waiting):
-            window = int(sizes[waiting].min())
-            fitting = sizes[waiting] <= window * SIZE_SPREAD
-            items, waiting = waiting[fitting], waiting[~fitting]
-            table = _WindowTable(window, int(self._edits[items].max()))
-            ends = np.concatenate([words.bounds[items], words.bounds[items + 1] - window])
-            for _ in self._until_recalled(table, hashes, np.resize(rng.permutation(items), PROBES), recall, rng):
-                table.add_repetition(hashes, ends, np.tile(items, 2), rng)
-            self._tables.append(table)
+        probed = np.tile(np.resize(rng.permutation(len(starts)), PROBES), len(_KINDS) * len(_PLACINGS))
+        copies, bounds = _edited(hashes, starts[probed], sizes[probed], edit_share, rng)
+        copies = _with_margins(copies)
+        probes, windows = table.windows(copies, *_marked(copies, _marks([table]), table.part_sizes), bounds)
+        found = np.zeros(len(probed), bool)
+        # Two standard errors are added, since the probes are only a sample.
+        goal = min(1.0, recall + 2 * math.sqrt(recall * (1 - recall) / PROBES))
+        while found.reshape(-1, PROBES).mean(axis=1).min() < goal:
+            table._repeat(hashes, starts, rng)
+            probes, windows = probes[~found[probes]], windows[~found[probes]]
+            for window, piece in table.collisions(copies, windows, table.repetitions[-1:]):
+                found[probes[window][probed[probes[window]] == piece]] = True
+        return table
+
+    def windows(self, hashes: np.ndarray, places: np.ndarray, grams: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The text and start of each window that is worth a walk, given the runs of words that may be parts."""
+        found = [np.zeros((2, 0), int)]
+        for hits, parts in _equal_pairs(grams, self.parts):
+            pieces, offsets = self.part_places[:, parts]
+            texts, starts = np.searchsorted(bounds, places[hits] - PIECE_WORDS, "right") - 1, places[hits] - offsets
+            worthy = self._shares_pairs(hashes, starts, pieces)
+            found.append(_distinct(texts[worthy], starts[worthy]))
+        return _distinct(*np.hstack(found))
+
+    def collisions(self, hashes: np.ndarray, starts: np.ndarray, repetitions: Sequence[tuple]) -> Iterator[np.ndarray]:
+        """Batches of the windows, by their place among the starts, and the pieces with which they share a key."""
+        for at, (coins, samples, known, pieces) in product(range(0, len(starts), _WINDOWS_AT_ONCE), repetitions):
+            keys, _ = _walk(hashes, starts[at : at + _WINDOWS_AT_ONCE], coins, samples)
+            for own, theirs in _equal_pairs(keys.ravel(), known):
+                yield _distinct(at + own % keys.shape[-1], pieces[theirs])
+
+    def matches(self, words: Words, hashes: np.ndarray, marked: tuple[np.ndarray, np.ndarray]) -> Iterator[np.ndarray]:
+        """Batches of verified collisions, with the rows text, item, edit distance, first word and number of words."""
+        texts, starts = self.windows(hashes, *marked, words.bounds)
+        collided = [np.zeros((2, 0), int), *self.collisions(hashes, starts, self.repetitions)]
+        windows, pieces = _distinct(*np.hstack(collided))
+        windows, pieces = np.array([windows, pieces])[:, self._shares_pairs(hashes, starts[windows], pieces)]
+        texts, (items, offsets, _) = texts[windows], self.pieces[:, pieces]
+        sizes, firsts = np.diff(self.bounds)[items], words.bounds[texts]
+        edits = _edits(sizes, self.edit_share)
+        # A copy starts within so many words of where a collision puts it. Collisions that close share a check.
+        near = (starts[windows] - PIECE_WORDS - offsets - firsts) // (2 * edits + 1) * (2 * edits + 1)
+        spans = np.clip([near - edits, near + sizes + 3 * edits], 0, np.diff(words.bounds)[texts])
+        checks = _sorted_columns([sizes, texts, items, *spans], key_rows=5)
+        for size in np.unique(checks[0]):
+            alike, step = checks[1:, checks[0] == size], _NUMBERS_AT_ONCE // size + 1
+            for at in range(0, alike.shape[1], step):
+                yield self._verified(words, *alike[:, at : at + step])
+
+    def _verified(
+        self, words: Words, texts: np.ndarray, items: np.ndarray, begins: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """The matches of items of one size within these spans of texts, by the exact distance between their words."""
+        sizes, places = np.diff(self.bounds)[items], begins[:, None] + np.arange((ends - begins).max())
+        edits, inside = _edits(sizes, self.edit_share), places < ends[:, None]
+        sought = self.words.take(ranges(self.bounds[items], sizes))
+        present = words.values.take((words.bounds[texts, None] + places)[inside])
+        symbols = pa.concat_arrays([sought, present]).dictionary_encode().indices.to_numpy()
+        patterns, passages = symbols[: len(sought)].reshape(len(items), -1), np.full(places.shape, -1, np.int32)
+        passages[inside] = symbols[len(sought) :]
+        distances, offsets, lengths = closest_passages(patterns, passages, edits)
+        return np.array([texts, items, distances, begins + offsets, lengths])[:, distances <= edits]
+
+    def _shares_pairs(self, hashes: np.ndarray, starts: np.ndarray, pieces: np.ndarray) -> np.ndarray:
+        """Whether as many of each piece's word pairs lie around a start as any copy of it keeps."""
+        sizes, shared = self.pieces[2, pieces], np.zeros(len(pieces), int)
+        edits = _edits(sizes, self.edit_share)
+        around = np.arange(-edits.max(initial=0), (sizes + edits).max(initial=0))
+        for some in (slice(at, at + _WINDOWS_AT_ONCE) for at in range(0, len(pieces), _WINDOWS_AT_ONCE)):
+            pairs = _pair_numbers(hashes.take(starts[some, None] + around, mode="clip"))
+            held = self.pair_bits.take(pieces[some, None] * self.pair_bits.shape[1] + (pairs >> 3))
+            shared[some] = (held << (pairs.astype(np.uint8) & 7) >> 7).sum(axis=1)
+        return shared >= sizes - 1 - 2 * edits
+
+    def _repeat(self, hashes: np.ndarray, starts: np.ndarray, rng: np.random.Generator) -> None:
+        sizes = self.pieces[2]
+        coins = rng.integers(0, 2**32, (2 * sizes.max(), WALKS, 1), np.uint32) | 1
+        # The first span ends within the shortest piece however fast a walk goes, so an unedited copy always collides.
+        ends = np.arange(min(SPAN_STEPS, sizes.min()), len(coins) + 1, STRIDE_STEPS)
+        spans, count = np.minimum(ends, SPAN_STEPS), STEPS_PER_KEY - len(self.repetitions) // _REPETITIONS_PER_KEY_SIZE
+        shares = (np.arange(count)[:, None, None] + rng.random((count, WALKS, len(ends)))) / max(count, 1)
+        samples = ends - spans + (shares * spans).astype(int)
+        keys, reached = _walk(hashes, starts, coins, samples)
+        is_own = reached < starts + sizes
+        order = np.argsort(keys[is_own])
+        self.repetitions.append((coins, samples, keys[is_own][order], np.nonzero(is_own)[-1][order].astype(np.int32)))
+
+
+class PassageIndex:
+    """Finds the passages of a text that are within the allowed edit distance of an item of any of the tables."""
+
+    def __init__(self, tables: Sequence[WindowTable]):
+        self._tables = tables
+        self._marks = None
 
     def find(self, texts: pa.Array) -> pa.Array:
         """Per text, the closest passage for each item that it holds, the earliest of equally close ones."""
+        self._marks = _marks(self._tables) if self._marks is None else self._marks
         words = words_of(texts)
-        margin = max((table.window for table in self._tables), default=0) + _LONGEST_GRAM
-        hashes = np.pad(hash_bytes(words.values), margin)
-        strangers = self._strangers(hashes)
-        spots = defaultdict(set)
+        hashes = _with_margins(hash_bytes(words.values))
+        marked = _marked(hashes, self._marks, {size for table in self._tables for size in table.part_sizes})
+        ids, found = [pa.array([], pa.int64())], [np.zeros((5, 0), int)]
         for table in self._tables:
-            for starts, items in table.collisions(hashes, table.possible_starts(strangers)):
-                middles = np.clip(starts - margin + table.window // 2, 0, len(words.values) - 1)
-                owners = np.searchsorted(words.bounds, middles, "right") - 1
-                # Collisions in one stretch of a text lead to the same passage, so one of them is enough.
-                stretches = (middles // table.window + owners) * len(self._ids) + items
-                for at in np.unique(stretches, return_index=True)[1].tolist():
-                    spots[int(owners[at]), int(items[at])].add(int(middles[at]))
-
-        found = [set() for _ in range(len(texts))]
-        for (owner, item), middles in spots.items():
-            if match := self._verify(item, words, owner, sorted(middles)):
-                found[owner].add(match)
-        return pa.array([list(matches) for matches in found], _MATCHES)
-
-    def _verify(self, item: int, words: Words, owner: int, middles: Sequence[int]) -> tuple | None:
-        pattern = self._words.values[self._words.bounds[item] : self._words.bounds[item + 1]]
-        pattern = pattern.to_numpy(zero_copy_only=False)
-        first, last = words.bounds[owner : owner + 2].tolist()
-        best, reach, searched = (self._edits[item] + 1,), len(pattern) + int(self._edits[item]), first
-        for middle in middles:
-            start, end = max(first, middle - 2 * reach, searched - reach), min(last, middle + 2 * reach)
-            if best[0] and end > searched:
-                distance, begin, size = closest_passage(pattern, words.values[start:end].to_numpy(zero_copy_only=False))
-                best, searched = min(best, (distance, start - first + begin, size)), end
-        return (self._ids[item], *best) if len(best) > 1 else None
-
-    def _strangers(self, hashes: np.ndarray) -> list[np.ndarray]:
-        """For runs of one, two and three words: how many up to each place are in no item."""
-        return [np.cumsum(np.pad(~self._grams[grams], (1, 0)), dtype=np.int32) for grams in _gram_marks(hashes)]
-
-    def _until_recalled(
-        self, table: "_WindowTable", hashes: np.ndarray, items: np.ndarray, recall: float, rng: np.random.Generator
-    ) -> Iterator[None]:
-        """Ask for repetitions until enough copies of these items, each with the most edits allowed, are found."""
-        copies = []
-        for item in items.tolist():
-            noise = rng.integers(0, 2**64, table.window + self._edits[item] + 2 * _LONGEST_GRAM, np.uint64).tolist()
-            copy = hashes[self._words.bounds[item] : self._words.bounds[item + 1]].tolist()
-            for place in sorted(rng.permutation(len(copy))[: self._edits[item]].tolist(), reverse=True):
-                word = noise.pop()
-                copy[place : place + 1] = ([], [word], [word, copy[place]])[word % 3]
-            copies.append(np.array(noise[::2] + copy + noise[1::2], np.uint64))
-        probes, bounds = np.concatenate(copies), bounds_of([len(copy) for copy in copies])
-
-        def probe_at(starts: np.ndarray) -> np.ndarray:
-            return np.searchsorted(bounds, starts + table.window // 2, "right") - 1
-
-        windows, found = table.possible_starts(self._strangers(probes)), np.zeros(len(items), bool)
-        # Two standard errors are added, since the probes are only a sample.
-        goal = min(1.0, recall + 2 * (recall * (1 - recall) / len(items)) ** 0.5)
-        while found.mean() < goal:
-            yield
-            for starts, hit in table.collisions(probes, windows[~found[probe_at(windows)]], newest=True):
-                found[probe_at(starts)[items[probe_at(starts)] == hit]] = True
-
-
-def closest_passage(pattern: Sequence, text: Sequence) -> tuple[int, int, int]:
-    """The least edit distance from the pattern to any part of the text, and that part's start and length."""
-    distance, end = _closest_end(pattern, text)
-    size = _closest_end(pattern[::-1], text[:end][::-1], distance)[1] if distance else len(pattern)
-    return distance, end - size, size
-
-
-def _closest_end(pattern: Sequence, text: Sequence, good_enough: int = 0) -> tuple[int, int]:
-    """The least distance and where it is first reached, by the bit-parallel algorithm of Myers (1999)."""
-    places = defaultdict(int)
-    for place, word in enumerate(pattern):
-        places[word] |= 1 << place
-    top, every = 1 << len(pattern) - 1, (1 << len(pattern)) - 1
-    rising, falling, distance = every, 0, len(pattern)
-    best = (distance, 0)
-    for end, word in enumerate(text, start=1):
-        if best[0] <= good_enough:
-            break
-        same = places.get(word, 0) | falling
-        level = ((same & rising) + rising ^ rising) | same
-        up, down = falling | ~(level | rising), rising & level
-        distance += bool(up & top) - bool(down & top)
-        rising, falling = (down << 1 | ~(level | up << 1)) & every, up << 1 & level & every
-        if distance < best[0]:
-            best = (distance, end)
-    return best
-
-
-def _gram_marks(hashes: np.ndarray) -> Iterator[np.ndarray]:
+            found.append(_sorted_columns(np.hstack([found[0], *table.matches(words, hashes, marked)]), key_rows=2))
+            ids.append(table.ids.take(found[-1][1]))
+        owners, _, *facts = np.hstack(found)
+        leaks = pa.StructArray.from_arrays([pa.concat_arrays(ids), *facts], _MATCH_FIELDS)
+        return lists(leaks.take(np.argsort(owners)), bounds_of(np.bincount(owners, minlength=len(texts))))
+
+
+def closest_passages(patterns: np.ndarray, texts: np.ndarray, limits: np.ndarray) -> np.ndarray:
+    """Row by row, the least edit distance from the pattern to any part of the text, and that part's start and length.
+
+    All pairs fill the textbook table together. One that must exceed its limit is given up, with that plus one.
+    """
+    # An entry is its distance times ``edit``, plus the length of the shortest passage that has it.
+    edit = texts.shape[1] + 1
+    slope, pairs = (edit + 1) * np.arange(edit), np.arange(len(patterns))
+    row, found = np.zeros((len(pairs), edit), np.int64), np.array([limits + 1, 0 * pairs, 0 * pairs])
+    for place in range(patterns.shape[1]):
+        diagonal = row[:, :-1] + np.where(texts == patterns[pairs, place, None], 1, edit + 1)
+        row += edit
+        np.minimum(row[:, 1:], diagonal, out=row[:, 1:])
+        row = np.minimum.accumulate(row - slope, axis=1) + slope
+        if not (hopeful := row.min(axis=1) // edit <= limits[pairs]).all():
+            pairs, row, texts = pairs[hopeful], row[hopeful], texts[hopeful]
+        if not len(pairs):
+            return found
+    ends = (row // edit).argmin(axis=1)
+    distances, lengths = np.divmod(row[np.arange(len(pairs)), ends], edit)
+    found[:, pairs] = distances, ends - lengths, lengths
+    return found
+
+
+def _walk(hashes: np.ndarray, starts: np.ndarray, coins: np.ndarray, samples: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Embed all windows at once. Returns, by walk, span and window, the key and the last place that went into it."""
+    places, last = np.tile(starts, (len(coins) + 1, WALKS, 1)), starts + len(coins) // 2 - 1
+    for step, coin in enumerate(coins):
+        np.minimum(places[step] + (hashes[places[step]].astype(np.uint32) * coin >> 31), last, out=places[step + 1])
+    shape = (*samples.shape[1:], len(starts))
+    keys = np.broadcast_to(np.arange(1, shape[0] * shape[1] + 1, dtype=np.uint64).reshape(*shape[:2], 1), shape)
+    reached = np.broadcast_to(starts, shape)
+    for steps in samples:
+        reached = places[steps, np.arange(WALKS)[:, None]]
+        keys = keys * _ODD + hashes[reached]
+    return (keys * _ODD >> 32).astype(np.uint32), reached
+
+
+def _edited(
+    hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray, edit_share: float, rng: np.random.Generator
+) -> tuple[np.ndarray, np.ndarray]:
+    """Copies of the pieces with the most edits allowed, ``PROBES`` of each kind and placing, and their bounds."""
+    kinds, placings = np.divmod(np.arange(len(sizes))[:, None] // PROBES, len(_PLACINGS))
+    places, edits, luck = np.arange(sizes.max()), _edits(sizes, edit_share)[:, None], rng.random((len(sizes), 1))
+    inside = places < sizes[:, None]
+    evenly = np.diff(np.floor(np.arange(len(places) + 1) * edits / sizes[:, None] + luck)) > 0
+    in_burst = places - np.floor(luck * (sizes[:, None] - edits + 1))
+    at_random = np.argsort(np.argsort(rng.random(inside.shape) - inside)) < edits
+    is_edited = np.choose(placings, [evenly, (0 <= in_burst) & (in_burst < edits), at_random])[inside]
+    # An edited word becomes no word, a strange one, or itself and a strange one.
+    counts = np.where(is_edited, np.where(kinds < 3, kinds, rng.integers(0, 3, inside.shape))[inside], 1)
+    copies, ends = np.repeat(hashes[ranges(starts, sizes)], counts), bounds_of(counts)
+    strange = ends[1:][is_edited & (counts > 0)] - 1
+    copies[strange] = rng.integers(0, 2**64, len(strange), np.uint64)
+    return copies, ends[bounds_of(sizes)]
+
+
+def _with_margins(hashes: np.ndarray) -> np.ndarray:
+    """Room for windows that jut out at either end. It is not zero, as no coin would move a walk on from that."""
+    return np.pad(hashes, PIECE_WORDS, constant_values=1)
+
+
+def _edits(sizes: np.ndarray, edit_share: float) -> np.ndarray:
+    return (sizes * edit_share + 1e-9).astype(int)
+
+
+def _cut(sizes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The owner, offset and size of each part, when each size is cut into so many about equal parts."""
+    owners, numbers = np.repeat(np.arange(len(sizes)), counts), ranges(0, counts)
+    offsets, ends = np.array([numbers, numbers + 1]) * sizes[owners] // counts[owners]
+    return np.array([owners, offsets, ends - offsets])
+
+
+def _pair_numbers(hashes: np.ndarray) -> np.ndarray:
+    return (hashes[..., :-1] * _ODD + hashes[..., 1:] >> 64 - _PAIR_BITS).view(np.int64)
+
+
+def _equal_pairs(values: np.ndarray, known: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of the places of equal numbers among some values and among sorted ones."""
+    order = np.argsort(values)
+    firsts = np.searchsorted(known, values[order])
+    order, firsts = np.array([order, firsts])[:, known.take(firsts, mode="clip") == values[order]]
+    counts = np.searchsorted(known, values[order], "right") - firsts
+    for some in (slice(*run) for run in runs(bounds_of(counts), _NUMBERS_AT_ONCE)):
+        yield np.repeat(order[some], counts[some]), ranges(firsts[some], counts[some])
+
+
+def _distinct(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    """The distinct pairs of numbers below 2^31, as two rows."""
+    pairs = np.sort(firsts << 32 | seconds)
+    pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    return np.array([pairs >> 32, pairs & 2**32 - 1])
+
+
+def _sorted_columns(rows: Sequence[np.ndarray], key_rows: int) -> np.ndarray:
+    """The columns in order, and of those that agree in the first ``key_rows`` rows only the least."""
+    columns = np.array(rows)[:, np.lexsort(rows[::-1])]
+    return columns[:, np.diff(columns[:key_rows], prepend=-1).any(axis=0)]
+
+
+def _grams(hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     grams = hashes
-    for size in range(1, _LONGEST_GRAM + 1):
-        yield (grams >> 64 - _MARK_BITS).view(np.int64)
-        grams = grams[:-1] * 0x9E3779B97F4A7C15 + hashes[size:]
-
-
-class _WindowTable:
-    """The keys of all items of one window size, which allow at most ``edits`` edits."""
-
-    def __init__(self, window: int, edits: int):
-        self.window, self._edits = window, edits
-        self._repetitions = []
-
-    def add_repetition(self, hashes: np.ndarray, starts: np.ndarray, items: np.ndarray, rng: np.random.Generator):
-        steps = 2 * self.window
-        coins = rng.integers(0, 2**32, (steps, WALKS, 1), np.uint32) | 1
-        # A key takes one step from each part of the walk, so that it depends on the whole window.
-        parts = np.arange(STEPS_PER_KEY)[:, None, None] + rng.random((STEPS_PER_KEY, KEYS_PER_WALK, WALKS))
-        samples = (parts * steps / STEPS_PER_KEY).astype(np.int64)
-        keys = self._keys(hashes, starts, coins, samples)
-        order = np.argsort(keys)
-        self._repetitions.append((coins, samples, keys[order], items[order % len(items)].astype(np.int32)))
-
-    def possible_starts(self, strangers: Sequence[np.ndarray]) -> np.ndarray:
-        """The windows worth a walk. An edit spoils at most n runs of n words, so no other can start or end a match."""
-        count = len(strangers[0]) - max(self.window, _LONGEST_GRAM)
-        possible = np.ones(count, bool)
-        for size, before in enumerate(strangers[: self.window], start=1):
-            grams = self.window - size + 1
-            possible &= before[grams : grams + count] - before[:count] <= size * self._edits
-        return np.flatnonzero(possible)
-
-    def collisions(
-        self, hashes: np.ndarray, starts: np.ndarray, newest: bool = False
-    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Batches of window starts and the items with which they share a key."""
-        for at in range(0, len(starts), _WINDOWS_AT_ONCE):
-            windows = starts[at : at + _WINDOWS_AT_ONCE]
-            for coins, samples, known, items in self._repetitions[-1 if newest else 0 :]:
-                keys = self._keys(hashes, windows, coins, samples)
-                firsts = np.searchsorted(known, keys)
-                hits = np.flatnonzero(known[np.minimum(firsts, len(known) - 1)] == keys)
-                counts = np.searchsorted(known, keys[hits], "right") - firsts[hits]
-                for part in np.array_split(np.arange(len(hits)), 1 + counts.sum() // 1_000_000):
-                    collided = items[ranges(firsts[hits[part]], counts[part])]
-                    yield np.repeat(windows[hits[part] % len(windows)], counts[part]), collided
-
-    def _keys(self, hashes: np.ndarray, starts: np.ndarray, coins: np.ndarray, samples: np.ndarray) -> np.ndarray:
-        """Walk all windows at once. Returns the keys flat, with the windows varying fastest."""
-        keys = np.zeros((KEYS_PER_WALK, WALKS, len(starts)), np.uint64)
-        keys += np.arange(KEYS_PER_WALK * WALKS, dtype=np.uint64).reshape(KEYS_PER_WALK, WALKS, 1)
-        places, last = np.tile(starts, (WALKS, 1)), starts + self.window - 1
-        for step, coin in enumerate(coins):
-            written = hashes[places]
-            _, key, walk = np.nonzero(samples == step)
-            keys[key, walk] = keys[key, walk] * 0x9E3779B97F4A7C15 + written[walk]
-            places = np.minimum(places + (written.astype(np.uint32) * coin >> 31), last)
-        return keys.ravel()
+    for size in range(1, _LONGEST_PART + 1):
+        yield size, grams
+        grams = grams[:-1] * _ODD + hashes[size:]
+
+
+def _marks(tables: Sequence[WindowTable]) -> np.ndarray:
+    """Which leading bits the hash of a part can have, for a quick first look."""
+    marks = np.zeros(2**_MARK_BITS, bool)
+    for table in tables:
+        marks[table.parts >> 64 - _MARK_BITS] = True
+    return marks
+
+
+def _marked(hashes: np.ndarray, marks: np.ndarray, sizes: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The place and hash of each run of words, of one of these sizes, that may be a part. The margins are left out."""
+    places, found = [np.zeros(0, int)], [hashes[:0]]
+    for size, grams in _grams(hashes):
+        if size in sizes:
+            leading = grams[PIECE_WORDS : len(hashes) - PIECE_WORDS] >> 64 - _MARK_BITS
+            places.append(np.flatnonzero(marks[leading.view(np.int64)]) + PIECE_WORDS)
+            found.append(grams[places[-1]])
+    return np.concatenate(places), np.concatenate(found)

@@ -1,21 +1,22 @@
 """Benchmark decontamination: find the documents that hold a test item, word for word or lightly edited.
 
 Every window of every document is looked up in an index of the items, and each collision is verified by its exact edit
-distance. A large benchmark is taken in blocks of bounded size, with one scan for each. Only findings are kept between
-scans, so the corpus is never copied, and it is shuffled only if those of several blocks are too many to broadcast.
+distance. Tasks build the index, and it is broadcast in blocks of some 20,000 items, with one scan for each. Only
+findings are kept between scans, and the corpus is shuffled only if those of several blocks are too many to broadcast.
 """
 
+import math
+import pickle
 import uuid
-import warnings
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.llm.cgk import MATCHES_TYPE, PassageIndex, words_of
+from filinglake.llm.cgk import MATCHES_TYPE, PassageIndex, WindowTable, size_classes
 from filinglake.llm.frames import text_function, valid_text
 from filinglake.operators.joins import broadcast_if_fits
 from filinglake.operators.rows import computed_once, union_all
@@ -30,15 +31,16 @@ class Leaks:
     """What counts as a leak, and how hard to look.
 
     A passage leaks an item if at most ``max_edit_share`` of the item's words must be inserted, deleted or replaced.
-    Unedited passages are always found; those with the most edits allowed are found with at least the given ``recall``.
-    Phrases of fewer than ``min_words`` words occur by chance and are no leaks: a search warns of such items, and
-    ``unsearched_items`` lists them. In a script without spaces, each character counts as a word.
+    Unedited passages are always found. Those with the most edits allowed are found with the given ``recall``, which is
+    measured for each kind of edit, spread evenly, in a burst and at random. Every item that has a word is searched for,
+    but a passage of fewer than ``min_words`` words may occur by chance: it is marked as short and drops no row. In a
+    script without spaces, each character counts as a word.
     """
 
     max_edit_share: float = 0.2
     recall: float = 0.97
-    min_words: int = 5
-    block_chars: int = 4_000_000
+    min_words: int = 4
+    block_chars: int = 8_000_000
 
     def __post_init__(self):
         if not (0 <= self.max_edit_share <= 1 / 3 and 0 < self.recall <= 1):
@@ -48,25 +50,21 @@ class Leaks:
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, leaks: Leaks = Leaks(), text: str = "text", into: str = "leaks"
 ) -> DataFrame:
-    """Add the list of leaked items: item_id, edit_distance, and the passage's first_word (from 0) and n_words.
+    """Add the list of leaks: item_id, edit_distance, and the passage's first_word (from 0), n_words and is_short.
 
     ``benchmark`` has item_id and text. Null and empty texts leak nothing, on either side; an item without an id is
-    reported with a null one, and a repeated item once. Every row stays, and a column named ``into`` is replaced.
+    reported with a null one, and a repeated item once. Texts and items of any length are searched whole. Every row
+    stays, repeated ones too, no rows give no rows, no items give no leaks, and a column named ``into`` is replaced.
     """
     rows, found, helpers = _searched(docs, benchmark, leaks, text)
-    return rows.withColumn(into, found).drop(*helpers)
+    marked = F.transform(found, lambda leak: leak.withField("is_short", leak["n_words"] < leaks.min_words))
+    return rows.withColumn(into, marked).drop(*helpers)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, leaks: Leaks = Leaks(), text: str = "text") -> DataFrame:
-    """The rows that leak no item, unchanged. Odd rows and items are treated as by ``find_leaks``."""
+    """The rows whose leaks, if any, are all short, unchanged. Odd rows and items are treated as by ``find_leaks``."""
     rows, found, helpers = _searched(docs, benchmark, leaks, text)
-    return rows.filter(F.size(found) == 0).drop(*helpers)
-
-
-def unsearched_items(benchmark: DataFrame, leaks: Leaks = Leaks()) -> DataFrame:
-    """The rows of the benchmark that have too few words to be searched for, unchanged."""
-    sizes = text_function(benchmark.sparkSession, lambda texts: pa.array(np.diff(words_of(texts).bounds)), "bigint")
-    return benchmark.filter(sizes("text") < max(leaks.min_words, 1))
+    return rows.filter(F.coalesce(F.array_max(found["n_words"]) < leaks.min_words, F.lit(True))).drop(*helpers)
 
 
 def _searched(docs: DataFrame, benchmark: DataFrame, leaks: Leaks, text: str) -> tuple[DataFrame, Column, list[str]]:
@@ -91,26 +89,25 @@ def _searched(docs: DataFrame, benchmark: DataFrame, leaks: Leaks, text: str) ->
 
 
 def _searches(benchmark: DataFrame, leaks: Leaks) -> Iterator[Callable[[str], Column]]:
-    """A column function for each block of items. Only one block at a time is held and indexed."""
-
-    def search(items: list) -> Callable[[str], Column]:
-        ids, texts = zip(*items)
-        index = PassageIndex(ids, pa.array(texts, pa.string()), leaks.max_edit_share, leaks.recall, leaks.min_words)
-        if index.unsearched:
-            warnings.warn(
-                f"{index.unsearched} benchmark items have fewer than {max(leaks.min_words, 1)} words and are not "
-                "searched for; unsearched_items lists them, and Leaks.min_words sets the floor",
-                stacklevel=2,
-            )
-        return text_function(benchmark.sparkSession, index.find, MATCHES_TYPE)
-
-    items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text").alias("text")).distinct()
-    block, size = [], 0
-    for item in items.sort(F.length("text"), "item_id", "text").toLocalIterator():
-        block.append(item)
-        size += len(item.text) + _ITEM_OVERHEAD
-        if size >= leaks.block_chars:
-            yield search(block)
-            block, size = [], 0
-    if block:
-        yield search(block)
+    """A column function for each block of items. The driver only hands on the finished tables, a block at a time."""
+
+    def build(items: pa.Table) -> pa.Table:
+        ordered = items.sort_by([("text", "ascending"), ("item_id", "ascending")])
+        ids, texts = (ordered[name].combine_chunks() for name in ("item_id", "text"))
+        table = WindowTable.build(ids, texts, leaks.max_edit_share, leaks.recall)
+        return pa.table({"block": items["block"][:1], "packed": [pickle.dumps(vars(table))]})
+
+    spark = benchmark.sparkSession
+    items = benchmark.select(F.col("item_id").cast("bigint"), valid_text("text").alias("text"))
+    count, chars = items.select(F.count("*"), F.sum(F.length("text") + _ITEM_OVERHEAD)).first()
+    if not count:
+        return
+    blocks = min(count, math.ceil(chars / leaks.block_chars))
+    block, size_class = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)), F.arrow_udf(size_classes, "int")("text")
+    items = computed_once(items, block=block, size_class=size_class).dropna(subset="size_class")
+    items = items.repartition(max(blocks, spark.sparkContext.defaultParallelism), "block", "size_class").distinct()
+    tables = items.groupBy("block", "size_class").applyInArrow(build, "block bigint, packed binary")
+    in_blocks = tables.repartition(blocks, "block").sortWithinPartitions("block").toLocalIterator()
+    for _, rows in groupby(in_blocks, lambda row: row.block):
+        index = PassageIndex([WindowTable(**pickle.loads(row.packed)) for row in rows])
+        yield text_function(spark, index.find, MATCHES_TYPE)

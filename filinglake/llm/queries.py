@@ -103,7 +103,7 @@ def license_report(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds an item of the benchmark, and where."""
     rows = find_leaks(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
-    return rows.select("doc_id", (F.size("leaks") > 0).alias("contaminated"), "leaks")
+    return rows.select("doc_id", F.array_contains("leaks.is_short", False).alias("contaminated"), "leaks")
 
 
 def language_model_scores(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

@@ -1,13 +1,15 @@
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from filinglake.llm import decontamination, queries
-from filinglake.llm.cgk import PassageIndex, closest_passage
+from filinglake.llm.cgk import PassageIndex, WindowTable, closest_passages, size_classes
 from filinglake.llm.decontamination import Leaks, drop_contaminated, find_leaks
 from filinglake.session import materialize
 from tests.llm.made_up import documents, numbered, odd_rows, plan_of, prose, with_clashing_columns
@@ -25,6 +27,12 @@ def distances(pattern, text, anywhere=True):
     return row
 
 
+def index_of(ids, texts, edit_share=0.2, recall=0.97):
+    ids, texts = pa.array(ids, pa.int64()), pa.array(texts)
+    groups = (pc.equal(size_classes(texts), one) for one in pc.unique(size_classes(texts)))
+    return PassageIndex([WindowTable.build(ids.filter(own), texts.filter(own), edit_share, recall) for own in groups])
+
+
 def edited(rng, text, edits):
     words = text.split()
     for at in sorted(rng.sample(range(len(words)), edits), reverse=True):
@@ -35,15 +43,16 @@ def edited(rng, text, edits):
 @settings(deadline=None, max_examples=500)
 @given(st.text("abc", min_size=1, max_size=70), st.text("abcd", max_size=90))
 def test_verification_equals_the_textbook_distance(pattern, text):
-    distance, start, size = closest_passage(pattern, text)
+    rows = (np.array([list(map(ord, letters))]) for letters in (pattern, text))
+    distance, start, size = closest_passages(*rows, np.array([len(pattern)]))[:, 0]
     assert distance == min(distances(pattern, text)) == distances(pattern, text[start : start + size], False)[-1]
 
 
-@pytest.mark.parametrize("share, least_recall", [(0, 1), (0.1, 0.99), (0.2, 0.95), (0.35, 0)])
+@pytest.mark.parametrize("share, least_recall", [(0, 1), (0.1, 0.99), (0.2, 0.97), (0.35, 0)])
 def test_recall_and_distances_against_brute_force(share, least_recall):
     rng = random.Random(0)
     items = [prose(rng, rng.randint(8, 70)) for _ in range(300)]
-    index = PassageIndex(range(len(items)), pa.array(items), 0.2, 0.97, 5)
+    index = index_of(range(len(items)), items)
     copies = (edited(rng, item, int(share * len(item.split()) + 1e-9)) for item in items)
     texts = [f"{prose(rng, rng.choice([0, 40]))} {copy} {prose(rng, rng.choice([0, 40]))}" for copy in copies]
     closest = [min(distances(item.split(), text.split())) for item, text in zip(items, texts)]
@@ -54,7 +63,7 @@ def test_recall_and_distances_against_brute_force(share, least_recall):
 
 
 def test_full_recall_can_be_asked_for_even_with_tiny_items():
-    index = PassageIndex([1, 2], pa.array(["yes", "a b c"]), 1 / 3, 1.0, 1)
+    index = index_of([1, 2], ["yes", "a b c"], 1 / 3, 1.0)
     found = index.find(pa.array(["oh yes", "a x c", "no"])).to_pylist()
     assert [[(match["item_id"], match["edit_distance"]) for match in own] for own in found] == [[(1, 0)], [(2, 1)], []]
 
@@ -62,7 +71,7 @@ def test_full_recall_can_be_asked_for_even_with_tiny_items():
 def test_unspaced_scripts_and_wide_punctuation():
     # These sentences and their edits are made up for the test.
     items = ["河边的老磨坊每天早上磨多少袋面粉", "かわのそばの水車はいつまわりますか", "how many sacks does the mill grind"]
-    index = PassageIndex(range(3), pa.array(items), 0.2, 0.97, 5)
+    index = index_of(range(3), items)
     texts = [
         f"请问{items[0]}呢",
         "请问：河边的旧磨坊，每天早上磨多少袋面粉？",
@@ -74,19 +83,38 @@ def test_unspaced_scripts_and_wide_punctuation():
     assert found == [[(0, 0, 2, 16)], [(0, 1, 2, 16)], [(1, 0, 1, 17)], [(2, 0, 0, 7)], []]
 
 
-def test_items_below_the_floor_are_reported_and_found_once_it_is_lowered(spark):
-    benchmark = spark.createDataFrame([(1, "the old mill"), (2, "a b c d e"), (3, "?!")], ITEMS)
-    docs = numbered(spark, ["by the old mill"]).coalesce(1)
-    with pytest.warns(UserWarning, match="2 benchmark items have fewer than 5 words"):
-        assert find_leaks(docs, benchmark).first().leaks == []
-    assert [row.item_id for row in decontamination.unsearched_items(benchmark).collect()] == [1, 3]
-    assert find_leaks(docs, benchmark.filter("item_id < 3"), Leaks(min_words=1)).first().leaks == [(1, 0, 1, 3)]
+@pytest.mark.parametrize("in_a_burst", [False, True])
+@pytest.mark.parametrize("edit", ["", "other", "{} other"])
+def test_every_kind_of_edit_reaches_the_recall(edit, in_a_burst):
+    rng = random.Random(4)
+    items, copies = [prose(rng, rng.randint(15, 60)) for _ in range(300)], []
+    for words in map(str.split, items):
+        first = rng.randrange(len(words) // 2 if in_a_burst else 5)
+        places = range(first, len(words), 1 if in_a_burst else 5)[: len(words) // 5]
+        copies.append(" ".join(edit.format(word) if at in places else word for at, word in enumerate(words)))
+    found = index_of(range(300), items).find(pa.array(f"{prose(rng, 9)} {copy} {prose(rng, 9)}" for copy in copies))
+    assert sum([match["item_id"] for match in own] == [at] for at, own in enumerate(found.to_pylist())) >= 0.97 * 300
+
+
+def test_an_item_of_thousands_of_words():
+    rng = random.Random(5)
+    item = prose(rng, 3000)
+    thinned = " ".join(word for at, word in enumerate(item.split()) if at % 5 != 2)
+    found = index_of([1], [item]).find(pa.array([f"so {item}", thinned, thinned.partition(" ")[2]])).to_pylist()
+    assert [[tuple(match.values()) for match in own] for own in found] == [[(1, 0, 1, 3000)], [(1, 600, 0, 2400)], []]
+
+
+def test_short_items_are_found_and_marked_and_the_caller_says_which_drop_a_row(spark):
+    benchmark = spark.createDataFrame([(1, "the old mill"), (2, "a b c d"), (3, "?!")], ITEMS)
+    docs = numbered(spark, ["by the old mill", "A, b, c, d."]).coalesce(1)
+    assert [row.leaks for row in find_leaks(docs, benchmark).collect()] == [[(1, 0, 1, 3, True)], [(2, 0, 0, 4, False)]]
+    assert [drop_contaminated(docs, benchmark, leaks).count() for leaks in (Leaks(), Leaks(min_words=1))] == [1, 0]
 
 
 def test_an_item_split_over_two_texts_or_shuffled_is_no_leak():
     rng = random.Random(1)
     words = prose(rng, 40).split()
-    index = PassageIndex([7], pa.array([" ".join(words)]), 0.2, 0.97, 5)
+    index = index_of([7], [" ".join(words)])
     texts = [" ".join(words[:20]), " ".join(words[20:]), " ".join(rng.sample(words, 40))]
     assert index.find(pa.array(texts)).to_pylist() == [[], [], []]
 
@@ -102,8 +130,9 @@ def test_odd_rows_and_items_in_one_block_or_many(spark, block_chars):
     rows = find_leaks(docs, benchmark, leaks).collect()
     assert [(row.doc_id, row.text) for row in rows] == odd_rows() + leaky
     assert {row.doc_id: list(map(tuple, row.leaks)) for row in rows if row.leaks} == {
-        50: [(1, 0, 30_000, 10), (2, 0, 30_000, 10)],
-        51: [(None, 0, 0, 150)],
+        3: [(5, 0, 0, 1, True)],
+        50: [(1, 0, 30_000, 10, False), (2, 0, 30_000, 10, False)],
+        51: [(None, 0, 0, 150, False)],
     }
     assert drop_contaminated(docs, benchmark, leaks).collect() == docs.collect()[:-2]
 
