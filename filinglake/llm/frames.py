@@ -9,15 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from filinglake.llm.arrays import slices
+from filinglake.operators.joins import join_dimension
 from filinglake.operators.ranking import top_k
 from filinglake.session import NEEDED_SETTINGS, tune
 
 # Documents are large, so the batches that travel to Python are limited by bytes well before they are by rows.
 TEXT_SETTINGS = NEEDED_SETTINGS | {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
 
-# A label column with more values than this is taken for a mistake, since models and samples grow with their number.
-MAX_CLASSES = 256
-
 
 class Shared[T]:
     """A model of bounded size that travels to each executor once, with its code, and is unpacked once per worker."""
@@ -58,13 +56,10 @@ def bounded_sample(rows: DataFrame, label: str, limit: int) -> DataFrame:
     ``weight`` says how many rows each one stands for. Only about twice the sample is ever shuffled.
     """
     rows = rows.filter(F.col(label).isNotNull())
-    counts = dict(rows.groupBy(label).count().take(MAX_CLASSES + 1))
-    if len(counts) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values")
-    weights = (F.when(F.col(label) == value, count / limit) for value, count in counts.items() if count > limit)
-    luck = F.shiftrightunsigned(F.xxhash64(*rows.columns), 1) / 2.0**63
-    likely = rows.withColumn("weight", F.coalesce(*weights, F.lit(1.0))).filter(luck * F.col("weight") < 2)
-    return top_k(likely.distinct(), [label], [luck], limit).drop("rank")
+    weights = rows.groupBy(label).agg(F.greatest(F.count("*") / limit, F.lit(1.0)).alias("weight"))
+    lucky = rows.withColumn("_luck", F.shiftrightunsigned(F.xxhash64(*rows.columns), 1) / 2.0**63)
+    likely = join_dimension(lucky, weights, [label], "inner", "_luck").filter("_luck * weight < 2")
+    return top_k(likely.distinct(), [label], ["_luck"], limit).select(*rows.columns, "weight")
 
 
 def in_fold(key: str, folds: int, fold: int) -> Column:

@@ -8,6 +8,7 @@ loss-weighted decoding of Escalera, Pujol and Radeva (2008): a bit counts as muc
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,9 @@ UNSEEN_SHARE = 1e-6
 # occurs in some language's sample.
 MIN_LEAD, MIN_FAMILIAR = 0.1, 0.4
 
+# It is also ambiguous if windows of about so many words, decoded one by one, give this share of it to another language.
+WINDOW_WORDS, MIXED_SHARE = 24, 0.3
+
 _NGRAM_MASKS = np.array([0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 
@@ -44,16 +48,19 @@ class LanguageModel:
     trust: np.ndarray
     scale: float = 1.0
 
-    def margins(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per text: each bit's log-likelihood ratio over the root of its n-gram count, and the share of seen ones."""
+    def window_sums(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each window's count of n-grams, of seen ones and its bits' log-likelihood ratios; and the texts' bounds."""
         words = split_words(pc.utf8_lower(texts), LETTERS)
+        sizes = np.diff(words.bounds)
+        counts = sizes // WINDOW_WORDS + 1
+        offsets = ranges(0, counts) * np.repeat(sizes, counts) // np.repeat(counts, counts)
+        cuts = np.append(np.repeat(words.bounds[:-1], counts) + offsets, words.bounds[-1])
         distinct = words.values.dictionary_encode()
         uses = distinct.indices.to_numpy().astype(np.intp)
         buckets, bounds = _ngrams(distinct.dictionary)
         per_word = (segment_sums(weights[buckets], bounds) for weights in (self.seen, *self.weights))
-        sums = np.column_stack([segment_sums(values[uses], words.bounds) for values in per_word])
-        counts = np.maximum(segment_sums(np.diff(bounds)[uses], words.bounds), 1)
-        return sums[:, 1:] / np.sqrt(counts)[:, None], sums[:, 0] / counts
+        sums = [segment_sums(values[uses], cuts) for values in chain([np.diff(bounds)], per_word)]
+        return np.column_stack(sums), bounds_of(counts)
 
     def chances(self, margins: np.ndarray) -> np.ndarray:
         """The probability of each language for each row of margins, from the distances to the codewords."""
@@ -66,17 +73,22 @@ class LanguageModel:
         has_letter = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
         # The first two columns stand for no language, and come first and second where the others are zero.
         chances = np.zeros((len(texts), 2 + len(self.languages)))
-        margins, familiar = self.margins(texts)
+        windows, bounds = self.window_sums(texts)
+        whole, foreign = segment_sums(windows, bounds), np.zeros(len(texts))
         if self.languages:
-            chances[has_letter, 2:] = self.chances(margins)[has_letter].round(12)
+            chances[has_letter, 2:] = self.chances(_margins(whole))[has_letter].round(12)
+            claimed = segment_sums((self.chances(_margins(windows)) > 0.5) * windows[:, :1], bounds)
+            claimed[np.arange(len(texts)), chances[:, 2:].argmax(axis=1)] = 0
+            foreign = claimed.max(axis=1)
         second, best = np.sort(chances)[:, -2:].T
         names = pa.array([UNDETERMINED, UNDETERMINED, *self.languages]).take(chances.argmax(axis=1))
-        ambiguous = (best - second < MIN_LEAD) | (familiar < MIN_FAMILIAR)
-        return pa.StructArray.from_arrays([names, best, ambiguous], ["lang", "score", "ambiguous"])
+        familiar, foreign = np.array([whole[:, 1], foreign]) / np.maximum(whole[:, 0], 1)
+        ambiguous = (best - second < MIN_LEAD) | (familiar < MIN_FAMILIAR) | (foreign >= MIXED_SHARE)
+        return pa.StructArray.from_arrays([names, best * (1 - foreign), ambiguous], ["lang", "score", "ambiguous"])
 
 
 def train_languages(docs: DataFrame, sample_size: int = 2000, text: str = "text", lang: str = "lang") -> LanguageModel:
-    """Fit a model on at most ``sample_size`` distinct whole texts of each language.
+    """Fit a model on at most ``sample_size`` distinct whole texts of each language, of which there may be any number.
 
     Rows without a language or a letter teach nothing. With nothing to learn from, every text is undetermined.
     """
@@ -87,12 +99,14 @@ def train_languages(docs: DataFrame, sample_size: int = 2000, text: str = "text"
     counts = counts.groupBy("lang", "bucket").agg(F.sum("uses").alias("uses")).toArrow()
 
     languages = sorted(pc.unique(counts["lang"]).to_pylist())
-    shares = np.zeros((len(languages), 2**BUCKET_BITS), np.float32)
-    shares[_places(counts["lang"], languages), counts["bucket"].to_numpy()] = counts["uses"].to_numpy()
-    seen = shares.any(axis=0).astype(np.float32)
-    shares = shares / shares.sum(axis=1, keepdims=True) + UNSEEN_SHARE
-    codes = codewords(len(languages))
-    weights = np.array([np.log(shares[bit > 0].mean(axis=0) / shares[bit < 0].mean(axis=0)) for bit in codes.T])
+    owners, buckets, uses = _places(counts["lang"], languages), counts["bucket"].to_numpy(), counts["uses"].to_numpy()
+    shares, codes = uses / np.bincount(owners, uses)[owners], codewords(len(languages))
+
+    def log_shares(side: np.ndarray) -> np.ndarray:
+        return np.log(np.bincount(buckets, shares * side[owners], 2**BUCKET_BITS) / side.sum() + UNSEEN_SHARE)
+
+    weights = np.array([np.float32(log_shares(bit > 0) - log_shares(bit < 0)) for bit in codes.T])
+    seen = np.float32(np.bincount(buckets, minlength=2**BUCKET_BITS) > 0)
     model = LanguageModel(languages, codes, weights, seen, np.ones(codes.shape))
     return _calibrate(model, sample) if len(languages) > 1 else model
 
@@ -101,8 +115,8 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
     """Add a struct of ``lang``, its ``score`` (0 to 1) and whether it is ``ambiguous``, without a shuffle.
 
     The whole text counts. One that is null or has no letter is ``und``, scores 0 and is ambiguous. So is a tie, which
-    goes to the first language by name, and a text in an unknown script. Every row stays, and a column named ``into`` is
-    replaced.
+    goes to the first language by name, a text in an unknown script, and a mixed one, whose score is lowered by the
+    other language's share. Every row stays, no rows give no rows, and a column named ``into`` is replaced.
     """
     return docs.withColumn(into, _language(docs, model, text))
 
@@ -110,7 +124,14 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
 def keep_identified(
     docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, text: str = "text"
 ) -> DataFrame:
-    """The rows whose language is clear and, if any are named, among the ``wanted`` ones, unchanged."""
+    """The rows whose language is clear and, if any are named, among the ``wanted`` ones, unchanged.
+
+    A model that knows no language can reject none, so all rows with a letter stay, and wanting one is an error.
+    """
+    if not model.languages:
+        if wanted:
+            raise ValueError("no text had a language to learn from")
+        return docs.filter(valid_text(text).rlike(r"\p{L}"))
     found = _language(docs, model, text)
     return docs.filter(~found["ambiguous"] & found["lang"].isin(list(wanted or model.languages)))
 
@@ -136,7 +157,8 @@ def _calibrate(model: LanguageModel, sample: DataFrame) -> LanguageModel:
     phrases = F.regexp_extract_all("text", F.lit(r"\p{L}{1,40}(?: \p{L}{1,40})?"), 0)
     phrases = sample.select("lang", F.xxhash64("text").alias("luck"), phrases.alias("phrases"))
     probes = phrases.select("lang", F.get("phrases", F.pmod("luck", F.size("phrases")).cast("int"))).toArrow()
-    truth, (margins, _) = _places(probes["lang"], model.languages), model.margins(probes[1].combine_chunks())
+    truth = _places(probes["lang"], model.languages)
+    margins = _margins(segment_sums(*model.window_sums(probes[1].combine_chunks())))
 
     right = np.ones(model.codes.shape)
     np.add.at(right, truth, margins * model.codes[truth] > 0)
@@ -145,6 +167,11 @@ def _calibrate(model: LanguageModel, sample: DataFrame) -> LanguageModel:
     return max(scaled, key=lambda trial: np.log(trial.chances(margins)[np.arange(len(truth)), truth] + 1e-4).sum())
 
 
+def _margins(sums: np.ndarray) -> np.ndarray:
+    """Each bit's log-likelihood ratio over the root of the number of n-grams."""
+    return sums[:, 2:] / np.sqrt(np.maximum(sums[:, :1], 1))
+
+
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for lang in pc.unique(batch["lang"]):

@@ -1,3 +1,4 @@
+import math
 import random
 import string
 import zlib
@@ -6,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from filinglake.llm import queries
 from filinglake.llm.language import codewords, identify_language, keep_identified, train_languages
 from tests.llm.made_up import documents, numbered, odd_rows, prose, with_clashing_columns
@@ -52,6 +54,41 @@ def test_the_whole_text_counts(model):
     assert model.predict(pa.array([text]))[0]["lang"].as_py() == "l2"
 
 
+def test_texts_in_two_languages_are_flagged_and_plain_ones_are_not(model):
+    rng = random.Random(5)
+    for second, expected in (("l1", False), ("l2", True)):
+        sizes = [rng.randint(12, 600) for _ in range(100)]
+        texts = [f"{prose(rng, size, TONGUES['l1'])} {prose(rng, size, TONGUES[second])}" for size in sizes]
+        found = model.predict(pa.array(texts)).to_pylist()
+        assert sum(row["ambiguous"] == (row["score"] < 0.75) == expected for row in found) >= 98
+
+
+def test_scores_equal_those_of_a_plain_decoder(model):
+    rng = random.Random(6)
+    for text in (prose(rng, 2, syllables) for syllables in TONGUES.values()):
+        grams = [f" {word}   "[at : at + size] for word in text.split() for at in range(len(word) + 1) for size in (2, 3, 4)]
+        buckets = [int.from_bytes(gram.encode(), "little") * 0x9E3779B1 % 2**32 >> 14 for gram in grams]
+        margins = [sum(float(bit[bucket]) for bucket in buckets) / math.sqrt(len(buckets)) for bit in model.weights]
+        odds = [
+            math.prod((1 + math.exp(-model.scale * bit * margin)) ** -trust for bit, trust, margin in zip(*row, margins))
+            for row in zip(model.codes, model.trust)
+        ]
+        assert model.predict(pa.array([text]))[0]["score"].as_py() == pytest.approx(max(odds) / sum(odds), rel=1e-4)
+
+
+def test_hundreds_of_languages(spark):
+    rng = random.Random(7)
+    tongues = {f"t{at}": ["".join(rng.choices(string.ascii_lowercase, k=3)) for _ in range(8)] for at in range(300)}
+    many = train_languages(documents(spark, [(prose(rng, 60, own), name) for name, own in tongues.items()], COLUMNS))
+    found = many.predict(pa.array([prose(rng, 40, own) for own in tongues.values()]))
+    assert found.field("lang").to_pylist() == list(tongues)
+
+
+def test_a_corpus_that_names_no_language_is_not_emptied(spark):
+    docs = documents(spark, [("hello", None), ("123", None), (None, None)], COLUMNS)
+    assert [row.text for row in corpus_pipeline.keep_clear_languages(spark, docs, "unused").collect()] == ["hello"]
+
+
 def test_odd_rows(spark, model):
     rows = identify_language(with_clashing_columns(documents(spark, odd_rows())), model).collect()
     assert [(row.doc_id, row.text) for row in rows] == odd_rows()
