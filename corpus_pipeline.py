@@ -1,8 +1,9 @@
 """From a raw corpus to token ids: language, toxicity, near duplicates, benchmark leaks, then byte-level BPE.
 
 A corpus folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each stage works on all that the one
-before it kept, and each but the last returns rows of the documents unchanged, whatever further columns they have. No
-rows give no rows.
+before it kept, and each but the last returns rows of the documents unchanged, whatever further columns they have. Every
+stage reads texts of any length whole, and no rows give no rows. Repeated rows are judged alike by every stage but that
+for near duplicates, which keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,10 @@ from filinglake.session import scratch_folder
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the languages that the corpus names."""
+    """Drop texts that are null, have no letter, or are not clearly in one of the languages that the corpus names.
+
+    If it names none, every text with a letter stays.
+    """
     return keep_identified(docs, train_languages(docs))
 
 
