@@ -63,6 +63,7 @@ JOBS = {
     "publish-snapshot": publish.publish_snapshot,
     "report-backlog": publish.report_backlog,
     "rewrite-table": publish.rewrite_table,
+    "tidy-tables": publish.tidy_tables,
     "list-bucket": publish.list_bucket,
     "score-price-direction": scoring.score_price_direction,
     "label-news": scoring.label_news,
@@ -107,6 +108,7 @@ SETTINGS = {
     "reuse": {"action": "store_true", "help": "score with the model that was saved last"},
     "match_tags": {"action": "store_true", "help": "let companies' own tags fill in for missing standard ones"},
     "publish": {"action": "store_true", "help": "make the result the ratio table's current version"},
+    "most_folders": {"type": int, "help": "how many folders a table may have before it is rewritten"},
     "table": {"help": "the name of a table"},
 }
 

@@ -38,7 +38,7 @@ def sync_facts(lake: Lake) -> JobResult:
             logged.append(_apply(lake, _journal(lake, contents, differing)))
     else:
         counts = Counts("files_parsed", files_outdated=F.lit(0))
-        table.append(facts.from_files(contents.objects(), lake.layout), counts=counts)
+        table.replace(facts.from_files(contents.objects(), lake.layout), counts=counts)
 
     unreadable = table.read().dropna(subset="problem").select(*facts.STATEMENT_KEY, "problem")
     lake.table("unreadable_statements").replace(unreadable, f"facts-{table.version}", set_aside := Counts("set_aside"))
@@ -52,7 +52,7 @@ def current_facts(lake: Lake) -> DataFrame:
 
 
 def _journal(lake: Lake, contents: Contents, differing: DataFrame) -> str:
-    """Write down the old and the new rows of the differing files before anything changes, and give that write's label."""
+    """Write down the old and new rows of the differing files before anything changes, and give the write's label."""
     journal = lake.table("statement_syncs")
     old = prefilter(lake.read("statement_facts"), differing.filter("NOT is_listed").select("object_path"))
     new = facts.from_files(contents.objects(differing.filter("is_listed")), lake.layout)

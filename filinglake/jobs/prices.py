@@ -7,7 +7,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.functions.times import fetched_until, in_months
+from filinglake.functions.times import fetched_until, in_months, utc_day
 from filinglake.jobs.run import JobResult, JobRun, Report
 from filinglake.operators.counts import Counts
 from filinglake.operators.joins import lookup, missing_from, prefilter
@@ -61,7 +61,8 @@ def merge_price_corrections(lake: Lake) -> JobResult:
     run = JobRun(lake, "price_restatement_merge")
     table = lake.table("price_data")
     corrections = materialize(bars.corrections(bars.standardize(lake.read("price_bars", spread=True))))
-    touched = prefilter(table.read(), corrections.select(*bars.PRICE_KEY))
+    near = stored_near(lake, corrections, {"price_date": utc_day("price_time")})
+    touched = prefilter(near, corrections.select(*bars.PRICE_KEY))
     counts = Counts("rows_written")
     return run.finish(table.upsert(bars.merge_actions(corrections, touched), counts=counts), **counts)
 
@@ -69,9 +70,11 @@ def merge_price_corrections(lake: Lake) -> JobResult:
 def compact_prices(lake: Lake) -> JobResult:
     """Reduce repeated and intraday price rows to one bar per ticker and day, in ``daily_prices``."""
     run = JobRun(lake, "price_daily_compact")
-    stored = lake.read("price_data")
-    daily = lake.table("daily_prices").replace(prices.daily_bars(stored), counts=(counts := Counts("rows_written")))
-    return run.finish(daily, **counts, ignored=stored.filter(~prices.has_key()).count())
+    stored, counts = lake.read("price_data"), Counts(rows_written=F.count("ticker"), ignored=F.sum("keyless"))
+    # The number of rows without a key travels as one more row, as far as the counts.
+    rows = union_all([prices.daily_bars(stored), stored.select(F.count_if(~prices.has_key()).alias("keyless"))])
+    daily = counts.watch(counts.settle(rows)).dropna(subset="ticker").drop("keyless")
+    return run.finish(lake.table("daily_prices").replace(daily), **counts)
 
 
 def stored_near(lake: Lake, worklist: DataFrame, probes: Mapping[str, Column]) -> DataFrame:
@@ -110,8 +113,9 @@ def _append_due_bars(
     If the price table is replaced its marks may move back, so the load then starts on a new page of the ledger.
     """
     table, waiting = lake.table("price_data"), lake.table("waiting_bars")
-    replaced = (write for write in table.versions() if write.kind == "replace" and not write.label.startswith(COMPACTED))
-    ledger = lake.ledger("price_bars", f"price_loader-{max((write.number for write in replaced), default=0)}")
+    changes = (write for write in table.versions() if not write.label.startswith(COMPACTED))
+    last_replace = max((write.number for write in changes if write.kind == "replace"), default=0)
+    ledger = lake.ledger("price_bars", f"price_loader-{last_replace}")
     spans = lookup(waiting.read(), windows, ["ticker"]).filter("last_price_date IS NULL OR last_day > last_price_date")
     arrivals = ledger.open(again=spans.filter("first_day < end_date AND last_day >= start_date"), everything=reread)
 

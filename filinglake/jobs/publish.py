@@ -3,6 +3,7 @@
 from filinglake.jobs.run import JobResult, JobRun
 from filinglake.operators.counts import Counts
 from filinglake.plans import artifacts, filings, marts, news, worklists
+from filinglake.schemas import TABLES
 from filinglake.session import materialize
 from filinglake.sources.lake import Lake
 
@@ -48,6 +49,15 @@ def rewrite_table(lake: Lake, table: str) -> JobResult:
     return run.finish(rows, **counts, folder=lake.table(table).versions()[-1].path)
 
 
+def tidy_tables(lake: Lake, most_folders: int = 32) -> JobResult:
+    """Rewrite each of the jobs' tables that appends and corrections have spread over too many folders."""
+    run = JobRun(lake, "tidy_tables")
+    scattered = [name for name in TABLES if lake.table(name).folder_count() > most_folders]
+    for name in scattered:
+        lake.table(name).compact()
+    return run.finish(lake.spark.createDataFrame(zip(scattered), "table string"), rewritten=scattered)
+
+
 def list_bucket(lake: Lake) -> JobResult:
     """Replace ``bucket_listing``: the path, size and time of every object, for other tools. No job needs it."""
     run = JobRun(lake, "list_bucket")

@@ -63,7 +63,8 @@ def correct_statements(lake: Lake) -> JobResult:
     extracted = _statements_of(lake, materialize(reports.select(*FILING_KEY, "filed_date", "filing_url")))
     placed = extracted.withColumn("object_path", statements.file_path(lake.layout))
     wanted = flag_present(placed, lake.bucket.listing(*STATEMENTS), ["object_path"], "is_stored")
-    _, delivered = journal.store(wanted.filter("size(amounts) > 0 OR NOT is_stored").select(extracted.columns), run.label)
+    wanted = wanted.filter("size(amounts) > 0 OR NOT is_stored").select(extracted.columns)
+    _, delivered = journal.store(wanted, run.label)
     outcomes, totals = run.record(delivered)
     return run.finish(outcomes, **totals)
 

@@ -126,9 +126,9 @@ def _assess(
         "error",
     )
     stored = lake.bucket.put(files.withColumn("payload", F.col("assessment").cast("binary")), replace)
-    status = first_match({"failed_model": F.isnotnull("error"), "failed_write": F.isnotnull("write_error")}, "processed")
-    problem = F.coalesce("error", "write_error")
-    return stored.withColumns({"status": status, "problem": problem}).drop("error", "write_error")
+    failures = {"failed_model": F.isnotnull("error"), "failed_write": F.isnotnull("write_error")}
+    outcome = {"status": first_match(failures, "processed"), "problem": F.coalesce("error", "write_error")}
+    return stored.withColumns(outcome).drop("error", "write_error")
 
 
 def _opened(objects: DataFrame, reader: BatchModel | None) -> DataFrame:

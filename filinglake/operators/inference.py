@@ -39,8 +39,9 @@ class BatchModel:
     name: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def __post_init__(self):
-        if min(self.batch_size, self.attempts) < 1 or min(self.time_limit, self.load_limit) <= 0:
-            raise ValueError("a model's batch size, attempts and time limits must be positive")
+        settings = self.batch_size, self.attempts, self.time_limit, self.load_limit
+        if not all(0 < setting < 2_000_000 for setting in settings):
+            raise ValueError("a model's batch size, attempts and time limits must lie between 0 and two million")
 
     @classmethod
     def of(cls, model: "TextModel | PdfReader", time_limit: float | None = None) -> "BatchModel":

@@ -70,7 +70,8 @@ def model_answers(rows: DataFrame, model: BatchModel, limit: int, most_passages:
     request = F.concat_ws(
         "\n", F.format_string(task, "passage_no", "passage_count"), metrics_section(), F.lit("Filing:"), "passage_text"
     )
-    requests = _in_passages(rows, limit).select("object_path", F.expr("passage_no - 1 AS place"), request.alias("request"))
+    place = F.expr("passage_no - 1 AS place")
+    requests = _in_passages(rows, limit).select("object_path", place, request.alias("request"))
     merging = F.lit(f"Merge these analyses of consecutive parts of one filing: {_FORM}")
     return merge_answers(ask_model(requests, model), ["object_path"], merging, model, most_passages, size)
 

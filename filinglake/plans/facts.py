@@ -1,11 +1,12 @@
 """Statement facts: one typed row per statement file, with its value columns as a map of ``amounts``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions.numbers import number
 from filinglake.functions.paths import Layout
 from filinglake.functions.times import parse_date
+from filinglake.operators.rows import first_match
 from filinglake.plans import statements
 from filinglake.plans.statements import FIGURES, IDENTIFIER_COLUMNS
 from filinglake.schemas import FILE_STAMP, FILING_KEY
@@ -27,21 +28,25 @@ def from_files(objects: DataFrame, layout: Layout) -> DataFrame:
 
 
 def differing_files(listing: DataFrame, stored: DataFrame) -> DataFrame:
-    """The object_path of each file that ``is_listed`` in a state that is not stored, or stored in one not listed."""
-    sides = (rows.select(*FILE_STAMP, F.lit(rows is listing).alias("is_listed")) for rows in (listing, stored))
-    states = next(sides).union(next(sides)).groupBy(*FILE_STAMP)
-    return states.agg(F.expr("max(is_listed) AS is_listed"), F.expr("count(*) AS sides")).filter("sides = 1").drop("sides")
+    """The states of files that only one side has, and whether that side ``is_listed``."""
+    listed = listing.selectExpr(*FILE_STAMP, "true AS is_listed")
+    states = listed.union(stored.selectExpr(*FILE_STAMP, "false")).groupBy(*FILE_STAMP)
+    sides = states.agg(F.max("is_listed").alias("is_listed"), (~F.min("is_listed")).alias("is_stored"))
+    return sides.filter("is_listed != is_stored").drop("is_stored")
 
 
 def changes(rows: DataFrame) -> DataFrame:
     """Every amount that differs between the old rows and those that are ``is_new``. A null amount counts as absent."""
-    old, new = (f"any_value(if(is_new = {side}, amounts, NULL), true)" for side in ("false", "true"))
-    paired = rows.groupBy(*STATEMENT_KEY).agg(F.expr(f"{old} AS old"), F.expr(f"{new} AS new"))
-    pair = "(name, before, after) -> named_struct('old_amount', before, 'new_amount', after)"
-    compared = f"explode(map_zip_with(coalesce(old, map()), coalesce(new, map()), {pair})) AS (column_name, pair)"
-    kind = "CASE WHEN pair.old_amount IS NULL THEN 'insert' WHEN pair.new_amount IS NULL THEN 'delete' ELSE 'update' END"
-    changed = paired.selectExpr(*STATEMENT_KEY, compared).filter("NOT pair.old_amount <=> pair.new_amount")
-    return changed.selectExpr(*STATEMENT_KEY, "column_name", f"{kind} AS change_kind", "pair.*")
+
+    def amounts(is_new: bool) -> Column:
+        return F.coalesce(F.any_value(F.when(F.col("is_new") == is_new, F.col("amounts")), True), F.create_map())
+
+    paired = rows.groupBy(*STATEMENT_KEY).agg(amounts(False).alias("old"), amounts(True).alias("new"))
+    both = F.map_zip_with("old", "new", lambda _, old, new: F.struct(old.alias("old_amount"), new.alias("new_amount")))
+    compared = paired.select(*STATEMENT_KEY, F.explode(both).alias("column_name", "pair"))
+    kind = first_match({"insert": F.isnull("pair.old_amount"), "delete": F.isnull("pair.new_amount")}, "update")
+    changed = compared.filter("NOT pair.old_amount <=> pair.new_amount")
+    return changed.select(*STATEMENT_KEY, "column_name", kind.alias("change_kind"), "pair.*")
 
 
 def values(facts: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from filinglake.queries.shared_sql import each, is_ascii, snake_case, statement
 _STATEMENTS = "income_statement, balance_sheet, cash_flow"
 _FILE = "ticker, accession_number, statement_name"
 
-EXTRACTABLE = f"SELECT * FROM reports SEMI JOIN intact USING (filing_url) WHERE {is_ascii('ticker || accession_number')}"
+EXTRACTABLE = f"""
+    SELECT * FROM reports SEMI JOIN intact USING (filing_url) WHERE {is_ascii("ticker || accession_number")}"""
 
 # The cells of the statement files that are written for the reports in a subquery named to_extract.
 NEW_CELLS = f"""

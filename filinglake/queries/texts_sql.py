@@ -51,7 +51,8 @@ PROSE_PASSAGES = statement(
             SELECT ticker, accession_number, 0 AS passage_no, '' AS passage_text, prose AS rest FROM shown
             UNION ALL
             SELECT ticker, accession_number, passage_no + 1, taken, rest[length(taken) + 1:]
-            FROM (SELECT *, coalesce(nullif(regexp_extract(rest[:4000], '(?s).*\n'), ''), rest[:4000]) AS taken FROM cut)
+            FROM (SELECT *, coalesce(nullif(regexp_extract(rest[:4000], '(?s).*\n'), ''), rest[:4000]) AS taken
+                FROM cut)
             WHERE rest != '')
         SELECT * FROM cut WHERE passage_no > 0)""",
     latin=f"""

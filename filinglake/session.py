@@ -24,6 +24,8 @@ PREFERRED_SETTINGS = {
     # Broadcast a join side only once its size has been measured. Estimates from compressed files are far too low.
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32m",
+    # A day's delivery is few bytes but much parsing and many files, so small shuffles should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # No file is too late for the streams, so their state grows with the number of filings and belongs on disk.

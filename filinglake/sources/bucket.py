@@ -48,7 +48,7 @@ class Bucket:
 
     Plain files are what other tools expect; rows are faster to read by the million. New objects become files in the
     last root, or rows if ``pack`` is set or their path cannot be a file. Rows that replace an object go to the table
-    ``corrected``. Where a path occurs twice, a file hides a row, a later root an earlier one, and a correction the rest.
+    ``corrected``. Where a path occurs twice, a file hides a row, and a later root or correction an earlier one.
 
     Nothing is remembered between two looks at the bucket, so whatever anyone has added, overwritten or removed is seen.
     """

@@ -1,7 +1,7 @@
 """A lake: the folder in which the jobs find their inputs and keep their results.
 
     NAME.parquet, NAME.json, NAME.csv, NAME.files   a landed input or a table's starting state; only ever read
-    tables/NAME/                                    the versions that jobs have written
+    tables/NAME/                                    the folders that jobs have written
     bucket/                                         PDFs, statements and texts as plain files
     runs/, streams/, models/                        job summaries, stream checkpoints, trained models
 """

@@ -77,6 +77,10 @@ class Table:
         """The number of the last completed write, or 0."""
         return max((version.number for version in self.versions()), default=0)
 
+    def folder_count(self) -> int:
+        """How many folders a read of the table looks into."""
+        return len(self._live())
+
     def rests_on_seed(self) -> bool:
         """Whether the table still has rows in its starting state, which is neither partitioned nor bucketed."""
         return self._seed is not None and all(version.kind != "replace" for version in self.versions())
@@ -121,12 +125,12 @@ class Table:
             raise SchemaMismatch(f"table {self.name} at {self._seed} lacks {', '.join(self._missing_columns)}")
 
     def create(self) -> None:
-        """Store a declared table, empty, if it does not exist."""
-        if not self.exists():
-            self.replace(self.read())
+        """Store a declared table, empty, if it does not exist. A bucketed one takes over its starting state."""
+        if not self.exists() or (self.spec.bucket_by and self.rests_on_seed()):
+            self.compact()
 
     def append(self, rows: DataFrame, label: str = "", counts: Counts | None = None) -> DataFrame:
-        return self._write("append", rows, label, counts)
+        return self._write("append", self._complete(rows), label, counts)
 
     def append_new(self, rows: DataFrame, label: str = "", counts: Counts | None = None) -> DataFrame:
         """Append the rows whose key is not stored yet."""
@@ -136,7 +140,7 @@ class Table:
 
     def replace(self, rows: DataFrame, label: str = "", counts: Counts | None = None) -> DataFrame:
         """Make these rows the table, unless another writer has changed it since it was last read here."""
-        return self._write("replace", rows, label, counts)
+        return self._write("replace", self._complete(rows), label, counts)
 
     def upsert(
         self, rows: DataFrame, label: str = "", counts: Counts | None = None, instead_of: DataFrame | None = None
@@ -145,8 +149,8 @@ class Table:
 
         The other rows are copied to the new folder. In a partitioned table, only those of the touched partitions are.
         """
-        given = Counts("rows")
-        rows = materialize(counts.watch(rows) if counts else rows, given)
+        given, counts = Counts("rows"), counts or Counts()
+        rows = materialize(counts.watch(self._complete(rows)), given)
         if not self.exists() or (not given["rows"] if instead_of is None else instead_of.isEmpty()):
             self.append(rows, label)
         else:
@@ -157,14 +161,14 @@ class Table:
                 stored = stored.filter(self._partition().isin(touched))
             kept = prefilter(stored, leaving.select(self._key()), self._key(), how="left_anti")
             self._write("overwrite" if touched else "replace", union_all([kept, rows]), label, None, touched)
-        return counts.settle(rows) if counts else rows
+        return counts.settle(rows)
 
     def compact(self, counts: Counts | None = None) -> DataFrame:
         """Rewrite the table as one folder, which any tool can read."""
         rows = self.read()
         if self.spec.cluster_by and not self.spec.partition_by:
             rows = rows.repartitionByRange(*self.spec.cluster_by).sortWithinPartitions(*self.spec.cluster_by)
-        return self.replace(rows, f"{COMPACTED}-{self.version}", counts)
+        return self._write("replace", rows, f"{COMPACTED}-{self.version}", counts)
 
     @cached_property
     def _missing_columns(self) -> list[str]:
@@ -179,7 +183,7 @@ class Table:
         if label and (earlier := self.written(label)) is not None:
             return counts.settle(earlier)
         if spec.columns:
-            rows = rows.selectExpr(*map(self._conformed, spec.columns))
+            rows = rows.selectExpr(*(f"CAST({name} AS {spec.columns[name]}) AS {name}" for name in spec.columns))
         else:
             self._schema = rows.schema
         # Folders of stopped writes keep their numbers, so that a new write never meets their files.
@@ -201,11 +205,12 @@ class Table:
         return counts.settle(self.rows_of([version]))
 
     def _mark(self, version: Version, marker: dict) -> None:
-        """Make a written folder count, unless it would hide another writer's rows or be hidden by them."""
+        """Make a written folder count, unless it would hide or repeat another writer's rows, or be hidden by them."""
         seen, self._seen = self._seen, None if version.kind != "append" else self._seen
         for other in self.versions():
             is_hidden = other.kind != "append" and other.number > version.number
-            if is_hidden or (version.kind != "append" and seen is not None and other not in seen):
+            hides = version.kind != "append" and seen is not None and other not in seen
+            if is_hidden or hides or (version.label and other.label == version.label):
                 raise ConcurrentWrite(f"table {self.name} was changed by another writer: {other.path}")
         self._files.write_text(f"{version.path}/_SUCCESS", json.dumps(marker))
         if self._seen is not None:
@@ -231,11 +236,11 @@ class Table:
             raise SchemaMismatch(f"table {self.name} has a folder of an unknown kind: {unknown[0]}")
         return live
 
-    def _conformed(self, name: str) -> str:
-        value = f"CAST({name} AS {self.spec.columns[name]})"
-        if name in self.spec.required:
-            value = f"coalesce({value}, raise_error('{self.name}.{name} must not be null'))"
-        return f"{value} AS {name}"
+    def _complete(self, rows: DataFrame) -> DataFrame:
+        """The rows, made to fail their write if a required column is null."""
+        for name in self.spec.required:
+            rows = rows.withColumn(name, F.coalesce(name, F.raise_error(f"{self.name}.{name} must not be null")))
+        return rows
 
     def _key(self) -> Column:
         return F.struct(*(F.expr(part).alias(f"part_{no}") for no, part in enumerate(self.spec.key))).alias("_key")
@@ -254,9 +259,10 @@ class Table:
         if not self.spec.partition_by:
             return self._parquet(paths, self._schema)
         rows = self._with_derived(self._parquet([path for path in paths if path == self._seed], self._schema))
+        own = [path for path in paths if path != self._seed]
         # Without this option, Spark refuses partitions that lie under several folders.
-        own = self._parquet([path for path in paths if path != self._seed], rows.schema, ignoreInvalidPartitionPaths=True)
-        return rows.unionByName(own).filter(~self._partition().isin(list(without)))
+        rows = rows.unionByName(self._parquet(own, rows.schema, ignoreInvalidPartitionPaths=True))
+        return rows.filter(~self._partition().isin(list(without)))
 
     def _parquet(self, paths: list[str], schema, **options) -> DataFrame:
         if not paths:

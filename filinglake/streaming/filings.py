@@ -89,7 +89,7 @@ def track_news_counts(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
 def _first_sightings(records: DataFrame, status: Column, memory: str) -> DataFrame:
     """Per batch: the first timely ``record`` of each accession that is not remembered, and the ``records`` per status.
 
-    State is kept per period of arrival and dropped when the watermark has passed it. The time is the batch's own and not
+    State is kept per period of arrival and dropped when the watermark has passed it. The time is the batch's own, not
     the poll's, so that a feed file that comes late is never cut off. Repeats are reduced before the shuffle.
     """
     arrived = records.select(F.struct("*").alias("record"), status.alias("status"), F.now().alias("arrived_at"))

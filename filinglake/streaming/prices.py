@@ -25,7 +25,7 @@ def append_prices(lake: Lake, pace: Pace = Pace()) -> StreamingQuery:
 
     def store(batch: DataFrame, run: JobRun) -> None:
         batch = materialize(batch.withColumn("is_new", F.lit(True)))
-        stored = table.read(before=run.label)
+        stored = table.read_partitioned(before=run.label)
         begun = _begun_delivery(log, batch, run.label)
         if begun is not None:
             # Its stored bars are judged again with the rest, and do not count towards the mark.
@@ -68,4 +68,5 @@ def _able_to_refuse(stored: DataFrame, batch: DataFrame) -> DataFrame:
     first_second, greatest_age = batch.select(F.unix_seconds(day_start(F.min("price_date"))), F.max(age)).first()
     if greatest_age is not None and greatest_age > bars.HISTORY_DAYS:
         return stored
-    return stored.filter(F.col("price_time") >= F.timestamp_seconds(F.lit(first_second)))
+    first = F.timestamp_seconds(F.lit(first_second))
+    return stored.filter((F.col("price_time") >= first) & (F.col("month") >= F.trunc(utc_day(first), "month")))

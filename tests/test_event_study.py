@@ -22,7 +22,8 @@ def test_a_jump_at_filing_and_a_later_slide_are_told_from_the_market(spark, tmp_
         for ticker, moves in returns.items()
         for offset, level in zip(offsets, accumulate(moves))
     ]
-    reports = [filing("AA", "1"), filing("AA", "2", filed="2023-06-26"), filing("CC", "3"), filing("AA", "4", filed=None)]
+    reports = [filing("AA", "1"), filing("AA", "2", filed="2023-06-26"), filing("CC", "3")]
+    reports.append(filing("AA", "4", filed=None))
     rows = filing_event_study(spark, land(tmp_path, filing_metadata=reports, price_data=prices))
     fitted, too_early, unpriced = (tuple(row)[3:] for row in rows.orderBy("accession_number").collect())
     assert fitted == pytest.approx((335, 0.001, 1.5, 0.05, -0.03, 87))

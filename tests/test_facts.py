@@ -40,7 +40,8 @@ def test_a_sync_parses_only_changed_files_and_rewrites_only_their_partitions(spa
     put_files(flows, {"AA_2.csv": "c,b,a\n3,5,1.00", "AA_4.csv": "cut,off", "AA_5.csv": "a,ticker\n7,8"})
     (flows / "AA_3.csv").unlink()
     gone = [(no, name, "delete", amount, None) for no in "34" for name, amount in (("a", 1.0), ("b", 2.0))]
-    assert synced(lake) == [("2", "b", "update", 2, 5), ("2", "c", "insert", None, 3), *gone, ("5", "a", "insert", None, 7)]
+    corrected = [("2", "b", "update", 2, 5), ("2", "c", "insert", None, 3)]
+    assert synced(lake) == [*corrected, *gone, ("5", "a", "insert", None, 7)]
     assert values(lake.read("statement_facts"), "accession_number") == ["1", "2", "4", "5"]
     assert values(lake.read("unreadable_statements"), "accession_number", "problem") == [("4", "no_data_row")]
     assert not list(tmp_path.glob("tables/statement_facts/*-overwrite*/*/quarter=2023-*"))
@@ -79,7 +80,8 @@ def test_the_ratio_and_analysis_jobs_take_their_figures_from_the_table(spark, tm
 
 def test_a_correction_never_puts_an_empty_statement_in_place_of_a_file(spark, tmp_path):
     content = {"BalanceSheets": {"Liabilities": {"value": 9}}, "StatementsOfCashFlows": {"Cash": {"value": None}}}
-    land(tmp_path, filing_metadata=[filing("AA", "1")], filing_documents=[document("1") | {"xbrl_json": json.dumps(content)}])
+    landed = document("1") | {"xbrl_json": json.dumps(content)}
+    land(tmp_path, filing_metadata=[filing("AA", "1")], filing_documents=[landed])
     put_files(tmp_path / "bucket", {"balance-sheet/AA_1.csv": "liabilities,old\n6,1", "cash-flow/AA_1.csv": "cash\n2"})
     lake = Lake(spark, tmp_path)
     sync_facts(lake)
@@ -93,8 +95,9 @@ def test_a_correction_never_puts_an_empty_statement_in_place_of_a_file(spark, tm
 def test_a_refresh_leaves_no_stale_row_even_without_a_filing_or_a_ratio(spark, tmp_path):
     rated = [stored_ratios(ticker, no, debt_to_equity=9.0) for ticker, no in (("AA", "1"), ("BB", "2"), ("CC", "3"))]
     land(tmp_path, filing_metadata=[filing("AA", "1"), filing("CC", "3")], financial_ratios=rated, price_bars=[])
-    cells = {"AA_1": "6,4", "BB_2": "1,4", "CC_3": "1,0"}
-    put_files(tmp_path / "bucket/balance-sheet", {f"{name}.csv": f"liabilities,stockholdersequity\n{row}" for name, row in cells.items()})
+    for name, cells in {"AA_1": "6,4", "BB_2": "1,4", "CC_3": "1,0"}.items():
+        put_files(tmp_path, {f"bucket/balance-sheet/{name}.csv": f"liabilities,stockholdersequity\n{cells}"})
     lake = Lake(spark, tmp_path)
-    assert values(refresh_stale_ratios(lake).rows, "ticker", "debt_to_equity") == [("AA", 1.5), ("BB", 0.25), ("CC", None)]
+    refreshed = refresh_stale_ratios(lake).rows
+    assert values(refreshed, "ticker", "debt_to_equity") == [("AA", 1.5), ("BB", 0.25), ("CC", None)]
     assert list_stale_ratios(lake).summary["queued"] == 0

@@ -81,7 +81,8 @@ def test_the_load_command_prints_its_plan_in_ticker_order(spark, tmp_path, capsy
     land(tmp_path, filing_metadata=[filing(name, "1") for name in tickers], price_bars=[bar(1, "B", "2024-05-01", "7")])
     assert cli.main(["load-prices", str(tmp_path), "--run-date", "2024-05-01"], spark) == 0
     plan = [json.loads(line) for line in capsys.readouterr().err.splitlines() if line.startswith("{")]
-    assert [(step["ticker"], step["bars_appended"]) for step in plan] == [(name, name == "B") for name in sorted(tickers)]
+    assert [step["ticker"] for step in plan] == sorted(tickers)
+    assert [step["bars_appended"] for step in plan] == [0, 1, 0, 0, 0]
     assert {(step["start_date"], step["load_kind"]) for step in plan} == {("2014-05-02", "full")}
 
 

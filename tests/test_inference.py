@@ -81,7 +81,8 @@ def test_passages_equal_those_of_a_plain_loop(spark, limit):
     random = Random(limit)
     texts = ["", *("".join(random.choices("aaé 😀\r\n", k=size)) + "\n" for size in range(150))]
     rows = spark.createDataFrame([(text,) for text in texts], "text string")
-    assert dict(rows.select("text", pdfs.passages("text", limit)).collect()) == {text: list(cut(text)) for text in texts}
+    found = dict(rows.select("text", pdfs.passages("text", limit)).collect())
+    assert found == {text: list(cut(text)) for text in texts}
 
 
 def test_the_passage_table_undoes_escapes_and_lists_what_it_cannot_split(spark, tmp_path):
@@ -125,5 +126,6 @@ def test_a_long_filing_reaches_the_model_whole_and_a_bad_passage_fails_only_its_
     result = analyse_filings(lake, BatchModel(lambda: repeat_the_lines), time_limit=2, passage_chars=100)
     statuses = [status for _, status in values(result.rows, "object_path", "status")]
     assert statuses == ["success", "error_generate", "error_generate_bad_pdf", "error_generate_bad_pdf", "success"]
-    written = {name: text.decode().splitlines()[7:] for name, text in files_in(tmp_path / "bucket/sec-analysis").items()}
+    stored = files_in(tmp_path / "bucket/sec-analysis")
+    written = {name: text.decode().splitlines()[7:] for name, text in stored.items()}
     assert written == {"AA_1.txt": [" ".join(lines)], "DD_4.txt": ["L7"]}

@@ -19,7 +19,8 @@ def test_a_nested_pdf_that_comes_after_a_run_is_analysed_by_the_next(spark, tmp_
     lake = Lake(spark, put_files(tmp_path, {"bucket/sec-pdf/2024/AA_1.pdf": pdf("First.")}))
     assert values(texts.analyse_filings(lake).rows, "status") == ["success"]
     put_files(tmp_path, {"bucket/sec-pdf/2024/BB_2.pdf": pdf("Second.")})
-    assert values(texts.analyse_filings(lake).rows, "ticker", "status") == [("AA", "skipped_existing"), ("BB", "success")]
+    outcomes = texts.analyse_filings(lake).rows
+    assert values(outcomes, "ticker", "status") == [("AA", "skipped_existing"), ("BB", "success")]
 
 
 def test_a_statement_that_is_overwritten_in_place_makes_its_ratios_stale(spark, tmp_path):
@@ -54,7 +55,8 @@ def test_a_store_that_can_start_at_any_name_is_listed_a_page_per_request(spark,
     monkeypatch.setattr(listing, "NAMES_PER_TASK", 50)
     random, written = Random(0), instant("2024-05-01")
     tickers = ["HOT"] * 3 + ["AA", "A", "É.B", "2024/ZZ", "_"]
-    wanted = {f"sec-pdf/{random.choice(tickers)}_{random.randrange(10**6):012d}.pdf" for _ in range(3000)} | {"sec-pdf/H"}
+    wanted = {f"sec-pdf/{random.choice(tickers)}_{random.randrange(10**6):012d}.pdf" for _ in range(3000)}
+    wanted.add("sec-pdf/H")
     names = sorted([*wanted, "sec-pdf/2024/", "sec-pdf/.partial-1", "sec-pdf.bak", "sec-pdg/other", "a"])
 
     def lister(root, after):

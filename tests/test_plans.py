@@ -75,7 +75,7 @@ def test_filings_meet_their_ratios_without_an_exchange(shuffling, tmp_path, caps
     folder = land(tmp_path / "it's a lake [1]", filing_metadata=stored[:3], financial_ratios=rated[:1])
     for name, rows in (("filing_metadata", stored[3:]), ("financial_ratios", rated[1:])):
         table = Lake(shuffling, folder).table(name)
-        table.compact()
+        table.create()
         for appended in (rows, []):
             table.append(shuffling.createDataFrame(build.table(name, appended)))
     worklist = ratio_worklist(Lake(shuffling, folder))

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from filinglake import Lake
+from filinglake.jobs.publish import tidy_tables
 from filinglake.operators.counts import Counts
 from filinglake.plans import bars, tickers
 from filinglake.session import shared_folder
@@ -95,7 +96,8 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
     def rows(*quotes):
         return spark.createDataFrame(build.table("price_data", [price("AA", *quote) for quote in quotes]))
 
-    table = Lake(spark, land(tmp_path, price_data=[price("AA", "2024-01-05", 1.0), {"adj_close": 0.0}])).table("price_data")
+    land(tmp_path, price_data=[price("AA", "2024-01-05", 1.0), {"adj_close": 0.0}])
+    table = Lake(spark, tmp_path).table("price_data")
     table.append(rows(("2024-01-06", 2.0), ("2024-02-05", 3.0), ("2024-03-05", 4.0)))
     table.upsert(rows(("2024-01-05", 5.0)))
     table.append(rows(("2024-01-07", 6.0)))
@@ -105,13 +107,12 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, tmp_path)
     assert [path.name for path in rewritten] == ["month=2024-01-01", "month=2024-02-01"]
 
 
-def test_labels_outlast_a_rewrite(spark, tmp_path):
+def test_piled_up_appends_are_tidied_and_keep_their_labels(spark, tmp_path):
     lake = Lake(spark, tmp_path)
     table = lake.table("ticker_cache")
     for sic in "1231":
         table.append(cache(lake, A=sic), f"batch-{sic}")
-        if sic == "3":
-            table.compact()
+        tidy_tables(lake, most_folders=2)
     assert [version.kind for version in table.versions()] == ["append"] * 3 + ["replace"]
     assert sics(table.read()) == [("A", "1"), ("A", "2"), ("A", "3")]
 

@@ -112,7 +112,8 @@ def test_batch_summaries_count_what_was_refused(spark, tmp_path):
 def test_the_first_record_wins_and_a_batch_of_repeats_does_not_open_the_filing_table(spark, tmp_path):
     later = {"fetched_at": instant("2024-05-01T21:00:00")}
     feed = [announcement(1, "LATER", "1", **later), announcement(3, "SECOND", "-1"), announcement(2, "FIRST", "1")]
-    lake = Lake(spark, land(tmp_path, filing_metadata=[filing("AA", "2")], filing_feed=[*feed, announcement(4, "AA", "2")]))
+    feed.append(announcement(4, "AA", "2"))
+    lake = Lake(spark, land(tmp_path, filing_metadata=[filing("AA", "2")], filing_feed=feed))
     filings.ingest_filings(lake, memory="36500 days").awaitTermination()
     assert values(lake.read("filing_metadata"), "ticker") == ["AA", "FIRST"]
 
