@@ -10,6 +10,7 @@ from filinglake.jobs.statements import tag_matches
 from filinglake.operators.counts import Counts
 from filinglake.operators.joins import prefilter
 from filinglake.plans import artifacts, bars, concepts, facts, filings, prices, ratios, stored_ratios, worklists
+from filinglake.plans.statements import readable_files
 from filinglake.schemas import FILING_KEY, STATEMENTS
 from filinglake.session import materialize, side_by_side
 from filinglake.sources.lake import Lake
@@ -113,7 +114,7 @@ def stored_and_fresh(lake: Lake) -> tuple[DataFrame, DataFrame]:
 def statement_files_for(lake: Lake, linked: DataFrame) -> DataFrame:
     """The readable statement files of linked filings and of their priors. Other files are not opened."""
     wanted = _with_priors(linked).select(F.explode(F.array(*map(lake.layout.path, STATEMENTS))).alias("object_path"))
-    return statements.readable_files(lake.bucket.look(*STATEMENTS).objects(wanted), lake.layout)
+    return readable_files(lake.bucket.look(*STATEMENTS).objects(wanted), lake.layout)
 
 
 def _priced(lake: Lake, linked: DataFrame) -> DataFrame:
