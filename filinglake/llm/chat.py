@@ -60,10 +60,11 @@ def format_chats(
 
     A conversation's text is the ``formatted`` text of its pieces in order, whatever their size. ``loss_spans`` is the
     loss mask: the start (from 0) and length, in code points of the piece, of each text of the trained role. Where a
-    piece goes on with the message before it, ``continued_role`` names the role.
+    piece goes on with the message before it, ``continued_role`` names the role. An only piece ``is_whole``.
 
     A null text or role is empty. Rows without a turn number come last, ties go by role and then text, and a repeated
-    row is a turn of its own. Rows without a conv_id form one conversation. Other columns are ignored.
+    row is a turn of its own. Rows without a conv_id form one conversation. Other columns are ignored, and no rows give
+    no rows.
     """
     number = F.coalesce(F.col("turn").cast("bigint"), F.lit(2**63 - 1))
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text"))
@@ -86,14 +87,16 @@ def format_chats(
         _merge_turns(F.col("turns")).alias("messages"),
         F.when(F.col("role_before") == first_role, first_role).alias("continued_role"),
         F.col("role_after").eqNullSafe(last_role).alias("stays_open"),
+        F.expr("role_before IS NULL AND role_after IS NULL AS is_whole"),
     )
-    rendered = merged.select("conv_id", "piece", "continued_role", _segments(template).alias("segments"))
+    rendered = merged.select("conv_id", "piece", "continued_role", "is_whole", _segments(template).alias("segments"))
     return rendered.select(
         "conv_id",
         "piece",
         F.array_join("segments.text", "").alias("formatted"),
         _loss_spans(F.col("segments")).alias("loss_spans"),
         "continued_role",
+        "is_whole",
     )
 
 

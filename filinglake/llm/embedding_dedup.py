@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from filinglake.llm.collisions import Collisions
 from filinglake.llm.vectors import as_matrix, pair_products, with_width
 from filinglake.operators.components import connected_components
+from filinglake.operators.counts import Counts
 from filinglake.operators.joins import join_dimension, lookup
 from filinglake.session import materialize, tune
 
-# A cell is meant to hold at most about this many vectors, and a fuller one is split into blocks of that size.
-BLOCK_ROWS = 4096
+# A cell is meant to hold at most about this many vectors and numbers. A fuller one is split into blocks of that size.
+BLOCK_ROWS, BLOCK_NUMBERS = 4096, 2**22
 
 # The number of planes and the centres of crowds are chosen on at most this many vectors. They only affect the cost.
 SAMPLE_ROWS = 2048
@@ -53,9 +54,11 @@ def embedding_duplicates(
     """
     tune(vectors.sparkSession)
     rows = materialize(_by_id(vectors, key, vector))
-    distinct = rows.dropna(subset="vector").groupBy("digest")
-    distinct = materialize(distinct.agg(*map(F.expr, ["min(id) id", "count(*) weight", "any_value(vector) vector"])))
-    layout = _Layout.fit(distinct, collisions, block_rows)
+    merged = map(F.expr, ["min(id) AS id", "count(*) AS weight", "any_value(vector) AS vector"])
+    counts = Counts("rows", width=F.max(F.size("vector")))
+    distinct = materialize(rows.dropna(subset="vector").groupBy("digest").agg(*merged), counts)
+    block_rows = min(block_rows, BLOCK_NUMBERS // (counts["width"] or 1) + 1)
+    layout = _Layout.fit(distinct, counts["rows"], collisions, block_rows)
     shape = distinct.selectExpr("*", "int(NULL) AS crowd", "CAST(NULL AS array<bigint>) AS cells").schema
     placed = materialize(distinct.mapInArrow(layout.place, shape))
 
@@ -97,8 +100,7 @@ class _Layout:
     centres: np.ndarray
 
     @classmethod
-    def fit(cls, distinct: DataFrame, collisions: Collisions, block_rows: int) -> "_Layout":
-        count = distinct.count()
+    def fit(cls, distinct: DataFrame, count: int, collisions: Collisions, block_rows: int) -> "_Layout":
         drawn = distinct.filter(F.pmod(F.xxhash64("id"), F.lit(count // SAMPLE_ROWS + 1)) == 0)
         sample = _units(as_matrix(drawn.orderBy("id").limit(SAMPLE_ROWS).select("vector").toArrow()["vector"]))
         cosines = sample @ sample.T
@@ -134,7 +136,7 @@ class _Layout:
 
 
 def _by_id(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """Each ``id`` with its ``vector``, null unless it is usable, and 128 bits that equal vectors share as ``digest``."""
+    """Each ``id`` with its ``vector``, null unless it is usable, and a 128-bit ``digest`` that equal vectors share."""
     kind = "array<float>" if vectors.select(vector).dtypes[0][1] == "array<float>" else "array<double>"
     rows = vectors.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast(kind).alias("vector"))
     # NaN is greater than all numbers, so it shows as the maximum.
@@ -148,7 +150,7 @@ def _by_id(vectors: DataFrame, key: str, vector: str) -> DataFrame:
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
     """Each vector in its ``block`` of each of its cells, once for every pair of blocks, ``low`` and ``high``, it is in.
 
-    The largest crowd of a full cell gets blocks of its own, after the others, and these are not paired among themselves.
+    The largest crowd of a full cell gets blocks of its own, after the others, which are not paired among themselves.
     """
     members = placed.withColumn("cell", F.explode("cells"))
     full = members.groupBy("cell", "crowd").count().groupBy("cell")

@@ -23,16 +23,17 @@ from pyspark.sql import functions as F
 from filinglake.llm.arrays import list_bounds
 from filinglake.llm.threshold_join import ThresholdJoin
 from filinglake.llm.vectors import as_matrix
+from filinglake.operators.counts import Counts
 from filinglake.operators.joins import join_dimension
 from filinglake.operators.ranking import top_k
-from filinglake.operators.rows import union_all
-from filinglake.session import materialize, tune
+from filinglake.operators.rows import no_rows, union_all
+from filinglake.session import materialize
 
 # A task holds one shard of rows and one block of anchors, each of at most about this many numbers.
 SHARD_NUMBERS = 2**21
 
-# How far down its window each successive threshold lies, before the floor itself.
-DEPTHS = (0.125, 0.375)
+# How far down its window each successive threshold lies. The last must be the floor itself.
+DEPTHS = (0.125, 0.375, 1)
 
 # The scores of longer vectors would not fit 64 bits.
 LONGEST_NORM = 2**31 - 1
@@ -40,6 +41,7 @@ LONGEST_NORM = 2**31 - 1
 _LEAST_SHARD_ROWS = 1024
 _WINDOW_KEY = ["anchor_id", "slot"]
 _HITS = pa.schema(dict.fromkeys([*_WINDOW_KEY, "id", "score"], pa.int64()))
+_HITS_DDL = ", ".join(f"{name} bigint" for name in _HITS.names)
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,7 @@ def mine_hard_negatives(
     """Triples of anchor_id, positive_id and negative_id, with the negative's ``rank`` (from 1) and both scores.
 
     An anchor's positives are the best other rows of its label. Higher scores come first, and ties go to the smaller id.
-    A window with too few rows gives those it has; that of a score below zero is empty, unless the percentages are equal.
+    A window with too few rows gives those it has; that of a negative score is empty, unless the percentages are equal.
     Rows take no part if their id, label or vector is null, a number is null or not finite, or the scaled norm exceeds
     ``LONGEST_NORM``. Zero and empty vectors score 0, and a shorter one ends in zeros. Of an id's several rows, the
     greatest by label and vector counts. No rows give no rows, and other columns are ignored.
@@ -114,28 +116,29 @@ class _Shards:
         groups = count // shard_rows + 1
         grouped = rows.withColumn("group", _group(groups))
         parts = grouped.groupBy("group").agg(F.ceil(F.count("*") / shard_rows).alias("parts"))
-        dealt = join_dimension(grouped, parts, ["group"], "inner", "id").withColumn("part", F.expr("pmod(hash(id), parts)"))
+        dealt = join_dimension(grouped, parts, ["group"], "inner", spread_by="id")
+        shards = dealt.withColumn("part", F.expr("pmod(hash(id), parts)")).groupBy("group", "part")
         schema = "group bigint, part bigint, longest double, ids array<bigint>, labels array<string>, matrix binary"
-        return cls(materialize(dealt.groupBy("group", "part").applyInArrow(_pack, schema)), groups, block_rows, longest or 0)
+        return cls(materialize(shards.applyInArrow(_pack, schema)), groups, block_rows, longest or 0)
 
     def fill(self, anchors: DataFrame, size: int, same_label: bool) -> DataFrame:
         """The best ``size`` rows in each of the anchors' ``windows``, as anchor_id, slot, id, score and rank."""
-        found, waiting = [], materialize(anchors)
+        found = [no_rows(anchors.sparkSession, f"{_HITS_DDL}, rank int")]
         for depth in DEPTHS:
-            hits = self._join(waiting, depth, size, same_label)
+            anchors = materialize(anchors, counts := Counts("waiting"))
+            if not counts["waiting"]:
+                break
+            hits = self._join(anchors, math.ceil(counts["waiting"] / self.block_rows), depth, size, same_label)
             full = hits.filter(F.col("rank") == size).select(*_WINDOW_KEY)
-            found.append(hits.join(full, _WINDOW_KEY, "left_semi"))
+            found.append(hits if depth == 1 else hits.join(full, _WINDOW_KEY, "left_semi"))
             done = full.groupBy("anchor_id").agg(F.collect_list("slot").alias("done"))
             still_open = F.expr("filter(windows, w -> done IS NULL OR NOT array_contains(done, w.slot))")
-            waiting = waiting.join(done, "anchor_id", "left").withColumn("windows", still_open).drop("done")
-            waiting = materialize(waiting.filter(F.size("windows") > 0))
-        return union_all([*found, self._join(waiting, 1, size, same_label)])
+            anchors = anchors.join(done, "anchor_id", "left").withColumn("windows", still_open).drop("done")
+            anchors = anchors.filter(F.size("windows") > 0)
+        return union_all(found)
 
-    def _join(self, anchors: DataFrame, depth: float, size: int, same_label: bool) -> DataFrame:
-        """The best rows in the top ``depth`` of each window, materialized."""
-        blocks, spark = math.ceil(anchors.count() / self.block_rows), anchors.sparkSession
-        if not blocks:
-            return spark.createDataFrame(_HITS.empty_table()).withColumn("rank", F.lit(0)).limit(0)
+    def _join(self, anchors: DataFrame, blocks: int, depth: float, size: int, same_label: bool) -> DataFrame:
+        """The best rows in the top ``depth`` of each window, materialized. The anchors go in so many ``blocks``."""
 
         def top_of(window: Column) -> Column:
             rise = (window["ceiling"].cast("double") - window["floor"]) * (1 - depth)
@@ -148,7 +151,7 @@ class _Shards:
         routed = routed.filter(F.col("norm") * F.col("longest") * (1 + 1e-9) >= lowest)
 
         # A tile costs far more than its bytes suggest, so small ones must not be gathered into few tasks.
-        tile, tasks = ["group", "part", "block"], int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tile, tasks = ["group", "part", "block"], int(anchors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         shards, routed = (
             side.withColumn("block", block).repartition(min(2 * self.groups * blocks, tasks), *tile).groupBy(*tile)
             for side, block in (
@@ -156,8 +159,7 @@ class _Shards:
                 (routed.toDF(*routed.columns), F.pmod(F.xxhash64("anchor_id"), F.lit(blocks))),
             )
         )
-        schema = ", ".join(f"{name} bigint" for name in _HITS.names)
-        hits = shards.cogroup(routed).applyInArrow(partial(_join_tile, size, same_label), schema)
+        hits = shards.cogroup(routed).applyInArrow(partial(_join_tile, size, same_label), _HITS_DDL)
         return materialize(top_k(hits, _WINDOW_KEY, [F.desc("score"), "id"], size))
 
 
@@ -207,7 +209,8 @@ def _join_tile(size: int, same_label: bool, shard: pa.Table, anchors: pa.Table)
     labels, anchor_ids = names.indices.to_numpy(), anchors["anchor_id"].to_numpy()
     anchor_labels = pc.index_in(anchors["label"], names.dictionary).fill_null(-1).to_numpy()
     windows = anchors["windows"].combine_chunks()
-    bounds, (slots, floors, ceilings) = list_bounds(windows), (field.to_numpy() for field in windows.flatten().flatten())
+    bounds = list_bounds(windows)
+    slots, floors, ceilings = (field.to_numpy() for field in windows.flatten().flatten())
 
     matrix = np.load(io.BytesIO(shard["matrix"][0].as_py()))
     spans = np.minimum.reduceat(floors, bounds[:-1]), np.maximum.reduceat(ceilings, bounds[:-1])
@@ -220,5 +223,6 @@ def _join_tile(size: int, same_label: bool, shard: pa.Table, anchors: pa.Table)
             is_inside = (no < np.diff(bounds)[askers]) & (floors[window] <= scores) & (scores <= ceilings[window])
             inside = np.flatnonzero(is_inside)
             best = inside[np.arange(len(inside)) - np.searchsorted(askers[inside], askers[inside]) < size]
-            hits.append(pa.table([anchor_ids[askers[best]], slots[window[best]], partners[best], scores[best]], schema=_HITS))
+            columns = [anchor_ids[askers[best]], slots[window[best]], partners[best], scores[best]]
+            hits.append(pa.table(columns, schema=_HITS))
     return pa.concat_tables(hits).combine_chunks()

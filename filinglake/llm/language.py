@@ -47,6 +47,7 @@ class LanguageModel:
     seen: np.ndarray
     trust: np.ndarray
     scale: float = 1.0
+    mixed_share: float = MIXED_SHARE
 
     def window_sums(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each window's count of n-grams, of seen ones and its bits' log-likelihood ratios; and the texts' bounds."""
@@ -83,7 +84,7 @@ class LanguageModel:
         second, best = np.sort(chances)[:, -2:].T
         names = pa.array([UNDETERMINED, UNDETERMINED, *self.languages]).take(chances.argmax(axis=1))
         familiar, foreign = np.array([whole[:, 1], foreign]) / np.maximum(whole[:, 0], 1)
-        ambiguous = (best - second < MIN_LEAD) | (familiar < MIN_FAMILIAR) | (foreign >= MIXED_SHARE)
+        ambiguous = (best - second < MIN_LEAD) | (familiar < MIN_FAMILIAR) | (foreign > self.mixed_share)
         return pa.StructArray.from_arrays([names, best * (1 - foreign), ambiguous], ["lang", "score", "ambiguous"])
 
 
@@ -122,17 +123,22 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, wanted: Sequence[str] | None = None, text: str = "text"
+    docs: DataFrame,
+    model: LanguageModel,
+    wanted: Sequence[str] | None = None,
+    text: str = "text",
+    allow_mixed: bool = False,
 ) -> DataFrame:
     """The rows whose language is clear and, if any are named, among the ``wanted`` ones, unchanged.
 
-    A model that knows no language can reject none, so all rows with a letter stay, and wanting one is an error.
+    With ``allow_mixed``, a text in two known languages counts as one of the likelier. A model that knows no language
+    can reject none, so all rows with a letter stay, and wanting one is an error.
     """
     if not model.languages:
         if wanted:
             raise ValueError("no text had a language to learn from")
         return docs.filter(valid_text(text).rlike(r"\p{L}"))
-    found = _language(docs, model, text)
+    found = _language(docs, replace(model, mixed_share=1) if allow_mixed else model, text)
     return docs.filter(~found["ambiguous"] & found["lang"].isin(list(wanted or model.languages)))
 
 

@@ -44,7 +44,7 @@ def near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_nodes:
     """One row per doc_id: n_shingles, component_id (the least id that links reach), kept (it is that id) and n_rows.
 
     A text that is null or has no word is linked with nothing. Rows that share an id are one document, whose text is
-    that with the greatest hash. Rows without an id take no part. Columns other than doc_id and text are ignored.
+    that with the greatest hash. Rows without an id take no part, no rows give no rows, and other columns are ignored.
     """
     return _grouped(docs, minhash, block_nodes).drop("version")
 

@@ -55,7 +55,7 @@ def build_index(
     """Index every usable row. Shards go by the hash of the id, so copies of one vector spread over all of them.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite number, take no part. Of an
-    id's several vectors the greatest counts. A vector that is shorter than others ends in zeros.
+    id's several vectors the greatest counts. A shorter vector ends in zeros, and other columns are ignored.
     """
     rows, shards = _dealt(vectors, key, vector, "shard", shard_rows)
 

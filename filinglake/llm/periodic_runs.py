@@ -19,7 +19,8 @@ from filinglake.llm.arrays import bounds_of, lists, mix, split_words
 from filinglake.llm.frames import text_function
 from filinglake.llm.suffix_tree import Extensions
 
-_RESULT = "struct<n_words: bigint, runs: array<struct<start: bigint, length: bigint, period: bigint>>, collapsed: string>"
+_RUN = "struct<start: bigint, length: bigint, period: bigint>"
+_RESULT = f"struct<n_words: bigint, runs: array<{_RUN}>, collapsed: string>"
 _PHRASE_BITS = 36
 
 

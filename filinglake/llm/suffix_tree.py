@@ -36,8 +36,8 @@ class Extensions:
 def _ukkonen(text: list[int]) -> tuple[list[dict[int, int]], list[int]]:
     """The children, by first symbol, and the string depth of each inner node, built online as by Ukkonen (1995).
 
-    Node 0 is the root, and the leaf of suffix s is written ``~s``. A node's path is the start of its ``witness`` suffix,
-    so edges need no labels. ``suffix`` is the longest one that has no leaf yet, and ``node`` lies on its path.
+    Node 0 is the root, and the leaf of suffix s is written ``~s``. A node's path is the start of its ``witness``
+    suffix, so edges need no labels. ``suffix`` is the longest one that has no leaf yet, and ``node`` lies on its path.
     """
     children, depths, witnesses, links = [{}], [0], [0], [0]
     node = suffix = 0

@@ -89,8 +89,8 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 3000)
     """Fit a model on at most ``sample_size`` whole texts of each label, weighing every stem that they use.
 
     ``docs`` has doc_id and text; ``labels`` has doc_id and toxic, 0 or 1. Null ids and labels teach nothing, an id with
-    both labels is toxic, an id with several texts has the greatest, and equal texts count once, as does what near copies
-    share. Without labels every score is 0.25; with labels of one kind only, every text is predicted to be of that kind.
+    both labels is toxic, an id with several texts has the greatest, and equal texts count once, as does what near
+    copies share. Without labels every score is 0.25; with labels of one kind only, all texts are given that kind.
     """
     labels = labels.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     chosen = bounded_sample(materialize(labels.join(docs.select("doc_id"), "doc_id", "semi")), "toxic", sample_size)

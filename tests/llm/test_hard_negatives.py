@@ -37,7 +37,7 @@ def test_the_join_is_exact_at_the_very_ends_of_its_range(greatest, density):
     scores = queries @ rows.T
     for low, high in ((-3, -1), (-50, -20), (0, 250)):
         floors, ceilings = np.sort(scores)[:, [low, high]].T
-        found = np.concatenate([np.column_stack(part) for part in ThresholdJoin(rows, queries, floors, ceilings).matches()])
+        found = np.hstack(list(ThresholdJoin(rows, queries, floors, ceilings).matches())).T
         inside = np.argwhere((floors[:, None] <= scores) & (scores <= ceilings[:, None]))
         assert sorted(found.tolist()) == [[query, row, scores[query, row]] for query, row in inside.tolist()]
 

@@ -66,11 +66,12 @@ def test_texts_in_two_languages_are_flagged_and_plain_ones_are_not(model):
 def test_scores_equal_those_of_a_plain_decoder(model):
     rng = random.Random(6)
     for text in (prose(rng, 2, syllables) for syllables in TONGUES.values()):
-        grams = [f" {word}   "[at : at + size] for word in text.split() for at in range(len(word) + 1) for size in (2, 3, 4)]
+        tails = [f" {word}   "[at:] for word in text.split() for at in range(len(word) + 1)]
+        grams = [tail[:size] for tail in tails for size in (2, 3, 4)]
         buckets = [int.from_bytes(gram.encode(), "little") * 0x9E3779B1 % 2**32 >> 14 for gram in grams]
         margins = [sum(float(bit[bucket]) for bucket in buckets) / math.sqrt(len(buckets)) for bit in model.weights]
         odds = [
-            math.prod((1 + math.exp(-model.scale * bit * margin)) ** -trust for bit, trust, margin in zip(*row, margins))
+            math.prod((1 + math.exp(-model.scale * bit * lead)) ** -trust for bit, trust, lead in zip(*row, margins))
             for row in zip(model.codes, model.trust)
         ]
         assert model.predict(pa.array([text]))[0]["score"].as_py() == pytest.approx(max(odds) / sum(odds), rel=1e-4)
@@ -102,6 +103,8 @@ def test_only_clear_and_wanted_languages_are_kept(spark, model):
     docs = numbered(spark, [prose(rng, 20, TONGUES["l0"]), prose(rng, 20, TONGUES["l5"]), "12 😀 …", "汉字", None])
     assert [row.doc_id for row in keep_identified(docs, model).collect()] == [0, 1]
     assert [row.doc_id for row in keep_identified(docs, model, ["l5"]).collect()] == [1]
+    mixed = numbered(spark, [f"{prose(rng, 120, TONGUES['l0'])} {prose(rng, 80, TONGUES['l5'])}"])
+    assert [keep_identified(mixed, model, allow_mixed=allowed).count() for allowed in (False, True)] == [0, 1]
 
 
 @pytest.mark.parametrize("rows, expected", [([], ("und", 0.0, True)), ([("hello there", "xx")], ("xx", 1.0, False))])

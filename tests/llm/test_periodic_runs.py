@@ -69,8 +69,8 @@ def test_nested_overlapping_and_barely_long_enough_runs(spark, wanted):
 
 def test_a_worked_example(spark):
     text = "Buy " + "now\tor never " * 8 + "now! " + "ha\n" * 24 + "HA " + "ho " * 24
-    rows = find_runs(numbered(spark, [text, "no run"])).select("repeats.*").withColumn("best", strongest_run(F.col("runs")))
-    looping, plain = rows.collect()
+    rows = find_runs(numbered(spark, [text, "no run"])).select("repeats.*")
+    looping, plain = rows.withColumn("best", strongest_run(F.col("runs"))).collect()
     assert list(map(tuple, looping.runs)) == [(1, 24, 3), (26, 24, 1), (51, 24, 1)]
     assert (looping.collapsed, tuple(looping.best), plain.best) == ("Buy now or never now! ha HA ho", (26, 24, 1), None)
 
