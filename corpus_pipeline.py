@@ -20,11 +20,11 @@ from filinglake.session import scratch_folder
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the languages that the corpus names.
+    """Drop texts that are null, have no letter, or are not clearly in languages that the corpus names.
 
-    If it names none, every text with a letter stays.
+    A text may be in two of them. If it names none, every text with a letter stays.
     """
-    return keep_identified(docs, train_languages(docs))
+    return keep_identified(docs, train_languages(docs), allow_mixed=True)
 
 
 def keep_civil_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
