@@ -59,7 +59,8 @@ class BytePairCodec:
 def encode(docs: DataFrame, codec: BytePairCodec, text: str = "text", into: str = "token_ids") -> DataFrame:
     """Add the ids of each whole text, without special tokens and without a shuffle.
 
-    A null or empty text has no ids. Every row stays, repeated ones too, and a column named ``into`` is replaced.
+    A null or empty text has no ids. Every row stays, repeated ones too, no rows give no rows, and a column named
+    ``into`` is replaced.
     """
     return docs.withColumn(into, text_function(docs.sparkSession, codec.encode, "array<int>")(text))
 

@@ -5,20 +5,17 @@ TEMPLATES = {
     "AGPL": [
         "Licensed under the GNU Affero General Public License",
         "under the terms of the GNU Affero General Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: AGPL",
     ],
     "Apache": [
         "Licensed under the Apache License",
         "Apache License, Version 2.0",
         "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
-        "SPDX-License-Identifier: Apache",
     ],
     "BSD": [
         "under the BSD License",
         "BSD 3-Clause License",
         "BSD 2-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "SPDX-License-Identifier: BSD",
     ],
     "CC-BY": [
         "Licensed under CC BY 4.0",
@@ -47,29 +44,24 @@ TEMPLATES = {
         "GNU General Public License, version 2",
         "GNU General Public License, version 3",
         "under the terms of the GNU General Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: GPL",
     ],
     "ISC": [
         "under the ISC License",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee",
-        "SPDX-License-Identifier: ISC",
     ],
     "LGPL": [
         "Licensed under the GNU Lesser General Public License",
         "GNU Lesser General Public License, version 3",
         "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation",
-        "SPDX-License-Identifier: LGPL",
     ],
     "MIT": [
         "Licensed under the MIT License",
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-        "SPDX-License-Identifier: MIT",
     ],
     "MPL": [
         "Mozilla Public License, Version 2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License",
-        "SPDX-License-Identifier: MPL",
     ],
     "proprietary": [
         "All rights reserved",
@@ -83,6 +75,42 @@ TEMPLATES = {
     ],
 }
 
+# By family: the names that notices call it by.
+NAMES = {
+    "AGPL": ["AGPL", "AGPLv3", "GNU AGPL", "GNU Affero General Public"],
+    "Apache": ["Apache", "Apache 2.0", "Apache Software"],
+    "BSD": ["BSD", "BSD 3-Clause", "BSD-style"],
+    "CC-BY": ["CC BY 4.0", "Creative Commons Attribution", "Creative Commons Attribution 4.0"],
+    "CC-BY-NC": ["CC BY-NC", "CC BY-NC-SA 4.0", "CC BY-NC-ND 4.0", "Attribution-NonCommercial-ShareAlike"],
+    "CC-BY-ND": ["CC BY-ND", "CC BY-ND 4.0", "Attribution-NoDerivatives"],
+    "CC-BY-SA": ["CC BY-SA", "CC BY-SA 4.0", "Attribution-ShareAlike", "Attribution-Share Alike"],
+    "GPL": ["GPL", "GPLv3", "GNU GPL", "GNU General Public"],
+    "ISC": ["ISC"],
+    "LGPL": ["LGPL", "LGPLv3", "GNU LGPL", "GNU Lesser General Public", "GNU Library General Public"],
+    "MIT": ["MIT", "MIT-style", "Expat"],
+    "MPL": ["MPL", "MPL 2.0", "Mozilla Public"],
+    "public-domain": ["CC0", "Unlicense", "Creative Commons Zero"],
+}
+
+# Names of licences outside those families. The first are learnt as unknown; the others are kept for calibration.
+OTHER_NAMES = ["Artistic", "Boost Software", "Eclipse Public", "GNU Free Documentation", "Open Database", "zlib"]
+UNSEEN_NAMES = ["Common Public", "European Union Public", "GNU All-Permissive", "Open Software", "Python 2.0"]
+
+# Ways to name a licence. The first are learnt and confirm predictions; the others are kept for calibration.
+WORDINGS = [
+    "{} License",
+    "License: {}",
+    "{}-licensed",
+    "Licensed under {}",
+    "Released under the {}",
+    "under the terms of the {}",
+    "SPDX-License-Identifier: {}",
+]
+UNSEEN_WORDINGS = [
+    "Use of this code is governed by the {} license in the top folder",
+    "We make these files available to everyone on a {} license",
+]
+
 # Sentences that use a notice's words but name none of the families. They belong to the unknown class.
 NEAR_MISSES = [
     "Licensed under the Artistic License",
@@ -98,6 +126,9 @@ NEAR_MISSES = [
     "The domain is dedicated to creative work on the commons",
     "An Apache helicopter flew over a gnu",
     "Smoking is strictly prohibited in any part of this building",
+    "If you distribute copies or modified versions of the work, you must include a copy of this License",
+    "The Free Software Foundation may publish new versions of this License from time to time",
+    "Permission is granted to copy, distribute and modify this document under the terms of its license",
     "Die Lizenz wird mit der Software geliefert",
 ]
 
@@ -110,5 +141,5 @@ LEAD_INS = [
     "The software is",
 ]
 
-# Words so common that an n-gram made only of them says nothing, and is no feature.
-FUNCTION_WORDS = "a an and any are as at be by for in into is no of on or the this to was which with you".split()
+# Words so common that an n-gram made only of them says nothing, and is no feature. Every number reads as 0.
+FUNCTION_WORDS = "0 a an and any are as at be by for in into is no of on or the this to was which with you".split()

@@ -13,53 +13,78 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from filinglake.llm import license_templates as wording
 from filinglake.llm.frames import bounded_sample, valid_text
-from filinglake.llm.license_templates import FUNCTION_WORDS, LEAD_INS, NEAR_MISSES, TEMPLATES
+from filinglake.llm.license_templates import FUNCTION_WORDS, LEAD_INS, NAMES, TEMPLATES
 from filinglake.operators.rows import computed_once
 from filinglake.session import materialize
 
 UNKNOWN = "unknown"
 
-# A template confirms a prediction if the paragraph holds this share of its word pairs.
+# A template confirms a prediction if the paragraph holds this share of its word pairs, and of those among them that no
+# notice of an unknown licence has.
 MIN_SIMILARITY = 0.7
 
 # Each template is learnt from this many copies, which get a lead-in and have this share of their words blotted out.
-# Every fourth is held out.
-COPIES, BLOTTED_WORDS = 40, 0.1
+COPIES, BLOTTED_WORDS = 15, 0.1
+
+# Wrapped lines stay together. A paragraph ends with a line that ends a sentence, at a line without words, such as a
+# bare comment mark, and before a line that starts with a field name.
+PARAGRAPH_BREAK = r"\n(?:[^\p{L}\p{N}\n]*+\n|(?<=[.!?][ \t\r]{0,3}\n)|(?=[^\p{L}\p{N}\n]*+[\w-]++:\s))"
+
+_TEMPLATES_TYPE = "array<array<array<string>>>"
+
+# A clause that says under which licence something is not.
+_DENIAL = r"\bn(?:ot|ever|o longer)\W++(?:\w++\W++){0,2}?under\b[^.,;]*+"
 
 
 @dataclass(frozen=True)
 class LicenseModel:
-    """``families`` starts with the unknown class. An n-gram has a weight per family; a template is its word pairs.
-
-    The log odds of the unknown class are calibrated by a ``slope`` and a ``shift``.
+    """``families`` starts with the unknown class. An n-gram has a weight per family; a template is its word pairs,
+    and the telling ones among them. The log odds of the unknown class are calibrated by a ``slope`` and a ``shift``.
     """
 
     families: Sequence[str]
     intercepts: Sequence[float]
     weights: Mapping[str, Sequence[float]]
-    templates: Mapping[str, Sequence[Sequence[str]]]
+    templates: Mapping[str, Sequence[Sequence[Sequence[str]]]]
     slope: float = 1.0
     shift: float = 0.0
 
 
 def train_licenses(
-    docs: DataFrame, templates: Mapping[str, Sequence[str]] = TEMPLATES, sample_size: int = 2000, separator: str = r"\n"
+    docs: DataFrame,
+    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    names: Mapping[str, Sequence[str]] = NAMES,
+    sample_size: int = 2000,
+    separator: str = PARAGRAPH_BREAK,
 ) -> LicenseModel:
-    """Fit a model on the templates and on one paragraph from each of at most ``sample_size`` documents.
+    """Fit a model on the templates, on the ``names`` in many wordings, and on at most ``sample_size`` paragraphs.
 
-    Those paragraphs are the unknown class, unless a template matches them. With no documents, the built-in near misses
-    are all of that class.
+    Those paragraphs, one per document, are the unknown class unless a template matches them; so are near misses and
+    other licences. The unknown class is calibrated on wordings, licences and paragraphs that the fit has not seen.
     """
-    known = _worded(docs.sparkSession, {**templates, UNKNOWN: NEAR_MISSES})
+
+    def notices(wordings: Sequence[str], others: Sequence[str]) -> dict[str, list[str]]:
+        called = {family: names.get(family, []) for family in templates} | {UNKNOWN: others}
+        return {family: [way.format(name) for name in own for way in wordings] for family, own in called.items()}
+
+    taught, fixed = notices(wording.WORDINGS, wording.OTHER_NAMES), {**templates, UNKNOWN: wording.NEAR_MISSES}
+    known = _worded(docs.sparkSession, {family: [*texts, *taught[family]] for family, texts in fixed.items()})
     sentences = known.select("family", "words", F.array_distinct(_pairs(F.col("words"))).alias("pairs")).collect()
-    pairs = {name: [row.pairs for row in sentences if row.family == name and row.pairs] for name in templates}
+    generic = {pair for row in sentences if row.family == UNKNOWN for pair in row.pairs}
+    pairs = {family: [] for family in templates}
+    for row in (row for row in sentences if row.family != UNKNOWN and row.pairs):
+        pairs[row.family].append([row.pairs, sorted(set(row.pairs) - generic) or row.pairs])
     ngrams = {ngram for row in sentences for ngram in row.words + row.pairs}
     vocabulary = sorted(ngram for ngram in ngrams if not set(ngram.split()) <= set(FUNCTION_WORDS))
     families = [UNKNOWN, *sorted(templates)]
 
+    unseen = notices(wording.UNSEEN_WORDINGS, wording.UNSEEN_NAMES)
+    unseen[UNKNOWN] += notices(wording.WORDINGS, wording.UNSEEN_NAMES)[UNKNOWN]
     copies = known.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(COPIES))))
-    garbled = copies.select("family", _garbled().alias("words"), (F.col("copy") % 4 == 0).alias("held_out"))
+    garbled = copies.select("family", _garbled().alias("words"), F.lit(False).alias("held_out"))
+    garbled = garbled.union(_worded(docs.sparkSession, unseen).withColumn("held_out", F.lit(True)))
     ordinary = _ordinary_paragraphs(docs, [one for many in pairs.values() for one in many], sample_size, separator)
     examples = materialize(garbled.unionByName(ordinary).repartition(1).sortWithinPartitions("family", "words"))
 
@@ -72,7 +97,7 @@ def train_licenses(
     return _calibrate(model, examples.filter("held_out"))
 
 
-def classify_paragraphs(docs: DataFrame, model: LicenseModel, separator: str = r"\n") -> DataFrame:
+def classify_paragraphs(docs: DataFrame, model: LicenseModel, separator: str = PARAGRAPH_BREAK) -> DataFrame:
     """One row for each paragraph of each whole text: doc_id, paragraph (from 0), text, family and its probability.
 
     ``similarity`` is the greatest share of the word pairs of one of the family's templates that the paragraph holds,
@@ -89,25 +114,28 @@ def classify_paragraphs(docs: DataFrame, model: LicenseModel, separator: str = r
         family=F.when(is_known, best).otherwise(UNKNOWN),
         probability=F.when(is_known, F.col("known") * top / _sum("odds")).otherwise(1 - F.col("known")),
     )
-    templates = F.try_element_at(_literal(model.templates, "map<string, array<array<string>>>"), "family")
+    templates = F.try_element_at(_literal(model.templates, f"map<string, {_TEMPLATES_TYPE}>"), "family")
     rows = computed_once(rows, similarity=_similarity(_pairs(F.col("words")), templates))
     confirmed = F.coalesce(F.col("similarity") >= MIN_SIMILARITY, F.lit(False)).alias("confirmed")
     return rows.select("doc_id", "paragraph", "text", "family", "probability", "similarity", confirmed)
 
 
-def scan_licenses(docs: DataFrame, model: LicenseModel, separator: str = r"\n") -> DataFrame:
+def scan_licenses(docs: DataFrame, model: LicenseModel, separator: str = PARAGRAPH_BREAK) -> DataFrame:
     """One row per doc_id: has_license, its confirmed ``licenses``, the ``unconfirmed`` families and n_paragraphs.
 
-    Rows that share an id, or have none, are scanned as one document. A null or empty text has no licence.
+    "All rights reserved" makes a document proprietary only if it names no other licence. Rows that share an id, or have
+    none, are scanned as one document. A null or empty text has no licence, and no rows give no rows.
     """
     confirmed = F.collect_set(F.when(F.col("confirmed"), F.col("family")))
+    only_reserves = (F.col("family") == "proprietary") & F.col("text").rlike(r"(?i)all\W+rights\W+reserved")
+    granted = F.collect_set(F.when(F.col("confirmed") & ~only_reserves, F.col("family")))
     predicted = F.collect_set(F.nullif("family", F.lit(UNKNOWN)))
     return (
         classify_paragraphs(docs, model, separator)
         .groupBy("doc_id")
         .agg(
             F.bool_or("confirmed").alias("has_license"),
-            F.sort_array(confirmed).alias("licenses"),
+            F.sort_array(F.when(F.size(granted) > 0, granted).otherwise(confirmed)).alias("licenses"),
             F.sort_array(F.array_except(predicted, confirmed)).alias("unconfirmed"),
             F.count("*").alias("n_paragraphs"),
         )
@@ -115,8 +143,11 @@ def scan_licenses(docs: DataFrame, model: LicenseModel, separator: str = r"\n")
 
 
 def _garbled() -> Column:
+    """The words after a lead-in, some blotted out. A short notice keeps all, as one may be all that names it."""
+
     def blot(word: Column, place: Column) -> Column:
-        return F.when(F.pmod(F.xxhash64("words", "copy", place), F.lit(100)) < 100 * BLOTTED_WORDS, "?").otherwise(word)
+        is_drawn = F.pmod(F.xxhash64("words", "copy", place), F.lit(100)) < 100 * BLOTTED_WORDS
+        return F.when(is_drawn & (F.size("words") > 10), "?").otherwise(word)
 
     lead_in = F.get(F.lit(LEAD_INS), F.col("copy") % len(LEAD_INS))
     return F.concat(_words(lead_in), F.transform("words", blot))
@@ -127,8 +158,9 @@ def _ordinary_paragraphs(docs: DataFrame, templates: Sequence, sample_size: int,
     luck, paragraphs = F.xxhash64("text"), F.split("text", separator)
     words = _words(F.get(paragraphs, F.pmod(luck, F.size(paragraphs)).cast("int")))
     rows = computed_once(bounded_sample(texts, "family", sample_size), words=words)
-    rows = computed_once(rows, pairs=_pairs(F.col("words")))
-    rows = rows.filter(_similarity(F.col("pairs"), _literal(templates, "array<array<string>>")) < MIN_SIMILARITY)
+    in_templates = sorted({pair for template in templates for pair in template[0]})
+    rows = computed_once(rows, pairs=F.filter(_pairs(F.col("words")), lambda pair: pair.isin(in_templates)))
+    rows = rows.filter(_similarity(F.col("pairs"), _literal(templates, _TEMPLATES_TYPE)) < MIN_SIMILARITY)
     return rows.select("family", "words", (F.pmod(F.shiftright(luck, 32), F.lit(4)) == 0).alias("held_out"))
 
 
@@ -165,7 +197,10 @@ def _unknown_chance(slope: Column, shift: Column) -> Column:
 
 
 def _similarity(pairs: Column, templates: Column) -> Column:
-    return F.array_max(F.transform(templates, lambda own: F.size(F.array_intersect(pairs, own)) / F.size(own)))
+    def share(own: Column) -> Column:
+        return F.size(F.array_intersect(pairs, own)) / F.size(own)
+
+    return F.array_max(F.transform(templates, lambda template: F.array_min(F.transform(template, share))))
 
 
 def _worded(spark: SparkSession, sentences: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -174,7 +209,10 @@ def _worded(spark: SparkSession, sentences: Mapping[str, Sequence[str]]) -> Data
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+    """Words without case, comment marks or denials, with one spelling of "license" and one for all version numbers."""
+    affirmed = F.replace(F.regexp_replace(F.lower(text), _DENIAL, " "), F.lit("licenc"), F.lit("licens"))
+    unversioned = F.regexp_replace(affirmed, r"[0-9]++(?:\.[0-9]++)*+", "0")
+    return F.regexp_extract_all(unversioned, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _pairs(words: Column) -> Column:

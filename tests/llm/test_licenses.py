@@ -1,3 +1,4 @@
+import math
 import random
 import re
 
@@ -20,12 +21,20 @@ NOTICES = {
     "Photo by Someone, licensed under CC BY-NC 4.0": "CC-BY-NC",
     "This article is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY",
     "© 2031 Example Press. ALL RIGHTS RESERVED.": "proprietary",
+    " * This tool is released under the\n * MIT License": "MIT",
+    "The MIT License (MIT)": "MIT",
+    "Licence: MIT": "MIT",
+    "Licensed under CC BY-SA 3.0": "CC-BY-SA",
+    "# Covered by version 2 of the GNU Library\r\n# General Public License.": "LGPL",
+    "The contents of this file are subject to the Mozilla Public License Version 1.1": "MPL",
+    "It is no longer offered under the GPL, but under the Apache-2.0 licence.": "Apache",
 }
 NO_NOTICES = [
     "Licensed under the Imaginary Community License, Version 9.",
     "She studied at MIT and later got a pilot's license.",
     "The rights of the general public were reserved for another day.",
     "Apache is a web server.",
+    "This file is not licensed under the MIT License",
 ]
 
 
@@ -57,6 +66,23 @@ def test_plain_prose_is_surely_unknown(spark, model):
     assert (row.family, row.similarity, row.confirmed) == ("unknown", None, False) and row.probability > 0.9
 
 
+def test_licences_of_other_families_stay_unknown(spark, model):
+    others = ["GNU Free Documentation", "Imaginary Public", "Academic Free", "Vim"]
+    texts = [f"This manual is distributed under the {name} License, Version 1.3." for name in others]
+    assert {row.family for row in classify_paragraphs(numbered(spark, texts), model).collect()} == {"unknown"}
+
+
+def test_probabilities_equal_those_of_a_plain_scorer(spark, model):
+    texts = ["the gnu lesser general public license", "apache is a web server", "mit or bsd license", "plain words"]
+    for row in classify_paragraphs(numbered(spark, texts), model).collect():
+        words = row.text.split()
+        ngrams = {*words, *map(" ".join, zip(words, words[1:]))} & model.weights.keys()
+        unknown, *margins = map(sum, zip(model.intercepts, *(model.weights[ngram] for ngram in ngrams)))
+        odds = [math.exp(margin - unknown) for margin in margins]
+        known = 1 - 1 / (1 + sum(odds) ** model.slope * math.exp(-model.shift))
+        assert row.probability == pytest.approx(known * max(odds) / sum(odds) if known > 0.5 else 1 - known)
+
+
 def test_odd_rows(spark, model):
     long_text = "word\n" * 20_000 + "Released under the MIT License.\r\nAll rights reserved.\nAll rights reserved."
     docs = with_clashing_columns(documents(spark, [*odd_rows(), (50, long_text), (3, "CC0 1.0 Universal")]))
@@ -64,7 +90,7 @@ def test_odd_rows(spark, model):
     assert set(found) == {row[0] for row in odd_rows()} | {50}
     assert {at: row.licenses for at, row in found.items() if row.has_license} == {
         3: ["public-domain"],
-        50: ["MIT", "proprietary"],
+        50: ["MIT"],
     }
     assert tuple(found[0]) == (0, False, [], [], 1)
 
@@ -79,6 +105,7 @@ def test_query_finds_the_licence_lines_without_python(spark, corpus):
     cues = {"Apache": "Apache", "CC-BY-NC": "BY-NC", "GPL": "GNU", "MIT": "MIT Lic", "proprietary": "rights reserved"}
     docs = queries.read_table(spark, corpus, "documents").collect()
     expected = {row.doc_id: [family for family, cue in cues.items() if cue in (row.text or "")] for row in docs}
+    expected = {key: [name for name in found if name != "proprietary"] or found for key, found in expected.items()}
     report = queries.license_report(spark, corpus)
     assert {row.doc_id: row.licenses for row in report.collect()} == expected
     assert not re.search("Python|Pandas|Arrow|RDD", plan_of(report))
