@@ -1,83 +1,57 @@
 """Toxicity by compression distance: which of two zstandard dictionaries packs a window of text more tightly.
 
-One dictionary is trained on toxic texts and one on ordinary texts. The library's own trainer would fill both with
-common words, and their chance differences would drown the few words that matter. So each is built from the word stems
-that set its class apart, and holds of the other's stems only the beginning that both classes use, at the same offset.
-A window with no telling stem then packs to the same length under both.
+One dictionary is trained on toxic texts and one on ordinary texts. Every window of a text is compressed with both, and
+is marked if the toxic one saves enough bytes. How many that takes, and what share of marked windows makes a text toxic,
+is calibrated on labelled texts that neither dictionary was trained on.
 """
 
 import math
-from bisect import bisect_left, bisect_right
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from functools import cache
-from itertools import combinations, pairwise
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from filinglake.llm.arrays import LETTERS_AND_DIGITS, buffers, ranges, segment_sums, split_words
+from filinglake.llm.arrays import lists, segment_sums
+from filinglake.llm.dictionaries import cut_windows, train_dictionaries, window_savings
 from filinglake.llm.frames import bounded_sample, text_function, valid_text
 from filinglake.llm.minhash import SKETCH_TYPE, MinHash
-from filinglake.operators.joins import broadcast_if_fits
 from filinglake.operators.ranking import last_per_key
-from filinglake.operators.rows import across_cores, count_by
+from filinglake.operators.rows import across_cores
 from filinglake.session import materialize
 
-WINDOW_BYTES = 128
-SHORTEST_STEM, LONGEST_STEM = 3, 10
-
-# A stem is telling if one class uses it in this many times the share of texts that the other does, and chance is an
-# unlikely cause, by log-likelihood ratio. Among so many stems some reach the least evidence by luck, so weak and rare
-# ones need further evidence from texts that no stem chosen before them marks.
-MIN_LIFT, RARE_SHARE = 10, 0.02
-MIN_EVIDENCE, STRONG_EVIDENCE, MIN_FURTHER_EVIDENCE = 6.0, 15.0, 4.0
-
 # Texts that share this much are no independent evidence for the words that they have in common.
 NEAR_COPIES = MinHash(shingle_words=3, percent=50)
 
+# At least one sampled text in so many is kept from the dictionaries, for calibration.
+CALIBRATE_EVERY = 4
+
 # The savings, in bytes, among which those that mark a window as toxic, weakly and strongly, are chosen.
 THRESHOLDS = range(1, 10)
 
-_CODE_BYTES = 3
-_CODES = np.random.default_rng(0).integers(0, 2**32, 64 * 256, np.uint32)
-# Zstandard starts no match in the last eight bytes of its input.
-_TAIL = bytes(range(8))
-# It also stores a window as it is unless packing gains enough, which hides a short stem. So all start with a match.
-_HEAD = bytes(range(8, 32))
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The two dictionaries, the savings that mark a window, and logistic weights from marked windows to a score."""
+    """The windows of each dictionary, the savings that mark a window, and logistic weights from marks to a score."""
 
-    ordinary: bytes
-    toxic: bytes
+    ordinary: Sequence[bytes]
+    toxic: Sequence[bytes]
     thresholds: Sequence[int] = THRESHOLDS
     weights: Sequence[float] = ()
 
     def savings(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The bytes that the toxic dictionary saves over the ordinary one in each window, and each text's bounds."""
-        words = split_words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
-        offsets = buffers(words.values)[1]
-        in_text = offsets[:-1] - np.repeat(offsets[words.bounds[:-1]], np.diff(words.bounds))
-        first_words = np.flatnonzero((in_text == 0) | (np.diff(in_text // WINDOW_BYTES, prepend=0) != 0))
-        cuts = (_CODE_BYTES * np.append(offsets[first_words], offsets[-1])).tolist()
-        spelled = _spell(words.values)
-        windows = (_HEAD + spelled[start:end] + _TAIL for start, end in pairwise(cuts))
-        ordinary, toxic = _compressor(self.ordinary).compress, _compressor(self.toxic).compress
-        saved = np.fromiter((len(ordinary(window)) - len(toxic(window)) for window in windows), np.int64)
-        return saved, np.searchsorted(first_words, words.bounds)
+        windows, bounds = cut_windows(texts)
+        return window_savings(windows, self.ordinary, self.toxic), bounds
 
     def window_counts(self, texts: pa.Array) -> np.ndarray:
         """Per text: its number of windows, then how many of them each of the thresholds marks."""
         saved, bounds = self.savings(texts)
-        marked = segment_sums((saved[:, None] >= self.thresholds).astype(np.int64), bounds)
-        return np.column_stack([np.diff(bounds), marked])
+        marked = (segment_sums((saved >= least).astype(np.int64), bounds) for least in self.thresholds)
+        return np.column_stack([np.diff(bounds), *marked])
 
     def score(self, texts: pa.Array) -> pa.Array:
         counts = self.window_counts(texts)
@@ -85,9 +59,12 @@ class ToxicityModel:
         return pa.StructArray.from_arrays([score, *counts.T[:2]], ["score", "n_windows", "n_toxic_windows"])
 
 
-def train_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 3000) -> ToxicityModel:
-    """Fit a model on at most ``sample_size`` whole texts of each label, weighing every stem that they use.
+def train_toxicity(
+    docs: DataFrame, labels: DataFrame, sample_size: int = 3000, sample_bytes: int = 6_000_000
+) -> ToxicityModel:
+    """Fit a model on at most ``sample_size`` whole texts of each label.
 
+    Up to three quarters of them, and at most ``sample_bytes`` a label, train its dictionary; the others calibrate.
     ``docs`` has doc_id and text; ``labels`` has doc_id and toxic, 0 or 1. Null ids and labels teach nothing, an id with
     both labels is toxic, an id with several texts has the greatest, and equal texts count once, as does what near
     copies share. Without labels every score is 0.25; with labels of one kind only, all texts are given that kind.
@@ -96,12 +73,14 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_size: int = 3000)
     chosen = bounded_sample(materialize(labels.join(docs.select("doc_id"), "doc_id", "semi")), "toxic", sample_size)
     texts = docs.select("doc_id", valid_text("text").alias("text")).join(F.broadcast(chosen), "doc_id")
     texts = across_cores(last_per_key(texts, ["doc_id"], ["text"]), "text")
-    sample = _with_groups(materialize(last_per_key(texts, ["text"], ["toxic", "doc_id"])))
+    texts = materialize(last_per_key(texts, ["text"], ["toxic", "doc_id"]))
+    sample = texts.select("doc_id", "text").join(F.broadcast(_with_roles(_groups(texts), sample_bytes)), "doc_id")
 
-    model = ToxicityModel(*_dictionaries(sample))
+    model = ToxicityModel(*train_dictionaries(_window_uses(sample.filter("trains")).toArrow()))
     counts = text_function(docs.sparkSession, lambda part: pa.array(model.window_counts(part).tolist()), "array<long>")
-    rows = sample.select(F.concat(counts("text"), F.array(F.col("toxic").cast("int"), "weight"))).collect()
-    table = np.array([row[0] for row in rows]).reshape(-1, len(THRESHOLDS) + 3)
+    measured = F.concat(counts("text"), F.array(F.col("toxic").cast("int"), "weight"))
+    rows = sample.filter("NOT trains").select(measured).collect()
+    table = np.array(sorted(row[0] for row in rows)).reshape(-1, len(THRESHOLDS) + 3)
     # The count for a threshold stands in the column of that number.
     fits = {pair: _logistic_fit(_features(table[:, [0, *pair]]), *table.T[-2:]) for pair in combinations(THRESHOLDS, 2)}
     best = min(fits, key=fits.get)
@@ -127,156 +106,63 @@ def _toxicity(docs: DataFrame, model: ToxicityModel, text: str) -> Column:
     return text_function(docs.sparkSession, model.score, result)(text)
 
 
-def _with_groups(sample: DataFrame) -> DataFrame:
-    """Number the texts in ``place``, and let near copies of one label share the weight of one text.
-
-    ``group`` is the first place among a text's near copies, or null if it has none, and ``group_size`` their number.
-    """
+def _groups(sample: DataFrame) -> DataFrame:
+    """Each sampled text's doc_id, label, ``size`` and ``group`` of near copies, which share the weight of one text."""
     sketch = text_function(sample.sparkSession, NEAR_COPIES.sketch, SKETCH_TYPE)("text")
-    rows = sample.select("doc_id", "toxic", sketch["signature"].alias("signature")).toArrow()
+    size = F.octet_length("text").alias("size")
+    rows = sample.select("doc_id", "toxic", "weight", size, sketch["signature"].alias("signature")).toArrow()
     rows = rows.sort_by([("toxic", "ascending"), ("doc_id", "ascending")])
     hashes, labels = NEAR_COPIES.bands * NEAR_COPIES.band_rows, rows["toxic"].to_numpy()
     signatures = np.frombuffer(b"".join(rows["signature"].to_pylist()), "<u2").reshape(-1, hashes).T.copy()
-    places = np.arange(len(rows), dtype=np.int32)
-    groups = places.copy()
+    groups = np.arange(len(rows), dtype=np.int32)
     for place, first in enumerate(np.searchsorted(labels, labels)):
         same = (signatures[:, first : place + 1] == signatures[:, [place]]).sum(axis=0, dtype=np.uint16)
         linked = groups[first : place + 1][same >= NEAR_COPIES.percent / 100 * hashes]
         if len(linked) > 1:
             groups[np.isin(groups, linked)] = linked.min()
-    sizes = np.bincount(groups)[groups]
-    found = {"doc_id": rows["doc_id"], "place": places, "group": pa.array(groups, mask=sizes == 1), "group_size": sizes}
-    grouped = sample.join(F.broadcast(sample.sparkSession.createDataFrame(pa.table(found))), "doc_id")
-    return grouped.withColumn("weight", F.col("weight") / F.col("group_size"))
-
-
-def _dictionaries(sample: DataFrame) -> tuple[bytes, bytes]:
-    """The contents of the ordinary and the toxic dictionary."""
-    sizes = count_by(sample.filter(F.coalesce("group", "place") == F.col("place")), "toxic")
-    contents = {False: b"", True: b""}
-    candidates = _candidate_stems(sample, sizes).toArrow().columns if len(sizes) == 2 else []
-    for label in sorted(sizes):
-        own = (row for toxic, *row in zip(*candidates) if toxic.as_py() == label)
-        stems = {stem.as_py(): (_bits(users.values.to_numpy()), others.as_py()) for stem, others, users in own}
-        for stem in _choose(stems, sizes[label], sizes.get(not label, 0)):
-            shortest = stem
-            while shortest[:-1] in stems and stems[shortest[:-1]][1] == stems[stem][1]:
-                shortest = shortest[:-1]
-            whole = _spell(pa.array([stem])) + b"\xff"
-            contents[label] += whole
-            contents[not label] += _spell(pa.array([shortest.encode()[:-1]])).ljust(len(whole), b"\xff")
-    return _TAIL + contents[False] + _HEAD + _TAIL, _TAIL + contents[True] + _HEAD + _TAIL
-
-
-def _candidate_stems(sample: DataFrame, sizes: Mapping[bool, int]) -> DataFrame:
-    """Each label's lopsided stems, with the count of ``others`` and the places of its own texts that use them.
-
-    A stem that most of a group of near copies use counts for its first text only; any other counts for each user.
+    found = {name: rows[name] for name in ("doc_id", "toxic", "size")}
+    found |= {"group": groups, "weight": rows["weight"].to_numpy() / np.bincount(groups)[groups]}
+    return sample.sparkSession.createDataFrame(pa.table(found))
+
+
+def _with_roles(groups: DataFrame, sample_bytes: int) -> DataFrame:
+    """Add whether a text ``trains`` a dictionary. The others are weighted to stand for all texts of their label.
+
+    Every group gives a text before any gives a second, and none takes an eighth of the bytes, so that neither copies nor
+    one long text can use them up. ``group_size`` counts a group's training texts.
     """
-    stems = text_function(sample.sparkSession, _stems, "array<string>")("text")
-    group = ["toxic", "group", "group_size"]
-    uses = sample.select("place", *group, F.explode_outer(stems).alias("stem"))
-    is_copied = F.col("group").isNotNull() & (2 * F.count("*") > F.col("group_size"))
-    by_group = uses.groupBy("stem", *group).agg(F.when(is_copied, 1).otherwise(F.count("*")).alias("texts"))
-    toxic, ordinary = (F.sum(F.when(F.col("toxic") == label, F.col("texts")).otherwise(0)) for label in (True, False))
-    shares = toxic / sizes[True], ordinary / sizes[False]
-    leans_toxic = shares[0] > shares[1]
-    counts = by_group.groupBy("stem").agg(
-        leans_toxic.alias("toxic"),
-        F.when(leans_toxic, toxic).otherwise(ordinary).alias("own"),
-        F.when(leans_toxic, ordinary).otherwise(toxic).alias("others"),
-        (F.greatest(*shares) >= MIN_LIFT * F.least(*shares)).alias("lopsided"),
+    of_label, luck = Window.partitionBy("toxic"), [F.xxhash64("doc_id"), "doc_id"]
+    set_aside = F.row_number().over(of_label.orderBy(*luck)) % CALIBRATE_EVERY == 1
+    may_train = ~set_aside & (F.col("size") < sample_bytes / 8)
+    turn = F.row_number().over(Window.partitionBy("toxic", "group").orderBy(*luck))
+    taken = F.sum(F.when(F.col("may_train"), F.col("size"))).over(of_label.orderBy("turn", *luck))
+    calibrating = F.sum(F.when(~F.col("trains"), F.col("weight"))).over(of_label)
+    return (
+        groups.withColumns({"may_train": may_train, "turn": turn})
+        .withColumn("trains", F.col("may_train") & (taken <= sample_bytes))
+        .withColumn("weight", F.col("weight") * F.sum("weight").over(of_label) / calibrating)
+        .withColumn("group_size", F.count_if("trains").over(Window.partitionBy("toxic", "group")))
     )
-    # With fewer texts, not even a stem that the other label never uses has enough evidence.
-    usual = F.when(F.col("toxic"), sizes[True]).otherwise(sizes[False]) / sum(sizes.values())
-    possible = counts.dropna().filter(F.col("lopsided") & (-F.col("own") * F.log(usual) >= MIN_EVIDENCE))
-    wanted = uses.join(broadcast_if_fits(materialize(possible)), ["stem", "toxic"])
-    places = F.when(is_copied, F.array("group")).otherwise(F.collect_list("place"))
-    users = wanted.groupBy("stem", "others", *group).agg(places.alias("places"))
-    return users.groupBy("toxic", "stem", "others").agg(F.flatten(F.collect_list("places")).alias("users"))
-
-
-def _bits(places: np.ndarray) -> int:
-    """A set of texts as a number with one bit for each, which keeps the sets of very many stems small."""
-    return int.from_bytes(np.packbits(np.bincount(places), bitorder="little").tobytes(), "little")
-
-
-def _stems(texts: pa.Array) -> pa.Array:
-    """The distinct beginnings of each text's words."""
-    words = split_words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
-    spelled = words.values.cast(pa.string()).to_numpy(zero_copy_only=False)
-    distinct = (set(spelled[start:end]) for start, end in pairwise(words.bounds))
-    sizes = range(SHORTEST_STEM, LONGEST_STEM + 1)
-    stems = [list({word[:size] for word in own for size in sizes if size <= len(word)}) for own in distinct]
-    return pa.array(stems, pa.list_(pa.string()))
-
-
-def _choose(stems: Mapping[str, tuple[int, int]], own_texts: int, other_texts: int) -> list[str]:
-    """The telling stems, best first. One that only follows a better one, as words of near copies do, is left out."""
-    usual = own_texts / (own_texts + other_texts)
-
-    @cache
-    def evidence(own: int, others: int) -> float:
-        if own * other_texts < MIN_LIFT * others * own_texts:
-            return 0.0
-        return sum(n * math.log(n / (own + others) / share) for n, share in ((own, usual), (others, 1 - usual)) if n)
-
-    used = {stem: users.bit_count() for stem, (users, _) in stems.items()}
-    strength = {stem: evidence(used[stem], others) for stem, (_, others) in stems.items()}
-    by_use = sorted(stems, key=used.get)
-
-    def follows(stem: str, better: str) -> bool:
-        users, others = stems[stem]
-        further = used[stem] - (users & stems[better][0]).bit_count()
-        return 4 * further < used[stem] or evidence(further, others) < MIN_FURTHER_EVIDENCE
-
-    def stands_alone(stem: str) -> bool:
-        """Whether the other label never uses it, and no other word marks nearly the same texts."""
-        users, others = stems[stem]
-        # Only a stem of about as many texts can mark nearly the same ones.
-        first = bisect_left(by_use, 3 * used[stem] / 4, key=used.get)
-        last = bisect_right(by_use, 4 * used[stem] / 3, key=used.get)
-        unrelated = (stems[other][0] for other in by_use[first:last] if other[:SHORTEST_STEM] != stem[:SHORTEST_STEM])
-        apart = (4 * (users & theirs).bit_count() < 3 * (users | theirs).bit_count() for theirs in unrelated)
-        return others == 0 and all(apart)
-
-    chosen, marked = [], 0
-    for stem in sorted(stems, key=lambda stem: (-strength[stem], -len(stem), stem)):
-        users, others = stems[stem]
-        if strength[stem] < STRONG_EVIDENCE or used[stem] < RARE_SHARE * own_texts:
-            further = (users & ~marked).bit_count()
-            adds = strength[stem] >= MIN_EVIDENCE and evidence(further, others) >= MIN_FURTHER_EVIDENCE
-        else:
-            # Telling words come together, so a word of its own may follow a better one.
-            leaders = {better[:SHORTEST_STEM] for better in chosen if follows(stem, better)}
-            adds = not leaders or (stem[:SHORTEST_STEM] not in leaders and stands_alone(stem))
-        if adds:
-            chosen.append(stem)
-            marked |= users
-    return chosen
-
-
-def _spell(words: pa.Array) -> bytes:
-    """Write each byte as a short checksum of its word so far.
-
-    A stem then matches only where a word begins with it, and even a short one is long enough for a match to pay.
+
+
+def _window_uses(training: DataFrame) -> DataFrame:
+    """How many texts of each label hold each window. One that most of a group of near copies hold counts once.
+
+    Every text holds the empty window.
     """
-    data, offsets = buffers(words)
-    sizes = np.diff(offsets)
-    totals = np.cumsum(np.pad(_CODES[ranges(0, sizes) % 64 * 256 + data], (1, 0)), dtype=np.uint32)
-    checksums = (totals[1:] - np.repeat(totals[offsets[:-1]], sizes)).astype("<u4")
-    return checksums.view(np.uint8).reshape(-1, 4)[:, :_CODE_BYTES].tobytes()
-
-
-def _compressor(content: bytes) -> zstandard.ZstdCompressor:
-    # The search tables grow with the dictionary, or its first stems would drop out of them.
-    log = max(14, len(content).bit_length() + 1)
-    settings = zstandard.ZstdCompressionParameters(
-        strategy=zstandard.STRATEGY_GREEDY, min_match=6, search_log=6, window_log=log + 3, hash_log=log, chain_log=log
-    )
-    dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    dictionary.precompute_compress(compression_params=settings)
-    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings)
+
+    def window_lists(texts: pa.Array) -> pa.Array:
+        return lists(*cut_windows(texts))
+
+    windows = text_function(training.sparkSession, window_lists, "array<binary>")("text").cast("array<string>")
+    window = F.explode(F.array_union(windows, F.array(F.lit("")))).alias("window")
+    uses = training.select("toxic", "group", "group_size", window)
+    copies = F.when(F.col("group_size") > 1, F.col("group")).alias("copies")
+    by_group = uses.groupBy("window", "toxic", "group_size", copies).count()
+    texts = F.when((F.col("group_size") > 1) & (2 * F.col("count") > F.col("group_size")), 1).otherwise(F.col("count"))
+    ordinary, toxic = (F.sum(F.when(F.col("toxic") == label, texts).otherwise(0)) for label in (False, True))
+    counts = by_group.groupBy("window").agg(ordinary.alias("ordinary"), toxic.alias("toxic"))
+    return counts.withColumn("window", F.col("window").cast("binary"))
 
 
 def _features(counts: np.ndarray) -> np.ndarray:

@@ -1,4 +1,6 @@
+import math
 import random
+import re
 import string
 import zlib
 
@@ -6,8 +8,9 @@ import pyarrow as pa
 import pytest
 
 from filinglake.llm import queries
+from filinglake.llm.dictionaries import HEAD, TAIL, packer
 from filinglake.llm.toxicity import drop_toxic, score_toxicity, train_toxicity
-from tests.llm.made_up import documents, numbered, odd_rows, prose, with_clashing_columns
+from tests.llm.made_up import ODD_TEXTS, documents, numbered, odd_rows, prose, with_clashing_columns
 
 # These insults are made up for the test.
 INSULTS = ["grulk", "znarf", "öxqui"]
@@ -41,15 +44,44 @@ def test_new_texts_are_told_apart(model):
     assert (toxic.to_numpy() >= 0.5).sum() >= 98 and (clean.to_numpy() < 0.5).sum() >= 98
 
 
-def trained_on(spark, toxic, clean):
+def trained_on(spark, toxic, clean, **settings):
     labels = [(at, int(at < len(toxic))) for at in range(len(toxic) + len(clean))]
-    return train_toxicity(numbered(spark, toxic + clean), spark.createDataFrame(labels, LABELS))
+    return train_toxicity(numbered(spark, toxic + clean), spark.createDataFrame(labels, LABELS), **settings)
 
 
 def share_flagged(model, texts):
     return (model.score(pa.array(texts)).field("score").to_numpy() >= 0.5).mean()
 
 
+def plain_score(model, text):
+    ordinary, toxic = packer(model.ordinary), packer(model.toxic)
+    windows = [HEAD + word + TAIL for word in re.findall(rb"[0-9a-z\x80-\xff]+", text.lower().encode())]
+    saved = [len(ordinary(window)) - len(toxic(window)) for window in windows]
+    marks = [sum(saving >= least for saving in saved) for least in model.thresholds]
+    shares = [math.log1p(100 * count / max(len(windows), 1)) for count in marks]
+    features = [1, *(count > 0 for count in marks), *(count > 1 for count in marks), *shares]
+    return 1 / (1 + math.exp(-sum(weight * value for weight, value in zip(model.weights, features, strict=True))))
+
+
+def test_scores_equal_compressing_every_window_by_itself(model):
+    rng = random.Random(7)
+    texts = [make(rng, rng.randint(1, 400)) for make in (prose, insulting) * 30] + ODD_TEXTS[1:]
+    scores = model.score(pa.array(texts)).field("score").to_pylist()
+    assert scores == pytest.approx([plain_score(model, text) for text in texts])
+
+
+def test_each_dictionary_holds_windows_of_its_own_texts_and_lookalikes_stay_clean(spark):
+    rng = random.Random(8)
+    # Made up for the test: a harmless word that holds an insult, and one insult under the wrong label.
+    toxic = [insulting(rng, 60) for _ in range(200)]
+    clean = [f"{prose(rng, 60)} agrulkery" for _ in range(400)] + [f"{prose(rng, 60)} znarf"]
+    model = trained_on(spark, toxic, clean, sample_bytes=50_000)
+    for windows, texts in ((model.toxic, toxic), (model.ordinary, clean)):
+        assert windows and set(windows) <= set(" ".join(texts).replace("!", "").encode().split())
+    assert share_flagged(model, [f"agrulkery {prose(rng, 30)} agrulkery" for _ in range(50)]) == 0
+    assert share_flagged(model, [f"znarf {prose(rng, 30)} znarf" for _ in range(50)]) == 1
+
+
 def test_a_third_of_the_rows_may_be_near_copies_of_one_long_toxic_text(spark):
     rng = random.Random(4)
     copied = f"{prose(rng, 2000)} {INSULTS[0]}"
