@@ -6,25 +6,35 @@ Srebro, 2015). A subtree is skipped if the triangle inequality, times the ``rela
 
 A relaxation skips blindly where rows huddle together far from the query. Scaling by one long vector would make all
 others do so, hence the bands. Rows that point the same way do so too, hence the relaxation is tried on probes first.
+
+Shards are runs of cones around pivots. A search moves each tree once, and a query only to the shards that it can reach.
 """
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, fields
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from filinglake.llm.arrays import list_bounds, ranges
+from filinglake.llm.arrays import bounds_of, ranges
+from filinglake.llm.cones import Cones, fit_pivots, nearest_pivots
+from filinglake.llm.frames import Shared
+from filinglake.llm.vectors import as_matrix, with_width
 from filinglake.operators.ranking import top_k
 from filinglake.session import materialize
 
-# A task holds one shard and one block of queries, each of about this many vectors.
-SHARD_ROWS = 8192
+# A task holds one shard of at most about this many numbers, and one block of queries.
+SHARD_NUMBERS, MIN_SHARD_ROWS, BLOCK_ROWS = 2**22, 8192, 8192
 LEAF_ROWS = 256
 
+# Pivots are fitted on one row in so many, but on no more than these rows and numbers, and each on so many rows.
+SAMPLE_EVERY, SAMPLE_ROWS, SAMPLE_NUMBERS, SAMPLE_PER_PIVOT = 8, 32_768, 2**21, 32
+
 # In a tree of several leaves, the longest vector is at most this many times as long as the shortest.
 NORM_SPREAD = 1.1
 
@@ -43,30 +53,64 @@ class VectorIndex:
 
     trees: DataFrame
     shards: int
+    cones: Cones
 
 
 def build_index(
     vectors: DataFrame,
     key: str = "vec_id",
     vector: str = "embedding",
-    shard_rows: int = SHARD_ROWS,
+    shard_rows: int | None = None,
     leaf_rows: int = LEAF_ROWS,
 ) -> VectorIndex:
-    """Index every usable row. Shards go by the hash of the id, so copies of one vector spread over all of them.
+    """Index every usable row. By default there is a shard for each core, within the bounds on a shard's size.
+
+    The cones are laid end to end and cut into equal shards. Small ones thus share a shard, and a large one, such as
+    that of many copies, spreads over several by the hash of the id.
 
     Rows without an id, and vectors that are null, empty, zero or hold a null or non-finite number, take no part. Of an
     id's several vectors the greatest counts. A shorter vector ends in zeros, and other columns are ignored.
     """
-    rows, shards = _dealt(vectors, key, vector, "shard", shard_rows)
+    spark, usable = vectors.sparkSession, _usable(vectors, key, vector)
+    count, width = usable.select(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    per_core = max(math.ceil(count / spark.sparkContext.defaultParallelism), MIN_SHARD_ROWS)
+    shard_rows = shard_rows or min(per_core, math.ceil(SHARD_NUMBERS / width))
+
+    sample_ids, sample = _sample(usable, count, width)
+    pivots = fit_pivots(sample, math.ceil(len(sample) / SAMPLE_PER_PIVOT))
+    shared = Shared(spark, pivots)
+
+    @F.arrow_udf("struct<cone: bigint, angle: double, norm: double>")
+    def place(lists: pa.Array) -> pa.Array:
+        matrix = as_matrix(lists)
+        found = [*nearest_pivots(matrix, shared.value), np.linalg.norm(matrix, axis=1)]
+        return pa.StructArray.from_arrays(found, ["cone", "angle", "norm"])
+
+    counted = dict(usable.select(place("vector")["cone"].alias("cone")).groupBy("cone").count().collect())
+    bounds = bounds_of([counted.get(cone, 1) for cone in range(len(pivots))])
+    start, end = (F.get(F.lit(bounds), (F.col("place.cone") + step).cast("int")) for step in (0, 1))
+    shard = F.floor((start + F.pmod(F.xxhash64("id"), end - start)) / shard_rows)
+    shards = math.ceil(bounds[-1] / shard_rows)
+    rows = _one_per_id(usable).withColumn("place", place("vector")).withColumn("shard", shard)
+    trees = materialize(_planted(_by_shard(rows, shards), leaf_rows))
+    return VectorIndex(trees.drop("places"), shards, Cones(sample_ids, sample, *_measured_cones(trees, pivots)))
+
+
+def visits(
+    index: VectorIndex, queries: DataFrame, k: int = 20, key: str = "vec_id", vector: str = "embedding"
+) -> DataFrame:
+    """Each usable query's id and vector, once for every ``shard`` that may hold one of its k nearest rows."""
+    cones = Shared(queries.sparkSession, index.cones)
 
-    def plant(shard: pa.Table) -> pa.Table:
-        ids, matrix = shard["id"].to_numpy(), _matrix(shard["vector"])
-        trees = [vars(_Tree.build(ids[band], matrix[band], leaf_rows)) for band in _norm_bands(ids, matrix, leaf_rows)]
-        parts = {name: [tree[name].ravel() for tree in trees] for name in trees[0]}
-        return pa.table({"shard": shard["shard"][: len(trees)], **parts})
+    @F.arrow_udf("array<bigint>")
+    def in_reach(ids: pa.Array, lists: pa.Array) -> pa.Array:
+        parts = (np.array_split(values, len(ids) // PROBES + 1) for values in (ids.to_numpy(), as_matrix(lists)))
+        found = [shards for part in zip(*parts) for shards in cones.value.shards_in_reach(*part, k)]
+        return pa.array(found, pa.list_(pa.int64()))
 
-    schema = "shard int, ids array<bigint>, vectors array<double>, vantages array<bigint>, radii array<double>"
-    return VectorIndex(materialize(rows.groupBy("shard").applyInArrow(plant, schema)), shards)
+    # Declared so, the function is not run a second time to filter out empty lists.
+    shards = in_reach.asNondeterministic()("id", "vector")
+    return _one_per_id(_usable(queries, key, vector)).withColumn("shard", F.explode(shards))
 
 
 def search(
@@ -76,40 +120,39 @@ def search(
     relaxation: float | None = None,
     key: str = "vec_id",
     vector: str = "embedding",
-    block_rows: int = SHARD_ROWS,
+    block_rows: int = BLOCK_ROWS,
 ) -> DataFrame:
     """Each query's k nearest rows but the one with its own id: query_id, rank (from 1), vec_id and score.
 
     A ``relaxation`` of 1 is exact; a greater one skips more of each tree. The score is always the exact inner product
-    in double precision, and ties go to the smaller id. Queries are cleaned as in ``build_index``. They meet the shards
-    in blocks and are never broadcast, so there may be any number of them. With no queries or rows the result is empty.
+    in double precision, and ties go to the smaller id. Queries are cleaned as in ``build_index``, and their other
+    columns ignored. They stream past a shard in blocks and are never broadcast, so there may be any number of them.
+    With no queries or rows the result is empty.
 
     By default the relaxation starts at 1.5 and is lowered towards 1, for each shard and block, until some of the
     block's queries find ``PROBE_RECALL`` of their exact neighbours in the shard. A given one is used as it is.
     """
     if k < 1 or (relaxation is not None and relaxation < 1):
         raise ValueError("k and relaxation must be at least 1")
-    asked, blocks = _dealt(queries, key, vector, "block", block_rows)
 
-    def search_tile(trees: pa.Table, block: pa.Table) -> pa.Table:
-        if not trees.num_rows or not block.num_rows:
-            return _FOUND.empty_table()
-        arrays = zip(*(trees[name] for name in ("ids", "vectors", "vantages", "radii")))
-        shard = [_Tree(*(array.values.to_numpy() for array in tree)) for tree in arrays]
+    def search_block(shard: Sequence[_Tree], block: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         factor = relaxation or _probed_relaxation(shard, block, k)
-        parts = (block.slice(start, _QUERIES_AT_ONCE) for start in range(0, block.num_rows, _QUERIES_AT_ONCE))
-        return pa.concat_tables(pa.table(_nearest(shard, part, k, factor), schema=_FOUND) for part in parts)
-
-    def each_of(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
-
-    # A tile costs far more than its bytes suggest, so small ones must not be gathered into few tasks.
-    tasks = min(index.shards * blocks, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    trees, asked = (
-        side.repartition(max(tasks, 2), "shard", "block").groupBy("shard", "block")
-        for side in (index.trees.withColumn("block", each_of(blocks)), asked.withColumn("shard", each_of(index.shards)))
-    )
-    found = trees.cogroup(asked).applyInArrow(search_tile, "query_id bigint, vec_id bigint, score double")
+        for part in _cut(block, _QUERIES_AT_ONCE):
+            yield pa.record_batch(_nearest(shard, part, k, factor), schema=_FOUND)
+
+    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, runs in groupby(_shard_runs(batches), itemgetter(0)):
+            shard = []
+            for _, run in runs:
+                # Trees have no id, so they come before the queries.
+                trees = run["id"].null_count
+                shard += [_Tree.from_row(run, row) for row in range(trees)]
+                for block in _cut(run.select(["id", "vector"]).slice(trees), block_rows) if shard else ():
+                    yield from search_block(shard, block)
+
+    both = index.trees.unionByName(visits(index, queries, k, key, vector), allowMissingColumns=True)
+    in_order = _by_shard(both, index.shards).sortWithinPartitions("shard", F.asc_nulls_first("id"))
+    found = in_order.mapInArrow(search_shards, "query_id bigint, vec_id bigint, score double")
     return top_k(found, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -120,22 +163,64 @@ def recall(found: DataFrame, exact: DataFrame) -> float:
     return marked.select(F.coalesce(F.avg("hit"), F.lit(1.0))).first()[0]
 
 
-def _dealt(rows: DataFrame, key: str, vector: str, part: str, part_rows: int) -> tuple[DataFrame, int]:
-    """The usable rows as ``id`` and ``vector``, dealt into parts of about equal size, and the number of parts."""
+def _usable(rows: DataFrame, key: str, vector: str) -> DataFrame:
     rows = rows.select(F.col(key).cast("bigint").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    parts = max(1, math.ceil(rows.count() / part_rows))
     finite = F.forall("vector", lambda x: F.abs(x) < math.inf)
-    usable = rows.filter(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    distinct = usable.groupBy("id").agg(F.max("vector").alias("vector"))
-    return distinct.withColumn(part, F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int")), parts
+    return rows.filter(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
+
+
+def _one_per_id(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("id").agg(F.max("vector").alias("vector"))
+
+
+def _sample(usable: DataFrame, count: int, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids and vectors of a bounded number of the rows that get indexed, chosen by the hash of the id."""
+    size = math.ceil(min(count / SAMPLE_EVERY, SAMPLE_ROWS, SAMPLE_NUMBERS / width))
+    luck = F.shiftrightunsigned(F.xxhash64("id"), 1) / 2.0**63
+    rows = _one_per_id(usable.filter(luck * count < 1.2 * size)).orderBy(luck, "id").limit(size).toArrow()
+    return rows["id"].to_numpy(), as_matrix(rows["vector"])
+
+
+def _by_shard(rows: DataFrame, shards: int) -> DataFrame:
+    # A shard costs far more than its bytes suggest, so each gets a task of its own.
+    return rows.repartitionById(max(shards, 2), F.col("shard").cast("int"))
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    vectors = vectors.combine_chunks()
-    sizes = np.diff(list_bounds(vectors))
-    matrix = np.zeros((len(sizes), sizes.max()))
-    matrix[np.arange(sizes.max()) < sizes[:, None]] = vectors.flatten().to_numpy()
-    return matrix
+def _planted(rows: DataFrame, leaf_rows: int) -> DataFrame:
+    """A row for each tree, with the ``places`` of its vectors in their cones."""
+
+    def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, runs in groupby(_shard_runs(batches), itemgetter(0)):
+            shard = pa.concat_batches([run for _, run in runs])
+            ids, matrix = shard["id"].to_numpy(), as_matrix(shard["vector"])
+            for band in _norm_bands(ids, matrix, leaf_rows):
+                tree = vars(_Tree.build(ids[band], matrix[band], leaf_rows))
+                places = pa.ListArray.from_arrays([0, len(band)], shard["place"].take(band))
+                arrays = {name: [values.ravel()] for name, values in tree.items()}
+                yield pa.record_batch({"shard": [number], **arrays, "places": places})
+
+    schema = """shard bigint, ids array<bigint>, vectors array<double>, vantages array<bigint>, radii array<double>,
+        copy_numbers array<bigint>, places array<struct<cone: bigint, angle: double, norm: double>>"""
+    return rows.sortWithinPartitions("shard").mapInArrow(plant, schema)
+
+
+def _measured_cones(trees: DataFrame, pivots: np.ndarray) -> list[np.ndarray]:
+    """The pivot, angle, norms and shards of each cone, from the rows as they were planted."""
+    extent = F.max("angle"), F.min("norm"), F.max("norm"), F.min("shard"), F.max("shard")
+    cones = trees.select("shard", F.inline("places")).groupBy("cone").agg(*extent).toArrow()
+    numbers, *measures = (column.to_numpy() for column in cones.columns)
+    return [pivots[numbers], *measures]
+
+
+def _shard_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Batches that are sorted by shard, cut where it changes."""
+    for batch in batches:
+        shards, starts = np.unique(batch["shard"].to_numpy(), return_index=True)
+        yield from zip(shards.tolist(), (batch[start:end] for start, end in pairwise([*starts, batch.num_rows])))
+
+
+def _cut(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
 
 def _norm_bands(ids: np.ndarray, vectors: np.ndarray, leaf_rows: int) -> Iterator[np.ndarray]:
@@ -148,7 +233,7 @@ def _norm_bands(ids: np.ndarray, vectors: np.ndarray, leaf_rows: int) -> Iterato
         waiting = waiting[size:]
 
 
-def _probed_relaxation(shard: Sequence["_Tree"], block: pa.Table, k: int) -> float:
+def _probed_relaxation(shard: Sequence["_Tree"], block: pa.RecordBatch, k: int) -> float:
     """The greatest relaxation with which queries from all over the block find enough of their exact neighbours."""
     probes = block.take(np.argsort(block["id"].to_numpy())[:: max(1, block.num_rows // PROBES)])
 
@@ -159,9 +244,9 @@ def _probed_relaxation(shard: Sequence["_Tree"], block: pa.Table, k: int) -> flo
     return next((factor for factor in RELAXATIONS if len(pairs(factor) & exact) >= PROBE_RECALL * len(exact)), 1)
 
 
-def _nearest(shard: Sequence["_Tree"], queries: pa.Table, k: int, relaxation: float) -> list[np.ndarray]:
+def _nearest(shard: Sequence["_Tree"], queries: pa.RecordBatch, k: int, relaxation: float) -> list[np.ndarray]:
     """The query id, row id and exact score of each query's k best rows in all trees of a shard."""
-    ids, matrix = queries["id"].to_numpy(), _matrix(queries["vector"])
+    ids, matrix = queries["id"].to_numpy(), as_matrix(queries["vector"])
     found = (tree.search(ids, matrix, k, relaxation) for tree in shard)
     return _best(*map(np.concatenate, zip(*found)), k)
 
@@ -180,12 +265,18 @@ class _Tree:
     """A complete binary tree in arrays. Node n has the children 2n + 1 and 2n + 2, which halve its run of rows.
 
     The rows of the first half lie within ``radii[n]`` of row ``vantages[n]``, and those of the second no nearer.
+    ``copy_numbers`` counts for each row the equal vectors with a smaller id, all of which rank before it.
     """
 
     ids: np.ndarray
     vectors: np.ndarray
     vantages: np.ndarray
     radii: np.ndarray
+    copy_numbers: np.ndarray
+
+    @classmethod
+    def from_row(cls, batch: pa.RecordBatch, row: int) -> "_Tree":
+        return cls(*(batch[field.name][row].values.to_numpy() for field in fields(cls)))
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int) -> "_Tree":
@@ -203,14 +294,17 @@ class _Tree:
             outwards = np.argsort(distances, kind="stable")
             order[start:end], radii[node] = order[start:end][outwards], distances[outwards[middle - start]]
             spans += [(start, middle), (middle, end)]
-        return cls(ids[order], vectors[order], np.argsort(order)[vantages], radii)
+        whole_rows = np.ascontiguousarray(vectors).view(f"V{vectors[0].nbytes}").ravel()
+        _, originals, copies = np.unique(whole_rows, return_inverse=True, return_counts=True)
+        copy_numbers = ranges(0, copies)[np.argsort(np.lexsort((ids, originals)))]
+        return cls(ids[order], vectors[order], np.argsort(order)[vantages], radii, copy_numbers[order])
 
     def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float) -> list[np.ndarray]:
         """The query id, row id and exact score of each query's k best rows."""
         vectors = self.vectors.reshape(len(self.ids), -1)
         width = vectors.shape[1]
         scale = np.linalg.norm(queries, axis=1, keepdims=True) * np.linalg.norm(vectors, axis=1).max()
-        queries = np.pad(queries, ((0, 0), (0, max(0, width - queries.shape[1]))))[:, :width]
+        queries = with_width(queries, width)
         askers, rows = self._candidates(query_ids, queries / scale, vectors, k, relaxation)
 
         # Adding up in one fixed order gives equal vectors equal scores, which a matrix product does not promise.
@@ -231,7 +325,7 @@ class _Tree:
             askers = askers[home[askers] != node]
             home[askers[home[askers] < 0]] = node
             cosines = queries[askers] @ vectors[start:end].T
-            cosines[query_ids[askers, None] == self.ids[start:end]] = -np.inf
+            cosines[(query_ids[askers, None] == self.ids[start:end]) | (self.copy_numbers[start:end] > k)] = -np.inf
             best[askers] = np.partition(np.hstack([best[askers], cosines]), -k)[:, -k:]
             near = np.nonzero(cosines > best[askers, :1] - _SLACK)
             seen.append((askers[near[0]], start + near[1], cosines[near]))

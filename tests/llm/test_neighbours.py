@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from filinglake.llm import queries, queries_sql
-from filinglake.llm.neighbours import build_index, recall, search
+from filinglake.llm.neighbours import build_index, recall, search, visits
 from tests.llm.made_up import plan_of, with_clashing_columns
 
 COLUMNS = "vec_id bigint, embedding array<double>"
@@ -36,6 +36,34 @@ def test_factor_one_is_exact_even_with_a_third_of_the_rows_alike(spread, width):
     assert "Broadcast" not in plan_of(found) and "Cartesian" not in plan_of(found)
 
 
+@pytest.mark.parametrize("longest", [1, 1.5])
+def test_queries_skip_far_shards_and_lose_nothing(spark, longest):
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(12, 32))[rng.integers(12, size=4000)] + rng.normal(scale=0.1, size=(4000, 32))
+    vectors *= rng.uniform(1, longest, (4000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = table(spark, vectors)
+    index, asked = build_index(rows, shard_rows=250), rows.filter("vec_id % 20 = 0")
+    assert visits(index, asked).count() < 0.25 * asked.count() * index.shards
+    assert sorted(map(tuple, search(index, asked, relaxation=1).collect())) == brute_force(vectors, 20, 20)
+
+
+def test_queries_that_point_away_from_every_row_get_the_shortest(spark):
+    rng = np.random.default_rng(4)
+    vectors = rng.uniform(0.1, 1, (2000, 3)) * rng.uniform(0.1, 5, (2000, 1))
+    vectors[0] *= -1
+    rows = table(spark, vectors)
+    found = search(build_index(rows, shard_rows=250), rows.filter("vec_id = 0"), relaxation=1)
+    assert sorted(map(tuple, found.collect())) == brute_force(vectors, 2000, 20)
+
+
+def test_copies_of_one_vector_spread_over_equal_shards(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 8))
+    vectors[::2] = vectors[0]
+    trees = build_index(table(spark, vectors), shard_rows=400).trees
+    sizes = dict(trees.selectExpr("shard", "size(ids) AS size").groupBy("shard").sum("size").collect())
+    assert sum(sizes.values()) == 3000 and max(sizes.values()) < 500
+
+
 def test_a_greater_factor_trades_recall(spark):
     vectors = np.random.default_rng(0).normal(size=(6000, 6))
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
