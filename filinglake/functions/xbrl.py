@@ -25,10 +25,10 @@ SHARE_COUNT_PATHS = {
 }
 
 # The parser's own limits on strings and numbers are lifted. It descends by recursion, so one on depth must stay.
+MAX_DEPTH = 2500
 _PARSER_OPTIONS = {
     "maxStringLen": 2**31 - 1,
     "maxNumLen": 2**31 - 1,
-    "maxNestingDepth": 2500,
     "allowSingleQuotes": False,
     "allowNonNumericNumbers": False,
 }
@@ -41,7 +41,7 @@ _FACT = """struct<
 >"""
 
 
-def parse_document(text: Column | str) -> Column:
+def parse_document(text: Column | str, max_depth: int = MAX_DEPTH) -> Column:
     """A variant for the other functions here to read, or null unless the text is exactly one complete JSON object.
 
     The parser stops after the first value and ignores what trails it. So the text is parsed as the first item of a
@@ -51,7 +51,7 @@ def parse_document(text: Column | str) -> Column:
     text = column(text)
     size = F.octet_length(text)
     framed = F.concat(F.lit("["), text, F.lit(","), size.cast("string"), F.lit("]"))
-    parsed = F.from_json(framed, "variant", _PARSER_OPTIONS)
+    parsed = F.from_json(framed, "variant", _PARSER_OPTIONS | {"maxNestingDepth": max_depth})
     complete = F.filter(F.array(parsed), lambda pair: F.try_variant_get(pair, "$[1]", "int") == size)
     return F.when(text.rlike(r"^[ \t\r\n]*\{"), F.get(complete, 0))
 

@@ -1,140 +1,134 @@
-"""JSON of any shape and depth as dotted paths and leaves, in Spark expressions and without a shuffle.
+"""JSON of any shape and depth as dotted paths and leaves, without a shuffle.
 
-Spark's own JSON readers limit depth and length and pass numbers through doubles. So a text is cut into tokens by a
-pattern, and one fold over the tokens keeps the stack of open containers, checks the grammar and notes each leaf.
+Spark parses a text into a variant, which is opened level by level. The few texts that a variant cannot hold exactly,
+for their depth, size or numbers, go to Python's own parser instead, so that none is lost.
 """
 
+import json
+import sys
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from filinglake.functions.xbrl import parse_document
 from filinglake.operators.rows import computed_once
 
-_SPACE = r"[ \t\r\n]*+"
-_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
-_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
-
-# A token is a scalar or a bracket with the comma and key before it. Whatever is no token ends the list as an empty one.
-_TOKEN = (
-    rf"\G{_SPACE}(?:((?:,{_SPACE})?+(?:{_STRING}{_SPACE}:{_SPACE})?+)({_STRING}|{_NUMBER}|true|false|null|[\[\]{{}}])"
-    r"|(?s:.)++)"
-)
-
-_TOKENS = r"""zip_with(heads, values, (head, value) -> named_struct(
-    'has_comma', startswith(head, ','),
-    'key', btrim(head, ',: \t\r\n'),
-    'closer', CASE value WHEN '{' THEN '}' WHEN '[' THEN ']' END,
-    'value', value
-))"""
-
-_STEP = "concat(s.path, if(s.closer = ']', string(s.items), substr(t.key, 2, length(t.key) - 2)))"
-
-_STATE = {
-    "at": "1",
-    "valid": "true",
-    "path": "''",
-    "closer": "''",
-    "items": "0",
-    "outer": "CAST(array() AS array<struct<path_size: int, closer: string, items: int, at: int>>)",
-    "inner_depth": "0",
-    "leaves": "CAST(array() AS array<struct<path: string, first: int, last: int>>)",
-}
+# Opening a level copies all below it, so a variant is used only down to this depth.
+VARIANT_LEVELS = 16
+
+# A number with an exponent or this many digits may pass through a double. A match inside a string does no harm.
+_INEXACT_NUMBER = r"[:,\[]\s*+-?+(?:[0-9.]{38}|[0-9.]++[eE])"
+
+_NODES = "array<struct<path: string, value: variant, in_list: boolean, is_leaf: boolean>>"
+_LEAVES = pa.list_(pa.struct({"leaf_path": pa.string(), "leaf_text": pa.string()}))
 
 
 def flatten_json(rows: DataFrame, key: str, text: str) -> DataFrame:
     """One row of key, leaf_path and leaf_text per leaf of every text that is one complete JSON object.
 
-    List positions are path steps too. Numbers are given as written. A list directly inside a list is a leaf, given as
-    JSON text.
+    List positions are path steps too. Numbers keep their exact value, and integers their digits. A list directly
+    inside a list is a leaf, given as JSON text. Of a key that one object repeats, the last value counts.
     """
+    exact = F.when(~F.col(text).rlike(_INEXACT_NUMBER), parse_document(text, VARIANT_LEVELS))
+    parsed = computed_once(rows.select(key, text), _document=exact)
+
+    root = F.struct(F.lit(None), F.variant_get("_document", "$[0]", "variant"), F.lit(False), F.lit(False))
+    nodes = F.aggregate(
+        F.sequence(F.lit(0), F.lit(VARIANT_LEVELS)),
+        F.array(root).cast(_NODES),
+        lambda level, _: F.when(F.array_min(level["is_leaf"]), level).otherwise(F.flatten(F.transform(level, _opened))),
+    )
+    usual = parsed.filter("_document IS NOT NULL").select(key, F.explode(nodes).alias("_node"))
+    usual = usual.select(key, F.col("_node.path").alias("leaf_path"), _leaf_text("_node.value").alias("leaf_text"))
 
-    def leaf(span: Column) -> Column:
-        value, size = F.get("values", span["first"] - 1), span["last"] - span["first"]
-        rest = F.transform(F.sequence(span["first"], span["last"] - 1), _written)
-        leaf_text = (
-            F.when(value.startswith('"'), _unescaped(F.substr(value, F.lit(2), F.length(value) - 2)))
-            .when(size > 0, F.concat(value, F.array_join(rest, "")))
-            .when(value != "null", value)
-        )
-        return F.struct(_unescaped(span["path"]).alias("leaf_path"), leaf_text.alias("leaf_text"))
-
-    leaves = F.when(F.col("is_object"), F.transform("walk.leaves", leaf))
-    return _walked(rows.select(key, text), text).select(key, F.inline(leaves))
+    leaves = F.arrow_udf(_leaf_lists, "array<struct<leaf_path: string, leaf_text: string>>")
+    return usual.union(parsed.filter("_document IS NULL").select(key, F.inline(leaves(F.make_valid_utf8(text)))))
 
 
 def flag_json_objects(rows: DataFrame, text: str, flag: str) -> DataFrame:
     """Add whether each text is one complete JSON object, however large or deep."""
-    return _walked(rows, text).select(*rows.columns, F.col("is_object").alias(flag))
+    return rows.withColumn(flag, F.arrow_udf(_are_objects, "boolean")(F.make_valid_utf8(text)))
 
 
-def _walked(rows: DataFrame, text: str) -> DataFrame:
-    heads, values = (F.regexp_extract_all(text, F.lit(_TOKEN), group) for group in (1, 2))
-    tokenized = computed_once(computed_once(rows, heads=heads, values=values), tokens=F.expr(_TOKENS))
-    walked = computed_once(tokenized, walk=_walk())
-    is_object = F.expr("coalesce(walk.valid AND walk.closer = '' AND get(values, 0) = '{', false)")
-    return walked.withColumn("is_object", is_object)
+def _opened(node: Column) -> Column:
+    """The children of an object or list, or else the node itself as a leaf."""
 
+    def child(step: Column, value: Column, in_list: bool) -> Column:
+        return F.struct(F.concat_ws(".", node["path"], step), value, F.lit(in_list), F.lit(False))
 
-def _walk() -> Column:
-    """Fold the tokens. ``inner_depth`` counts the open containers from an inner list on, in which nothing is a leaf."""
-
-    def state(**changes: str) -> str:
-        return _changed("s", at="s.at + 1", **changes)
-
-    def noting(condition: str, path: str, first: str) -> str:
-        leaf = _struct({"path": path, "first": first, "last": "s.at"})
-        return f"if({condition}, concat(s.leaves, array({leaf})), s.leaves)"
-
-    fits = """s.valid AND t.value != '' AND t.has_comma = (s.items > 0) AND (t.key != '') = (s.closer = '}')
-        AND (s.closer != '' OR s.at = 1)"""
-    frame = _struct({"path_size": "length(s.path)", "closer": "s.closer", "items": "s.items + 1", "at": "s.at"})
-    opening = state(
-        valid=fits,
-        path=f"if(s.at = 1 OR s.inner_depth > 0, s.path, concat({_STEP}, '.'))",
-        closer="t.closer",
-        items="0",
-        outer=f"concat(array({frame}), s.outer)",
-        inner_depth="if(s.inner_depth > 0 OR s.closer = ']' AND t.closer = ']', s.inner_depth + 1, 0)",
-    )
-    closing = state(
-        valid="s.valid AND NOT t.has_comma AND t.key = ''",
-        path="left(s.path, s.outer[0].path_size)",
-        closer="s.outer[0].closer",
-        items="s.outer[0].items",
-        outer="slice(s.outer, 2, size(s.outer))",
-        inner_depth="greatest(s.inner_depth - 1, 0)",
-        leaves=noting("s.inner_depth = 1", "left(s.path, length(s.path) - 1)", "s.outer[0].at"),
-    )
-    scalar = state(
-        valid=f"{fits} AND t.value NOT IN ('}}', ']')",
-        items="s.items + 1",
-        leaves=noting("s.inner_depth = 0", _STEP, "s.at"),
+    entries = F.map_entries(F.try_variant_get(node["value"], "$", "map<string, variant>"))
+    items = F.when(~node["in_list"], F.try_variant_get(node["value"], "$", "array<variant>"))
+    children = F.coalesce(
+        F.transform(entries, lambda entry: child(entry["key"], entry["value"], False)).cast(_NODES),
+        F.transform(items, lambda item, position: child(position.cast("string"), item, True)).cast(_NODES),
+        F.array(node.withField("is_leaf", F.lit(True))),
     )
-    is_closing = "t.value = s.closer AND s.closer != ''"
-    step = f"CASE WHEN t.closer IS NOT NULL THEN {opening} WHEN {is_closing} THEN {closing} ELSE {scalar} END"
-    # A fold copies its state at every step, so the leaves are gathered run by run and not in one long list.
-    run = "(int(sqrt(size(tokens))) + 1)"
-    return F.expr(
-        f"""aggregate(sequence(1, size(tokens) + 1, {run}), {_struct(_STATE)}, (before, start) -> aggregate(
-            slice(tokens, start, {run}),
-            {_changed("before", leaves=_STATE["leaves"])},
-            (s, t) -> {step},
-            after -> {_changed("after", leaves="concat(before.leaves, after.leaves)")}
-        ))"""
-    )
-
-
-def _changed(state: str, **changes: str) -> str:
-    return _struct({name: changes.get(name, f"{state}.{name}") for name in _STATE})
-
-
-def _struct(fields: dict[str, str]) -> str:
-    return f"named_struct({', '.join(f'{name!r}, {value}' for name, value in fields.items())})"
-
-
-def _written(token: Column) -> Column:
-    return F.concat(F.btrim(F.get("heads", token), F.lit(" \t\r\n")), F.get("values", token))
-
-
-def _unescaped(content: Column) -> Column:
-    listed = F.from_json(F.concat(F.lit('["'), content, F.lit('"]')), "array<string>", {"maxStringLen": 2**31 - 1})
-    return F.when(content.contains("\\"), listed[0]).otherwise(content)
+    return F.when(node["is_leaf"], F.array(node)).otherwise(children)
+
+
+def _leaf_text(value: str) -> Column:
+    is_string = F.schema_of_variant(value) == "STRING"
+    return F.when(is_string, F.col(value).cast("string")).when(~F.is_variant_null(value), F.to_json(value))
+
+
+class _Number(str):
+    """A number as it was written."""
+
+
+def _are_objects(texts: pa.Array) -> pa.Array:
+    return pa.array([_load_object(text.as_py()) is not None for text in texts], pa.bool_())
+
+
+def _leaf_lists(texts: pa.Array) -> pa.Array:
+    lists = (pa.array([list(_leaves(_load_object(text.as_py()) or {}))], _LEAVES) for text in texts)
+    return pa.concat_arrays([pa.array([], _LEAVES), *lists])
+
+
+def _load_object(text: str | None) -> dict | None:
+    """The object that the text is, if any. NaN and Infinity are no JSON, and ``int`` refuses them."""
+    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=int)
+    limit = sys.getrecursionlimit()
+    try:
+        try:
+            value = decoder.decode(text or "")
+        except RecursionError:
+            # Unlike the fast scanner, the one written in Python needs no machine stack to descend.
+            decoder.scan_once = json.scanner.py_make_scanner(decoder)
+            sys.setrecursionlimit(min(limit + 2 * len(text), 2**31 - 1))
+            value = decoder.decode(text)
+    except ValueError:
+        return None
+    finally:
+        sys.setrecursionlimit(limit)
+    return value if isinstance(value, dict) else None
+
+
+def _leaves(document: dict) -> Iterator[tuple[bytes, bytes | None]]:
+    waiting = [(key, value, False) for key, value in document.items()]
+    while waiting:
+        path, value, in_list = waiting.pop()
+        if isinstance(value, dict):
+            waiting += ((f"{path}.{key}", child, False) for key, child in value.items())
+        elif isinstance(value, list) and not in_list:
+            waiting += ((f"{path}.{position}", child, True) for position, child in enumerate(value))
+        else:
+            text = value if isinstance(value, str) else "".join(_written(value))
+            yield path.encode(errors="replace"), None if value is None else text.encode(errors="replace")
+
+
+def _written(value: object) -> Iterator[str]:
+    """The pieces of a value's JSON text. Unlike ``json.dumps``, this keeps numbers as written and has no depth limit."""
+    waiting = [("", value)]
+    while waiting:
+        before, value = waiting.pop()
+        yield before
+        if isinstance(value, dict | list):
+            is_list = isinstance(value, list)
+            items = [("", item) if is_list else (f"{json.dumps(item)}:", value[item]) for item in value]
+            yield "[" if is_list else "{"
+            waiting.append(("]" if is_list else "}", _Number()))
+            waiting += reversed([("," * (at > 0) + name, item) for at, (name, item) in enumerate(items)])
+        else:
+            yield value if isinstance(value, _Number) else json.dumps(value)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from filinglake.operators import joins, ranking, temporal
 from filinglake.operators.clipping import sigma_clip
 from filinglake.operators.components import connected_components
-from filinglake.operators.flatten import flag_json_objects, flatten_json
+from filinglake.operators.flatten import VARIANT_LEVELS, flag_json_objects, flatten_json
 from filinglake.operators.inference import ask_model
 from filinglake.session import tune
 from tests.build import day
@@ -192,6 +192,21 @@ def test_flatten_json_keeps_numbers_as_written_and_has_no_limits(spark):
     assert {row.leaf_path: row.leaf_text for row in rows.collect()} == expected
 
 
+@pytest.mark.parametrize("beside", [{}, {"big": 10**40}], ids=["variant", "beyond a variant"])
+def test_flatten_json_gives_the_same_leaves_on_either_side_of_the_variant_limits(spark, beside):
+    value = {"a": [None, False, [], [{"b": 1, "c": [2]}], {}, {"": '"é\n'}], "n": -(10**30), "x": 0.25, "s": "null"}
+    leaves = {"a.0": None, "a.1": "false", "a.2": "[]", "a.3": '[{"b":1,"c":[2]}]', "a.5.": '"é\n'}
+    leaves |= {"n": str(-(10**30)), "x": "0.25", "s": "null"}
+    documents, expected = [(-1, "{}"), (-2, '{"k": 1, "k": 2}')], {(-2, "k"): "2"}
+    for depth in range(VARIANT_LEVELS + 2):
+        documents.append((depth, json.dumps(value | beside, indent=depth % 2 or None)))
+        expected |= {(depth, "k." * depth + path): text for path, text in leaves.items()}
+        expected |= {(depth, path): str(number) for path, number in beside.items()}
+        value = {"k": value}
+    rows = flatten_json(spark.createDataFrame(documents, "path int, value string"), "path", "value").collect()
+    assert len(rows) == len(expected) and {(no, path): text for no, path, text in rows} == expected
+
+
 def test_json_objects_are_told_from_damaged_ones_as_by_a_strict_parser(spark):
     random, whole = Random(0), ' {"a": [1, -2.5e3, [true, {}], {"b:,": null}], "": "x\\"\\u00e9", "c": {"d": []}}\n'
     texts = {whole, whole + whole, whole + "x", "", "{}", "}", '{"a": 1}}'}
