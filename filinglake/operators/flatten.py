@@ -119,7 +119,7 @@ def _leaves(document: dict) -> Iterator[tuple[bytes, bytes | None]]:
 
 
 def _written(value: object) -> Iterator[str]:
-    """The pieces of a value's JSON text. Unlike ``json.dumps``, this keeps numbers as written and has no depth limit."""
+    """The pieces of a value's JSON text. Unlike ``json.dumps``, this keeps numbers as written, at any depth."""
     waiting = [("", value)]
     while waiting:
         before, value = waiting.pop()
