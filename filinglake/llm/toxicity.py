@@ -128,8 +128,8 @@ def _groups(sample: DataFrame) -> DataFrame:
 def _with_roles(groups: DataFrame, sample_bytes: int) -> DataFrame:
     """Add whether a text ``trains`` a dictionary. The others are weighted to stand for all texts of their label.
 
-    Every group gives a text before any gives a second, and none takes an eighth of the bytes, so that neither copies nor
-    one long text can use them up. ``group_size`` counts a group's training texts.
+    Every group gives a text before any gives a second, and none takes an eighth of the bytes, so that neither copies
+    nor one long text can use them up. ``group_size`` counts a group's training texts.
     """
     of_label, luck = Window.partitionBy("toxic"), [F.xxhash64("doc_id"), "doc_id"]
     set_aside = F.row_number().over(of_label.orderBy(*luck)) % CALIBRATE_EVERY == 1
