@@ -18,6 +18,12 @@ ROWS_PER_SALT = 500
 # The table of salted keys is broadcast, so it has at most this many. Any further key has under a millionth of the rows.
 SALTED_KEYS = 1_000_000
 
+# A Bloom filter is made of blocks of this many 64-bit words. A block takes about so many bytes in a broadcast.
+_BLOCK_WORDS, _BLOCK_BYTES = 16, 200
+
+# With the fewest keys in a block, one in 200 other keys passes the filter. With the most, over half do.
+_FEWEST_BLOCK_KEYS, _MOST_BLOCK_KEYS = 64, 512
+
 
 def lookup(rows: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, among which a key may be hot, to a side that has few rows per key but may be large.
@@ -101,19 +107,46 @@ def prefilter(rows: DataFrame, wanted: DataFrame, *key: Column, how: str = "left
     """The rows of a large table whose key a worklist has, or with ``left_anti`` those whose key it lacks.
 
     The key is the given expressions, or else the columns named as in ``wanted``. If the distinct keys fit a broadcast,
-    the other rows are dropped right at the scan. Otherwise both sides are shuffled.
+    the other rows are dropped right at the scan. Otherwise a Bloom filter of the keys is broadcast, and only the rows
+    that pass it are shuffled to be compared with the keys. All are shuffled only if not even a useful filter fits.
     """
     names = [f"_wanted_{no}" for no in range(len(wanted.columns))]
     keys, fits = measured(wanted.toDF(*names).distinct())
     keyed = rows.withColumns(dict(zip(names, key or map(F.col, wanted.columns))))
-    kept = keyed.join(F.broadcast(keys), names, how) if fits else lookup(keyed, unbroadcast(keys), names, how)
+    kept = keyed.join(F.broadcast(keys), names, how) if fits else _sifted(keyed, keys, how)
     return kept.drop(*names)
 
 
+def _sifted(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """A semi or anti join to materialized keys, in which the rows that a Bloom filter rules out stay where they are."""
+    count = keys.count()
+    blocks = min(count // _FEWEST_BLOCK_KEYS + 1, _broadcast_limit(keys) // _BLOCK_BYTES)
+    if count >= blocks * _MOST_BLOCK_KEYS:
+        return lookup(rows, unbroadcast(keys), keys.columns, how)
+
+    # Separate parts of a key's hash choose a block, a word in it, and four bits in that.
+    block, word = F.expr(f"pmod(shiftright(_sift, 32), {blocks})"), f"int(pmod(shiftright(_sift, 24), {_BLOCK_WORDS}))"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_sift, {shift}) & 63))" for shift in range(0, 24, 6))
+    words = ", ".join(f"bit_or(if(_word = {no}, _bits, 0L))" for no in range(_BLOCK_WORDS))
+    key_hash = F.xxhash64(*keys.columns).alias("_sift")
+    hashes = keys.select(key_hash).repartition(block)
+    marks = hashes.select(block.alias("_block"), F.expr(f"{word} AS _word"), F.expr(f"{bits} AS _bits"))
+    bloom = F.broadcast(marks.groupBy("_block").agg(F.expr(f"array({words}) AS _words")))
+
+    hashed = rows.select("*", key_hash)
+    passes = (block == F.col("_block")) & F.expr(f"(({bits}) & ~_words[{word}]) = 0")
+    likely, absent = (hashed.join(bloom, passes, side).drop("_sift") for side in ("left_semi", "left_anti"))
+    compared = lookup(likely, unbroadcast(keys), keys.columns, how)
+    return compared.unionByName(absent) if how == "left_anti" else compared
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _fits(rows: DataFrame) -> Column:
     """An aggregate that compares the rows' size, measured generously as JSON text, with the limit for broadcasts."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0)) < limit
+    return F.coalesce(F.sum(F.octet_length(F.to_json(F.struct(*rows.columns)))), F.lit(0)) < _broadcast_limit(rows)
 
 
 def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame | None:

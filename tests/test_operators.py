@@ -145,6 +145,24 @@ def test_prefilter_keeps_every_wanted_row_and_no_other(request, session):
     assert others == 0
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("nulls_match", [False, True])
+def test_prefilter_shuffles_few_rows_when_its_keys_are_too_many_to_broadcast(spark, how, nulls_match):
+    session = spark.newSession()
+    session.conf.set(joins.BROADCAST_BYTES, "10000")
+    rows = session.range(100_000).selectExpr("nullif(id DIV 2, 0) AS key")
+    wanted = session.range(0, 100_000, 50).selectExpr("nullif(id, 0) AS key")
+    key = F.struct("key") if nulls_match else F.col("key")
+    kept = joins.prefilter(rows, wanted.select(key), key, how=how)
+
+    matches = set(range(0 if nulls_match else 50, 50_000, 50))
+    expected = [no // 2 for no in range(100_000) if (no // 2 in matches) == (how == "left_semi")]
+    assert sorted(value or 0 for (value,) in kept.collect()) == expected
+    leaves = kept._jdf.queryExecution().executedPlan().executedPlan().plan().collectLeaves()
+    shuffles = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "ShuffleQueryStage"]
+    assert 0 < sum(int(str(leaf.getRuntimeStatistics().rowCount().get())) for leaf in shuffles) < 6_000
+
+
 def test_sigma_clip_stops_after_the_last_pass_and_spares_equal_values(spark):
     rows = [("tail", value) for value in [1.0, 2.0] * 20 + [1e2, 1e4, 1e6]] + [("flat", 0.1)] * 30
     removed = sigma_clip(spark.createDataFrame(rows, "name string, value double"), "name", "value", 3, max_passes=2)
