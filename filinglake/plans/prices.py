@@ -11,7 +11,7 @@ from filinglake.functions.ratios import ratio
 from filinglake.functions.times import utc_day
 from filinglake.operators.joins import lookup, prefilter
 from filinglake.operators.ranking import last_per_key
-from filinglake.operators.rows import task_group, union_all
+from filinglake.operators.rows import across_cores, task_group, union_all
 from filinglake.operators.temporal import as_of, gaps, near_windows, trailing_join
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
@@ -27,6 +27,9 @@ RETURN_DAYS = 90
 # Sketches of 2^14 entries are exact up to that many values, and have a standard error of 0.8% beyond.
 _SKETCH_BITS = 14
 
+# About the size of a ticker, a day and its close.
+_CLOSE_BYTES = 40
+
 
 def has_key() -> Column:
     """Whether a price row has a ticker and a time. Never null."""
@@ -166,12 +169,13 @@ def repriced(rows: DataFrame, prices: DataFrame, bars: DataFrame, probes: Mappin
 def daily_trend(prices: DataFrame) -> DataFrame:
     """The carried price and its trend for every calendar day that a price stands for.
 
-    Both windows run over one row per ticker and day, and share one shuffle.
+    Both windows run over one row per ticker and day, and share one shuffle. Its tasks are sized by the number of rows:
+    Spark would go by their compressed bytes, a small part of what it takes to sort them and then all calendar days.
     """
     ticker = Window.partitionBy("ticker")
     until_next = F.datediff(F.lead("price_date").over(ticker.orderBy("price_date")), "price_date") - 1
     calendar = (
-        daily_closes(prices)
+        across_cores(daily_closes(prices), "ticker", size=prices.count() * _CLOSE_BYTES)
         .withColumn("carried", F.least(until_next, F.lit(CARRY_DAYS)))
         .withColumn("offset", F.explode(F.sequence(F.lit(0), "carried")))
         .withColumn("calendar_date", F.date_add("price_date", "offset"))

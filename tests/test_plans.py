@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from filinglake import Lake
 from filinglake.jobs.prices import stored_near
 from filinglake.jobs.ratios import ratio_worklist
 from filinglake.operators.joins import fetch
+from filinglake.plans.prices import daily_trend
 from filinglake.plans.ratios import price_probes
 from filinglake.queries import bucket, documents, prices, statements, texts
 from tests import build
@@ -105,3 +107,14 @@ def test_a_small_upsert_does_not_make_reads_shuffle_the_table(spark, odd_folder,
     table.read().explain()
     plan = capsys.readouterr().out
     assert "Join" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("tickers", [500, 2000])
+def test_a_task_of_the_daily_trend_does_not_grow_with_the_table(spark, monkeypatch, tickers):
+    monkeypatch.setattr("filinglake.operators.rows.TASK_BYTES", 20_000)
+    quotes = spark.range(tickers * 10).selectExpr(
+        "string(id DIV 10) AS ticker", "timestamp_seconds(id % 10 * 86400) AS price_time", "1D AS adj_close"
+    )
+    sizes = values(daily_trend(quotes).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == tickers * 17
+    assert max(sizes) < 100 * 17
