@@ -33,8 +33,15 @@ def train(examples: DataFrame, split: date) -> LogisticRegressionModel | None:
 
 
 def score(examples: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
-    """Replace the features with ``probability_up``, which is one half without a model."""
+    """Replace the features with ``probability_up``, which is one half without a model.
+
+    Only the weights go to the tasks. A model that was just fitted holds its session in its training summary, and a
+    session that has observed any counts cannot be serialized.
+    """
     kept = [name for name in examples.columns if name != "features"]
     if model is None:
         return examples.select(*kept, F.lit(0.5).alias("probability_up"))
-    return model.transform(examples).select(*kept, vector_to_array(F.col("probability"))[1].alias("probability_up"))
+    weights = F.lit(model.coefficients.toArray().tolist())
+    terms = F.zip_with(vector_to_array(F.col("features")), weights, lambda value, weight: value * weight)
+    margin = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term) + model.intercept
+    return examples.select(*kept, (1 / (1 + F.exp(-margin))).alias("probability_up"))

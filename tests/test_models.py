@@ -4,15 +4,19 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from filinglake import Lake
 from filinglake.jobs import scoring
+from filinglake.models import price_direction
 from filinglake.models.peer_groups import AXES
+from filinglake.operators.counts import Counts
 from filinglake.plans.texts import IMPACTS, NEWS_SENTIMENTS
 from filinglake.queries import models, texts
 from filinglake.queries.shared_sql import each, price, statement
 from filinglake.queries.texts_sql import verdicts
 from filinglake.schemas import FILING_KEY
+from filinglake.session import materialize
 from tests.build import article, day, filing, instant, land
 from tests.compare import assert_same_rows, run_sql, values
 
@@ -49,6 +53,14 @@ def test_price_direction_beats_chance_without_seeing_later_prices(spark, large,
     assert_same_rows(scoring.score_price_direction(lake, models.PRICE_SPLIT, reuse=True).rows, scores)
 
 
+def test_a_fresh_price_model_scores_in_a_session_that_has_observed_counts(spark):
+    rows = [(no, day("2024-01-02"), no % 5 > 2, Vectors.dense(no % 5 / 5, no % 2)) for no in range(20)]
+    examples = materialize(spark.createDataFrame(rows, ["no", "filed_date", "went_up", "features"]), Counts("rows"))
+    model = price_direction.train(examples, models.PRICE_SPLIT)
+    scores = dict(price_direction.score(examples, model).select("no", "probability_up").collect())
+    assert scores == pytest.approx({row[0]: model.predictProbability(row[-1])[1] for row in rows}, abs=1e-12)
+
+
 def test_price_direction_is_one_half_with_nothing_to_learn(spark, odd_folder):
     assert set(values(models.price_direction_model(spark, odd_folder, day("2020-01-01")), "probability_up")) == {0.5}
 
