@@ -17,7 +17,8 @@ from filinglake.queries.shared_sql import each, price, statement
 from filinglake.queries.texts_sql import verdicts
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize
-from tests.build import article, day, filing, instant, land
+from tests.build import article, day, filing, instant, land, stored_ratios
+from tests.build import price as quote
 from tests.compare import assert_same_rows, run_sql, values
 
 
@@ -61,6 +62,19 @@ def test_a_fresh_price_model_scores_in_a_session_that_has_observed_counts(spark)
     assert scores == pytest.approx({row[0]: model.predictProbability(row[-1])[1] for row in rows}, abs=1e-12)
 
 
+def test_price_direction_stores_the_same_scores_from_the_fresh_and_the_saved_model(spark, tmp_path):
+    ratios, quotes = [], []
+    for ticker, roe, later in (("UP", 0.5, 12.0), ("DOWN", -0.5, 8.0)):
+        quotes += [quote(ticker, "2024-01-02", 10.0), quote(ticker, "2024-04-01", later)]
+        for no, filed in enumerate(("2024-01-02", "2024-08-01")):
+            ratios.append(stored_ratios(ticker, str(no), filed_date=day(filed), roe=roe, data_source="gcs"))
+    lake = Lake(spark, land(tmp_path, financial_ratios=ratios, price_data=quotes))
+    scores = scoring.score_price_direction(lake, models.PRICE_SPLIT).rows
+    stored = dict(lake.read("price_direction_scores").select("ticker", "probability_up").collect())
+    assert 0 < stored["DOWN"] < 0.5 < stored["UP"] < 1
+    assert_same_rows(scoring.score_price_direction(lake, models.PRICE_SPLIT, reuse=True).rows, scores)
+
+
 def test_price_direction_is_one_half_with_nothing_to_learn(spark, odd_folder):
     assert set(values(models.price_direction_model(spark, odd_folder, day("2020-01-01")), "probability_up")) == {0.5}
 
