@@ -121,7 +121,8 @@ def _append_due_bars(
 
     standard = bars.standardize(spread_out(arrivals.rows), "file_path")
     unstored = materialize(bars.beyond_marks(standard, windows, fetched_until(until)))
-    appended = table.append(bars.latest_versions(unstored.filter("is_due").drop("file_path")), label)
+    due = table.arranged(unstored.filter("is_due").drop("file_path", "is_due"))
+    appended = table.append_arranged(bars.latest_versions(due, table.spec.file_order), label)
     if arrivals.count:
         unopened = missing_from(spans, arrivals.files, ["file_path"])
         waiting.replace(union_all([unopened, bars.waiting_spans(unstored)]))

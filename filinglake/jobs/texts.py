@@ -13,9 +13,10 @@ from filinglake.jobs.facts import current_facts
 from filinglake.jobs.run import JobResult, JobRun, check_not_negative
 from filinglake.operators.counts import Counts
 from filinglake.operators.inference import BatchModel, PdfReader, TextModel, ask_model, is_unreadable
-from filinglake.operators.joins import lookup, prefilter
+from filinglake.operators.joins import flag_present, lookup, prefilter, unbroadcast
 from filinglake.operators.rows import across_cores, computed_once, first_match, union_all
 from filinglake.plans import analyses, assessments, facts, filings, news, texts, worklists
+from filinglake.plans.metrics import METRIC_FIGURES
 from filinglake.schemas import FILING_KEY
 from filinglake.session import materialize, side_by_side
 from filinglake.sources.lake import Lake
@@ -89,18 +90,19 @@ def analyse_filings(
         return worklist, materialize(_opened(contents.objects(worklists.pending(worklist)), pdf_reader), counts)
 
     (worklist, opened), stored_facts = side_by_side(lake.spark, read_pdfs, lambda: current_facts(lake))
-    pending = materialize(_with_metrics(lake, worklists.pending(worklist), stored_facts))
-    prose = across_cores(opened.select("object_path", "prose").dropna(), "object_path", size=counts["size"])
-    prose = prose.join(pending.select("object_path", "metrics"), "object_path")
+    pending = materialize(_with_metrics(lake, _flag_rivals(worklists.pending(worklist)), stored_facts))
+    read = across_cores(opened.withColumnRenamed("error", "read_error"), "object_path", size=counts["size"])
+    pdfs = pending.join(unbroadcast(read), "object_path", "left")
     if model:
+        prose = pdfs.dropna(subset="prose")
         answers = analyses.model_answers(prose, model, passage_chars, counts["most"] or 0, counts["size"])
+        answered = pdfs.join(answers, "object_path", "left")
         text = F.concat(analyses.metrics_section(), F.lit("\n"), "answer")
     else:
-        answers, text = _as_answer(analyses.with_analysis(prose), "analysis"), F.col("answer")
-    read = opened.selectExpr("object_path", "error AS read_error", "remark")
-    answers = answers.select("object_path", "answer", "error")
-    tried = pending.join(read, "object_path", "left").join(answers, "object_path", "left")
-    tried = tried.withColumns({"answer": text, "error": F.coalesce("read_error", "error")}).drop("read_error")
+        answered = _as_answer(analyses.with_analysis(pdfs), "analysis")
+        text = F.when(F.isnotnull("prose"), F.col("answer"))
+    error = F.coalesce("read_error", "error")
+    tried = answered.select(*pending.columns, "remark", text.alias("answer"), error.alias("error"))
     outcomes, totals = run.record(union_all([_put_analyses(lake, materialize(tried)), worklists.settled(worklist)]))
     return run.finish(outcomes, **totals)
 
@@ -143,18 +145,24 @@ def _opened(objects: DataFrame, reader: BatchModel | None) -> DataFrame:
     return read.select("object_path", non_empty("answer").alias("prose"), "error", "remark")
 
 
+def _flag_rivals(pdfs: DataFrame) -> DataFrame:
+    """Add whether a PDF ``has_rivals``: others whose analysis would get the same path."""
+    shared = pdfs.groupBy("output_path").count().filter("count > 1")
+    return flag_present(pdfs, shared, ["output_path"], "has_rivals")
+
+
 def _with_metrics(lake: Lake, pdfs: DataFrame, stored_facts: DataFrame) -> DataFrame:
     """Add the metrics of the filing that each output path names."""
     owner = paths.owner("output_path")
     owners = pdfs.select(
-        F.struct("object_path", *FILING_KEY, "output_path").alias("pdf"),
+        F.struct(*pdfs.columns).alias("pdf"),
         owner["ticker"].alias("ticker"),
         accession(owner["accession_number"]).alias("accession_number"),
     )
     tickers = owners.select("ticker")
     figures, reports = side_by_side(
         lake.spark,
-        lambda: materialize(facts.figures(prefilter(stored_facts, tickers))),
+        lambda: materialize(facts.figures(prefilter(stored_facts, tickers)).select(*FILING_KEY, *METRIC_FIGURES)),
         lambda: filings.reports(prefilter(lake.read("filing_metadata"), tickers)),
     )
     return analyses.with_metrics(owners, figures, reports).select("pdf.*", "metrics")
@@ -162,8 +170,11 @@ def _with_metrics(lake: Lake, pdfs: DataFrame, stored_facts: DataFrame) -> DataF
 
 def _put_analyses(lake: Lake, tried: DataFrame) -> DataFrame:
     """Store, for each output path, the answer on the first of its PDFs that has one, and give every PDF its status."""
-    firsts = tried.dropna(subset="answer").groupBy("output_path").agg(F.min("object_path").alias("first_path"))
-    files = lookup(tried, firsts, ["output_path"]).select(
+    # Only rivals have to meet. All other answers are stored from where they lie.
+    rivals, lone = tried.filter("has_rivals"), tried.filter("NOT has_rivals")
+    firsts = rivals.dropna(subset="answer").groupBy("output_path").agg(F.min("object_path").alias("first_path"))
+    decided = union_all([lone.withColumn("first_path", F.col("object_path")), lookup(rivals, firsts, ["output_path"])])
+    files = decided.select(
         F.col("object_path").alias("pdf_path"),
         F.col("output_path").alias("object_path"),
         *FILING_KEY,

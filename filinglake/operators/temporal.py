@@ -13,29 +13,41 @@ from filinglake.functions.times import day_block
 from filinglake.operators.joins import lookup, prefilter, unbroadcast
 from filinglake.operators.rows import union_all
 
+# A block of an as-of timeline is this many times as long as a probe reaches back, so few probes lie in two.
+_REACHES_PER_BLOCK = 16
+
 
 def as_of(rows: DataFrame, series: DataFrame, probes: Mapping[str, Column], tolerance_days: int) -> DataFrame:
     """For each probe day of a row, add the series' value on its latest day at most ``tolerance_days`` earlier.
 
     ``series`` has three columns, key, day and value, and one row per key and day; ``rows`` has the same key column.
     A probe NAME adds the value as NAME, even if it is null, and its day as NAME_date. All probes share one pass over
-    the series, which stays partitioned by key and day: it is the few probes that are fanned out over the tolerance.
+    the series: they are sorted in among its days, block by block of the calendar, and take the last value before them.
+    Cut a long series down with ``near_windows`` beforehand.
     """
     key, day, value = series.columns
     asking = rows.withColumn("_days", F.array(*probes.values()))
+    asked = asking.select(key, "_days").distinct().select("*", F.posexplode("_days").alias("_probe", day))
+    size = _REACHES_PER_BLOCK * (tolerance_days + 1)
+    block = day_block(day, size)
+    reached = F.explode(F.sequence(day_block(F.date_sub(day, tolerance_days), size), block))
+    timeline = union_all([asked.withColumn("_block", reached), series.withColumn("_block", block)])
+
+    is_probe = F.isnotnull("_probe")
+    so_far = Window.partitionBy(key, "_block").orderBy(day, "_probe").rowsBetween(Window.unboundedPreceding, 0)
+    last = F.last(F.when(~is_probe, F.struct(day, value)), ignorenulls=True).over(so_far)
     candidates = (
-        asking.select(key, "_days")
-        .distinct()
-        .select("*", F.posexplode("_days").alias("_probe", "_day"))
-        .withColumn("_back", F.explode(F.sequence(F.lit(0), F.lit(tolerance_days))))
-        .select(key, "_days", "_probe", F.date_sub("_day", "_back").alias(day))
+        timeline.dropna(subset=[key, day])
+        .withColumn("_last", last)
+        .filter(is_probe & (F.datediff(day, F.col("_last")[day]) <= tolerance_days))
+        .select(key, "_days", "_probe", "_last.*")
     )
     latest = []
     for position, name in enumerate(probes):
         probed_day = F.when(F.col("_probe") == position, F.col(day))
         latest += [F.max_by(value, probed_day).alias(name), F.max(probed_day).alias(f"{name}_date")]
-    found = unbroadcast(candidates).join(series, [key, day]).groupBy(key, "_days").agg(*latest)
-    return lookup(asking, found, [key, "_days"]).drop("_days")
+    found = candidates.groupBy(key, "_days").agg(*latest)
+    return lookup(asking, unbroadcast(found), [key, "_days"]).drop("_days")
 
 
 def carry_forward(days: DataFrame, changes: DataFrame) -> DataFrame:

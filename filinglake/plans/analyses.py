@@ -84,15 +84,15 @@ def metrics_section() -> Column:
 def with_metrics(rows: DataFrame, figures: DataFrame, reports: DataFrame) -> DataFrame:
     """Add the list of six ``metrics`` to rows with a filing's key: label, current_value, yoy_pct, trend and line.
 
-    Values come from the materialized figures. Only a filing that is among the reports has changes and trends.
+    Values come from the figures. Only a filing that is among the reports has changes and trends.
     """
-    change = F.struct("metric", F.struct("yoy_pct", "prior_yoy_pct", "trend"))
-    changes = metrics.trends(reports, figures).groupBy(*FILING_KEY).agg(F.collect_list(change).alias("changes"))
-    joined = lookup(rows, metrics.current_values(figures).join(changes, FILING_KEY, "left"), FILING_KEY)
+    change = F.struct("metric", F.struct("current_value", "yoy_pct", "prior_yoy_pct", "trend"))
+    changes = metrics.trends(reports, figures, rows).groupBy(*FILING_KEY).agg(F.collect_list(change).alias("changes"))
+    joined = lookup(rows, changes, FILING_KEY)
 
     def entry(name: Column, place: Column) -> Column:
-        label, value = F.get(F.lit(list(METRIC_LABELS.values())), place), F.get("current_value", place)
         move = F.try_element_at(F.map_from_entries("changes"), name)
+        label, value = F.get(F.lit(list(METRIC_LABELS.values())), place), move["current_value"]
         trend = F.coalesce(move["trend"], F.lit("N/A"))
         since = F.concat_ws(" from ", trend, F.when(trend != "N/A", _percent(move["prior_yoy_pct"])))
         line = F.format_string("%s: %s; %s; %s", label, _dollars(value), _percent(move["yoy_pct"]), since)

@@ -1,5 +1,6 @@
 """Delivered price bars, and which of them belong in the price table."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -45,9 +46,9 @@ def with_null_count(bars: DataFrame) -> DataFrame:
     return bars.withColumn("null_count", F.expr(" + ".join(f"int({name} IS NULL)" for name in VALUE_COLUMNS)))
 
 
-def latest_versions(bars: DataFrame) -> DataFrame:
-    """The last delivered bar of each ticker and instant."""
-    return last_per_key(bars.drop("price_date"), PRICE_KEY, ["fetched_at", "bar_id"])
+def latest_versions(bars: DataFrame, key: Sequence[str] = PRICE_KEY) -> DataFrame:
+    """The last delivered bar of each ticker and instant. The ``key`` may also name columns that follow from those."""
+    return last_per_key(bars.drop("price_date"), key, ["fetched_at", "bar_id"])
 
 
 def high_water_marks(prices: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ METRIC_LABELS = {
     "debt": "Debt",
 }
 
+# The figures that the metrics are made of.
+METRIC_FIGURES = ("revenue", "operating_income", "net_income", "shares", "operating_cash", "liabilities")
+
 YEAR_DAYS = 365
 
 # Fiscal calendars drift, so the year-ago period may end this many days off.
@@ -41,18 +44,27 @@ def current_values(figures: DataFrame) -> DataFrame:
     return valued.select(*FILING_KEY, F.array(*METRIC_LABELS).alias("current_value"))
 
 
-def trends(reports: DataFrame, figures: DataFrame) -> DataFrame:
-    """One row per report and metric: its value, the year-ago value of the same form, and the trend of the change."""
+def trends(reports: DataFrame, figures: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+    """One row per report and metric: its value, the year-ago value of the same form, and the trend of the change.
+
+    Given some ``wanted`` filings, only they get rows, and the other reports serve as their history. A wanted filing
+    that is no dated report has values but no changes.
+    """
     valued = current_values(figures)
     period_key = ["ticker", "form_type", "report_end_date"]
-    rows = materialize(reports.select(*period_key, "accession_number").dropna().join(valued, FILING_KEY, "left"))
-
-    entries = F.arrays_zip(
-        F.lit(list(METRIC_LABELS)).alias("metric"), "current_value", "year_ago_value", "prior_yoy_pct"
-    )
+    dated = reports.select(*period_key, "accession_number").dropna()
+    if wanted is None:
+        rows = materialize(dated.join(valued, FILING_KEY, "left")).withColumn("is_wanted", F.lit(True))
+    else:
+        keys = wanted.select(*FILING_KEY).distinct().withColumn("is_wanted", F.lit(True))
+        rows = materialize(dated.join(valued.join(keys, FILING_KEY, "left"), FILING_KEY, "full"))
+    history = _period_history(rows.dropna(subset=period_key), period_key)
+
+    earlier = (F.coalesce(name, F.array()).alias(name) for name in ("year_ago_value", "prior_yoy_pct"))
+    entries = F.arrays_zip(F.lit(list(METRIC_LABELS)).alias("metric"), "current_value", *earlier)
     change = F.expr("yoy_pct - prior_yoy_pct")
     return (
-        lookup(rows, _period_history(rows, period_key), period_key)
+        lookup(rows.filter("is_wanted"), history, period_key)
         .select(*FILING_KEY, F.inline(entries))
         .dropna(subset="current_value")
         .withColumn("yoy_pct", _percent_change(F.col("current_value"), F.col("year_ago_value")))
@@ -91,12 +103,13 @@ def trailing_years(reports: DataFrame, figures: DataFrame) -> DataFrame:
 
 
 def _period_history(rows: DataFrame, period_key: list[str]) -> DataFrame:
-    """Per ticker, form and period: the year-ago values, and the changes in the ticker's previous period of any form.
+    """Per ticker, form and wanted period: the year-ago values, and the changes in the previous period of any form.
 
     A period's greatest accession stands for it, so the windows see one row per form and day.
     """
     periods = rows.groupBy(*period_key).agg(
-        F.expr("max(struct(report_end_date, accession_number, current_value)) AS own")
+        F.expr("max(struct(report_end_date, accession_number, current_value)) AS own"),
+        F.max("is_wanted").alias("is_wanted"),
     )
     same_form = Window.partitionBy("ticker", "form_type").orderBy("day")
     periods = periods.withColumn("day", F.unix_date("report_end_date")).repartition("ticker").withColumns(
@@ -114,9 +127,8 @@ def _period_history(rows: DataFrame, period_key: list[str]) -> DataFrame:
     changes = F.zip_with("own.current_value", "year_ago_value", _percent_change).alias("changes")
     before = Window.partitionBy("ticker").orderBy("day").rangeBetween(Window.unboundedPreceding, -1)
     previous = F.max(F.struct("report_end_date", "own.accession_number", changes)).over(before)
-    return periods.select(
-        *period_key, "year_ago_value", F.coalesce(previous["changes"], F.array()).alias("prior_yoy_pct")
-    )
+    periods = periods.withColumn("prior_yoy_pct", F.coalesce(previous["changes"], F.array()))
+    return periods.filter("is_wanted").select(*period_key, "year_ago_value", "prior_yoy_pct")
 
 
 def _percent_change(current: Column, year_ago: Column) -> Column:

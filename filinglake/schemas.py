@@ -53,6 +53,10 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"{name} {kind}" for name, kind in self.columns.items())
 
+    @property
+    def file_order(self) -> tuple[str, ...]:
+        return (*self.partition_by, *self.cluster_by)
+
 
 def _strings(*names: str) -> dict[str, str]:
     return dict.fromkeys(names, "string")

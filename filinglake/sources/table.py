@@ -132,6 +132,17 @@ class Table:
     def append(self, rows: DataFrame, label: str = "", counts: Counts | None = None) -> DataFrame:
         return self._write("append", self._complete(rows), label, counts)
 
+    def arranged(self, rows: DataFrame) -> DataFrame:
+        """Rows for a partitioned table, with its derived columns, dealt into even ranges of its ``file_order``.
+
+        They can then be grouped by those columns and passed to ``append_arranged`` without another shuffle.
+        """
+        return self._with_derived(rows).repartitionByRange(*self.spec.file_order)
+
+    def append_arranged(self, rows: DataFrame, label: str = "") -> DataFrame:
+        """Append ``arranged`` rows from the tasks that hold them, each of which meets only neighbouring partitions."""
+        return self._write("append", self._complete(rows), label, None, is_arranged=True)
+
     def append_new(self, rows: DataFrame, label: str = "", counts: Counts | None = None) -> DataFrame:
         """Append the rows whose key is not stored yet."""
         if self.exists():
@@ -176,14 +187,21 @@ class Table:
         return [name for name in self.spec.columns if name not in stored]
 
     def _write(
-        self, kind: str, rows: DataFrame, label: str, counts: Counts | None, partitions: list[str] | None = None
+        self,
+        kind: str,
+        rows: DataFrame,
+        label: str,
+        counts: Counts | None,
+        partitions: list[str] | None = None,
+        is_arranged: bool = False,
     ) -> DataFrame:
         self.check()
         spec, counts, marker = self.spec, counts or Counts(), {"partitions": partitions} if partitions else {}
         if label and (earlier := self.written(label)) is not None:
             return counts.settle(earlier)
         if spec.columns:
-            rows = rows.selectExpr(*(f"CAST({name} AS {spec.columns[name]}) AS {name}" for name in spec.columns))
+            declared = (f"CAST({name} AS {spec.columns[name]}) AS {name}" for name in spec.columns)
+            rows = rows.selectExpr(*declared, *(spec.derived if is_arranged else ()))
         else:
             self._schema = rows.schema
         # Folders of stopped writes keep their numbers, so that a new write never meets their files.
@@ -196,8 +214,9 @@ class Table:
             rows = rows.withColumn(BUCKET_KEY, F.expr(spec.bucket_by)).repartition(marker["buckets"], BUCKET_KEY)
             write_bucketed(counts.watch(rows), version.path, BUCKET_KEY, marker["buckets"], **_UNMARKED)
         elif spec.partition_by:
-            rows = counts.watch(self._with_derived(rows).hint("rebalance", *spec.partition_by))
-            rows = rows.sortWithinPartitions(*spec.partition_by, *spec.cluster_by)
+            if not is_arranged:
+                rows = self._with_derived(rows).hint("rebalance", *spec.partition_by)
+            rows = counts.watch(rows).sortWithinPartitions(*spec.file_order)
             rows.write.options(**_UNMARKED).parquet(path, partitionBy=list(spec.partition_by))
         else:
             counts.watch(rows).write.options(**_UNMARKED).parquet(path)
