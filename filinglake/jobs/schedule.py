Stop shuffling rows that need no meeting in scheduled_filing_runs

Symptom: scheduled_filing_runs shuffled about seven times its input: 286 MB written and 287 MB read for 0.04 GB.
Evidence: Finding the new files shuffled the earlier listing four times (41 MB with the new one), every analysis went through each merge and was joined to its metrics again even if it had one passage (20 MB), and every news window was expanded into 31 days, with or without news (12 MB and a 178 MB broadcast).
Fix: Shuffle only what has to meet: the two listings are joined once, metrics stay with a PDF's first passage so that only PDFs of several passages move again, and windows are matched to the days that have news.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2212 -> 1940 s, shuffle 4.05 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.83 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 373 -> 202 MB; at 6 GB of input CPU 9557 -> 8101 s, shuffle 29.48 -> 19.63 GB, spill 0.00 -> 0.00 GB, read 5.65 -> 5.48 GB, longest task 94 -> 60 s, peak JVM execution memory of a task 646 -> 411 MB; with hot keys, at 1 GB of input CPU 1952 -> 2076 s, shuffle 4.02 -> 2.28 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 0.83 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 373 -> 202 MB.

@@ -148,7 +148,8 @@ def _catch_up(lake: Lake, run_id: str, model: TextModel | None, pdf_reader: PdfR
 
     # What the pass stored is read off the bucket, which also holds what a stopped attempt wrote.
     contents = lake.bucket.look()
-    stored = materialize(missing_from(contents.listing, earlier, ["object_path"]))
+    listed = contents.listing.select("object_path")
+    stored = materialize(missing_from(listed, earlier, ["object_path"], may_be_hot=False))
     writer = F.coalesce(*(F.when(F.startswith("object_path", F.lit(lake.layout.folder(k))), WRITERS[k]) for k in KINDS))
     credited = stored.join(_later_paths(lake, run_id, contents, stored), "object_path", "left").select(
         "object_path", writer.alias("job_name"), F.greatest("fetched_at", F.lit(first)).alias("run_at")

@@ -94,9 +94,7 @@ def analyse_filings(
     read = across_cores(opened.withColumnRenamed("error", "read_error"), "object_path", size=counts["size"])
     pdfs = pending.join(unbroadcast(read), "object_path", "left")
     if model:
-        prose = pdfs.dropna(subset="prose")
-        answers = analyses.model_answers(prose, model, passage_chars, counts["most"] or 0, counts["size"])
-        answered = pdfs.join(answers, "object_path", "left")
+        answered = analyses.model_answers(pdfs, model, passage_chars, counts["most"] or 0, counts["size"])
         text = F.concat(analyses.metrics_section(), F.lit("\n"), "answer")
     else:
         answered = _as_answer(analyses.with_analysis(pdfs), "analysis")

@@ -59,9 +59,16 @@ def fetch(worklist: DataFrame, large: DataFrame, on: Sequence[str], spread_by: S
     return _salted(worklist, prefilter(large, worklist.select(*on)), on, "inner", spread_by, hot)
 
 
-def missing_from(rows: DataFrame, other: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key the other side lacks: the work that is still to be done."""
-    return lookup(rows, other.select(*on).distinct(), on, "left_anti")
+def missing_from(rows: DataFrame, other: DataFrame, on: Sequence[str], may_be_hot: bool = True) -> DataFrame:
+    """The rows whose key the other side lacks: the work that is still to be done.
+
+    Guarding against hot keys takes a second shuffle of the other side. Where no key ``may_be_hot``, it is spared.
+    """
+    if may_be_hot:
+        return lookup(rows, other.select(*on).distinct(), on, "left_anti")
+    # Spark would copy an anti join, and the shuffle of its other side, into every branch of a union.
+    keys = other.select(*on, F.lit(True).alias("_found"))
+    return rows.join(keys, list(on), "left").filter("_found IS NULL").drop("_found")
 
 
 def flag_present(rows: DataFrame, other: DataFrame, on: Sequence[str], flag: str) -> DataFrame:

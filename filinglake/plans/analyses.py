@@ -10,7 +10,7 @@ from filinglake.functions.tone import by_sign, mentions, tone, topic
 from filinglake.models.text_classifier import TextClassifier
 from filinglake.operators.inference import BatchModel, ask_model, merge_answers
 from filinglake.operators.joins import lookup
-from filinglake.operators.rows import across_cores, computed_once, first_match, total
+from filinglake.operators.rows import across_cores, computed_once, first_match, total, union_all
 from filinglake.plans import metrics, statements, texts
 from filinglake.plans.artifacts import named_files
 from filinglake.plans.metrics import METRIC_LABELS
@@ -62,18 +62,29 @@ def known_sentiments(objects: DataFrame, layout: Layout) -> DataFrame:
 
 
 def model_answers(rows: DataFrame, model: BatchModel, limit: int, most_passages: int, size: int) -> DataFrame:
-    """The model's sections as ``answer``, or an ``error``, for each object_path with ``prose`` and ``metrics``.
+    """Replace the ``prose`` of each object_path with the model's sections as ``answer``, or an ``error``.
 
-    The model reads all prose, one passage and the metrics per request, and then merges its answers on a filing.
+    The model reads all prose, one passage and the ``metrics`` per request, and then merges its answers on a filing.
+    A row without prose gets neither. A row's other columns stay with its first passage, and move only for a merge.
     """
     task = f"Using only the key metrics and passage %d of %d of the filing below, {_FORM}"
     request = F.concat_ws(
         "\n", F.format_string(task, "passage_no", "passage_count"), metrics_section(), F.lit("Filing:"), "passage_text"
     )
-    place = F.expr("passage_no - 1 AS place")
-    requests = _in_passages(rows, limit).select("object_path", place, request.alias("request"))
+    kept = [name for name in rows.columns if name not in ("object_path", "prose")]
+    requests = _in_passages(rows, limit, keep_empty=True).select(
+        "object_path",
+        *(F.when(F.expr("coalesce(passage_no, 1) = 1"), F.col(name)).alias(name) for name in kept),
+        F.expr("passage_no - 1 AS place"),
+        F.expr("coalesce(passage_count > 1, false) AS is_part"),
+        F.when(F.isnotnull("passage_no"), request).alias("request"),
+    )
+    answers = materialize(ask_model(requests, model))
+    parts, whole = answers.filter("is_part"), answers.filter("NOT is_part")
     merging = F.lit(f"Merge these analyses of consecutive parts of one filing: {_FORM}")
-    return merge_answers(ask_model(requests, model), ["object_path"], merging, model, most_passages, size)
+    merged = merge_answers(parts, ["object_path"], merging, model, most_passages, size)
+    merged = parts.filter("place = 0").select("object_path", *kept).join(merged, "object_path", "left")
+    return union_all([whole, merged]).select("object_path", *kept, "answer", "error")
 
 
 def metrics_section() -> Column:
@@ -171,11 +182,12 @@ def analyses(objects: DataFrame, statement_files: DataFrame, layout: Layout) ->
     return with_analysis(rows, judge).select(*FILING_KEY, *findings)
 
 
-def _in_passages(rows: DataFrame, limit: int) -> DataFrame:
+def _in_passages(rows: DataFrame, limit: int, keep_empty: bool = False) -> DataFrame:
     """Replace ``prose`` with one row per passage_no (from 1), with the passage_count and the passage_text."""
     kept = [name for name in rows.columns if name != "prose"]
     cut = computed_once(rows, pieces=pdf.passages("prose", limit)).withColumn("passage_count", F.size("pieces"))
-    numbered = cut.select(*kept, "passage_count", F.posexplode("pieces").alias("place", "passage_text"))
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    numbered = cut.select(*kept, "passage_count", explode("pieces").alias("place", "passage_text"))
     return numbered.select(*kept, F.expr("place + 1 AS passage_no"), "passage_count", "passage_text")
 
 

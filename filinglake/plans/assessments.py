@@ -88,9 +88,9 @@ def model_answers(filings: DataFrame, articles: DataFrame, model: BatchModel, lo
     The model reads every headline and story of a window and nothing else. It takes them day by day, so each article is
     read once however many windows hold it, and then merges the answers for a window's days.
     """
-    days = F.explode(F.sequence(F.lit(0), F.lit(lookback_days))).alias("back")
-    needed = news.windowed(filings).select(*WINDOW_KEY).distinct().select("*", days)
-    needed = needed.select("news_ticker", F.date_sub("filed_date", "back").alias("news_day"))
+    windows = news.windowed(filings).select(*WINDOW_KEY)
+    news_days = near_windows(articles.select(*news.DAY_KEY), windows, "news_day", lookback_days).distinct()
+    needed = news.in_windows(windows, news_days, lookback_days).select(*news.DAY_KEY)
     counts = Counts(size=F.sum(F.octet_length("text")))
     passages = materialize(_passages(prefilter(articles, needed)), counts)
 
@@ -100,7 +100,7 @@ def model_answers(filings: DataFrame, articles: DataFrame, model: BatchModel, lo
     on_day, merge = F.concat(F.lit("on "), _text("news_day")), "Merge these partial assessments:"
     titles = title(on_day, "Using only this news,"), title(on_day, merge)
     daily, size = ask_in_parts(passages, news.DAY_KEY, titles, model, REQUEST_CHARS, counts["size"])
-    paired = news.in_windows(news.windowed(filings), daily, lookback_days)
+    paired = news.in_windows(windows, daily, lookback_days)
     paired = paired.withColumn("place", lookback_days - F.datediff("filed_date", "news_day"))
     merging = title(F.concat(F.lit("from "), news.window_text(lookback_days)), merge)
     answers = merge_answers(paired, WINDOW_KEY, merging, model, lookback_days + 1, size * _WINDOWS_PER_DAY)

@@ -1,5 +1,6 @@
 """How often the jobs shuffle their widest columns. All bars, filings and texts here are made up for the tests."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -8,10 +9,11 @@ from pyspark.sql import functions as F
 
 from filinglake import Lake
 from filinglake.jobs.prices import load_prices
-from filinglake.jobs.texts import analyse_filings
+from filinglake.jobs.texts import analyse_filings, assess_headlines
+from filinglake.operators.joins import missing_from
 from filinglake.operators.temporal import as_of
 from filinglake.plans.analyses import with_metrics
-from tests.build import bar, day, files_in, filing, instant, land, pdf, put_files
+from tests.build import article, bar, day, files_in, filing, instant, land, pdf, put_files
 from tests.compare import values
 
 
@@ -133,3 +135,46 @@ def test_only_analyses_that_compete_for_a_path_are_shuffled(shuffling, tmp_path,
     assert files_in(tmp_path / "bucket/sec-analysis").keys() == {"AA_1.txt", "DD_4.txt"}
     assert shuffled["answer"] == len(rivals)
     assert shuffled["metrics"] == len(lone) + 2 * len(rivals)
+
+
+def repeat_the_names(request: str) -> str:
+    return " ".join(re.findall(r"\bN\d+", request))
+
+
+def test_only_answers_that_need_a_merge_are_shuffled(shuffling, tmp_path, shuffled):
+    files = {"AA_1.pdf": pdf("N1"), "BB_2.pdf": pdf("N2", "N3", "N4"), "CC_3.pdf": pdf(), "DD_4.pdf": pdf("N5")[:-7]}
+    put_files(tmp_path / "bucket/sec-pdf", files)
+
+    outcomes = analyse_filings(Lake(shuffling, tmp_path), repeat_the_names, passage_chars=4).rows
+    told = outcomes.withColumns({"answer": F.substring_index("analysis", "\n", -1), "metrics": F.size("metrics")})
+    assert values(told, "ticker", "status", "answer", "metrics") == [
+        ("AA", "success", "N1", 6),
+        ("BB", "success", "N2 N3 N4", 6),
+        ("CC", "error_generate_bad_pdf", None, 6),
+        ("DD", "error_generate_bad_pdf", None, 6),
+    ]
+    assert shuffled["place"] == 3
+    assert shuffled["metrics"] == len(files) + 1
+
+
+def test_days_without_news_are_not_shuffled(shuffling, tmp_path, shuffled):
+    days = ["2024-03-31", "2024-04-01", "2024-05-01", "2024-05-02", "2024-05-03"]
+    news = [article(no, "AA", published, f"N{no}") for no, published in enumerate(days)]
+    news += [news[2], article(5, None, days[1], "N5"), article(6, "AA", days[1], None)]
+    stored = [filing("AA", "1"), filing("AA", "2", filed="2024-05-02"), filing("AA", "3", filed=None)]
+    lake = Lake(shuffling, land(tmp_path, filing_metadata=stored, news_articles=news))
+
+    written = assess_headlines(lake, model=repeat_the_names).rows
+    told = written.withColumn("answer", F.substring_index("assessment", "\n", -1))
+    assert values(told, "accession_number", "article_count", "answer") == [("1", 4, "N1 N2 N2"), ("2", 3, "N2 N2 N3")]
+    assert shuffled["_wanted_1"] < 31
+
+
+def test_keys_that_cannot_be_hot_are_shuffled_once(shuffling, shuffled):
+    def paths(*names):
+        return shuffling.createDataFrame([(name,) for name in names], "path string")
+
+    rows, other = paths("a", "b", "b", None).union(paths("c", "", "d")), paths("a", "a", "c", "e", None)
+    missing = missing_from(rows, other, ["path"], may_be_hot=False).checkpoint()
+    assert values(missing, "path") == values(missing_from(rows, other, ["path"]), "path") == ["", "b", "b", "d", None]
+    assert shuffled["path"] <= rows.count() + other.count()
