Flatten each document in one walk in xbrl_flatten_paths

Symptom: xbrl_flatten_paths took 3,725 CPU seconds per input GB: 3,469 in the JVM, 93 in Python and 145 in garbage collection.
Evidence: Every document was scanned and parsed twice (87,274 rows read of 43,637), and most of the time went into opening its variant level by level, which copies all below each level; one parse alone took about a ninth of the CPU time.
Fix: Scan once and walk each document once with Python's parser, in small batches; the variant parser now runs only for texts with numbers or inner lists that Spark spells differently, so leaves keep their text.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 545 -> 289 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 43 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2110 -> 1076 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.03 -> 0.51 GB, longest task 105 -> 62 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 546 -> 289 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.09 GB, longest task 42 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,7 +1,7 @@
 """JSON of any shape and depth as dotted paths and leaves, without a shuffle.
 
-Spark parses a text into a variant, which is opened level by level. The few texts that a variant cannot hold exactly,
-for their depth, size or numbers, go to Python's own parser instead, so that none is lost.
+Python's own parser reads each text, and one walk gives its leaves. Opening a variant in Spark costs several times as
+much, since every level copies all below it, and a variant cannot hold texts of any depth, size or numbers.
 """
 
 import json
@@ -9,20 +9,25 @@ import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from filinglake.functions.xbrl import parse_document
 from filinglake.operators.rows import computed_once
+from filinglake.session import tune
 
-# Opening a level copies all below it, so a variant is used only down to this depth.
+# Down to this depth, a text that a variant holds exactly gets Spark's spelling of its numbers and inner lists.
 VARIANT_LEVELS = 16
 
+# Texts go to Python and leaves come back in small batches, so a task holds little more than its largest text.
+_BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(4 * 1024 * 1024)}
+LEAVES_PER_BATCH = 10_000
+
 # A number with an exponent or this many digits may pass through a double. A match inside a string does no harm.
 _INEXACT_NUMBER = r"[:,\[]\s*+-?+(?:[0-9.]{38}|[0-9.]++[eE])"
 
-_NODES = "array<struct<path: string, value: variant, in_list: boolean, is_leaf: boolean>>"
-_LEAVES = pa.list_(pa.struct({"leaf_path": pa.string(), "leaf_text": pa.string()}))
+# Signs of a leaf with more than one spelling: an inner list, a negative zero or a fraction that ends in a zero.
+_VARYING_SPELLING = r"[:,\[](?:(?<!:)\s*+\[|\s*+(?:-0|-?+[0-9]++\.[0-9]++(?<=0)))"
 
 
 def flatten_json(rows: DataFrame, key: str, text: str) -> DataFrame:
@@ -31,20 +36,17 @@ def flatten_json(rows: DataFrame, key: str, text: str) -> DataFrame:
     List positions are path steps too. Numbers keep their exact value, and integers their digits. A list directly
     inside a list is a leaf, given as JSON text. Of a key that one object repeats, the last value counts.
     """
-    exact = F.when(~F.col(text).rlike(_INEXACT_NUMBER), parse_document(text, VARIANT_LEVELS))
-    parsed = computed_once(rows.select(key, text), _document=exact)
-
-    root = F.struct(F.lit(None), F.variant_get("_document", "$[0]", "variant"), F.lit(False), F.lit(False))
-    nodes = F.aggregate(
-        F.sequence(F.lit(0), F.lit(VARIANT_LEVELS)),
-        F.array(root).cast(_NODES),
-        lambda level, _: F.when(F.array_min(level["is_leaf"]), level).otherwise(F.flatten(F.transform(level, _opened))),
-    )
-    usual = parsed.filter("_document IS NOT NULL").select(key, F.explode(nodes).alias("_node"))
-    usual = usual.select(key, F.col("_node.path").alias("leaf_path"), _leaf_text("_node.value").alias("leaf_text"))
+    tune(rows.sparkSession, _BATCH_SETTINGS)
+    texts = rows.select(key, text).dropna(subset=text)
+    may_vary = F.col(text).rlike(_VARYING_SPELLING) & ~F.col(text).rlike(_INEXACT_NUMBER)
+    texts = computed_once(texts, _respell=may_vary & parse_document(text, VARIANT_LEVELS).isNotNull())
 
-    leaves = F.arrow_udf(_leaf_lists, "array<struct<leaf_path: string, leaf_text: string>>")
-    return usual.union(parsed.filter("_document IS NULL").select(key, F.inline(leaves(F.make_valid_utf8(text)))))
+    schema = texts.select(key).schema.add("leaf_path", "string").add("leaf_text", "string").add("_respell", "boolean")
+    leaves = texts.select(key, F.make_valid_utf8(text), "_respell").mapInArrow(_leaf_batches, schema)
+    # Copying the variant sorts its keys as they are stored, that is, after any broken surrogate was replaced.
+    stored = F.try_variant_get(F.try_parse_json("leaf_text"), "$", "variant")
+    respelled = F.when(F.col("_respell"), F.to_json(stored))
+    return leaves.select(key, "leaf_path", F.coalesce(respelled, "leaf_text").alias("leaf_text"))
 
 
 def flag_json_objects(rows: DataFrame, text: str, flag: str) -> DataFrame:
@@ -52,27 +54,6 @@ def flag_json_objects(rows: DataFrame, text: str, flag: str) -> DataFrame:
     return rows.withColumn(flag, F.arrow_udf(_are_objects, "boolean")(F.make_valid_utf8(text)))
 
 
-def _opened(node: Column) -> Column:
-    """The children of an object or list, or else the node itself as a leaf."""
-
-    def child(step: Column, value: Column, in_list: bool) -> Column:
-        return F.struct(F.concat_ws(".", node["path"], step), value, F.lit(in_list), F.lit(False))
-
-    entries = F.map_entries(F.try_variant_get(node["value"], "$", "map<string, variant>"))
-    items = F.when(~node["in_list"], F.try_variant_get(node["value"], "$", "array<variant>"))
-    children = F.coalesce(
-        F.transform(entries, lambda entry: child(entry["key"], entry["value"], False)).cast(_NODES),
-        F.transform(items, lambda item, position: child(position.cast("string"), item, True)).cast(_NODES),
-        F.array(node.withField("is_leaf", F.lit(True))),
-    )
-    return F.when(node["is_leaf"], F.array(node)).otherwise(children)
-
-
-def _leaf_text(value: str) -> Column:
-    is_string = F.schema_of_variant(value) == "STRING"
-    return F.when(is_string, F.col(value).cast("string")).when(~F.is_variant_null(value), F.to_json(value))
-
-
 class _Number(str):
     """A number as it was written."""
 
@@ -81,9 +62,36 @@ def _are_objects(texts: pa.Array) -> pa.Array:
     return pa.array([_load_object(text.as_py()) is not None for text in texts], pa.bool_())
 
 
-def _leaf_lists(texts: pa.Array) -> pa.Array:
-    lists = (pa.array([list(_leaves(_load_object(text.as_py()) or {}))], _LEAVES) for text in texts)
-    return pa.concat_arrays([pa.array([], _LEAVES), *lists])
+def _leaf_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From key, text and whether Spark is to respell it, to the same for each leaf, with its path."""
+    for batch in batches:
+        keys, texts, respell = batch.columns
+        owners, paths, written, marks = [], [], [], []
+        for no, text in enumerate(texts):
+            own_paths, values = _leaves(_load_object(text.as_py()) or {})
+            owners += [no] * len(values)
+            paths += own_paths
+            written += [leaf if isinstance(leaf, str) or leaf is None else "".join(_written(leaf)) for leaf in values]
+            marks += map(_varies_in_spelling, values) if respell[no].as_py() else [False] * len(values)
+            if len(paths) >= LEAVES_PER_BATCH or no == len(batch) - 1:
+                owned = keys.take(pa.array(owners, pa.int32()))
+                columns = [owned, _strings(paths), _strings(written), pa.array(marks, pa.bool_())]
+                yield pa.record_batch(columns, [batch.schema.names[0], "leaf_path", "leaf_text", "_respell"])
+                owners, paths, written, marks = [], [], [], []
+
+
+def _varies_in_spelling(leaf: object) -> bool:
+    if isinstance(leaf, _Number):
+        return leaf == "-0" or ("." in leaf and leaf.endswith("0"))
+    return isinstance(leaf, list)
+
+
+def _strings(texts: list[str | None]) -> pa.Array:
+    """Texts as an array. Half a surrogate pair, which JSON can escape but UTF-8 cannot hold, becomes ``?``."""
+    try:
+        return pa.array(texts, pa.string())
+    except UnicodeEncodeError:
+        return pa.array([text and text.encode(errors="replace") for text in texts], pa.string())
 
 
 def _load_object(text: str | None) -> dict | None:
@@ -105,17 +113,20 @@ def _load_object(text: str | None) -> dict | None:
     return value if isinstance(value, dict) else None
 
 
-def _leaves(document: dict) -> Iterator[tuple[bytes, bytes | None]]:
-    waiting = [(key, value, False) for key, value in document.items()]
+def _leaves(document: dict) -> tuple[list[str], list]:
+    """The paths of all leaves, and their values."""
+    paths, values, waiting = [], [], [("", document)]
     while waiting:
-        path, value, in_list = waiting.pop()
-        if isinstance(value, dict):
-            waiting += ((f"{path}.{key}", child, False) for key, child in value.items())
-        elif isinstance(value, list) and not in_list:
-            waiting += ((f"{path}.{position}", child, True) for position, child in enumerate(value))
-        else:
-            text = value if isinstance(value, str) else "".join(_written(value))
-            yield path.encode(errors="replace"), None if value is None else text.encode(errors="replace")
+        prefix, node = waiting.pop()
+        is_object = type(node) is dict
+        for step, value in node.items() if is_object else enumerate(node):
+            kind = type(value)
+            if kind is dict or (kind is list and is_object):
+                waiting.append((f"{prefix}{step}.", value))
+            else:
+                paths.append(f"{prefix}{step}")
+                values.append(value)
+    return paths, values
 
 
 def _written(value: object) -> Iterator[str]:

@@ -225,6 +225,26 @@ def test_flatten_json_gives_the_same_leaves_on_either_side_of_the_variant_limits
     assert len(rows) == len(expected) and {(no, path): text for no, path, text in rows} == expected
 
 
+def test_flatten_json_respells_only_the_texts_that_a_variant_holds_exactly(spark):
+    fields = '"a": 1.50, "b": -0, "c": 100, "d": "2.0", "e": [[{"z": 1.0, "y": "é"}]]'
+    deep = '{"k":' * VARIANT_LEVELS + "{}" + "}" * VARIANT_LEVELS
+    documents = [(1, f"{{{fields}}}"), (2, f'{{{fields}, "f": 1e2}}'), (3, f'{{{fields}, "f": {deep}}}')]
+    rows = flatten_json(spark.createDataFrame(documents, "no int, text string"), "no", "text").collect()
+    plain, inexact, deeper = ({path: text for no, path, text in rows if no == wanted} for wanted in (1, 2, 3))
+    assert plain == {"a": "1.5", "b": "0", "c": "100", "d": "2.0", "e.0": '[{"y":"é","z":1}]'}
+    assert deeper == {"a": "1.50", "b": "-0", "c": "100", "d": "2.0", "e.0": r'[{"z":1.0,"y":"\u00e9"}]'}
+    assert inexact == deeper | {"f": "1e2"}
+
+
+def test_flatten_json_keeps_null_and_repeated_keys_across_batches(spark, monkeypatch):
+    monkeypatch.setattr("filinglake.operators.flatten.LEAVES_PER_BATCH", 2)
+    # The broken texts are made up for the test.
+    documents = [(None, '{"a": ""}'), *[("x", '{"": {"": null}, "b": 1}')] * 2, ("y", None), ("y", ""), ("z", "{")]
+    rows = flatten_json(spark.createDataFrame(documents, "name string, text string").coalesce(1), "name", "text")
+    expected = [(None, "a", ""), *[("x", ".", None), ("x", "b", "1")] * 2]
+    assert sorted(map(tuple, rows.collect()), key=repr) == sorted(expected, key=repr)
+
+
 def test_json_objects_are_told_from_damaged_ones_as_by_a_strict_parser(spark):
     random, whole = Random(0), ' {"a": [1, -2.5e3, [true, {}], {"b:,": null}], "": "x\\"\\u00e9", "c": {"d": []}}\n'
     texts = {whole, whole + whole, whole + "x", "", "{}", "}", '{"a": 1}}'}

@@ -49,6 +49,10 @@ def test_prices_are_scanned_once_for_all_probes(spark, odd_folder, capsys):
     assert len(scans_of(prices.forward_return_90d(spark, odd_folder), "price_data", capsys)) == 1
 
 
+def test_documents_are_scanned_once_for_all_their_leaves(spark, odd_folder, capsys):
+    assert len(scans_of(documents.xbrl_flatten_paths(spark, odd_folder), "filing_documents", capsys)) == 1
+
+
 def test_folders_are_pushed_to_the_bucket_scan(spark, odd_folder, capsys):
     [scan] = scans_of(statements.statement_figures_wide(spark, odd_folder), "bucket_objects", capsys)
     assert "StringStartsWith(object_path,cash-flow/)" in scan
