@@ -92,7 +92,7 @@ def analyse_filings(
     (worklist, opened), stored_facts = side_by_side(lake.spark, read_pdfs, lambda: current_facts(lake))
     pending = materialize(_with_metrics(lake, _flag_rivals(worklists.pending(worklist)), stored_facts))
     read = across_cores(opened.withColumnRenamed("error", "read_error"), "object_path", size=counts["size"])
-    pdfs = pending.join(unbroadcast(read), "object_path", "left")
+    pdfs = analyses.with_metric_lines(pending.join(unbroadcast(read), "object_path", "left"))
     if model:
         answered = analyses.model_answers(pdfs, model, passage_chars, counts["most"] or 0, counts["size"])
         text = F.concat(analyses.metrics_section(), F.lit("\n"), "answer")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from filinglake.operators.counts import Counts
-from filinglake.operators.joins import lookup
+from filinglake.operators.joins import join_dimension
 from filinglake.operators.model_process import TIMED_OUT, ModelProcess, Outcome, UnreadableInput
 from filinglake.operators.rows import across_cores
 from filinglake.session import materialize
@@ -96,7 +96,9 @@ def ask_in_parts(
     """
     length = F.length("text")
     lanes = texts.groupBy(*key).agg(F.ceil(F.sum(length + 1) / (limit * _REQUESTS_PER_LANE)).alias("lanes"))
-    laned = lookup(texts, lanes, key, "inner").withColumn("lane", F.pmod(F.xxhash64("place"), F.col("lanes")))
+    # Only the rare keys with very much text have several lanes, so the texts need not move to learn theirs.
+    laned = join_dimension(texts.dropna(subset=key), lanes.filter("lanes > 1"), key, "left", "place").fillna(1, "lanes")
+    laned = laned.withColumn("lane", F.pmod(F.xxhash64("place"), F.col("lanes")))
     in_lane = Window.partitionBy(*key, "lane").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
     part = F.floor((F.sum(length).over(in_lane) - length) / limit) * F.col("lanes") + F.col("lane")
     parts = across_cores(laned, *key, "lane", size=size).withColumn("part", part).groupBy(*key, "lane", "part")

@@ -93,24 +93,26 @@ def metrics_section() -> Column:
 
 
 def with_metrics(rows: DataFrame, figures: DataFrame, reports: DataFrame) -> DataFrame:
-    """Add the list of six ``metrics`` to rows with a filing's key: label, current_value, yoy_pct, trend and line.
+    """Add the list of six ``metrics`` to rows with a filing's key: current_value, yoy_pct, prior_yoy_pct and trend.
 
     Values come from the figures. Only a filing that is among the reports has changes and trends.
     """
-    change = F.struct("metric", F.struct("current_value", "yoy_pct", "prior_yoy_pct", "trend"))
-    changes = metrics.trends(reports, figures, rows).groupBy(*FILING_KEY).agg(F.collect_list(change).alias("changes"))
-    joined = lookup(rows, changes, FILING_KEY)
-
-    def entry(name: Column, place: Column) -> Column:
-        move = F.try_element_at(F.map_from_entries("changes"), name)
-        label, value = F.get(F.lit(list(METRIC_LABELS.values())), place), move["current_value"]
-        trend = F.coalesce(move["trend"], F.lit("N/A"))
+    changes = metrics.trends(reports, figures, rows, as_list=True)
+    return lookup(rows, changes, FILING_KEY).select(*rows.columns, "metrics")
+
+
+def with_metric_lines(rows: DataFrame) -> DataFrame:
+    """Put the ``metrics`` into words, as label, current_value, yoy_pct, trend and line. This makes them much wider."""
+
+    def entry(label: Column, place: Column) -> Column:
+        move = F.get("metrics", place)
+        value, trend = move["current_value"], F.coalesce(move["trend"], F.lit("N/A"))
         since = F.concat_ws(" from ", trend, F.when(trend != "N/A", _percent(move["prior_yoy_pct"])))
         line = F.format_string("%s: %s; %s; %s", label, _dollars(value), _percent(move["yoy_pct"]), since)
         fields = {"label": label, "current_value": value, "yoy_pct": move["yoy_pct"], "trend": trend, "line": line}
         return F.struct(*(field.alias(name) for name, field in fields.items()))
 
-    return joined.select(*rows.columns, F.transform(F.lit(list(METRIC_LABELS)), entry).alias("metrics"))
+    return rows.withColumn("metrics", F.transform(F.lit(list(METRIC_LABELS.values())), entry))
 
 
 def stated_metrics(written: DataFrame) -> DataFrame:
@@ -173,7 +175,7 @@ def analyses(objects: DataFrame, statement_files: DataFrame, layout: Layout) ->
     # Periods a year apart are of the same form, so the form need not be known.
     reports = figures.select(*FILING_KEY, "report_end_date", F.lit("report").alias("form_type"))
     listed = named_files(objects, layout, "pdf")
-    known = with_metrics(listed.select(*FILING_KEY), figures, reports)
+    known = with_metric_lines(with_metrics(listed.select(*FILING_KEY), figures, reports))
     known = known.join(known_sentiments(objects, layout), FILING_KEY, "left")
     prose = across_cores(filing_prose(objects, layout), *FILING_KEY, size=total(listed, "size_bytes"))
     rows = materialize(prose.join(known, FILING_KEY))

@@ -44,11 +44,12 @@ def current_values(figures: DataFrame) -> DataFrame:
     return valued.select(*FILING_KEY, F.array(*METRIC_LABELS).alias("current_value"))
 
 
-def trends(reports: DataFrame, figures: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
+def trends(reports: DataFrame, figures: DataFrame, wanted: DataFrame | None = None, as_list: bool = False) -> DataFrame:
     """One row per report and metric: its value, the year-ago value of the same form, and the trend of the change.
 
     Given some ``wanted`` filings, only they get rows, and the other reports serve as their history. A wanted filing
-    that is no dated report has values but no changes.
+    that is no dated report has values but no changes. With ``as_list`` a filing keeps one row, whose ``metrics`` holds
+    each metric's current_value, yoy_pct, prior_yoy_pct and trend in order, or null for one without a value.
     """
     valued = current_values(figures)
     period_key = ["ticker", "form_type", "report_end_date"]
@@ -62,13 +63,14 @@ def trends(reports: DataFrame, figures: DataFrame, wanted: DataFrame | None = No
 
     earlier = (F.coalesce(name, F.array()).alias(name) for name in ("year_ago_value", "prior_yoy_pct"))
     entries = F.arrays_zip(F.lit(list(METRIC_LABELS)).alias("metric"), "current_value", *earlier)
-    change = F.expr("yoy_pct - prior_yoy_pct")
+    compared = lookup(rows.filter("is_wanted"), history, period_key)
+    if as_list:
+        return compared.select(*FILING_KEY, F.transform(entries, _movement).alias("metrics"))
     return (
-        lookup(rows.filter("is_wanted"), history, period_key)
-        .select(*FILING_KEY, F.inline(entries))
+        compared.select(*FILING_KEY, F.inline(entries))
         .dropna(subset="current_value")
         .withColumn("yoy_pct", _percent_change(F.col("current_value"), F.col("year_ago_value")))
-        .withColumn("trend", first_match({"Accel": change > _NOISE, "Decel": change < -_NOISE}, "N/A"))
+        .withColumn("trend", _trend(F.col("yoy_pct"), F.col("prior_yoy_pct")))
         .select(*FILING_KEY, "metric", "current_value", "year_ago_value", "yoy_pct", "prior_yoy_pct", "trend")
     )
 
@@ -131,5 +133,16 @@ def _period_history(rows: DataFrame, period_key: list[str]) -> DataFrame:
     return periods.filter("is_wanted").select(*period_key, "year_ago_value", "prior_yoy_pct")
 
 
+def _movement(entry: Column) -> Column:
+    value, prior = entry["current_value"], entry["prior_yoy_pct"]
+    change = _percent_change(value, entry["year_ago_value"])
+    fields = {"current_value": value, "yoy_pct": change, "prior_yoy_pct": prior, "trend": _trend(change, prior)}
+    return F.when(value.isNotNull() & ~F.isnan(value), F.struct(*(field.alias(name) for name, field in fields.items())))
+
+
+def _trend(change: Column, prior: Column) -> Column:
+    return first_match({"Accel": change - prior > _NOISE, "Decel": change - prior < -_NOISE}, "N/A")
+
+
 def _percent_change(current: Column, year_ago: Column) -> Column:
     return F.try_divide(100 * (current - year_ago), F.abs(year_ago))

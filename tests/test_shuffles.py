@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from filinglake import Lake
 from filinglake.jobs.prices import load_prices
 from filinglake.jobs.texts import analyse_filings, assess_headlines
+from filinglake.operators.inference import BatchModel, ask_in_parts
 from filinglake.operators.joins import missing_from
 from filinglake.operators.temporal import as_of
-from filinglake.plans.analyses import with_metrics
+from filinglake.plans.analyses import with_metric_lines, with_metrics
 from tests.build import article, bar, day, files_in, filing, instant, land, pdf, put_files
 from tests.compare import values
 
@@ -117,6 +118,29 @@ def test_only_wanted_filings_carry_their_changes(shuffling, shuffled):
     assert shuffled["year_ago_value"] == 1
 
 
+def test_a_filings_metrics_are_not_split_up_and_gathered_again(shuffling, shuffled):
+    nan = float("nan")
+    figures = shuffling.createDataFrame(
+        [("AA", "1", 100.0, 1.0), ("AA", "2", 200.0, 2.0), ("AA", "3", 600.0, nan), (None, "3", 1.0, 1.0)],
+        "ticker string, accession_number string, revenue double, liabilities double",
+    )
+    unstated = ("operating_income", "net_income", "shares", "operating_cash")
+    figures = figures.withColumns(dict.fromkeys(unstated, F.lit(None).cast("double")))
+    reports = shuffling.createDataFrame(
+        [("AA", str(no), "10-K", day(f"202{no}-12-31")) for no in (1, 2, 3, 4)],
+        "ticker string, accession_number string, form_type string, report_end_date date",
+    )
+    wanted = shuffling.createDataFrame(
+        [("AA", "3"), ("AA", "3"), ("AA", "4"), (None, "3")], "ticker string, accession_number string"
+    )
+    stated = with_metric_lines(with_metrics(wanted, figures, reports)).checkpoint().select(F.inline("metrics"))
+
+    assert stated.count() == stated.dropna(subset=["label", "line"]).count() == 6 * wanted.count()
+    known = stated.filter("current_value IS NOT NULL OR yoy_pct IS NOT NULL OR trend != 'N/A'")
+    assert values(known, "label", "current_value", "yoy_pct", "trend") == [("Revenue", 600.0, 200.0, "Accel")] * 2
+    assert shuffled["buf"] == shuffled["changes"] == 0
+
+
 def test_only_analyses_that_compete_for_a_path_are_shuffled(shuffling, tmp_path, shuffled):
     lone = {"AA_1.pdf": pdf("Sales rose."), "BB_2.pdf": pdf(), "CC_3.pdf": pdf("Cut off.")[:-7]}
     rivals = {"DD_4.pdf": pdf(), "a/DD_4.pdf": pdf("Sales fell."), "b/dd_4.PDF": pdf("Sales rose.")}
@@ -170,6 +194,18 @@ def test_days_without_news_are_not_shuffled(shuffling, tmp_path, shuffled):
     assert shuffled["_wanted_1"] < 31
 
 
+def test_texts_reach_their_requests_in_one_shuffle(spread, shuffled):
+    crowded = [("A", no, f"N{no}") for no in range(400)]
+    odd = [("B", 0, "N1"), ("B", 0, "N1"), ("B", 1, ""), ("C", 0, None), (None, 0, "N2")]
+    texts = spread.createDataFrame(crowded + odd, "name string, place int, text string").checkpoint()
+
+    titles = F.lit("Read:"), F.lit("Merge:")
+    answers, _ = ask_in_parts(texts, ["name"], titles, BatchModel.of(repeat_the_names), 8, 2000)
+    told = {name: answer and sorted(answer.split()) for name, answer in values(answers, "name", "answer")}
+    assert told == {"A": sorted(text for _, _, text in crowded), "B": ["N1", "N1"], "C": None}
+    assert shuffled["text"] == len(crowded + odd) - 1
+
+
 def test_keys_that_cannot_be_hot_are_shuffled_once(shuffling, shuffled):
     def paths(*names):
         return shuffling.createDataFrame([(name,) for name in names], "path string")
